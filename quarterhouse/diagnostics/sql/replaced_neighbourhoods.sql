@@ -1,0 +1,2 @@
+-- The lookup, unchanged by storage.
+SELECT neighbourhood_group, neighbourhood, _source_city FROM raw_neighbourhoods

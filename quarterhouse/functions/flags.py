@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def present(*columns: str) -> Column:
+    """None of `columns` is null. Unlike `dropna`, a filter on this is pushed down to the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def is_positive(number: Column) -> Column:
     return holds(number > 0)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from quarterhouse.operators.diff import keyed_diff
+from quarterhouse.operators.slices import slice_of
 from quarterhouse.plans import silver
 from quarterhouse.plans.tables import SILVER_CALENDAR, SILVER_LISTINGS
 from quarterhouse.plans.warehouse import Warehouse
@@ -29,8 +30,7 @@ def build_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace the silver calendar and return the table as read back."""
-    arrange = warehouse.table(SILVER_CALENDAR).arrange
-    rows = silver.dedupe_calendar(silver.parse_calendar(bronze), arrange)
+    rows = silver.clean_calendar(bronze, arrange=warehouse.table(SILVER_CALENDAR).arrange)
     return warehouse.store(SILVER_CALENDAR, rows, arranged=True)
 
 
@@ -50,11 +50,10 @@ def merge_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> Column:
 def merge_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> Column:
     """Like `merge_silver_listings`, rewriting only the snapshots that the rows belong to."""
     table = warehouse.table(SILVER_CALENDAR)
-    return table.merge(
-        silver.parse_calendar(bronze),
-        lambda stored, arrived: silver.dedupe_calendar(stored.unionByName(arrived), table.arrange),
-        arranged=True,
-    )
+    touched = slice_of(silver.lineage(bronze), table.partition_by)
+    stored = table.read().where(touched) if table.exists() else None
+    table.replace_partitions(silver.clean_calendar(bronze, stored, table.arrange), arranged=True)
+    return touched
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

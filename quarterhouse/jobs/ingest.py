@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
@@ -50,9 +51,9 @@ def load_dataset(
     Each file fills one partition, so the records go from CSV to Parquet without a shuffle.
     """
     own = dataset.files_among(files)
-    records = landing.read_dataset(warehouse.spark, landing_dir, dataset, own, ingested_at)
+    records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own)
     table = warehouse.table(tables.BRONZE_TABLES[dataset])
-    table.replace(records, arranged=True)
+    table.replace(_stamped(records, dataset, ingested_at), arranged=True)
     return table.read()
 
 
@@ -68,8 +69,8 @@ def add_files(
         return
     table = warehouse.table(tables.BRONZE_TABLES[dataset])
     columns = table.read().columns if table.exists() else ()
-    records = landing.read_dataset(warehouse.spark, landing_dir, dataset, own, utc_now(), columns)
-    table.replace_partitions(records, arranged=True)
+    records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own, columns)
+    table.replace_partitions(_stamped(records, dataset, utc_now()), arranged=True)
 
 
 def audit_files(
@@ -82,3 +83,7 @@ def audit_files(
     rows = [(file, str(size), validated_at, "SUCCESS") for file, size in sorted(sizes.items())]
     entries = local_rows(warehouse.spark, rows, tables.BRONZE_AUDIT.schema)
     audit.append(entries.hint("rebalance"), progress={"load_id": load_id})
+
+
+def _stamped(records: DataFrame, dataset: Dataset, ingested_at: str) -> DataFrame:
+    return records.withColumn("_ingested_at", F.lit(ingested_at)) if dataset.quarterly else records

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.plans.tables import CALENDAR_LATEST_STATE
 from quarterhouse.plans.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ def merge_latest_state(warehouse: Warehouse, calendar: DataFrame) -> None:
     The table is partitioned by the quarter in which the night falls. A snapshot looks a year ahead
     at most, so a merge rewrites a handful of partitions however long the history grows.
     """
-    nights = calendar.dropna(subset=["listing_id", "date", "available"]).select(
+    nights = calendar.where(present("listing_id", "date", "available")).select(
         *CALENDAR_LATEST_STATE.key,
         *STATE,
         F.col("quarter_label").alias("first_quarter"),

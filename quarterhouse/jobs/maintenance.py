@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.slices import slice_of
@@ -125,6 +126,6 @@ def _overlaps(files: DataFrame, place: list[str]) -> DataFrame:
     open_ranges = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     return (
         files.select(*place, F.inline(edges))
-        .dropna(subset=["at"])
+        .where(present("at"))
         .select(*place, F.when(F.col("step") >= 0, open_ranges).alias("overlapping_files"))
     )

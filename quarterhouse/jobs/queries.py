@@ -161,5 +161,5 @@ def _store_listing_fact(warehouse: Warehouse, layers: Layers) -> DataFrame:
 
 def _store_calendar_fact(warehouse: Warehouse, layers: Layers) -> DataFrame:
     spec = tables.FACT_CALENDAR_AVAILABILITY
-    calendar = silver.dedupe_calendar(layers.typed_calendar, warehouse.table(spec).arrange)
+    calendar = silver.clean_calendar(layers.bronze_calendar, arrange=warehouse.table(spec).arrange)
     return warehouse.store(spec, gold.fact_calendar_availability(calendar), arranged=True)

@@ -8,29 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import tables
+from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import hosts, market, occupancy
 
-BASE_VIEWS = {
-    "vw_fact_listing_snapshot": tables.FACT_LISTING_SNAPSHOT,
-    "vw_fact_calendar_availability": tables.FACT_CALENDAR_AVAILABILITY,
-    "vw_dim_listing": tables.DIM_LISTING,
-    "vw_dim_host": tables.DIM_HOST,
-    "vw_dim_neighbourhood": tables.DIM_NEIGHBOURHOOD,
-    "vw_dim_date": tables.DIM_DATE,
-}
+SERVED_TABLES = (
+    tables.FACT_LISTING_SNAPSHOT,
+    tables.FACT_CALENDAR_AVAILABILITY,
+    tables.DIM_LISTING,
+    tables.DIM_HOST,
+    tables.DIM_NEIGHBOURHOOD,
+    tables.DIM_DATE,
+)
+
+
+def register_base_view(warehouse: Warehouse, spec: TableSpec) -> str:
+    """Show a table in its declared columns and types, or as stored if it declares none."""
+    name = f"vw_{spec.name}"
+    spec.conform(warehouse.read(spec)).createOrReplaceTempView(name)
+    return name
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Create or replace the twelve views in the warehouse's session, and return their names.
 
-    The facts and histories are cast to their declared columns; the other two dimensions show what
-    is stored. Views keep showing the tables as they are now, so register again after a load.
+    Views keep showing the tables as they are now, so register them again after a write.
     """
+    base_views = [register_base_view(warehouse, spec) for spec in SERVED_TABLES]
     view = warehouse.spark.table
-    for name, spec in BASE_VIEWS.items():
-        spec.conform(warehouse.read(spec)).createOrReplaceTempView(name)
-
     listings, neighbourhoods = view("vw_fact_listing_snapshot"), view("vw_dim_neighbourhood")
     business_views = {
         "vw_avg_price_by_neighbourhood": market.avg_price_by_neighbourhood(
@@ -46,7 +51,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     }
     for name, rows in business_views.items():
         rows.createOrReplaceTempView(name)
-    return [*BASE_VIEWS, *business_views]
+    return [*base_views, *business_views]
 
 
 def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import ratio, total
 from quarterhouse.models.features import (
     centred_rating,
@@ -39,7 +40,7 @@ def calendar_summaries(calendar: DataFrame) -> DataFrame:
     def nights_that_were(state: str) -> Column:
         return total(F.bit_count(nights.bitwiseAND(F.col("earlier")[state])))
 
-    blocks = night_bitmaps(calendar.dropna(subset=["listing_id", "available"]))
+    blocks = night_bitmaps(calendar.where(present("listing_id", "available")))
     return with_rate(
         blocks.groupBy(*LISTING_SNAPSHOT).agg(
             *day_sums(),
@@ -77,7 +78,8 @@ def occupancy_examples(summaries: DataFrame, listings: DataFrame) -> DataFrame:
     ]
     booked_before, free_before = F.col("booked_before") / days, F.col("free_before") / days
     unseen = 1 - booked_before - free_before
-    features = feature_vector([booked_before, free_before, *(unseen * each for each in demand)])
+    unseen_demand = [unseen * each.cast("double") for each in demand]
+    features = feature_vector([booked_before, free_before, *unseen_demand])
     return rows.select(*LISTING_SNAPSHOT, days, "occupancy_rate", features.alias("features"))
 
 

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.parsing import parse_double
 from quarterhouse.models.features import clamp, feature_vector, with_missing_flags
 from quarterhouse.operators.joins import join_totals
@@ -78,7 +79,7 @@ def fit_price_model(listings: DataFrame) -> PriceModel | None:
     level, city_level = F.col("level"), F.col("city_level")
     cities = places.groupBy("city").agg(_mean(level).alias("city_level"))
     trust = F.col("rows") / (F.col("rows") + NEIGHBOURHOOD_PRIOR_ROWS)
-    neighbourhoods = join_totals(places.dropna(subset=["neighbourhood"]), cities, ["city"]).select(
+    neighbourhoods = join_totals(places.where(present("neighbourhood")), cities, ["city"]).select(
         *PLACE, (city_level + trust * (level - city_level)).alias("neighbourhood_level")
     )
     return PriceModel(offer, neighbourhoods, cities, places.agg(_mean(level)).first()[0])

@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.models.features import feature_vector, log_reviews
 from quarterhouse.operators.joins import join_totals
 from quarterhouse.plans.tables import LISTING_SNAPSHOT
@@ -31,14 +32,15 @@ def segment_listings(latest: DataFrame, segments: int = 8, starts: int = 3) -> D
         "bedrooms",
         log_reviews().alias("reviews"),
     )
-    described = materialize(described.dropna())
+    described = materialize(described.where(present(*described.columns)))
     city_means = described.groupBy("city").agg(F.avg("log_price").alias("city_mean"))
     rows = join_totals(described, city_means, ["city"]).withColumn(
         "relative_price", F.col("log_price") - F.col("city_mean")
     )
-    points = materialize(rows.select(*LISTING_SNAPSHOT, _standardized(rows).alias("features")))
-    if points.isEmpty():
-        return points.select(*LISTING_SNAPSHOT, F.lit(0).alias("segment"))
+    features = _standardized(rows)
+    if not features:
+        return described.select(*LISTING_SNAPSHOT, F.lit(0).alias("segment"))
+    points = materialize(rows.select(*LISTING_SNAPSHOT, feature_vector(features).alias("features")))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
@@ -50,12 +52,11 @@ def segment_listings(latest: DataFrame, segments: int = 8, starts: int = 3) -> D
     return best.transform(points).select(*LISTING_SNAPSHOT, segment)
 
 
-def _standardized(rows: DataFrame) -> Column:
-    """The `FEATURES` as a vector, each with mean 0 and variance 1 over `rows`, or 0 if constant."""
+def _standardized(rows: DataFrame) -> list[Column]:
+    """Those of the `FEATURES` that vary, each scaled to mean 0 and variance 1 over `rows`."""
     moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    return feature_vector(
-        [
-            (F.col(name) - mean) / deviation if (deviation or 0) > LEAST_DEVIATION else F.lit(0)
-            for name, (mean, deviation) in zip(FEATURES, moments)
-        ]
-    )
+    return [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(FEATURES, moments)
+        if deviation is not None and deviation > LEAST_DEVIATION
+    ]

@@ -7,12 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.models.features import (
-    centred_rating,
-    feature_vector,
-    log_reviews,
-    with_missing_flags,
-)
+from quarterhouse.functions.flags import present
+from quarterhouse.functions.measures import ratio
+from quarterhouse.models.features import centred_rating, feature_vector, with_missing_flags
 from quarterhouse.operators.joins import join_totals
 from quarterhouse.plans.history import HOST, snapshot_sequence
 from quarterhouse.plans.tables import SNAPSHOT
@@ -22,43 +19,43 @@ RIDGE_PENALTY = 0.01
 
 
 def host_profiles(listings: DataFrame) -> DataFrame:
-    """Per host and snapshot: the status that history takes, and how its listings are doing."""
+    """Per host and snapshot: the status that history takes, and the ratings of its listings."""
     return listings.groupBy("host_id", *SNAPSHOT).agg(
         F.max("host_is_superhost").alias("is_superhost"),
-        F.avg(centred_rating()).alias("rating"),
-        F.avg(log_reviews()).alias("reviews"),
-        F.count("*").alias("listings"),
+        F.sum(centred_rating()).alias("rating_sum"),
+        F.count(centred_rating()).alias("ratings"),
     )
 
 
 def loss_examples(profiles: DataFrame) -> DataFrame:
-    """Superhost snapshots whose outcome is known, with features that look only backwards."""
+    """Superhost snapshots whose outcome is known, with features that look only backwards.
+
+    The status is awarded to the host and not to a city's share of it. So ratings are pooled over
+    all its cities, and its examples of one quarter share a `weight` of 1.
+    """
     in_order = Window.partitionBy(*HOST.key).orderBy("quarter_label")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    status = F.col("is_superhost").cast("int")
-    course = profiles.dropna(subset=["host_id"]).withColumns(
+    so_far = Window.partitionBy("host_id").orderBy("quarter_label")
+    course = profiles.where(present("host_id")).withColumns(
         {
+            "rating": ratio(F.sum("rating_sum").over(so_far), F.sum("ratings").over(so_far)),
+            "last_status": F.last("is_superhost", ignorenulls=True).over(before),
             "following": F.lead(F.struct("quarter_label", "is_superhost")).over(in_order),
-            "last_status": F.last(status, ignorenulls=True).over(before),
-            "usual_status": F.avg(status).over(before),
         }
     )
-    features = [
-        *with_missing_flags(F.col("rating"), F.col("reviews"), F.col("last_status")),
-        F.col("usual_status"),
-        1 / F.col("listings"),
-    ]
+    features = with_missing_flags(F.col("rating"), F.col("last_status"))
+    outcome = F.col("following.is_superhost")
     return (
         join_totals(course.where("is_superhost"), snapshot_sequence(profiles), SNAPSHOT)
-        .where(F.col("following.quarter_label") == F.col("next_quarter"))
+        .where((F.col("following.quarter_label") == F.col("next_quarter")) & outcome.isNotNull())
         .select(
             "host_id",
             *SNAPSHOT,
             "next_quarter",
-            (~F.col("following.is_superhost")).alias("lost_status"),
+            (~outcome).alias("lost_status"),
             feature_vector(features).alias("features"),
+            (1 / F.count("*").over(Window.partitionBy("host_id", "quarter_label"))).alias("weight"),
         )
-        .dropna(subset=["lost_status"])
     )
 
 
@@ -68,11 +65,11 @@ def score_newest_losses(listings: DataFrame) -> DataFrame:
     newest = F.lit(profiles.agg(F.max("quarter_label")).first()[0])
     examples = materialize(loss_examples(profiles))
     training = examples.where(F.col("next_quarter") < newest)
-    reported = [name for name in examples.columns if name != "features"]
+    reported = ["host_id", *SNAPSHOT, "next_quarter", "lost_status"]
     if training.isEmpty():
         return training.select(*reported, F.lit(None).cast("double").alias("loss_probability"))
 
-    labelled = training.withColumn("label", F.col("lost_status").cast("double"))
-    model = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4).fit(labelled)
+    regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4)
+    model = regression.fit(training.withColumn("label", F.col("lost_status").cast("double")))
     scored = model.transform(examples.where(F.col("next_quarter") == newest))
     return scored.select(*reported, vector_to_array("probability")[1].alias("loss_probability"))

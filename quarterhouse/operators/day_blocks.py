@@ -49,13 +49,13 @@ def unpack(blocks: DataFrame, day: str) -> DataFrame:
 
 
 def greatest_per_day(
-    rows: DataFrame,
+    blocks: DataFrame,
     entity: Sequence[str],
     day: str,
     order: Sequence[str],
     arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Keep the greatest row by `order` per entity and day, as `greatest_per_key` would.
+    """Unpack the greatest row by `order` per entity and day, as `greatest_per_key` would pick it.
 
     Rows compete within salted groups first, each of which leaves at most one row per day. An
     entity with a huge number of differing rows is thus cut down by many tasks before one sees it.
@@ -63,7 +63,6 @@ def greatest_per_day(
     The result is partitioned by `entity`, so windows and aggregates per entity need no further
     shuffle. `arrange` can lay it out differently, for a write, while it is still packed.
     """
-    blocks = pack(rows.select(*entity, day, *order), day)
     salt = F.pmod(F.hash(*order), F.lit(SALT_BUCKETS))
     contenders = _unbeaten_days(blocks, [*entity, BLOCK, salt], order)
     winners = _unbeaten_days(contenders.repartition(*entity), [*entity, BLOCK], order)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.operators.joins import join_totals
 
 # The sketch misses a rank by at most the group's size divided by this.
@@ -31,7 +32,7 @@ def exact_quantiles(
     """
     if not all(0 < fraction < 1 for fraction in fractions.values()):
         raise ValueError("Fractions must lie strictly between 0 and 1")
-    values = rows.select(*by, F.col(value).alias("value")).dropna(subset=["value"])
+    values = rows.select(*by, F.col(value).alias("value")).where(present("value"))
     brackets = values.groupBy(*by).agg(
         F.array(*(_bracket(p, accuracy) for p in set(fractions.values()))).alias("brackets")
     )

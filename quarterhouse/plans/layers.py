@@ -65,7 +65,7 @@ class Layers:
 
     @_unless_stored(tables.SILVER_CALENDAR)
     def silver_calendar(self) -> DataFrame:
-        return silver.dedupe_calendar(self.parsed_calendar)
+        return silver.clean_calendar(self.bronze_calendar)
 
     @_unless_stored(tables.SILVER_LISTINGS)
     def typed_listings(self) -> DataFrame:

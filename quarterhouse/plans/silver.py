@@ -6,6 +6,7 @@ A bad value becomes null or raises a flag. Only deduplication removes rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quarterhouse.functions.parsing import (
     parse_int,
     parse_money,
 )
-from quarterhouse.operators.day_blocks import greatest_per_day
+from quarterhouse.operators.day_blocks import greatest_per_day, pack
 from quarterhouse.operators.survivors import greatest_per_key
 from quarterhouse.plans.tables import (
     LISTING_SNAPSHOT,
@@ -47,19 +48,14 @@ LISTING_PARSERS = {
     "number_of_reviews": parse_int,
     "review_scores_rating": parse_double,
 }
-CALENDAR_PARSERS = {
-    "date": parse_date,
-    "available": parse_flag,
-    "minimum_nights": parse_int,
-    "maximum_nights": parse_int,
-}
+NIGHT_PARSERS = {"available": parse_flag, "minimum_nights": parse_int, "maximum_nights": parse_int}
 
-CALENDAR_PRECEDENCE = ("_ingested_at", "available", "minimum_nights", "maximum_nights")
+CALENDAR_PRECEDENCE = ("_ingested_at", *NIGHT_PARSERS)
 
 
 def lineage(bronze: DataFrame) -> DataFrame:
     """Each delivered row's snapshot and ingest time, under their silver names."""
-    return bronze.withColumns(_snapshot_columns()).select(*SNAPSHOT, "_ingested_at")
+    return bronze.select(*_snapshot_columns(), "_ingested_at")
 
 
 def normalize_room_type(text: Column) -> Column:
@@ -68,15 +64,7 @@ def normalize_room_type(text: Column) -> Column:
 
 def parse_listings(bronze: DataFrame) -> DataFrame:
     """Every delivered listing row in the silver columns, repeats included."""
-    typed = {name: parse(F.col(name)) for name, parse in LISTING_PARSERS.items()}
-    derived = {
-        "listing_id": F.col("id"),
-        "host_since_date": typed["host_since"],
-        "neighbourhood": F.col("neighbourhood_cleansed"),
-        "room_type": normalize_room_type(F.col("room_type")),
-        "has_reviews": is_positive(typed["number_of_reviews"]),
-    }
-    return SILVER_LISTINGS.conform(bronze.withColumns(typed | derived | _snapshot_columns()))
+    return bronze.select(*_listing_columns())
 
 
 def dedupe_listings(parsed: DataFrame) -> DataFrame:
@@ -93,27 +81,55 @@ def parse_calendar(bronze: DataFrame) -> DataFrame:
 
     Prices are left behind, since most recent snapshots no longer fill them.
     """
-    typed = {name: parse(F.col(name)) for name, parse in CALENDAR_PARSERS.items()}
-    return _flag_calendar(bronze.withColumns(typed | _snapshot_columns()))
+    return _flag_calendar(_dated_calendar(bronze).withColumns(_night_values()))
 
 
-def dedupe_calendar(
-    parsed: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
+def clean_calendar(
+    bronze: DataFrame,
+    stored: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per listing, day and snapshot; a listing's unreadable dates count as one day.
 
-    Pass a table's `arrange` to get the rows laid out for writing without shuffling them one by one.
+    `stored` silver rows compete with the delivered ones. Pass a table's `arrange` to get the result
+    laid out for writing. Values are parsed after packing, so once for each block of days.
     """
-    survivors = greatest_per_day(parsed, LISTING_SNAPSHOT, "date", CALENDAR_PRECEDENCE, arrange)
+    blocks = pack(_dated_calendar(bronze), "date").withColumns(_night_values())
+    if stored is not None:
+        rivals = stored.select(*SILVER_CALENDAR.key, *CALENDAR_PRECEDENCE)
+        blocks = pack(rivals, "date").unionByName(blocks)
+    survivors = greatest_per_day(blocks, LISTING_SNAPSHOT, "date", CALENDAR_PRECEDENCE, arrange)
     return _flag_calendar(survivors)
 
 
-def clean_calendar(bronze: DataFrame) -> DataFrame:
-    return dedupe_calendar(parse_calendar(bronze))
+def _snapshot_columns() -> list[Column]:
+    return [F.col(source).alias(name) for source, name in zip(SOURCE_SNAPSHOT, SNAPSHOT)]
+
+
+# Expressions take many calls to the JVM to build, and a stream needs them for every batch.
+@cache
+def _listing_columns() -> tuple[Column, ...]:
+    typed = {name: parse(F.col(name)) for name, parse in LISTING_PARSERS.items()}
+    values = {
+        **typed,
+        **dict(zip(SNAPSHOT, _snapshot_columns())),
+        "listing_id": F.col("id"),
+        "host_since_date": typed["host_since"],
+        "neighbourhood": F.col("neighbourhood_cleansed"),
+        "room_type": normalize_room_type(F.col("room_type")),
+        "has_reviews": is_positive(typed["number_of_reviews"]),
+    }
+    return tuple(values.get(name, F.col(name)).alias(name) for name in SILVER_LISTINGS.columns)
+
+
+@cache
+def _night_values() -> dict[str, Column]:
+    return {name: parse(F.col(name)) for name, parse in NIGHT_PARSERS.items()}
 
 
-def _snapshot_columns() -> dict[str, Column]:
-    return dict(zip(SNAPSHOT, map(F.col, SOURCE_SNAPSHOT)))
+def _dated_calendar(bronze: DataFrame) -> DataFrame:
+    day = parse_date(F.col("date")).alias("date")
+    return bronze.select("listing_id", day, *NIGHT_PARSERS, *_snapshot_columns(), "_ingested_at")
 
 
 def _flag_calendar(typed: DataFrame) -> DataFrame:

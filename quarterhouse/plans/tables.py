@@ -209,6 +209,9 @@ CALENDAR_LATEST_STATE = TableSpec(
 )
 SUPPLY_SKETCHES = TableSpec("gold", "supply_sketches", key=SNAPSHOT)
 
+LIVE_LISTING_CHANGES = TableSpec(
+    "live", "listing_changes", key=DIM_LISTING_CURRENT.key, columns=DIM_LISTING_CURRENT.columns
+)
 LIVE_OCCUPANCY_BY_CITY = TableSpec(
     "live", "occupancy_by_city", key=SNAPSHOT, columns={**_SNAPSHOT_COLUMNS, **_OCCUPANCY_COLUMNS}
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.plans.tables import TableSpec
-from quarterhouse.session import scratch_folder, size_splits
+from quarterhouse.session import TASK_SIZES, fill_settings, scratch_folder
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
@@ -14,7 +14,7 @@ class Warehouse:
     """The tables under `path`, or under a new scratch folder if no path is given."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        size_splits(spark)
+        fill_settings(spark, TASK_SIZES)
         self.spark = spark
         self.path = str(path) if path else scratch_folder(spark, "warehouse")
 

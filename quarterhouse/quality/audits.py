@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total, total_if
 from quarterhouse.operators.scd2 import START, join_as_of
 from quarterhouse.operators.unions import union_drifting
@@ -78,7 +79,7 @@ def host_snapshot_conflicts(listings: DataFrame) -> DataFrame:
     chosen = F.max(F.struct(*HOST.tracked))
     return (
         row_counts(listings, ["host_id", *SNAPSHOT, *HOST.tracked])
-        .dropna(subset=["host_id"])
+        .where(present("host_id"))
         .groupBy("host_id", *SNAPSHOT)
         .agg(
             F.sum("row_count").alias("listing_count"),

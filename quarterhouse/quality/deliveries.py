@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans.silver import CALENDAR_PRECEDENCE
 from quarterhouse.plans.tables import LISTING_SNAPSHOT, SILVER_CALENDAR, SILVER_LISTINGS
 from quarterhouse.quality.profiling import repeat_counts
 
 
+def listing_checks() -> dict[str, Column]:
+    """The faults of a parsed listing row, by the name of the column that counts them."""
+    return {
+        "null_id_rows": F.isnull("listing_id"),
+        "null_host_rows": F.isnull("host_id"),
+        "non_positive_price_rows": F.col("price") <= 0,
+        "no_guest_rows": F.col("accommodates") <= 0,
+        "off_scale_rating_rows": ~F.col("review_scores_rating").between(0, 5),
+    }
+
+
 def calendar_checks() -> dict[str, Column]:
     """The faults of a parsed calendar row, by the name of the column that counts them."""
     return {
@@ -39,7 +51,7 @@ def calendar_coverage_gaps(calendar: DataFrame) -> DataFrame:
     """Runs of days without a row between the first and the last date of a listing's calendar."""
     in_order = Window.partitionBy(*LISTING_SNAPSHOT).orderBy("date")
     return (
-        calendar.dropna(subset=["listing_id", "date"])
+        calendar.where(present("listing_id", "date"))
         .withColumn("day_before", F.lag("date").over(in_order))
         .select(
             *LISTING_SNAPSHOT,

@@ -14,7 +14,9 @@ WITH cells AS (
         FROM parsed_listings AS parsed
     ) UNPIVOT INCLUDE NULLS (
         cell FOR column_name IN (
-            COLUMNS(* EXCLUDE (_source_city, _source_quarter, _ingested_at, parsed_to_null))
+            id, listing_url, name, host_id, host_since, host_is_superhost, host_listings_count,
+            neighbourhood_cleansed, room_type, accommodates, bedrooms, bathrooms_text, price,
+            number_of_reviews, review_scores_rating
         )
     )
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.flags import holds
+from quarterhouse.functions.flags import holds, present
 from quarterhouse.functions.measures import ratio
 from quarterhouse.operators.day_blocks import BLOCK, bit_of, block_of
 from quarterhouse.plans.history import with_adjacent_quarters
@@ -18,7 +18,7 @@ def availability_stretches(calendar: DataFrame) -> DataFrame:
 
     A free run is `below_minimum_stay` if it is too short to be booked from its first day.
     """
-    days = calendar.dropna(subset=["listing_id", "date", "available"])
+    days = calendar.where(present("listing_id", "date", "available"))
 
     # Along a run, the date and the row number rise together, so their difference names the run.
     alike = Window.partitionBy(*LISTING_SNAPSHOT, "available").orderBy("date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total
 from quarterhouse.plans.tables import SNAPSHOT
 from quarterhouse.reports.prices import PEER_GROUP
@@ -29,7 +30,7 @@ def supply_sketches(calendar: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64(*columns), HLL_LOG_REGISTERS)
 
     return (
-        calendar.dropna(subset=["listing_id", "date"])
+        calendar.where(present("listing_id", "date"))
         .groupBy(*SNAPSHOT)
         .agg(
             F.count("*").alias("row_count"),
@@ -64,7 +65,7 @@ def price_quantiles(listings: DataFrame) -> DataFrame:
     fractions = [percentile / 100 for percentile in PRICE_PERCENTILES]
     estimates = F.percentile_approx("price", fractions, PERCENTILE_ACCURACY)
     return (
-        listings.dropna(subset=["price"])
+        listings.where(present("price"))
         .groupBy(*PEER_GROUP)
         .agg(
             F.count("*").alias("priced_listings"),
@@ -85,7 +86,7 @@ def heavy_hosts(listings: DataFrame, share: float = 0.01) -> DataFrame:
         "approx_top_k", F.col("host_id"), F.lit(most_possible), F.lit(TRACKED_HOSTS)
     )
     return (
-        listings.dropna(subset=["host_id"])
+        listings.where(present("host_id"))
         .groupBy("city")
         .agg(frequent.alias("frequent"), F.count("*").alias("city_rows"))
         .select("city", F.inline("frequent").alias("host_id", "approx_rows"), "city_rows")

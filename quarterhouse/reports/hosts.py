@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.flags import holds, transition_label
+from quarterhouse.functions.flags import holds, present, transition_label
 from quarterhouse.functions.measures import ratio, total, total_if
 from quarterhouse.operators.components import connected_components
 from quarterhouse.operators.joins import join_totals
@@ -90,7 +90,7 @@ def superhost_transition_matrix(listings: DataFrame) -> DataFrame:
     return (
         with_adjacent_quarters(cohorts)
         .select("city", "hosts", F.inline(F.array(onwards, entering)))
-        .dropna(subset=cell)
+        .where(present(*cell))
         .where(F.col("hosts") > 0)
         .groupBy("city", *cell)
         .agg(F.sum("hosts").alias("host_count"))
@@ -132,7 +132,7 @@ def host_concentration(listings: DataFrame) -> DataFrame:
 
     `concentration_index` is the Herfindahl-Hirschman index: the sum of the squared shares.
     """
-    hosts = listings.dropna(subset=["host_id"]).groupBy(*SNAPSHOT, "host_id").count()
+    hosts = listings.where(present("host_id")).groupBy(*SNAPSHOT, "host_id").count()
     size, supply = F.col("count"), F.sum("count")
     return hosts.groupBy(*SNAPSHOT).agg(
         supply.alias("listing_count"),
@@ -148,7 +148,7 @@ def top_hosts_by_booked_nights(listings: DataFrame, calendar: DataFrame, k: int
     """The `k` hosts with most booked nights per snapshot, and those nights' value at list price."""
     booked = calendar.where(~F.col("available"))
     hosts = (
-        with_listing_days(listings.dropna(subset=["host_id"]), booked, "inner")
+        with_listing_days(listings.where(present("host_id")), booked, "inner")
         .groupBy(*SNAPSHOT, "host_id")
         .agg(
             F.sum("booked_days").alias("booked_nights"),
@@ -169,7 +169,7 @@ def host_handover_networks(listings: DataFrame) -> DataFrame:
     least_holder = F.when(has_id, F.min("host_id").over(holders)).otherwise(F.col("host_id"))
     is_first_row = has_id & (F.row_number().over(holders.orderBy("host_id")) == 1)
     links = materialize(
-        listings.dropna(subset=["host_id"])
+        listings.where(present("host_id"))
         .select("host_id", least_holder.alias("linked_to"), is_first_row.alias("is_first_row"))
         .groupBy("host_id", "linked_to")
         .agg(F.count_if("is_first_row").alias("listings"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import ratio, total_if
+from quarterhouse.operators.ranking import top_k_per_group
 from quarterhouse.operators.scd2 import END, START
 from quarterhouse.plans.gold import with_neighbourhood_name
 from quarterhouse.plans.history import LISTING, with_adjacent_quarters
@@ -42,6 +43,12 @@ def listing_churn(listings: DataFrame) -> DataFrame:
     return snapshots.withColumns({"gone_listings": gone, "churn_rate": ratio(gone, active_before)})
 
 
+def most_reviewed(listings: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` listings with most reviews in each snapshot, ties included."""
+    reviewed = listings.where("has_reviews").select("listing_id", *SNAPSHOT, "number_of_reviews")
+    return top_k_per_group(reviewed, SNAPSHOT, "number_of_reviews", k)
+
+
 def listing_change_feed(listing_history: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """One row per attribute that differs between a version and its successor, values as text."""
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import mean_if, ratio, total
 from quarterhouse.operators.ranking import share_of_total, top_k_per_group
 from quarterhouse.plans.gold import with_neighbourhood_name
@@ -23,7 +24,7 @@ def avg_price_by_neighbourhood(fact: DataFrame, neighbourhoods: DataFrame) -> Da
     """Mean nightly price of the priced listings, overall and for the two main room types."""
     room_type = F.col("room_type")
     prices = (
-        fact.dropna(subset=["price"])
+        fact.where(present("price"))
         .groupBy(*SNAPSHOT, "neighbourhood_key")
         .agg(
             _listing_count(),
@@ -41,6 +42,24 @@ def top_neighbourhoods(fact: DataFrame, neighbourhoods: DataFrame, k: int = 10)
     return top_k_per_group(_by_name(counts, neighbourhoods), SNAPSHOT, "listing_count", k)
 
 
+def supply_by_district(fact: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Listings, and neighbourhoods that have any, per district and snapshot."""
+    districts = neighbourhoods.select("neighbourhood_key", "neighbourhood_group")
+    return (
+        fact.groupBy(*SNAPSHOT, "neighbourhood_key")
+        .count()
+        .join(districts, "neighbourhood_key")
+        .groupBy("city", "neighbourhood_group", "quarter_label")
+        .agg(F.sum("count").alias("listing_count"), F.count("*").alias("neighbourhood_count"))
+    )
+
+
+def city_supply_shares(listings: DataFrame) -> DataFrame:
+    """Each city's listings and their fraction of all listings of the same quarter."""
+    counts = listings.groupBy(*SNAPSHOT).agg(_listing_count())
+    return counts.withColumn("supply_share", share_of_total(["quarter_label"], "listing_count"))
+
+
 def room_type_mix_by_city(listings: DataFrame) -> DataFrame:
     """Each room type's listings and their fraction of the snapshot; unknown is a type too."""
     counts = listings.groupBy(*SNAPSHOT, "room_type").agg(_listing_count())

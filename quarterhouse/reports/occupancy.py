@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.dates import date_parts
+from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import ratio
+from quarterhouse.operators.ranking import rank_within
 from quarterhouse.operators.scd2 import join_as_of
 from quarterhouse.operators.spine import date_spine
 from quarterhouse.plans.gold import with_neighbourhood_name
@@ -37,7 +40,7 @@ def day_sums() -> list[Column]:
 
 def count_days(calendar: DataFrame, *by: Column | str) -> DataFrame:
     """The `DAY_COUNTS` of each group that has a valid day."""
-    return calendar.dropna(subset=["available"]).groupBy(*by).agg(*day_counts())
+    return calendar.where(present("available")).groupBy(*by).agg(*day_counts())
 
 
 def with_rate(days: DataFrame) -> DataFrame:
@@ -54,6 +57,11 @@ def by_city(calendar: DataFrame) -> DataFrame:
     return with_rate(count_days(calendar, *SNAPSHOT))
 
 
+def city_ranks(calendar: DataFrame) -> DataFrame:
+    """Occupancy per snapshot, with the city's rank among those of the same quarter."""
+    return by_city(calendar).withColumn("rnk", rank_within(["quarter_label"], "occupancy_rate"))
+
+
 def by_neighbourhood(calendar: DataFrame, fact: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Occupancy per neighbourhood and snapshot, without the days that have no known one."""
     days = _add_up(with_listing_days(fact, calendar, "inner"), *SNAPSHOT, "neighbourhood_key")
@@ -73,10 +81,16 @@ def by_month_and_weekend(calendar_fact: DataFrame, dates: DataFrame) -> DataFram
     return with_rate(_add_up(days, *SNAPSHOT, "year", "month", "is_weekend"))
 
 
+def by_weekday(calendar: DataFrame) -> DataFrame:
+    """Occupancy per snapshot and weekday of the night."""
+    days = count_days(calendar.where(present("date")), *SNAPSHOT, "date")
+    return with_rate(_add_up(days.withColumns(date_parts(F.col("date"))), *SNAPSHOT, "day_of_week"))
+
+
 def daily_rolling(calendar: DataFrame, window_days: int = 7) -> DataFrame:
     """Each snapshot's occupancy day by day, without gaps, and over the trailing `window_days`."""
     in_order = Window.partitionBy(*SNAPSHOT).orderBy("date")
-    counted = count_days(calendar.dropna(subset=["date"]), *SNAPSHOT, "date")
+    counted = count_days(calendar.where(present("date")), *SNAPSHOT, "date")
     until_next = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date")
     spans = counted.withColumns({"least": F.col("date"), "greatest": until_next})
     days = date_spine(spans.withColumnRenamed("date", "counted_date"), "date")

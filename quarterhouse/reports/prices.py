@@ -1,4 +1,4 @@
-"""Price movements and price outliers."""
+"""Price levels, price outliers and price movements."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.measures import total_if
+from quarterhouse.functions.flags import present
+from quarterhouse.functions.measures import mean_if, ratio, total_if
+from quarterhouse.operators.joins import join_totals
 from quarterhouse.operators.quantiles import exact_quantiles
 from quarterhouse.plans.history import LISTING, with_adjacent_quarters
 from quarterhouse.plans.tables import SNAPSHOT
@@ -16,9 +18,30 @@ from quarterhouse.session import materialize
 PEER_GROUP = (*SNAPSHOT, "room_type")
 
 
+def price_per_guest(listings: DataFrame) -> DataFrame:
+    """What a night costs per guest place, which evens out the sizes of comparable listings."""
+    places = F.sum("accommodates")
+    return (
+        listings.where((F.col("price") > 0) & (F.col("accommodates") > 0))
+        .groupBy(*PEER_GROUP)
+        .agg(places.alias("guest_places"), ratio(F.sum("price"), places).alias("price_per_guest"))
+    )
+
+
+def newcomer_pricing(listings: DataFrame) -> DataFrame:
+    """How listings without a review yet are priced, beside comparable reviewed ones."""
+    reviewed = F.col("has_reviews")
+    return listings.groupBy(*PEER_GROUP).agg(
+        F.count_if(~reviewed).alias("unreviewed_listings"),
+        mean_if(~reviewed, "price").alias("avg_price_unreviewed"),
+        F.count_if(reviewed).alias("reviewed_listings"),
+        mean_if(reviewed, "price").alias("avg_price_reviewed"),
+    )
+
+
 def price_outliers(listings: DataFrame, fence: float = 1.5) -> DataFrame:
     """Prices over `fence` interquartile ranges outside the quartiles of comparable listings."""
-    priced = materialize(listings.select("listing_id", *PEER_GROUP, "price").dropna(subset="price"))
+    priced = materialize(listings.select("listing_id", *PEER_GROUP, "price").where(present("price")))
     quartiles = exact_quantiles(priced, PEER_GROUP, "price", {"lower": 0.25, "upper": 0.75})
     price, lower, upper = F.col("price"), F.col("lower.low"), F.col("upper.low")
     reach = (upper - lower) * fence
@@ -39,7 +62,7 @@ def price_outliers(listings: DataFrame, fence: float = 1.5) -> DataFrame:
 def like_for_like_price_change(listings: DataFrame) -> DataFrame:
     """How the listings priced in both a city's previous snapshot and this one moved."""
     in_order = Window.partitionBy(*LISTING.key).orderBy("quarter_label")
-    new = F.when(F.col("price") > 0, F.col("price"))
+    new = F.when(F.isnotnull("listing_id") & (F.col("price") > 0), F.col("price"))
     old = F.lag(new).over(in_order)
     step = [*SNAPSHOT, "last_seen"]
     moves = materialize(

@@ -23,6 +23,17 @@ def top_neighbourhoods_by_listing_count(spark: SparkSession, data_dir: str) -> D
     return market.top_neighbourhoods(layers.fact_listing_snapshot, layers.dim_neighbourhood)
 
 
+def supply_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per district, the level between neighbourhood and city, in each snapshot."""
+    layers = Layers(spark, data_dir)
+    return market.supply_by_district(layers.fact_listing_snapshot, layers.dim_neighbourhood)
+
+
+def city_supply_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's share of all listings of a quarter."""
+    return market.city_supply_shares(Layers(spark, data_dir).silver_listings)
+
+
 def room_type_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room type's count and share of a snapshot's listings."""
     return market.room_type_mix_by_city(Layers(spark, data_dir).silver_listings)
@@ -59,6 +70,11 @@ def occupancy_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.by_city(Layers(spark, data_dir).fact_calendar_availability)
 
 
+def city_occupancy_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities of each quarter, ranked by occupancy."""
+    return occupancy.city_ranks(Layers(spark, data_dir).fact_calendar_availability)
+
+
 def occupancy_rate_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of booked listing-days per neighbourhood and snapshot."""
     layers = Layers(spark, data_dir)
@@ -79,6 +95,11 @@ def occupancy_by_month_and_weekend(spark: SparkSession, data_dir: str) -> DataFr
     return occupancy.by_month_and_weekend(layers.fact_calendar_availability, layers.dim_date)
 
 
+def occupancy_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which nights of the week fill first, in each snapshot."""
+    return occupancy.by_weekday(Layers(spark, data_dir).silver_calendar)
+
+
 def daily_occupancy_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's forward occupancy curve, with a trailing seven-day rate."""
     return occupancy.daily_rolling(Layers(spark, data_dir).silver_calendar)
@@ -104,12 +125,27 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_churn(Layers(spark, data_dir).silver_listings)
 
 
+def most_reviewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten listings with most reviews in each snapshot, ties included."""
+    return listings.most_reviewed(Layers(spark, data_dir).silver_listings)
+
+
 def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded change of a listing's neighbourhood, room type or size."""
     layers = Layers(spark, data_dir)
     return listings.listing_change_feed(layers.dim_listing, layers.dim_neighbourhood)
 
 
+def price_per_guest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly price per guest place, by snapshot and room type."""
+    return prices.price_per_guest(Layers(spark, data_dir).silver_listings)
+
+
+def newcomer_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether listings without reviews undercut reviewed ones, by snapshot and room type."""
+    return prices.newcomer_pricing(Layers(spark, data_dir).silver_listings)
+
+
 def like_for_like_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the same listings' prices moved between consecutive snapshots."""
     return prices.like_for_like_price_change(Layers(spark, data_dir).silver_listings)

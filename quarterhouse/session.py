@@ -15,22 +15,27 @@ from quarterhouse.sources.folder import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
-# Calendar rows compress to about two bytes each in Parquet. Spark's usual split sizes would give a
-# task up to 60 million of them, and leave a table of two million rows to a single core.
-SPLIT_SIZES = {
+# A calendar row takes about two bytes, in Parquet and in a packed shuffle alike. Spark sizes tasks
+# by bytes, so its usual settings would give one task up to 60 million rows and leave two million,
+# with all the partition files they go to, to a single core.
+TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
-DEFAULTS = {
-    **SPLIT_SIZES,
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Listings never expire from streaming state, so that state belongs on disk and not on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 MAX_THREADS = 16
 
 
@@ -41,12 +46,14 @@ def build_session(
     builder = SparkSession.builder.appName("quarterhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_settings(spark, TASK_SIZES | STATE_STORE)
+    return spark
 
 
-def size_splits(spark: SparkSession) -> None:
-    """Give a session built elsewhere the `SPLIT_SIZES` that its owner has left unset."""
-    for name, value in SPLIT_SIZES.items():
+def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` that the session's owner has left unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

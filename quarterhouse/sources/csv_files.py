@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -31,47 +31,45 @@ def scan_csv(
     *,
     path_columns: Mapping[str, str],
     known_columns: Sequence[str] = (),
+    reserved_columns: Sequence[str] = (),
     multiline: bool = False,
 ) -> DataFrame:
     """Read the files in `headers` into one table, matching columns by their exact names.
 
     One Spark scan assigns fields by position, so there is a scan per distinct header, however many
     files share it. `path_columns` maps the `name=value` folders above each file to output columns.
-    `known_columns` are always in the result, null where a file lacks them. Spark cannot hold names
-    that differ only in case, so the later of two such names gets a numbered suffix.
+    `known_columns` are always in the result, null where a file lacks them, and no file can fill
+    one of `reserved_columns`.
     """
     files_by_header = defaultdict(list)
     for file, header in sorted(headers.items()):
         if header:
             files_by_header[header].append(escape_glob(f"{root}/{file}"))
 
-    fields = dict.fromkeys(itertools.chain(*map(_fields, [known_columns, *files_by_header])))
-    names = dict(zip(fields, _unique((name for name, _ in fields), path_columns.values())))
-
-    scans = [local_rows(spark, [], _text_schema([*names.values(), *path_columns.values()]))]
+    spellings = {name.lower(): name for name in known_columns}
+    spellings |= {name.lower(): None for name in (*path_columns.values(), *reserved_columns)}
+    scans = [local_rows(spark, [], _text_schema([*known_columns, *path_columns.values()]))]
     for header, files in files_by_header.items():
-        schema = _text_schema([*_unique(header, path_columns), *path_columns])
+        schema = _text_schema([*_column_names(header, dict.fromkeys(path_columns)), *path_columns])
         scan = spark.read.option("basePath", root).csv(
             files, schema, header=True, escape='"', multiLine=multiline, mode="PERMISSIVE"
         )
-        scans.append(scan.toDF(*(names[f] for f in _fields(header)), *path_columns.values()))
+        scans.append(scan.toDF(*_column_names(header, spellings), *path_columns.values()))
     return union_drifting(scans)
 
 
-def _fields(header: Sequence[str]) -> list[tuple[str, int]]:
-    """Each name with the number of times the header has used it before."""
-    return [(name, header[:position].count(name)) for position, name in enumerate(header)]
-
+def _column_names(header: Header, spellings: dict[str, str | None]) -> list[str]:
+    """A header's names as Spark can hold them, entering the new ones in `spellings`.
 
-def _unique(names: Iterable[str], reserved: Iterable[str]) -> list[str]:
-    taken = {name.lower() for name in reserved}
-    result = []
-    for name in names:
-        stem = name or "unnamed"
-        candidates = itertools.chain([stem], (f"{stem}_{n}" for n in itertools.count(2)))
-        result.append(next(each for each in candidates if each.lower() not in taken))
-        taken.add(result[-1].lower())
-    return result
+    Spark ignores case, so `spellings` allows each lower-case name one spelling, or none. A name
+    that is empty, repeated or spelled otherwise gets a suffix, which is the same in every load.
+    """
+    names = []
+    for position, name in enumerate(header):
+        repeats = header[:position].count(name)
+        usable = name and not repeats and spellings.setdefault(name.lower(), name) == name
+        names.append(name if usable else f"{name}_{zlib.crc32(name.encode(), repeats):08x}")
+    return names
 
 
 def _text_schema(names: Iterable[str]) -> StructType:

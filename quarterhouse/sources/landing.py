@@ -150,6 +150,16 @@ def check_manifest(manifest: DataFrame, landing_dir: str) -> DataFrame:
     )
 
 
+def city_readiness(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """Per city, how many of its expected files are found, empty and missing."""
+    counts = [
+        F.count_if(F.col("status") == status).alias(f"{status.lower()}_files")
+        for status in ("FOUND", "EMPTY", "MISSING")
+    ]
+    complete = F.bool_and(F.col("status") == "FOUND").alias("city_complete")
+    return check_manifest(manifest, landing_dir).groupBy("city").agg(*counts, complete)
+
+
 def complete_cities(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """The manifest without the cities that still wait for a file, so they hold up no other."""
     lacking = check_manifest(manifest, landing_dir).where(F.col("status") != "FOUND")
@@ -172,56 +182,61 @@ def require_complete(manifest: DataFrame, landing_dir: str) -> dict[str, int]:
     return sizes
 
 
-def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
-    """One row per found file and expected column that its header lacks."""
-    spark = manifest.sparkSession
-    expected = {dataset.name: dataset.expected_columns for dataset in DATASETS}
-    wanted = local_rows(spark, expected.items(), "dataset string, expected array<string>")
-    missing = F.explode(F.array_except("expected", "header")).alias("missing_column")
-    return (
-        found_headers(manifest, landing_dir)
-        .join(wanted, "dataset")
-        .select("file_path", "dataset", "city", "quarter_label", missing)
-    )
-
-
-def found_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
-    """The expected files that were found, each with its column names as the array `header`."""
+def header_drift(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """Per found file, each expected column that is MISSING from its header, and each EXTRA one."""
     spark = manifest.sparkSession
-    check = check_manifest(manifest, landing_dir).where(F.col("status") == "FOUND")
-    found = check.select("file_path", "dataset", "city", "quarter_label").collect()
+    expected = {each.name: each.expected_columns for each in DATASETS if each.expected_columns}
+    file_columns = ["file_path", "dataset", "city", "quarter_label"]
+    checked = (F.col("status") == "FOUND") & F.col("dataset").isin(list(expected))
+    found = check_manifest(manifest, landing_dir).where(checked).select(*file_columns).collect()
     headers = read_headers(spark, landing_dir, [file.file_path for file in found])
-    return local_rows(
+    files = local_rows(
         spark,
-        [(*file, headers[file.file_path]) for file in found],
-        "file_path string, dataset string, city string, quarter_label string, header array<string>",
+        [(*file, headers[file.file_path], expected[file.dataset]) for file in found],
+        "file_path string, dataset string, city string, quarter_label string, "
+        "header array<string>, expected array<string>",
     )
 
+    def only_in(one: str, other: str, drift: str) -> DataFrame:
+        names = F.explode(F.array_except(one, other)).alias("column_name")
+        return files.select(*file_columns, names, F.lit(drift).alias("drift"))
+
+    return only_in("expected", "header", "MISSING").union(only_in("header", "expected", "EXTRA"))
+
+
+def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """One row per found file and expected column that its header lacks."""
+    missing = header_drift(manifest, landing_dir).where(F.col("drift") == "MISSING")
+    return missing.drop("drift").withColumnRenamed("column_name", "missing_column")
+
 
-def read_dataset(
+def scan_dataset(
     spark: SparkSession,
     landing_dir: str,
     dataset: Dataset,
-    files: Sequence[str],
-    ingested_at: str,
+    files: Sequence[str] | None = None,
     stored_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Every record of `files` as text, with lineage. Missing columns are logged and left null.
+    """Every record of `files`, or of all the dataset's landed files, with its city and quarter.
 
-    `stored_columns` are those of a table that the rows will join, so that they keep their names.
+    Missing columns are logged and left null. `stored_columns` are those of a table that the rows
+    will join, so that they keep their names.
     """
+    if files is None:
+        sizes = Folder(spark, landing_dir).sizes(dataset.pattern)
+        files = [file for file, size in sizes.items() if size]
     headers = read_headers(spark, landing_dir, files)
     for file, header in headers.items():
         if missing := [name for name in dataset.expected_columns if name not in header]:
             log.warning("%s lacks the expected columns %s", file, ", ".join(missing))
 
     known = dict.fromkeys([*dataset.columns, *stored_columns])
-    records = scan_csv(
+    return scan_csv(
         spark,
         landing_dir,
         headers,
         path_columns=dataset.path_columns,
         known_columns=[name for name in known if name not in dataset.lineage_columns],
+        reserved_columns=dataset.lineage_columns,
         multiline=dataset.multiline,
     )
-    return records.withColumn("_ingested_at", F.lit(ingested_at)) if dataset.quarterly else records

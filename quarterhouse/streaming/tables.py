@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
 from quarterhouse.operators.survivors import upsert
 from quarterhouse.plans import gold, history, silver
-from quarterhouse.plans.tables import DIM_HOST, DIM_LISTING_CURRENT, SILVER_LISTINGS
+from quarterhouse.plans.tables import (
+    DIM_HOST,
+    DIM_LISTING_CURRENT,
+    LIVE_LISTING_CHANGES,
+    SILVER_LISTINGS,
+)
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.streaming.batches import start_batches
 
@@ -31,17 +36,16 @@ def start_silver_calendar(
 def start_listing_current(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each listing's winning row in the state store, and upsert those that a batch touches."""
-    table = warehouse.table(DIM_LISTING_CURRENT)
+    """Keep each listing's winning row in the state store.
+
+    The listings that a batch touches are published on their own, and upserted into the dimension.
+    """
+    dimension = warehouse.table(DIM_LISTING_CURRENT)
     current = gold.dim_listing_current(gold.latest_listings(silver.parse_listings(bronze)))
 
-    def publish(changed: DataFrame) -> None:
-        # The merge reads the batch three times, and each read would run the stateful step anew.
-        changed.persist()
-        try:
-            table.merge(changed, lambda old, new: upsert(old, new, DIM_LISTING_CURRENT.key))
-        finally:
-            changed.unpersist()
+    def publish(batch: DataFrame) -> None:
+        changed = warehouse.store(LIVE_LISTING_CHANGES, batch)
+        dimension.merge(changed, lambda old, new: upsert(old, new, DIM_LISTING_CURRENT.key))
 
     return start_batches(current, warehouse, "listing_current", publish, interval)
 
