@@ -41,7 +41,8 @@ def newcomer_pricing(listings: DataFrame) -> DataFrame:
 
 def price_outliers(listings: DataFrame, fence: float = 1.5) -> DataFrame:
     """Prices over `fence` interquartile ranges outside the quartiles of comparable listings."""
-    priced = materialize(listings.select("listing_id", *PEER_GROUP, "price").where(present("price")))
+    priced = listings.where(present("price")).select("listing_id", *PEER_GROUP, "price")
+    priced = materialize(priced)
     quartiles = exact_quantiles(priced, PEER_GROUP, "price", {"lower": 0.25, "upper": 0.75})
     price, lower, upper = F.col("price"), F.col("lower.low"), F.col("upper.low")
     reach = (upper - lower) * fence
