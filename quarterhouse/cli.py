@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.diagnostics import coverage, merges, storage, values
-from quarterhouse.jobs import load, serving
+from quarterhouse.jobs import load, maintenance, serving, update
 from quarterhouse.jobs import queries as jobs
 from quarterhouse.models import queries as models
 from quarterhouse.plans.warehouse import Warehouse
@@ -59,8 +59,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     manifest = _read_manifest(spark, options.manifest)
     if options.complete_cities_only:
         manifest = landing.complete_cities(manifest, options.landing_dir)
-    warehouse = load.load_warehouse(options.landing_dir, manifest, options.warehouse_dir)
-    return load.table_status(warehouse)
+    job = update.update_warehouse if options.command == "update" else load.load_warehouse
+    return load.table_status(job(options.landing_dir, manifest, options.warehouse_dir))
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return maintenance.superseded_folders(Warehouse(spark, options.warehouse_dir))
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,10 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     landed = ("landing_dir", "manifest")
     check = add("check", _check, "hold a landing folder against a manifest", *landed)
     check.add_argument("--headers", action="store_true", help="check columns instead of presence")
-    whole = add("load", _load, "run or resume the whole load", *landed, "warehouse_dir")
-    whole.add_argument(
-        "--complete-cities-only", action="store_true", help="leave out cities that lack a file"
-    )
+    loads = {"load": "run or resume the whole load", "update": "add the snapshots not yet loaded"}
+    for name, summary in loads.items():
+        add(name, _load, summary, *landed, "warehouse_dir").add_argument(
+            "--complete-cities-only", action="store_true", help="leave out cities that lack a file"
+        )
+    add("superseded", _superseded, "list the folders that no table uses any more", "warehouse_dir")
     add("build", _build, "run one job on bronze data", "data_dir", "warehouse_dir", names=[*JOBS])
     add("report", _report, "run a report, check or model", "data_dir", names=[*REPORTS])
     add("sql", _sql, "query a warehouse's views", "warehouse_dir", "statement")

@@ -20,7 +20,7 @@ from quarterhouse.quality.profiling import row_counts
 
 def chosen_host_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one status and listing count that history takes for each host and snapshot."""
-    return history.host_snapshots(Layers(spark, data_dir).silver_listings)
+    return history.host_snapshots(Layers(spark, data_dir).host_listings)
 
 
 def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing history as the oldest quarter starts it."""
-    fact = Layers(spark, data_dir).fact_listing_snapshot
+    fact = Layers(spark, data_dir).listings(*LISTING.tracked)
     oldest = min(distinct_values(fact, QUARTER), default="")
     return scd2.open_versions(fact.where(F.col(QUARTER) == oldest), LISTING, oldest)
 
@@ -117,7 +117,7 @@ class _Merge(NamedTuple):
 
 def _newest_merge(spark: SparkSession, data_dir: str) -> _Merge:
     layers = Layers(spark, data_dir)
-    snapshots = history.listing_snapshots(layers.fact_listing_snapshot)
+    snapshots = layers.listings(*LISTING.tracked)
     newest = max(distinct_values(snapshots, QUARTER), default="")
     snapshot = snapshots.where(F.col(QUARTER) == newest)
     return _Merge(scd2.rewind(layers.dim_listing, newest), snapshot, newest)

@@ -16,8 +16,8 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def total_if(condition: Column, amount: str) -> Column:
-    return total(F.when(condition, F.col(amount)))
+def total_if(condition: Column, amount: Column | str) -> Column:
+    return total(F.when(condition, F.col(amount) if isinstance(amount, str) else amount))
 
 
 def mean_if(condition: Column, value: str) -> Column:

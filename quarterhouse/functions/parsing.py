@@ -41,16 +41,22 @@ def parse_flag(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real year-month-day. An omitted month or day is 1; a time after the day is ignored."""
-    return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
+    # Nearly every row of the largest table passes this test, which is cheaper than the pattern.
+    usual = (F.instr(text, "-") == len("yyyy-")) & (text >= "0001")
+    return F.when(usual | text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 
-def parse_instant(text: Column) -> Column:
-    """An ISO-8601 time, taken as UTC unless it names an offset, whatever the session's zone."""
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"{_LOCAL_TIME}{_UTC_OFFSET}\z"), text
+def parse_utc_time(text: Column) -> Column:
+    """An ISO-8601 time as the UTC clock shows it. Text that names no offset is taken as UTC.
+
+    The result has no zone, so nothing derived from it depends on the session's.
+    """
+    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    since_epoch = F.unix_micros(with_seconds.try_cast("timestamp_ltz"))
+    shifted = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970").cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"{_LOCAL_TIME}\z"), text.try_cast("timestamp_ntz")).when(
+        text.rlike(rf"{_LOCAL_TIME}{_UTC_OFFSET}\z"), shifted
     )
-    with_seconds = F.regexp_replace(zoned, r"^(.{16})(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp_ltz")
 
 
 def normalize_category(text: Column, labels: Mapping[str, str]) -> Column:

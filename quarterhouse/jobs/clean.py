@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+from quarterhouse.operators.day_blocks import pack
 from quarterhouse.operators.diff import keyed_diff
-from quarterhouse.operators.slices import slice_of
 from quarterhouse.plans import silver
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import SILVER_CALENDAR, SILVER_LISTINGS
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import run_together
@@ -30,29 +31,32 @@ def build_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace the silver calendar and return the table as read back."""
-    rows = silver.clean_calendar(bronze, arrange=warehouse.table(SILVER_CALENDAR).arrange)
+    rows = silver.calendar_days(silver.calendar_blocks(bronze, clustered=True))
     return warehouse.store(SILVER_CALENDAR, rows, arranged=True)
 
 
-def merge_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> Column:
-    """Merge more delivered rows into silver listings, rewriting only their cities.
+def merge_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
+    """Merge more delivered rows into silver listings, and return the snapshots they belong to.
 
     Stored and new rows compete by the rule that deduplicates a full build. The table therefore
-    ends up the same however the rows are split, ordered or repeated. Returns the condition that
-    selects the rewritten partitions.
+    ends up the same however the rows are split, ordered or repeated. Only their cities are
+    rewritten, and within those only their snapshots are deduplicated again.
     """
-    return warehouse.table(SILVER_LISTINGS).merge(
-        silver.parse_listings(bronze),
-        lambda stored, arrived: silver.dedupe_listings(stored.unionByName(arrived)),
-    )
+    touched = Snapshots.of(silver.lineage(bronze))
+    stored = warehouse.read_or_empty(SILVER_LISTINGS).where(touched.city_rows)
+    rivals = stored.where(touched.rows).unionByName(silver.parse_listings(bronze))
+    merged = silver.dedupe_listings(rivals).unionByName(stored.where(~touched.rows))
+    warehouse.table(SILVER_LISTINGS).replace_partitions(merged)
+    return touched
 
 
-def merge_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> Column:
+def merge_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
     """Like `merge_silver_listings`, rewriting only the snapshots that the rows belong to."""
     table = warehouse.table(SILVER_CALENDAR)
-    touched = slice_of(silver.lineage(bronze), table.partition_by)
-    stored = table.read().where(touched) if table.exists() else None
-    table.replace_partitions(silver.clean_calendar(bronze, stored, table.arrange), arranged=True)
+    touched = Snapshots.of(silver.lineage(bronze))
+    stored = pack(table.read().where(touched.rows), "date") if table.exists() else None
+    merged = silver.calendar_blocks(bronze, settled=stored, clustered=True)
+    table.replace_partitions(silver.calendar_days(merged), arranged=True)
     return touched
 
 

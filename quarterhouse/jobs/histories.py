@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from quarterhouse.operators import scd2
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.scd2 import END, QUARTER, START, Dimension
-from quarterhouse.operators.slices import distinct_values, slice_of
+from quarterhouse.operators.slices import distinct_values
 from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.plans import tables
 from quarterhouse.plans.history import HOST, LISTING, host_snapshots, listing_snapshots
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
@@ -49,8 +50,10 @@ class QuarterOutOfOrder(ValueError):
 
 
 def merged_quarters(table: Table) -> list[str]:
-    """The quarters that a stored history holds in full."""
-    return table.progress().get("merged_quarters", [])
+    """The quarters that a history holds in full; its versions' starts if it has no such note."""
+    if not table.exists():
+        return []
+    return table.progress().get("merged_quarters") or distinct_values(table.read(), START)
 
 
 def rebuild(warehouse: Warehouse, history: History, fact: DataFrame) -> DataFrame:
@@ -78,11 +81,10 @@ def merge_quarter(
     merged = merged_quarters(table)
     snapshot = history.snapshots(fact.where(F.col(QUARTER) == quarter))
     if table.exists():
-        stored = table.read()
-        newest = max(merged or distinct_values(stored, START), default=quarter)
+        newest = max(merged, default=quarter)
         if quarter < newest:
             raise QuarterOutOfOrder(f"{history.spec.name} holds {newest}, so {quarter} is too old")
-        versions = scd2.apply_snapshot(stored, snapshot, history.dimension, quarter)
+        versions = scd2.apply_snapshot(table.read(), snapshot, history.dimension, quarter)
     else:
         versions = scd2.open_versions(snapshot, history.dimension, quarter)
     table.replace(versions, progress={"merged_quarters": sorted({*merged, quarter})})
@@ -104,20 +106,20 @@ def merge_new_quarters(
     return union_strict([no_entries, *(entry for log in logs for entry in log)])
 
 
-def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: DataFrame) -> None:
+def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snapshots) -> None:
     """Take the `late` snapshots, which `fact` now includes, into a stored history.
 
     Every later version of their cities may move, so those cities are rebuilt. Others keep theirs.
+    Quarters of `fact` that the history has not reached yet are left to `merge_new_quarters`.
     """
     table = warehouse.table(history.spec)
-    cities = slice_of(late, ["city"])
-    versions = history.build(fact.where(cities))
-    quarters = distinct_values(fact.where(cities), QUARTER)
-    progress = {"merged_quarters": sorted({*merged_quarters(table), *quarters})}
+    quarters = sorted({*merged_quarters(table), *late.quarters})
+    versions = history.build(fact.where(late.city_rows & F.col(QUARTER).isin(quarters)))
+    progress = {"merged_quarters": quarters}
     if table.partition_by == ("city",):
         table.replace_partitions(versions, progress=progress)
     else:
-        table.replace_where(cities, versions, progress=progress)
+        table.replace_where(late.city_rows, versions, progress=progress)
 
 
 def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.operators.slices import slice_of
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
@@ -33,7 +34,7 @@ def ingest(
     started_at = utc_now()
     in_parallel(
         warehouse.spark,
-        lambda dataset: load_dataset(warehouse, landing_dir, dataset, list(sizes), started_at),
+        lambda dataset: load_dataset(warehouse, landing_dir, dataset, sizes, started_at),
         landing.DATASETS,
     )
     audit_files(warehouse, sizes, started_at, load_id or started_at)
@@ -43,14 +44,14 @@ def load_dataset(
     warehouse: Warehouse,
     landing_dir: str,
     dataset: Dataset,
-    files: Sequence[str],
+    sizes: Mapping[str, int],
     ingested_at: str,
 ) -> DataFrame:
-    """Replace one bronze table with its dataset's share of `files`, and return it as read back.
+    """Replace one bronze table with its share of the files in `sizes`, and return it as read back.
 
-    Each file fills one partition, so the records go from CSV to Parquet without a shuffle.
+    Each file fills one partition, so the records need no shuffle on their way to Parquet.
     """
-    own = dataset.files_among(files)
+    own = dataset.files_among(sizes)
     records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own)
     table = warehouse.table(tables.BRONZE_TABLES[dataset])
     table.replace(_stamped(records, dataset, ingested_at), arranged=True)
@@ -58,19 +59,22 @@ def load_dataset(
 
 
 def add_files(
-    warehouse: Warehouse, landing_dir: str, dataset: Dataset, files: Sequence[str]
+    warehouse: Warehouse, landing_dir: str, dataset: Dataset, sizes: Mapping[str, int]
 ) -> None:
-    """Add the dataset's share of `files` to its bronze table, leaving other snapshots alone.
+    """Add a dataset's share of the files in `sizes` to bronze, leaving other files' rows alone.
 
-    A file takes the place of its own snapshot's partition, so adding it again doubles nothing.
+    A file takes the place of its own snapshot's or city's rows, so adding it again doubles nothing.
     """
-    own = dataset.files_among(files)
+    own = dataset.files_among(sizes)
     if not own:
         return
     table = warehouse.table(tables.BRONZE_TABLES[dataset])
     columns = table.read().columns if table.exists() else ()
     records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own, columns)
-    table.replace_partitions(_stamped(records, dataset, utc_now()), arranged=True)
+    if dataset.quarterly:
+        table.replace_partitions(_stamped(records, dataset, utc_now()), arranged=True)
+    else:
+        table.replace_where(slice_of(records, dataset.lineage_columns), records)
 
 
 def audit_files(

@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
+from quarterhouse.operators.day_blocks import BLOCK, DAYS, as_blocks, first_days, pack, unpack
+from quarterhouse.operators.slices import partitions_of
 from quarterhouse.plans.tables import CALENDAR_LATEST_STATE
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.session import materialize
 
+LISTING = ("listing_id", "city")
 STATE = ("available", "minimum_nights", "maximum_nights")
 
 
 def merge_latest_state(warehouse: Warehouse, calendar: DataFrame) -> None:
-    """Merge silver calendar rows into the stored state. An older snapshot never overwrites a newer.
+    """Merge a silver calendar, packed or not, into the stored state, one quarter at a time.
 
+    An older snapshot never overwrites a newer one, so quarters may come in any order and twice.
     The table is partitioned by the quarter in which the night falls. A snapshot looks a year ahead
     at most, so a merge rewrites a handful of partitions however long the history grows.
     """
-    nights = calendar.where(present("listing_id", "date", "available")).select(
-        *CALENDAR_LATEST_STATE.key,
-        *STATE,
-        F.col("quarter_label").alias("first_quarter"),
-        F.col("quarter_label").alias("latest_quarter"),
-        F.trunc("date", "quarter").alias("stay_quarter"),
-    )
-    warehouse.table(CALENDAR_LATEST_STATE).merge(nights, _newest_state)
+    known = as_blocks(calendar, "date").where(present("listing_id", BLOCK, "available"))
+    known = known.select(*LISTING, *STATE, BLOCK, DAYS, "quarter_label")
+    snapshots = materialize(known, partition_by="quarter_label")
+    reach = partitions_of(_nights(_covered_days(snapshots)), ["quarter_label", "stay_quarter"])
+
+    for quarter in sorted({quarter for quarter, _ in reach}):
+        touched = F.col("stay_quarter").isin([stay for each, stay in reach if each == quarter])
+        stored = warehouse.read_or_empty(CALENDAR_LATEST_STATE).where(touched)
+        merged = _newest_state(
+            pack(stored.drop("stay_quarter"), "date"),
+            snapshots.where(F.col("quarter_label") == quarter),
+        )
+        rows = CALENDAR_LATEST_STATE.conform(_nights(merged))
+        warehouse.table(CALENDAR_LATEST_STATE).replace_partitions(rows, arranged=True)
 
 
 def read_latest_state(warehouse: Warehouse) -> DataFrame:
@@ -33,13 +44,40 @@ def read_latest_state(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(CALENDAR_LATEST_STATE).drop("stay_quarter")
 
 
-def _newest_state(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Within one quarter the arriving row wins, so a corrected snapshot can be merged again."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        arrived.withColumn("is_new", F.lit(True))
+def _covered_days(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy("quarter_label", BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
+
+
+def _nights(blocks: DataFrame) -> DataFrame:
+    return unpack(blocks, "date").withColumn("stay_quarter", F.trunc("date", "quarter"))
+
+
+def _newest_state(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Blocks that give each night its newest state and its oldest `first_quarter`.
+
+    Within one quarter the snapshot wins, so a corrected one can be merged again. Neither side
+    holds a night twice, so no window here has more than 128 rows.
+    """
+    quarter = F.col("quarter_label")
+    arrived = snapshot.withColumns(
+        {"first_quarter": quarter, "latest_quarter": quarter, "is_new": F.lit(True)}
     )
-    nights = both.groupBy(*CALENDAR_LATEST_STATE.key, "stay_quarter").agg(
-        F.max(F.struct("latest_quarter", "is_new", *STATE)).alias("newest"),
-        F.min("first_quarter").alias("first_quarter"),
+    rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.drop("quarter_label"))
+
+    same_nights = [*LISTING, BLOCK]
+    ranked = rivals.withColumns(
+        {
+            "newest": first_days(same_nights, [F.desc("latest_quarter"), F.desc("is_new")]),
+            "oldest": first_days(same_nights, ["first_quarter"]),
+        }
+    )
+
+    # The nights that a block has won may have been first seen in different quarters.
+    origin = F.when(F.col("oldest") != 0, F.struct("first_quarter", "oldest"))
+    origins = F.collect_list(origin).over(Window.partitionBy(*same_nights))
+    return (
+        ranked.withColumn("origins", origins)
+        .select(*same_nights, *STATE, "latest_quarter", "newest", F.inline("origins"))
+        .withColumn(DAYS, F.col("newest").bitwiseAND(F.col("oldest")))
+        .where(F.col(DAYS) != 0)
     )
-    return nights.select("*", "newest.*").select(*arrived.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ TABLES_BY_TASK = {
     "silver_listings": (tables.SILVER_LISTINGS,),
     "silver_calendar": (tables.SILVER_CALENDAR,),
     "gold": tables.STAR,
-    "history": (tables.DIM_HOST, tables.DIM_LISTING),
+    "history": tables.HISTORY,
 }
 
 
@@ -90,6 +91,11 @@ def run_tasks(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> No
         in_parallel(warehouse.spark, attempt, [task for task in stage if task not in finished])
 
 
+def is_loaded(warehouse: Warehouse) -> bool:
+    """Whether the latest load has completed all its tasks."""
+    return TaskLog(warehouse).finished_tasks().keys() == set(chain(*STAGES))
+
+
 def table_status(warehouse: Warehouse) -> DataFrame:
     """Each stored table's row count and the run in which the latest load completed its task."""
     finished = TaskLog(warehouse).finished_tasks()

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
-from quarterhouse.functions.measures import total
+from quarterhouse.functions.measures import total, total_if
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.slices import slice_of
-from quarterhouse.operators.unions import union_drifting
+from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel
+from quarterhouse.session import in_parallel, materialize
+from quarterhouse.sources.local import local_rows
+from quarterhouse.sources.table import Table
 
-ROWS_PER_FILE = 4_000_000
+# A small table gets smaller files than its spec allows, to use every core, but none below this.
+LEAST_ROWS_PER_FILE = 1_000_000
 
+PLACE = ("table_name", *SNAPSHOT)
 REPORTED = (
     "row_count",
     "distinct_keys",
@@ -33,84 +37,116 @@ REPORTED = (
 )
 
 
-def compact_gold(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> None:
-    in_parallel(warehouse.spark, lambda spec: compact(warehouse, spec, rows_per_file), CLUSTERED)
+def compact_gold(warehouse: Warehouse) -> None:
+    in_parallel(warehouse.spark, lambda spec: compact(warehouse, spec), CLUSTERED)
 
 
-def compact(warehouse: Warehouse, spec: TableSpec, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    *,
+    partitions: Column | None = None,
+    rows_per_file: int | None = None,
+) -> None:
     """Rewrite a table into few, sorted files. Readers keep the old ones until the last is done.
 
     If every partition fits one file, each gets exactly one. Otherwise the table is cut into ranges
     of equal size; these run on into the table's key, so even one hot value spreads over many tasks.
+    After a refresh, a condition on the partition columns confines the work to those `partitions`.
     """
     table = warehouse.table(spec)
-    rows = table.read()
-    order = list(dict.fromkeys([*spec.partition_by, spec.cluster_by, *spec.key]))
+    rows, store = table.read(), table.replace
+    if partitions is not None:
+        chosen = rows.groupBy(*spec.partition_by).count().where(partitions)
+        rows, store = rows.where(slice_of(chosen, spec.partition_by)), table.replace_partitions
+
     sizes = rows.groupBy(*spec.partition_by).count()
     row_count, largest = sizes.agg(total("count"), F.max("count")).first()
+    if rows_per_file is None:
+        per_core = math.ceil(row_count / warehouse.spark.sparkContext.defaultParallelism)
+        rows_per_file = min(spec.rows_per_file, max(per_core, LEAST_ROWS_PER_FILE))
+
+    order = list(dict.fromkeys([*spec.partition_by, spec.cluster_by, *spec.key]))
     if spec.partition_by and (largest or 0) <= rows_per_file:
         spread = rows.repartition(*spec.partition_by)
     else:
         spread = rows.repartitionByRange(max(math.ceil(row_count / rows_per_file), 1), *order)
-    table.replace(spread.sortWithinPartitions(*order), arranged=True)
+    store(spread.sortWithinPartitions(*order), arranged=True)
+
+
+def superseded_folders(warehouse: Warehouse) -> DataFrame:
+    """Every folder that a table of the warehouse has left behind, for a retention policy."""
+    found = in_parallel(warehouse.spark, Table.superseded_folders, warehouse.tables())
+    folders = [(folder,) for of_table in found for folder in of_table]
+    return local_rows(warehouse.spark, folders, "folder string")
 
 
 def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
     """Per partition, the `REPORTED` figures of a table as read before and after `compact`."""
-    before, after = _with_place(spec, before), _with_place(spec, after)
-    place = ["table_name", "partition"]
-    key = F.col(spec.cluster_by)
-    files = after.groupBy(*place, "file").agg(
-        F.min(key).alias("least"),
-        F.max(key).alias("greatest"),
-        F.count("*").alias("row_count"),
-        F.count_if(key.isNull()).alias("null_key_rows"),
-        F.lit(1).alias("files_after"),
+    files = materialize(
+        union_strict(
+            _file_figures(spec, rows).withColumn("is_after", F.lit(is_after))
+            for rows, is_after in [(before, False), (after, True)]
+        )
     )
+    old_files, new_files = files.where(~F.col("is_after")), files.where("is_after")
+
+    # Only partitions whose checksums differ are compared row by row.
+    suspect = slice_of(row_diff(_checksums(old_files), _checksums(new_files)), SNAPSHOT)
+    whole_row = F.struct(*after.columns).alias("row")
+    changed = row_diff(*(_placed(spec, rows, whole_row).where(suspect) for rows in (before, after)))
+
+    keys = _placed(spec, after, F.col(spec.cluster_by).alias("key"))
     figures = union_drifting(
         [
-            files.drop("file", "least", "greatest"),
-            _overlaps(files, place),
-            after.groupBy(*place).agg(F.count_distinct(key).alias("distinct_keys")),
-            before.groupBy(*place).agg(F.count_distinct("file").alias("files_before")),
-            _changed_rows(before.drop("file"), after.drop("file"), place),
+            old_files.select(*PLACE, F.lit(1).alias("files_before")),
+            new_files.select(*PLACE, F.lit(1).alias("files_after"), "row_count", "null_key_rows"),
+            _overlaps(new_files),
+            keys.groupBy(*PLACE).agg(F.count_distinct("key").alias("distinct_keys")),
+            changed.select(*PLACE, F.abs("copies_gained").alias("changed_rows")),
         ]
     )
-    report = figures.groupBy(*place).agg(*(total(name).alias(name) for name in REPORTED))
-    return report.select("table_name", "partition.*", *REPORTED)
+    return figures.groupBy(*PLACE).agg(*(total(name).alias(name) for name in REPORTED))
 
 
-def _with_place(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _placed(spec: TableSpec, rows: DataFrame, *columns: Column) -> DataFrame:
+    """`columns` after each row's `PLACE`, which is null in what does not partition the table."""
     absent = F.lit(None).cast("string")
     partition = [F.col(c) if c in spec.partition_by else absent.alias(c) for c in SNAPSHOT]
-    return rows.withColumns(
-        {
-            "table_name": F.lit(spec.name),
-            "partition": F.struct(*partition),
-            "file": F.input_file_name(),
-        }
+    return rows.select(F.lit(spec.name).alias("table_name"), *partition, *columns)
+
+
+def _file_figures(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    # The hash skips nulls, so on its own it would miss a value moving to another column.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("row_hash")
+    file, key = F.input_file_name().alias("file"), F.col(spec.cluster_by).alias("key")
+    per_key = (
+        _placed(spec, rows, file, key, row_hash)
+        .groupBy(*PLACE, "file", "key")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.bit_xor("row_hash").alias("hash_xor"),
+            F.sum(F.shiftright("row_hash", 44)).alias("hash_sum"),
+        )
+    )
+    return per_key.groupBy(*PLACE, "file").agg(
+        *_checksum_columns(),
+        F.min("key").alias("least"),
+        F.max("key").alias("greatest"),
+        total_if(F.isnull("key"), "row_count").alias("null_key_rows"),
     )
 
 
-def _changed_rows(before: DataFrame, after: DataFrame, place: list[str]) -> DataFrame:
-    """Rows lost or gained. Only partitions whose checksums differ are compared row by row."""
+def _checksums(files: DataFrame) -> DataFrame:
+    return files.groupBy(*PLACE).agg(*_checksum_columns())
 
-    def checksums(rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, so on its own it would miss a value moving to another column.
-        values = [name for name in rows.columns if name not in place]
-        row_hash = F.xxhash64(*values, *map(F.isnull, values))
-        return rows.groupBy(*place).agg(
-            F.count("*").alias("rows"),
-            F.bit_xor(row_hash).alias("hash_xor"),
-            F.sum(F.shiftright(row_hash, 44)).alias("hash_sum"),
-        )
 
-    suspect = slice_of(row_diff(checksums(before), checksums(after)), ["partition"])
-    changed = row_diff(before.where(suspect), after.where(suspect))
-    return changed.select(*place, F.abs("copies_gained").alias("changed_rows"))
+def _checksum_columns() -> list[Column]:
+    merges = {"row_count": F.sum, "hash_xor": F.bit_xor, "hash_sum": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
-def _overlaps(files: DataFrame, place: list[str]) -> DataFrame:
+def _overlaps(files: DataFrame) -> DataFrame:
     """Pairs of files whose key ranges reach into each other, counted in one sweep over the keys.
 
     A range that opens overlaps all that are open. At equal keys closing comes first, since files
@@ -122,10 +158,10 @@ def _overlaps(files: DataFrame, place: list[str]) -> DataFrame:
         F.struct(least.alias("at"), width.alias("step")),
         F.when(least < greatest, F.struct(greatest.alias("at"), F.lit(-1).alias("step"))),
     )
-    sweep = Window.partitionBy(*place).orderBy("at", "step")
+    sweep = Window.partitionBy(*PLACE).orderBy("at", "step")
     open_ranges = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        files.select(*place, F.inline(edges))
+        files.select(*PLACE, F.inline(edges))
         .where(present("at"))
-        .select(*place, F.when(F.col("step") >= 0, open_ranges).alias("overlapping_files"))
+        .select(*PLACE, F.when(F.col("step") >= 0, open_ranges).alias("overlapping_files"))
     )

@@ -7,16 +7,15 @@ what it stored or a report on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterhouse.jobs import clean, histories, latest_state, maintenance, serving, star
-from quarterhouse.operators.slices import distinct_values
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, silver, tables
+from quarterhouse.plans.history import HOST, LISTING
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel, run_together
+from quarterhouse.session import in_parallel, materialize, run_together
 
 
 def silver_listings(
@@ -61,7 +60,8 @@ def fact_calendar_availability(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The calendar fact: availability and stay limits per listing, day and snapshot."""
-    return _store_calendar_fact(Warehouse(spark, warehouse_dir), Layers(spark, data_dir))
+    blocks = silver.calendar_blocks(Layers(spark, data_dir).bronze_calendar, clustered=True)
+    return _store_calendar_fact(Warehouse(spark, warehouse_dir), blocks)
 
 
 def dim_listing_current(
@@ -82,14 +82,14 @@ def dim_host_current(
 
 def dim_host(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The history of each host's superhost status and listing count."""
-    listings = Layers(spark, data_dir).silver_listings
+    listings = Layers(spark, data_dir).host_listings
     return histories.rebuild(Warehouse(spark, warehouse_dir), histories.HOSTS, listings)
 
 
 def dim_listing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The history of each listing's place, room type and size, with neighbourhood names."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = histories.rebuild(warehouse, histories.LISTINGS, layers.fact_listing_snapshot)
+    stored = histories.rebuild(warehouse, histories.LISTINGS, layers.listings(*LISTING.tracked))
     return gold.with_neighbourhood_name(stored, layers.dim_neighbourhood)
 
 
@@ -106,19 +106,18 @@ def history_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the listing fact into both histories quarter by quarter, and log each merge."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    fact = _store_listing_fact(warehouse, Layers(spark, data_dir))
-    return histories.merge_new_quarters(warehouse, fact)
+    tracked = Layers(spark, data_dir).listings("host_id", *HOST.tracked, *LISTING.tracked)
+    fact = materialize(tracked, partition_by="quarter_label")
+    return histories.merge_new_quarters(Warehouse(spark, warehouse_dir), fact)
 
 
 def calendar_latest_state_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the calendar, a quarter at a time, into the latest state of each listing and night."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for quarter in distinct_values(layers.typed_calendar, "quarter_label"):
-        snapshots = layers.silver_calendar.where(F.col("quarter_label") == quarter)
-        latest_state.merge_latest_state(warehouse, snapshots)
+    warehouse = Warehouse(spark, warehouse_dir)
+    calendar = Layers(spark, data_dir).calendar("date", *latest_state.STATE)
+    latest_state.merge_latest_state(warehouse, calendar)
     return latest_state.read_latest_state(warehouse)
 
 
@@ -131,12 +130,17 @@ def gold_compact_and_cluster(
     def store_listing_tables() -> None:
         histories.rebuild(warehouse, histories.LISTINGS, _store_listing_fact(warehouse, layers))
 
+    def store_calendar_fact() -> None:
+        blocks = silver.calendar_blocks(layers.bronze_calendar)
+        unsorted = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY).arrange(blocks)
+        _store_calendar_fact(warehouse, unsorted)
+
     def compact_and_check(spec: TableSpec) -> DataFrame:
         before = warehouse.read(spec)
         maintenance.compact(warehouse, spec)
         return maintenance.compaction_report(spec, before, warehouse.read(spec))
 
-    run_together(spark, store_listing_tables, lambda: _store_calendar_fact(warehouse, layers))
+    run_together(spark, store_listing_tables, store_calendar_fact)
     return union_strict(in_parallel(spark, compact_and_check, tables.CLUSTERED))
 
 
@@ -159,7 +163,6 @@ def _store_listing_fact(warehouse: Warehouse, layers: Layers) -> DataFrame:
     return warehouse.store(tables.FACT_LISTING_SNAPSHOT, layers.fact_listing_snapshot)
 
 
-def _store_calendar_fact(warehouse: Warehouse, layers: Layers) -> DataFrame:
-    spec = tables.FACT_CALENDAR_AVAILABILITY
-    calendar = silver.clean_calendar(layers.bronze_calendar, arrange=warehouse.table(spec).arrange)
-    return warehouse.store(spec, gold.fact_calendar_availability(calendar), arranged=True)
+def _store_calendar_fact(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
+    fact = gold.fact_calendar_availability(silver.calendar_days(blocks))
+    return warehouse.store(tables.FACT_CALENDAR_AVAILABILITY, fact, arranged=True)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
 from quarterhouse.operators.diff import keyed_diff
-from quarterhouse.operators.slices import slice_of
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, tables
-from quarterhouse.plans.silver import lineage
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import run_together
@@ -23,7 +22,6 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
     """
     listings = warehouse.read(tables.SILVER_LISTINGS)
     calendar = warehouse.read(tables.SILVER_CALENDAR)
-    latest = gold.latest_listings(listings)
 
     def store_listing_fact() -> None:
         dimension = gold.dim_neighbourhood(neighbourhood_lookup)
@@ -40,8 +38,8 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
         store_calendar_fact,
         store_listing_fact,
         lambda: warehouse.store(tables.DIM_DATE, gold.dim_date(calendar)),
-        lambda: warehouse.store(tables.DIM_LISTING_CURRENT, gold.dim_listing_current(latest)),
-        lambda: warehouse.store(tables.DIM_HOST_CURRENT, gold.dim_host_current(latest)),
+        lambda: warehouse.store(tables.DIM_LISTING_CURRENT, gold.dim_listing_current(listings)),
+        lambda: warehouse.store(tables.DIM_HOST_CURRENT, gold.dim_host_current(listings)),
     )
 
 
@@ -59,25 +57,19 @@ def refresh_star(
     Only the snapshots of the calendar fact, and the cities of the other tables, that the rows
     belong to are rewritten. Repeating a refresh changes nothing, and completes one that stopped.
     """
-    cities, listing_snapshots, calendar_snapshots = run_together(
+    before = {spec: warehouse.read(spec) for spec in tables.STAR}
+    listings, calendars = run_together(
         warehouse.spark,
-        lambda: slice_of(lineage(bronze_listings), ["city"]),
-        lambda: slice_of(lineage(bronze_listings), SNAPSHOT),
-        lambda: slice_of(lineage(bronze_calendar), SNAPSHOT),
+        lambda: _refresh_listings(warehouse, bronze_listings),
+        lambda: _refresh_calendar(warehouse, bronze_calendar),
     )
     rewritten = {
-        tables.FACT_LISTING_SNAPSHOT: cities,
-        tables.FACT_CALENDAR_AVAILABILITY: calendar_snapshots,
-        tables.DIM_LISTING_CURRENT: cities,
-        tables.DIM_HOST_CURRENT: cities,
+        tables.FACT_LISTING_SNAPSHOT: listings.rows,
+        tables.FACT_CALENDAR_AVAILABILITY: calendars.rows,
+        tables.DIM_LISTING_CURRENT: listings.city_rows,
+        tables.DIM_HOST_CURRENT: listings.city_rows,
         tables.DIM_DATE: F.lit(True),
     }
-    before = {spec: warehouse.read(spec) for spec in rewritten}
-    run_together(
-        warehouse.spark,
-        lambda: _refresh_listings(warehouse, bronze_listings, cities, listing_snapshots),
-        lambda: _refresh_calendar(warehouse, bronze_calendar, calendar_snapshots),
-    )
     changes = union_strict(
         _changes(spec, before[spec], warehouse.read(spec), scope)
         for spec, scope in rewritten.items()
@@ -92,44 +84,49 @@ def refresh_star(
     )
 
 
-def _refresh_listings(
-    warehouse: Warehouse, bronze: DataFrame, cities: Column, snapshots: Column
-) -> None:
-    merge_silver_listings(warehouse, bronze)
-    listings = warehouse.read(tables.SILVER_LISTINGS).where(cities)
+def _refresh_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
+    touched = merge_silver_listings(warehouse, bronze)
+    listings = warehouse.read(tables.SILVER_LISTINGS).where(touched.city_rows)
     neighbourhoods = warehouse.read(tables.DIM_NEIGHBOURHOOD)
     fact = warehouse.table(tables.FACT_LISTING_SNAPSHOT)
-    added = gold.fact_listing_snapshot(listings.where(snapshots), neighbourhoods)
-    fact_rows = fact.read().where(cities & ~snapshots).unionByName(added)
+    added = gold.fact_listing_snapshot(listings.where(touched.rows), neighbourhoods)
+    fact_rows = fact.read().where(touched.city_rows & ~touched.rows).unionByName(added)
 
     # When a listing changes hands, its former host falls back on older rows that only silver has.
-    latest = gold.latest_listings(listings)
     listing_table = warehouse.table(tables.DIM_LISTING_CURRENT)
     host_table = warehouse.table(tables.DIM_HOST_CURRENT)
     run_together(
         warehouse.spark,
         lambda: fact.replace_partitions(fact_rows, arranged=True),
-        lambda: listing_table.replace_partitions(gold.dim_listing_current(latest)),
-        lambda: host_table.replace_partitions(gold.dim_host_current(latest)),
+        lambda: listing_table.replace_partitions(gold.dim_listing_current(listings)),
+        lambda: host_table.replace_partitions(gold.dim_host_current(listings)),
     )
+    return touched
 
 
-def _refresh_calendar(warehouse: Warehouse, bronze: DataFrame, snapshots: Column) -> None:
-    merge_silver_calendar(warehouse, bronze)
-    calendar = warehouse.read(tables.SILVER_CALENDAR).where(snapshots)
+def _refresh_calendar(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
+    touched = merge_silver_calendar(warehouse, bronze)
+    calendar = warehouse.read(tables.SILVER_CALENDAR).where(touched.rows)
     days = warehouse.read(tables.DIM_DATE).select("date").unionByName(calendar.select("date"))
 
     # The dimension goes first, so that no reader meets a date key without its day.
     warehouse.store(tables.DIM_DATE, gold.dim_date(days))
     fact = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
     fact.replace_partitions(gold.fact_calendar_availability(calendar), arranged=True)
+    return touched
 
 
 def _changes(spec: TableSpec, before: DataFrame, after: DataFrame, rewritten: Column) -> DataFrame:
-    """The kind of change of each row. Those outside `rewritten` need no comparison."""
-    compared = keyed_diff(before.where(rewritten), after.where(rewritten), spec.key)
-    untouched = after.where(~rewritten).withColumn("change", F.lit("KEPT"))
-    return union_strict(_labelled(spec, part, "change") for part in (compared, untouched))
+    """The kind of change of each row.
+
+    Rows outside `rewritten`, and those of a snapshot that is new to a fact, need no comparison.
+    """
+    is_fact = set(SNAPSHOT) <= set(spec.key)
+    revised = Snapshots.of(before.where(rewritten)).rows if is_fact else rewritten
+    compared = keyed_diff(before.where(revised), after.where(revised), spec.key)
+    evident = F.when(rewritten, "INSERTED").otherwise("KEPT")
+    others = after.where(~revised).withColumn("change", evident)
+    return union_strict(_labelled(spec, part, "change") for part in (compared, others))
 
 
 def _labelled(spec: TableSpec, rows: DataFrame, *columns: str) -> DataFrame:

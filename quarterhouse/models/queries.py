@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.models.occupancy_forecast import forecast_newest_occupancy
-from quarterhouse.models.price_imputation import impute_newest_prices
+from quarterhouse.models.price_imputation import OFFER, impute_newest_prices
 from quarterhouse.models.segments import segment_listings
 from quarterhouse.models.superhost_loss import score_newest_losses
 from quarterhouse.plans.layers import Layers
@@ -13,7 +13,7 @@ from quarterhouse.plans.layers import Layers
 
 def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated price for every listing of the newest quarter, learnt from earlier ones."""
-    return impute_newest_prices(Layers(spark, data_dir).silver_listings)
+    return impute_newest_prices(Layers(spark, data_dir).listings("neighbourhood", *OFFER, "price"))
 
 
 def superhost_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def superhost_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's forecast occupancy in the newest quarter, beside the actual one."""
     layers = Layers(spark, data_dir)
-    return forecast_newest_occupancy(layers.silver_listings, layers.silver_calendar)
+    return forecast_newest_occupancy(layers.silver_listings, layers.calendar("date", "available"))
 
 
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:

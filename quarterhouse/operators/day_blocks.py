@@ -7,7 +7,7 @@ happens in the scanning tasks, and copies of a row vanish there however many the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,64 +20,96 @@ DAYS_PER_BLOCK = 64
 SALT_BUCKETS = 256
 
 
-def block_of(day: str) -> Column:
-    """The number of the block that `day` falls in. Null dates share a null block."""
-    return F.floor(F.unix_date(day) / DAYS_PER_BLOCK).cast("int").alias(BLOCK)
+def pack(rows: DataFrame, day: str) -> DataFrame:
+    """Fold rows that differ only in `day` into one row per block. Null dates share a null block."""
+    others = [name for name in rows.columns if name != day]
+    return as_blocks(rows, day).groupBy(*others, BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
 
 
-def bit_of(day: str) -> Column:
-    """A bitmap holding only `day`."""
-    position = F.coalesce(F.pmod(F.unix_date(day), F.lit(DAYS_PER_BLOCK)), F.lit(0))
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+def is_packed(rows: DataFrame) -> bool:
+    return DAYS in rows.columns
 
 
-def pack(rows: DataFrame, day: str) -> DataFrame:
-    """Fold rows that differ only in `day` into one row per block."""
-    others = [name for name in rows.columns if name != day]
-    return rows.groupBy(*others, block_of(day)).agg(F.bit_or(bit_of(day)).alias(DAYS))
+def as_days(rows: DataFrame, day: str) -> DataFrame:
+    """Per-day rows as they are, and packed rows unpacked."""
+    return unpack(rows, day) if is_packed(rows) else rows
+
+
+def as_blocks(rows: DataFrame, day: str) -> DataFrame:
+    """Packed rows as they are, and per-day rows as blocks of one day each, without a shuffle."""
+    if is_packed(rows):
+        return rows
+    number = F.unix_date(day)
+    position = F.coalesce(F.pmod(number, F.lit(DAYS_PER_BLOCK)), F.lit(0))
+    block = F.floor(number / DAYS_PER_BLOCK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return rows.withColumns({BLOCK: block, DAYS: bit}).drop(day)
+
+
+def days_per_row(rows: DataFrame) -> Column:
+    """How many days each of `rows` stands for, whether they are packed or not."""
+    return F.bit_count(DAYS) if is_packed(rows) else F.lit(1)
 
 
 def unpack(blocks: DataFrame, day: str) -> DataFrame:
     """One row per day of each block."""
-    position = F.col("position")
-    return (
-        blocks.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BLOCK - 1))))
-        .where(F.bit_get(DAYS, position) == 1)
-        .withColumn(day, F.date_from_unix_date(F.col(BLOCK) * DAYS_PER_BLOCK + position))
-        .drop(BLOCK, DAYS, "position")
-    )
+    return _at_bits(blocks, F.col(DAYS), day).drop(BLOCK, DAYS, "position")
+
+
+def unpack_spans(blocks: DataFrame, first_day: str, length: str) -> DataFrame:
+    """One row per run of consecutive days in each block. A run never crosses into another block."""
+    starts = F.col(DAYS).bitwiseAND(F.bitwise_not(F.shiftleft(DAYS, 1)))
+    onwards = F.call_function("shiftrightunsigned", F.col(DAYS), F.col("position"))
+
+    # Adding one carries through the lowest run of ones and clears it. Only 63 ones overflow.
+    carried = F.coalesce(F.try_add(onwards, F.lit(1)), F.lit(0))
+    run = onwards.bitwiseAND(F.bitwise_not(carried))
+    spans = _at_bits(blocks, starts, first_day).withColumn(length, F.bit_count(run))
+    return spans.drop(BLOCK, DAYS, "position")
 
 
 def greatest_per_day(
     blocks: DataFrame,
     entity: Sequence[str],
-    day: str,
     order: Sequence[str],
-    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    settled: DataFrame | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
-    """Unpack the greatest row by `order` per entity and day, as `greatest_per_key` would pick it.
+    """Leave each entity's day only in the greatest block by `order`, like `greatest_per_key`.
 
-    Rows compete within salted groups first, each of which leaves at most one row per day. An
-    entity with a huge number of differing rows is thus cut down by many tasks before one sees it.
+    Blocks compete within salted groups first, each of which leaves at most one per day. An entity
+    with a huge number of differing rows is thus cut down by many tasks before one sees it.
+    `settled` blocks, an earlier result of this function, skip that step.
 
     The result is partitioned by `entity`, so windows and aggregates per entity need no further
-    shuffle. `arrange` can lay it out differently, for a write, while it is still packed.
+    shuffle. If `clustered`, the partitions are sorted ranges of equal size, which suits a write.
     """
-    salt = F.pmod(F.hash(*order), F.lit(SALT_BUCKETS))
-    contenders = _unbeaten_days(blocks, [*entity, BLOCK, salt], order)
-    winners = _unbeaten_days(contenders.repartition(*entity), [*entity, BLOCK], order)
-    return unpack(arrange(winners) if arrange else winners, day)
+    greatest_first = [F.desc_nulls_last(name) for name in order]
 
+    def compete(rivals: DataFrame, *group: Column | str) -> DataFrame:
+        left = rivals.withColumn(DAYS, first_days(group, greatest_first))
+        return left.where(F.col(DAYS) != 0)
 
-def _unbeaten_days(
-    blocks: DataFrame, group: Sequence[Column | str], order: Sequence[str]
-) -> DataFrame:
-    """Clear from each bitmap the days that a greater row of its group holds too."""
-    greater_rows = (
-        Window.partitionBy(*group)
-        .orderBy(*map(F.desc_nulls_last, order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    finalists = compete(blocks, *entity, BLOCK, F.pmod(F.hash(*order), F.lit(SALT_BUCKETS)))
+    if settled is not None:
+        finalists = finalists.unionByName(settled.select(*finalists.columns))
+    gather = finalists.repartitionByRange if clustered else finalists.repartition
+    return compete(gather(*entity), *entity, BLOCK)
+
+
+def first_days(group: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
+    """The bitmap of those days of a block that no block before it in its group holds."""
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or(DAYS).over(before), F.lit(0))
+    return F.col(DAYS).bitwiseAND(F.bitwise_not(taken))
+
+
+def _at_bits(blocks: DataFrame, bits: Column, day: str) -> DataFrame:
+    """One row per set bit, with its `position` and the day it stands for."""
+    position = F.col("position")
+    return (
+        blocks.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BLOCK - 1))))
+        .where(F.bit_get(bits, position) == 1)
+        .withColumn(day, F.date_from_unix_date(F.col(BLOCK) * DAYS_PER_BLOCK + position))
     )
-    beaten = F.coalesce(F.bit_or(DAYS).over(greater_rows), F.lit(0))
-    left = F.col(DAYS).bitwiseAND(F.bitwise_not(beaten))
-    return blocks.withColumn(DAYS, left).where(F.col(DAYS) != 0)

@@ -6,7 +6,10 @@ a table's folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +17,33 @@ from pyspark.sql import functions as F
 
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
     """The non-null values of a partition column, in ascending order."""
-    values = (row[0] for row in rows.select(column).distinct().collect())
-    return sorted(value for value in values if value is not None)
+    return sorted(value for (value,) in partitions_of(rows, [column]) if value is not None)
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[Column | str]) -> set[tuple]:
+    """The combinations of `columns` that occur in `rows`."""
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
 
 
 def slice_of(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A condition that is true for the combinations of `columns` that occur in `rows`.
+    """A condition that is true for the combinations of `columns` that occur in `rows`."""
+    return among(columns, partitions_of(rows, columns))
+
 
-    Being made of literals, it prunes partitions before any file is opened.
+def among(columns: Sequence[str], partitions: Iterable[tuple]) -> Column:
+    """True where `columns` hold one of `partitions`, else false. Null equals null.
+
+    Being made of literals, the condition prunes folders and row groups. It has one list of values
+    of the first column for each combination of the others, so put the most varied column first.
     """
-    combination = F.to_json(F.struct(*columns))
-    return combination.isin(distinct_values(rows.select(*columns).distinct(), combination))
+    first, *others = map(F.col, columns)
+    lists = defaultdict(set)
+    for value, *rest in partitions:
+        lists[tuple(rest)].add(value)
+
+    def term(rest: tuple, values: set) -> Column:
+        listed = first.isin(sorted(values - {None}))
+        chosen = first.isNull() | listed if None in values else first.isNotNull() & listed
+        return reduce(operator.and_, (c.eqNullSafe(v) for c, v in zip(others, rest)), chosen)
+
+    return reduce(operator.or_, (term(*item) for item in lists.items()), F.lit(False))

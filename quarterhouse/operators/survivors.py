@@ -2,21 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    first: Sequence[str] = (),
+    needed: Collection[str] | None = None,
+) -> DataFrame:
     """Keep each key's greatest row: by the `first` columns, then by the others from left to right.
 
     Null is lowest, and nulls in the key count as equal. This is an aggregate, so every task
-    reduces its own copies of a key before the shuffle, and it also works on a stream.
+    reduces its own copies of a key before the shuffle, and it also works on a stream. If only some
+    columns are `needed`, the result has just those and the key.
     """
-    others = [name for name in rows.columns if name not in (*key, *first)]
-    best = rows.groupBy(*key).agg(F.max(F.struct(*first, *others)).alias("best"))
-    return best.select(*key, "best.*").select(*rows.columns)
+    kept = [name for name in rows.columns if needed is None or name in (*key, *needed)]
+    order = deciding([*first, *(name for name in rows.columns if name not in (*key, *first))], kept)
+    if not order:
+        return rows.select(*kept).distinct()
+    best = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("best"))
+    return best.select(*key, "best.*").select(*kept)
+
+
+def deciding(order: Sequence[str], needed: Collection[str]) -> list[str]:
+    """The leading columns of a sort `order` that settle the `needed` values of the greatest row.
+
+    Later columns only break ties between rows that agree in those values. Spark cannot know that,
+    so it would read, parse and shuffle them all.
+    """
+    last = max((position for position, name in enumerate(order) if name in needed), default=-1)
+    return list(order[: last + 1])
 
 
 def upsert(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:

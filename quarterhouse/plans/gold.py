@@ -6,6 +6,8 @@ is under the session's threshold, and beyond that shuffles it and splits skewed
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from quarterhouse.plans.tables import (
     DIM_LISTING_CURRENT,
     FACT_CALENDAR_AVAILABILITY,
     FACT_LISTING_SNAPSHOT,
+    TableSpec,
 )
 
 
@@ -53,25 +56,26 @@ def fact_calendar_availability(calendar: DataFrame) -> DataFrame:
     return FACT_CALENDAR_AVAILABILITY.conform(keyed)
 
 
-def latest_listings(listings: DataFrame) -> DataFrame:
+def latest_listings(listings: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
     """Each listing's row from its own greatest quarter, so delisted listings remain.
 
     Repeats within that quarter are settled as in silver, so `listings` need not be deduplicated.
     """
-    return greatest_per_key(listings, DIM_LISTING_CURRENT.key, ["quarter_label", "_ingested_at"])
+    newest_first = ["quarter_label", "_ingested_at"]
+    return greatest_per_key(listings, DIM_LISTING_CURRENT.key, newest_first, needed)
 
 
-def dim_listing_current(latest: DataFrame) -> DataFrame:
+def dim_listing_current(listings: DataFrame) -> DataFrame:
     """The descriptive columns of `latest_listings`."""
-    return DIM_LISTING_CURRENT.conform(latest.withColumn("is_current", F.lit(True)))
+    return _latest_as(DIM_LISTING_CURRENT, listings)
 
 
-def dim_host_current(latest: DataFrame) -> DataFrame:
+def dim_host_current(listings: DataFrame) -> DataFrame:
     """Each host's most recent row per city among `latest_listings`.
 
     A host whose listings have all changed hands drops out.
     """
-    hosts = DIM_HOST_CURRENT.conform(latest.withColumn("is_current", F.lit(True)))
+    hosts = _latest_as(DIM_HOST_CURRENT, listings)
     return greatest_per_key(hosts, DIM_HOST_CURRENT.key, ["quarter_label"])
 
 
@@ -89,3 +93,8 @@ def with_neighbourhood_name(
     """Append the name that `neighbourhood_key` leads to. An inner join drops rows without one."""
     names = neighbourhoods.select("neighbourhood_key", "neighbourhood_name")
     return rows.join(names, "neighbourhood_key", how).select(*rows.columns, "neighbourhood_name")
+
+
+def _latest_as(spec: TableSpec, listings: DataFrame) -> DataFrame:
+    latest = latest_listings(listings, spec.columns)
+    return spec.conform(latest.withColumn("is_current", F.lit(True)))

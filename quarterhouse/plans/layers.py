@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ def _unless_stored(spec: TableSpec) -> Callable[[Callable], cached_property]:
     def decorate(derive: Callable[[Layers], DataFrame]) -> cached_property:
         @wraps(derive)
         def stored_or_derived(layers: Layers) -> DataFrame:
-            table = layers.warehouse.table(spec)
-            return table.read() if table.exists() else derive(layers)
+            stored = layers.warehouse.read_if_stored(spec)
+            return derive(layers) if stored is None else stored
 
         return cached_property(stored_or_derived)
 
@@ -37,6 +37,31 @@ class Layers:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.warehouse = Warehouse(spark, data_dir)
 
+    def listings(self, *columns: str) -> DataFrame:
+        """One row per listing and snapshot, with `columns` of the listing fact or of silver.
+
+        On extracts this is much cheaper than a whole table, since fewer columns are deduplicated.
+        """
+        rows = self._stored_with(columns, tables.FACT_LISTING_SNAPSHOT, tables.SILVER_LISTINGS)
+        if rows is None and "neighbourhood_key" in columns:
+            named = self.listings(*({*columns, "neighbourhood"} - {"neighbourhood_key"}))
+            rows = gold.with_neighbourhood_key(named, self.dim_neighbourhood)
+        elif rows is None:
+            rows = silver.dedupe_listings(self.parsed_listings, columns)
+        return rows.select(*tables.LISTING_SNAPSHOT, *columns)
+
+    def calendar(self, *columns: str) -> DataFrame:
+        """Each listing-day of each snapshot once, with at least `columns` of silver.
+
+        Stored tables come day by day. Extracts come packed (see `day_blocks`).
+        """
+        rows = self._stored_with(columns, tables.FACT_CALENDAR_AVAILABILITY, tables.SILVER_CALENDAR)
+        if rows is not None:
+            return rows
+        if set(columns) <= set(tables.SILVER_CALENDAR.key):
+            return silver.calendar_keys(self.bronze_calendar)
+        return silver.calendar_blocks(self.bronze_calendar, columns)
+
     @_unless_stored(tables.BRONZE_LISTINGS)
     def bronze_listings(self) -> DataFrame:
         return self._extract("raw_listings")
@@ -77,6 +102,11 @@ class Layers:
         """The cheapest typed calendar, for plans that give the same with or without repeats."""
         return self.parsed_calendar
 
+    @cached_property
+    def host_listings(self) -> DataFrame:
+        """What each listing says about its host in each snapshot."""
+        return self.listings("host_id", *history.HOST.tracked)
+
     @cached_property
     def latest_listings(self) -> DataFrame:
         return gold.latest_listings(self.typed_listings)
@@ -99,19 +129,25 @@ class Layers:
 
     @_unless_stored(tables.DIM_LISTING_CURRENT)
     def dim_listing_current(self) -> DataFrame:
-        return gold.dim_listing_current(self.latest_listings)
+        return gold.dim_listing_current(self.typed_listings)
 
     @_unless_stored(tables.DIM_HOST_CURRENT)
     def dim_host_current(self) -> DataFrame:
-        return gold.dim_host_current(self.latest_listings)
+        return gold.dim_host_current(self.typed_listings)
 
     @_unless_stored(tables.DIM_HOST)
     def dim_host(self) -> DataFrame:
-        return history.dim_host(self.silver_listings)
+        return history.dim_host(self.host_listings)
 
     @_unless_stored(tables.DIM_LISTING)
     def dim_listing(self) -> DataFrame:
-        return history.dim_listing(self.fact_listing_snapshot)
+        return history.dim_listing(self.listings(*history.LISTING.tracked))
+
+    def _stored_with(self, columns: Sequence[str], *specs: TableSpec) -> DataFrame | None:
+        """The first of the tables that has `columns` and is stored."""
+        suitable = (spec for spec in specs if set(columns) <= spec.columns.keys())
+        stored = (rows for rows in map(self.warehouse.read_if_stored, suitable) if rows is not None)
+        return next(stored, None)
 
     def _extract(self, name: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(f"{self.warehouse.path}/{name}.parquet")

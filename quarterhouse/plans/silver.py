@@ -5,7 +5,7 @@ A bad value becomes null or raises a flag. Only deduplication removes rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,8 @@ from quarterhouse.functions.parsing import (
     parse_int,
     parse_money,
 )
-from quarterhouse.operators.day_blocks import greatest_per_day, pack
-from quarterhouse.operators.survivors import greatest_per_key
+from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack
+from quarterhouse.operators.survivors import deciding, greatest_per_key
 from quarterhouse.plans.tables import (
     LISTING_SNAPSHOT,
     SILVER_CALENDAR,
@@ -48,7 +48,8 @@ LISTING_PARSERS = {
     "number_of_reviews": parse_int,
     "review_scores_rating": parse_double,
 }
-NIGHT_PARSERS = {"available": parse_flag, "minimum_nights": parse_int, "maximum_nights": parse_int}
+STAY_LIMITS = ("minimum_nights", "maximum_nights")
+NIGHT_PARSERS = {"available": parse_flag, **dict.fromkeys(STAY_LIMITS, parse_int)}
 
 CALENDAR_PRECEDENCE = ("_ingested_at", *NIGHT_PARSERS)
 
@@ -67,9 +68,9 @@ def parse_listings(bronze: DataFrame) -> DataFrame:
     return bronze.select(*_listing_columns())
 
 
-def dedupe_listings(parsed: DataFrame) -> DataFrame:
+def dedupe_listings(parsed: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
     """One row per listing and snapshot: the latest delivered, then the one with greatest values."""
-    return greatest_per_key(parsed, SILVER_LISTINGS.key, ["_ingested_at"])
+    return greatest_per_key(parsed, SILVER_LISTINGS.key, ["_ingested_at"], needed)
 
 
 def clean_listings(bronze: DataFrame) -> DataFrame:
@@ -81,25 +82,41 @@ def parse_calendar(bronze: DataFrame) -> DataFrame:
 
     Prices are left behind, since most recent snapshots no longer fill them.
     """
-    return _flag_calendar(_dated_calendar(bronze).withColumns(_night_values()))
+    return SILVER_CALENDAR.conform(_flagged(_typed(_dated_calendar(bronze, CALENDAR_PRECEDENCE))))
 
 
-def clean_calendar(
+def clean_calendar(bronze: DataFrame) -> DataFrame:
+    """One row per listing, day and snapshot; a listing's unreadable dates count as one day."""
+    return calendar_days(calendar_blocks(bronze))
+
+
+def calendar_blocks(
     bronze: DataFrame,
-    stored: DataFrame | None = None,
-    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    needed: Collection[str] = CALENDAR_PRECEDENCE,
+    *,
+    settled: DataFrame | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
-    """One row per listing, day and snapshot; a listing's unreadable dates count as one day.
+    """The silver calendar, still packed (see `day_blocks`), with at least the `needed` values.
 
-    `stored` silver rows compete with the delivered ones. Pass a table's `arrange` to get the result
-    laid out for writing. Values are parsed after packing, so once for each block of days.
+    The delivered rows compete with the `settled` blocks of earlier deliveries. A `clustered` result
+    is laid out for writing by snapshot. Values are parsed after packing, so once for each block.
     """
-    blocks = pack(_dated_calendar(bronze), "date").withColumns(_night_values())
-    if stored is not None:
-        rivals = stored.select(*SILVER_CALENDAR.key, *CALENDAR_PRECEDENCE)
-        blocks = pack(rivals, "date").unionByName(blocks)
-    survivors = greatest_per_day(blocks, LISTING_SNAPSHOT, "date", CALENDAR_PRECEDENCE, arrange)
-    return _flag_calendar(survivors)
+    order = deciding(CALENDAR_PRECEDENCE, {"available", *needed})
+    delivered = _typed(pack(_dated_calendar(bronze, order), "date"))
+    listing = (*SNAPSHOT, "listing_id") if clustered else LISTING_SNAPSHOT
+    survivors = greatest_per_day(delivered, listing, order, settled=settled, clustered=clustered)
+    return _flagged(survivors)
+
+
+def calendar_keys(bronze: DataFrame) -> DataFrame:
+    """The keys of the silver calendar, packed. Which row survives does not matter for those."""
+    return pack(_dated_calendar(bronze, []), "date")
+
+
+def calendar_days(blocks: DataFrame) -> DataFrame:
+    """The silver rows that `calendar_blocks` stand for."""
+    return SILVER_CALENDAR.conform(unpack(blocks, "date"))
 
 
 def _snapshot_columns() -> list[Column]:
@@ -123,18 +140,25 @@ def _listing_columns() -> tuple[Column, ...]:
 
 
 @cache
-def _night_values() -> dict[str, Column]:
-    return {name: parse(F.col(name)) for name, parse in NIGHT_PARSERS.items()}
+def _calendar_key() -> tuple[Column, ...]:
+    return F.col("listing_id"), parse_date(F.col("date")).alias("date"), *_snapshot_columns()
 
 
-def _dated_calendar(bronze: DataFrame) -> DataFrame:
-    day = parse_date(F.col("date")).alias("date")
-    return bronze.select("listing_id", day, *NIGHT_PARSERS, *_snapshot_columns(), "_ingested_at")
+@cache
+def _night_value(name: str) -> Column:
+    return NIGHT_PARSERS[name](F.col(name))
 
 
-def _flag_calendar(typed: DataFrame) -> DataFrame:
-    flags = {
-        "has_valid_availability": F.isnotnull("available"),
-        "has_nights_anomaly": is_inverted_range(F.col("minimum_nights"), F.col("maximum_nights")),
-    }
-    return SILVER_CALENDAR.conform(typed.withColumns(flags))
+def _dated_calendar(bronze: DataFrame, texts: Collection[str]) -> DataFrame:
+    return bronze.select(*_calendar_key(), *texts)
+
+
+def _typed(nights: DataFrame) -> DataFrame:
+    return nights.withColumns({c: _night_value(c) for c in NIGHT_PARSERS if c in nights.columns})
+
+
+def _flagged(typed: DataFrame) -> DataFrame:
+    flags = {"has_valid_availability": F.isnotnull("available")}
+    if set(STAY_LIMITS) <= set(typed.columns):
+        flags["has_nights_anomaly"] = is_inverted_range(*map(F.col, STAY_LIMITS))
+    return typed.withColumns(flags)

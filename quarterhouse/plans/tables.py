@@ -16,13 +16,17 @@ SOURCE_SNAPSHOT = ("_source_city", "_source_quarter")
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table without declared `columns` takes those of the rows written to it."""
+    """A table without declared `columns` takes those of the rows written to it.
+
+    Compaction sorts it on `cluster_by`, into files of about `rows_per_file` rows at most.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: str | None = None
+    rows_per_file: int = 4_000_000
     columns: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -115,6 +119,7 @@ SILVER_CALENDAR = TableSpec(
         "_ingested_at": "string",
     },
 )
+PACKED_CALENDAR = TableSpec("silver", "packed_calendar", partition_by=SNAPSHOT)
 
 DIM_DATE = TableSpec("gold", "dim_date", key=("date",))
 DIM_NEIGHBOURHOOD = TableSpec("gold", "dim_neighbourhood", key=("neighbourhood_name", "city"))
@@ -140,6 +145,7 @@ FACT_CALENDAR_AVAILABILITY = TableSpec(
     key=("listing_id", "date_key", *SNAPSHOT),
     partition_by=SNAPSHOT,
     cluster_by="listing_id",
+    rows_per_file=32_000_000,
     columns={"listing_id": "string", "date_key": "int", **_NIGHT_COLUMNS, **_SNAPSHOT_COLUMNS},
 )
 DIM_LISTING_CURRENT = TableSpec(
@@ -242,6 +248,7 @@ LIVE_INGEST_QUALITY = TableSpec(
 )
 
 BRONZE = (BRONZE_LISTINGS, BRONZE_CALENDAR, BRONZE_NEIGHBOURHOODS, BRONZE_AUDIT)
+SILVER = (SILVER_LISTINGS, SILVER_CALENDAR, PACKED_CALENDAR)
 STAR = (
     DIM_DATE,
     DIM_NEIGHBOURHOOD,
@@ -250,4 +257,12 @@ STAR = (
     DIM_LISTING_CURRENT,
     DIM_HOST_CURRENT,
 )
+HISTORY = (DIM_HOST, DIM_LISTING)
 CLUSTERED = (FACT_CALENDAR_AVAILABILITY, FACT_LISTING_SNAPSHOT, DIM_LISTING)
+LIVE = (
+    LIVE_LISTING_CHANGES,
+    LIVE_OCCUPANCY_BY_CITY,
+    LIVE_OCCUPANCY_BY_NEIGHBOURHOOD,
+    LIVE_INGEST_QUALITY,
+)
+ALL = (*BRONZE, *SILVER, *STAR, *HISTORY, CALENDAR_LATEST_STATE, SUPPLY_SKETCHES, *LIVE)

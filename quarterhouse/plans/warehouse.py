@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.plans.tables import TableSpec
-from quarterhouse.session import TASK_SIZES, fill_settings, scratch_folder
+from quarterhouse.plans.tables import ALL, TableSpec
+from quarterhouse.session import WORKLOAD_SETTINGS, fill_settings, scratch_folder
+from quarterhouse.sources.folder import Folder
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
@@ -14,20 +15,30 @@ class Warehouse:
     """The tables under `path`, or under a new scratch folder if no path is given."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        fill_settings(spark, TASK_SIZES)
+        fill_settings(spark, WORKLOAD_SETTINGS)
         self.spark = spark
         self.path = str(path) if path else scratch_folder(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.layer}/{spec.name}", spec.partition_by)
 
+    def tables(self) -> list[Table]:
+        """Every table that is stored here, the streams' working tables included."""
+        streams = map(self.stream_tables, Folder(self.spark, f"{self.path}/streams").glob("*"))
+        candidates = (each.table(spec) for each in (self, *streams) for spec in ALL)
+        return [table for table in candidates if table.exists()]
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def read_if_stored(self, spec: TableSpec) -> DataFrame | None:
+        table = self.table(spec)
+        return table.read() if table.exists() else None
+
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """For tables that merges fill: no rows, in the declared columns, before the first merge."""
-        table = self.table(spec)
-        return table.read() if table.exists() else local_rows(self.spark, [], spec.schema)
+        stored = self.read_if_stored(spec)
+        return local_rows(self.spark, [], spec.schema) if stored is None else stored
 
     def store(self, spec: TableSpec, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
         """Replace a table with `rows` and return it as read back."""
@@ -37,4 +48,8 @@ class Warehouse:
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that this progress describes."""
-        return f"{self.path}/checkpoints/{stream}"
+        return f"{self.path}/streams/{stream}/checkpoint"
+
+    def stream_tables(self, stream: str) -> Warehouse:
+        """Where a stream keeps the working tables that nothing else reads or writes."""
+        return Warehouse(self.spark, f"{self.path}/streams/{stream}")

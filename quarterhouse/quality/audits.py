@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total, total_if
+from quarterhouse.operators.day_blocks import BLOCK, days_per_row, is_packed
 from quarterhouse.operators.scd2 import START, join_as_of
 from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans.history import HOST, host_snapshots
@@ -21,16 +22,9 @@ LAYER_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
 def layer_row_counts(layers: Layers) -> DataFrame:
     """Rows per dataset and snapshot in each layer. Neighbourhoods have no quarter and no silver."""
     tables_by_dataset = {
-        "listings": (
-            lineage(layers.bronze_listings),
-            layers.silver_listings,
-            layers.fact_listing_snapshot,
-        ),
-        "calendar": (
-            lineage(layers.bronze_calendar),
-            layers.silver_calendar,
-            layers.fact_calendar_availability,
-        ),
+        "listings": (lineage(layers.bronze_listings), layers.silver_listings, layers.listings()),
+        # Of the two stored calendars, only silver has the date.
+        "calendar": (lineage(layers.bronze_calendar), layers.calendar("date"), layers.calendar()),
         "neighbourhoods": (
             layers.bronze_neighbourhoods.select(F.col("_source_city").alias("city")),
             None,
@@ -40,7 +34,8 @@ def layer_row_counts(layers: Layers) -> DataFrame:
 
     def count(dataset: str, layer: str, rows: DataFrame) -> DataFrame:
         by = [name for name in SNAPSHOT if name in rows.columns]
-        return row_counts(rows, by, layer).withColumn("dataset", F.lit(dataset))
+        size = F.sum(days_per_row(rows)).alias(layer)
+        return rows.groupBy(*by).agg(size, F.lit(dataset).alias("dataset"))
 
     counts = union_drifting(
         count(dataset, layer, rows)
@@ -54,8 +49,10 @@ def layer_row_counts(layers: Layers) -> DataFrame:
 def star_integrity_report(listing_fact: DataFrame, calendar_fact: DataFrame) -> DataFrame:
     """Per snapshot, the fact rows that an inner join within the star would silently drop."""
     listings = listing_fact.withColumn("is_listed", F.lit(True))
+    days = days_per_row(calendar_fact)
+    undated = F.isnull(BLOCK if is_packed(calendar_fact) else "date_key")
     calendars = calendar_fact.groupBy(*LISTING_SNAPSHOT).agg(
-        F.count("*").alias("days"), F.count_if(F.isnull("date_key")).alias("undated_days")
+        F.sum(days).alias("days"), total_if(undated, days).alias("undated_days")
     )
     listed = F.isnotnull("is_listed")
     without_neighbourhood = listed & F.isnull("neighbourhood_key")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
+from quarterhouse.operators.day_blocks import BLOCK, DAYS, as_blocks, unpack_spans
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans.silver import CALENDAR_PRECEDENCE
 from quarterhouse.plans.tables import LISTING_SNAPSHOT, SILVER_CALENDAR, SILVER_LISTINGS
@@ -48,16 +49,21 @@ def dedupe_report(parsed_listings: DataFrame, parsed_calendar: DataFrame) -> Dat
 
 
 def calendar_coverage_gaps(calendar: DataFrame) -> DataFrame:
-    """Runs of days without a row between the first and the last date of a listing's calendar."""
-    in_order = Window.partitionBy(*LISTING_SNAPSHOT).orderBy("date")
+    """Runs of days without a row between the first and the last date of a listing's calendar.
+
+    Repeats cover no further day, so the typed calendar need not be deduplicated.
+    """
+    blocks = as_blocks(calendar, "date").where(present("listing_id", BLOCK))
+    covered = blocks.groupBy(*LISTING_SNAPSHOT, BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
+    in_order = Window.partitionBy(*LISTING_SNAPSHOT).orderBy("first_day")
     return (
-        calendar.where(present("listing_id", "date"))
-        .withColumn("day_before", F.lag("date").over(in_order))
+        unpack_spans(covered, "first_day", "days")
+        .withColumn("gap_start", F.lag(F.date_add("first_day", "days")).over(in_order))
         .select(
             *LISTING_SNAPSHOT,
-            F.date_add("day_before", 1).alias("gap_start"),
-            F.date_sub("date", 1).alias("gap_end"),
-            (F.date_diff("date", "day_before") - 1).alias("missing_days"),
+            "gap_start",
+            F.date_sub("first_day", 1).alias("gap_end"),
+            F.date_diff("first_day", "gap_start").alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterhouse.operators.slices import slice_of
 from quarterhouse.plans import silver
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.tables import SNAPSHOT
@@ -58,32 +59,35 @@ def dedupe_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_calendar_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the silver calendar in key order."""
-    calendar = Layers(spark, data_dir).silver_calendar
-    return profiling.preview(calendar, [*SNAPSHOT, "listing_id", "date"])
+    layers = Layers(spark, data_dir)
+
+    # Every snapshot has a row, so no snapshot after the tenth can hold one of the first ten.
+    leading = profiling.preview(layers.typed_calendar.select(*SNAPSHOT).distinct(), SNAPSHOT)
+    candidates = layers.silver_calendar.where(slice_of(leading, SNAPSHOT))
+    return profiling.preview(candidates, [*SNAPSHOT, "listing_id", "date"])
 
 
 def calendar_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing inside each listing's calendar."""
-    return deliveries.calendar_coverage_gaps(Layers(spark, data_dir).silver_calendar)
+    return deliveries.calendar_coverage_gaps(Layers(spark, data_dir).typed_calendar)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the fact rows that the star's joins would drop."""
     layers = Layers(spark, data_dir)
-    return audits.star_integrity_report(
-        layers.fact_listing_snapshot, layers.fact_calendar_availability
-    )
+    listing_fact = layers.listings("host_id", "neighbourhood_key")
+    return audits.star_integrity_report(listing_fact, layers.calendar())
 
 
 def host_snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose listings disagree about them within one snapshot."""
-    return audits.host_snapshot_conflicts(Layers(spark, data_dir).silver_listings)
+    return audits.host_snapshot_conflicts(Layers(spark, data_dir).host_listings)
 
 
 def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host values that history missed because one side of the comparison was null."""
     layers = Layers(spark, data_dir)
-    return audits.history_snapshot_reconciliation(layers.silver_listings, layers.dim_host)
+    return audits.history_snapshot_reconciliation(layers.host_listings, layers.dim_host)
 
 
 def _by_quarter(bronze: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Patterns within single calendars, and between the same nights of consecutive snapshots."""
+"""Patterns within single calendars, and between the same nights of consecutive snapshots.
+
+Each takes the silver calendar, day by day or packed.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import holds, present
 from quarterhouse.functions.measures import ratio
-from quarterhouse.operators.day_blocks import BLOCK, bit_of, block_of
+from quarterhouse.operators.day_blocks import BLOCK, DAYS, as_blocks, unpack_spans
 from quarterhouse.plans.history import with_adjacent_quarters
 from quarterhouse.plans.tables import LISTING_SNAPSHOT, SNAPSHOT
 from quarterhouse.reports.occupancy import day_counts
@@ -18,17 +21,19 @@ def availability_stretches(calendar: DataFrame) -> DataFrame:
 
     A free run is `below_minimum_stay` if it is too short to be booked from its first day.
     """
-    days = calendar.where(present("listing_id", "date", "available"))
+    blocks = as_blocks(calendar, "date").where(present("listing_id", BLOCK, "available"))
+    spans = unpack_spans(blocks, "first_day", "days")
 
-    # Along a run, the date and the row number rise together, so their difference names the run.
-    alike = Window.partitionBy(*LISTING_SNAPSHOT, "available").orderBy("date")
-    runs = days.withColumn("run", F.unix_date("date") - F.row_number().over(alike))
+    # Along a run, the date and the days so far rise together, so their difference names the run.
+    alike = Window.partitionBy(*LISTING_SNAPSHOT, "available").orderBy("first_day")
+    last_day = F.date_add("first_day", F.col("days") - 1)
+    runs = spans.withColumn("run", F.unix_date(last_day) - F.sum("days").over(alike))
 
-    nights = F.count("*").cast("int")
-    too_short = holds(F.col("available") & (nights < F.min_by("minimum_nights", "date")))
+    nights = F.sum("days").cast("int")
+    too_short = holds(F.col("available") & (nights < F.min_by("minimum_nights", "first_day")))
     stretches = runs.groupBy(*LISTING_SNAPSHOT, "available", "run").agg(
-        F.min("date").alias("start_date"),
-        F.max("date").alias("end_date"),
+        F.min("first_day").alias("start_date"),
+        F.max(last_day).alias("end_date"),
         nights.alias("nights"),
         too_short.alias("below_minimum_stay"),
     )
@@ -43,11 +48,12 @@ def night_bitmaps(calendar: DataFrame) -> DataFrame:
     The struct `earlier` holds the same block of the listing's last snapshot that reached it. Rows
     without a listing, date or availability set no bit, but their snapshot still shows.
     """
-    state = F.when(F.isnotnull("listing_id") & F.isnotnull("date"), F.col("available"))
-    blocks = calendar.groupBy(*LISTING_SNAPSHOT, block_of("date")).agg(
-        F.bit_or(F.when(state, bit_of("date")).otherwise(0)).alias("free"),
-        F.bit_or(F.when(~state, bit_of("date")).otherwise(0)).alias("booked"),
-        *day_counts(),
+    nights = as_blocks(calendar, "date")
+    state = F.when(present("listing_id", BLOCK), F.col("available"))
+    blocks = nights.groupBy(*LISTING_SNAPSHOT, BLOCK).agg(
+        F.bit_or(F.when(state, F.col(DAYS)).otherwise(0)).alias("free"),
+        F.bit_or(F.when(~state, F.col(DAYS)).otherwise(0)).alias("booked"),
+        *day_counts(nights),
     )
     in_order = Window.partitionBy("listing_id", "city", BLOCK).orderBy("quarter_label")
     earlier = F.lag(F.struct("quarter_label", "free", "booked")).over(in_order)

@@ -1,7 +1,8 @@
 """Occupancy: the share of listing-days that are booked or blocked.
 
 Only days with a valid availability count. The calendar is always reduced to one row per listing
-and snapshot, or per day, before it meets another table.
+and snapshot, or per day, before it meets another table. It may be the silver calendar or its
+packed blocks, or the calendar fact where a report does not look at the date.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.dates import date_parts
 from quarterhouse.functions.flags import present
-from quarterhouse.functions.measures import ratio
+from quarterhouse.functions.measures import ratio, total_if
+from quarterhouse.operators.day_blocks import as_days, days_per_row
 from quarterhouse.operators.ranking import rank_within
 from quarterhouse.operators.scd2 import join_as_of
 from quarterhouse.operators.spine import date_spine
@@ -25,11 +27,12 @@ DAY_COUNTS = ("total_listing_days", "booked_days")
 STAY_BANDS = {"30+": 30, "7-29": 7, "2-6": 2, "1": 1}
 
 
-def day_counts() -> list[Column]:
-    """The `DAY_COUNTS` as aggregates over rows of the calendar fact or the silver calendar."""
+def day_counts(calendar: DataFrame) -> list[Column]:
+    """The `DAY_COUNTS` as aggregates over the rows of `calendar`."""
+    available, days = F.col("available"), days_per_row(calendar)
     return [
-        F.count("available").alias("total_listing_days"),
-        F.count_if(~F.col("available")).alias("booked_days"),
+        total_if(available.isNotNull(), days).alias("total_listing_days"),
+        total_if(~available, days).alias("booked_days"),
     ]
 
 
@@ -40,7 +43,7 @@ def day_sums() -> list[Column]:
 
 def count_days(calendar: DataFrame, *by: Column | str) -> DataFrame:
     """The `DAY_COUNTS` of each group that has a valid day."""
-    return calendar.where(present("available")).groupBy(*by).agg(*day_counts())
+    return calendar.where(present("available")).groupBy(*by).agg(*day_counts(calendar))
 
 
 def with_rate(days: DataFrame) -> DataFrame:
@@ -75,22 +78,22 @@ def by_room_type_as_of(calendar: DataFrame, listing_history: DataFrame) -> DataF
     return with_rate(_add_up(days, *SNAPSHOT, "version.room_type"))
 
 
-def by_month_and_weekend(calendar_fact: DataFrame, dates: DataFrame) -> DataFrame:
+def by_month_and_weekend(calendar: DataFrame, dates: DataFrame) -> DataFrame:
     """Occupancy per snapshot and month of the stay, weekends apart."""
-    days = count_days(calendar_fact, *SNAPSHOT, "date_key").join(dates, "date_key")
+    days = _by_date(calendar).join(dates, "date")
     return with_rate(_add_up(days, *SNAPSHOT, "year", "month", "is_weekend"))
 
 
 def by_weekday(calendar: DataFrame) -> DataFrame:
     """Occupancy per snapshot and weekday of the night."""
-    days = count_days(calendar.where(present("date")), *SNAPSHOT, "date")
-    return with_rate(_add_up(days.withColumns(date_parts(F.col("date"))), *SNAPSHOT, "day_of_week"))
+    days = _by_date(calendar).withColumns(date_parts(F.col("date")))
+    return with_rate(_add_up(days, *SNAPSHOT, "day_of_week"))
 
 
 def daily_rolling(calendar: DataFrame, window_days: int = 7) -> DataFrame:
     """Each snapshot's occupancy day by day, without gaps, and over the trailing `window_days`."""
     in_order = Window.partitionBy(*SNAPSHOT).orderBy("date")
-    counted = count_days(calendar.where(present("date")), *SNAPSHOT, "date")
+    counted = _by_date(calendar)
     until_next = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date")
     spans = counted.withColumns({"least": F.col("date"), "greatest": until_next})
     days = date_spine(spans.withColumnRenamed("date", "counted_date"), "date")
@@ -113,5 +116,9 @@ def by_stay_length(calendar: DataFrame) -> DataFrame:
     return with_rate(per_listing.groupBy(*SNAPSHOT, "stay_band").agg(listing_count, *day_sums()))
 
 
+def _by_date(calendar: DataFrame) -> DataFrame:
+    return count_days(as_days(calendar, "date").where(present("date")), *SNAPSHOT, "date")
+
+
 def _add_up(days: DataFrame, *by: str) -> DataFrame:
     return days.groupBy(*by).agg(*day_sums())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.plans import history
 from quarterhouse.plans.layers import Layers
+from quarterhouse.plans.silver import STAY_LIMITS
 from quarterhouse.plans.tables import SUPPLY_SKETCHES
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import bookings, estimates, hosts, listings, market, occupancy, prices
@@ -14,37 +15,37 @@ from quarterhouse.reports import bookings, estimates, hosts, listings, market, o
 def avg_price_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean nightly price per neighbourhood and snapshot, overall and by main room type."""
     layers = Layers(spark, data_dir)
-    return market.avg_price_by_neighbourhood(layers.fact_listing_snapshot, layers.dim_neighbourhood)
+    fact = layers.listings("neighbourhood_key", "room_type", "price")
+    return market.avg_price_by_neighbourhood(fact, layers.dim_neighbourhood)
 
 
 def top_neighbourhoods_by_listing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten neighbourhoods with most listings in each snapshot, ties included."""
     layers = Layers(spark, data_dir)
-    return market.top_neighbourhoods(layers.fact_listing_snapshot, layers.dim_neighbourhood)
+    return market.top_neighbourhoods(layers.listings("neighbourhood_key"), layers.dim_neighbourhood)
 
 
 def supply_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per district, the level between neighbourhood and city, in each snapshot."""
     layers = Layers(spark, data_dir)
-    return market.supply_by_district(layers.fact_listing_snapshot, layers.dim_neighbourhood)
+    return market.supply_by_district(layers.listings("neighbourhood_key"), layers.dim_neighbourhood)
 
 
 def city_supply_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's share of all listings of a quarter."""
-    return market.city_supply_shares(Layers(spark, data_dir).silver_listings)
+    return market.city_supply_shares(Layers(spark, data_dir).listings())
 
 
 def room_type_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room type's count and share of a snapshot's listings."""
-    return market.room_type_mix_by_city(Layers(spark, data_dir).silver_listings)
+    return market.room_type_mix_by_city(Layers(spark, data_dir).listings("room_type"))
 
 
 def room_type_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room type's count and share of a neighbourhood's listings, per snapshot."""
     layers = Layers(spark, data_dir)
-    return market.room_type_mix_by_neighbourhood(
-        layers.fact_listing_snapshot, layers.dim_neighbourhood
-    )
+    fact = layers.listings("neighbourhood_key", "room_type")
+    return market.room_type_mix_by_neighbourhood(fact, layers.dim_neighbourhood)
 
 
 def city_comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,69 +61,69 @@ def city_comparison_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market dashboard's figures per quarter, by neighbourhood, by city and overall."""
     layers = Layers(spark, data_dir)
-    return market.market_overview(
-        layers.fact_listing_snapshot, layers.fact_calendar_availability, layers.dim_neighbourhood
-    )
+    fact = layers.listings("host_id", "neighbourhood_key", "room_type", "price")
+    return market.market_overview(fact, layers.calendar("available"), layers.dim_neighbourhood)
 
 
 def occupancy_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of booked listing-days in every snapshot."""
-    return occupancy.by_city(Layers(spark, data_dir).fact_calendar_availability)
+    return occupancy.by_city(Layers(spark, data_dir).calendar("available"))
 
 
 def city_occupancy_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of each quarter, ranked by occupancy."""
-    return occupancy.city_ranks(Layers(spark, data_dir).fact_calendar_availability)
+    return occupancy.city_ranks(Layers(spark, data_dir).calendar("available"))
 
 
 def occupancy_rate_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of booked listing-days per neighbourhood and snapshot."""
     layers = Layers(spark, data_dir)
     return occupancy.by_neighbourhood(
-        layers.fact_calendar_availability, layers.fact_listing_snapshot, layers.dim_neighbourhood
+        layers.calendar("available"), layers.listings("neighbourhood_key"), layers.dim_neighbourhood
     )
 
 
 def occupancy_by_room_type_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy by the room type that each listing had at the time of the snapshot."""
     layers = Layers(spark, data_dir)
-    return occupancy.by_room_type_as_of(layers.fact_calendar_availability, layers.dim_listing)
+    return occupancy.by_room_type_as_of(layers.calendar("available"), layers.dim_listing)
 
 
 def occupancy_by_month_and_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality: occupancy by month of stay, for weekdays and weekends."""
     layers = Layers(spark, data_dir)
-    return occupancy.by_month_and_weekend(layers.fact_calendar_availability, layers.dim_date)
+    return occupancy.by_month_and_weekend(layers.calendar("date", "available"), layers.dim_date)
 
 
 def occupancy_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nights of the week fill first, in each snapshot."""
-    return occupancy.by_weekday(Layers(spark, data_dir).silver_calendar)
+    return occupancy.by_weekday(Layers(spark, data_dir).calendar("date", "available"))
 
 
 def daily_occupancy_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's forward occupancy curve, with a trailing seven-day rate."""
-    return occupancy.daily_rolling(Layers(spark, data_dir).silver_calendar)
+    return occupancy.daily_rolling(Layers(spark, data_dir).calendar("date", "available"))
 
 
 def stay_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing-days and their occupancy by minimum stay, from one night to monthly lets."""
-    return occupancy.by_stay_length(Layers(spark, data_dir).fact_calendar_availability)
+    return occupancy.by_stay_length(Layers(spark, data_dir).calendar("available", *STAY_LIMITS))
 
 
 def availability_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar as booked and free stretches, marking free ones too short to let."""
-    return bookings.availability_stretches(Layers(spark, data_dir).silver_calendar)
+    calendar = Layers(spark, data_dir).calendar("date", "available", "minimum_nights")
+    return bookings.availability_stretches(calendar)
 
 
 def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """New bookings and releases of the same nights between consecutive snapshots."""
-    return bookings.booking_pickup(Layers(spark, data_dir).silver_calendar)
+    return bookings.booking_pickup(Layers(spark, data_dir).calendar("date", "available"))
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returned and gone listings in every snapshot."""
-    return listings.listing_churn(Layers(spark, data_dir).silver_listings)
+    return listings.listing_churn(Layers(spark, data_dir).listings())
 
 
 def most_reviewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_per_guest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly price per guest place, by snapshot and room type."""
-    return prices.price_per_guest(Layers(spark, data_dir).silver_listings)
+    priced = Layers(spark, data_dir).listings("room_type", "accommodates", "price")
+    return prices.price_per_guest(priced)
 
 
 def newcomer_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,22 +150,22 @@ def newcomer_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_for_like_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the same listings' prices moved between consecutive snapshots."""
-    return prices.like_for_like_price_change(Layers(spark, data_dir).silver_listings)
+    return prices.like_for_like_price_change(Layers(spark, data_dir).listings("price"))
 
 
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarterly price index per city that a changing mix of listings does not move."""
-    return prices.repeat_listing_price_index(Layers(spark, data_dir).silver_listings)
+    return prices.repeat_listing_price_index(Layers(spark, data_dir).listings("price"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that distort the averages, against exact quartiles of comparable listings."""
-    return prices.price_outliers(Layers(spark, data_dir).silver_listings)
+    return prices.price_outliers(Layers(spark, data_dir).listings("room_type", "price"))
 
 
 def dim_host_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host history as it would be if a value that appears or vanishes were a change too."""
-    return history.dim_host(Layers(spark, data_dir).silver_listings, null_safe=True)
+    return history.dim_host(Layers(spark, data_dir).host_listings, null_safe=True)
 
 
 def superhost_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,29 +185,31 @@ def gained_superhost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superhost_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts moving between superhost states from each snapshot to the next."""
-    return hosts.superhost_transition_matrix(Layers(spark, data_dir).silver_listings)
+    return hosts.superhost_transition_matrix(Layers(spark, data_dir).host_listings)
 
 
 def superhost_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, rating and occupancy of superhosts' listings beside those of other hosts."""
     layers = Layers(spark, data_dir)
-    return hosts.superhost_premium(layers.silver_listings, layers.silver_calendar, layers.dim_host)
+    offers = layers.listings("host_id", "price", "review_scores_rating")
+    return hosts.superhost_premium(offers, layers.calendar("available"), layers.dim_host)
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each snapshot's supply belongs to hosts with many listings."""
-    return hosts.host_concentration(Layers(spark, data_dir).silver_listings)
+    return hosts.host_concentration(Layers(spark, data_dir).listings("host_id"))
 
 
 def top_hosts_by_booked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hosts with most booked nights in each snapshot, ties included."""
     layers = Layers(spark, data_dir)
-    return hosts.top_hosts_by_booked_nights(layers.silver_listings, layers.silver_calendar)
+    priced = layers.listings("host_id", "price")
+    return hosts.top_hosts_by_booked_nights(priced, layers.calendar("available"))
 
 
 def host_handover_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of hosts linked by listings that changed hands: operators with many accounts."""
-    return hosts.host_handover_networks(Layers(spark, data_dir).silver_listings)
+    return hosts.host_handover_networks(Layers(spark, data_dir).listings("host_id"))
 
 
 def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +220,7 @@ def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quartiles and 95th percentile per snapshot and room type."""
-    return estimates.price_quantiles(Layers(spark, data_dir).silver_listings)
+    return estimates.price_quantiles(Layers(spark, data_dir).listings("room_type", "price"))
 
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,18 +15,23 @@ from quarterhouse.sources.folder import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
-# A calendar row takes about two bytes, in Parquet and in a packed shuffle alike. Spark sizes tasks
-# by bytes, so its usual settings would give one task up to 60 million rows and leave two million,
-# with all the partition files they go to, to a single core.
-TASK_SIZES = {
+WORKLOAD_SETTINGS = {
+    # A calendar row takes about two bytes, in Parquet and in a packed shuffle alike. Spark sizes
+    # tasks by bytes, so its usual settings would give one task up to 60 million rows and leave two
+    # million, with all the partition files they go to, to a single core.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Groups per listing soon fill the small first-level map, and then every row probes it in vain.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and streams run the same plans over and over; these let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Listings never expire from streaming state, so that state belongs on disk and not on the heap.
@@ -47,7 +52,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_settings(spark, TASK_SIZES | STATE_STORE)
+    fill_settings(spark, WORKLOAD_SETTINGS | STATE_STORE)
     return spark
 
 
@@ -71,12 +76,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, root).make_temporary(f"quarterhouse-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing `rows` to shared scratch space, where they outlive any executor."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Cut lineage by writing `rows` to shared scratch space, where they outlive any executor.
+
+    Name a column with few values as `partition_by` if the result is read one value at a time.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+    arranged.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

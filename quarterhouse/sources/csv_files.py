@@ -5,9 +5,10 @@ from __future__ import annotations
 import csv
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarterhouse.operators.unions import union_drifting
@@ -17,6 +18,12 @@ from quarterhouse.sources.local import local_rows
 
 Header = tuple[str, ...]
 
+# A smaller file is read and written before a shuffle would pay.
+LEAST_OVERSIZED_BYTES = 16 * 2**20
+
+# The records of an oversized file are dealt out in runs, which keeps them compressible.
+RECORDS_PER_RUN = 2**14
+
 
 def read_headers(spark: SparkSession, root: str, files: Sequence[str]) -> dict[str, Header]:
     """The column names of each file under `root`. Only its first line is fetched."""
@@ -24,6 +31,12 @@ def read_headers(spark: SparkSession, root: str, files: Sequence[str]) -> dict[s
     return {file: tuple(next(csv.reader([line or ""]))) for file, line in zip(files, lines)}
 
 
+def oversized_files(spark: SparkSession, sizes: Mapping[str, int]) -> set[str]:
+    """The files that hold over twice a core's share of all bytes, and so would finish far last."""
+    share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    return {file for file, size in sizes.items() if size > max(2 * share, LEAST_OVERSIZED_BYTES)}
+
+
 def scan_csv(
     spark: SparkSession,
     root: str,
@@ -33,6 +46,7 @@ def scan_csv(
     known_columns: Sequence[str] = (),
     reserved_columns: Sequence[str] = (),
     multiline: bool = False,
+    oversized: Collection[str] = (),
 ) -> DataFrame:
     """Read the files in `headers` into one table, matching columns by their exact names.
 
@@ -40,24 +54,33 @@ def scan_csv(
     files share it. `path_columns` maps the `name=value` folders above each file to output columns.
     `known_columns` are always in the result, null where a file lacks them, and no file can fill
     one of `reserved_columns`.
+
+    One task has to decode a gzip or multi-line file. For the `oversized` files that is all it does:
+    it hands their records on to the whole cluster.
     """
     files_by_header = defaultdict(list)
     for file, header in sorted(headers.items()):
         if header:
-            files_by_header[header].append(escape_glob(f"{root}/{file}"))
+            files_by_header[header, file in oversized].append(escape_glob(f"{root}/{file}"))
 
     spellings = {name.lower(): name for name in known_columns}
     spellings |= {name.lower(): None for name in (*path_columns.values(), *reserved_columns)}
     scans = [local_rows(spark, [], _text_schema([*known_columns, *path_columns.values()]))]
-    for header, files in files_by_header.items():
+    for (header, is_oversized), files in files_by_header.items():
         schema = _text_schema([*_column_names(header, dict.fromkeys(path_columns)), *path_columns])
         scan = spark.read.option("basePath", root).csv(
             files, schema, header=True, escape='"', multiLine=multiline, mode="PERMISSIVE"
         )
-        scans.append(scan.toDF(*_column_names(header, spellings), *path_columns.values()))
+        named = scan.toDF(*_column_names(header, spellings), *path_columns.values())
+        scans.append(_dealt_out(named) if is_oversized else named)
     return union_drifting(scans)
 
 
+def _dealt_out(scan: DataFrame) -> DataFrame:
+    """A retried task reads its file in the same order, so each record goes where it went before."""
+    return scan.repartition(F.floor(F.monotonically_increasing_id() / RECORDS_PER_RUN))
+
+
 def _column_names(header: Header, spellings: dict[str, str | None]) -> list[str]:
     """A header's names as Spark can hold them, entering the new ones in `spellings`.
 

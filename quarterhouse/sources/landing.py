@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.operators.slices import distinct_values
-from quarterhouse.sources.csv_files import read_headers, scan_csv
+from quarterhouse.sources.csv_files import oversized_files, read_headers, scan_csv
 from quarterhouse.sources.folder import Folder
 from quarterhouse.sources.local import local_rows
 
@@ -55,8 +55,8 @@ class Dataset:
         """A file's path under the landing folder, from its city and, if it has one, its quarter."""
         return F.format_string(self.pattern.replace("*", "%s"), *folder_values).alias("file_path")
 
-    def files_among(self, files: Sequence[str]) -> list[str]:
-        return [file for file in files if file.startswith(f"{self.name}/")]
+    def files_among(self, sizes: Mapping[str, int]) -> dict[str, int]:
+        return {file: size for file, size in sizes.items() if file.startswith(f"{self.name}/")}
 
 
 # The publisher's file names and column names.
@@ -173,7 +173,11 @@ def expected_sizes(manifest: DataFrame, landing_dir: str) -> dict[str, int | Non
 
 def require_complete(manifest: DataFrame, landing_dir: str) -> dict[str, int]:
     """The size of each expected file, or `IncompleteLanding` if any is missing or empty."""
-    sizes = expected_sizes(manifest, landing_dir)
+    return require_landed(expected_sizes(manifest, landing_dir))
+
+
+def require_landed(sizes: dict[str, int | None]) -> dict[str, int]:
+    """`sizes` as they are, or `IncompleteLanding` naming every file that is missing or empty."""
     problems = {
         file: "MISSING" if size is None else "EMPTY" for file, size in sizes.items() if not size
     }
@@ -214,18 +218,17 @@ def scan_dataset(
     spark: SparkSession,
     landing_dir: str,
     dataset: Dataset,
-    files: Sequence[str] | None = None,
+    sizes: Mapping[str, int] | None = None,
     stored_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Every record of `files`, or of all the dataset's landed files, with its city and quarter.
+    """Every record of the files in `sizes`, or of all the dataset's, with its city and quarter.
 
     Missing columns are logged and left null. `stored_columns` are those of a table that the rows
     will join, so that they keep their names.
     """
-    if files is None:
+    if sizes is None:
         sizes = Folder(spark, landing_dir).sizes(dataset.pattern)
-        files = [file for file, size in sizes.items() if size]
-    headers = read_headers(spark, landing_dir, files)
+    headers = read_headers(spark, landing_dir, [file for file, size in sizes.items() if size])
     for file, header in headers.items():
         if missing := [name for name in dataset.expected_columns if name not in header]:
             log.warning("%s lacks the expected columns %s", file, ", ".join(missing))
@@ -239,4 +242,5 @@ def scan_dataset(
         known_columns=[name for name in known if name not in dataset.lineage_columns],
         reserved_columns=dataset.lineage_columns,
         multiline=dataset.multiline,
+        oversized=oversized_files(spark, sizes),
     )

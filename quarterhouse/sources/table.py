@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quarterhouse.functions.flags import holds
 from quarterhouse.operators.slices import slice_of
+from quarterhouse.operators.unions import union_drifting
 from quarterhouse.sources.folder import Folder, escape_glob
 from quarterhouse.sources.local import local_rows
 
@@ -97,7 +98,7 @@ class Table:
     ) -> None:
         """Rewrite the table with `rows` in place of those that meet `condition`."""
         if self.exists():
-            rows = self.read().where(~holds(condition)).unionByName(rows)
+            rows = union_drifting([self.read().where(~holds(condition)), rows])
         self.replace(rows, progress=progress)
 
     def append(
@@ -134,10 +135,12 @@ class Table:
         if marker is None:
             return []
         live = {each for folder in marker.folders for each in self._partition_folders(folder)}
+        in_use = {folder.partition("/")[0] for folder in live}
         versions = self._versions()
-        earlier = versions[versions.index(self._published_version()) + 1 :]
-        held = (each for version in earlier for each in self._partition_folders(version))
-        return sorted(f"{self.path}/{folder}" for folder in held if folder not in live)
+        folders = []
+        for version in versions[versions.index(self._published_version()) + 1 :]:
+            folders += self._partition_folders(version) if version in in_use else [version]
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
 
     def _versions(self) -> list[str]:
         """Folder names of all writes, finished or not, newest first."""

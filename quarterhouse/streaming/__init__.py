@@ -2,6 +2,6 @@
 
 Corrections can come months late, so no stream has a watermark and no row is ever dropped. Every
 batch is applied idempotently and progress is checkpointed inside the warehouse, so a stream can be
-stopped at any moment and started again. A table has one writer: give streams that maintain the
-same silver table a warehouse each.
+stopped at any moment and started again. No two streams write the same table, so all of them can
+run on one warehouse.
 """

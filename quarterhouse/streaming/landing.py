@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.jobs.ingest import add_files
-from quarterhouse.operators.slices import distinct_values
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, expected_files
@@ -21,8 +20,8 @@ def start_bronze(
 ) -> StreamingQuery:
     """Add each listings and calendar file of the manifest to bronze once, and ignore all others.
 
-    A CSV stream would read every file by one schema. So this stream carries only file names, never
-    content, and each batch reads its files by their own headers. Move files into place whole.
+    A CSV stream would read every file by one schema. So this stream carries only names and sizes,
+    and each batch reads its files by their own headers. Move files into place whole.
     """
     spark = warehouse.spark
     arrivals = (
@@ -32,13 +31,12 @@ def start_bronze(
         .load(landing_dir)
     )
     depth = len(LISTINGS.pattern.split("/"))
-    paths = arrivals.select(F.substring_index("path", "/", -depth).alias("file_path"))
+    files = arrivals.select(F.substring_index("path", "/", -depth).alias("file_path"), "length")
 
     def load(batch: DataFrame) -> None:
-        wanted = expected_files(manifest).join(batch, "file_path", "left_semi")
-        files = distinct_values(wanted, "file_path")
+        sizes = dict(batch.join(expected_files(manifest), "file_path", "left_semi").collect())
         in_parallel(
-            spark, lambda each: add_files(warehouse, landing_dir, each, files), (LISTINGS, CALENDAR)
+            spark, lambda each: add_files(warehouse, landing_dir, each, sizes), (LISTINGS, CALENDAR)
         )
 
-    return start_batches(paths, warehouse, "bronze", load, interval)
+    return start_batches(files, warehouse, "bronze", load, interval)

@@ -6,30 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.functions.parsing import parse_instant
+from quarterhouse.functions.parsing import parse_utc_time
 from quarterhouse.plans.silver import parse_calendar
 from quarterhouse.plans.tables import LIVE_INGEST_QUALITY
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
 from quarterhouse.streaming.batches import start_batches
 
-SECONDS_PER_DAY = 24 * 60 * 60
-
 
 def ingest_quality_windows(bronze_calendar: DataFrame) -> DataFrame:
-    """Fault counts per city and UTC day of ingest, over a stream or a table."""
-    utc_day = F.floor(F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
-    windows = (
+    """Fault counts per city and UTC day of ingest; the day is null if the time is unreadable."""
+    utc_day = parse_utc_time(F.col("_ingested_at")).cast("date")
+    return (
         parse_calendar(bronze_calendar)
-        .withColumn("ingested", parse_instant(F.col("_ingested_at")))
-        .groupBy(F.window("ingested", "1 day"), "city")
+        .groupBy(utc_day.alias("window_date"), "city")
         .agg(
             F.count("*").alias("total_rows"),
             *(F.count_if(fault).alias(name) for name, fault in calendar_checks().items()),
             F.min("quarter_label").alias("oldest_quarter"),
         )
     )
-    return windows.select(F.date_from_unix_date(utc_day).alias("window_date"), "*").drop("window")
 
 
 def start_ingest_quality(
@@ -37,5 +33,8 @@ def start_ingest_quality(
 ) -> StreamingQuery:
     """Publish all windows after every batch. The state is one small row per city and day."""
     windows = ingest_quality_windows(bronze_calendar)
-    publish = warehouse.table(LIVE_INGEST_QUALITY).replace
+
+    def publish(counts: DataFrame) -> None:
+        warehouse.table(LIVE_INGEST_QUALITY).replace(counts.where(F.isnotnull("window_date")))
+
     return start_batches(windows, warehouse, "ingest_quality", publish, interval, "complete")

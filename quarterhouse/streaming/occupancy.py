@@ -1,7 +1,8 @@
 """Live occupancy totals.
 
 A correction has to take back what an earlier row counted, which a streaming aggregate or join
-cannot do. Each batch is merged into silver instead, and the snapshots it touches are counted anew.
+cannot do. So each stream merges its batches into a packed calendar of its own, which is a fraction
+of the silver table's size, and counts the snapshots that a batch touches anew.
 """
 
 from __future__ import annotations
@@ -10,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
-from quarterhouse.operators.slices import slice_of
+from quarterhouse.jobs.clean import merge_silver_listings
 from quarterhouse.operators.unions import union_drifting
-from quarterhouse.plans import gold, tables
-from quarterhouse.plans.silver import lineage
+from quarterhouse.plans import gold, silver, tables
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import occupancy
 from quarterhouse.session import run_together
@@ -24,14 +24,16 @@ from quarterhouse.streaming.batches import start_batches
 def start_occupancy_by_city(
     bronze_calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain the silver calendar and, from it, the occupancy of every snapshot."""
+    """Maintain the occupancy of every snapshot."""
+    spec = tables.LIVE_OCCUPANCY_BY_CITY
+    state = warehouse.stream_tables(spec.name)
 
     def recount(batch: DataFrame) -> None:
-        touched = merge_silver_calendar(warehouse, batch)
-        totals = occupancy.by_city(warehouse.read(tables.SILVER_CALENDAR).where(touched))
-        warehouse.table(tables.LIVE_OCCUPANCY_BY_CITY).replace_where(touched, totals)
+        touched = _merge_days(state, batch).rows
+        totals = occupancy.by_city(state.read(tables.PACKED_CALENDAR).where(touched))
+        warehouse.table(spec).replace_where(touched, totals)
 
-    return start_batches(bronze_calendar, warehouse, "occupancy_by_city", recount, interval)
+    return start_batches(bronze_calendar, warehouse, spec.name, recount, interval)
 
 
 def start_occupancy_by_neighbourhood(
@@ -41,32 +43,40 @@ def start_occupancy_by_neighbourhood(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Maintain both silver tables and the occupancy of every neighbourhood of a static dimension.
+    """Maintain the occupancy of every neighbourhood of a static dimension.
 
-    The two streams advance under one checkpoint. Days wait in silver until their listing arrives.
+    The two streams advance under one checkpoint. Days and listings each wait in a working table
+    for as long as the other side takes.
     """
+    spec = tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD
+    state = warehouse.stream_tables(spec.name)
     both = union_drifting(
         [
-            bronze_listings.select(F.struct("*").alias("listing")),
-            bronze_calendar.select(F.struct("*").alias("day")),
+            bronze_listings.withColumn("is_listing", F.lit(True)),
+            bronze_calendar.withColumn("is_listing", F.lit(False)),
         ]
     )
 
     def recount(batch: DataFrame) -> None:
-        listings = batch.where(F.isnotnull("listing")).select("listing.*")
-        days = batch.where(F.isnotnull("day")).select("day.*")
-        with_days, with_listings, _ = run_together(
+        with_days, with_listings = run_together(
             warehouse.spark,
-            lambda: merge_silver_calendar(warehouse, days),
-            lambda: slice_of(lineage(listings), tables.SNAPSHOT),
-            lambda: merge_silver_listings(warehouse, listings),
-        )
-        touched = with_days | with_listings
-        calendar = warehouse.read(tables.SILVER_CALENDAR).where(touched)
-        fact = gold.fact_listing_snapshot(
-            warehouse.read(tables.SILVER_LISTINGS).where(touched), neighbourhoods
+            lambda: _merge_days(state, batch.where(~F.col("is_listing"))),
+            lambda: merge_silver_listings(state, batch.where("is_listing")),
         )
+        touched = (with_days | with_listings).rows
+        calendar = state.read(tables.PACKED_CALENDAR).where(touched)
+        listings = state.read(tables.SILVER_LISTINGS).where(touched)
+        fact = gold.fact_listing_snapshot(listings, neighbourhoods)
         totals = occupancy.by_neighbourhood(calendar, fact, neighbourhoods)
-        warehouse.table(tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD).replace_where(touched, totals)
+        warehouse.table(spec).replace_where(touched, totals)
+
+    return start_batches(both, warehouse, spec.name, recount, interval)
+
 
-    return start_batches(both, warehouse, "occupancy_by_neighbourhood", recount, interval)
+def _merge_days(state: Warehouse, bronze: DataFrame) -> Snapshots:
+    table = state.table(tables.PACKED_CALENDAR)
+    touched = Snapshots.of(silver.lineage(bronze))
+    stored = table.read().where(touched.rows) if table.exists() else None
+    merged = silver.calendar_blocks(bronze, ["available"], settled=stored, clustered=True)
+    table.replace_partitions(merged, arranged=True)
+    return touched

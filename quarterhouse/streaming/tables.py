@@ -41,7 +41,7 @@ def start_listing_current(
     The listings that a batch touches are published on their own, and upserted into the dimension.
     """
     dimension = warehouse.table(DIM_LISTING_CURRENT)
-    current = gold.dim_listing_current(gold.latest_listings(silver.parse_listings(bronze)))
+    current = gold.dim_listing_current(silver.parse_listings(bronze))
 
     def publish(batch: DataFrame) -> None:
         changed = warehouse.store(LIVE_LISTING_CHANGES, batch)
@@ -60,7 +60,7 @@ def start_dim_host(
     """
 
     def repair(batch: DataFrame) -> None:
-        cities = merge_silver_listings(warehouse, batch)
+        cities = merge_silver_listings(warehouse, batch).city_rows
         listings = warehouse.read(SILVER_LISTINGS).where(cities)
         warehouse.table(DIM_HOST).replace_partitions(history.dim_host(listings))
 

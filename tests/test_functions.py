@@ -1,6 +1,6 @@
 """Column functions on hand-picked values. The broken texts are made up for the tests."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,23 +55,21 @@ def test_dates_are_real_and_hyphenated(check):
     spellings = ["2025-03-04", "2025-3-4", " 2025-03-04 ", "2025-03-04T23:59", "2025-03-04 junk"]
     partial = {"2025": date(2025, 1, 1), "2025-3": date(2025, 3, 1)}
     junk = unreadable("2025-02-29", "04/03/2025", "20250304", "25-03-04", "2025-03T1", "2025-03-")
-    years = unreadable("12025-03-04", "+2025-03-04", "0000-01-01")
+    years = unreadable("12025-03-04", "+2025-03-04", "0000-01-01", "+202-03-04", "2o25-03-04")
     check(parsing.parse_date, dict.fromkeys(spellings, day) | partial | junk | years)
 
 
-def test_instants_are_utc_unless_they_name_an_offset(check):
-    seconds = int(datetime(2025, 9, 21, 23, 30, tzinfo=UTC).timestamp())
+def test_times_are_utc_unless_they_name_an_offset(check):
+    time = datetime(2025, 9, 21, 23, 30)
+    precise = {"2025-09-21T23:30:00.250000": time.replace(microsecond=250_000)}
     spellings = [
-        "2025-09-21T23:30:00.250000",
         "2025-09-21T23:30",
         "2025-09-21T23:30:00Z",
         "2025-09-22T01:30:00+02:00",
         "2025-09-22T01:30+0200",
     ]
-    check(
-        lambda text: F.unix_seconds(parsing.parse_instant(text)),
-        dict.fromkeys(spellings, seconds) | unreadable("now", "2025-09-31T10:00:00", "10:00:00"),
-    )
+    junk = unreadable("now", "2025-09-31T10:00:00", "10:00:00")
+    check(parsing.parse_utc_time, dict.fromkeys(spellings, time) | precise | junk)
 
 
 def test_the_first_room_type_keyword_wins(check):

@@ -9,6 +9,7 @@ from quarterhouse.jobs.latest_state import merge_latest_state, read_latest_state
 from quarterhouse.plans import tables
 from quarterhouse.plans.history import late_snapshots
 from quarterhouse.plans.layers import Layers
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.session import materialize
 from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
 from tests.made_up import LATE_DELIVERY, listing, night, write_extracts
@@ -98,6 +99,24 @@ def test_a_refresh_reports_its_changes_and_spares_older_calendar_files(extracts,
     assert old_files < set(warehouse.read(tables.FACT_CALENDAR_AVAILABILITY).inputFiles())
 
 
+def test_a_refresh_reports_corrections_of_a_stored_snapshot(extracts, warehouse):
+    old = extracts([listing("1"), listing("2")], [night(id, "2025-03-01") for id in "12"])
+    late = {"_ingested_at": LATE_DELIVERY}
+    new = extracts(
+        [listing("1", price="$5", **late)],
+        [night(id, "2025-03-01", available="f", **late) for id in "23"],
+    )
+    clean.build_silver(warehouse, old.bronze_listings, old.bronze_calendar)
+    star.build_star(warehouse, old.bronze_neighbourhoods)
+
+    report = star.refresh_star(warehouse, new.bronze_listings, new.bronze_calendar)
+
+    assert rows_of(report.where("table_name LIKE 'fact%'")) == [
+        ("fact_calendar_availability", "alba", 2, 1, 1, 0, 3),
+        ("fact_listing_snapshot", "alba", 2, 0, 1, 0, 2),
+    ]
+
+
 def test_latest_state_ignores_the_order_and_repeats_of_merges(odd, odd_dir, warehouse):
     calendar = materialize(odd.silver_calendar)
     for quarter in ("2025-Q3", "2026-Q1", "2025-Q1", "2025-Q2", "2025-Q3"):
@@ -158,9 +177,17 @@ def test_a_snapshot_is_late_only_if_a_later_one_came_strictly_before_it(extracts
 def test_a_backfill_repairs_only_the_late_snapshots_city(fact, odd_dir, warehouse, history):
     is_late = (F.col("city") == "alba") & (F.col("quarter_label") == "2025-Q2")
     before = histories.rebuild(warehouse, history, fact.where(~is_late))
-    histories.backfill(warehouse, history, fact, fact.where(is_late))
+    histories.backfill(warehouse, history, fact, Snapshots.of(fact.where(is_late)))
 
     assert_stored_as_defined(warehouse, odd_dir, history.spec)
     rewritten = histories.rewritten_versions(before, warehouse.read(history.spec))
     kinds = rewritten.select("city", "change_type").distinct()
     assert rows_of(kinds) == [("alba", "ADDED"), ("alba", "REMOVED")]
+
+
+def test_a_backfill_leaves_unmerged_quarters_to_the_next_merge(fact, odd_dir, warehouse):
+    is_late = (F.col("city") == "alba") & (F.col("quarter_label") == "2025-Q1")
+    histories.rebuild(warehouse, HOSTS, fact.where(~is_late).where("quarter_label <= '2025-Q2'"))
+    histories.backfill(warehouse, HOSTS, fact, Snapshots.of(fact.where(is_late)))
+    histories.merge_new_quarters(warehouse, fact, [HOSTS])
+    assert_stored_as_defined(warehouse, odd_dir, tables.DIM_HOST)

@@ -8,7 +8,7 @@ import pytest
 from quarterhouse.jobs.ingest import add_files, ingest
 from quarterhouse.plans import tables
 from quarterhouse.quality.ingests import audited_files, bronze_snapshots
-from quarterhouse.sources import landing
+from quarterhouse.sources import csv_files, landing
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS
 from quarterhouse.sources.local import local_rows
 from tests.compare import rows_of
@@ -157,6 +157,21 @@ def test_a_second_ingest_grows_the_audit_but_not_bronze(folder, manifest, wareho
     assert abs(datetime.fromisoformat(f"{stamp}Z") - datetime.now(UTC)) < timedelta(minutes=10)
 
 
+def test_a_file_with_most_of_the_rows_is_written_by_several_tasks(
+    folder, manifest, warehouse, monkeypatch
+):
+    monkeypatch.setattr(csv_files, "LEAST_OVERSIZED_BYTES", 10_000)
+    nights = [night(str(id), "2025-03-01") for id in range(100_000)]
+    nights.append(night("small file", "2025-06-01", "2025-Q2"))
+    snapshots = land_all(folder, [listing("1"), listing("1", "2025-Q2")], nights)
+    ingest(warehouse, str(folder), manifest(*snapshots))
+
+    bronze = warehouse.read(tables.BRONZE_CALENDAR)
+    shown = ["listing_id", "date", "_source_quarter"]
+    assert rows_of(bronze.select(*shown)) == sorted(tuple(map(row.get, shown)) for row in nights)
+    assert sum("2025-Q1" in file for file in bronze.inputFiles()) > 1
+
+
 def test_attempts_at_one_load_are_audited_once(folder, manifest, warehouse):
     snapshots = manifest(*land_all(folder, [listing("1")]))
     ingest(warehouse, str(folder), snapshots, load_id="first")
@@ -170,7 +185,7 @@ def test_added_files_widen_bronze_and_never_double(folder, warehouse):
     first = land(folder, LISTINGS, "id,licence\n1,a\n", "alba", "2025-Q1")
     second = land(folder, LISTINGS, "Licence,id,_ingested_at\nb,2,c\n", "alba", "2025-Q2")
     for file in (first, second, second, first):
-        add_files(warehouse, str(folder), LISTINGS, [file])
+        add_files(warehouse, str(folder), LISTINGS, {file: (folder / file).stat().st_size})
     bronze = warehouse.read(tables.BRONZE_LISTINGS)
     extra = [name for name in bronze.columns if name not in tables.BRONZE_LISTINGS.columns]
     assert [name[:7] for name in extra] == ["licence", "Licence", "_ingest"]

@@ -1,6 +1,6 @@
 """The whole load, its restarts, the SQL views and the command line."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
@@ -10,10 +10,12 @@ from quarterhouse.jobs import serving
 from quarterhouse.jobs.load import TaskFailed, load_warehouse, table_status
 from quarterhouse.jobs.queries import serving_views
 from quarterhouse.jobs.task_log import TaskLog
+from quarterhouse.jobs.update import NotLoaded, update_warehouse
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.queries import layer_row_counts
 from quarterhouse.reports.queries import market_overview
+from quarterhouse.sources.landing import IncompleteLanding
 from quarterhouse.sources.local import local_rows
 from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
 from tests.made_up import FIRST_DELIVERY, land_all, listing, odd_extracts, write_extracts
@@ -34,6 +36,10 @@ class Delivery:
         manifest = local_rows(warehouse.spark, self.snapshots, MANIFEST)
         return load_warehouse(self.landing_dir, manifest, warehouse.path)
 
+    def update(self, warehouse: Warehouse) -> Warehouse:
+        manifest = local_rows(warehouse.spark, self.snapshots, MANIFEST)
+        return update_warehouse(self.landing_dir, manifest, warehouse.path)
+
 
 def deliver(folder: Path, *datasets: list[dict]) -> Delivery:
     def as_loaded(row: dict) -> dict:
@@ -125,6 +131,37 @@ def test_missing_files_fail_the_ingest_task(tmp_path, warehouse):
         Delivery(str(tmp_path / "nothing"), [("alba", "2025-Q1")], "").load(warehouse)
 
 
+def test_an_update_ends_where_a_full_load_does_even_after_a_stop(delivery, warehouse, stop_writes):
+    replace(delivery, snapshots=[("alba", "2025-Q1"), ("alba", "2025-Q3")]).load(warehouse)
+    old_files = set(warehouse.read(tables.FACT_CALENDAR_AVAILABILITY).inputFiles())
+
+    with stop_writes(warehouse.table(tables.DIM_HOST)):
+        delivery.update(warehouse)
+    delivery.update(warehouse)
+
+    assert_stored_as_defined(warehouse, delivery.data_dir, *GOLD)
+    assert old_files < set(warehouse.read(tables.FACT_CALENDAR_AVAILABILITY).inputFiles())
+    landed = Path(delivery.landing_dir)
+    files = sorted((str(file.relative_to(landed)),) for file in landed.rglob("*.csv*"))
+    assert rows_of(warehouse.read(tables.BRONZE_AUDIT).select("file_path")) == files
+
+
+def test_an_update_without_new_files_writes_nothing(loaded, delivery, tmp_path, caplog):
+    stored = sorted(Path(loaded.path).rglob("*"))
+    republished = deliver(tmp_path, [listing("1")])
+    replace(republished, snapshots=delivery.snapshots).update(loaded)
+    assert "listings/city=alba/quarter=2025-Q1/listings.csv.gz has changed" in caplog.text
+
+    with pytest.raises(IncompleteLanding, match="2030-Q1"):
+        replace(delivery, snapshots=[("alba", "2030-Q1")]).update(loaded)
+    assert sorted(Path(loaded.path).rglob("*")) == stored
+
+
+def test_an_update_needs_a_finished_load(delivery, warehouse):
+    with pytest.raises(NotLoaded):
+        delivery.update(warehouse)
+
+
 def test_command_line(spark, loaded, delivery, tmp_path, capsys):
     manifest = tmp_path / "manifest.csv"
     manifest.write_text("quarter_label,city\n2025-Q2,007\n2030-Q1,alba\n")
@@ -137,6 +174,9 @@ def test_command_line(spark, loaded, delivery, tmp_path, capsys):
     assert "MISSING" in run("check", delivery.landing_dir, manifest)
     partly = run("load", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
     assert "dim_listing" in partly
+    assert "/gold/dim_listing/table_version=1" in run("superseded", tmp_path / "w")
+    again = run("update", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
+    assert again == partly
     assert "|007 |" in run("sql", tmp_path / "w", "SELECT DISTINCT city FROM vw_dim_host")
     assert "Sunday" in run("build", "dim_date", delivery.data_dir, tmp_path / "dates")
     run("report", "listing_churn", loaded.path, "--output", tmp_path / "churn")

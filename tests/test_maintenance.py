@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarterhouse.jobs.maintenance import compact, compaction_report
@@ -55,6 +56,18 @@ def test_a_hot_value_is_spread_over_files_that_do_not_overlap(warehouse, scatter
     assert rows_of(report.select("overlapping_files", "changed_rows")) == [(0, 0)] * 2
 
 
+def test_only_the_chosen_partitions_are_rewritten(warehouse, scattered):
+    compact(warehouse, SPEC, partitions=F.col("city") == "small")
+    report = compaction_report(SPEC, scattered, warehouse.read(SPEC))
+    expected = [("large", 4, 0), ("small", 1, 0)]
+    assert rows_of(report.select("city", "files_after", "changed_rows")) == expected
+
+
+def test_part_of_a_partition_cannot_be_chosen(warehouse, scattered):
+    with pytest.raises(AnalysisException, match="lookup"):
+        compact(warehouse, SPEC, partitions=F.col("lookup") == 7)
+
+
 def test_a_stopped_compaction_leaves_the_old_files_in_use(warehouse, scattered, stop_writes):
     with stop_writes(warehouse.table(SPEC)):
         compact(warehouse, SPEC)

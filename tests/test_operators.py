@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from quarterhouse.operators.components import connected_components
-from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack
+from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack, unpack_spans
 from quarterhouse.operators.diff import keyed_diff, row_diff
 from quarterhouse.operators.quantiles import exact_quantiles
 from quarterhouse.operators.ranking import top_k_per_group
@@ -43,6 +43,15 @@ def test_greatest_row_survives_whole(spark):
     assert rows_of(survivors) == [("a", 1, 2), (None, 0, 1)]
 
 
+@pytest.mark.parametrize("needed", [[], ["day"], ["loaded"], ["value"], ["value", "day"]])
+@given(daily_rows)
+def test_fewer_columns_come_from_the_same_survivors(spark, needed, rows):
+    keyed = local_rows(spark, [(str(n % 20), *row[1:]) for n, row in enumerate(rows)], DAILY)
+    narrow = greatest_per_key(keyed, ["id"], ["loaded"], needed)
+    assert set(narrow.columns) == {"id", *needed}
+    assert_same(narrow, greatest_per_key(keyed, ["id"], ["loaded"]).select(*narrow.columns))
+
+
 def test_upsert_matches_null_keys(spark):
     stored = local_rows(spark, [("a", 1), ("b", 9), (None, 1)], KEYED)
     arrived = local_rows(spark, [("b", None), ("c", 2), (None, 2)], KEYED)
@@ -60,8 +69,22 @@ def test_packed_survivors_are_the_greatest_rows(spark, rows):
     ascending = sorted(rows, key=lambda row: (row[2], -math.inf if row[3] is None else row[3]))
     expected = {row[:2]: row for row in ascending}.values()
     days = local_rows(spark, rows, DAILY)
-    survivors = greatest_per_day(pack(days, "day"), ["id"], "day", ["loaded", "value"])
-    assert_same(survivors.select(*days.columns), local_rows(spark, expected, DAILY))
+    one, other = (pack(local_rows(spark, rows[half::2], DAILY), "day") for half in (0, 1))
+    rule = ["id"], ["loaded", "value"]
+    at_once = greatest_per_day(pack(days, "day"), *rule)
+    in_turn = greatest_per_day(other, *rule, settled=greatest_per_day(one, *rule), clustered=True)
+    for blocks in (at_once, in_turn):
+        assert_same(unpack(blocks, "day").select(*days.columns), local_rows(spark, expected, DAILY))
+
+
+def test_every_run_that_a_block_can_hold_is_one_span(spark):
+    first = date(1970, 1, 1)
+    runs = [(start, length) for start in range(64) for length in range(1, 65 - start)]
+    expected = [(id, first + timedelta(start), length) for id, (start, length) in enumerate(runs)]
+    expected += [(-1, first + timedelta(start), 2) for start in range(2, 64, 3)]
+    rows = [(id, day + timedelta(n)) for id, day, length in expected for n in range(length)]
+    blocks = pack(local_rows(spark, rows, "id int, day date"), "day")
+    assert rows_of(unpack_spans(blocks, "first_day", "days")) == sorted(expected)
 
 
 def test_top_k_keeps_ties_and_leaves_gaps(spark):
@@ -82,6 +105,7 @@ def test_a_slice_holds_combinations_and_not_their_cross_product(spark):
     some = local_rows(spark, [("a", 1), ("b", 2), (None, 1)], KEYED)
     assert_same(every.where(slice_of(some, some.columns)), some)
     assert every.where(~slice_of(some.limit(0), some.columns)).count() == 6
+    assert every.where(~slice_of(some.dropna(), some.columns)).count() == 4
 
 
 def test_diffs_treat_nulls_as_values(spark):

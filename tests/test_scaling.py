@@ -59,6 +59,16 @@ def test_a_report_on_bronze_reads_and_parses_only_what_it_needs(spark, odd_dir):
     assert "ReadSchema: struct<price:string,_source_city:string,_source_quarter:string>" in plan
 
 
+def test_deduplication_reads_no_column_that_cannot_change_the_answer(spark, odd_dir):
+    assert "nights" not in plan_of(reports.occupancy_rate_by_city(spark, odd_dir))
+    assert not re.search("room_type|price", plan_of(reports.lost_superhost(spark, odd_dir)))
+
+
+def test_a_slice_reaches_the_scan_of_an_unpartitioned_file(odd):
+    one_city = slice_of(odd.parsed_calendar.where("city = '007'"), tables.SNAPSHOT)
+    assert "EqualTo(_source_city,007)" in plan_of(odd.silver_calendar.where(one_city))
+
+
 def test_a_filter_on_the_snapshot_passes_through_deduplication(odd):
     plan = plan_of(odd.silver_calendar.where("quarter_label = '2025-Q1'"))
     assert "EqualTo(_source_quarter,2025-Q1)" in plan

@@ -94,6 +94,28 @@ def test_shuffled_repeated_and_interrupted_batches(
         assert_same(warehouse.read(spec), feed.expected(name))
 
 
+def test_all_streams_share_one_warehouse(feed, odd, warehouse):
+    for dataset, rows in ODD_ROWS.items():
+        feed.deliver(dataset, rows)
+    listings, calendar = feed.stream(LISTINGS), feed.stream(CALENDAR)
+    streams = [
+        start_silver_calendar(calendar, warehouse),
+        start_occupancy_by_city(calendar, warehouse),
+        start_dim_host(listings, warehouse),
+        start_occupancy_by_neighbourhood(listings, calendar, odd.dim_neighbourhood, warehouse),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+
+    for spec, name in {
+        tables.SILVER_CALENDAR: "silver_calendar",
+        tables.LIVE_OCCUPANCY_BY_CITY: "occupancy_rate_by_city",
+        tables.DIM_HOST: "dim_host",
+        tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD: "occupancy_rate_by_neighbourhood",
+    }.items():
+        assert_same(warehouse.read(spec), feed.expected(name))
+
+
 def test_a_correction_removes_the_former_hosts_version(feed, warehouse):
     corrected = listing("1", host_id="right", _ingested_at=LATE_DELIVERY)
     for row in (listing("1", host_id="wrong"), listing("2", _source_city="bora"), corrected):

@@ -94,7 +94,7 @@ def test_superseded_folders_hold_all_dead_files_and_no_live_one(table, frame, st
         table.append(frame(("c", 9)))
     table.replace_partitions(frame(("b", 3)))
 
-    dead = {file for each in table.superseded_folders() for file in Path(each).glob("*.parquet")}
+    dead = {file for each in table.superseded_folders() for file in Path(each).rglob("*.parquet")}
     others = {file.name for file in set(Path(table.path).rglob("*.parquet")) - dead}
     assert len(dead) == 2
     assert others == {Path(file).name for file in table.read().inputFiles()}
