@@ -19,7 +19,7 @@ from quarterhouse.models.features import (
     log_reviews,
     with_missing_flags,
 )
-from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.joins import join_few_totals
 from quarterhouse.plans.tables import LISTING_SNAPSHOT, SNAPSHOT
 from quarterhouse.reports.bookings import night_bitmaps
 from quarterhouse.reports.occupancy import day_sums, with_rate
@@ -65,7 +65,7 @@ def occupancy_examples(summaries: DataFrame, listings: DataFrame) -> DataFrame:
     )
     city_rate = _past_mean(F.col("booked_days"), _earlier_snapshots("city")).alias("city_rate")
     cities = summaries.groupBy(*SNAPSHOT).agg(*day_sums()).select(*SNAPSHOT, city_rate)
-    rows = join_totals(rows.join(listings, list(LISTING_SNAPSHOT), "left"), cities, SNAPSHOT)
+    rows = join_few_totals(rows.join(listings, list(LISTING_SNAPSHOT), "left"), cities, SNAPSHOT)
 
     trust = F.col("past_days") / (F.col("past_days") + HALF_TRUST_DAYS)
     demand = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
 from quarterhouse.models.features import feature_vector, log_reviews
-from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.joins import join_few_totals
 from quarterhouse.plans.tables import LISTING_SNAPSHOT
 from quarterhouse.session import in_parallel, materialize
 
@@ -34,7 +34,7 @@ def segment_listings(latest: DataFrame, segments: int = 8, starts: int = 3) -> D
     )
     described = materialize(described.where(present(*described.columns)))
     city_means = described.groupBy("city").agg(F.avg("log_price").alias("city_mean"))
-    rows = join_totals(described, city_means, ["city"]).withColumn(
+    rows = join_few_totals(described, city_means, ["city"]).withColumn(
         "relative_price", F.col("log_price") - F.col("city_mean")
     )
     features = _standardized(rows)

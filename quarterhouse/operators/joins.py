@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.session import materialize
+
 
 def join_totals(
     rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner"
@@ -21,3 +23,12 @@ def join_totals(
     keyed_totals = totals.withColumn("whole_key", whole_key).drop(*key)
     joined = rows.withColumn("whole_key", whole_key).join(keyed_totals, "whole_key", how)
     return joined.drop("whole_key")
+
+
+def join_few_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`join_totals` for totals that are expected to be small, such as one row per snapshot.
+
+    They are written first, so Spark checks their true size before it plans the join. If they fit a
+    broadcast, `rows` are not shuffled at all.
+    """
+    return join_totals(rows, materialize(totals), key)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
-from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.joins import join_few_totals
 
 # The sketch misses a rank by at most the group's size divided by this.
 SKETCH_ACCURACY = 10_000
@@ -42,7 +42,7 @@ def exact_quantiles(
         .otherwise(F.col("value"))
     )
     counts = (
-        join_totals(values, brackets, by)
+        join_few_totals(values, brackets, by)
         .select(*by, "value", F.inline("brackets"))
         .groupBy(*by, "fraction", clamped.alias("value"))
         .count()

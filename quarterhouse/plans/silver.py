@@ -68,6 +68,12 @@ def parse_listings(bronze: DataFrame) -> DataFrame:
     return bronze.select(*_listing_columns())
 
 
+def listing_texts(bronze: DataFrame) -> DataFrame:
+    """`bronze` with only the columns that `parse_listings` reads, so without the long texts."""
+    copied = ["id", "host_id", "neighbourhood_cleansed", "room_type", "bathrooms_text"]
+    return bronze.select(*copied, *LISTING_PARSERS, *SOURCE_SNAPSHOT, "_ingested_at")
+
+
 def dedupe_listings(parsed: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
     """One row per listing and snapshot: the latest delivered, then the one with greatest values."""
     return greatest_per_key(parsed, SILVER_LISTINGS.key, ["_ingested_at"], needed)
@@ -102,13 +108,18 @@ def calendar_blocks(
     The delivered rows compete with the `settled` blocks of earlier deliveries. A `clustered` result
     is laid out for writing by snapshot. Values are parsed after packing, so once for each block.
     """
-    order = deciding(CALENDAR_PRECEDENCE, {"available", *needed})
+    order = _precedence(needed)
     delivered = _typed(pack(_dated_calendar(bronze, order), "date"))
     listing = (*SNAPSHOT, "listing_id") if clustered else LISTING_SNAPSHOT
     survivors = greatest_per_day(delivered, listing, order, settled=settled, clustered=clustered)
     return _flagged(survivors)
 
 
+def calendar_texts(bronze: DataFrame, needed: Collection[str] = CALENDAR_PRECEDENCE) -> DataFrame:
+    """`bronze` with only the columns that `calendar_blocks` reads for the `needed` values."""
+    return bronze.select("listing_id", "date", *SOURCE_SNAPSHOT, *_precedence(needed))
+
+
 def calendar_keys(bronze: DataFrame) -> DataFrame:
     """The keys of the silver calendar, packed. Which row survives does not matter for those."""
     return pack(_dated_calendar(bronze, []), "date")
@@ -149,6 +160,10 @@ def _night_value(name: str) -> Column:
     return NIGHT_PARSERS[name](F.col(name))
 
 
+def _precedence(needed: Collection[str]) -> list[str]:
+    return deciding(CALENDAR_PRECEDENCE, {"available", *needed})
+
+
 def _dated_calendar(bronze: DataFrame, texts: Collection[str]) -> DataFrame:
     return bronze.select(*_calendar_key(), *texts)
 

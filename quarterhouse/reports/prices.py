@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import mean_if, ratio, total_if
-from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.joins import join_few_totals
 from quarterhouse.operators.quantiles import exact_quantiles
 from quarterhouse.plans.history import LISTING, with_adjacent_quarters
 from quarterhouse.plans.tables import SNAPSHOT
@@ -48,7 +48,7 @@ def price_outliers(listings: DataFrame, fence: float = 1.5) -> DataFrame:
     reach = (upper - lower) * fence
     direction = F.when(price < lower - reach, "LOW").when(price > upper + reach, "HIGH")
     return (
-        join_totals(priced, quartiles, PEER_GROUP)
+        join_few_totals(priced, quartiles, PEER_GROUP)
         .where(direction.isNotNull())
         .select(
             *priced.columns,

@@ -34,12 +34,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Listings never expire from streaming state, so that state belongs on disk and not on the heap.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
+# A row group is the least that a task can read or skip. Cut by bytes, it would be a whole file.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
 MAX_THREADS = 16
 
@@ -52,7 +48,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_settings(spark, WORKLOAD_SETTINGS | STATE_STORE)
+    fill_settings(spark, WORKLOAD_SETTINGS)
     return spark
 
 
@@ -84,7 +80,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    arranged.write.parquet(path, partitionBy=partition_by)
+    arranged.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

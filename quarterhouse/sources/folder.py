@@ -28,16 +28,13 @@ class Folder:
         return self._fs.exists(self._resolve(name))
 
     def sizes(self, pattern: str) -> dict[str, int]:
-        """Size in bytes of everything that matches the glob `pattern`, empty files included."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return {
-            "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
-            for status in found or ()
-        }
+        """Size in bytes of every file that matches the glob `pattern`, empty ones included."""
+        matches = self._matches(pattern).items()
+        return {name: status.getLen() for name, status in matches if status.isFile()}
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(self.sizes(pattern))
+        """The files and folders that match `pattern`."""
+        return sorted(self._matches(pattern))
 
     def first_line(self, name: str) -> str | None:
         """The first non-blank line of a UTF-8 file, decompressed as its extension says."""
@@ -67,5 +64,13 @@ class Folder:
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
+    def _matches(self, pattern: str) -> dict:
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        return {
+            "/".join(status.getPath().toString().split("/")[-depth:]): status
+            for status in found or ()
+        }
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from quarterhouse.functions.flags import holds
 from quarterhouse.operators.slices import slice_of
 from quarterhouse.operators.unions import union_drifting
+from quarterhouse.session import PARQUET_OPTIONS
 from quarterhouse.sources.folder import Folder, escape_glob
 from quarterhouse.sources.local import local_rows
 
@@ -163,7 +164,7 @@ class Table:
     def _write(self, rows: DataFrame, arranged: bool) -> str:
         number = max(map(_version_number, self._versions()), default=0) + 1
         version = f"{VERSION_PREFIX}{number}"
-        writer = (rows if arranged else self.arrange(rows)).write
+        writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
         writer.parquet(f"{self.path}/{version}", partitionBy=list(self.partition_by) or None)
         return version
 

@@ -37,7 +37,8 @@ def start_batches(
     """Call `apply` with the rows of each batch.
 
     With an `interval` such as "10 minutes" the stream keeps running. Without one it takes in what
-    has arrived since it last ran, and ends.
+    has arrived since it last ran, and ends. Spark prunes no column on behalf of `apply`, and reads
+    a batch anew each time it is used, so select what is needed beforehand.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

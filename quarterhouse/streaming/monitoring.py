@@ -8,33 +8,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.functions.parsing import parse_utc_time
 from quarterhouse.plans.silver import parse_calendar
-from quarterhouse.plans.tables import LIVE_INGEST_QUALITY
+from quarterhouse.plans.tables import LIVE_INGEST_QUALITY, SNAPSHOT
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
 from quarterhouse.streaming.batches import start_batches
 
 
-def ingest_quality_windows(bronze_calendar: DataFrame) -> DataFrame:
-    """Fault counts per city and UTC day of ingest; the day is null if the time is unreadable."""
-    utc_day = parse_utc_time(F.col("_ingested_at")).cast("date")
-    return (
-        parse_calendar(bronze_calendar)
-        .groupBy(utc_day.alias("window_date"), "city")
-        .agg(
-            F.count("*").alias("total_rows"),
-            *(F.count_if(fault).alias(name) for name, fault in calendar_checks().items()),
-            F.min("quarter_label").alias("oldest_quarter"),
-        )
-    )
-
-
 def start_ingest_quality(
     bronze_calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish all windows after every batch. The state is one small row per city and day."""
-    windows = ingest_quality_windows(bronze_calendar)
+    """Publish the fault counts of every city and UTC day of ingest after each batch.
 
-    def publish(counts: DataFrame) -> None:
-        warehouse.table(LIVE_INGEST_QUALITY).replace(counts.where(F.isnotnull("window_date")))
+    The state is one small row per snapshot and day. Keeping quarters apart until the counts are
+    published lets Spark aggregate by hash, where the least of a text would make it sort every row.
+    """
+    faults = {name: F.count_if(fault) for name, fault in calendar_checks().items()}
+    counts = {"total_rows": F.count("*"), **faults}
+    utc_day = parse_utc_time(F.col("_ingested_at")).cast("date")
+    snapshot_days = (
+        parse_calendar(bronze_calendar)
+        .groupBy(utc_day.alias("window_date"), *SNAPSHOT)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+
+    def publish(state: DataFrame) -> None:
+        windows = (
+            state.where(F.isnotnull("window_date"))
+            .groupBy(*LIVE_INGEST_QUALITY.key)
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                F.min("quarter_label").alias("oldest_quarter"),
+            )
+        )
+        warehouse.table(LIVE_INGEST_QUALITY).replace(windows)
 
-    return start_batches(windows, warehouse, "ingest_quality", publish, interval, "complete")
+    return start_batches(snapshot_days, warehouse, "ingest_quality", publish, interval, "complete")

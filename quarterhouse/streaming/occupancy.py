@@ -17,9 +17,11 @@ from quarterhouse.plans import gold, silver, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import occupancy
-from quarterhouse.session import run_together
+from quarterhouse.session import materialize, run_together
 from quarterhouse.streaming.batches import start_batches
 
+COUNTED = ("available",)
+
 
 def start_occupancy_by_city(
     bronze_calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -33,7 +35,8 @@ def start_occupancy_by_city(
         totals = occupancy.by_city(state.read(tables.PACKED_CALENDAR).where(touched))
         warehouse.table(spec).replace_where(touched, totals)
 
-    return start_batches(bronze_calendar, warehouse, spec.name, recount, interval)
+    days = silver.calendar_texts(bronze_calendar, COUNTED)
+    return start_batches(days, warehouse, spec.name, recount, interval)
 
 
 def start_occupancy_by_neighbourhood(
@@ -52,8 +55,8 @@ def start_occupancy_by_neighbourhood(
     state = warehouse.stream_tables(spec.name)
     both = union_drifting(
         [
-            bronze_listings.withColumn("is_listing", F.lit(True)),
-            bronze_calendar.withColumn("is_listing", F.lit(False)),
+            silver.listing_texts(bronze_listings).withColumn("is_listing", F.lit(True)),
+            silver.calendar_texts(bronze_calendar, COUNTED).withColumn("is_listing", F.lit(False)),
         ]
     )
 
@@ -61,7 +64,7 @@ def start_occupancy_by_neighbourhood(
         with_days, with_listings = run_together(
             warehouse.spark,
             lambda: _merge_days(state, batch.where(~F.col("is_listing"))),
-            lambda: merge_silver_listings(state, batch.where("is_listing")),
+            lambda: merge_silver_listings(state, materialize(batch.where("is_listing"))),
         )
         touched = (with_days | with_listings).rows
         calendar = state.read(tables.PACKED_CALENDAR).where(touched)
@@ -77,6 +80,6 @@ def _merge_days(state: Warehouse, bronze: DataFrame) -> Snapshots:
     table = state.table(tables.PACKED_CALENDAR)
     touched = Snapshots.of(silver.lineage(bronze))
     stored = table.read().where(touched.rows) if table.exists() else None
-    merged = silver.calendar_blocks(bronze, ["available"], settled=stored, clustered=True)
+    merged = silver.calendar_blocks(bronze, COUNTED, settled=stored, clustered=True)
     table.replace_partitions(merged, arranged=True)
     return touched

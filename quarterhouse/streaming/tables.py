@@ -15,8 +15,16 @@ from quarterhouse.plans.tables import (
     SILVER_LISTINGS,
 )
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.session import fill_settings
 from quarterhouse.streaming.batches import start_batches
 
+# Listings never expire from streaming state, so that state belongs on disk and not on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def start_silver_calendar(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -30,7 +38,8 @@ def start_silver_calendar(
     def merge(batch: DataFrame) -> None:
         merge_silver_calendar(warehouse, batch)
 
-    return start_batches(bronze, warehouse, "silver_calendar", merge, interval)
+    texts = silver.calendar_texts(bronze)
+    return start_batches(texts, warehouse, "silver_calendar", merge, interval)
 
 
 def start_listing_current(
@@ -40,6 +49,7 @@ def start_listing_current(
 
     The listings that a batch touches are published on their own, and upserted into the dimension.
     """
+    fill_settings(warehouse.spark, STATE_STORE)
     dimension = warehouse.table(DIM_LISTING_CURRENT)
     current = gold.dim_listing_current(silver.parse_listings(bronze))
 
@@ -64,4 +74,4 @@ def start_dim_host(
         listings = warehouse.read(SILVER_LISTINGS).where(cities)
         warehouse.table(DIM_HOST).replace_partitions(history.dim_host(listings))
 
-    return start_batches(bronze, warehouse, "dim_host", repair, interval)
+    return start_batches(silver.listing_texts(bronze), warehouse, "dim_host", repair, interval)
