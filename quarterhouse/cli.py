@@ -9,15 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.diagnostics import coverage, merges, storage, values
+from quarterhouse.diagnostics import coverage, merges, values
 from quarterhouse.jobs import load, maintenance, serving, update
 from quarterhouse.jobs import queries as jobs
 from quarterhouse.models import queries as models
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality import queries as quality
+from quarterhouse.quality.ingests import bronze_snapshots
 from quarterhouse.reports import queries as reports
 from quarterhouse.session import build_session
 from quarterhouse.sources import landing
+from quarterhouse.streaming.feeds import FEEDS
+from quarterhouse.streaming.landing import start_bronze
 
 
 def public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
@@ -29,16 +32,17 @@ def public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-REPORTS = public_functions(reports, quality, models, values, coverage, merges, storage)
+REPORTS = public_functions(reports, quality, models, values, coverage, merges)
 JOBS = public_functions(jobs)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for command, functions in {"build": JOBS, "report": REPORTS}.items():
+        streams = {name: feed.starter for name, feed in FEEDS.items()}
+        for command, functions in {"build": JOBS, "report": REPORTS, "stream": streams}.items():
             for name, function in functions.items():
-                print(f"{command} {name}: {inspect.getdoc(function)}")
+                print(f"{command} {name}: {inspect.getdoc(function).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -63,6 +67,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load.table_status(job(options.landing_dir, manifest, options.warehouse_dir))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    manifest = _read_manifest(spark, options.manifest)
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    start_bronze(options.landing_dir, manifest, warehouse, options.every).awaitTermination()
+    return bronze_snapshots(warehouse)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    feed, warehouse = FEEDS[options.name], Warehouse(spark, options.warehouse_dir)
+    feed.start(options.incoming_dir, warehouse, options.every).awaitTermination()
+    return warehouse.read_or_empty(feed.maintains)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.superseded_folders(Warehouse(spark, options.warehouse_dir))
 
@@ -93,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="quarterhouse")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job and report")
+    commands.add_parser("list", help="name and describe every job, report and stream")
 
     def add(name: str, run: Callable, summary: str, *paths: str, names: Sequence[str] = ()):
         command = commands.add_parser(name, parents=[common], help=summary)
@@ -116,4 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, "run one job on bronze data", "data_dir", "warehouse_dir", names=[*JOBS])
     add("report", _report, "run a report, check or model", "data_dir", names=[*REPORTS])
     add("sql", _sql, "query a warehouse's views", "warehouse_dir", "statement")
+    kept = ("incoming_dir", "warehouse_dir")
+    for command in (
+        add("watch", _watch, "add files to bronze as they land", *landed, "warehouse_dir"),
+        add("stream", _stream, "keep a table current as rows arrive", *kept, names=[*FEEDS]),
+    ):
+        command.add_argument("--every", help='keep running at an interval such as "10 minutes"')
     return parser

@@ -39,14 +39,12 @@ def merge_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
     """Merge more delivered rows into silver listings, and return the snapshots they belong to.
 
     Stored and new rows compete by the rule that deduplicates a full build. The table therefore
-    ends up the same however the rows are split, ordered or repeated. Only their cities are
-    rewritten, and within those only their snapshots are deduplicated again.
+    ends up the same however the rows are split, ordered or repeated.
     """
     touched = Snapshots.of(silver.lineage(bronze))
-    stored = warehouse.read_or_empty(SILVER_LISTINGS).where(touched.city_rows)
-    rivals = stored.where(touched.rows).unionByName(silver.parse_listings(bronze))
-    merged = silver.dedupe_listings(rivals).unionByName(stored.where(~touched.rows))
-    warehouse.table(SILVER_LISTINGS).replace_partitions(merged)
+    stored = warehouse.read_or_empty(SILVER_LISTINGS).where(touched.rows)
+    merged = silver.dedupe_listings(stored.unionByName(silver.parse_listings(bronze)))
+    warehouse.store_snapshots(SILVER_LISTINGS, touched, merged)
     return touched
 
 

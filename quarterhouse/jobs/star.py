@@ -54,8 +54,8 @@ def refresh_star(
 ) -> DataFrame:
     """Take new snapshots or late corrections into silver and gold, and report what changed.
 
-    Only the snapshots of the calendar fact, and the cities of the other tables, that the rows
-    belong to are rewritten. Repeating a refresh changes nothing, and completes one that stopped.
+    At most the rows' own snapshots of the calendar fact, and their cities of the other tables, are
+    rewritten. Repeating a refresh changes nothing, and completes one that stopped.
     """
     before = {spec: warehouse.read(spec) for spec in tables.STAR}
     listings, calendars = run_together(
@@ -88,16 +88,14 @@ def _refresh_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
     touched = merge_silver_listings(warehouse, bronze)
     listings = warehouse.read(tables.SILVER_LISTINGS).where(touched.city_rows)
     neighbourhoods = warehouse.read(tables.DIM_NEIGHBOURHOOD)
-    fact = warehouse.table(tables.FACT_LISTING_SNAPSHOT)
-    added = gold.fact_listing_snapshot(listings.where(touched.rows), neighbourhoods)
-    fact_rows = fact.read().where(touched.city_rows & ~touched.rows).unionByName(added)
+    fact = gold.fact_listing_snapshot(listings.where(touched.rows), neighbourhoods)
 
     # When a listing changes hands, its former host falls back on older rows that only silver has.
     listing_table = warehouse.table(tables.DIM_LISTING_CURRENT)
     host_table = warehouse.table(tables.DIM_HOST_CURRENT)
     run_together(
         warehouse.spark,
-        lambda: fact.replace_partitions(fact_rows, arranged=True),
+        lambda: warehouse.store_snapshots(tables.FACT_LISTING_SNAPSHOT, touched, fact),
         lambda: listing_table.replace_partitions(gold.dim_listing_current(listings)),
         lambda: host_table.replace_partitions(gold.dim_host_current(listings)),
     )

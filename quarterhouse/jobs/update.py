@@ -29,9 +29,9 @@ class NotLoaded(RuntimeError):
 def update_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) -> Warehouse:
     """Add the manifest's files that the audit does not list yet, and register the views.
 
-    The tables end up as after a full load, but no older calendar is read or written, and neither
-    are the listings of other cities. The files are audited last and every step before that can be
-    repeated, so an update that stopped is completed by running it again.
+    The tables end up as after a full load, but no older calendar is read or written. The files are
+    audited last and every step before that can be repeated, so an update that stopped is completed
+    by running it again.
     """
     warehouse = Warehouse(manifest.sparkSession, warehouse_dir)
     if not load.is_loaded(warehouse):

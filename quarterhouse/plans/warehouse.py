@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import ALL, TableSpec
 from quarterhouse.session import WORKLOAD_SETTINGS, fill_settings, scratch_folder
 from quarterhouse.sources.folder import Folder
@@ -46,6 +47,18 @@ class Warehouse:
         table.replace(spec.conform(rows), arranged=arranged)
         return table.read()
 
+    def store_snapshots(self, spec: TableSpec, snapshots: Snapshots, rows: DataFrame) -> None:
+        """Put `rows` in the place of their `snapshots`, in a table that is partitioned by city.
+
+        If all are new they are appended. Otherwise their cities have to be rewritten.
+        """
+        table, stored = self.table(spec), self.read_if_stored(spec)
+        if stored is None or not Snapshots.of(stored.where(snapshots.rows)).pairs:
+            table.append(rows)
+        else:
+            other_quarters = stored.where(snapshots.city_rows & ~snapshots.rows)
+            table.replace_partitions(rows.unionByName(other_quarters))
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that this progress describes."""
         return f"{self.path}/streams/{stream}/checkpoint"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total, total_if
-from quarterhouse.operators.day_blocks import BLOCK, days_per_row, is_packed
+from quarterhouse.operators.day_blocks import BLOCK, days_per_row
 from quarterhouse.operators.scd2 import START, join_as_of
 from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans.history import HOST, host_snapshots
@@ -50,7 +50,7 @@ def star_integrity_report(listing_fact: DataFrame, calendar_fact: DataFrame) ->
     """Per snapshot, the fact rows that an inner join within the star would silently drop."""
     listings = listing_fact.withColumn("is_listed", F.lit(True))
     days = days_per_row(calendar_fact)
-    undated = F.isnull(BLOCK if is_packed(calendar_fact) else "date_key")
+    undated = F.isnull(next(c for c in ("date_key", "date", BLOCK) if c in calendar_fact.columns))
     calendars = calendar_fact.groupBy(*LISTING_SNAPSHOT).agg(
         F.sum(days).alias("days"), total_if(undated, days).alias("undated_days")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
+from quarterhouse.operators.slices import slice_of
 from quarterhouse.operators.survivors import upsert
 from quarterhouse.plans import gold, history, silver
 from quarterhouse.plans.tables import (
@@ -50,12 +51,13 @@ def start_listing_current(
     The listings that a batch touches are published on their own, and upserted into the dimension.
     """
     fill_settings(warehouse.spark, STATE_STORE)
-    dimension = warehouse.table(DIM_LISTING_CURRENT)
     current = gold.dim_listing_current(silver.parse_listings(bronze))
 
     def publish(batch: DataFrame) -> None:
         changed = warehouse.store(LIVE_LISTING_CHANGES, batch)
-        dimension.merge(changed, lambda old, new: upsert(old, new, DIM_LISTING_CURRENT.key))
+        stored = warehouse.read_or_empty(DIM_LISTING_CURRENT).where(slice_of(changed, ["city"]))
+        merged = upsert(stored, changed, DIM_LISTING_CURRENT.key)
+        warehouse.table(DIM_LISTING_CURRENT).replace_partitions(merged)
 
     return start_batches(current, warehouse, "listing_current", publish, interval)
 

@@ -77,7 +77,7 @@ def test_a_refreshed_star_equals_a_rebuilt_one_even_after_a_stop(
     assert again.where("rows_inserted + rows_updated + rows_deleted > 0").isEmpty()
 
 
-def test_a_refresh_reports_its_changes_and_spares_older_calendar_files(extracts, warehouse):
+def test_a_refresh_reports_its_changes_and_spares_older_fact_files(extracts, warehouse):
     old = extracts([listing("1", host_id="seller"), listing("2")], [night("1", "2025-03-01")])
     new = extracts(
         [listing("1", "2025-Q2", host_id="buyer"), listing("3", "2025-Q2")],
@@ -85,7 +85,8 @@ def test_a_refresh_reports_its_changes_and_spares_older_calendar_files(extracts,
     )
     clean.build_silver(warehouse, old.bronze_listings, old.bronze_calendar)
     star.build_star(warehouse, old.bronze_neighbourhoods)
-    old_files = set(warehouse.read(tables.FACT_CALENDAR_AVAILABILITY).inputFiles())
+    facts = tables.FACT_CALENDAR_AVAILABILITY, tables.FACT_LISTING_SNAPSHOT
+    old_files = {spec: set(warehouse.read(spec).inputFiles()) for spec in facts}
 
     report = star.refresh_star(warehouse, new.bronze_listings, new.bronze_calendar)
 
@@ -96,7 +97,8 @@ def test_a_refresh_reports_its_changes_and_spares_older_calendar_files(extracts,
         ("fact_calendar_availability", "alba", 1, 1, 0, 0, 2),
         ("fact_listing_snapshot", "alba", 2, 2, 0, 0, 4),
     ]
-    assert old_files < set(warehouse.read(tables.FACT_CALENDAR_AVAILABILITY).inputFiles())
+    for spec in facts:
+        assert old_files[spec] < set(warehouse.read(spec).inputFiles())
 
 
 def test_a_refresh_reports_corrections_of_a_stored_snapshot(extracts, warehouse):

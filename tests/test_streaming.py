@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from quarterhouse.cli import main
 from quarterhouse.plans import tables
 from quarterhouse.sources.landing import CALENDAR, LISTINGS
 from quarterhouse.sources.local import local_rows
 from quarterhouse.streaming.batches import read_deliveries
+from quarterhouse.streaming.feeds import FEEDS
 from quarterhouse.streaming.landing import start_bronze
 from quarterhouse.streaming.monitoring import start_ingest_quality
 from quarterhouse.streaming.occupancy import (
@@ -97,20 +99,15 @@ def test_shuffled_repeated_and_interrupted_batches(
 def test_all_streams_share_one_warehouse(feed, odd, warehouse):
     for dataset, rows in ODD_ROWS.items():
         feed.deliver(dataset, rows)
-    listings, calendar = feed.stream(LISTINGS), feed.stream(CALENDAR)
-    streams = [
-        start_silver_calendar(calendar, warehouse),
-        start_occupancy_by_city(calendar, warehouse),
-        start_dim_host(listings, warehouse),
-        start_occupancy_by_neighbourhood(listings, calendar, odd.dim_neighbourhood, warehouse),
-    ]
-    for stream in streams:
+    warehouse.store(tables.DIM_NEIGHBOURHOOD, odd.dim_neighbourhood)
+    for stream in [each.start(str(feed.folder), warehouse) for each in FEEDS.values()]:
         stream.awaitTermination()
 
     for spec, name in {
         tables.SILVER_CALENDAR: "silver_calendar",
         tables.LIVE_OCCUPANCY_BY_CITY: "occupancy_rate_by_city",
         tables.DIM_HOST: "dim_host",
+        tables.DIM_LISTING_CURRENT: "dim_listing_current",
         tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD: "occupancy_rate_by_neighbourhood",
     }.items():
         assert_same(warehouse.read(spec), feed.expected(name))
@@ -203,3 +200,15 @@ def test_each_expected_file_is_loaded_once(spark, tmp_path, warehouse, stop_writ
     assert rows_of(listings.select("id", "price", "licence")) == expected
     assert rows_of(listings.select("id", "_ingested_at"))[:2] == first_stamps
     assert rows_of(warehouse.read(tables.BRONZE_CALENDAR).select("listing_id")) == [("2",)]
+
+
+def test_streams_from_the_command_line(feed, warehouse, tmp_path, capsys):
+    feed.deliver(CALENDAR, [night("1", "n/a")])
+    main(["stream", "ingest_quality", str(feed.folder), warehouse.path])
+    assert "2025-01-05" in capsys.readouterr().out
+
+    manifest = tmp_path / "manifest.csv"
+    manifest.write_text("city,quarter_label\nalba,2025-Q1\n")
+    land(tmp_path / "landing", LISTINGS, "id,price\n1,$5\n", "alba", "2025-Q1")
+    main(["watch", str(tmp_path / "landing"), str(manifest), warehouse.path])
+    assert "|listings|alba|2025-Q1" in capsys.readouterr().out
