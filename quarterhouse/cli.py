@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     landed = ("landing_dir", "manifest")
     check = add("check", _check, "hold a landing folder against a manifest", *landed)
     check.add_argument("--headers", action="store_true", help="check columns instead of presence")
-    loads = {"load": "run or resume the whole load", "update": "add the snapshots not yet loaded"}
+    loads = {"load": "run or resume the whole load", "update": "load new and republished files"}
     for name, summary in loads.items():
         add(name, _load, summary, *landed, "warehouse_dir").add_argument(
             "--complete-cities-only", action="store_true", help="leave out cities that lack a file"

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 
 from quarterhouse.operators.day_blocks import pack
 from quarterhouse.operators.diff import keyed_diff
+from quarterhouse.operators.slices import among
 from quarterhouse.plans import silver
 from quarterhouse.plans.snapshots import Snapshots
-from quarterhouse.plans.tables import SILVER_CALENDAR, SILVER_LISTINGS
+from quarterhouse.plans.tables import (
+    BRONZE_CALENDAR,
+    BRONZE_LISTINGS,
+    SILVER_CALENDAR,
+    SILVER_LISTINGS,
+    SOURCE_SNAPSHOT,
+    TableSpec,
+)
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import run_together
 
@@ -58,6 +66,24 @@ def merge_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
     return touched
 
 
+def rebuild_silver_snapshots(
+    warehouse: Warehouse, listings: Snapshots, calendars: Snapshots
+) -> None:
+    """Derive these snapshots of each table afresh from stored bronze; rows it lacks now go."""
+
+    def bronze(spec: TableSpec, snapshots: Snapshots) -> DataFrame:
+        return warehouse.read(spec).where(among(SOURCE_SNAPSHOT, snapshots.pairs))
+
+    cleaned = silver.clean_listings(bronze(BRONZE_LISTINGS, listings))
+    blocks = silver.calendar_blocks(bronze(BRONZE_CALENDAR, calendars), clustered=True)
+    days, calendar = silver.calendar_days(blocks), warehouse.table(SILVER_CALENDAR)
+    run_together(
+        warehouse.spark,
+        lambda: calendar.replace_partitions(days, calendars.pairs, arranged=True),
+        lambda: warehouse.store_snapshots(SILVER_LISTINGS, listings, cleaned),
+    )
+
+
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Silver listings after a merge, with what it did to each row: KEPT, UPDATED or INSERTED."""
     changes = keyed_diff(before, after, SILVER_LISTINGS.key)

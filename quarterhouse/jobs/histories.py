@@ -5,28 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.operators import scd2
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.scd2 import END, QUARTER, START, Dimension
 from quarterhouse.operators.slices import distinct_values
-from quarterhouse.operators.unions import union_drifting, union_strict
+from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import tables
 from quarterhouse.plans.history import HOST, LISTING, host_snapshots, listing_snapshots
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
-from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
-MERGE_LOG = (
-    "dimension string, quarter_label string, snapshot_entities bigint, new_entities bigint, "
-    "changed_entities bigint, inserted_rows bigint, total_versions bigint"
-)
-
 
 @dataclass(frozen=True)
 class History:
@@ -69,10 +63,8 @@ def rebuild_histories(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, lambda history: rebuild(warehouse, history, fact), HISTORIES)
 
 
-def merge_quarter(
-    warehouse: Warehouse, history: History, fact: DataFrame, quarter: str
-) -> DataFrame:
-    """Merge one quarter of `fact` into a stored history and return a row of `MERGE_LOG`.
+def merge_quarter(warehouse: Warehouse, history: History, fact: DataFrame, quarter: str) -> None:
+    """Merge one quarter of `fact` into a stored history.
 
     Closed versions, new versions and the note that the quarter is merged appear in one step, so a
     stop leaves either all or none of them. The latest quarter may be merged again.
@@ -88,7 +80,6 @@ def merge_quarter(
     else:
         versions = scd2.open_versions(snapshot, history.dimension, quarter)
     table.replace(versions, progress={"merged_quarters": sorted({*merged, quarter})})
-    return _log_merge(history, quarter, snapshot, table.read())
 
 
 def merge_new_quarters(
@@ -97,13 +88,40 @@ def merge_new_quarters(
     """Merge, in order, the quarters of `fact` that a history lacks, and return the log."""
     quarters = distinct_values(fact, QUARTER)
 
-    def catch_up(history: History) -> list[DataFrame]:
-        finished = merged_quarters(warehouse.table(history.spec))
-        return [merge_quarter(warehouse, history, fact, q) for q in quarters if q not in finished]
+    def catch_up(history: History) -> DataFrame:
+        pending = sorted(set(quarters) - set(merged_quarters(warehouse.table(history.spec))))
+        for quarter in pending:
+            merge_quarter(warehouse, history, fact, quarter)
+        snapshots = history.snapshots(fact.where(F.col(QUARTER).isin(pending)))
+        return merge_log(history, snapshots, warehouse.read_or_empty(history.spec))
+
+    return union_strict(in_parallel(warehouse.spark, catch_up, histories))
 
-    logs = in_parallel(warehouse.spark, catch_up, histories)
-    no_entries = local_rows(warehouse.spark, [], MERGE_LOG)
-    return union_strict([no_entries, *(entry for log in logs for entry in log)])
+
+def merge_log(history: History, snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the merge of each quarter of `snapshots` did to the `stored` history.
+
+    A merge leaves its quarter on every version it opens or closes, so one pass over the stored
+    table tells this for all merges, and no retried task can inflate the counts.
+    """
+    marks = {"seen": (snapshots, QUARTER), "opened": (stored, START), "closed": (stored, END)}
+    events = union_strict(
+        rows.select(F.col(column).alias(QUARTER), F.lit(event).alias("event"))
+        for event, (rows, column) in marks.items()
+    )
+    counts = events.groupBy(F.lit(history.spec.name).alias("dimension"), QUARTER).agg(
+        *(F.count_if(F.col("event") == event).alias(event) for event in marks)
+    )
+    so_far = Window.partitionBy("dimension").orderBy(QUARTER)
+    return counts.select(
+        "dimension",
+        QUARTER,
+        F.col("seen").alias("snapshot_entities"),
+        (F.col("opened") - F.col("closed")).alias("new_entities"),
+        F.col("closed").alias("changed_entities"),
+        F.col("opened").alias("inserted_rows"),
+        F.sum("opened").over(so_far).alias("total_versions"),
+    ).where(F.col("snapshot_entities") > 0)
 
 
 def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snapshots) -> None:
@@ -117,7 +135,7 @@ def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snap
     versions = history.build(fact.where(late.city_rows & F.col(QUARTER).isin(quarters)))
     progress = {"merged_quarters": quarters}
     if table.partition_by == ("city",):
-        table.replace_partitions(versions, progress=progress)
+        table.replace_partitions(versions, late.cities, progress=progress)
     else:
         table.replace_where(late.city_rows, versions, progress=progress)
 
@@ -126,18 +144,3 @@ def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The versions that only one state of a history has, as REMOVED or ADDED."""
     change = F.when(F.col("copies_gained") > 0, "ADDED").otherwise("REMOVED")
     return row_diff(before, after).select(*after.columns, change.alias("change_type"))
-
-
-def _log_merge(history: History, quarter: str, snapshot: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count what a merge did from what it stored; a retried task cannot inflate such counts."""
-    rows = union_drifting([stored.select(START, END), snapshot.select(QUARTER)])
-    opened, closed = F.count_if(F.col(START) == quarter), F.count_if(F.col(END) == quarter)
-    return rows.agg(
-        F.lit(history.spec.name).alias("dimension"),
-        F.lit(quarter).alias(QUARTER),
-        F.count(rows[QUARTER]).alias("snapshot_entities"),
-        (opened - closed).alias("new_entities"),
-        closed.alias("changed_entities"),
-        opened.alias("inserted_rows"),
-        F.count(START).alias("total_versions"),
-    )

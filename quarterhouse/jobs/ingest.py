@@ -8,11 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.slices import slice_of
+from quarterhouse.operators.slices import among
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
 from quarterhouse.sources import landing
+from quarterhouse.sources.folder import partition_values
 from quarterhouse.sources.landing import Dataset
 from quarterhouse.sources.local import local_rows
 
@@ -71,10 +72,11 @@ def add_files(
     table = warehouse.table(tables.BRONZE_TABLES[dataset])
     columns = table.read().columns if table.exists() else ()
     records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own, columns)
+    places = [partition_values(file) for file in own]
     if dataset.quarterly:
-        table.replace_partitions(_stamped(records, dataset, utc_now()), arranged=True)
+        table.replace_partitions(_stamped(records, dataset, utc_now()), places, arranged=True)
     else:
-        table.replace_where(slice_of(records, dataset.lineage_columns), records)
+        table.replace_where(among(dataset.lineage_columns, places), records)
 
 
 def audit_files(

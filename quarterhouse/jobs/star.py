@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,10 @@ def refresh_star(
     before = {spec: warehouse.read(spec) for spec in tables.STAR}
     listings, calendars = run_together(
         warehouse.spark,
-        lambda: _refresh_listings(warehouse, bronze_listings),
-        lambda: _refresh_calendar(warehouse, bronze_calendar),
+        lambda: merge_silver_listings(warehouse, bronze_listings),
+        lambda: merge_silver_calendar(warehouse, bronze_calendar),
     )
+    follow_silver(warehouse, listings, calendars)
     rewritten = {
         tables.FACT_LISTING_SNAPSHOT: listings.rows,
         tables.FACT_CALENDAR_AVAILABILITY: calendars.rows,
@@ -84,34 +87,40 @@ def refresh_star(
     )
 
 
-def _refresh_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
-    touched = merge_silver_listings(warehouse, bronze)
+def follow_silver(warehouse: Warehouse, listings: Snapshots, calendars: Snapshots) -> None:
+    """Bring the star in line with silver, which has changed in these snapshots of each table."""
+    run_together(
+        warehouse.spark,
+        lambda: _follow_listings(warehouse, listings),
+        lambda: _follow_calendar(warehouse, calendars),
+    )
+
+
+def _follow_listings(warehouse: Warehouse, touched: Snapshots) -> None:
     listings = warehouse.read(tables.SILVER_LISTINGS).where(touched.city_rows)
     neighbourhoods = warehouse.read(tables.DIM_NEIGHBOURHOOD)
     fact = gold.fact_listing_snapshot(listings.where(touched.rows), neighbourhoods)
 
     # When a listing changes hands, its former host falls back on older rows that only silver has.
-    listing_table = warehouse.table(tables.DIM_LISTING_CURRENT)
-    host_table = warehouse.table(tables.DIM_HOST_CURRENT)
+    def replace_cities(spec: TableSpec, build: Callable[[DataFrame], DataFrame]) -> None:
+        warehouse.table(spec).replace_partitions(build(listings), touched.cities)
+
     run_together(
         warehouse.spark,
         lambda: warehouse.store_snapshots(tables.FACT_LISTING_SNAPSHOT, touched, fact),
-        lambda: listing_table.replace_partitions(gold.dim_listing_current(listings)),
-        lambda: host_table.replace_partitions(gold.dim_host_current(listings)),
+        lambda: replace_cities(tables.DIM_LISTING_CURRENT, gold.dim_listing_current),
+        lambda: replace_cities(tables.DIM_HOST_CURRENT, gold.dim_host_current),
     )
-    return touched
 
 
-def _refresh_calendar(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
-    touched = merge_silver_calendar(warehouse, bronze)
+def _follow_calendar(warehouse: Warehouse, touched: Snapshots) -> None:
     calendar = warehouse.read(tables.SILVER_CALENDAR).where(touched.rows)
     days = warehouse.read(tables.DIM_DATE).select("date").unionByName(calendar.select("date"))
 
     # The dimension goes first, so that no reader meets a date key without its day.
     warehouse.store(tables.DIM_DATE, gold.dim_date(days))
     fact = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
-    fact.replace_partitions(gold.fact_calendar_availability(calendar), arranged=True)
-    return touched
+    fact.replace_partitions(gold.fact_calendar_availability(calendar), touched.pairs, arranged=True)
 
 
 def _changes(spec: TableSpec, before: DataFrame, after: DataFrame, rewritten: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The routine run: take newly landed snapshots through every layer of a loaded warehouse."""
+"""The routine run: take new and republished files through every layer of a loaded warehouse."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.jobs import histories, ingest, load
+from quarterhouse.jobs.clean import rebuild_silver_snapshots
 from quarterhouse.jobs.maintenance import compact
 from quarterhouse.jobs.serving import register_views
-from quarterhouse.jobs.star import refresh_star
+from quarterhouse.jobs.star import follow_silver
 from quarterhouse.operators.slices import among
 from quarterhouse.plans import gold, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel, run_together
 from quarterhouse.sources import landing
+from quarterhouse.sources.folder import partition_values
+from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS, Dataset
 
 log = logging.getLogger(__name__)
 
@@ -27,72 +30,71 @@ class NotLoaded(RuntimeError):
 
 
 def update_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) -> Warehouse:
-    """Add the manifest's files that the audit does not list yet, and register the views.
+    """Load the manifest's files that are new or have changed in size, and register the views.
 
-    The tables end up as after a full load, but no older calendar is read or written. The files are
-    audited last and every step before that can be repeated, so an update that stopped is completed
-    by running it again.
+    The tables end up as after a full load, but no other snapshot's calendar is rewritten, and files
+    that are loaded already need not be in the landing folder any more. The audit is written last
+    and every step before it can be repeated, so running a stopped update again completes it.
     """
     warehouse = Warehouse(manifest.sparkSession, warehouse_dir)
     if not load.is_loaded(warehouse):
         raise NotLoaded(f"Run or finish the full load of {warehouse.path} first")
 
-    sizes = _new_files(warehouse, landing_dir, manifest)
-    if sizes:
+    loaded = _audited_sizes(warehouse)
+    outstanding = {
+        file: size
+        for file, size in landing.expected_sizes(manifest, landing_dir).items()
+        if file not in loaded or size not in (None, loaded[file])
+    }
+    if sizes := landing.require_landed(outstanding):
         started_at = ingest.utc_now()
-        files = landing.expected_files(manifest).where(F.col("file_path").isin(list(sizes)))
-        new = Snapshots.of(files.where(F.isnotnull("quarter_label")))
-        log.info("Adding %d files of %d snapshots", len(sizes), len(new.pairs))
-        in_parallel(
-            warehouse.spark,
-            lambda dataset: ingest.add_files(warehouse, landing_dir, dataset, sizes),
-            landing.DATASETS,
-        )
-        _add_to_star(warehouse, new)
-        _add_to_histories(warehouse, new)
-        _compact(warehouse, new)
+        republished = {file: size for file, size in sizes.items() if file in loaded}
+        log.info("Loading %d files, %d of them republished", len(sizes), len(republished))
+        _take_in(warehouse, landing_dir, sizes)
+        if CALENDAR.files_among(republished):
+            _trim_dates(warehouse)
         ingest.audit_files(warehouse, sizes, started_at, load_id=started_at)
     register_views(warehouse)
     return warehouse
 
 
-def _new_files(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> dict[str, int]:
-    """The size of each file to add. Loaded files need not be in the landing folder any more."""
-    audit = warehouse.read(tables.BRONZE_AUDIT)
+def _audited_sizes(warehouse: Warehouse) -> dict[str, int]:
     last_size = F.max_by("size_bytes", "validated_at").cast("bigint")
-    loaded = dict(audit.groupBy("file_path").agg(last_size).collect())
-    expected = landing.expected_sizes(manifest, landing_dir)
-    for file in sorted(expected.keys() & loaded.keys()):
-        if expected[file] not in (None, loaded[file]):
-            log.warning("%s has changed since it was loaded; only a full load takes it in", file)
-    return landing.require_landed({f: size for f, size in expected.items() if f not in loaded})
-
-
-def _add_to_star(warehouse: Warehouse, new: Snapshots) -> None:
-    lookup = warehouse.read(tables.BRONZE_NEIGHBOURHOODS)
-    warehouse.store(tables.DIM_NEIGHBOURHOOD, gold.dim_neighbourhood(lookup))
-    is_new = among(tables.SOURCE_SNAPSHOT, new.pairs)
-    refresh_star(
-        warehouse,
-        warehouse.read(tables.BRONZE_LISTINGS).where(is_new),
-        warehouse.read(tables.BRONZE_CALENDAR).where(is_new),
-    )
+    return dict(warehouse.read(tables.BRONZE_AUDIT).groupBy("file_path").agg(last_size).collect())
+
+
+def _take_in(warehouse: Warehouse, landing_dir: str, sizes: Mapping[str, int]) -> None:
+    spark = warehouse.spark
+
+    def add(dataset: Dataset) -> frozenset[tuple[str, ...]]:
+        ingest.add_files(warehouse, landing_dir, dataset, sizes)
+        return frozenset(map(partition_values, dataset.files_among(sizes)))
+
+    places = dict(zip(landing.DATASETS, in_parallel(spark, add, landing.DATASETS)))
+    listings, calendars = Snapshots(places[LISTINGS]), Snapshots(places[CALENDAR])
+    rebuild_silver_snapshots(warehouse, listings, calendars)
 
+    # A city's lookup decides the neighbourhood keys of all its snapshots, old ones included.
+    if places[NEIGHBOURHOODS]:
+        lookup = warehouse.read(tables.BRONZE_NEIGHBOURHOODS)
+        warehouse.store(tables.DIM_NEIGHBOURHOOD, gold.dim_neighbourhood(lookup))
+        rekeyed = among(["city"], places[NEIGHBOURHOODS])
+        listings |= Snapshots.of(warehouse.read(tables.SILVER_LISTINGS).where(rekeyed))
+    follow_silver(warehouse, listings, calendars)
 
-def _add_to_histories(warehouse: Warehouse, new: Snapshots) -> None:
-    """Cities publish at their own pace, so one's newest quarter is often another's past."""
+    # Cities publish at their own pace, so one's newest quarter is often another's past.
     fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
     in_parallel(
-        warehouse.spark,
-        lambda history: histories.backfill(warehouse, history, fact, new),
-        histories.HISTORIES,
+        spark, lambda each: histories.backfill(warehouse, each, fact, listings), histories.HISTORIES
     )
-
-
-def _compact(warehouse: Warehouse, new: Snapshots) -> None:
     run_together(
-        warehouse.spark,
-        lambda: compact(warehouse, tables.FACT_CALENDAR_AVAILABILITY, partitions=new.rows),
-        lambda: compact(warehouse, tables.FACT_LISTING_SNAPSHOT, partitions=new.city_rows),
+        spark,
+        lambda: compact(warehouse, tables.FACT_CALENDAR_AVAILABILITY, partitions=calendars.rows),
+        lambda: compact(warehouse, tables.FACT_LISTING_SNAPSHOT, partitions=listings.city_rows),
         lambda: compact(warehouse, tables.DIM_LISTING),
     )
+
+
+def _trim_dates(warehouse: Warehouse) -> None:
+    """Drop the days at either end that only a withdrawn calendar reached."""
+    warehouse.store(tables.DIM_DATE, gold.dim_date(warehouse.read(tables.SILVER_CALENDAR)))

@@ -23,12 +23,15 @@ def keyed_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataF
     The change is INSERTED, DELETED, UPDATED or KEPT.
     """
     values = F.struct(*(name for name in after.columns if name not in key))
-    old = before.select(F.struct(*key).alias("key"), values.alias("old"))
-    new = after.select(F.struct(*key).alias("key"), values.alias("new"))
+    stored = before.select(*key, values.alias("old")).alias("before")
+    current = after.select(*key, values.alias("new")).alias("after")
+    pairs = {name: (F.col(f"before.{name}"), F.col(f"after.{name}")) for name in key}
     change = (
         F.when(F.isnull("old"), "INSERTED")
         .when(F.isnull("new"), "DELETED")
         .when(F.col("old") != F.col("new"), "UPDATED")
         .otherwise("KEPT")
     )
-    return old.join(new, "key", "full").select("key.*", "old", "new", change.alias("change"))
+    both = stored.join(current, [F.equal_null(*pair) for pair in pairs.values()], "full")
+    keys = [F.coalesce(*pair).alias(name) for name, pair in pairs.items()]
+    return both.select(*keys, "old", "new", change.alias("change"))

@@ -29,7 +29,12 @@ class Snapshots:
     @cached_property
     def city_rows(self) -> Column:
         """True for the rows of these snapshots' cities, in any quarter."""
-        return among(["city"], [(city,) for city, _ in self.pairs])
+        return among(["city"], self.cities)
+
+    @property
+    def cities(self) -> set[tuple[str]]:
+        """The partitions that hold these snapshots in a table that is partitioned by city."""
+        return {(city,) for city, _ in self.pairs}
 
     @property
     def quarters(self) -> set[str]:

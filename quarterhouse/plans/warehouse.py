@@ -57,7 +57,7 @@ class Warehouse:
             table.append(rows)
         else:
             other_quarters = stored.where(snapshots.city_rows & ~snapshots.rows)
-            table.replace_partitions(rows.unionByName(other_quarters))
+            table.replace_partitions(rows.unionByName(other_quarters), snapshots.cities)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that this progress describes."""

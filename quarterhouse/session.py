@@ -24,6 +24,8 @@ WORKLOAD_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Groups per listing soon fill the small first-level map, and then every row probes it in vain.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Without this, a task sorts all its rows by partition even if they all go to the same one.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 STARTUP_SETTINGS = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def partition_values(path: str) -> tuple[str, ...]:
+    """The values that Spark reads from the `name=value` folders of a path."""
+    return tuple(unquote(step.partition("=")[2]) for step in path.split("/") if "=" in step)
+
+
 class Folder:
     """A folder reached with the session's Hadoop settings. File names are relative to it."""
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.slices import distinct_values
+from quarterhouse.operators.slices import distinct_values, partitions_of
 from quarterhouse.sources.csv_files import oversized_files, read_headers, scan_csv
 from quarterhouse.sources.folder import Folder
 from quarterhouse.sources.local import local_rows
@@ -129,11 +129,10 @@ def expected_files(manifest: DataFrame) -> DataFrame:
     return manifest.select(F.inline(F.array(*map(file_of, DATASETS)))).distinct()
 
 
-def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Path and size of every file that is named like one of the datasets."""
+def landed_sizes(spark: SparkSession, landing_dir: str) -> dict[str, int]:
+    """The size, by its path, of every file that is named like one of the datasets."""
     folder = Folder(spark, landing_dir)
-    sizes = [item for dataset in DATASETS for item in folder.sizes(dataset.pattern).items()]
-    return local_rows(spark, sizes, "file_path string, size_bytes bigint")
+    return dict(item for dataset in DATASETS for item in folder.sizes(dataset.pattern).items())
 
 
 def check_manifest(manifest: DataFrame, landing_dir: str) -> DataFrame:
@@ -141,7 +140,8 @@ def check_manifest(manifest: DataFrame, landing_dir: str) -> DataFrame:
     size = F.col("size_bytes")
     status = F.when(size.isNull(), "MISSING").when(size == 0, "EMPTY").otherwise("FOUND")
     expected = expected_files(manifest)
-    landed = landed_files(manifest.sparkSession, landing_dir)
+    sizes = landed_sizes(manifest.sparkSession, landing_dir)
+    landed = local_rows(manifest.sparkSession, sizes.items(), "file_path string, size_bytes bigint")
     return expected.join(landed, "file_path", "left").select(
         *expected.columns,
         status.alias("status"),
@@ -162,13 +162,17 @@ def city_readiness(manifest: DataFrame, landing_dir: str) -> DataFrame:
 
 def complete_cities(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """The manifest without the cities that still wait for a file, so they hold up no other."""
-    lacking = check_manifest(manifest, landing_dir).where(F.col("status") != "FOUND")
-    return manifest.where(~F.col("city").isin(distinct_values(lacking, "city")))
+    sizes = landed_sizes(manifest.sparkSession, landing_dir)
+    expected = partitions_of(expected_files(manifest), ["file_path", "city"])
+    waiting = {city for file, city in expected if not sizes.get(file)}
+    return manifest.where(~F.col("city").isin(sorted(waiting)))
 
 
 def expected_sizes(manifest: DataFrame, landing_dir: str) -> dict[str, int | None]:
     """The size of each expected file by its path, None for one that is missing."""
-    return dict(check_manifest(manifest, landing_dir).select("file_path", "size_bytes").collect())
+    sizes = landed_sizes(manifest.sparkSession, landing_dir)
+    expected = distinct_values(expected_files(manifest), "file_path")
+    return {file: sizes.get(file) for file in expected}
 
 
 def require_complete(manifest: DataFrame, landing_dir: str) -> dict[str, int]:

@@ -9,7 +9,7 @@ A table has one writer at a time. Nothing is deleted; see `Table.superseded_fold
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from quarterhouse.functions.flags import holds
 from quarterhouse.operators.unions import union_drifting
 from quarterhouse.session import PARQUET_OPTIONS
-from quarterhouse.sources.folder import Folder, escape_glob
+from quarterhouse.sources.folder import Folder, escape_glob, partition_values
 from quarterhouse.sources.local import local_rows
 
 VERSION_PREFIX = "table_version="
@@ -78,18 +78,27 @@ class Table:
         self._publish(version, [version], rows.schema, progress)
 
     def replace_partitions(
-        self, rows: DataFrame, *, progress: Mapping | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Iterable[tuple[str, ...]] = (),
+        *,
+        progress: Mapping | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay in use."""
+        """Replace the partitions that occur in `rows`; the files of all others stay in use.
+
+        The named `partitions` are replaced too, with nothing if `rows` has none of theirs.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
         before = self._marker()
         version = self._write(rows, arranged)
-        written = {_partition_name(folder) for folder in self._partition_folders(version)}
+        written = self._partition_folders(version)
+        replaced = {*partitions, *map(_partition_of, written)}
         folders = [version] if written else []
         for folder in before.folders if before else ():
             held = self._partition_folders(folder)
-            kept = [each for each in held if _partition_name(each) not in written]
+            kept = [each for each in held if _partition_of(each) not in replaced]
             folders += [folder] if held and kept == held else kept
         self._publish(version, folders, _widen(before, rows.schema), progress)
 
@@ -162,8 +171,8 @@ def _version_number(version: str) -> int:
     return int(version.removeprefix(VERSION_PREFIX))
 
 
-def _partition_name(folder: str) -> str:
-    return folder.partition("/")[2]
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return partition_values(folder.partition("/")[2])
 
 
 def _widen(before: _Marker | None, schema: StructType) -> StructType:

@@ -15,10 +15,18 @@ from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.queries import layer_row_counts
 from quarterhouse.reports.queries import market_overview
-from quarterhouse.sources.landing import IncompleteLanding
+from quarterhouse.sources.landing import CALENDAR, LISTINGS, IncompleteLanding
 from quarterhouse.sources.local import local_rows
 from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
-from tests.made_up import FIRST_DELIVERY, land_all, listing, odd_extracts, write_extracts
+from tests.made_up import (
+    FIRST_DELIVERY,
+    land,
+    land_all,
+    listing,
+    night,
+    odd_extracts,
+    write_extracts,
+)
 
 MANIFEST = "city string, quarter_label string"
 GOLD = (*tables.STAR, tables.DIM_HOST, tables.DIM_LISTING)
@@ -146,11 +154,34 @@ def test_an_update_ends_where_a_full_load_does_even_after_a_stop(delivery, wareh
     assert rows_of(warehouse.read(tables.BRONZE_AUDIT).select("file_path")) == files
 
 
-def test_an_update_without_new_files_writes_nothing(loaded, delivery, tmp_path, caplog):
+def test_republished_files_take_the_place_of_what_they_held(tmp_path, warehouse, stop_writes):
+    far = {"_source_city": "são brás"}
+    kept = listing("1", neighbourhood_cleansed="Docks")
+    before = [kept, listing("1", "2025-Q2", bedrooms="2"), listing("2", **far)]
+    nights = [night("1", "2025-03-01"), night("2", "2027-01-01", **far)]
+    deliver(tmp_path, before, nights).load(warehouse)
+
+    after = [kept, listing("renumbered", "2025-Q2", host_id="other")]
+    lookup = [{"neighbourhood": "Docks", "_source_city": "alba"}]
+    republished = deliver(tmp_path, after, nights[:1], lookup)
+    withdrawn = ("são brás", "2025-Q1")
+    land(tmp_path / "landing", LISTINGS, "id\n", *withdrawn)
+    land(tmp_path / "landing", CALENDAR, "listing_id\n", *withdrawn)
+    republished.snapshots.append(withdrawn)
+
+    with stop_writes(warehouse.table(tables.DIM_LISTING_CURRENT)):
+        republished.update(warehouse)
+    republished.update(warehouse)
+
+    assert_stored_as_defined(warehouse, republished.data_dir, *GOLD)
+    counts = layer_row_counts(warehouse.spark, warehouse.path)
+    assert_same(counts, defined(republished.data_dir, "layer_row_counts"))
+
+
+def test_an_update_without_new_files_writes_nothing(loaded, delivery, tmp_path):
     stored = sorted(Path(loaded.path).rglob("*"))
-    republished = deliver(tmp_path, [listing("1")])
-    replace(republished, snapshots=delivery.snapshots).update(loaded)
-    assert "listings/city=alba/quarter=2025-Q1/listings.csv.gz has changed" in caplog.text
+    delivery.update(loaded)
+    replace(delivery, landing_dir=str(tmp_path / "cleared")).update(loaded)
 
     with pytest.raises(IncompleteLanding, match="2030-Q1"):
         replace(delivery, snapshots=[("alba", "2030-Q1")]).update(loaded)

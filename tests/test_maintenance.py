@@ -2,7 +2,9 @@
 
 import itertools
 import random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -56,6 +58,18 @@ def test_a_hot_value_is_spread_over_files_that_do_not_overlap(warehouse, scatter
     assert rows_of(report.select("overlapping_files", "changed_rows")) == [(0, 0)] * 2
 
 
+def test_files_are_sorted_even_when_one_task_writes_many(spark, warehouse, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(2_000).selectExpr("id", "hash(id) AS lookup", "string(id % 40) AS city")
+    warehouse.store(SPEC, rows)
+    compact(warehouse, SPEC)
+    files = warehouse.read(SPEC).inputFiles()
+    assert len(files) == 40
+    for file in files:
+        lookups = pq.ParquetFile(urlparse(file).path).read()["lookup"].to_pylist()
+        assert lookups == sorted(lookups)
+
+
 def test_only_the_chosen_partitions_are_rewritten(warehouse, scattered):
     compact(warehouse, SPEC, partitions=F.col("city") == "small")
     report = compaction_report(SPEC, scattered, warehouse.read(SPEC))

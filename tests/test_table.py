@@ -33,6 +33,8 @@ def test_partition_values_and_column_order_come_back_as_written(table, frame):
     assert rows_of(table.read()) == rows
     table.replace_partitions(frame(("007", 5)))
     assert rows_of(table.read()) == [("007", 5), *rows[1:]]
+    table.replace_partitions(frame(), [(city,) for city, _ in rows[1:3]])
+    assert rows_of(table.read()) == [("007", 5), (None, 4)]
 
 
 def test_an_empty_table_keeps_its_schema(table, frame):
