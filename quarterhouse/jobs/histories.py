@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.measures import total_if
 from quarterhouse.operators import scd2
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.scd2 import END, QUARTER, START, Dimension
 from quarterhouse.operators.slices import distinct_values
-from quarterhouse.operators.unions import union_strict
+from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.plans import tables
 from quarterhouse.plans.history import HOST, LISTING, host_snapshots, listing_snapshots
 from quarterhouse.plans.snapshots import Snapshots
@@ -92,36 +93,37 @@ def merge_new_quarters(
         pending = sorted(set(quarters) - set(merged_quarters(warehouse.table(history.spec))))
         for quarter in pending:
             merge_quarter(warehouse, history, fact, quarter)
-        snapshots = history.snapshots(fact.where(F.col(QUARTER).isin(pending)))
-        return merge_log(history, snapshots, warehouse.read_or_empty(history.spec))
+        return merge_log(warehouse, history, fact, pending)
 
     return union_strict(in_parallel(warehouse.spark, catch_up, histories))
 
 
-def merge_log(history: History, snapshots: DataFrame, stored: DataFrame) -> DataFrame:
-    """What the merge of each quarter of `snapshots` did to the `stored` history.
+def merge_log(
+    warehouse: Warehouse, history: History, fact: DataFrame, quarters: list[str]
+) -> DataFrame:
+    """What the merge of each of `quarters` did to a stored history.
 
-    A merge leaves its quarter on every version it opens or closes, so one pass over the stored
-    table tells this for all merges, and no retried task can inflate the counts.
+    A merge leaves its quarter on every version it opens or closes, so one pass over the table
+    tells this for all merges, and no retried task can inflate the counts.
     """
-    marks = {"seen": (snapshots, QUARTER), "opened": (stored, START), "closed": (stored, END)}
-    events = union_strict(
-        rows.select(F.col(column).alias(QUARTER), F.lit(event).alias("event"))
-        for event, (rows, column) in marks.items()
-    )
-    counts = events.groupBy(F.lit(history.spec.name).alias("dimension"), QUARTER).agg(
-        *(F.count_if(F.col("event") == event).alias(event) for event in marks)
+    versions = warehouse.read_or_empty(history.spec).groupBy(START, END).count()
+    snapshots = history.snapshots(fact.where(F.col(QUARTER).isin(quarters)))
+    entities = snapshots.groupBy(F.col(QUARTER).alias("seen_in")).count()
+
+    quarter = F.col(QUARTER)
+    opened, closed = (total_if(F.col(edge) == quarter, "count") for edge in (START, END))
+    return (
+        union_drifting([versions, entities])
+        .withColumn(QUARTER, F.explode(F.lit(quarters).cast("array<string>")))
+        .groupBy(F.lit(history.spec.name).alias("dimension"), QUARTER)
+        .agg(
+            total_if(F.col("seen_in") == quarter, "count").alias("snapshot_entities"),
+            (opened - closed).alias("new_entities"),
+            closed.alias("changed_entities"),
+            opened.alias("inserted_rows"),
+            total_if(F.col(START) <= quarter, "count").alias("total_versions"),
+        )
     )
-    so_far = Window.partitionBy("dimension").orderBy(QUARTER)
-    return counts.select(
-        "dimension",
-        QUARTER,
-        F.col("seen").alias("snapshot_entities"),
-        (F.col("opened") - F.col("closed")).alias("new_entities"),
-        F.col("closed").alias("changed_entities"),
-        F.col("opened").alias("inserted_rows"),
-        F.sum("opened").over(so_far).alias("total_versions"),
-    ).where(F.col("snapshot_entities") > 0)
 
 
 def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snapshots) -> None:

@@ -7,7 +7,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,8 +18,11 @@ from quarterhouse.sources.local import local_rows
 
 Header = tuple[str, ...]
 
+# Quotes are doubled and not escaped. Short records are padded and long ones cut.
+DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+
 # A smaller file is read and written before a shuffle would pay.
-LEAST_OVERSIZED_BYTES = 16 * 2**20
+LEAST_OVERSIZED_BYTES = 2**20
 
 # The records of an oversized file are dealt out in runs, which keeps them compressible.
 RECORDS_PER_RUN = 2**14
@@ -32,9 +35,9 @@ def read_headers(spark: SparkSession, root: str, files: Sequence[str]) -> dict[s
 
 
 def oversized_files(spark: SparkSession, sizes: Mapping[str, int]) -> set[str]:
-    """The files that hold over twice a core's share of all bytes, and so would finish far last."""
+    """The files that hold more than one core's share of all bytes, and so would finish last."""
     share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    return {file for file, size in sizes.items() if size > max(2 * share, LEAST_OVERSIZED_BYTES)}
+    return {file for file, size in sizes.items() if size > max(share, LEAST_OVERSIZED_BYTES)}
 
 
 def scan_csv(
@@ -55,8 +58,8 @@ def scan_csv(
     `known_columns` are always in the result, null where a file lacks them, and no file can fill
     one of `reserved_columns`.
 
-    One task has to decode a gzip or multi-line file. For the `oversized` files that is all it does:
-    it hands their records on to the whole cluster.
+    One task has to find where the records of a gzip or multi-line file end. For the `oversized`
+    files that is all it does: it deals their records out to the whole cluster.
     """
     files_by_header = defaultdict(list)
     for file, header in sorted(headers.items()):
@@ -67,15 +70,29 @@ def scan_csv(
     spellings |= {name.lower(): None for name in (*path_columns.values(), *reserved_columns)}
     scans = [local_rows(spark, [], _text_schema([*known_columns, *path_columns.values()]))]
     for (header, is_oversized), files in files_by_header.items():
-        schema = _text_schema([*_column_names(header, dict.fromkeys(path_columns)), *path_columns])
-        scan = spark.read.option("basePath", root).csv(
-            files, schema, header=True, escape='"', multiLine=multiline, mode="PERMISSIVE"
-        )
-        named = scan.toDF(*_column_names(header, spellings), *path_columns.values())
-        scans.append(_dealt_out(named) if is_oversized else named)
+        reader = spark.read.options(basePath=root, header=True, multiLine=multiline)
+        fields = _column_names(header, dict.fromkeys(path_columns))
+        if is_oversized and not multiline:
+            scan = _scan_by_line(reader, files, fields, list(path_columns))
+        else:
+            scan = reader.options(**DIALECT).csv(files, _text_schema([*fields, *path_columns]))
+            scan = _dealt_out(scan) if is_oversized else scan
+        scans.append(scan.toDF(*_column_names(header, spellings), *path_columns.values()))
     return union_drifting(scans)
 
 
+def _scan_by_line(
+    reader: DataFrameReader, files: list[str], fields: list[str], levels: list[str]
+) -> DataFrame:
+    """Deal out whole lines and split them into fields afterwards, which is most of the work."""
+    # No line holds a carriage return, so with that as the separator each line is a single field.
+    whole = reader.csv(files, _text_schema([",".join(fields), *levels]), sep="\r", quote="")
+    by_position = ", ".join(f"field_{position} string" for position in range(len(fields)))
+    record = F.from_csv("line", by_position, DIALECT).alias("record")
+    records = _dealt_out(whole.toDF("line", *levels)).select(record, *levels)
+    return records.select("record.*", *levels)
+
+
 def _dealt_out(scan: DataFrame) -> DataFrame:
     """A retried task reads its file in the same order, so each record goes where it went before."""
     return scan.repartition(F.floor(F.monotonically_increasing_id() / RECORDS_PER_RUN))

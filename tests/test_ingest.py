@@ -25,9 +25,11 @@ def manifest(spark):
     return lambda *snapshots: local_rows(spark, snapshots, "city string, quarter_label string")
 
 
-@pytest.fixture
-def scan(spark, folder):
+@pytest.fixture(params=["small", "oversized"])
+def scan(request, spark, folder, monkeypatch):
     """Land each text as one quarter of a dataset, and read them all."""
+    if request.param == "oversized":
+        monkeypatch.setattr(landing, "oversized_files", lambda spark, sizes: set(sizes))
 
     def run(dataset, *texts: str):
         for number, text in enumerate(texts, 1):
@@ -107,6 +109,17 @@ def test_ragged_records_are_padded_or_cut_and_blank_lines_skipped(scan, dataset,
     assert rows_of(records) == [("#1", "a"), *nulls, ("5", "b"), ("5", "b")]
 
 
+def test_calendar_fields_keep_quoted_commas_and_spaces(scan):
+    header = 'listing_id,"price",date'
+    text = f'\ufeff{header}\n 1 ,"$1,250.00",""\n#2,a\\b,é\n{header}\n,,\n'
+    assert rows_of(scan(CALENDAR, text).select("listing_id", "price", "date")) == [
+        (" 1 ", "$1,250.00", None),
+        ("#2", "a\\b", "é"),
+        ("listing_id", "price", "date"),
+        (None, None, None),
+    ]
+
+
 def test_each_file_is_read_by_its_own_header(scan, caplog):
     records = scan(
         CALENDAR,

@@ -7,8 +7,10 @@ import pytest
 from quarterhouse.cli import public_functions
 from quarterhouse.diagnostics import coverage, merges, values
 from quarterhouse.jobs.queries import gold_star_schema
-from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.diff import keyed_diff
+from quarterhouse.operators.joins import join_few_totals, join_totals
 from quarterhouse.operators.slices import slice_of
+from quarterhouse.operators.survivors import upsert
 from quarterhouse.plans import gold, silver, tables
 from quarterhouse.plans.layers import Layers
 from quarterhouse.quality import profiling
@@ -97,6 +99,20 @@ def test_a_hot_key_is_split_when_totals_are_too_large_to_broadcast(spark, settin
     assert "skew=true" in plan_of(joined)
 
 
+def test_few_totals_are_joined_without_a_shuffle_only_while_they_are_small(spark, setting):
+    rows = spark.range(5_000_000).selectExpr("id", "id % 3 AS key")
+    joined = join_few_totals(rows, rows.groupBy("key").count(), ["key"])
+    assert "hashpartitioning" not in plan_of(joined)
+    setting("spark.sql.autoBroadcastJoinThreshold", 10)
+    assert "Broadcast" not in plan_of(joined.select("*"))
+
+
+def test_null_keys_do_not_turn_a_comparison_into_a_nested_loop(stored):
+    listings, key = stored.silver_listings, tables.SILVER_LISTINGS.key
+    for compare in (keyed_diff, upsert):
+        assert not re.search("NestedLoop|Cartesian", plan_of(compare(listings, listings, key)))
+
+
 def test_one_night_delivered_countless_times_leaves_its_last_delivery(spark):
     bronze = spark.range(100_000).selectExpr(
         "CAST(NULL AS STRING) AS listing_id",
