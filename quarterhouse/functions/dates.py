@@ -13,6 +13,11 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
+def quarter_label(day: Column) -> Column:
+    """The day's quarter, written like `2025-Q3`."""
+    return F.concat(F.year(day), F.lit("-Q"), F.quarter(day))
+
+
 def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= WEEKDAYS.index("Saturday")
 

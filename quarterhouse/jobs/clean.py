@@ -43,16 +43,18 @@ def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     return warehouse.store(SILVER_CALENDAR, rows, arranged=True)
 
 
-def merge_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
+def merge_silver_listings(
+    warehouse: Warehouse, bronze: DataFrame, spec: TableSpec = SILVER_LISTINGS
+) -> Snapshots:
     """Merge more delivered rows into silver listings, and return the snapshots they belong to.
 
     Stored and new rows compete by the rule that deduplicates a full build. The table therefore
     ends up the same however the rows are split, ordered or repeated.
     """
     touched = Snapshots.of(silver.lineage(bronze))
-    stored = warehouse.read_or_empty(SILVER_LISTINGS).where(touched.rows)
-    merged = silver.dedupe_listings(stored.unionByName(silver.parse_listings(bronze)))
-    warehouse.store_snapshots(SILVER_LISTINGS, touched, merged)
+    stored = warehouse.read_or_empty(spec).where(touched.rows)
+    arrived = spec.conform(silver.parse_listings(bronze))
+    warehouse.store_snapshots(spec, touched, silver.dedupe_listings(stored.unionByName(arrived)))
     return touched
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.dates import quarter_label
 from quarterhouse.functions.flags import present
 from quarterhouse.operators.day_blocks import BLOCK, DAYS, as_blocks, first_days, pack, unpack
 from quarterhouse.operators.slices import partitions_of
@@ -49,7 +50,7 @@ def _covered_days(snapshots: DataFrame) -> DataFrame:
 
 
 def _nights(blocks: DataFrame) -> DataFrame:
-    return unpack(blocks, "date").withColumn("stay_quarter", F.trunc("date", "quarter"))
+    return unpack(blocks, "date").withColumn("stay_quarter", quarter_label(F.col("date")))
 
 
 def _newest_state(stored: DataFrame, snapshot: DataFrame) -> DataFrame:

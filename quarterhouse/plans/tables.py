@@ -42,6 +42,13 @@ class TableSpec:
 
 _SNAPSHOT_COLUMNS = {"city": "string", "quarter_label": "string"}
 _HOST_COLUMNS = {"host_is_superhost": "boolean", "host_listings_count": "int"}
+_HOST_AND_PLACE_COLUMNS = {
+    "listing_id": "string",
+    "host_id": "string",
+    "host_since_date": "date",
+    **_HOST_COLUMNS,
+    "neighbourhood": "string",
+}
 _ROOM_COLUMNS = {"room_type": "string", "accommodates": "int", "bedrooms": "int"}
 _OFFER_COLUMNS = {
     "price": "double",
@@ -94,11 +101,7 @@ SILVER_LISTINGS = TableSpec(
     key=LISTING_SNAPSHOT,
     partition_by=("city",),
     columns={
-        "listing_id": "string",
-        "host_id": "string",
-        "host_since_date": "date",
-        **_HOST_COLUMNS,
-        "neighbourhood": "string",
+        **_HOST_AND_PLACE_COLUMNS,
         **_ROOM_COLUMNS,
         "bathrooms_text": "string",
         **_OFFER_COLUMNS,
@@ -119,7 +122,17 @@ SILVER_CALENDAR = TableSpec(
         "_ingested_at": "string",
     },
 )
+
+# Working tables of streams. The slim listings are the leading columns of the silver ones, so the
+# same values survive deduplication in both.
 PACKED_CALENDAR = TableSpec("silver", "packed_calendar", partition_by=SNAPSHOT)
+SLIM_LISTINGS = TableSpec(
+    "silver",
+    "slim_listings",
+    key=LISTING_SNAPSHOT,
+    partition_by=("city",),
+    columns={**_HOST_AND_PLACE_COLUMNS, **_SNAPSHOT_COLUMNS, "_ingested_at": "string"},
+)
 
 DIM_DATE = TableSpec("gold", "dim_date", key=("date",))
 DIM_NEIGHBOURHOOD = TableSpec("gold", "dim_neighbourhood", key=("neighbourhood_name", "city"))
@@ -210,7 +223,7 @@ CALENDAR_LATEST_STATE = TableSpec(
         "maximum_nights": "int",
         "first_quarter": "string",
         "latest_quarter": "string",
-        "stay_quarter": "date",
+        "stay_quarter": "string",
     },
 )
 SUPPLY_SKETCHES = TableSpec("gold", "supply_sketches", key=SNAPSHOT)
@@ -248,7 +261,7 @@ LIVE_INGEST_QUALITY = TableSpec(
 )
 
 BRONZE = (BRONZE_LISTINGS, BRONZE_CALENDAR, BRONZE_NEIGHBOURHOODS, BRONZE_AUDIT)
-SILVER = (SILVER_LISTINGS, SILVER_CALENDAR, PACKED_CALENDAR)
+SILVER = (SILVER_LISTINGS, SILVER_CALENDAR, PACKED_CALENDAR, SLIM_LISTINGS)
 STAR = (
     DIM_DATE,
     DIM_NEIGHBOURHOOD,

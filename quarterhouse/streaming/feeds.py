@@ -17,6 +17,7 @@ from quarterhouse.streaming.tables import (
     start_dim_host,
     start_listing_current,
     start_silver_calendar,
+    start_silver_listings,
 )
 
 
@@ -42,6 +43,7 @@ class Feed(NamedTuple):
 FEEDS = {
     feed.maintains.name: feed
     for feed in (
+        Feed(start_silver_listings, tables.SILVER_LISTINGS, (LISTINGS,)),
         Feed(start_silver_calendar, tables.SILVER_CALENDAR, (CALENDAR,)),
         Feed(start_listing_current, tables.DIM_LISTING_CURRENT, (LISTINGS,)),
         Feed(start_dim_host, tables.DIM_HOST, (LISTINGS,)),

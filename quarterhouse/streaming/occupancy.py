@@ -64,18 +64,23 @@ def start_occupancy_by_neighbourhood(
         with_days, with_listings = run_together(
             warehouse.spark,
             lambda: _merge_days(state, batch.where(~F.col("is_listing"))),
-            lambda: merge_silver_listings(state, materialize(batch.where("is_listing"))),
+            lambda: _merge_listings(state, batch.where("is_listing")),
         )
         touched = (with_days | with_listings).rows
         calendar = state.read(tables.PACKED_CALENDAR).where(touched)
-        listings = state.read(tables.SILVER_LISTINGS).where(touched)
-        fact = gold.fact_listing_snapshot(listings, neighbourhoods)
-        totals = occupancy.by_neighbourhood(calendar, fact, neighbourhoods)
+        listings = state.read(tables.SLIM_LISTINGS).where(touched)
+        keyed = gold.with_neighbourhood_key(listings, neighbourhoods)
+        totals = occupancy.by_neighbourhood(calendar, keyed, neighbourhoods)
         warehouse.table(spec).replace_where(touched, totals)
 
     return start_batches(both, warehouse, spec.name, recount, interval)
 
 
+def _merge_listings(state: Warehouse, bronze: DataFrame) -> Snapshots:
+    """The few listings are set aside first, since each use of the batch reads all its days too."""
+    return merge_silver_listings(state, materialize(bronze), tables.SLIM_LISTINGS)
+
+
 def _merge_days(state: Warehouse, bronze: DataFrame) -> Snapshots:
     table = state.table(tables.PACKED_CALENDAR)
     touched = Snapshots.of(silver.lineage(bronze))

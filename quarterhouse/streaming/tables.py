@@ -1,4 +1,4 @@
-"""Streams of bronze rows into the silver calendar, current listings and host history."""
+"""Streams of bronze rows into the silver tables, current listings and host history."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from quarterhouse.plans.tables import (
     DIM_HOST,
     DIM_LISTING_CURRENT,
     LIVE_LISTING_CHANGES,
-    SILVER_LISTINGS,
+    SLIM_LISTINGS,
 )
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import fill_settings
@@ -27,6 +27,18 @@ STATE_STORE = {
 }
 
 
+def start_silver_listings(
+    bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Merge every batch into silver listings."""
+
+    def merge(batch: DataFrame) -> None:
+        merge_silver_listings(warehouse, batch)
+
+    texts = silver.listing_texts(bronze)
+    return start_batches(texts, warehouse, "silver_listings", merge, interval)
+
+
 def start_silver_calendar(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -65,15 +77,16 @@ def start_listing_current(
 def start_dim_host(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge every batch into silver listings, and rebuild the host history of its cities.
+    """Repair the host history of each batch's cities.
 
     A correction can take a listing away from a host, and so withdraw a snapshot that a version
-    rested on. Only the surviving listing rows tell what remains.
+    rested on. Only the surviving listing rows tell what remains, so the stream keeps those.
     """
+    state = warehouse.stream_tables("dim_host")
 
     def repair(batch: DataFrame) -> None:
-        cities = merge_silver_listings(warehouse, batch).city_rows
-        listings = warehouse.read(SILVER_LISTINGS).where(cities)
+        cities = merge_silver_listings(state, batch, SLIM_LISTINGS).city_rows
+        listings = state.read(SLIM_LISTINGS).where(cities)
         warehouse.table(DIM_HOST).replace_partitions(history.dim_host(listings))
 
     return start_batches(silver.listing_texts(bronze), warehouse, "dim_host", repair, interval)

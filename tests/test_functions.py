@@ -104,6 +104,7 @@ def test_a_ratio_over_zero_is_null(check):
 
 def test_date_key_and_parts(check):
     check(dates.date_key, {date(2026, 1, 4): 20260104, None: None}, "day date")
+    check(dates.quarter_label, {date(2025, 9, 30): "2025-Q3", None: None}, "day date")
     cases = {
         date(2026, 1, 2): (2026, 1, 2, "Friday", False, 1),
         date(2026, 1, 4): (2026, 1, 4, "Sunday", True, 1),

@@ -133,6 +133,15 @@ def test_latest_state_takes_a_corrected_snapshot(extracts, warehouse):
     assert rows_of(read_latest_state(warehouse).select("available")) == [(False,)]
 
 
+def test_latest_state_updates_nights_in_any_four_digit_year(extracts, warehouse):
+    days = ["0001-01-01", "0202-05-05", "1582-10-10", "9999-12-31"]
+    nights = [night("1", day) for day in days]
+    nights += [night("1", day, "2025-Q2", available="f") for day in days]
+    merge_latest_state(warehouse, extracts([], nights).silver_calendar)
+    state = read_latest_state(warehouse).selectExpr("string(date)", "available", "first_quarter")
+    assert rows_of(state) == [(day, False, "2025-Q1") for day in days]
+
+
 def test_merged_histories_equal_their_definitions_and_stay_so(fact, odd_dir, warehouse):
     histories.merge_new_quarters(warehouse, fact)
     assert_stored_as_defined(warehouse, odd_dir, tables.DIM_HOST, tables.DIM_LISTING)

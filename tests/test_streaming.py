@@ -22,6 +22,7 @@ from quarterhouse.streaming.tables import (
     start_dim_host,
     start_listing_current,
     start_silver_calendar,
+    start_silver_listings,
 )
 from tests.compare import assert_same, defined, rows_of
 from tests.made_up import (
@@ -69,6 +70,7 @@ def feed(spark, tmp_path) -> Feed:
 @pytest.mark.parametrize(
     ("start", "dataset", "spec", "name"),
     [
+        (start_silver_listings, LISTINGS, tables.SILVER_LISTINGS, "silver_listings"),
         (start_silver_calendar, CALENDAR, tables.SILVER_CALENDAR, "silver_calendar"),
         (
             start_occupancy_by_city,
@@ -104,6 +106,7 @@ def test_all_streams_share_one_warehouse(feed, odd, warehouse):
         stream.awaitTermination()
 
     for spec, name in {
+        tables.SILVER_LISTINGS: "silver_listings",
         tables.SILVER_CALENDAR: "silver_calendar",
         tables.LIVE_OCCUPANCY_BY_CITY: "occupancy_rate_by_city",
         tables.DIM_HOST: "dim_host",
