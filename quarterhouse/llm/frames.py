@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,19 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return docs.drop(*docs.select(fields).columns).select("*", fields)
 
 
+def with_steps(rows: DataFrame, *steps: Mapping[str, Column | str]) -> DataFrame:
+    """Add each step's columns, given as expressions or SQL, as `with_fields` does.
+
+    They are computed once per row, even if a lambda uses them or the rows are exploded later.
+    """
+    for step in steps:
+        values = [F.expr(value) if isinstance(value, str) else value for value in step.values()]
+        fresh = {f"_next{name}": name for name in step}
+        rows = rows.select("*", F.inline(F.array(F.struct(*values))).alias(*fresh))
+        rows = rows.drop(*step).withColumnsRenamed(fresh)
+    return rows
+
+
 def map_texts(
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]],
     fields: str,

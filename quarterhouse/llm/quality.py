@@ -9,14 +9,14 @@ Everything here is a built-in Spark expression.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.expressions import indexes, let, total, words
-from quarterhouse.llm.frames import text, with_fields
+from quarterhouse.llm.expressions import words
+from quarterhouse.llm.frames import text, with_steps
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -31,7 +31,11 @@ _CHARACTER_CLASSES = (
     r"\p{N}",
     r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。""",
 )
-_CLASS_COUNT = len(_CHARACTER_CLASSES) + 1
+
+_PROFILES = (
+    "array<struct<lang: string, character_shares: array<double>, "
+    "common_words: array<string>, word_shares: array<double>>>"
+)
 
 # A text that makes up more than one in so many rows counts once, or it would bend a profile.
 _FLOOD_SHARE = 1000
@@ -74,33 +78,35 @@ def learn_profiles(
     """A profile, over all its documents, for each `lang` that has `min_words` words or more.
 
     Rows without a language, or a table without the column, make up one more language. If there are
-    more than `max_languages`, the largest get a profile.
+    more than `max_languages`, the largest get a profile. Only words of letters can be common.
     """
-    corpus = _weighted(docs.select(_language(docs).alias("lang"), text().alias("text")))
-    counted = with_fields(corpus, F.struct(_character_counts(F.col("text")).alias("counts")))
-    sums = (F.sum(F.col("counts")[at] * F.col("weight")) for at in range(_CLASS_COUNT))
-    characters = counted.groupBy("lang").agg(F.array(*sums).alias("characters"))
+    corpus = _weighted(docs.select(_language(docs).alias("lang"), text().alias("_text")))
+    classes = range(len(_CHARACTER_CLASSES) + 1)
+    sums = F.array(*(F.expr(f"sum(_characters[{at}] * weight)") for at in classes))
+    characters = _count_characters(corpus).groupBy("lang").agg(sums.alias("characters"))
 
     # The empty word stands for all words of a text, so one aggregation gives the totals too.
-    split = with_fields(corpus, F.struct(words(F.col("text")).alias("words")))
-    split = split.withColumn("n_words", F.size("words"))
+    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"n_words": "size(words)"})
     uses = split.withColumn("word", F.explode(F.array_append("words", "")))
-    times = F.col("weight") * F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
-    counts = uses.groupBy("lang", "word").agg(F.round(F.sum(times), 3).alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
+    times = F.expr("round(sum(weight * if(word = '', n_words, 1)), 3)")
+    counts = uses.groupBy("lang", "word").agg(times.alias("count"))
+    # As a filter, the test for letters would be pushed down and run on every use of a word.
+    merit = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"), F.col("count"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(merit.desc(), "word"))
+    commonest = counts.select("lang", rank.alias("rank"), "word", merit.alias("count"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("ranked")
-    vocabulary = commonest.groupBy(F.col("lang").alias("its_lang")).agg(ranked)
+    vocabulary = commonest.where(F.col("rank") <= common_words + 1)
+    vocabulary = vocabulary.groupBy(F.col("lang").alias("its_lang")).agg(ranked)
 
     size = F.col("ranked")[0]["count"]
     both = characters.join(vocabulary, F.col("lang").eqNullSafe(F.col("its_lang")))
     largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages)
     profiles = []
-    for lang, character_counts, _, (everything, *common) in largest:
-        shares = [each["count"] / everything["count"] for each in common]
-        character_shares = [count / sum(character_counts) for count in character_counts]
-        word_shares = [*shares, max(1 - sum(shares), 0.0)]
-        profiles.append(Profile(lang, character_shares, [each.word for each in common], word_shares))
+    for lang, class_counts, _, ((_, _, n_words), *common) in largest:
+        shares = {word: count / n_words for _, word, count in common if count}
+        class_shares = [count / sum(class_counts) for count in class_counts]
+        other_words = max(1.0 - sum(shares.values()), 0.0)
+        profiles.append(Profile(lang, class_shares, list(shares), [*shares.values(), other_words]))
     return profiles
 
 
@@ -122,30 +128,31 @@ def assess(
     - `kept`: not `base_failed`, and within both limits. The words of a document are not judged
       if it names a language that has no profile.
     """
-    split = with_fields(docs, F.struct(text().alias("_text"), words(text()).alias("_words")))
-    content, all_words = F.col("_text"), F.col("_words")
-    lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_words": F.size(all_words),
-        "word_chars": F.length(F.array_join(all_words, "")),
-        "n_symbols": F.regexp_count(content, F.lit("[#*$%&|<>]")),
-        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": _repeated_words(all_words),
+    results = {
+        "n_words": "bigint(size(_words))",
+        "word_chars": "bigint(length(array_join(_words, '')))",
+        "n_symbols": "bigint(regexp_count(_other_characters, '[#*$%&|<>]'))",
+        "n_dup_lines": "bigint(size(_lines) - size(array_distinct(_lines)))",
+        "n_repeat_words": "_repeated",
+        "base_failed": (
+            f"size(_words) < {MIN_WORDS} OR 100 * _repeated > {MAX_REPEAT_PERCENT}L * size(_words)"
+        ),
+        "profile_lang": "_nearest.lang",
+        "character_distance": "_nearest.by_characters",
+        "word_distance": "_nearest.by_words",
     }
-    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    n_words = F.col("n_words")
-    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    measured = with_fields(split, measures).withColumn("base_failed", failed)
-    compared = with_fields(measured, _nearest_profile(content, all_words, profiles))
-
     known = [profile.lang for profile in profiles if profile.lang is not None]
     unprofiled = _language(docs).isNotNull() & ~_language(docs).isin(known)
     kept = (
         ~F.col("base_failed")
-        & character_limit.holds(F.col("character_distance"), F.length(content))
-        & (unprofiled | word_limit.holds(F.col("word_distance"), n_words))
+        & character_limit.holds(F.col("character_distance"), F.length("_text"))
+        & (unprofiled | word_limit.holds(F.col("word_distance"), F.col("n_words")))
     )
-    return compared.withColumn("kept", kept).drop("_text", "_words")
+    lines = r"filter(split(_text, '\n'), line -> line RLIKE r'\S')"
+    rows = with_steps(docs, {"_text": text()}, {"_words": words(F.col("_text")), "_lines": lines})
+    rows = _find_nearest(_count_repeats(_count_characters(rows)), profiles)
+    rows = with_steps(rows, results).withColumn("kept", kept)
+    return rows.drop(*set(rows.columns) - {*docs.columns, *results, "kept"})
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
@@ -154,110 +161,86 @@ def drop_rejected(docs: DataFrame) -> DataFrame:
     return assess(judged, learn_profiles(docs)).where("kept").select("row.*")
 
 
-def jensen_shannon(counts: Column, shares: Column) -> Column:
-    """The distance, from 0 to 1, between a histogram and a distribution; null for no counts."""
-
-    def surprise(own: Column, other: Column) -> Column:
-        return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
-
-    def distance(bound: Column, size: Column) -> Column:
-        own = F.transform(bound, lambda count: F.try_divide(count, size))
-        terms = F.zip_with(own, shares, lambda p, q: surprise(p, q) + surprise(q, p))
-        return F.sqrt(F.abs(total(terms, "double")) / 2)
-
-    return let(counts, lambda bound: let(total(bound), lambda size: distance(bound, size)))
-
-
 def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
 def _weighted(corpus: DataFrame) -> DataFrame:
     """Add a `weight`: one, but the copies of a text that floods the corpus share one."""
-    copies = corpus.groupBy(F.xxhash64("text").alias("hash")).count()
-    least = max(corpus.count() / _FLOOD_SHARE, 1)
-    floods = copies.where(F.col("count") > least).collect()
-    weights = F.create_map(*(F.lit(each) for key, count in floods for each in (key, 1 / count)))
-    weight = F.coalesce(weights[F.xxhash64("text")], F.lit(1.0)) if floods else F.lit(1.0)
-    return corpus.withColumn("weight", weight)
-
-
-def _character_counts(content: Column, classes: tuple[str, ...] = _CHARACTER_CLASSES) -> Column:
-    """Classes are struck out one after another, so only the first pass reads the whole text."""
-
-    def lengths(rest: Column, remaining: tuple[str, ...]) -> Column:
-        if not remaining:
-            return F.array(F.length(rest))
-        without = F.regexp_replace(rest, f"[{remaining[0]}]+", "")
-        later = let(without, lambda bound: lengths(bound, remaining[1:]))
-        return F.concat(F.array(F.length(rest)), later)
-
-    def differences(left: Column) -> Column:
-        steps = (left[one] - left[other] for one, other in pairwise(range(_CLASS_COUNT)))
-        return F.array(*steps, left[_CLASS_COUNT - 1])
-
-    return let(lengths(content, classes), differences)
-
+    copies = corpus.groupBy(F.xxhash64("_text")).count()
+    floods = copies.where(F.col("count") > max(corpus.count() / _FLOOD_SHARE, 1)).collect()
+    table = ", ".join(f"{text_hash}L, {count}L" for text_hash, count in floods) or "0L, 1L"
+    return with_steps(corpus, {"weight": f"1 / nvl(map({table})[xxhash64(_text)], 1)"})
 
-def _repeated_words(all_words: Column) -> Column:
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[at + step] for step in range(REPEAT_WINDOW)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["words"].isin(*(F.get(ordered, at + step)["words"] for step in (-1, 1)))
+def _count_characters(rows: DataFrame) -> DataFrame:
+    """Add the histogram `_characters`, and the text's `_other_characters`.
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
-
-    def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
-        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda own, at: F.struct(own.alias("words"), at.alias("at")))
-        exact = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(exact)
-
-    return let(F.transform(indexes(F.size(all_words) - REPEAT_WINDOW + 1), window), count)
-
-
-def _nearest_profile(content: Column, all_words: Column, profiles: list[Profile]) -> Column:
-    """A struct of `profile_lang`, `character_distance` and `word_distance`."""
-    fields = "struct<profile_lang: string, character_distance: double, word_distance: double>"
-    if not profiles:
-        return F.lit(None).cast(fields)
-
-    def tally(ordered: Column) -> Column:
-        def counts(ends: Column) -> Column:
-            sizes = F.transform(ends, lambda end, at: end - F.nvl(F.get(ends, at - 1), F.lit(-1)))
-            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), sizes)
-
-        def ends_run(at: Column) -> Column:
-            return ~ordered[at].eqNullSafe(F.get(ordered, at + 1))
-
-        return let(F.filter(indexes(F.size(ordered)), ends_run), counts)
-
-    def with_other_words(counts: Column) -> Column:
-        return F.concat(counts, F.array(F.size(all_words) - total(counts, "int")))
-
-    def nearest(characters: Column, uses: Column) -> Column:
-        def compare(profile: Column, rank: Column) -> Column:
-            own = F.transform(profile["common_words"], lambda word: F.nvl(uses[word], F.lit(0)))
-            by_characters = jensen_shannon(characters, profile["character_shares"])
-            by_words = jensen_shannon(let(own, with_other_words), profile["word_shares"])
-            distances = F.struct(profile["lang"], by_characters, by_words).cast(fields)
-            return let(distances, lambda both: F.struct(both["word_distance"], rank, both.alias("of")))
+    Classes are struck out one after another, so only the first pass reads the whole text.
+    """
+    steps = [{"_other_characters": "_text", "_left": "array(length(_text))"}]
+    for members in _CHARACTER_CLASSES:
+        struck = F.regexp_replace("_other_characters", f"[{members}]+", "")
+        counted = "array_append(_left, length(_other_characters))"
+        steps += [{"_other_characters": struck}, {"_left": counted}]
+    counts = "transform(_left, (n, i) -> n - nvl(get(_left, i + 1), 0))"
+    return with_steps(rows, *steps, {"_characters": counts})
+
+
+def _count_repeats(rows: DataFrame) -> DataFrame:
+    """Add `_repeated`. Windows are compared by 64-bit hashes, built up by doubling their width."""
+    steps = [{"_windows": "transform(_words, word -> xxhash64(word))"}]
+    for half in (1 << level for level in range(REPEAT_WINDOW.bit_length() - 1)):
+        later = f"slice(_windows, {half + 1}, size(_windows))"
+        steps.append({"_windows": f"transform({later}, (tail, i) -> xxhash64(_windows[i], tail))"})
+    ordered = """
+        CASE WHEN size(array_distinct(_windows)) < size(_windows)
+        THEN sort_array(transform(_windows, (hash, i) -> named_struct('hash', hash, 'start', i)))
+        END"""
+    twins = """
+        sort_array(filter(_ordered, (own, i) ->
+            own.hash = get(_ordered, i - 1).hash OR own.hash = get(_ordered, i + 1).hash).start)"""
+    covered = f"transform(_twins, (at, i) -> least(get(_twins, i + 1) - at, {REPEAT_WINDOW}))"
+    repeated = f"nvl({_sum(covered, '0L')}, 0)"
+    return with_steps(rows, *steps, {"_ordered": ordered}, {"_twins": twins}, {"_repeated": repeated})
+
+
+def _find_nearest(rows: DataFrame, profiles: list[Profile]) -> DataFrame:
+    """Add `_nearest`: a profile's `lang`, and the distances `by_words` and `by_characters`."""
+    common = sorted({word for profile in profiles for word in profile.common_words})
+    ordered = F.sort_array(F.filter("_words", lambda word: word.isin(common)))
+    ends = "array_compact(transform(_common, (w, i) -> if(w <=> get(_common, i + 1), NULL, i)))"
+    tally = """
+        map_from_arrays(
+            transform(_ends, last -> _common[last]),
+            transform(_ends, (last, i) -> last - nvl(get(_ends, i - 1), -1)))"""
+    counts = "transform(_profiles, its -> transform(its.common_words, w -> nvl(_tally[w], 0)))"
+    histogram = f"array_append(_counts[i], size(_words) - {_sum('_counts[i]', '0')})"
+    nearest = f"""
+        CASE WHEN size(_words) > 0 THEN array_min(transform(_profiles, (its, i) -> named_struct(
+            'by_words', {_jensen_shannon(histogram, "size(_words)", "its.word_shares")},
+            'rank', i,
+            'lang', its.lang,
+            'by_characters', {_jensen_shannon("_characters", "_left[0]", "its.character_shares")})))
+        END"""
+    table = F.from_json(F.lit(json.dumps([asdict(each) for each in profiles])), _PROFILES)
+    return with_steps(
+        rows,
+        {"_common": ordered},
+        {"_ends": ends},
+        {"_tally": tally, "_profiles": table},
+        {"_counts": counts},
+        {"_nearest": nearest},
+    )
 
-        table = F.array(*(_as_struct(profile) for profile in profiles))
-        return F.array_min(F.transform(table, compare))["of"]
 
-    common = sorted({word for profile in profiles for word in profile.common_words})
-    uses = let(F.sort_array(F.filter(all_words, lambda word: word.isin(common))), tally)
-    found = let(_character_counts(content), lambda own: let(uses, lambda its: nearest(own, its)))
-    return F.when(F.size(all_words) > 0, found)
+def _jensen_shannon(counts: str, total: str, shares: str) -> str:
+    """SQL for the distance, from 0 to 1, between a histogram and a distribution."""
+    terms = f"""
+        zip_with(transform({counts}, n -> n / {total}), {shares}, (p, q) ->
+            if(p > 0, p * log2(2 * p / (p + q)), 0) + if(q > 0, q * log2(2 * q / (p + q)), 0))"""
+    return f"sqrt(abs({_sum(terms, '0D')}) / 2)"
 
 
-def _as_struct(profile: Profile) -> Column:
-    values = {name: F.lit(value) for name, value in vars(profile).items()}
-    values["lang"] = values["lang"].cast("string")
-    return F.struct(*(value.alias(name) for name, value in values.items()))
+def _sum(values: str, zero: str) -> str:
+    return f"aggregate({values}, {zero}, (so_far, term) -> so_far + term)"

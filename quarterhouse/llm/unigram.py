@@ -85,6 +85,7 @@ def _tokens(docs: DataFrame, *carried: Column) -> DataFrame:
     lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(
         F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
     )
-    texts = docs.select(*carried, text().alias("token"))
+    # Generated code would compute a projection below the explode anew for every token.
+    texts = docs.select(F.inline(F.array(F.struct(*carried, text().alias("token")))))
     split = texts.withColumn("token", F.explode(F.array_append(words(word), _END)))
     return split.withColumn("token", lowered)
