@@ -6,20 +6,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.diagnostics import coverage, merges, values
-from quarterhouse.jobs import load, maintenance, serving, update
+from quarterhouse.jobs import ingest, load, maintenance, serving, update
 from quarterhouse.jobs import queries as jobs
+from quarterhouse.jobs.task_log import TaskLog
 from quarterhouse.models import queries as models
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality import queries as quality
+from quarterhouse.quality.audits import snapshot_totals
 from quarterhouse.quality.ingests import bronze_snapshots
 from quarterhouse.reports import queries as reports
 from quarterhouse.session import build_session
 from quarterhouse.sources import landing
-from quarterhouse.streaming.feeds import FEEDS
+from quarterhouse.streaming.feeds import FEEDS, WHOLE_WAREHOUSE
 from quarterhouse.streaming.landing import start_bronze
 
 
@@ -67,8 +70,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load.table_status(job(options.landing_dir, manifest, options.warehouse_dir))
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return TaskLog(Warehouse(spark, options.warehouse_dir)).figures()
+
+
+def _malformed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     manifest = _read_manifest(spark, options.manifest)
+    delivery = landing.Delivery.expected(manifest, options.landing_dir)
+    return ingest.store_malformed_records(Warehouse(spark, options.warehouse_dir), delivery)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    manifest = partial(_read_manifest, spark, options.manifest)
     warehouse = Warehouse(spark, options.warehouse_dir)
     start_bronze(options.landing_dir, manifest, warehouse, options.every).awaitTermination()
     return bronze_snapshots(warehouse)
@@ -80,6 +93,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.read_or_empty(feed.maintains)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    WHOLE_WAREHOUSE.start(options.incoming_dir, warehouse, options.every).awaitTermination()
+    return snapshot_totals(warehouse)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.superseded_folders(Warehouse(spark, options.warehouse_dir))
 
@@ -129,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
         add(name, _load, summary, *landed, "warehouse_dir").add_argument(
             "--complete-cities-only", action="store_true", help="leave out cities that lack a file"
         )
+    add("quality", _quality, "show the quality figures that the loads recorded", "warehouse_dir")
+    add("malformed", _malformed, "keep records that misfit their header", *landed, "warehouse_dir")
     add("superseded", _superseded, "list the folders that no table uses any more", "warehouse_dir")
     add("build", _build, "run one job on bronze data", "data_dir", "warehouse_dir", names=[*JOBS])
     add("report", _report, "run a report, check or model", "data_dir", names=[*REPORTS])
@@ -136,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     kept = ("incoming_dir", "warehouse_dir")
     for command in (
         add("watch", _watch, "add files to bronze as they land", *landed, "warehouse_dir"),
+        add("follow", _follow, "keep a loaded warehouse current as rows arrive", *kept),
         add("stream", _stream, "keep a table current as rows arrive", *kept, names=[*FEEDS]),
     ):
         command.add_argument("--every", help='keep running at an interval such as "10 minutes"')

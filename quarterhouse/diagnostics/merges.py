@@ -15,7 +15,9 @@ from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import history
 from quarterhouse.plans.history import HOST, LISTING
 from quarterhouse.plans.layers import Layers
+from quarterhouse.plans.tables import DIM_LISTING
 from quarterhouse.quality.profiling import row_counts
+from quarterhouse.session import materialize
 
 
 def chosen_host_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,9 @@ class _Merge(NamedTuple):
 
 def _newest_merge(spark: SparkSession, data_dir: str) -> _Merge:
     layers = Layers(spark, data_dir)
-    snapshots = layers.listings(*LISTING.tracked)
+    snapshots = materialize(layers.listings(*LISTING.tracked), partition_by=QUARTER)
     newest = max(distinct_values(snapshots, QUARTER), default="")
-    snapshot = snapshots.where(F.col(QUARTER) == newest)
-    return _Merge(scd2.rewind(layers.dim_listing, newest), snapshot, newest)
+    versions = layers.warehouse.read_if_stored(DIM_LISTING)
+    if versions is None:
+        versions = history.dim_listing(snapshots.where(F.col(QUARTER) < newest))
+    return _Merge(scd2.rewind(versions, newest), snapshots.where(F.col(QUARTER) == newest), newest)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
 
-from quarterhouse.operators.day_blocks import pack
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from quarterhouse.functions.measures import total
+from quarterhouse.jobs.task_log import Figure
+from quarterhouse.operators.day_blocks import BLOCK, as_days, days_per_row, pack
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.plans import silver
@@ -18,6 +23,7 @@ from quarterhouse.plans.tables import (
     TableSpec,
 )
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.quality.deliveries import calendar_checks
 from quarterhouse.session import run_together
 
 
@@ -43,6 +49,32 @@ def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     return warehouse.store(SILVER_CALENDAR, rows, arranged=True)
 
 
+def load_silver_listings(warehouse: Warehouse) -> list[Figure]:
+    """Replace silver listings from stored bronze, and count missing prices and repeats on the way."""
+    faults = {"null_price_rows": F.isnull("price")}
+    rows = silver.tallied_listings(warehouse.read(BRONZE_LISTINGS), faults)
+    arranged = warehouse.table(SILVER_LISTINGS).arrange(rows)
+    return _store_tallied(warehouse, SILVER_LISTINGS, arranged, faults)
+
+
+def load_silver_calendar(warehouse: Warehouse) -> list[Figure]:
+    """Replace the silver calendar from stored bronze, and count faults and repeats on the way."""
+    faults = calendar_checks(day=BLOCK)
+    blocks = silver.tallied_calendar(warehouse.read(BRONZE_CALENDAR), faults)
+    return _store_tallied(warehouse, SILVER_CALENDAR, blocks, faults)
+
+
+def merge_silver(
+    warehouse: Warehouse, bronze_listings: DataFrame, bronze_calendar: DataFrame
+) -> list[Snapshots]:
+    """Merge more delivered rows into both silver tables, and return the snapshots of each."""
+    return run_together(
+        warehouse.spark,
+        lambda: merge_silver_listings(warehouse, bronze_listings),
+        lambda: merge_silver_calendar(warehouse, bronze_calendar),
+    )
+
+
 def merge_silver_listings(
     warehouse: Warehouse, bronze: DataFrame, spec: TableSpec = SILVER_LISTINGS
 ) -> Snapshots:
@@ -91,3 +123,20 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     changes = keyed_diff(before, after, SILVER_LISTINGS.key)
     rows = changes.withColumnRenamed("change", "merge_action").select("*", "new.*")
     return rows.select(*after.columns, "merge_action")
+
+
+def _store_tallied(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, faults: Collection[str]
+) -> list[Figure]:
+    """Tallies are added up by the writing tasks, the only ones that Spark never counts twice."""
+    observed, delivered = Observation(), total(silver.DELIVERED)
+    rows = rows.observe(
+        observed,
+        delivered.alias(silver.DELIVERED),
+        (delivered - total(days_per_row(rows))).alias("rows_removed"),
+        *(total(name).alias(name) for name in faults),
+    )
+    warehouse.table(spec).replace(spec.conform(as_days(rows, "date")), arranged=True)
+    counts = observed.get
+    metrics = [*faults, "rows_removed"]
+    return [Figure(spec.name, None, name, counts[name], counts[silver.DELIVERED]) for name in metrics]

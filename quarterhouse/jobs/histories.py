@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total_if
+from quarterhouse.jobs.task_log import Figure
 from quarterhouse.operators import scd2
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.scd2 import END, QUARTER, START, Dimension
-from quarterhouse.operators.slices import distinct_values
+from quarterhouse.operators.slices import among
 from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.plans import tables
 from quarterhouse.plans.history import HOST, LISTING, host_snapshots, listing_snapshots
@@ -44,80 +46,102 @@ class QuarterOutOfOrder(ValueError):
     """A quarter cannot be merged because a later one already is; it needs `backfill`."""
 
 
-def merged_quarters(table: Table) -> list[str]:
-    """The quarters that a history holds in full; its versions' starts if it has no such note."""
+class IncompleteFact(ValueError):
+    """A history cannot be rebuilt from rows that lack snapshots which it already holds."""
+
+
+def merged_snapshots(table: Table) -> Snapshots:
+    """The snapshots that a history holds; its versions' starts if it has no such note."""
     if not table.exists():
-        return []
-    return table.progress().get("merged_quarters") or distinct_values(table.read(), START)
+        return Snapshots()
+    if (noted := table.progress().get("merged_snapshots")) is not None:
+        return Snapshots(frozenset(map(tuple, noted)))
+    return Snapshots.of(table.read().withColumnRenamed(START, QUARTER))
 
 
 def rebuild(warehouse: Warehouse, history: History, fact: DataFrame) -> DataFrame:
-    """Replace a history with that of all quarters of `fact`, and return it as read back."""
+    """Replace a history with that of all snapshots of `fact`, and return it as read back."""
     table = warehouse.table(history.spec)
-    table.replace(history.build(fact), progress={"merged_quarters": distinct_values(fact, QUARTER)})
+    table.replace(history.build(fact), progress=_note(Snapshots.of(fact)))
     return table.read()
 
 
-def rebuild_histories(warehouse: Warehouse) -> None:
-    """Rebuild both histories from the stored listing fact."""
+def load_histories(warehouse: Warehouse) -> list[Figure]:
+    """Rebuild both histories from the stored listing fact, and count what each quarter changed."""
     fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
-    in_parallel(warehouse.spark, lambda history: rebuild(warehouse, history, fact), HISTORIES)
+
+    def load(history: History) -> list[Figure]:
+        rebuild(warehouse, history, fact)
+        merged = merged_snapshots(warehouse.table(history.spec))
+        return [
+            Figure(row.dimension, row.quarter_label, metric, row[metric], row.snapshot_entities)
+            for row in merge_log(warehouse, history, fact, merged).collect()
+            for metric in ("new_entities", "changed_entities", "inserted_rows")
+        ]
+
+    return list(chain(*in_parallel(warehouse.spark, load, HISTORIES)))
 
 
 def merge_quarter(warehouse: Warehouse, history: History, fact: DataFrame, quarter: str) -> None:
-    """Merge one quarter of `fact` into a stored history.
+    """Merge one quarter of `fact` into a stored history, for the cities that `fact` has it of.
 
-    Closed versions, new versions and the note that the quarter is merged appear in one step, so a
-    stop leaves either all or none of them. The latest quarter may be merged again.
+    Closed versions, new versions and the note of what is merged appear in one step, so a stop
+    leaves either all or none of them. The latest quarter may be merged again.
     """
-    table = warehouse.table(history.spec)
-    merged = merged_quarters(table)
-    snapshot = history.snapshots(fact.where(F.col(QUARTER) == quarter))
-    if table.exists():
-        newest = max(merged, default=quarter)
-        if quarter < newest:
-            raise QuarterOutOfOrder(f"{history.spec.name} holds {newest}, so {quarter} is too old")
-        versions = scd2.apply_snapshot(table.read(), snapshot, history.dimension, quarter)
-    else:
-        versions = scd2.open_versions(snapshot, history.dimension, quarter)
-    table.replace(versions, progress={"merged_quarters": sorted({*merged, quarter})})
+    newest = max(merged_snapshots(warehouse.table(history.spec)).quarters, default=quarter)
+    if quarter < newest:
+        raise QuarterOutOfOrder(f"{history.spec.name} holds {newest}, so {quarter} is too old")
+    _merge(warehouse, history, fact, quarter, Snapshots.of(fact.where(F.col(QUARTER) == quarter)))
 
 
 def merge_new_quarters(
     warehouse: Warehouse, fact: DataFrame, histories: Sequence[History] = HISTORIES
 ) -> DataFrame:
-    """Merge, in order, the quarters of `fact` that a history lacks, and return the log."""
-    quarters = distinct_values(fact, QUARTER)
+    """Take in the snapshots of `fact` that a history lacks, quarter by quarter, and return the log.
+
+    Cities publish at their own pace, so a snapshot may be older than another city's newest. Only
+    one that is older than its own city's newest needs a `backfill`.
+    """
+    delivered = Snapshots.of(fact)
 
     def catch_up(history: History) -> DataFrame:
-        pending = sorted(set(quarters) - set(merged_quarters(warehouse.table(history.spec))))
-        for quarter in pending:
-            merge_quarter(warehouse, history, fact, quarter)
+        merged = merged_snapshots(warehouse.table(history.spec))
+        pending, newest = delivered - merged, dict(sorted(merged.pairs))
+        late = pending.where(lambda city, quarter: quarter < newest.get(city, quarter))
+        backfill(warehouse, history, fact, late)
+        for label in sorted((pending - late).quarters):
+            arrived = (pending - late).where(lambda _, quarter, label=label: quarter == label)
+            _merge(warehouse, history, fact, label, arrived)
         return merge_log(warehouse, history, fact, pending)
 
     return union_strict(in_parallel(warehouse.spark, catch_up, histories))
 
 
 def merge_log(
-    warehouse: Warehouse, history: History, fact: DataFrame, quarters: list[str]
+    warehouse: Warehouse, history: History, fact: DataFrame, merged: Snapshots
 ) -> DataFrame:
-    """What the merge of each of `quarters` did to a stored history.
+    """Per quarter, what the `merged` snapshots of `fact` did to a stored history.
 
     A merge leaves its quarter on every version it opens or closes, so one pass over the table
     tells this for all merges, and no retried task can inflate the counts.
     """
-    versions = warehouse.read_or_empty(history.spec).groupBy(START, END).count()
-    snapshots = history.snapshots(fact.where(F.col(QUARTER).isin(quarters)))
-    entities = snapshots.groupBy(F.col(QUARTER).alias("seen_in")).count()
+    opened_in, closed_in = (
+        F.when(among(["city", edge], merged.pairs), F.col(edge)) for edge in (START, END)
+    )
+    stored = warehouse.read_or_empty(history.spec)
+    versions = stored.groupBy(START, opened_in.alias("opened_in"), closed_in.alias("closed_in"))
+    entities = history.snapshots(fact.where(merged.rows)).groupBy(F.col(QUARTER).alias("seen_in"))
 
     quarter = F.col(QUARTER)
-    opened, closed = (total_if(F.col(edge) == quarter, "count") for edge in (START, END))
+    seen, opened, closed = (
+        total_if(F.col(event) == quarter, "count") for event in ("seen_in", "opened_in", "closed_in")
+    )
     return (
-        union_drifting([versions, entities])
-        .withColumn(QUARTER, F.explode(F.lit(quarters).cast("array<string>")))
+        union_drifting([versions.count(), entities.count()])
+        .withColumn(QUARTER, F.explode(F.lit(sorted(merged.quarters)).cast("array<string>")))
         .groupBy(F.lit(history.spec.name).alias("dimension"), QUARTER)
         .agg(
-            total_if(F.col("seen_in") == quarter, "count").alias("snapshot_entities"),
+            seen.alias("snapshot_entities"),
             (opened - closed).alias("new_entities"),
             closed.alias("changed_entities"),
             opened.alias("inserted_rows"),
@@ -127,22 +151,53 @@ def merge_log(
 
 
 def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snapshots) -> None:
-    """Take the `late` snapshots, which `fact` now includes, into a stored history.
+    """Take the `late` snapshots into a stored history as `fact` now has them, even with no rows.
 
-    Every later version of their cities may move, so those cities are rebuilt. Others keep theirs.
-    Quarters of `fact` that the history has not reached yet are left to `merge_new_quarters`.
+    Every later version of their cities may move, so those cities are rebuilt, and `fact` must hold
+    their other merged snapshots too. Those that are not merged yet are left to `merge_new_quarters`.
     """
+    if not late:
+        return
     table = warehouse.table(history.spec)
-    quarters = sorted({*merged_quarters(table), *late.quarters})
-    versions = history.build(fact.where(late.city_rows & F.col(QUARTER).isin(quarters)))
-    progress = {"merged_quarters": quarters}
-    if table.partition_by == ("city",):
-        table.replace_partitions(versions, late.cities, progress=progress)
-    else:
-        table.replace_where(late.city_rows, versions, progress=progress)
+    wanted = merged_snapshots(table) | late
+    rebuilt = wanted.where(lambda city, _: (city,) in late.cities)
+    absent = rebuilt - Snapshots.of(fact.where(late.city_rows))
+    if lost := absent - late:
+        raise IncompleteFact(f"{history.spec.name} would lose the snapshots {sorted(lost.pairs)}")
+    _replace_cities(table, late, history.build(fact.where(rebuilt.rows)), wanted - absent)
+
+
+def follow_fact(warehouse: Warehouse, changed: Snapshots) -> None:
+    """Bring both histories in line with the stored listing fact, in which these snapshots changed."""
+    fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
+    in_parallel(warehouse.spark, lambda each: backfill(warehouse, each, fact, changed), HISTORIES)
 
 
 def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The versions that only one state of a history has, as REMOVED or ADDED."""
     change = F.when(F.col("copies_gained") > 0, "ADDED").otherwise("REMOVED")
     return row_diff(before, after).select(*after.columns, change.alias("change_type"))
+
+
+def _merge(
+    warehouse: Warehouse, history: History, fact: DataFrame, quarter: str, arrived: Snapshots
+) -> None:
+    table = warehouse.table(history.spec)
+    snapshot = history.snapshots(fact.where(arrived.rows))
+    if table.exists():
+        stored = table.read().where(arrived.city_rows)
+        versions = scd2.apply_snapshot(stored, snapshot, history.dimension, quarter)
+    else:
+        versions = scd2.open_versions(snapshot, history.dimension, quarter)
+    _replace_cities(table, arrived, versions, merged_snapshots(table) | arrived)
+
+
+def _replace_cities(table: Table, of: Snapshots, versions: DataFrame, merged: Snapshots) -> None:
+    if table.partition_by == ("city",):
+        table.replace_partitions(versions, of.cities, progress=_note(merged))
+    else:
+        table.replace_where(of.city_rows, versions, progress=_note(merged))
+
+
+def _note(merged: Snapshots) -> dict:
+    return {"merged_snapshots": sorted(merged.pairs)}

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.operators.slices import among
+from quarterhouse.operators.survivors import upsert
 from quarterhouse.plans import tables
+from quarterhouse.plans.tables import BRONZE_AUDIT, LOADED_FILES
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel
-from quarterhouse.sources import landing
-from quarterhouse.sources.folder import partition_values
-from quarterhouse.sources.landing import Dataset
+from quarterhouse.session import in_parallel, run_together
+from quarterhouse.sources.landing import DATASETS, Dataset, Delivery
 from quarterhouse.sources.local import local_rows
 
 
@@ -23,72 +22,86 @@ def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
-def ingest(
-    warehouse: Warehouse, landing_dir: str, manifest: DataFrame, load_id: str | None = None
-) -> None:
-    """Replace the three bronze tables with the manifest's files, and audit each file.
+def ingest(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> None:
+    """Replace the three bronze tables with the delivery's files, and audit each file.
 
     Nothing is written unless every file has landed. Attempts that share a `load_id` are audited
     once between them.
     """
-    sizes = landing.require_complete(manifest, landing_dir)
-    started_at = utc_now()
-    in_parallel(
-        warehouse.spark,
-        lambda dataset: load_dataset(warehouse, landing_dir, dataset, sizes, started_at),
-        landing.DATASETS,
+    delivery.check()
+    spark, started_at = warehouse.spark, utc_now()
+    in_parallel(spark, lambda each: load_dataset(warehouse, delivery, each, started_at), DATASETS)
+    run_together(
+        spark,
+        lambda: audit_files(warehouse, delivery, started_at, load_id or started_at),
+        lambda: warehouse.table(LOADED_FILES).replace(_file_rows(warehouse, delivery)),
     )
-    audit_files(warehouse, sizes, started_at, load_id or started_at)
 
 
 def load_dataset(
-    warehouse: Warehouse,
-    landing_dir: str,
-    dataset: Dataset,
-    sizes: Mapping[str, int],
-    ingested_at: str,
-) -> DataFrame:
-    """Replace one bronze table with its share of the files in `sizes`, and return it as read back.
-
-    Each file fills one partition, so the records need no shuffle on their way to Parquet.
+    warehouse: Warehouse, delivery: Delivery, dataset: Dataset, ingested_at: str
+) -> None:
+    """Replace one bronze table with its share of the delivery.
+
+    Each file fills one partition, so the records need no shuffle on their way to Parquet. A gzip
+    file is read by one task, but its row groups give every later step as many tasks as it needs.
     """
-    own = dataset.files_among(sizes)
-    records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own)
-    table = warehouse.table(tables.BRONZE_TABLES[dataset])
-    table.replace(_stamped(records, dataset, ingested_at), arranged=True)
-    return table.read()
+    records = _stamped(delivery.scan(dataset), dataset, ingested_at)
+    warehouse.table(tables.BRONZE_TABLES[dataset]).replace(records, arranged=True)
 
 
-def add_files(
-    warehouse: Warehouse, landing_dir: str, dataset: Dataset, sizes: Mapping[str, int]
-) -> None:
-    """Add a dataset's share of the files in `sizes` to bronze, leaving other files' rows alone.
+def add_files(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Check the delivery's files and add them to bronze, leaving other files' rows alone.
 
     A file takes the place of its own snapshot's or city's rows, so adding it again doubles nothing.
     """
-    own = dataset.files_among(sizes)
-    if not own:
-        return
-    table = warehouse.table(tables.BRONZE_TABLES[dataset])
-    columns = table.read().columns if table.exists() else ()
-    records = landing.scan_dataset(warehouse.spark, landing_dir, dataset, own, columns)
-    places = [partition_values(file) for file in own]
-    if dataset.quarterly:
-        table.replace_partitions(_stamped(records, dataset, utc_now()), places, arranged=True)
-    else:
-        table.replace_where(among(dataset.lineage_columns, places), records)
-
-
-def audit_files(
-    warehouse: Warehouse, sizes: Mapping[str, int], validated_at: str, load_id: str
-) -> None:
+
+    def add(dataset: Dataset) -> None:
+        table, places = warehouse.table(tables.BRONZE_TABLES[dataset]), delivery.places(dataset)
+        records = delivery.scan(dataset, table.read().columns if table.exists() else ())
+        if dataset.quarterly:
+            table.replace_partitions(_stamped(records, dataset, utc_now()), places, arranged=True)
+        else:
+            table.replace_where(among(dataset.lineage_columns, places), records)
+
+    delivery.check()
+    in_parallel(warehouse.spark, add, filter(delivery.paths, DATASETS))
+
+
+def audit_files(warehouse: Warehouse, delivery: Delivery, validated_at: str, load_id: str) -> None:
     """Append one audit row per loaded file, unless this load has done so already."""
-    audit = warehouse.table(tables.BRONZE_AUDIT)
-    if audit.progress().get("load_id") == load_id:
-        return
-    rows = [(file, str(size), validated_at, "SUCCESS") for file, size in sorted(sizes.items())]
-    entries = local_rows(warehouse.spark, rows, tables.BRONZE_AUDIT.schema)
-    audit.append(entries.hint("rebalance"), progress={"load_id": load_id})
+    audit = warehouse.table(BRONZE_AUDIT)
+    if audit.progress().get("load_id") != load_id:
+        outcome = {"validated_at": F.lit(validated_at), "status": F.lit("SUCCESS")}
+        entries = BRONZE_AUDIT.conform(_file_rows(warehouse, delivery).withColumns(outcome))
+        audit.append(entries, progress={"load_id": load_id})
+
+
+def not_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Those of `landing.find_expected`'s files that are new or were issued again.
+
+    A file that was loaded and has since left the landing folder is neither.
+    """
+    loaded = warehouse.read_or_empty(LOADED_FILES).select(F.struct("*").alias("loaded"))
+    same_path, same_size, same_time = (
+        F.col(name) == F.col("loaded")[name] for name in LOADED_FILES.columns
+    )
+    return files.join(loaded, same_path & (F.isnull("size_bytes") | same_size & same_time), "anti")
+
+
+def mark_loaded(warehouse: Warehouse, delivery: Delivery) -> None:
+    stored, arrived = warehouse.read_or_empty(LOADED_FILES), _file_rows(warehouse, delivery)
+    merged = upsert(stored, arrived, LOADED_FILES.key)
+    warehouse.table(LOADED_FILES).replace(merged.hint("rebalance"))
+
+
+def store_malformed_records(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Keep a copy of every record that bronze pads or cuts, and return the table as read back."""
+    return warehouse.store(tables.MALFORMED_RECORDS, delivery.malformed_records().hint("rebalance"))
+
+
+def _file_rows(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    return local_rows(warehouse.spark, delivery.files, LOADED_FILES.schema).coalesce(1)
 
 
 def _stamped(records: DataFrame, dataset: Dataset, ingested_at: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.dates import quarter_label
 from quarterhouse.functions.flags import present
 from quarterhouse.operators.day_blocks import BLOCK, DAYS, as_blocks, first_days, pack, unpack
-from quarterhouse.operators.slices import partitions_of
+from quarterhouse.operators.slices import among, partitions_of
 from quarterhouse.plans.tables import CALENDAR_LATEST_STATE
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import materialize
@@ -21,23 +21,24 @@ def merge_latest_state(warehouse: Warehouse, calendar: DataFrame) -> None:
     """Merge a silver calendar, packed or not, into the stored state, one quarter at a time.
 
     An older snapshot never overwrites a newer one, so quarters may come in any order and twice.
-    The table is partitioned by the quarter in which the night falls. A snapshot looks a year ahead
-    at most, so a merge rewrites a handful of partitions however long the history grows.
+    The table is partitioned by city and by the quarter in which the night falls. A snapshot looks
+    a year ahead at most, so it rewrites a handful of its own city's partitions and no others.
     """
+    spec = CALENDAR_LATEST_STATE
     known = as_blocks(calendar, "date").where(present("listing_id", BLOCK, "available"))
     known = known.select(*LISTING, *STATE, BLOCK, DAYS, "quarter_label")
     snapshots = materialize(known, partition_by="quarter_label")
-    reach = partitions_of(_nights(_covered_days(snapshots)), ["quarter_label", "stay_quarter"])
+    reach = partitions_of(_nights(_covered_days(snapshots)), ["quarter_label", *spec.partition_by])
 
-    for quarter in sorted({quarter for quarter, _ in reach}):
-        touched = F.col("stay_quarter").isin([stay for each, stay in reach if each == quarter])
-        stored = warehouse.read_or_empty(CALENDAR_LATEST_STATE).where(touched)
+    for quarter in sorted({quarter for quarter, _, _ in reach}):
+        touched = among(spec.partition_by, [each[1:] for each in reach if each[0] == quarter])
+        stored = warehouse.read_or_empty(spec).where(touched)
         merged = _newest_state(
             pack(stored.drop("stay_quarter"), "date"),
             snapshots.where(F.col("quarter_label") == quarter),
         )
-        rows = CALENDAR_LATEST_STATE.conform(_nights(merged))
-        warehouse.table(CALENDAR_LATEST_STATE).replace_partitions(rows, arranged=True)
+        rows = spec.conform(_nights(merged.hint("rebalance", "city")))
+        warehouse.table(spec).replace_partitions(rows, arranged=True)
 
 
 def read_latest_state(warehouse: Warehouse) -> DataFrame:
@@ -46,7 +47,7 @@ def read_latest_state(warehouse: Warehouse) -> DataFrame:
 
 
 def _covered_days(snapshots: DataFrame) -> DataFrame:
-    return snapshots.groupBy("quarter_label", BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
+    return snapshots.groupBy("city", "quarter_label", BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
 
 
 def _nights(blocks: DataFrame) -> DataFrame:

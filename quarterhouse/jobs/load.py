@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from itertools import chain
@@ -10,18 +9,18 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.jobs.clean import build_silver_calendar, build_silver_listings
-from quarterhouse.jobs.histories import rebuild_histories
+from quarterhouse.jobs.clean import load_silver_calendar, load_silver_listings
+from quarterhouse.jobs.histories import load_histories
 from quarterhouse.jobs.ingest import ingest, utc_now
 from quarterhouse.jobs.maintenance import compact_gold
 from quarterhouse.jobs.serving import register_views
 from quarterhouse.jobs.star import build_star
-from quarterhouse.jobs.task_log import Outcome, TaskLog
+from quarterhouse.jobs.task_log import Figure, Outcome, TaskLog
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
-from quarterhouse.sources.landing import expected_sizes
+from quarterhouse.sources.landing import Delivery
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +59,14 @@ def load_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) ->
 
 
 def run_tasks(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> None:
-    """Run the `STAGES` in order, recording how each task ends.
+    """Run the `STAGES` in order, recording how each task ends and the quality that it found.
 
-    If the last load did not finish and the landed files still have the same names and sizes, its
-    completed tasks are skipped. In every other case all tasks run.
+    If the last load did not finish and none of the landed files has changed since, its completed
+    tasks are skipped. In every other case all tasks run.
     """
-    tasks = _tasks(warehouse, landing_dir, manifest)
+    delivery = Delivery.expected(manifest, landing_dir)
+    tasks, inputs = _tasks(warehouse, delivery), delivery.fingerprint
     task_log = TaskLog(warehouse)
-    inputs = _fingerprint(landing_dir, manifest)
 
     last = max(task_log.outcomes(), default=None)
     run = last.run + 1 if last else 1
@@ -80,12 +79,12 @@ def run_tasks(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> No
     def attempt(task: str) -> None:
         log.info("Run %d starts task %s", run, task)
         try:
-            tasks[task](load_id)
+            figures = tasks[task](load_id)
         except Exception as error:
             outcome = Outcome(run, utc_now(), load_id, task, f"{type(error).__name__}: {error}")
             task_log.record(outcome)
             raise TaskFailed(outcome) from error
-        task_log.record(Outcome(run, utc_now(), load_id, task))
+        task_log.record(Outcome(run, utc_now(), load_id, task), figures or ())
 
     for stage in STAGES:
         in_parallel(warehouse.spark, attempt, [task for task in stage if task not in finished])
@@ -111,21 +110,23 @@ def table_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def load_quality(warehouse: Warehouse) -> DataFrame:
+    """The figures that the latest load has recorded; `TaskLog.figures` has the earlier ones too."""
+    task_log = TaskLog(warehouse)
+    is_latest = F.col("load_id") == task_log.outcomes()[-1].load_id
+    return task_log.figures().where(is_latest).drop("run", "load_id")
+
+
 def _tasks(
-    warehouse: Warehouse, landing_dir: str, manifest: DataFrame
-) -> dict[str, Callable[[str], object]]:
+    warehouse: Warehouse, delivery: Delivery
+) -> dict[str, Callable[[str], list[Figure] | None]]:
     """Tasks share nothing but stored tables, which is what lets a later run pick any of them up."""
     read = warehouse.read
     return {
-        "ingest": lambda load_id: ingest(warehouse, landing_dir, manifest, load_id),
-        "silver_listings": lambda _: build_silver_listings(warehouse, read(tables.BRONZE_LISTINGS)),
-        "silver_calendar": lambda _: build_silver_calendar(warehouse, read(tables.BRONZE_CALENDAR)),
+        "ingest": lambda load_id: ingest(warehouse, delivery, load_id),
+        "silver_listings": lambda _: load_silver_listings(warehouse),
+        "silver_calendar": lambda _: load_silver_calendar(warehouse),
         "gold": lambda _: build_star(warehouse, read(tables.BRONZE_NEIGHBOURHOODS)),
-        "history": lambda _: rebuild_histories(warehouse),
+        "history": lambda _: load_histories(warehouse),
         "maintenance": lambda _: compact_gold(warehouse),
     }
-
-
-def _fingerprint(landing_dir: str, manifest: DataFrame) -> str:
-    files = sorted(expected_sizes(manifest, landing_dir).items())
-    return hashlib.sha256(repr((str(landing_dir), files)).encode()).hexdigest()[:16]

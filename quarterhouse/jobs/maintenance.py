@@ -11,10 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total, total_if
 from quarterhouse.operators.diff import row_diff
-from quarterhouse.operators.slices import slice_of
+from quarterhouse.operators.slices import among
 from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
@@ -22,8 +21,9 @@ from quarterhouse.session import in_parallel, materialize
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
-# A small table gets smaller files than its spec allows, to use every core, but none below this.
-LEAST_ROWS_PER_FILE = 1_000_000
+# A file is small below this share of a full one. Cutting ranges leaves one at either end.
+SMALL_SHARE = 0.25
+MOST_SMALL_FILES = 2
 
 PLACE = ("table_name", *SNAPSHOT)
 REPORTED = (
@@ -36,6 +36,8 @@ REPORTED = (
     "files_after",
 )
 
+_FILE = "_metadata.file_path"
+
 
 def compact_gold(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, lambda spec: compact(warehouse, spec), CLUSTERED)
@@ -48,29 +50,28 @@ def compact(
     partitions: Column | None = None,
     rows_per_file: int | None = None,
 ) -> None:
-    """Rewrite a table into few, sorted files. Readers keep the old ones until the last is done.
+    """Rewrite the partitions whose files are small, unsorted or overlapping, and no others.
 
-    If every partition fits one file, each gets exactly one. Otherwise the table is cut into ranges
-    of equal size; these run on into the table's key, so even one hot value spreads over many tasks.
-    After a refresh, a condition on the partition columns confines the work to those `partitions`.
+    Their rows are cut into ranges of equal size. These run on into the table's key, so even one hot
+    value spreads over many tasks. Readers keep the old files until the last new one is done. After
+    a refresh, a condition on the partition columns confines the search to those `partitions`.
     """
-    table = warehouse.table(spec)
-    rows, store = table.read(), table.replace
+    table, rows_per_file = warehouse.table(spec), rows_per_file or spec.rows_per_file
+    rows = table.read()
+    if rows.isLocal():  # The table has no files.
+        return
     if partitions is not None:
-        chosen = rows.groupBy(*spec.partition_by).count().where(partitions)
-        rows, store = rows.where(slice_of(chosen, spec.partition_by)), table.replace_partitions
-
-    sizes = rows.groupBy(*spec.partition_by).count()
-    row_count, largest = sizes.agg(total("count"), F.max("count")).first()
-    if rows_per_file is None:
-        per_core = math.ceil(row_count / warehouse.spark.sparkContext.defaultParallelism)
-        rows_per_file = min(spec.rows_per_file, max(per_core, LEAST_ROWS_PER_FILE))
+        rows.groupBy(*spec.partition_by).count().where(partitions)  # Raises on any other column.
+        rows = rows.where(partitions)
+    sizes = _untidy_partitions(spec, rows, rows_per_file)
+    if not sizes:
+        return
 
     order = list(dict.fromkeys([*spec.partition_by, spec.cluster_by, *spec.key]))
-    if spec.partition_by and (largest or 0) <= rows_per_file:
-        spread = rows.repartition(*spec.partition_by)
-    else:
-        spread = rows.repartitionByRange(max(math.ceil(row_count / rows_per_file), 1), *order)
+    store = table.replace_partitions if spec.partition_by else table.replace
+    if spec.partition_by:
+        rows = rows.where(among(spec.partition_by, sizes))
+    spread = rows.repartitionByRange(math.ceil(sum(sizes.values()) / rows_per_file), *order)
     store(spread.sortWithinPartitions(*order), arranged=True)
 
 
@@ -83,25 +84,15 @@ def superseded_folders(warehouse: Warehouse) -> DataFrame:
 
 def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
     """Per partition, the `REPORTED` figures of a table as read before and after `compact`."""
-    files = materialize(
-        union_strict(
-            _file_figures(spec, rows).withColumn("is_after", F.lit(is_after))
-            for rows, is_after in [(before, False), (after, True)]
-        )
-    )
-    old_files, new_files = files.where(~F.col("is_after")), files.where("is_after")
-
-    # Only partitions whose checksums differ are compared row by row.
-    suspect = slice_of(row_diff(_checksums(old_files), _checksums(new_files)), SNAPSHOT)
+    old_files = _placed(spec, before, _FILE).distinct()
+    new_files = materialize(_file_figures(spec, after))
     whole_row = F.struct(*after.columns).alias("row")
-    changed = row_diff(*(_placed(spec, rows, whole_row).where(suspect) for rows in (before, after)))
-
+    changed = row_diff(*(_placed(spec, rows, whole_row) for rows in (before, after)))
     keys = _placed(spec, after, F.col(spec.cluster_by).alias("key"))
     figures = union_drifting(
         [
             old_files.select(*PLACE, F.lit(1).alias("files_before")),
-            new_files.select(*PLACE, F.lit(1).alias("files_after"), "row_count", "null_key_rows"),
-            _overlaps(new_files),
+            _with_overlaps(new_files).withColumn("files_after", F.lit(1)),
             keys.groupBy(*PLACE).agg(F.count_distinct("key").alias("distinct_keys")),
             changed.select(*PLACE, F.abs("copies_gained").alias("changed_rows")),
         ]
@@ -109,7 +100,18 @@ def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> D
     return figures.groupBy(*PLACE).agg(*(total(name).alias(name) for name in REPORTED))
 
 
-def _placed(spec: TableSpec, rows: DataFrame, *columns: Column) -> DataFrame:
+def _untidy_partitions(spec: TableSpec, rows: DataFrame, rows_per_file: int) -> dict[tuple, int]:
+    """The row count of each partition that needs a rewrite. Only the lookup column is read."""
+    small_files = F.count_if(F.col("row_count") < SMALL_SHARE * rows_per_file)
+    is_tidy = F.bool_and("is_sorted") & (total("overlapping_files") == 0)
+    is_tidy &= small_files <= MOST_SMALL_FILES
+    files = _with_overlaps(_file_figures(spec, rows))
+    verdicts = files.groupBy(*PLACE).agg(is_tidy.alias("is_tidy"), F.sum("row_count").alias("size"))
+    untidy = verdicts.where(~F.col("is_tidy")).select("size", *spec.partition_by).collect()
+    return {tuple(partition): size for size, *partition in untidy}
+
+
+def _placed(spec: TableSpec, rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` after each row's `PLACE`, which is null in what does not partition the table."""
     absent = F.lit(None).cast("string")
     partition = [F.col(c) if c in spec.partition_by else absent.alias(c) for c in SNAPSHOT]
@@ -117,51 +119,45 @@ def _placed(spec: TableSpec, rows: DataFrame, *columns: Column) -> DataFrame:
 
 
 def _file_figures(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    # The hash skips nulls, so on its own it would miss a value moving to another column.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("row_hash")
-    file, key = F.input_file_name().alias("file"), F.col(spec.cluster_by).alias("key")
+    """Per file, its size and range of keys. It `is_sorted` if each key ends before the next starts."""
+    key = F.col(spec.cluster_by).alias("key")
     per_key = (
-        _placed(spec, rows, file, key, row_hash)
-        .groupBy(*PLACE, "file", "key")
+        _placed(spec, rows, _FILE, "_metadata.row_index", key)
+        .groupBy(*PLACE, "file_path", "key")
         .agg(
             F.count("*").alias("row_count"),
-            F.bit_xor("row_hash").alias("hash_xor"),
-            F.sum(F.shiftright("row_hash", 44)).alias("hash_sum"),
+            F.min("row_index").alias("first_row"),
+            F.max("row_index").alias("last_row"),
         )
     )
-    return per_key.groupBy(*PLACE, "file").agg(
-        *_checksum_columns(),
-        F.min("key").alias("least"),
-        F.max("key").alias("greatest"),
-        total_if(F.isnull("key"), "row_count").alias("null_key_rows"),
+    by_key = Window.partitionBy(*PLACE, "file_path").orderBy("key")
+    in_order = F.lag("last_row", default=-1).over(by_key) < F.col("first_row")
+    return (
+        per_key.withColumn("in_order", in_order)
+        .groupBy(*PLACE, "file_path")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            total_if(F.isnull("key"), "row_count").alias("null_key_rows"),
+            F.min("key").alias("least"),
+            F.max("key").alias("greatest"),
+            F.bool_and("in_order").alias("is_sorted"),
+        )
     )
 
 
-def _checksums(files: DataFrame) -> DataFrame:
-    return files.groupBy(*PLACE).agg(*_checksum_columns())
-
-
-def _checksum_columns() -> list[Column]:
-    merges = {"row_count": F.sum, "hash_xor": F.bit_xor, "hash_sum": F.sum}
-    return [merge(name).alias(name) for name, merge in merges.items()]
+def _with_overlaps(files: DataFrame) -> DataFrame:
+    """Add `overlapping_files`: how many earlier files' ranges of keys a file reaches into.
 
-
-def _overlaps(files: DataFrame) -> DataFrame:
-    """Pairs of files whose key ranges reach into each other, counted in one sweep over the keys.
-
-    A range that opens overlaps all that are open. At equal keys closing comes first, since files
-    that merely share a boundary value do not overlap.
+    In one sweep over the keys, a range that opens overlaps all that are open. At equal keys closing
+    comes first, since files that merely share a boundary value do not overlap.
     """
     least, greatest = F.col("least"), F.col("greatest")
-    width = (least < greatest).cast("int")
+    width = F.coalesce((least < greatest).cast("int"), F.lit(0))
     edges = F.array(
         F.struct(least.alias("at"), width.alias("step")),
         F.when(least < greatest, F.struct(greatest.alias("at"), F.lit(-1).alias("step"))),
     )
     sweep = Window.partitionBy(*PLACE).orderBy("at", "step")
     open_ranges = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        files.select(*PLACE, F.inline(edges))
-        .where(present("at"))
-        .select(*PLACE, F.when(F.col("step") >= 0, open_ranges).alias("overlapping_files"))
-    )
+    swept = files.select("*", F.inline(edges)).withColumn("overlapping_files", open_ranges)
+    return swept.where(F.col("step") >= 0).drop("at", "step")

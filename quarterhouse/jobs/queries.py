@@ -150,7 +150,7 @@ def serving_views(
     """Store gold and history, register the twelve SQL views, and describe each."""
     warehouse = Warehouse(spark, warehouse_dir)
     _store_star(warehouse, Layers(spark, data_dir))
-    histories.rebuild_histories(warehouse)
+    histories.load_histories(warehouse)
     return serving.describe_views(spark, serving.register_views(warehouse))
 
 

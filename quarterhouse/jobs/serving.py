@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,37 +23,47 @@ SERVED_TABLES = (
     tables.DIM_DATE,
 )
 
+_PLACED_LISTINGS = (tables.FACT_LISTING_SNAPSHOT, tables.DIM_NEIGHBOURHOOD)
 
-def register_base_view(warehouse: Warehouse, spec: TableSpec) -> str:
-    """Show a table in its declared columns and types, or as stored if it declares none."""
-    name = f"vw_{spec.name}"
-    spec.conform(warehouse.read(spec)).createOrReplaceTempView(name)
-    return name
+# Each business view's report, and the tables whose base views it reads.
+BUSINESS_VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[TableSpec, ...]]] = {
+    "vw_avg_price_by_neighbourhood": (market.avg_price_by_neighbourhood, _PLACED_LISTINGS),
+    "vw_superhost_status_changes": (hosts.superhost_status_changes, (tables.DIM_HOST,)),
+    "vw_occupancy_rate_by_city": (occupancy.by_city, (tables.FACT_CALENDAR_AVAILABILITY,)),
+    "vw_room_type_mix_by_city": (market.room_type_mix_by_city, (tables.FACT_LISTING_SNAPSHOT,)),
+    "vw_top_neighbourhoods_by_listing_count": (market.top_neighbourhoods, _PLACED_LISTINGS),
+    "vw_city_comparison_summary": (market.city_comparison_summary, (tables.FACT_LISTING_SNAPSHOT,)),
+}
+
+# The columns by which views tell a row's quarter.
+QUARTER_COLUMNS = ("quarter_label", "effective_start_quarter", "current_status_as_of")
+
+# Tables are written side by side, and a business view may read two of them.
+_defining = Lock()
+
+
+def register_base_view(warehouse: Warehouse, spec: TableSpec, above: Sequence[str] = ()) -> str:
+    """Show a table in its declared columns and types, or as stored if it declares none.
+
+    After each write to the table in this session, the view and the business views `above` it are
+    defined anew, so they show the new rows.
+    """
+    warehouse.table(spec).watch(_base_view(spec), partial(_define, warehouse, [spec], above))
+    _define(warehouse, [spec], ())
+    return _base_view(spec)
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Create or replace the twelve views in the warehouse's session, and return their names.
 
-    Views keep showing the tables as they are now, so register them again after a write.
+    They follow every write made in that session. To see those of another, register them again.
     """
-    base_views = [register_base_view(warehouse, spec) for spec in SERVED_TABLES]
-    view = warehouse.spark.table
-    listings, neighbourhoods = view("vw_fact_listing_snapshot"), view("vw_dim_neighbourhood")
-    business_views = {
-        "vw_avg_price_by_neighbourhood": market.avg_price_by_neighbourhood(
-            listings, neighbourhoods
-        ),
-        "vw_superhost_status_changes": hosts.superhost_status_changes(view("vw_dim_host")),
-        "vw_occupancy_rate_by_city": occupancy.by_city(view("vw_fact_calendar_availability")),
-        "vw_room_type_mix_by_city": market.room_type_mix_by_city(listings),
-        "vw_top_neighbourhoods_by_listing_count": market.top_neighbourhoods(
-            listings, neighbourhoods
-        ),
-        "vw_city_comparison_summary": market.city_comparison_summary(listings),
-    }
-    for name, rows in business_views.items():
-        rows.createOrReplaceTempView(name)
-    return [*base_views, *business_views]
+    base_views = []
+    for spec in SERVED_TABLES:
+        above = [name for name, (_, sources) in BUSINESS_VIEWS.items() if spec in sources]
+        base_views.append(register_base_view(warehouse, spec, above))
+    _define(warehouse, (), list(BUSINESS_VIEWS))
+    return [*base_views, *BUSINESS_VIEWS]
 
 
 def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:
@@ -66,6 +78,21 @@ def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:
     )
 
 
+def view_freshness(spark: SparkSession, views: Sequence[str]) -> DataFrame:
+    """Each view's row count and latest quarter, if it has one, as a SQL user finds them now."""
+
+    def freshness(view: str) -> DataFrame:
+        columns = spark.table(view).columns
+        quarter = next((name for name in QUARTER_COLUMNS if name in columns), "string(NULL)")
+        return spark.sql(
+            f"SELECT :view AS view_name, count(*) AS row_count, max({quarter}) AS latest_quarter "
+            "FROM IDENTIFIER(:view)",
+            {"view": view},
+        )
+
+    return union_strict(map(freshness, views))
+
+
 SNAPSHOT_HEADLINES = """
 WITH priced AS (
     SELECT city, quarter_label, count(*) AS n FROM vw_avg_price_by_neighbourhood GROUP BY ALL
@@ -92,3 +119,17 @@ LEFT JOIN versions USING (city, quarter_label)
 def snapshot_headlines(spark: SparkSession) -> DataFrame:
     """The dashboard's key figures per snapshot, asked in SQL of the registered views."""
     return spark.sql(SNAPSHOT_HEADLINES)
+
+
+def _base_view(spec: TableSpec) -> str:
+    return f"vw_{spec.name}"
+
+
+def _define(warehouse: Warehouse, specs: Sequence[TableSpec], business_views: Sequence[str]) -> None:
+    with _defining:
+        for spec in specs:
+            spec.conform(warehouse.read(spec)).createOrReplaceTempView(_base_view(spec))
+        for name in business_views:
+            report, sources = BUSINESS_VIEWS[name]
+            rows = report(*(warehouse.spark.table(_base_view(spec)) for spec in sources))
+            rows.createOrReplaceTempView(name)

@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
+from quarterhouse.jobs.clean import merge_silver
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import run_together
+from quarterhouse.session import run_together, task_per_file
 
 
 def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
@@ -32,8 +32,8 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
         warehouse.store(tables.FACT_LISTING_SNAPSHOT, fact, arranged=True)
 
     def store_calendar_fact() -> None:
-        fact = gold.fact_calendar_availability(calendar)
-        warehouse.store(tables.FACT_CALENDAR_AVAILABILITY, fact, arranged=True)
+        fact = _calendar_fact(warehouse, F.lit(True))
+        warehouse.table(tables.FACT_CALENDAR_AVAILABILITY).replace(fact, arranged=True)
 
     run_together(
         warehouse.spark,
@@ -60,11 +60,7 @@ def refresh_star(
     rewritten. Repeating a refresh changes nothing, and completes one that stopped.
     """
     before = {spec: warehouse.read(spec) for spec in tables.STAR}
-    listings, calendars = run_together(
-        warehouse.spark,
-        lambda: merge_silver_listings(warehouse, bronze_listings),
-        lambda: merge_silver_calendar(warehouse, bronze_calendar),
-    )
+    listings, calendars = merge_silver(warehouse, bronze_listings, bronze_calendar)
     follow_silver(warehouse, listings, calendars)
     rewritten = {
         tables.FACT_LISTING_SNAPSHOT: listings.rows,
@@ -120,7 +116,15 @@ def _follow_calendar(warehouse: Warehouse, touched: Snapshots) -> None:
     # The dimension goes first, so that no reader meets a date key without its day.
     warehouse.store(tables.DIM_DATE, gold.dim_date(days))
     fact = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
-    fact.replace_partitions(gold.fact_calendar_availability(calendar), touched.pairs, arranged=True)
+    fact.replace_partitions(_calendar_fact(warehouse, touched.rows), touched.pairs, arranged=True)
+
+
+def _calendar_fact(warehouse: Warehouse, snapshots: Column) -> DataFrame:
+    """Silver's files hold separate ranges of listings. Copied one by one, they need no compaction."""
+    spec = tables.FACT_CALENDAR_AVAILABILITY
+    files = Warehouse(task_per_file(warehouse.spark), warehouse.path).read(tables.SILVER_CALENDAR)
+    fact = gold.fact_calendar_availability(files.where(snapshots))
+    return fact.sortWithinPartitions(*spec.partition_by, spec.cluster_by)
 
 
 def _changes(spec: TableSpec, before: DataFrame, after: DataFrame, rewritten: Column) -> DataFrame:

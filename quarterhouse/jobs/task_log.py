@@ -1,13 +1,23 @@
-"""The durable record of how each task of each run of the load ended."""
+"""The durable record of how each task of each run of the load ended, and what it found."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarterhouse.functions.measures import ratio
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.sources.folder import Folder
 
+_FIGURES = (
+    "run int, load_id string, figures array<struct<table_name: string, quarter_label: string, "
+    "metric: string, metric_value: bigint, total_rows: bigint>>"
+)
+
 
 @dataclass(frozen=True, order=True)
 class Outcome:
@@ -20,20 +30,38 @@ class Outcome:
     error: str | None = None
 
 
+@dataclass(frozen=True)
+class Figure:
+    """A measure of data quality: it applies to `metric_value` of `total_rows` rows."""
+
+    table_name: str
+    quarter_label: str | None
+    metric: str
+    metric_value: int
+    total_rows: int
+
+
 class TaskLog:
     """One JSON line per outcome under the warehouse's `task_log` folder."""
 
     def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
         self._folder = Folder(warehouse.spark, f"{warehouse.path}/task_log")
 
-    def record(self, outcome: Outcome) -> None:
-        name = f"run-{outcome.run}-{outcome.task}.json"
-        self._folder.write_line(name, json.dumps(asdict(outcome)))
+    def record(self, outcome: Outcome, figures: Sequence[Figure] = ()) -> None:
+        entry = {**asdict(outcome), "figures": [asdict(figure) for figure in figures]}
+        self._folder.write_line(f"run-{outcome.run}-{outcome.task}.json", json.dumps(entry))
 
     def outcomes(self) -> list[Outcome]:
         """All outcomes, oldest first."""
-        lines = map(self._folder.first_line, self._folder.glob("run-*.json"))
-        return sorted(Outcome(**json.loads(line)) for line in lines)
+        entries = (json.loads(self._folder.read_line(name)) for name in self._folder.glob("*.json"))
+        return sorted(Outcome(*(entry[each.name] for each in fields(Outcome))) for entry in entries)
+
+    def figures(self) -> DataFrame:
+        """Every `Figure` of every run, with its `run`, its `load_id` and a `metric_percent`."""
+        entries = self._spark.read.json(self._folder.path, _FIGURES, pathGlobFilter="*.json")
+        figures = entries.select("run", "load_id", F.inline("figures"))
+        return figures.withColumn("metric_percent", ratio(100 * F.col("metric_value"), "total_rows"))
 
     def finished_tasks(self) -> dict[str, int]:
         """The tasks that the latest load has completed, each with the run in which it did."""

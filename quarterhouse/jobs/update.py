@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,8 @@ from quarterhouse.operators.slices import among
 from quarterhouse.plans import gold, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel, run_together
-from quarterhouse.sources import landing
-from quarterhouse.sources.folder import partition_values
-from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS, Dataset
+from quarterhouse.session import run_together
+from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS, Delivery, find_expected
 
 log = logging.getLogger(__name__)
 
@@ -30,65 +27,46 @@ class NotLoaded(RuntimeError):
 
 
 def update_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) -> Warehouse:
-    """Load the manifest's files that are new or have changed in size, and register the views.
+    """Load the manifest's files that are new or were issued again, and register the views.
 
-    The tables end up as after a full load, but no other snapshot's calendar is rewritten, and files
-    that are loaded already need not be in the landing folder any more. The audit is written last
-    and every step before it can be repeated, so running a stopped update again completes it.
+    A file counts as issued again if its size or its modification time has changed. The tables end
+    up as after a full load, but no other snapshot's calendar is rewritten, and files that are
+    loaded already need not be in the landing folder any more. Files are marked as loaded last, and
+    every step before that can be repeated, so running a stopped update again completes it.
     """
     warehouse = Warehouse(manifest.sparkSession, warehouse_dir)
     if not load.is_loaded(warehouse):
         raise NotLoaded(f"Run or finish the full load of {warehouse.path} first")
 
-    loaded = _audited_sizes(warehouse)
-    outstanding = {
-        file: size
-        for file, size in landing.expected_sizes(manifest, landing_dir).items()
-        if file not in loaded or size not in (None, loaded[file])
-    }
-    if sizes := landing.require_landed(outstanding):
-        started_at = ingest.utc_now()
-        republished = {file: size for file, size in sizes.items() if file in loaded}
-        log.info("Loading %d files, %d of them republished", len(sizes), len(republished))
-        _take_in(warehouse, landing_dir, sizes)
-        if CALENDAR.files_among(republished):
+    outstanding = ingest.not_loaded(warehouse, find_expected(manifest, landing_dir))
+    delivery, started_at = Delivery(outstanding, landing_dir), ingest.utc_now()
+    if delivery.files:
+        log.info("Loading %d files", len(delivery.files))
+        _take_in(warehouse, delivery)
+        is_calendar = F.col("file_path").isin(delivery.paths(CALENDAR))
+        if not warehouse.read(tables.LOADED_FILES).where(is_calendar).isEmpty():
             _trim_dates(warehouse)
-        ingest.audit_files(warehouse, sizes, started_at, load_id=started_at)
+        ingest.audit_files(warehouse, delivery, started_at, load_id=delivery.fingerprint)
+        ingest.mark_loaded(warehouse, delivery)
     register_views(warehouse)
     return warehouse
 
 
-def _audited_sizes(warehouse: Warehouse) -> dict[str, int]:
-    last_size = F.max_by("size_bytes", "validated_at").cast("bigint")
-    return dict(warehouse.read(tables.BRONZE_AUDIT).groupBy("file_path").agg(last_size).collect())
-
-
-def _take_in(warehouse: Warehouse, landing_dir: str, sizes: Mapping[str, int]) -> None:
-    spark = warehouse.spark
-
-    def add(dataset: Dataset) -> frozenset[tuple[str, ...]]:
-        ingest.add_files(warehouse, landing_dir, dataset, sizes)
-        return frozenset(map(partition_values, dataset.files_among(sizes)))
-
-    places = dict(zip(landing.DATASETS, in_parallel(spark, add, landing.DATASETS)))
-    listings, calendars = Snapshots(places[LISTINGS]), Snapshots(places[CALENDAR])
+def _take_in(warehouse: Warehouse, delivery: Delivery) -> None:
+    ingest.add_files(warehouse, delivery)
+    listings, calendars = Snapshots(delivery.places(LISTINGS)), Snapshots(delivery.places(CALENDAR))
     rebuild_silver_snapshots(warehouse, listings, calendars)
 
     # A city's lookup decides the neighbourhood keys of all its snapshots, old ones included.
-    if places[NEIGHBOURHOODS]:
+    if cities := delivery.places(NEIGHBOURHOODS):
         lookup = warehouse.read(tables.BRONZE_NEIGHBOURHOODS)
         warehouse.store(tables.DIM_NEIGHBOURHOOD, gold.dim_neighbourhood(lookup))
-        rekeyed = among(["city"], places[NEIGHBOURHOODS])
+        rekeyed = among(["city"], cities)
         listings |= Snapshots.of(warehouse.read(tables.SILVER_LISTINGS).where(rekeyed))
     follow_silver(warehouse, listings, calendars)
-
-    # Cities publish at their own pace, so one's newest quarter is often another's past.
-    fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
-    in_parallel(
-        spark, lambda each: histories.backfill(warehouse, each, fact, listings), histories.HISTORIES
-    )
+    histories.follow_fact(warehouse, listings)
     run_together(
-        spark,
+        warehouse.spark,
         lambda: compact(warehouse, tables.FACT_CALENDAR_AVAILABILITY, partitions=calendars.rows),
         lambda: compact(warehouse, tables.FACT_LISTING_SNAPSHOT, partitions=listings.city_rows),
         lambda: compact(warehouse, tables.DIM_LISTING),

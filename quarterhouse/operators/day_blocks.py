@@ -20,10 +20,14 @@ DAYS_PER_BLOCK = 64
 SALT_BUCKETS = 256
 
 
-def pack(rows: DataFrame, day: str) -> DataFrame:
-    """Fold rows that differ only in `day` into one row per block. Null dates share a null block."""
+def pack(rows: DataFrame, day: str, count_as: str | None = None) -> DataFrame:
+    """Fold rows that differ only in `day` into one row per block. Null dates share a null block.
+
+    The column `count_as` gets the number of rows behind each block, copies included.
+    """
     others = [name for name in rows.columns if name != day]
-    return as_blocks(rows, day).groupBy(*others, BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
+    counted = [F.count("*").alias(count_as)] if count_as else []
+    return as_blocks(rows, day).groupBy(*others, BLOCK).agg(F.bit_or(DAYS).alias(DAYS), *counted)
 
 
 def is_packed(rows: DataFrame) -> bool:
@@ -75,6 +79,7 @@ def greatest_per_day(
     *,
     settled: DataFrame | None = None,
     clustered: bool = False,
+    tallies: Sequence[str] = (),
 ) -> DataFrame:
     """Leave each entity's day only in the greatest block by `order`, like `greatest_per_key`.
 
@@ -84,14 +89,20 @@ def greatest_per_day(
 
     The result is partitioned by `entity`, so windows and aggregates per entity need no further
     shuffle. If `clustered`, the partitions are sorted ranges of equal size, which suits a write.
+    The `tallies` of competing blocks all go to the greatest, so their totals are kept.
     """
     greatest_first = [F.desc_nulls_last(name) for name in order]
 
-    def compete(rivals: DataFrame, *group: Column | str) -> DataFrame:
-        left = rivals.withColumn(DAYS, first_days(group, greatest_first))
+    def compete(rivals: DataFrame, *group: str) -> DataFrame:
+        ranked = Window.partitionBy(*group).orderBy(*greatest_first)
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_greatest = F.row_number().over(ranked) == 1
+        totals = {name: F.when(is_greatest, F.sum(name).over(whole)) for name in tallies}
+        left = rivals.withColumns({DAYS: first_days(group, greatest_first), **totals})
         return left.where(F.col(DAYS) != 0)
 
-    finalists = compete(blocks, *entity, BLOCK, F.pmod(F.hash(*order), F.lit(SALT_BUCKETS)))
+    salted = blocks.withColumn("salt", F.pmod(F.hash(*order), F.lit(SALT_BUCKETS)))
+    finalists = compete(salted, *entity, BLOCK, "salt").drop("salt")
     if settled is not None:
         finalists = finalists.unionByName(settled.select(*finalists.columns))
     gather = finalists.repartitionByRange if clustered else finalists.repartition
@@ -107,9 +118,11 @@ def first_days(group: Sequence[Column | str], order: Sequence[Column | str]) ->
 
 def _at_bits(blocks: DataFrame, bits: Column, day: str) -> DataFrame:
     """One row per set bit, with its `position` and the day it stands for."""
-    position = F.col("position")
+    position, digits = F.col("position"), F.bin(bits)
+    highest = F.length(digits) - 1
+    lowest = F.least(F.length(F.substring_index(digits, "1", -1)), highest)
     return (
-        blocks.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BLOCK - 1))))
+        blocks.withColumn("position", F.explode(F.sequence(lowest, highest)))
         .where(F.bit_get(bits, position) == 1)
         .withColumn(day, F.date_from_unix_date(F.col(BLOCK) * DAYS_PER_BLOCK + position))
     )

@@ -107,9 +107,12 @@ def apply_snapshot(
 
     Whatever an earlier attempt at the quarter left is rewound first, so repeating it changes
     nothing and repeating it with corrected rows leaves no empty version. Closed versions are
-    passed through without a shuffle.
+    passed through without a shuffle. If a version starts after `quarter`, computing the result
+    raises an error: such a snapshot needs `build_history`.
     """
-    history = rewind(history, quarter)
+    too_old = F.concat(F.lit(f"{quarter} is too old for a history that holds "), START)
+    start = F.when(F.col(START) > quarter, F.raise_error(too_old)).otherwise(F.col(START))
+    history = rewind(history.withColumn(START, start), quarter)
     stored, outcome = F.col("stored"), F.col("outcome")
     kept = _version(dimension, stored, stored[START], F.when(outcome == "CHANGED", quarter))
     opened = _version(dimension, F.col("arrived"), F.lit(quarter))

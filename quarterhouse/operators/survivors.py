@@ -13,19 +13,23 @@ def greatest_per_key(
     key: Sequence[str],
     first: Sequence[str] = (),
     needed: Collection[str] | None = None,
+    tallies: Sequence[str] = (),
 ) -> DataFrame:
     """Keep each key's greatest row: by the `first` columns, then by the others from left to right.
 
     Null is lowest, and nulls in the key count as equal. This is an aggregate, so every task
     reduces its own copies of a key before the shuffle, and it also works on a stream. If only some
-    columns are `needed`, the result has just those and the key.
+    columns are `needed`, the result has just those and the key. The `tallies` are not compared, but
+    added up over all rows of a key.
     """
-    kept = [name for name in rows.columns if needed is None or name in (*key, *needed)]
-    order = deciding([*first, *(name for name in rows.columns if name not in (*key, *first))], kept)
-    if not order:
+    columns = [name for name in rows.columns if name not in tallies]
+    kept = [name for name in columns if needed is None or name in (*key, *needed)]
+    order = deciding([*first, *(name for name in columns if name not in (*key, *first))], kept)
+    if not order and not tallies:
         return rows.select(*kept).distinct()
-    best = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("best"))
-    return best.select(*key, "best.*").select(*kept)
+    sums = [F.sum(name).alias(name) for name in tallies]
+    best = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("best"), *sums)
+    return best.select(*key, "best.*", *tallies).select(*kept, *tallies)
 
 
 def deciding(order: Sequence[str], needed: Collection[str]) -> list[str]:
@@ -40,6 +44,14 @@ def deciding(order: Sequence[str], needed: Collection[str]) -> list[str]:
 
 def upsert(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """`arrived`, plus the `stored` rows whose key it lacks. Nulls in the key count as equal."""
+    return _match(stored, arrived, key, "left_anti").unionByName(arrived)
+
+
+def with_keys_of(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `stored` rows that an `upsert` of `arrived` would replace."""
+    return _match(stored, arrived, key, "left_semi")
+
+
+def _match(stored: DataFrame, arrived: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"arrived.{name}")) for name in key]
-    kept = stored.alias("stored").join(arrived.alias("arrived"), same_key, "left_anti")
-    return kept.unionByName(arrived)
+    return stored.alias("stored").join(arrived.alias("arrived"), same_key, how)

@@ -5,7 +5,7 @@ A bad value becomes null or raises a flag. Only deduplication removes rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,8 @@ NIGHT_PARSERS = {"available": parse_flag, **dict.fromkeys(STAY_LIMITS, parse_int
 
 CALENDAR_PRECEDENCE = ("_ingested_at", *NIGHT_PARSERS)
 
+DELIVERED = "delivered_rows"
+
 
 def lineage(bronze: DataFrame) -> DataFrame:
     """Each delivered row's snapshot and ingest time, under their silver names."""
@@ -83,6 +85,13 @@ def clean_listings(bronze: DataFrame) -> DataFrame:
     return dedupe_listings(parse_listings(bronze))
 
 
+def tallied_listings(bronze: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Silver listings, with columns that add up to the `DELIVERED` rows and to their `faults`."""
+    tallies = {DELIVERED: F.lit(1), **{name: fault.cast("int") for name, fault in faults.items()}}
+    parsed = parse_listings(bronze).withColumns(tallies)
+    return greatest_per_key(parsed, SILVER_LISTINGS.key, ["_ingested_at"], tallies=list(tallies))
+
+
 def parse_calendar(bronze: DataFrame) -> DataFrame:
     """Every delivered calendar row in the silver columns, repeats included.
 
@@ -115,6 +124,22 @@ def calendar_blocks(
     return _flagged(survivors)
 
 
+def overlay(days: DataFrame, blocks: DataFrame, needed: Collection[str]) -> DataFrame:
+    """The blocks that survive when silver `days` compete with `calendar_blocks` of other rows."""
+    order = _precedence(needed)
+    stored = pack(days.select(*SILVER_CALENDAR.key, *order), "date")
+    return greatest_per_day(stored, LISTING_SNAPSHOT, order, settled=blocks)
+
+
+def tallied_calendar(bronze: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Clustered `calendar_blocks`, tallied like `tallied_listings`. `faults` apply to blocks."""
+    packed = pack(_dated_calendar(bronze, CALENDAR_PRECEDENCE), "date", count_as=DELIVERED)
+    faulty = {name: F.when(fault, F.col(DELIVERED)) for name, fault in faults.items()}
+    blocks, listing = _flagged(_typed(packed)).withColumns(faulty), (*SNAPSHOT, "listing_id")
+    tallies = [DELIVERED, *faults]
+    return greatest_per_day(blocks, listing, CALENDAR_PRECEDENCE, clustered=True, tallies=tallies)
+
+
 def calendar_texts(bronze: DataFrame, needed: Collection[str] = CALENDAR_PRECEDENCE) -> DataFrame:
     """`bronze` with only the columns that `calendar_blocks` reads for the `needed` values."""
     return bronze.select("listing_id", "date", *SOURCE_SNAPSHOT, *_precedence(needed))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from quarterhouse.plans.tables import SNAPSHOT
 class Snapshots:
     """A set of (city, quarter) pairs, and filters for them that prune a table's partitions."""
 
-    pairs: frozenset[tuple[str, str]]
+    pairs: frozenset[tuple[str, str]] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame) -> Snapshots:
@@ -31,7 +32,7 @@ class Snapshots:
         """True for the rows of these snapshots' cities, in any quarter."""
         return among(["city"], self.cities)
 
-    @property
+    @cached_property
     def cities(self) -> set[tuple[str]]:
         """The partitions that hold these snapshots in a table that is partitioned by city."""
         return {(city,) for city, _ in self.pairs}
@@ -42,3 +43,13 @@ class Snapshots:
 
     def __or__(self, other: Snapshots) -> Snapshots:
         return Snapshots(self.pairs | other.pairs)
+
+    def __sub__(self, other: Snapshots) -> Snapshots:
+        return Snapshots(self.pairs - other.pairs)
+
+    def __bool__(self) -> bool:
+        return bool(self.pairs)
+
+    def where(self, test: Callable[[str, str], bool]) -> Snapshots:
+        """Those whose city and quarter pass `test`."""
+        return Snapshots(frozenset(pair for pair in self.pairs if test(*pair)))

@@ -94,6 +94,24 @@ BRONZE_AUDIT = TableSpec(
     "bronze_audit",
     columns=dict.fromkeys(["file_path", "size_bytes", "validated_at", "status"], "string"),
 )
+LOADED_FILES = TableSpec(
+    "bronze",
+    "loaded_files",
+    key=("file_path",),
+    columns={"file_path": "string", "size_bytes": "bigint", "modified_at": "bigint"},
+)
+MALFORMED_RECORDS = TableSpec(
+    "bronze",
+    "malformed_records",
+    columns={
+        "file_path": "string",
+        "dataset": "string",
+        "problem": "string",
+        "header_fields": "int",
+        "record_fields": "int",
+        "record_text": "string",
+    },
+)
 
 SILVER_LISTINGS = TableSpec(
     "silver",
@@ -213,7 +231,7 @@ CALENDAR_LATEST_STATE = TableSpec(
     "gold",
     "calendar_latest_state",
     key=("listing_id", "city", "date"),
-    partition_by=("stay_quarter",),
+    partition_by=("city", "stay_quarter"),
     columns={
         "listing_id": "string",
         "city": "string",
@@ -249,6 +267,7 @@ LIVE_INGEST_QUALITY = TableSpec(
     "live",
     "ingest_quality",
     key=("window_date", "city"),
+    partition_by=("window_date",),
     columns={
         "window_date": "date",
         "city": "string",
@@ -278,4 +297,5 @@ LIVE = (
     LIVE_OCCUPANCY_BY_NEIGHBOURHOOD,
     LIVE_INGEST_QUALITY,
 )
-ALL = (*BRONZE, *SILVER, *STAR, *HISTORY, CALENDAR_LATEST_STATE, SUPPLY_SKETCHES, *LIVE)
+OTHERS = (LOADED_FILES, MALFORMED_RECORDS, CALENDAR_LATEST_STATE, SUPPLY_SKETCHES)
+ALL = (*BRONZE, *SILVER, *STAR, *HISTORY, *LIVE, *OTHERS)

@@ -2,50 +2,127 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
 from quarterhouse.functions.measures import total, total_if
-from quarterhouse.operators.day_blocks import BLOCK, days_per_row
-from quarterhouse.operators.scd2 import START, join_as_of
+from quarterhouse.operators.day_blocks import BLOCK, as_days, days_per_row
+from quarterhouse.operators.scd2 import QUARTER, START, join_as_of
 from quarterhouse.operators.unions import union_drifting
+from quarterhouse.plans import gold, silver, tables
 from quarterhouse.plans.history import HOST, host_snapshots
 from quarterhouse.plans.layers import Layers
-from quarterhouse.plans.silver import lineage
-from quarterhouse.plans.tables import LISTING_SNAPSHOT, SNAPSHOT
+from quarterhouse.plans.tables import LISTING_SNAPSHOT, SNAPSHOT, TableSpec
+from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.profiling import row_counts
+from quarterhouse.reports.hosts import superhost_status_changes
+from quarterhouse.session import materialize, run_together
+from quarterhouse.sources.landing import DATASETS
 
 LAYER_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
 
 
 def layer_row_counts(layers: Layers) -> DataFrame:
-    """Rows per dataset and snapshot in each layer. Neighbourhoods have no quarter and no silver."""
-    tables_by_dataset = {
-        "listings": (lineage(layers.bronze_listings), layers.silver_listings, layers.listings()),
-        # Of the two stored calendars, only silver has the date.
-        "calendar": (lineage(layers.bronze_calendar), layers.calendar("date"), layers.calendar()),
-        "neighbourhoods": (
-            layers.bronze_neighbourhoods.select(F.col("_source_city").alias("city")),
-            None,
-            layers.dim_neighbourhood,
-        ),
-    }
+    """Rows per dataset and snapshot in each layer. Neighbourhoods have no quarter and no silver.
 
-    def count(dataset: str, layer: str, rows: DataFrame) -> DataFrame:
+    Stored tables are counted as they are. Where silver is not stored, one pass over bronze derives
+    it together with the number of delivered rows, and the fact is planned from that.
+    """
+    stored = layers.warehouse.read_if_stored
+
+    def sizes(rows: DataFrame, layer: str, weight: str | None = None) -> DataFrame:
         by = [name for name in SNAPSHOT if name in rows.columns]
-        size = F.sum(days_per_row(rows)).alias(layer)
-        return rows.groupBy(*by).agg(size, F.lit(dataset).alias("dataset"))
+        return rows.groupBy(*by).agg(F.sum(weight or F.lit(1)).alias(f"{layer}_rows"))
+
+    def of_dataset(
+        bronze: DataFrame, tally: Callable, spec: TableSpec, to_fact: Callable, fact_spec: TableSpec
+    ) -> list[DataFrame]:
+        cleaned, fact = stored(spec), stored(fact_spec)
+        delivered = sizes(silver.lineage(bronze), "bronze")
+        if cleaned is None:
+            tallied = materialize(tally(bronze, {}))
+            cleaned, delivered = as_days(tallied, "date"), sizes(tallied, "bronze", silver.DELIVERED)
+        fact = to_fact(cleaned) if fact is None else fact
+        return [delivered, sizes(cleaned, "silver"), sizes(fact, "gold")]
 
+    listings, calendar = run_together(
+        layers.warehouse.spark,
+        lambda: of_dataset(
+            layers.bronze_listings,
+            silver.tallied_listings,
+            tables.SILVER_LISTINGS,
+            lambda rows: gold.fact_listing_snapshot(rows, layers.dim_neighbourhood),
+            tables.FACT_LISTING_SNAPSHOT,
+        ),
+        lambda: of_dataset(
+            layers.bronze_calendar,
+            silver.tallied_calendar,
+            tables.SILVER_CALENDAR,
+            gold.fact_calendar_availability,
+            tables.FACT_CALENDAR_AVAILABILITY,
+        ),
+    )
+    lookup = layers.bronze_neighbourhoods.select(F.col("_source_city").alias("city"))
+    places = [sizes(lookup, "bronze"), sizes(layers.dim_neighbourhood, "gold")]
     counts = union_drifting(
-        count(dataset, layer, rows)
-        for dataset, tables in tables_by_dataset.items()
-        for layer, rows in zip(LAYER_COUNTS, tables)
-        if rows is not None
+        layer.withColumn("dataset", F.lit(dataset.name))
+        for dataset, its_layers in zip(DATASETS, (listings, calendar, places))
+        for layer in its_layers
     )
     return counts.groupBy("dataset", *SNAPSHOT).agg(*(F.sum(c).alias(c) for c in LAYER_COUNTS))
 
 
+def snapshot_totals(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
+    """What each stored table holds of each snapshot, to hold an update against a full load.
+
+    There is a row for each of `snapshots`, by default for those of the two facts.
+    """
+    rows, read = F.count("*"), warehouse.read_or_empty
+
+    def totals(table: DataFrame, quarter: str = QUARTER, **measures: Column) -> DataFrame:
+        named = (measure.alias(name) for name, measure in measures.items())
+        return table.groupBy("city", F.col(quarter).alias(QUARTER)).agg(*named)
+
+    parts = union_drifting(
+        [
+            totals(silver.lineage(read(tables.BRONZE_LISTINGS)), bronze_listing_rows=rows),
+            totals(silver.lineage(read(tables.BRONZE_CALENDAR)), bronze_calendar_rows=rows),
+            totals(
+                read(tables.FACT_LISTING_SNAPSHOT),
+                total_listings=rows,
+                matched_listings=F.count("neighbourhood_key"),
+                avg_price=F.avg("price"),
+            ),
+            totals(
+                read(tables.FACT_CALENDAR_AVAILABILITY),
+                calendar_rows=rows,
+                total_listing_days=F.count("available"),
+                booked_days=F.count_if(~F.col("available")),
+            ),
+            totals(read(tables.DIM_LISTING_CURRENT), current_listings=rows),
+            totals(read(tables.DIM_HOST_CURRENT), current_hosts=rows),
+            totals(read(tables.DIM_HOST), START, host_versions=rows),
+            totals(read(tables.DIM_LISTING), START, listing_versions=rows),
+            totals(
+                superhost_status_changes(read(tables.DIM_HOST)),
+                "current_status_as_of",
+                status_changes=rows,
+            ),
+        ]
+    )
+    merged = [
+        (F.max(name) if name == "avg_price" else total(name)).alias(name)
+        for name in parts.columns[len(SNAPSHOT) :]
+    ]
+    if snapshots is None:
+        return parts.groupBy(*SNAPSHOT).agg(*merged).where("total_listings + calendar_rows > 0")
+    listed = snapshots.select(*SNAPSHOT).distinct().join(parts, list(SNAPSHOT), "left")
+    return listed.groupBy(*SNAPSHOT).agg(*merged)
+
+
 def star_integrity_report(listing_fact: DataFrame, calendar_fact: DataFrame) -> DataFrame:
     """Per snapshot, the fact rows that an inner join within the star would silently drop."""
     listings = listing_fact.withColumn("is_listed", F.lit(True))

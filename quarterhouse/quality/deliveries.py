@@ -24,12 +24,12 @@ def listing_checks() -> dict[str, Column]:
     }
 
 
-def calendar_checks() -> dict[str, Column]:
-    """The faults of a parsed calendar row, by the name of the column that counts them."""
+def calendar_checks(day: str = "date") -> dict[str, Column]:
+    """The faults of a parsed calendar row or block, by the name of the column that counts them."""
     return {
         "nights_anomaly_rows": F.col("has_nights_anomaly"),
         "invalid_availability_rows": ~F.col("has_valid_availability"),
-        "null_date_rows": F.isnull("date"),
+        "null_date_rows": F.isnull(day),
     }
 
 

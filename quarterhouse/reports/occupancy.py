@@ -17,9 +17,10 @@ from quarterhouse.operators.day_blocks import as_days, days_per_row
 from quarterhouse.operators.ranking import rank_within
 from quarterhouse.operators.scd2 import join_as_of
 from quarterhouse.operators.spine import date_spine
-from quarterhouse.plans.gold import with_neighbourhood_name
+from quarterhouse.plans.gold import dim_date, with_neighbourhood_name
 from quarterhouse.plans.history import LISTING
 from quarterhouse.plans.tables import LISTING_SNAPSHOT, SNAPSHOT
+from quarterhouse.session import materialize
 
 DAY_COUNTS = ("total_listing_days", "booked_days")
 
@@ -78,9 +79,16 @@ def by_room_type_as_of(calendar: DataFrame, listing_history: DataFrame) -> DataF
     return with_rate(_add_up(days, *SNAPSHOT, "version.room_type"))
 
 
-def by_month_and_weekend(calendar: DataFrame, dates: DataFrame) -> DataFrame:
-    """Occupancy per snapshot and month of the stay, weekends apart."""
-    days = _by_date(calendar).join(dates, "date")
+def by_month_and_weekend(calendar: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Occupancy per snapshot and month of the stay, weekends apart.
+
+    Without a stored date dimension, one is built over the days that were counted.
+    """
+    days = _by_date(calendar)
+    if dates is None:
+        days = materialize(days)
+        dates = dim_date(days)
+    days = days.join(dates, "date")
     return with_rate(_add_up(days, *SNAPSHOT, "year", "month", "is_weekend"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.plans import history
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.silver import STAY_LIMITS
-from quarterhouse.plans.tables import SUPPLY_SKETCHES
+from quarterhouse.plans.tables import DIM_DATE, SUPPLY_SKETCHES
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import bookings, estimates, hosts, listings, market, occupancy, prices
 
@@ -92,7 +92,8 @@ def occupancy_by_room_type_as_of(spark: SparkSession, data_dir: str) -> DataFram
 def occupancy_by_month_and_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality: occupancy by month of stay, for weekdays and weekends."""
     layers = Layers(spark, data_dir)
-    return occupancy.by_month_and_weekend(layers.calendar("date", "available"), layers.dim_date)
+    dates = layers.warehouse.read_if_stored(DIM_DATE)
+    return occupancy.by_month_and_weekend(layers.calendar("date", "available"), dates)
 
 
 def occupancy_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,25 +16,27 @@ from quarterhouse.sources.folder import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and streams run the same plans over and over; these let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 WORKLOAD_SETTINGS = {
-    # A calendar row takes about two bytes, in Parquet and in a packed shuffle alike. Spark sizes
-    # tasks by bytes, so its usual settings would give one task up to 60 million rows and leave two
-    # million, with all the partition files they go to, to a single core.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # A calendar row takes about two bytes, so Spark's usual least task size would leave two million
+    # rows to one core. These lower only that floor; large inputs get tasks of the usual size.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Groups per listing soon fill the small first-level map, and then every row probes it in vain.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Without this, a task sorts all its rows by partition even if they all go to the same one.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
-}
-
-STARTUP_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Merges and streams run the same plans over and over; these let them share compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listings never expire from streaming state, so that state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # A row group is the least that a task can read or skip. Cut by bytes, it would be a whole file.
@@ -45,20 +48,24 @@ MAX_THREADS = 16
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the warehouse's defaults; `settings` take precedence."""
+    """Start a session tuned for the warehouse. Jobs and reports leave any session as they find it.
+
+    `settings` take precedence, and `WORKLOAD_SETTINGS` also yield to those of the cluster.
+    """
     builder = SparkSession.builder.appName("quarterhouse")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_settings(spark, WORKLOAD_SETTINGS)
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in WORKLOAD_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of `settings` that the session's owner has left unset."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack two files, or parts of one, into one task."""
+    settings = {"spark.sql.files.openCostInBytes": "64g"}
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -86,6 +93,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block uses them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run `action` on each item from its own thread, so that their Spark jobs share the cluster.
 

@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-import csv
 import zlib
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarterhouse.operators.unions import union_drifting
-from quarterhouse.session import in_parallel
+from quarterhouse.operators.unions import union_drifting, union_strict
+from quarterhouse.sources.files import first_lines, relative_path
 from quarterhouse.sources.folder import Folder, escape_glob
 from quarterhouse.sources.local import local_rows
 
 Header = tuple[str, ...]
 
 # Quotes are doubled and not escaped. Short records are padded and long ones cut.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
 
-# A smaller file is read and written before a shuffle would pay.
-LEAST_OVERSIZED_BYTES = 2**20
+# A field and the comma after it.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-# The records of an oversized file are dealt out in runs, which keeps them compressible.
-RECORDS_PER_RUN = 2**14
 
+def read_headers(
+    spark: SparkSession, root: str, places: Sequence[str], file_names: str = "*"
+) -> DataFrame:
+    """The `file_path` and the names in the `header` of each file that `first_lines` finds."""
 
-def read_headers(spark: SparkSession, root: str, files: Sequence[str]) -> dict[str, Header]:
-    """The column names of each file under `root`. Only its first line is fetched."""
-    lines = in_parallel(spark, Folder(spark, root).first_line, files)
-    return {file: tuple(next(csv.reader([line or ""]))) for file, line in zip(files, lines)}
-
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
 
-def oversized_files(spark: SparkSession, sizes: Mapping[str, int]) -> set[str]:
-    """The files that hold more than one core's share of all bytes, and so would finish last."""
-    share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    return {file for file, size in sizes.items() if size > max(share, LEAST_OVERSIZED_BYTES)}
+    header = F.transform(_fields(F.col("line")), unquoted).alias("header")
+    return first_lines(spark, root, places, file_names).select("file_path", header)
 
 
 def scan_csv(
@@ -49,7 +46,6 @@ def scan_csv(
     known_columns: Sequence[str] = (),
     reserved_columns: Sequence[str] = (),
     multiline: bool = False,
-    oversized: Collection[str] = (),
 ) -> DataFrame:
     """Read the files in `headers` into one table, matching columns by their exact names.
 
@@ -57,45 +53,48 @@ def scan_csv(
     files share it. `path_columns` maps the `name=value` folders above each file to output columns.
     `known_columns` are always in the result, null where a file lacks them, and no file can fill
     one of `reserved_columns`.
-
-    One task has to find where the records of a gzip or multi-line file end. For the `oversized`
-    files that is all it does: it deals their records out to the whole cluster.
     """
-    files_by_header = defaultdict(list)
-    for file, header in sorted(headers.items()):
-        if header:
-            files_by_header[header, file in oversized].append(escape_glob(f"{root}/{file}"))
-
     spellings = {name.lower(): name for name in known_columns}
     spellings |= {name.lower(): None for name in (*path_columns.values(), *reserved_columns)}
     scans = [local_rows(spark, [], _text_schema([*known_columns, *path_columns.values()]))]
-    for (header, is_oversized), files in files_by_header.items():
-        reader = spark.read.options(basePath=root, header=True, multiLine=multiline)
+    for header, paths in _paths_by_header(root, headers).items():
         fields = _column_names(header, dict.fromkeys(path_columns))
-        if is_oversized and not multiline:
-            scan = _scan_by_line(reader, files, fields, list(path_columns))
-        else:
-            scan = reader.options(**DIALECT).csv(files, _text_schema([*fields, *path_columns]))
-            scan = _dealt_out(scan) if is_oversized else scan
+        reader = spark.read.options(**DIALECT, basePath=root, multiLine=multiline)
+        scan = reader.csv(paths, _text_schema([*fields, *path_columns]))
         scans.append(scan.toDF(*_column_names(header, spellings), *path_columns.values()))
     return union_drifting(scans)
 
 
-def _scan_by_line(
-    reader: DataFrameReader, files: list[str], fields: list[str], levels: list[str]
+def ragged_records(
+    spark: SparkSession, root: str, headers: Mapping[str, Header], multiline: bool = False
 ) -> DataFrame:
-    """Deal out whole lines and split them into fields afterwards, which is most of the work."""
-    # No line holds a carriage return, so with that as the separator each line is a single field.
-    whole = reader.csv(files, _text_schema([",".join(fields), *levels]), sep="\r", quote="")
-    by_position = ", ".join(f"field_{position} string" for position in range(len(fields)))
-    record = F.from_csv("line", by_position, DIALECT).alias("record")
-    records = _dealt_out(whole.toDF("line", *levels)).select(record, *levels)
-    return records.select("record.*", *levels)
-
-
-def _dealt_out(scan: DataFrame) -> DataFrame:
-    """A retried task reads its file in the same order, so each record goes where it went before."""
-    return scan.repartition(F.floor(F.monotonically_increasing_id() / RECORDS_PER_RUN))
+    """The records that `scan_csv` pads or cuts, each as it was delivered."""
+    schema = "file_path string, header_fields int, record_text string"
+    found = [local_rows(spark, [], schema)]
+    file_path = relative_path(Folder(spark, root), F.col("_metadata.file_path"))
+    for header, paths in _paths_by_header(root, headers).items():
+        fields = [f"field_{position}" for position in range(len(header))]
+        reader = spark.read.options(
+            **DIALECT, multiLine=multiline, recursiveFileLookup=True, columnPruning=False
+        )
+        scan = reader.csv(paths, _text_schema([*fields, "raw"]), columnNameOfCorruptRecord="raw")
+        # Spark refuses a scan of the raw text alone, so the filter names a field as well.
+        ragged = scan.where(F.isnotnull("raw") & F.coalesce("raw", fields[0]).rlike("(?s)."))
+        record = F.btrim("raw", F.lit("\r\n")).alias("record_text")
+        found.append(ragged.select(file_path, F.lit(len(header)).alias("header_fields"), record))
+    counted = union_strict(found).withColumn("record_fields", F.size(_fields(F.col("record_text"))))
+    return counted.where(F.col("record_fields") != F.col("header_fields"))
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def _paths_by_header(root: str, headers: Mapping[str, Header]) -> dict[Header, list[str]]:
+    paths = defaultdict(list)
+    for file, header in sorted(headers.items()):
+        paths[header].append(escape_glob(f"{root}/{file}"))
+    return paths
 
 
 def _column_names(header: Header, spellings: dict[str, str | None]) -> list[str]:

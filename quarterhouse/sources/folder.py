@@ -1,10 +1,11 @@
-"""File names, sizes and small marker files on any file system that Spark is configured for."""
+"""Folder names and small marker files on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from contextlib import closing
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -33,27 +34,22 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """Size in bytes of every file that matches the glob `pattern`, empty ones included."""
-        matches = self._matches(pattern).items()
-        return {name: status.getLen() for name, status in matches if status.isFile()}
+    @cached_property
+    def uri(self) -> str:
+        """The one spelling of this folder's path, with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The files and folders that match `pattern`."""
-        return sorted(self._matches(pattern))
-
-    def first_line(self, name: str) -> str | None:
-        """The first non-blank line of a UTF-8 file, decompressed as its extension says."""
-        path = self._resolve(name)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(path)
-        java_io = self._jvm.java.io
-        with closing(self._fs.open(path)) as stored:
-            content = codec.createInputStream(stored) if codec else stored
-            decoded = java_io.InputStreamReader(content, "UTF-8")
-            with closing(java_io.BufferedReader(decoded)) as reader:
-                lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-                return next((line for line in lines if line.strip()), None)
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        paths = (status.getPath().toString() for status in found or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def read_line(self, name: str) -> str:
+        """What `write_line` has put in a file."""
+        with closing(self._fs.open(self._resolve(name))) as stream:
+            return bytes(stream.readAllBytes()).decode().removesuffix("\n")
 
     def write_line(self, name: str, line: str) -> None:
         """Create a one-line file that readers see either whole or not at all."""
@@ -70,13 +66,5 @@ class Folder:
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
-    def _matches(self, pattern: str) -> dict:
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return {
-            "/".join(status.getPath().toString().split("/")[-depth:]): status
-            for status in found or ()
-        }
-
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,23 +1,27 @@
 """The landing folder: which files should be there, which are, and what they hold.
 
 A manifest is a DataFrame of the snapshots to load, with the columns `city` and `quarter_label`.
-Only file names, sizes and header lines are handled outside Spark tasks, at most three for each
-manifest row.
+The checks are Spark queries. A load collects the names and headers of the files that it is about
+to read, at most three for each manifest row, since a scan is planned from those.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.slices import distinct_values, partitions_of
-from quarterhouse.sources.csv_files import oversized_files, read_headers, scan_csv
-from quarterhouse.sources.folder import Folder
-from quarterhouse.sources.local import local_rows
+from quarterhouse.operators.slices import distinct_values
+from quarterhouse.operators.unions import union_strict
+from quarterhouse.sources.csv_files import Header, ragged_records, read_headers, scan_csv
+from quarterhouse.sources.files import list_files
+from quarterhouse.sources.folder import Folder, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +59,6 @@ class Dataset:
         """A file's path under the landing folder, from its city and, if it has one, its quarter."""
         return F.format_string(self.pattern.replace("*", "%s"), *folder_values).alias("file_path")
 
-    def files_among(self, sizes: Mapping[str, int]) -> dict[str, int]:
-        return {file: size for file, size in sizes.items() if file.startswith(f"{self.name}/")}
-
 
 # The publisher's file names and column names.
 LISTINGS = Dataset(
@@ -104,6 +105,8 @@ NEIGHBOURHOODS = Dataset(
 )
 DATASETS = (LISTINGS, CALENDAR, NEIGHBOURHOODS)
 
+FILE_COLUMNS = ("file_path", "dataset", "city", "quarter_label")
+
 
 class IncompleteLanding(FileNotFoundError):
     """Expected files are missing or empty; `problems` gives the status of each."""
@@ -129,21 +132,18 @@ def expected_files(manifest: DataFrame) -> DataFrame:
     return manifest.select(F.inline(F.array(*map(file_of, DATASETS)))).distinct()
 
 
-def landed_sizes(spark: SparkSession, landing_dir: str) -> dict[str, int]:
-    """The size, by its path, of every file that is named like one of the datasets."""
-    folder = Folder(spark, landing_dir)
-    return dict(item for dataset in DATASETS for item in folder.sizes(dataset.pattern).items())
+def find_expected(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """`expected_files` with their `size_bytes` and `modified_at`, both null for a missing file."""
+    landed = list_files(manifest.sparkSession, landing_dir, [each.name for each in DATASETS])
+    return expected_files(manifest).join(landed, "file_path", "left")
 
 
 def check_manifest(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """Mark each expected file FOUND, EMPTY or MISSING, and say if all its city's are found."""
     size = F.col("size_bytes")
     status = F.when(size.isNull(), "MISSING").when(size == 0, "EMPTY").otherwise("FOUND")
-    expected = expected_files(manifest)
-    sizes = landed_sizes(manifest.sparkSession, landing_dir)
-    landed = local_rows(manifest.sparkSession, sizes.items(), "file_path string, size_bytes bigint")
-    return expected.join(landed, "file_path", "left").select(
-        *expected.columns,
+    return find_expected(manifest, landing_dir).select(
+        *FILE_COLUMNS,
         status.alias("status"),
         size,
         F.bool_and(status == "FOUND").over(Window.partitionBy("city")).alias("city_complete"),
@@ -162,54 +162,34 @@ def city_readiness(manifest: DataFrame, landing_dir: str) -> DataFrame:
 
 def complete_cities(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """The manifest without the cities that still wait for a file, so they hold up no other."""
-    sizes = landed_sizes(manifest.sparkSession, landing_dir)
-    expected = partitions_of(expected_files(manifest), ["file_path", "city"])
-    waiting = {city for file, city in expected if not sizes.get(file)}
-    return manifest.where(~F.col("city").isin(sorted(waiting)))
-
-
-def expected_sizes(manifest: DataFrame, landing_dir: str) -> dict[str, int | None]:
-    """The size of each expected file by its path, None for one that is missing."""
-    sizes = landed_sizes(manifest.sparkSession, landing_dir)
-    expected = distinct_values(expected_files(manifest), "file_path")
-    return {file: sizes.get(file) for file in expected}
-
-
-def require_complete(manifest: DataFrame, landing_dir: str) -> dict[str, int]:
-    """The size of each expected file, or `IncompleteLanding` if any is missing or empty."""
-    return require_landed(expected_sizes(manifest, landing_dir))
-
-
-def require_landed(sizes: dict[str, int | None]) -> dict[str, int]:
-    """`sizes` as they are, or `IncompleteLanding` naming every file that is missing or empty."""
-    problems = {
-        file: "MISSING" if size is None else "EMPTY" for file, size in sizes.items() if not size
-    }
-    if problems:
-        raise IncompleteLanding(problems)
-    return sizes
+    waiting = find_expected(manifest, landing_dir).where(F.coalesce("size_bytes", F.lit(0)) == 0)
+    return manifest.where(~F.col("city").isin(distinct_values(waiting, "city")))
 
 
 def header_drift(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """Per found file, each expected column that is MISSING from its header, and each EXTRA one."""
     spark = manifest.sparkSession
-    expected = {each.name: each.expected_columns for each in DATASETS if each.expected_columns}
-    file_columns = ["file_path", "dataset", "city", "quarter_label"]
-    checked = (F.col("status") == "FOUND") & F.col("dataset").isin(list(expected))
-    found = check_manifest(manifest, landing_dir).where(checked).select(*file_columns).collect()
-    headers = read_headers(spark, landing_dir, [file.file_path for file in found])
-    files = local_rows(
-        spark,
-        [(*file, headers[file.file_path], expected[file.dataset]) for file in found],
-        "file_path string, dataset string, city string, quarter_label string, "
-        "header array<string>, expected array<string>",
-    )
-
-    def only_in(one: str, other: str, drift: str) -> DataFrame:
-        names = F.explode(F.array_except(one, other)).alias("column_name")
-        return files.select(*file_columns, names, F.lit(drift).alias("drift"))
+    checked = [each for each in DATASETS if each.expected_columns]
+    folder = Folder(spark, landing_dir)
+    subfolders = [each.name for each in checked if folder.exists(each.name)]
+    file_names = "{" + ",".join(each.file_name for each in checked) + "}"
+    headers = read_headers(spark, landing_dir, subfolders, file_names)
 
-    return only_in("expected", "header", "MISSING").union(only_in("header", "expected", "EXTRA"))
+    header = F.coalesce("header", F.array())
+    expected = F.coalesce(
+        *(F.when(F.col("dataset") == it.name, F.lit([*it.expected_columns])) for it in checked)
+    )
+    drifts = F.create_map(
+        *(F.lit("MISSING"), F.array_except(expected, header)),
+        *(F.lit("EXTRA"), F.array_except(header, expected)),
+    )
+    return (
+        find_expected(manifest, landing_dir)
+        .where(F.col("size_bytes") > 0)
+        .join(headers, "file_path", "left")
+        .select(*FILE_COLUMNS, F.explode(drifts).alias("drift", "names"))
+        .select(*FILE_COLUMNS, F.explode("names").alias("column_name"), "drift")
+    )
 
 
 def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
@@ -218,33 +198,97 @@ def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
     return missing.drop("drift").withColumnRenamed("column_name", "missing_column")
 
 
-def scan_dataset(
-    spark: SparkSession,
-    landing_dir: str,
-    dataset: Dataset,
-    sizes: Mapping[str, int] | None = None,
-    stored_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Every record of the files in `sizes`, or of all the dataset's, with its city and quarter.
-
-    Missing columns are logged and left null. `stored_columns` are those of a table that the rows
-    will join, so that they keep their names.
-    """
-    if sizes is None:
-        sizes = Folder(spark, landing_dir).sizes(dataset.pattern)
-    headers = read_headers(spark, landing_dir, [file for file, size in sizes.items() if size])
-    for file, header in headers.items():
-        if missing := [name for name in dataset.expected_columns if name not in header]:
-            log.warning("%s lacks the expected columns %s", file, ", ".join(missing))
-
-    known = dict.fromkeys([*dataset.columns, *stored_columns])
-    return scan_csv(
-        spark,
-        landing_dir,
-        headers,
-        path_columns=dataset.path_columns,
-        known_columns=[name for name in known if name not in dataset.lineage_columns],
-        reserved_columns=dataset.lineage_columns,
-        multiline=dataset.multiline,
-        oversized=oversized_files(spark, sizes),
-    )
+def scan_dataset(spark: SparkSession, landing_dir: str, dataset: Dataset) -> DataFrame:
+    """Every record of all the dataset's landed files, in a manifest or not."""
+    files = list_files(spark, landing_dir, [dataset.name])
+    levels = (F.regexp_extract("file_path", f"/{name}=([^/]*)", 1) for name in dataset.path_columns)
+    is_own = F.col("file_path") == dataset.file_path(*levels)
+    delivery = Delivery(files.where(is_own & (F.col("size_bytes") > 0)), landing_dir)
+    delivery.check()
+    return delivery.scan(dataset)
+
+
+class LandedFile(NamedTuple):
+    """What identifies a file's content without reading it. A correction may keep the size."""
+
+    file_path: str
+    size_bytes: int | None
+    modified_at: int | None
+
+
+class Delivery:
+    """The files that one run is to load, from rows with the columns of `LandedFile`."""
+
+    def __init__(self, files: DataFrame, landing_dir: str):
+        self._spark, self._landing_dir = files.sparkSession, str(landing_dir)
+        self.files = sorted(map(LandedFile._make, files.select(*LandedFile._fields).collect()))
+
+    @classmethod
+    def expected(cls, manifest: DataFrame, landing_dir: str) -> Delivery:
+        return cls(find_expected(manifest, landing_dir), landing_dir)
+
+    @property
+    def fingerprint(self) -> str:
+        """The same for two deliveries only if no file was added, removed or issued again."""
+        return hashlib.sha256(repr((self._landing_dir, self.files)).encode()).hexdigest()[:16]
+
+    def check(self) -> None:
+        """Raise `IncompleteLanding` if files are missing or empty, and warn of missing columns."""
+        problems = {
+            file.file_path: "MISSING" if file.size_bytes is None else "EMPTY"
+            for file in self.files
+            if not file.size_bytes
+        }
+        if problems:
+            raise IncompleteLanding(problems)
+        for dataset in DATASETS:
+            for file, header in self._headers_of(dataset).items():
+                if missing := [name for name in dataset.expected_columns if name not in header]:
+                    log.warning("%s lacks the expected columns %s", file, ", ".join(missing))
+
+    def paths(self, dataset: Dataset) -> list[str]:
+        return [path for path, _, _ in self.files if path.startswith(f"{dataset.name}/")]
+
+    def places(self, dataset: Dataset) -> frozenset[tuple[str, ...]]:
+        """The city, and the quarter if it has one, of each of a dataset's files."""
+        return frozenset(map(partition_values, self.paths(dataset)))
+
+    def scan(self, dataset: Dataset, stored_columns: Sequence[str] = ()) -> DataFrame:
+        """Every record of a dataset's files, with its city and quarter.
+
+        Missing columns are left null. `stored_columns` are those of a table that the rows will
+        join, so that they keep their names.
+        """
+        known = dict.fromkeys([*dataset.columns, *stored_columns])
+        return scan_csv(
+            self._spark,
+            self._landing_dir,
+            self._headers_of(dataset),
+            path_columns=dataset.path_columns,
+            known_columns=[name for name in known if name not in dataset.lineage_columns],
+            reserved_columns=dataset.lineage_columns,
+            multiline=dataset.multiline,
+        )
+
+    def malformed_records(self) -> DataFrame:
+        """Each record with more or fewer fields than its file's header, and that `problem`."""
+        ragged = union_strict(
+            ragged_records(self._spark, self._landing_dir, self._headers_of(each), each.multiline)
+            for each in DATASETS
+        )
+        is_short = F.col("record_fields") < F.col("header_fields")
+        return ragged.withColumns(
+            {
+                "dataset": F.substring_index("file_path", "/", 1),
+                "problem": F.when(is_short, "TOO_FEW_FIELDS").otherwise("TOO_MANY_FIELDS"),
+            }
+        )
+
+    @cached_property
+    def _headers(self) -> dict[str, Header]:
+        paths = [file.file_path for file in self.files if file.size_bytes]
+        found = read_headers(self._spark, self._landing_dir, paths).collect()
+        return {file: tuple(header) for file, header in found}
+
+    def _headers_of(self, dataset: Dataset) -> dict[str, Header]:
+        return {path: self._headers[path] for path in self.paths(dataset) if path in self._headers}

@@ -1,16 +1,20 @@
 """Parquet tables that stay whole when a job stops in the middle of a write.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write here
-goes to a new, numbered folder and ends with a one-line marker naming the folders that now make
-up the table. Readers follow the newest marker, and never see a write that did not get that far.
+goes to a new folder and ends with a numbered, one-line marker naming the folders that now make up
+the table. Readers follow the newest marker, and never see a write that did not get that far.
 A table has one writer at a time. Nothing is deleted; see `Table.superseded_folders`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,8 +25,11 @@ from quarterhouse.session import PARQUET_OPTIONS
 from quarterhouse.sources.folder import Folder, escape_glob, partition_values
 from quarterhouse.sources.local import local_rows
 
-VERSION_PREFIX = "table_version="
-MARKER = "_published.json"
+# Parquet readers skip names with a leading underscore and trip over the notice. A plain read of
+# the table's path thus fails, where it would otherwise mix current and superseded rows.
+WRITES, MARKERS, NOTICE = "_writes", "_markers", "read-this-table-through-quarterhouse.txt"
+
+_watchers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,11 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._marker() is not None
+        return self._folder.exists(_marker_name(1))
+
+    def watch(self, name: str, action: Callable[[], object]) -> None:
+        """Call `action` after each write to this table in this session, until `name` is reused."""
+        _watchers.setdefault(self.spark, {})[name] = self._folder.uri, action
 
     def progress(self) -> dict:
         """The notes of all finished writes, later ones taking precedence."""
@@ -62,8 +73,9 @@ class Table:
         schema = StructType.fromJson(marker.schema)
         if not marker.folders:
             return local_rows(self.spark, [], schema)
-        folders = [escape_glob(f"{self.path}/{folder}") for folder in marker.folders]
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        base = f"{self.path}/{WRITES}"
+        folders = [escape_glob(f"{base}/{folder}") for folder in marker.folders]
+        stored = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
         return stored.to(schema.toNullable())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -129,46 +141,64 @@ class Table:
             return []
         live = {each for folder in marker.folders for each in self._partition_folders(folder)}
         in_use = {folder.partition("/")[0] for folder in live}
-        versions = self._versions()
-        folders = []
-        for version in versions[versions.index(self._published_version()) + 1 :]:
-            folders += self._partition_folders(version) if version in in_use else [version]
-        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
-
-    def _versions(self) -> list[str]:
-        """Folder names of all writes, finished or not, newest first."""
-        return sorted(self._folder.glob(f"{VERSION_PREFIX}*"), key=_version_number, reverse=True)
-
-    def _published_version(self) -> str | None:
-        return next((v for v in self._versions() if self._folder.exists(f"{v}/{MARKER}")), None)
-
-    def _marker(self) -> _Marker | None:
-        version = self._published_version()
-        if version is None:
+        newest, folders = self._newest(), []
+        for version in self._glob("write=*"):
+            if _write_number(version) <= newest:
+                folders += self._partition_folders(version) if version in in_use else [version]
+        return sorted(f"{self.path}/{WRITES}/{folder}" for folder in folders if folder not in live)
+
+    def _newest(self) -> int:
+        """The newest marker's number, or 0. Numbers have no gaps, so a few probes find it."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.exists(_marker_name(number))
+
+        beyond = next(1 << power for power in count() if is_unused(1 << power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
+    def _marker(self, number: int | None = None) -> _Marker | None:
+        number = self._newest() if number is None else number
+        if not number:
             return None
-        return _Marker(**json.loads(self._folder.first_line(f"{version}/{MARKER}")))
+        return _Marker(**json.loads(self._folder.read_line(_marker_name(number))))
+
+    def _glob(self, pattern: str) -> list[str]:
+        return [name.partition("/")[2] for name in self._folder.glob(f"{WRITES}/{pattern}")]
 
     def _partition_folders(self, folder: str) -> list[str]:
         """The innermost folders under a version's folder, or a partition's folder itself."""
         levels = [f"{column}=*" for column in self.partition_by[folder.count("/") :]]
-        return self._folder.glob("/".join([folder, *levels])) if levels else [folder]
+        return self._glob("/".join([folder, *levels])) if levels else [folder]
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
-        number = max(map(_version_number, self._versions()), default=0) + 1
-        version = f"{VERSION_PREFIX}{number}"
+        version = f"write={self._newest() + 1}-{uuid.uuid4().hex[:12]}"
         writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
-        writer.parquet(f"{self.path}/{version}", partitionBy=list(self.partition_by) or None)
+        path = f"{self.path}/{WRITES}/{version}"
+        writer.parquet(path, partitionBy=list(self.partition_by) or None)
         return version
 
     def _publish(
         self, version: str, folders: list[str], schema: StructType, progress: Mapping | None
     ) -> None:
-        marker = _Marker(folders, schema.jsonValue(), {**self.progress(), **(progress or {})})
-        self._folder.write_line(f"{version}/{MARKER}", json.dumps(asdict(marker)))
+        """Fails if another writer has published since this write began."""
+        number = _write_number(version)
+        before = self._marker(number - 1)
+        if not before and not self._folder.exists(NOTICE):
+            self._folder.write_line(NOTICE, f"The last of {MARKERS} names the current {WRITES}.")
+        notes = {**(before.progress if before else {}), **(progress or {})}
+        marker = _Marker(folders, schema.jsonValue(), notes)
+        self._folder.write_line(_marker_name(number), json.dumps(asdict(marker)))
+        for uri, action in list(_watchers.get(self.spark, {}).values()):
+            if uri == self._folder.uri:
+                action()
+
+
+def _marker_name(number: int) -> str:
+    return f"{MARKERS}/{number}.json"
 
 
-def _version_number(version: str) -> int:
-    return int(version.removeprefix(VERSION_PREFIX))
+def _write_number(version: str) -> int:
+    return int(version.removeprefix("write=").partition("-")[0])
 
 
 def _partition_of(folder: str) -> tuple[str, ...]:

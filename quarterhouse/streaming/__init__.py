@@ -2,6 +2,9 @@
 
 Corrections can come months late, so no stream has a watermark and no row is ever dropped. Every
 batch is applied idempotently and progress is checkpointed inside the warehouse, so a stream can be
-stopped at any moment and started again. No two streams write the same table, so all of them can
-run on one warehouse.
+stopped at any moment and started again. On a loaded warehouse, arriving rows compete with those of
+stored silver.
+
+`warehouse.start_warehouse` keeps all of silver, gold and history current. The streams of `feeds`
+keep one table each, and can all run side by side instead of it.
 """

@@ -5,25 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.session import cached
 from quarterhouse.sources.landing import Dataset
 
 # Left alone, Spark skips a file whose time stamp is a week older than the newest it has seen, which
 # would lose a late file copied in with its original time.
 EVERY_NEW_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+BATCH_BYTES = 16 << 30
+
 
 def read_deliveries(
-    spark: SparkSession, folder: str, dataset: Dataset, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, dataset: Dataset, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Bronze rows of `dataset` from the Parquet files that appear anywhere under `folder`."""
+    """Bronze rows of `dataset` from the Parquet files that appear anywhere under `folder`.
+
+    A backlog is worked off in batches of about `batch_bytes`.
+    """
     columns = dataset.columns + dataset.lineage_columns
     reader = spark.readStream.schema(", ".join(f"`{name}` string" for name in columns))
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.options(**EVERY_NEW_FILE).parquet(folder)
+    return reader.options(**EVERY_NEW_FILE, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 def start_batches(
@@ -32,7 +38,6 @@ def start_batches(
     name: str,
     apply: Callable[[DataFrame], None],
     interval: str | None,
-    output_mode: str = "update",
 ) -> StreamingQuery:
     """Call `apply` with the rows of each batch.
 
@@ -42,9 +47,29 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply(batch))
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
         .start()
     )
+
+
+def start_paired_batches(
+    listings: DataFrame,
+    calendar: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, DataFrame], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Advance two streams under one checkpoint, and call `apply` with a batch of each."""
+    is_listing = F.col("is_listing")
+    both = union_drifting([listings.withColumn("is_listing", F.lit(True)), calendar])
+
+    def split(batch: DataFrame) -> None:
+        # The few listings are kept, since each use of the batch reads all its days too.
+        with cached(batch.where(is_listing)) as listing_rows:
+            apply(listing_rows, batch.where(is_listing.isNull()))
+
+    return start_batches(both, warehouse, name, split, interval)

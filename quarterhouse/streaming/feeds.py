@@ -12,13 +12,14 @@ from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, Dataset
 from quarterhouse.streaming import monitoring, occupancy
-from quarterhouse.streaming.batches import read_deliveries
+from quarterhouse.streaming.batches import BATCH_BYTES, read_deliveries
 from quarterhouse.streaming.tables import (
     start_dim_host,
     start_listing_current,
     start_silver_calendar,
     start_silver_listings,
 )
+from quarterhouse.streaming.warehouse import start_warehouse
 
 
 class Feed(NamedTuple):
@@ -30,11 +31,15 @@ class Feed(NamedTuple):
     needs: tuple[TableSpec, ...] = ()
 
     def start(
-        self, incoming_dir: str, warehouse: Warehouse, interval: str | None = None
+        self,
+        incoming_dir: str,
+        warehouse: Warehouse,
+        interval: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ) -> StreamingQuery:
         """Follow the subfolders of `incoming_dir` that are named after the datasets."""
         streams = [
-            read_deliveries(warehouse.spark, f"{incoming_dir}/{dataset.name}", dataset)
+            read_deliveries(warehouse.spark, f"{incoming_dir}/{dataset.name}", dataset, batch_bytes)
             for dataset in self.follows
         ]
         return self.starter(*streams, *map(warehouse.read, self.needs), warehouse, interval)
@@ -57,3 +62,6 @@ FEEDS = {
         ),
     )
 }
+
+# It writes the tables of the first four feeds too, so it runs in their place and not beside them.
+WHOLE_WAREHOUSE = Feed(start_warehouse, tables.FACT_LISTING_SNAPSHOT, (LISTINGS, CALENDAR))

@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.jobs.ingest import add_files
+from quarterhouse.jobs.ingest import add_files, mark_loaded, not_loaded
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel
-from quarterhouse.sources.landing import CALENDAR, LISTINGS, expected_files
+from quarterhouse.sources.files import BINARY_FILE_SCHEMA
+from quarterhouse.sources.folder import Folder
+from quarterhouse.sources.landing import CALENDAR, LISTINGS, Delivery, find_expected
 from quarterhouse.streaming.batches import EVERY_NEW_FILE, start_batches
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def start_bronze(
-    landing_dir: str, manifest: DataFrame, warehouse: Warehouse, interval: str | None = None
+    landing_dir: str,
+    manifest: DataFrame | Callable[[], DataFrame],
+    warehouse: Warehouse,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add each listings and calendar file of the manifest to bronze once, and ignore all others.
 
-    A CSV stream would read every file by one schema. So this stream carries only names and sizes,
-    and each batch reads its files by their own headers. Move files into place whole.
+    A CSV stream would read every file by one schema, so this stream only tells that files have
+    arrived. At the start and in each batch, the manifest is held against what is loaded, and the
+    difference is read by its own headers. A file may thus land before its manifest row; pass a
+    function to have the manifest read anew each time. Move files into place whole.
     """
-    spark = warehouse.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .options(**EVERY_NEW_FILE)
-        .load(landing_dir)
-    )
-    depth = len(LISTINGS.pattern.split("/"))
-    files = arrivals.select(F.substring_index("path", "/", -depth).alias("file_path"), "length")
-
-    def load(batch: DataFrame) -> None:
-        sizes = dict(batch.join(expected_files(manifest), "file_path", "left_semi").collect())
-        in_parallel(
-            spark, lambda each: add_files(warehouse, landing_dir, each, sizes), (LISTINGS, CALENDAR)
-        )
-
-    return start_batches(files, warehouse, "bronze", load, interval)
+    state = warehouse.stream_tables("bronze")
+    is_ready = F.col("dataset").isin(LISTINGS.name, CALENDAR.name) & (F.col("size_bytes") > 0)
+
+    def catch_up(_arrivals: DataFrame | None = None) -> None:
+        expected = find_expected(manifest() if callable(manifest) else manifest, landing_dir)
+        outstanding = not_loaded(state, not_loaded(warehouse, expected.where(is_ready)))
+        delivery = Delivery(outstanding, landing_dir)
+        if delivery.files:
+            add_files(warehouse, delivery)
+            mark_loaded(state, delivery)
+
+    # A first start finds every file new. A later one may find none, but a longer manifest.
+    if Folder(warehouse.spark, warehouse.stream_checkpoint("bronze")).exists():
+        catch_up()
+    reader = warehouse.spark.readStream.options(**EVERY_NEW_FILE)
+    arrivals = reader.load(landing_dir, "binaryFile", BINARY_FILE_SCHEMA).select("path")
+    return start_batches(arrivals, warehouse, "bronze", catch_up, interval)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.functions.parsing import parse_utc_time
+from quarterhouse.operators.slices import slice_of
+from quarterhouse.operators.survivors import upsert, with_keys_of
 from quarterhouse.plans.silver import parse_calendar
-from quarterhouse.plans.tables import LIVE_INGEST_QUALITY, SNAPSHOT
+from quarterhouse.plans.tables import BRONZE_CALENDAR, LIVE_INGEST_QUALITY
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
+from quarterhouse.session import cached
 from quarterhouse.streaming.batches import start_batches
 
 
@@ -19,27 +22,40 @@ def start_ingest_quality(
 ) -> StreamingQuery:
     """Publish the fault counts of every city and UTC day of ingest after each batch.
 
-    The state is one small row per snapshot and day. Keeping quarters apart until the counts are
-    published lets Spark aggregate by hash, where the least of a text would make it sort every row.
+    The state is one small row per window, and a batch rewrites only the days that it changes. What
+    the warehouse's bronze calendar holds when the stream first starts is counted in.
     """
-    faults = {name: F.count_if(fault) for name, fault in calendar_checks().items()}
-    counts = {"total_rows": F.count("*"), **faults}
+    spec, key = LIVE_INGEST_QUALITY, LIVE_INGEST_QUALITY.key
+    table, state = warehouse.table(spec), warehouse.stream_tables(spec.name)
+    is_dated = F.isnotnull("window_date")
+    if not state.table(spec).exists():
+        loaded = _windows(warehouse.read_or_empty(BRONZE_CALENDAR)).where(is_dated)
+        state.store(spec, warehouse.store(spec, loaded))
+
+    def publish(batch: DataFrame) -> None:
+        with cached(batch.where(is_dated)) as streamed:
+            days = slice_of(streamed, spec.partition_by)
+            parts = with_keys_of(state.read(spec).where(days), streamed, key).unionByName(streamed)
+            changed = parts.groupBy(*key).agg(
+                *(F.sum(name).alias(name) for name in ("total_rows", *calendar_checks())),
+                F.min("oldest_quarter").alias("oldest_quarter"),
+            )
+            table.replace_partitions(upsert(table.read().where(days), changed, key))
+
+    return start_batches(_windows(bronze_calendar), warehouse, spec.name, publish, interval)
+
+
+def _windows(bronze_calendar: DataFrame) -> DataFrame:
+    """Quarters are compared as numbers, since the least of a text would make Spark sort all rows."""
     utc_day = parse_utc_time(F.col("_ingested_at")).cast("date")
-    snapshot_days = (
+    oldest = F.min(F.replace("quarter_label", F.lit("-Q")).try_cast("int"))
+    label = F.overlay(F.lpad(oldest.cast("string"), 5, "0"), F.lit("-Q"), 5, 0)
+    return (
         parse_calendar(bronze_calendar)
-        .groupBy(utc_day.alias("window_date"), *SNAPSHOT)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-
-    def publish(state: DataFrame) -> None:
-        windows = (
-            state.where(F.isnotnull("window_date"))
-            .groupBy(*LIVE_INGEST_QUALITY.key)
-            .agg(
-                *(F.sum(name).alias(name) for name in counts),
-                F.min("quarter_label").alias("oldest_quarter"),
-            )
+        .groupBy(utc_day.alias("window_date"), "city")
+        .agg(
+            F.count("*").alias("total_rows"),
+            *(F.count_if(fault).alias(name) for name, fault in calendar_checks().items()),
+            label.alias("oldest_quarter"),
         )
-        warehouse.table(LIVE_INGEST_QUALITY).replace(windows)
-
-    return start_batches(snapshot_days, warehouse, "ingest_quality", publish, interval, "complete")
+    )

@@ -2,23 +2,25 @@
 
 A correction has to take back what an earlier row counted, which a streaming aggregate or join
 cannot do. So each stream merges its batches into a packed calendar of its own, which is a fraction
-of the silver table's size, and counts the snapshots that a batch touches anew.
+of the silver table's size, and counts the snapshots that a batch touches anew, together with what
+stored silver has of them. The first batch counts all snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterhouse.jobs.clean import merge_silver_listings
-from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans import gold, silver, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import occupancy
-from quarterhouse.session import materialize, run_together
-from quarterhouse.streaming.batches import start_batches
+from quarterhouse.session import run_together
+from quarterhouse.sources.table import Table
+from quarterhouse.streaming.batches import start_batches, start_paired_batches
+from quarterhouse.streaming.tables import surviving_listings
 
 COUNTED = ("available",)
 
@@ -28,12 +30,11 @@ def start_occupancy_by_city(
 ) -> StreamingQuery:
     """Maintain the occupancy of every snapshot."""
     spec = tables.LIVE_OCCUPANCY_BY_CITY
-    state = warehouse.stream_tables(spec.name)
+    table, state = warehouse.table(spec), warehouse.stream_tables(spec.name)
 
     def recount(batch: DataFrame) -> None:
-        touched = _merge_days(state, batch).rows
-        totals = occupancy.by_city(state.read(tables.PACKED_CALENDAR).where(touched))
-        warehouse.table(spec).replace_where(touched, totals)
+        scope = _to_count(table, _merge_days(state, batch))
+        table.replace_where(scope, occupancy.by_city(_surviving_days(warehouse, state, scope)))
 
     days = silver.calendar_texts(bronze_calendar, COUNTED)
     return start_batches(days, warehouse, spec.name, recount, interval)
@@ -52,33 +53,32 @@ def start_occupancy_by_neighbourhood(
     for as long as the other side takes.
     """
     spec = tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD
-    state = warehouse.stream_tables(spec.name)
-    both = union_drifting(
-        [
-            silver.listing_texts(bronze_listings).withColumn("is_listing", F.lit(True)),
-            silver.calendar_texts(bronze_calendar, COUNTED).withColumn("is_listing", F.lit(False)),
-        ]
-    )
+    table, state = warehouse.table(spec), warehouse.stream_tables(spec.name)
 
-    def recount(batch: DataFrame) -> None:
+    def recount(listings: DataFrame, calendar: DataFrame) -> None:
         with_days, with_listings = run_together(
             warehouse.spark,
-            lambda: _merge_days(state, batch.where(~F.col("is_listing"))),
-            lambda: _merge_listings(state, batch.where("is_listing")),
+            lambda: _merge_days(state, calendar),
+            lambda: merge_silver_listings(state, listings, tables.SLIM_LISTINGS),
         )
-        touched = (with_days | with_listings).rows
-        calendar = state.read(tables.PACKED_CALENDAR).where(touched)
-        listings = state.read(tables.SLIM_LISTINGS).where(touched)
-        keyed = gold.with_neighbourhood_key(listings, neighbourhoods)
-        totals = occupancy.by_neighbourhood(calendar, keyed, neighbourhoods)
-        warehouse.table(spec).replace_where(touched, totals)
+        scope = _to_count(table, with_days | with_listings)
+        days = _surviving_days(warehouse, state, scope)
+        places = surviving_listings(warehouse, state, scope)
+        keyed = gold.with_neighbourhood_key(places, neighbourhoods)
+        table.replace_where(scope, occupancy.by_neighbourhood(days, keyed, neighbourhoods))
+
+    texts = silver.listing_texts(bronze_listings), silver.calendar_texts(bronze_calendar, COUNTED)
+    return start_paired_batches(*texts, warehouse, spec.name, recount, interval)
+
 
-    return start_batches(both, warehouse, spec.name, recount, interval)
+def _to_count(totals: Table, touched: Snapshots) -> Column:
+    return touched.rows if totals.exists() else F.lit(True)
 
 
-def _merge_listings(state: Warehouse, bronze: DataFrame) -> Snapshots:
-    """The few listings are set aside first, since each use of the batch reads all its days too."""
-    return merge_silver_listings(state, materialize(bronze), tables.SLIM_LISTINGS)
+def _surviving_days(warehouse: Warehouse, state: Warehouse, scope: Column) -> DataFrame:
+    streamed = state.read(tables.PACKED_CALENDAR).where(scope)
+    loaded = warehouse.read_if_stored(tables.SILVER_CALENDAR)
+    return streamed if loaded is None else silver.overlay(loaded.where(scope), streamed, COUNTED)
 
 
 def _merge_days(state: Warehouse, bronze: DataFrame) -> Snapshots:

@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterhouse.jobs import histories
 from quarterhouse.jobs.clean import merge_silver_calendar, merge_silver_listings
 from quarterhouse.operators.slices import slice_of
-from quarterhouse.operators.survivors import upsert
-from quarterhouse.plans import gold, history, silver
+from quarterhouse.operators.survivors import upsert, with_keys_of
+from quarterhouse.operators.unions import union_drifting
+from quarterhouse.plans import gold, silver
 from quarterhouse.plans.tables import (
-    DIM_HOST,
     DIM_LISTING_CURRENT,
     LIVE_LISTING_CHANGES,
+    SILVER_LISTINGS,
     SLIM_LISTINGS,
 )
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import fill_settings
+from quarterhouse.session import cached
 from quarterhouse.streaming.batches import start_batches
 
-# Listings never expire from streaming state, so that state belongs on disk and not on the heap.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def start_silver_listings(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -60,18 +55,23 @@ def start_listing_current(
 ) -> StreamingQuery:
     """Keep each listing's winning row in the state store.
 
-    The listings that a batch touches are published on their own, and upserted into the dimension.
+    For the listings that a batch touches, that row competes with those that are stored. The winners
+    are published on their own, and upserted into the dimension.
     """
-    fill_settings(warehouse.spark, STATE_STORE)
-    current = gold.dim_listing_current(silver.parse_listings(bronze))
+    key = DIM_LISTING_CURRENT.key
+    streamed = gold.latest_listings(silver.parse_listings(bronze))
 
     def publish(batch: DataFrame) -> None:
-        changed = warehouse.store(LIVE_LISTING_CHANGES, batch)
-        stored = warehouse.read_or_empty(DIM_LISTING_CURRENT).where(slice_of(changed, ["city"]))
-        merged = upsert(stored, changed, DIM_LISTING_CURRENT.key)
-        warehouse.table(DIM_LISTING_CURRENT).replace_partitions(merged)
+        with cached(batch) as arrived:
+            cities = slice_of(arrived, ["city"])
+            current = warehouse.read_or_empty(DIM_LISTING_CURRENT).where(cities)
+            loaded = warehouse.read_or_empty(SILVER_LISTINGS).where(cities)
+            rivals = with_keys_of(union_drifting([loaded, current]), arrived, key)
+            winners = gold.dim_listing_current(arrived.unionByName(rivals.drop("is_current")))
+            changed = warehouse.store(LIVE_LISTING_CHANGES, winners)
+        warehouse.table(DIM_LISTING_CURRENT).replace_partitions(upsert(current, changed, key))
 
-    return start_batches(current, warehouse, "listing_current", publish, interval)
+    return start_batches(streamed, warehouse, "listing_current", publish, interval)
 
 
 def start_dim_host(
@@ -80,13 +80,23 @@ def start_dim_host(
     """Repair the host history of each batch's cities.
 
     A correction can take a listing away from a host, and so withdraw a snapshot that a version
-    rested on. Only the surviving listing rows tell what remains, so the stream keeps those.
+    rested on. Only the surviving listing rows tell what remains, so the stream keeps those. It
+    fails rather than overwrite a history that was built without storing silver.
     """
     state = warehouse.stream_tables("dim_host")
 
     def repair(batch: DataFrame) -> None:
-        cities = merge_silver_listings(state, batch, SLIM_LISTINGS).city_rows
-        listings = state.read(SLIM_LISTINGS).where(cities)
-        warehouse.table(DIM_HOST).replace_partitions(history.dim_host(listings))
+        touched = merge_silver_listings(state, batch, SLIM_LISTINGS)
+        listings = surviving_listings(warehouse, state, touched.city_rows)
+        histories.backfill(warehouse, histories.HOSTS, listings, touched)
 
     return start_batches(silver.listing_texts(bronze), warehouse, "dim_host", repair, interval)
+
+
+def surviving_listings(warehouse: Warehouse, state: Warehouse, scope: Column) -> DataFrame:
+    """The slim listings in `scope` that win among a stream's own and those of stored silver."""
+    streamed = state.read(SLIM_LISTINGS).where(scope)
+    loaded = warehouse.read_if_stored(SILVER_LISTINGS)
+    if loaded is None:
+        return streamed
+    return silver.dedupe_listings(streamed.unionByName(SLIM_LISTINGS.conform(loaded.where(scope))))

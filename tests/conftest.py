@@ -12,6 +12,7 @@ from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import build_session
 from quarterhouse.sources.folder import Folder
 from quarterhouse.sources.table import Table
+from tests.compare import rows_of
 from tests.made_up import odd_extracts, write_extracts
 
 # Every example is a Spark job, so properties are tried on a few large examples.
@@ -64,6 +65,8 @@ def setting(spark):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -92,6 +95,17 @@ def odd(spark, odd_dir) -> Layers:
     return Layers(spark, odd_dir)
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A report's rows on a few listings and nights, in a city whose lookup has the wards 0 to 11."""
+    lookup = [{"neighbourhood": f"Ward {number}", "_source_city": "alba"} for number in range(12)]
+
+    def run(report, listings=(), nights=()) -> list[tuple]:
+        return rows_of(report(spark, write_extracts(tmp_path, listings, nights, lookup)))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

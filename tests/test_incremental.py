@@ -133,6 +133,15 @@ def test_latest_state_takes_a_corrected_snapshot(extracts, warehouse):
     assert rows_of(read_latest_state(warehouse).select("available")) == [(False,)]
 
 
+def test_latest_state_leaves_other_cities_files_in_use(extracts, warehouse):
+    def merge(*nights) -> set[str]:
+        merge_latest_state(warehouse, extracts([], nights).silver_calendar)
+        return {file for file in read_latest_state(warehouse).inputFiles() if "bora" in file}
+
+    before = merge(night("1", "2025-03-01"), night("1", "2025-03-01", _source_city="bora"))
+    assert before and merge(night("1", "2025-03-01", "2025-Q2")) == before
+
+
 def test_latest_state_updates_nights_in_any_four_digit_year(extracts, warehouse):
     days = ["0001-01-01", "0202-05-05", "1582-10-10", "9999-12-31"]
     nights = [night("1", day) for day in days]
@@ -154,6 +163,23 @@ def test_merged_histories_equal_their_definitions_and_stay_so(fact, odd_dir, war
     assert_stored_as_defined(warehouse, odd_dir, tables.DIM_HOST, tables.DIM_LISTING)
 
 
+def test_cities_that_publish_at_their_own_pace_all_reach_history(fact, odd_dir, warehouse):
+    for city in ("007", "alba", "são brás"):
+        log = histories.merge_new_quarters(warehouse, fact.where(F.col("city") == city))
+    assert rows_of(log.select("quarter_label").distinct()) == [("2025-Q1",), ("2025-Q3",)]
+    assert log.where("quarter_label = '2025-Q1' AND new_entities != snapshot_entities").isEmpty()
+    assert_stored_as_defined(warehouse, odd_dir, tables.DIM_HOST, tables.DIM_LISTING)
+
+
+def test_a_snapshot_that_its_own_city_has_overtaken_needs_the_whole_fact(fact, odd_dir, warehouse):
+    is_late = (F.col("city") == "alba") & (F.col("quarter_label") == "2025-Q2")
+    histories.rebuild(warehouse, HOSTS, fact.where(~is_late))
+    with pytest.raises(histories.IncompleteFact, match="2025-Q3"):
+        histories.merge_new_quarters(warehouse, fact.where(is_late), [HOSTS])
+    histories.merge_new_quarters(warehouse, fact, [HOSTS])
+    assert_stored_as_defined(warehouse, odd_dir, tables.DIM_HOST)
+
+
 def test_a_history_without_notes_still_rejects_an_old_quarter(odd, fact, warehouse):
     warehouse.store(tables.DIM_HOST, odd.dim_host)
     with pytest.raises(histories.QuarterOutOfOrder):

@@ -1,15 +1,18 @@
 """The landing checks and the ingest. The broken records are made up for the tests."""
 
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from quarterhouse.jobs.ingest import add_files, ingest
+from quarterhouse.jobs.ingest import add_files, ingest, store_malformed_records
 from quarterhouse.plans import tables
 from quarterhouse.quality.ingests import audited_files, bronze_snapshots
-from quarterhouse.sources import csv_files, landing
-from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS
+from quarterhouse.sources import landing
+from quarterhouse.sources.folder import Folder
+from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS, Delivery
 from quarterhouse.sources.local import local_rows
 from tests.compare import rows_of
 from tests.made_up import land, land_all, listing, night
@@ -17,7 +20,7 @@ from tests.made_up import land, land_all, listing, night
 
 @pytest.fixture
 def folder(tmp_path) -> Path:
-    return tmp_path / "landing"
+    return tmp_path / "landing 1+1 50%"
 
 
 @pytest.fixture
@@ -25,11 +28,14 @@ def manifest(spark):
     return lambda *snapshots: local_rows(spark, snapshots, "city string, quarter_label string")
 
 
-@pytest.fixture(params=["small", "oversized"])
-def scan(request, spark, folder, monkeypatch):
+@pytest.fixture
+def delivery(folder, manifest):
+    return lambda *snapshots: Delivery.expected(manifest(*snapshots), str(folder))
+
+
+@pytest.fixture
+def scan(spark, folder):
     """Land each text as one quarter of a dataset, and read them all."""
-    if request.param == "oversized":
-        monkeypatch.setattr(landing, "oversized_files", lambda spark, sizes: set(sizes))
 
     def run(dataset, *texts: str):
         for number, text in enumerate(texts, 1):
@@ -71,7 +77,7 @@ def test_an_incomplete_city_can_be_left_out(folder, half_landed):
 
 def test_the_gate_names_every_bad_file_before_anything_is_written(folder, half_landed, warehouse):
     with pytest.raises(landing.IncompleteLanding) as failure:
-        ingest(warehouse, str(folder), half_landed)
+        ingest(warehouse, Delivery.expected(half_landed, str(folder)))
     assert str(failure.value).splitlines()[1:] == [
         "  MISSING: calendar/city=bora/quarter=2025-Q1/calendar.csv.gz",
         "  EMPTY: listings/city=bora/quarter=2025-Q1/listings.csv.gz",
@@ -147,12 +153,12 @@ def test_awkward_column_names_are_kept_apart(scan):
     assert set("1234567") <= set(awkward.values())
 
 
-def test_a_second_ingest_grows_the_audit_but_not_bronze(folder, manifest, warehouse):
+def test_a_second_ingest_grows_the_audit_but_not_bronze(folder, delivery, warehouse):
     listings = [listing("1", price="$5"), listing("1"), listing(None, "2025-Q2")]
     lookup = [{"neighbourhood": "Old Town", "_source_city": "alba"}]
-    snapshots = manifest(*land_all(folder, listings, [night("1", "2025-03-01")], lookup))
-    ingest(warehouse, str(folder), snapshots)
-    ingest(warehouse, str(folder), snapshots)
+    snapshots = land_all(folder, listings, [night("1", "2025-03-01")], lookup)
+    ingest(warehouse, delivery(*snapshots))
+    ingest(warehouse, delivery(*snapshots))
 
     assert [row[1:] for row in rows_of(audited_files(warehouse))] == [
         ("calendar", "SUCCESS", 2, 1),
@@ -170,35 +176,70 @@ def test_a_second_ingest_grows_the_audit_but_not_bronze(folder, manifest, wareho
     assert abs(datetime.fromisoformat(f"{stamp}Z") - datetime.now(UTC)) < timedelta(minutes=10)
 
 
-def test_a_file_with_most_of_the_rows_is_written_by_several_tasks(
-    folder, manifest, warehouse, monkeypatch
-):
-    monkeypatch.setattr(csv_files, "LEAST_OVERSIZED_BYTES", 10_000)
-    nights = [night(str(id), "2025-03-01") for id in range(100_000)]
-    nights.append(night("small file", "2025-06-01", "2025-Q2"))
-    snapshots = land_all(folder, [listing("1"), listing("1", "2025-Q2")], nights)
-    ingest(warehouse, str(folder), manifest(*snapshots))
+@pytest.mark.parametrize("padding", [0, 120_000], ids=["small", "over a megabyte"])
+def test_rare_characters_are_read_alike_at_any_file_size(scan, padding):
+    chance = random.Random(0)
+    filler = "".join(f"filler,{chance.getrandbits(96):x},t,1\n" for _ in range(padding))
+    text = f"listing_id,date,available,minimum_nights\n8,a\uffffb,t,1\n\x009,x,t\n{filler}"
+    records = scan(CALENDAR, text).where("NOT listing_id <=> 'filler'")
+    assert rows_of(records.select("listing_id", "date", "available", "minimum_nights")) == [
+        ("\x009", "x", "t", None),
+        ("8", "a\uffffb", "t", "1"),
+    ]
+
+
+def test_a_file_with_most_of_the_rows_can_be_split_once_it_is_in_bronze(folder, delivery, warehouse):
+    snapshots = land_all(folder, [listing("1")])
+    land(folder, CALENDAR, "listing_id\n" + "1\n" * 600_000, *snapshots[0])
+    ingest(warehouse, delivery(*snapshots))
+    [file] = Path(warehouse.table(tables.BRONZE_CALENDAR).path).rglob("*.parquet")
+    stored = pq.read_metadata(file)
+    assert stored.num_rows == 600_000 and stored.num_row_groups > 1
 
-    bronze = warehouse.read(tables.BRONZE_CALENDAR)
-    shown = ["listing_id", "date", "_source_quarter"]
-    assert rows_of(bronze.select(*shown)) == sorted(tuple(map(row.get, shown)) for row in nights)
-    assert sum("2025-Q1" in file for file in bronze.inputFiles()) > 1
+
+def test_files_are_listed_and_opened_by_spark_alone(folder, half_landed, monkeypatch):
+    for method in ("glob", "read_line"):
+        monkeypatch.delattr(Folder, method)
+    assert landing.check_manifest(half_landed, str(folder)).count() == 6
+    assert landing.check_headers(half_landed, str(folder)).isEmpty()
+
+
+def test_a_folder_that_is_not_there_has_every_file_missing(folder, manifest):
+    expected = manifest(("alba", "2025-Q1"))
+    assert rows_of(landing.city_readiness(expected, str(folder))) == [("alba", 0, 0, 3, False)]
+    assert landing.check_headers(expected, str(folder)).isEmpty()
+
+
+def test_malformed_records_are_kept_as_delivered(folder, delivery, warehouse):
+    [snapshot] = land_all(folder, [listing("1")])
+    listings = ["id,name,price", '1,"a,\nb",', '2," ""q""\n"', "", '2," ""q""\n"', "3,é,,"]
+    land(folder, LISTINGS, "\n".join(listings), *snapshot)
+    land(folder, CALENDAR, 'listing_id,price\n1,"$1,2"\n\n 2 \n,\n,,\n', *snapshot)
+    stored = store_malformed_records(warehouse, delivery(snapshot))
+    assert rows_of(stored.drop("file_path")) == [
+        ("calendar", "TOO_FEW_FIELDS", 2, 1, " 2 "),
+        ("calendar", "TOO_MANY_FIELDS", 2, 3, ",,"),
+        *[("listings", "TOO_FEW_FIELDS", 3, 2, '2," ""q""\n"')] * 2,
+        ("listings", "TOO_MANY_FIELDS", 3, 4, "3,é,,"),
+    ]
+    assert all((folder / file).exists() for (file,) in rows_of(stored.select("file_path")))
 
 
-def test_attempts_at_one_load_are_audited_once(folder, manifest, warehouse):
-    snapshots = manifest(*land_all(folder, [listing("1")]))
-    ingest(warehouse, str(folder), snapshots, load_id="first")
-    ingest(warehouse, str(folder), snapshots, load_id="first")
+def test_attempts_at_one_load_are_audited_once(folder, delivery, warehouse):
+    snapshots = land_all(folder, [listing("1")])
+    ingest(warehouse, delivery(*snapshots), load_id="first")
+    ingest(warehouse, delivery(*snapshots), load_id="first")
     audit = warehouse.read(tables.BRONZE_AUDIT).select("file_path", "size_bytes")
     files = sorted(folder.rglob("*.csv*"))
     assert rows_of(audit) == [(str(f.relative_to(folder)), str(f.stat().st_size)) for f in files]
 
 
-def test_added_files_widen_bronze_and_never_double(folder, warehouse):
-    first = land(folder, LISTINGS, "id,licence\n1,a\n", "alba", "2025-Q1")
-    second = land(folder, LISTINGS, "Licence,id,_ingested_at\nb,2,c\n", "alba", "2025-Q2")
-    for file in (first, second, second, first):
-        add_files(warehouse, str(folder), LISTINGS, {file: (folder / file).stat().st_size})
+def test_added_files_widen_bronze_and_never_double(folder, delivery, warehouse):
+    first, second = land_all(folder, [listing("1"), listing("2", "2025-Q2")])
+    land(folder, LISTINGS, "id,licence\n1,a\n", *first)
+    land(folder, LISTINGS, "Licence,id,_ingested_at\nb,2,c\n", *second)
+    for snapshot in (first, second, second, first):
+        add_files(warehouse, delivery(snapshot))
     bronze = warehouse.read(tables.BRONZE_LISTINGS)
     extra = [name for name in bronze.columns if name not in tables.BRONZE_LISTINGS.columns]
     assert [name[:7] for name in extra] == ["licence", "Licence", "_ingest"]

@@ -1,20 +1,25 @@
 """The whole load, its restarts, the SQL views and the command line."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from quarterhouse.cli import main
-from quarterhouse.jobs import serving
-from quarterhouse.jobs.load import TaskFailed, load_warehouse, table_status
+from quarterhouse.jobs import histories, maintenance, serving, star
+from quarterhouse.jobs.load import TaskFailed, load_quality, load_warehouse, table_status
 from quarterhouse.jobs.queries import serving_views
 from quarterhouse.jobs.task_log import TaskLog
 from quarterhouse.jobs.update import NotLoaded, update_warehouse
 from quarterhouse.plans import tables
+from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.quality.audits import snapshot_totals
 from quarterhouse.quality.queries import layer_row_counts
 from quarterhouse.reports.queries import market_overview
+from quarterhouse.sources import landing
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, IncompleteLanding
 from quarterhouse.sources.local import local_rows
 from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
@@ -178,6 +183,90 @@ def test_republished_files_take_the_place_of_what_they_held(tmp_path, warehouse,
     assert_same(counts, defined(republished.data_dir, "layer_row_counts"))
 
 
+@pytest.mark.parametrize("stopped", [False, True], ids=["update", "resumed load"])
+def test_a_correction_of_equal_size_reaches_gold(tmp_path, warehouse, stop_writes, stopped):
+    lookup = [{"neighbourhood": "Ab", "_source_city": "alba"}]
+    delivery = deliver(tmp_path, [listing("1", neighbourhood_cleansed="Aa")], [], lookup)
+    with stop_writes(warehouse.table(tables.SILVER_CALENDAR)) if stopped else nullcontext():
+        delivery.load(warehouse)
+
+    [file] = Path(delivery.landing_dir).rglob("neighbourhoods.csv")
+    file.write_text(file.read_text().replace("Ab", "Aa"))
+    (delivery.load if stopped else delivery.update)(warehouse)
+
+    assert snapshot_totals(warehouse).first().matched_listings == 1
+
+
+def test_a_load_lists_once_and_records_the_quality_that_it_found(tmp_path, warehouse, monkeypatch):
+    listings = [
+        *[listing("1", price="junk", bedrooms="1")] * 2,
+        listing("1", "2025-Q2", price="$0", bedrooms="2"),
+        listing("2", "2025-Q2", host_id=None),
+    ]
+    nights = [
+        *[night("1", "2025-03-01", minimum_nights="3", maximum_nights="2")] * 2,
+        night("1", "2025-03-01", available="T"),
+        *(night("1", day) for day in ("n/a", None)),
+    ]
+    list_files = Mock(wraps=landing.list_files)
+    monkeypatch.setattr(landing, "list_files", list_files)
+
+    deliver(tmp_path, listings, nights).load(warehouse)
+
+    assert list_files.call_count == 1
+    assert rows_of(load_quality(warehouse)) == [
+        ("dim_host", "2025-Q1", "changed_entities", 0, 1, 0),
+        ("dim_host", "2025-Q1", "inserted_rows", 1, 1, 100),
+        ("dim_host", "2025-Q1", "new_entities", 1, 1, 100),
+        ("dim_host", "2025-Q2", "changed_entities", 0, 2, 0),
+        ("dim_host", "2025-Q2", "inserted_rows", 1, 2, 50),
+        ("dim_host", "2025-Q2", "new_entities", 1, 2, 50),
+        ("dim_listing", "2025-Q1", "changed_entities", 0, 1, 0),
+        ("dim_listing", "2025-Q1", "inserted_rows", 1, 1, 100),
+        ("dim_listing", "2025-Q1", "new_entities", 1, 1, 100),
+        ("dim_listing", "2025-Q2", "changed_entities", 1, 2, 50),
+        ("dim_listing", "2025-Q2", "inserted_rows", 2, 2, 100),
+        ("dim_listing", "2025-Q2", "new_entities", 1, 2, 50),
+        ("silver_calendar", None, "invalid_availability_rows", 1, 5, 20),
+        ("silver_calendar", None, "nights_anomaly_rows", 2, 5, 40),
+        ("silver_calendar", None, "null_date_rows", 2, 5, 40),
+        ("silver_calendar", None, "rows_removed", 3, 5, 60),
+        ("silver_listings", None, "null_price_rows", 3, 4, 75),
+        ("silver_listings", None, "rows_removed", 1, 4, 25),
+    ]
+
+
+def test_an_empty_load_keeps_the_figures_of_earlier_runs(tmp_path, warehouse):
+    for _ in range(2):
+        deliver(tmp_path).load(warehouse)
+    assert [row[3:] for row in rows_of(load_quality(warehouse))] == [(0, 0, None)] * 6
+    assert rows_of(TaskLog(warehouse).figures().groupBy("run").count()) == [(1, 6), (2, 6)]
+
+
+def test_the_calendar_fact_is_written_once_and_a_compact_warehouse_is_left_alone(loaded):
+    assert loaded.table(tables.FACT_CALENDAR_AVAILABILITY).superseded_folders() == []
+    stored = sorted(Path(loaded.path).rglob("*"))
+    maintenance.compact_gold(loaded)
+    assert sorted(Path(loaded.path).rglob("*")) == stored
+
+
+def test_views_follow_their_tables(spark, tmp_path, warehouse):
+    first = write_extracts(tmp_path / "first", [listing("1", host_is_superhost="t")])
+    second = write_extracts(tmp_path / "second", [listing("1", "2025-Q2", host_is_superhost="f")])
+    serving_views(spark, first, warehouse.path)
+    views = ["vw_city_comparison_summary", "vw_dim_date", "vw_superhost_status_changes"]
+
+    def freshness() -> list:
+        return [row[1:] for row in rows_of(serving.view_freshness(spark, views))]
+
+    arrived = Layers(spark, second)
+    star.refresh_star(warehouse, arrived.bronze_listings, arrived.bronze_calendar)
+    assert freshness() == [(2, "2025-Q2"), (0, None), (0, None)]
+    histories.merge_new_quarters(warehouse, warehouse.read(tables.FACT_LISTING_SNAPSHOT))
+    Warehouse(spark).store(tables.DIM_HOST, arrived.dim_host)
+    assert freshness() == [(2, "2025-Q2"), (0, None), (1, "2025-Q2")]
+
+
 def test_an_update_without_new_files_writes_nothing(loaded, delivery, tmp_path):
     stored = sorted(Path(loaded.path).rglob("*"))
     delivery.update(loaded)
@@ -205,7 +294,9 @@ def test_command_line(spark, loaded, delivery, tmp_path, capsys):
     assert "MISSING" in run("check", delivery.landing_dir, manifest)
     partly = run("load", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
     assert "dim_listing" in partly
-    assert "/gold/dim_listing/table_version=1" in run("superseded", tmp_path / "w")
+    assert "/gold/dim_listing/_writes/write=1-" in run("superseded", tmp_path / "w")
+    assert "null_price_rows" in run("quality", tmp_path / "w")
+    assert "record_text" in run("malformed", delivery.landing_dir, manifest, tmp_path / "w")
     again = run("update", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
     assert again == partly
     assert "|007 |" in run("sql", tmp_path / "w", "SELECT DISTINCT city FROM vw_dim_host")

@@ -58,7 +58,30 @@ def test_a_hot_value_is_spread_over_files_that_do_not_overlap(warehouse, scatter
     assert rows_of(report.select("overlapping_files", "changed_rows")) == [(0, 0)] * 2
 
 
-def test_files_are_sorted_even_when_one_task_writes_many(spark, warehouse, setting):
+@pytest.mark.parametrize("rows_per_file", [100, None])
+def test_compacting_again_writes_nothing(warehouse, scattered, rows_per_file):
+    compact(warehouse, SPEC, rows_per_file=rows_per_file)
+    files = sorted(warehouse.read(SPEC).inputFiles())
+    compact(warehouse, SPEC, rows_per_file=rows_per_file)
+    assert sorted(warehouse.read(SPEC).inputFiles()) == files
+
+
+def test_only_small_unsorted_or_overlapping_files_are_rewritten(warehouse):
+    lookups = {
+        "tidy": [[None, 1, 2], [2, 3]],
+        "small": [[1], [2], [3]],
+        "unsorted": [[1, 2, 1]],
+        "overlapping": [[1, 3], [2, 4]],
+    }
+    files = [[(0, key, city) for key in file] for city, its in lookups.items() for file in its]
+    before = set(store_files(warehouse, *files).inputFiles())
+    compact(warehouse, SPEC)
+    assert before & set(warehouse.read(SPEC).inputFiles()) == {f for f in before if "=tidy" in f}
+
+
+@pytest.mark.parametrize("open_files", [0, 32])
+def test_files_are_sorted_even_when_one_task_writes_many(spark, warehouse, setting, open_files):
+    setting("spark.sql.maxConcurrentOutputFileWriters", open_files)
     setting("spark.sql.shuffle.partitions", 1)
     rows = spark.range(2_000).selectExpr("id", "hash(id) AS lookup", "string(id % 40) AS city")
     warehouse.store(SPEC, rows)

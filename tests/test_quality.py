@@ -1,7 +1,128 @@
-"""What the comparison with SQL cannot show: row order and absent columns."""
+"""The quality reports on rows few enough to work out by hand, and the order of their results."""
 
+from datetime import date
+
+from quarterhouse.diagnostics.coverage import snapshots_by_size
+from quarterhouse.plans import gold
 from quarterhouse.quality import profiling, queries
 from tests.compare import defined
+from tests.made_up import LATE_DELIVERY, listing, night
+
+Q1, Q2 = "2025-Q1", "2025-Q2"
+
+LISTINGS = [
+    listing("1", price="$0", bedrooms="2", room_type="PRIVATE room in hotel"),
+    listing("1", price="0.0", bedrooms="2.0", room_type="private", _ingested_at=LATE_DELIVERY),
+    listing(None, price="€85", bedrooms="Studio", neighbourhood_cleansed="Ward 1"),
+    listing(None, host_id=None),
+    listing("2", Q2, host_id=None, room_type="Boat"),
+]
+NIGHTS = [
+    *[night("1", "2025-03-01", minimum_nights="3", maximum_nights="2", price="junk")] * 2,
+    night("1", "2025-03-04", available="T", minimum_nights="2", maximum_nights="2"),
+    night("1", "2025-02-30", adjusted_price="$5"),
+    night(None, "2025-03-09", available=None),
+    night("1", "2025-03-02", Q2),
+]
+
+
+def test_layer_row_counts(answer):
+    assert answer(queries.layer_row_counts, LISTINGS, NIGHTS) == [
+        ("calendar", "alba", Q1, 5, 4, 4),
+        ("calendar", "alba", Q2, 1, 1, 1),
+        ("listings", "alba", Q1, 4, 2, 2),
+        ("listings", "alba", Q2, 1, 1, 1),
+        ("neighbourhoods", "alba", None, 12, None, 12),
+    ]
+
+
+def test_layer_row_counts_show_a_fact_that_gains_or_loses_rows(answer, monkeypatch):
+    monkeypatch.setattr(gold, "fact_listing_snapshot", lambda rows, _: rows.union(rows))
+    monkeypatch.setattr(gold, "fact_calendar_availability", lambda rows: rows.dropna(subset="date"))
+    counts = answer(queries.layer_row_counts, LISTINGS, NIGHTS)
+    assert [row[4:] for row in counts if row[2] == Q1] == [(4, 3), (2, 4)]
+
+
+def test_price_null_rate(answer):
+    assert answer(queries.price_null_rate, LISTINGS) == [
+        ("alba", Q1, 2, 4, 50),
+        ("alba", Q2, 1, 1, 100),
+        (None, None, 3, 5, 60),
+    ]
+
+
+def test_calendar_price_completeness(answer):
+    expected = [(Q1, 2, 5), (Q2, 0, 1), (None, 2, 6)]
+    assert answer(queries.calendar_price_completeness, [], NIGHTS) == expected
+
+
+def test_calendar_quality_counts(answer):
+    assert answer(queries.calendar_quality_counts, [], NIGHTS) == [
+        ("alba", Q1, 5, 2, 2, 1),
+        ("alba", Q2, 1, 0, 0, 0),
+        (None, None, 6, 2, 2, 1),
+    ]
+
+
+def test_room_type_mapping_frequency(answer):
+    assert answer(queries.room_type_mapping_frequency, LISTINGS) == [
+        ("Boat", "Boat", 1),
+        ("PRIVATE room in hotel", "Private room", 1),
+        ("private", "Private room", 1),
+        (None, None, 2),
+    ]
+
+
+def test_listings_column_profile(answer):
+    profile = {row[:2]: row[2:] for row in answer(queries.listings_column_profile, LISTINGS)}
+    assert len(profile) == 2 * 15
+    assert profile[Q1, "price"] == (4, 1, 1, 3, 3)
+    assert profile[Q1, "bedrooms"] == (4, 1, 1, 3, 6)
+    assert profile[Q1, "id"] == (4, 2, 0, 1, 1)
+    assert profile[Q2, "name"] == (1, 1, 0, 0, None)
+
+
+def test_repeats_conflict_only_if_their_parsed_values_differ(answer):
+    assert answer(queries.dedupe_report, LISTINGS, NIGHTS) == [
+        ("calendar", 6, 5, 1, 1, 0),
+        ("listings", 5, 3, 2, 2, 1),
+    ]
+
+
+def test_another_snapshot_fills_no_gap(answer):
+    gap = ("1", "alba", Q1, date(2025, 3, 2), date(2025, 3, 3), 2)
+    assert answer(queries.calendar_coverage_gaps, [], NIGHTS) == [gap]
+
+
+def test_null_ids_count_as_unmatched_in_the_star(answer):
+    assert answer(queries.star_integrity_report, LISTINGS, NIGHTS) == [
+        ("alba", Q1, 2, 1, 0, 1, 4, 1, 1),
+        ("alba", Q2, 1, 1, 1, 1, 1, 1, 0),
+    ]
+
+
+def host_row(id: str, host: str | None, status: str | None, count: str | None, quarter=Q1) -> dict:
+    return listing(id, quarter, host_id=host, host_is_superhost=status, host_listings_count=count)
+
+
+def test_a_null_beside_a_value_is_no_conflict(answer):
+    torn = [host_row("1", "a", "t", "1"), host_row("2", "a", "f", "9"), host_row("3", "a", None, "9")]
+    calm = [host_row("4", "b", "t", "1"), host_row("5", "b", None, None)]
+    nameless = [host_row("6", None, "t", "1"), host_row("7", None, "f", "2")]
+    conflicts = answer(queries.host_snapshot_conflicts, [*torn, *calm, *nameless])
+    assert conflicts == [("a", "alba", Q1, 3, 2, 2, True, 1)]
+
+
+def test_reconciliation_lists_the_values_that_a_null_hid_from_history(answer):
+    hidden = [host_row("1", "a", None, "1"), host_row("1", "a", "t", None, Q2)]
+    changed = [host_row("2", "b", "t", "1"), host_row("2", "b", "f", None, Q2)]
+    missed = answer(queries.history_snapshot_reconciliation, [*hidden, *changed])
+    assert missed == [("a", "alba", Q2, Q1, True, None, None, 1)]
+
+
+def test_snapshots_come_by_quarter_and_then_largest_first(spark, odd_dir):
+    order = [(row.quarter_label, -row.row_count) for row in snapshots_by_size(spark, odd_dir).collect()]
+    assert len(order) == 7 and order == sorted(order)
 
 
 def test_completeness_is_skipped_for_a_table_without_the_column(odd):

@@ -82,6 +82,23 @@ def test_work_per_listing_reuses_the_shuffle_of_deduplication(spark, odd, odd_di
         assert plan_of(report(spark, odd_dir)).count("Exchange") <= shuffles
 
 
+def test_reports_on_several_layers_do_not_return_to_bronze(spark, odd_dir):
+    for report in (
+        quality.layer_row_counts,
+        reports.occupancy_by_month_and_weekend,
+        merges.opened_listing_versions,
+    ):
+        assert not re.search("raw_calendar|raw_listings", plan_of(report(spark, odd_dir)))
+
+
+def test_jobs_and_reports_leave_the_session_as_they_find_it(spark, odd_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    gold_star_schema(plain, odd_dir).collect()
+    reports.city_comparison_summary(plain, odd_dir).collect()
+    assert plain.conf.getAll == before
+
+
 def test_a_slice_prunes_partitions(stored):
     calendar = stored.silver_calendar
     one_city = slice_of(calendar.where("city = '007'"), tables.SNAPSHOT)

@@ -5,11 +5,13 @@ from dataclasses import replace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quarterhouse.operators import scd2
 from quarterhouse.plans.history import HOST
 from quarterhouse.reports.hosts import superhost_status_changes
+from quarterhouse.session import materialize
 from quarterhouse.sources.local import local_rows
 from tests.compare import assert_same, rows_of
 
@@ -84,6 +86,12 @@ def test_applying_the_latest_quarter_again_changes_nothing(snapshots):
     assert_same(scd2.apply_snapshot(history, in_quarter(snapshots, "c"), HOST, "c"), history)
 
 
+def test_a_quarter_older_than_a_stored_version_is_rejected(snapshots):
+    history = materialize(scd2.build_history(snapshots, HOST), partition_by=scd2.START)
+    with pytest.raises(SparkRuntimeException, match="b is too old for a history that holds c"):
+        scd2.apply_snapshot(history, in_quarter(snapshots, "b"), HOST, "b").count()
+
+
 def test_a_corrected_latest_quarter_leaves_no_empty_version(spark):
     history = scd2.build_history(snapshots_of(spark, {"x": "T1 F1", "y": "T1 F1"}), HOST)
     corrected = snapshots_of(spark, {"x": "- T1", "y": "- F2"})

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from quarterhouse.cli import main
+from quarterhouse.jobs import clean, histories, star
 from quarterhouse.plans import tables
+from quarterhouse.plans.layers import Layers
 from quarterhouse.sources.landing import CALENDAR, LISTINGS
 from quarterhouse.sources.local import local_rows
 from quarterhouse.streaming.batches import read_deliveries
-from quarterhouse.streaming.feeds import FEEDS
+from quarterhouse.streaming.feeds import FEEDS, WHOLE_WAREHOUSE
 from quarterhouse.streaming.landing import start_bronze
 from quarterhouse.streaming.monitoring import start_ingest_quality
 from quarterhouse.streaming.occupancy import (
@@ -24,7 +26,7 @@ from quarterhouse.streaming.tables import (
     start_silver_calendar,
     start_silver_listings,
 )
-from tests.compare import assert_same, defined, rows_of
+from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
 from tests.made_up import (
     LATE_DELIVERY,
     land,
@@ -37,6 +39,14 @@ from tests.made_up import (
 
 ODD_LISTINGS, ODD_CALENDAR, ODD_LOOKUP = odd_extracts(seed=7)
 ODD_ROWS = {LISTINGS: ODD_LISTINGS, CALENDAR: ODD_CALENDAR}
+STATEMENTS = {
+    tables.SILVER_LISTINGS: "silver_listings",
+    tables.SILVER_CALENDAR: "silver_calendar",
+    tables.LIVE_OCCUPANCY_BY_CITY: "occupancy_rate_by_city",
+    tables.DIM_HOST: "dim_host",
+    tables.DIM_LISTING_CURRENT: "dim_listing_current",
+    tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD: "occupancy_rate_by_neighbourhood",
+}
 
 
 class Feed:
@@ -58,8 +68,11 @@ class Feed:
     def stream(self, dataset):
         return read_deliveries(self.spark, str(self.folder / dataset.name), dataset)
 
+    def extracts(self) -> str:
+        return write_extracts(self.folder, *self.received.values(), ODD_LOOKUP)
+
     def expected(self, name: str):
-        return defined(write_extracts(self.folder, *self.received.values(), ODD_LOOKUP), name)
+        return defined(self.extracts(), name)
 
 
 @pytest.fixture
@@ -67,6 +80,26 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "feed")
 
 
+@pytest.fixture
+def loaded(spark, feed, warehouse):
+    """A warehouse built in batch. Corrections of its oldest quarter and a new snapshot wait."""
+
+    def is_waiting(row: dict) -> bool:
+        is_correction = (row["_source_quarter"], row["_ingested_at"]) == ("2025-Q1", LATE_DELIVERY)
+        return is_correction or row["_source_city"] == "007"
+
+    for dataset, rows in ODD_ROWS.items():
+        feed.received[dataset] += itertools.filterfalse(is_waiting, rows)
+    layers = Layers(spark, feed.extracts())
+    warehouse.store(tables.BRONZE_CALENDAR, layers.bronze_calendar)
+    clean.build_silver(warehouse, layers.bronze_listings, layers.bronze_calendar)
+    star.build_star(warehouse, layers.bronze_neighbourhoods)
+    histories.load_histories(warehouse)
+    for dataset, rows in ODD_ROWS.items():
+        feed.deliver(dataset, list(filter(is_waiting, rows)))
+    return warehouse
+
+
 @pytest.mark.parametrize(
     ("start", "dataset", "spec", "name"),
     [
@@ -105,17 +138,51 @@ def test_all_streams_share_one_warehouse(feed, odd, warehouse):
     for stream in [each.start(str(feed.folder), warehouse) for each in FEEDS.values()]:
         stream.awaitTermination()
 
-    for spec, name in {
-        tables.SILVER_LISTINGS: "silver_listings",
-        tables.SILVER_CALENDAR: "silver_calendar",
-        tables.LIVE_OCCUPANCY_BY_CITY: "occupancy_rate_by_city",
-        tables.DIM_HOST: "dim_host",
-        tables.DIM_LISTING_CURRENT: "dim_listing_current",
-        tables.LIVE_OCCUPANCY_BY_NEIGHBOURHOOD: "occupancy_rate_by_neighbourhood",
-    }.items():
+    for spec, name in STATEMENTS.items():
         assert_same(warehouse.read(spec), feed.expected(name))
 
 
+def test_every_feed_adds_to_a_loaded_warehouse(feed, loaded):
+    # Silver goes last, so that no other stream finds the new rows there.
+    for each in reversed(FEEDS.values()):
+        each.start(str(feed.folder), loaded).awaitTermination()
+    for spec, name in STATEMENTS.items():
+        assert_same(loaded.read(spec), feed.expected(name))
+    windows = loaded.read(tables.LIVE_INGEST_QUALITY).collect()
+    assert sum(window.total_rows for window in windows) == len(ODD_CALENDAR)
+    assert ("007", "2025-Q2") in histories.merged_snapshots(loaded.table(tables.DIM_HOST)).pairs
+
+
+def test_one_stream_keeps_the_whole_warehouse_current(feed, loaded, stop_writes, capsys):
+    with stop_writes(loaded.table(tables.DIM_LISTING)):
+        WHOLE_WAREHOUSE.start(str(feed.folder), loaded).awaitTermination()
+    main(["follow", str(feed.folder), loaded.path])
+    assert "|007 " in capsys.readouterr().out
+    silver = tables.SILVER_LISTINGS, tables.SILVER_CALENDAR
+    assert_stored_as_defined(loaded, feed.extracts(), *silver, *tables.STAR, *tables.HISTORY)
+
+
+def test_dimensions_that_were_built_without_silver_lose_nothing(feed, odd, warehouse):
+    hosts = histories.rebuild(warehouse, histories.HOSTS, odd.host_listings)
+    current = warehouse.store(tables.DIM_LISTING_CURRENT, odd.dim_listing_current)
+    feed.deliver(LISTINGS, [listing("1", "2020-Q1", _ingested_at=LATE_DELIVERY)])
+
+    start_listing_current(feed.stream(LISTINGS), warehouse).awaitTermination()
+    with pytest.raises(Exception, match="dim_host would lose the snapshots"):
+        start_dim_host(feed.stream(LISTINGS), warehouse).awaitTermination()
+
+    assert_same(warehouse.read(tables.DIM_HOST), hosts)
+    assert_same(warehouse.read(tables.DIM_LISTING_CURRENT), current)
+
+
+def test_a_backlog_is_worked_off_in_several_batches(feed, warehouse):
+    for id in "12":
+        feed.deliver(LISTINGS, [listing(id)])
+    stream = FEEDS["silver_listings"].start(str(feed.folder), warehouse, batch_bytes=1)
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] == 1
+
+
 def test_a_correction_removes_the_former_hosts_version(feed, warehouse):
     corrected = listing("1", host_id="right", _ingested_at=LATE_DELIVERY)
     for row in (listing("1", host_id="wrong"), listing("2", _source_city="bora"), corrected):
@@ -172,8 +239,11 @@ def test_quality_windows_are_utc_days_that_never_close(feed, warehouse):
         ("2025-01-06", 1, 0, 0, 1, "2025-Q1"),
         ("2025-09-05", 1, 0, 0, 0, "2025-Q1"),
     ]
+    files = set(warehouse.read(tables.LIVE_INGEST_QUALITY).inputFiles())
     months_late = night("1", "2025-03-01", available="T")
     assert publish(months_late, months_late)[0] == ("2025-01-05", 3, 1, 2, 0, "2025-Q1")
+    [rewritten] = files - set(warehouse.read(tables.LIVE_INGEST_QUALITY).inputFiles())
+    assert "2025-01-05" in rewritten
 
 
 def test_each_expected_file_is_loaded_once(spark, tmp_path, warehouse, stop_writes):

@@ -72,6 +72,27 @@ def test_a_partial_write_cannot_change_a_type(table, frame):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+@pytest.mark.parametrize("schema", [None, "city string, value int"])
+def test_a_plain_read_of_the_path_fails_instead_of_doubling_rows(spark, table, frame, schema):
+    table.replace(frame(("a", 1)))
+    table.replace(frame(("a", 2)))
+    with pytest.raises(Exception, match="read-this-table-through-quarterhouse"):
+        spark.read.load(table.path, "parquet", schema).collect()
+
+
+def test_a_second_writer_fails_instead_of_undoing_the_first(table, frame, monkeypatch):
+    def overtaken(rows):
+        monkeypatch.undo()
+        version = Table._write(table, rows, arranged=False)
+        table.append(frame(("a", 1)))
+        return version
+
+    monkeypatch.setattr(table, "_write", lambda rows, _: overtaken(rows))
+    with pytest.raises(FileExistsError):
+        table.append(frame(("b", 2)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_a_reader_keeps_the_rows_it_started_with(table, frame):
     table.replace(frame(("a", 1)))
     earlier = table.read()
