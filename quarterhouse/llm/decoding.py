@@ -74,14 +74,15 @@ def unwrap(source: str, budget: int) -> Iterator[tuple[Layer, bool]]:
     """The text and every layer inside it, outer ones first, each with whether it was opened.
 
     It ends when no layer decodes to anything new. Content that turns up again from the same place,
-    by another order of decodings or by a cycle, is skipped. Layers beyond `budget` characters in
-    all, as in a decompression bomb, are reported but not opened.
+    by another order of decodings or by a cycle, is skipped. A layer that exceeds what is left of
+    `budget` characters, as a decompression bomb does, is reported but not opened. It costs half of
+    what is left, so the layers after it are still searched and many bombs take bounded time.
     """
     worklist, seen = deque([Layer(source)]), set()
     while worklist:
         outer = worklist.popleft()
         yield outer, True
-        for inner in _decodings(outer.text, max(budget, 0)):
+        for inner in _decodings(outer.text, budget):
             if not inner.text:
                 continue
             inner = inner._replace(parent=outer)
@@ -89,10 +90,11 @@ def unwrap(source: str, budget: int) -> Iterator[tuple[Layer, bool]]:
             if identity in seen:
                 continue
             seen.add(identity)
-            budget -= len(inner.text)
-            if budget >= 0:
+            if len(inner.text) <= budget:
+                budget -= len(inner.text)
                 worklist.append(inner)
             else:
+                budget //= 2
                 yield inner, False
 
 
