@@ -6,7 +6,7 @@ and each partition sees documents as overlapping windows twice that size. Contai
 window implies a known least similarity, which gives the number of hashes that the partition needs.
 An item that shares a minimum with any window is then checked exactly against the whole document.
 
-The benchmark is indexed in blocks of bounded size, and documents are never shuffled.
+The benchmark is indexed in blocks of bounded size, and each block travels to the documents.
 """
 
 from __future__ import annotations
@@ -20,19 +20,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.frames import map_texts, settle, text, with_fields
-from quarterhouse.llm.texts import Lists, Texts, bounds_of, ranges, run_starts, scramble, struct_lists
+from quarterhouse.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    ignoring_extras,
+    map_texts,
+    settle,
+    text,
+    with_fields,
+)
+from quarterhouse.llm.texts import (
+    Lists,
+    Texts,
+    bounds_of,
+    ranges,
+    run_starts,
+    scramble,
+    struct_lists,
+)
+from quarterhouse.operators.unions import union_strict
 
 _FILTER_BITS = 22
 
 
+@ignoring_extras
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-4,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add `items`: the `item_id` and `containment` of each benchmark item in the text, by id.
 
@@ -47,14 +66,20 @@ def find_items(
     blocks = ceil(size / block_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"items array<struct<item_id: {id_type}, containment: double>>"
-    for block in range(blocks):
+
+    def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = ContainmentIndex(own.toArrow(), width, threshold, miss_rate)
-        found = map_texts(index.search, fields, text())["items"]
-        if block:
-            docs, found = settle(docs.withColumnRenamed("items", "_items")), F.concat("_items", found)
-        docs = with_fields(docs, F.struct(F.sort_array(found).alias("items"))).drop("_items")
-    return docs
+        return with_fields(docs, map_texts(index.search, fields, text()))
+
+    def hits(block: int) -> DataFrame:
+        return settle(search(block).select(*document_key(), F.explode("items").alias("item")))
+
+    if blocks == 1:
+        return search(0).withColumn("items", F.sort_array("items"))
+    found = union_strict(map(hits, range(blocks))).groupBy(*DOCUMENT_KEY)
+    found = found.agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return attach(docs, found).withColumn("items", F.coalesce("items", F.array()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

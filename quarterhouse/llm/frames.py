@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from quarterhouse.session import PARQUET_OPTIONS, scratch_folder
 
 DOCUMENT_KEY = ("_doc_order", "_text_hash")
 
+_INPUTS = ("doc_id", "text", "lang")
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = 2**63 - 1
 
@@ -31,6 +33,21 @@ def document_key() -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, DOCUMENT_KEY)]
 
 
+def ignoring_extras(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hide the extra columns of `docs` from an operator, so that it may use any name for a step."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        names = {f"_extra_{position}": name for position, name in enumerate(docs.columns)}
+        shown = (name if name.lower() in _INPUTS else alias for alias, name in names.items())
+        result = operator(docs.toDF(*shown), *arguments, **options)
+        added = set(result.columns) - names.keys()
+        result = result.drop(*(alias for alias, name in names.items() if name.lower() in added))
+        return result.toDF(*(names.get(name, name) for name in result.columns))
+
+    return run
+
+
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns.
 
@@ -66,8 +83,8 @@ def map_texts(
 
     def as_struct(columns: Sequence) -> pa.Array:
         arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(columns, arrow_fields, strict=True)
+            own.cast(field.type) if isinstance(own, pa.Array) else pa.array(own, field.type)
+            for own, field in zip(columns, arrow_fields, strict=True)
         ]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
@@ -79,6 +96,7 @@ def map_texts(
     return F.arrow_udf(in_chunks, result)(texts)
 
 
+@ignoring_extras
 def attach(docs: DataFrame, results: DataFrame, key: Sequence[Column] | None = None) -> DataFrame:
     """Add the other columns of `results`, which has at most one row per `key`; null where none.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.llm.expressions import words
-from quarterhouse.llm.frames import text, with_steps
+from quarterhouse.llm.frames import ignoring_extras, text, with_steps
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -110,6 +110,7 @@ def learn_profiles(
     return profiles
 
 
+@ignoring_extras
 def assess(
     docs: DataFrame,
     profiles: list[Profile],

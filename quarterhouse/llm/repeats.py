@@ -29,9 +29,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.frames import DOCUMENT_KEY, attach, document_key, settle, with_fields
+from quarterhouse.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    ignoring_extras,
+    settle,
+    with_fields,
+)
 from quarterhouse.llm.induced_sort import Workspace, sort_suffixes
 from quarterhouse.llm.texts import Texts, bounds_of, chunks, ranges, run_starts, struct_lists
+from quarterhouse.operators.joins import join_totals
+from quarterhouse.operators.unions import union_strict
 from quarterhouse.session import scratch_folder
 
 # How many places an anchor can have in its window: at first, and each time a home is split.
@@ -47,6 +56,7 @@ _PASSAGES = "_doc_order long, _text_hash long, start long, home long, alone bool
 _SPANS = "_doc_order long, _text_hash long, start long, end long"
 
 
+@ignoring_extras
 def remove_repeats(
     docs: DataFrame,
     length: int = 100,
@@ -80,14 +90,14 @@ def remove_repeats(
         if places is None or crowded.isEmpty():
             sortable.append(distinct)
             break
-        marked = attach(distinct, crowded, [F.col("home")])
+        marked = join_totals(distinct, crowded, ["home"], "left")
         sortable.append(marked.where(F.col("crowded").isNull()).drop("crowded"))
         passages = _split_homes(marked.where("crowded"), length, places)
 
     space = Workspace(spill_dir or _mounted(scratch_folder(docs.sparkSession, "spill")), memory_tuples)
-    found = _repeats_by_suffix_array(_union(sortable), length, shard_bytes, space)
-    covered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_covered")
-    covered = settle(_union([found, *spans]).groupBy(*DOCUMENT_KEY).agg(covered))
+    found = _repeats_by_suffix_array(union_strict(sortable), length, shard_bytes, space)
+    covered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_covered")
+    covered = settle(union_strict([found, *spans]).groupBy(*DOCUMENT_KEY).agg(covered))
     fields = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     cut = F.arrow_udf(_cut_out, fields)(content, "_covered")
     return with_fields(attach(docs, covered), cut).drop("_covered")
@@ -283,10 +293,6 @@ def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return parts[0].unionByName(_union(parts[1:])) if parts[1:] else parts[0]
-
-
 def _mounted(folder: str) -> str | None:
     location = urlparse(folder)
     return location.path if location.scheme in ("", "file") else None
