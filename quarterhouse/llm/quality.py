@@ -1,10 +1,10 @@
 """Quality rules: length and repetition, then divergence from the profile of a language.
 
-A profile is two histograms taken over a language's whole corpus: classes of characters, and its
-commonest words against all others. A document is held against the nearest profile by the
-Jensen-Shannon distance, so a missing or wrong language label does not count against it. Shouting
-and runs of symbols show in the characters, and lists without function words show in the words.
-Everything here is a built-in Spark expression.
+A profile is two histograms taken over a language's whole corpus: the classes of characters in its
+median document, and its commonest words against all others. A document is held against the nearest
+profile by the Jensen-Shannon distance, so a missing or wrong language label does not count against
+it. Shouting, menus and runs of symbols show in the characters, and lists without function words
+show in the words. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ class Limit:
         return (observations < self.least) | F.coalesce(distance <= allowed, F.lit(True))
 
 
-CHARACTER_LIMIT = Limit(distance=0.18, slack=40, least=100)
+CHARACTER_LIMIT = Limit(distance=0.13, slack=25, least=100)
 WORD_LIMIT = Limit(distance=0.28, slack=5, least=50)
 
 
@@ -82,8 +82,10 @@ def learn_profiles(
     """
     corpus = _weighted(docs.select(_language(docs).alias("lang"), text().alias("_text")))
     classes = range(len(_CHARACTER_CLASSES) + 1)
-    sums = F.array(*(F.expr(f"sum(_characters[{at}] * weight)") for at in classes))
-    characters = _count_characters(corpus).groupBy("lang").agg(sums.alias("characters"))
+    median = "percentile(round(_characters[{}] / _left[0], 3), 0.5, ceil(1000 * weight))"
+    medians = F.array(*(F.expr(median.format(at)) for at in classes))
+    characters = _count_characters(corpus).where("_left[0] > 0")
+    characters = characters.groupBy("lang").agg(medians.alias("characters"))
 
     # The empty word stands for all words of a text, so one aggregation gives the totals too.
     split = with_steps(corpus, {"words": words(F.col("_text"))}, {"n_words": "size(words)"})
@@ -102,9 +104,9 @@ def learn_profiles(
     both = characters.join(vocabulary, F.col("lang").eqNullSafe(F.col("its_lang")))
     largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages)
     profiles = []
-    for lang, class_counts, _, ((_, _, n_words), *common) in largest:
+    for lang, typical, _, ((_, _, n_words), *common) in largest:
         shares = {word: count / n_words for _, word, count in common if count}
-        class_shares = [count / sum(class_counts) for count in class_counts]
+        class_shares = [share / (sum(typical) or 1) for share in typical]
         other_words = max(1.0 - sum(shares.values()), 0.0)
         profiles.append(Profile(lang, class_shares, list(shares), [*shares.values(), other_words]))
     return profiles
