@@ -29,10 +29,13 @@ _ENDING_BYTES = 4
 _CUE_FEATURES = 1 + len(_STEM_BYTES)
 _BATCH_BYTES = 1 << 18
 
-# Long documents hold any word by chance, so a use counts fully only once per so many tokens.
+# Long documents hold any word by chance, so uses are counted per passage of so many tokens. A
+# document gives a word only a few of them, however often it repeats the word.
 _PASSAGE_TOKENS = 200
+_MAX_USES = 3
 _MIN_CUE_RATIO = 6.0
-_MIN_CUE_EVIDENCE = 6.5
+_MIN_CUE_EVIDENCE = 8.0
+_SAY_AFTER_USE = 0.7
 
 
 @dataclass(frozen=True)
@@ -146,7 +149,7 @@ def _tokenize(column: pa.Array) -> tuple[Texts, Words, Chains]:
 def _find_cues(batches: list[tuple[Chains, np.ndarray]], is_toxic: np.ndarray) -> np.ndarray:
     """Mark the feature slots that are cues, the best supported first.
 
-    Each cue halves the say of the documents it explains. The other words of a much-copied toxic
+    Each cue lowers the say of the documents it explains. The other words of a much-copied toxic
     document thus do not all become cues.
     """
     cues = np.zeros(1 << FEATURE_BITS, bool)
@@ -157,7 +160,8 @@ def _find_cues(batches: list[tuple[Chains, np.ndarray]], is_toxic: np.ndarray) -
         pairs = (owners << FEATURE_BITS) | chains.features[:_CUE_FEATURES]
         pairs, counts = np.unique(pairs, return_counts=True)
         rows, slots = (part.astype(np.int32) for part in np.divmod(pairs, len(cues)))
-        uses = np.minimum(1, _PASSAGE_TOKENS * counts / np.bincount(owners)[rows], dtype=np.float32)
+        passages = np.maximum(np.bincount(owners)[rows] / _PASSAGE_TOKENS, 1)
+        uses = np.minimum(counts / passages, _MAX_USES, dtype=np.float32)
         toxic = is_toxic[rows]
         in_clean += np.bincount(slots[~toxic], uses[~toxic], len(cues))
         toxic_uses.append((rows[toxic], slots[toxic], uses[toxic]))
@@ -179,7 +183,7 @@ def _find_cues(batches: list[tuple[Chains, np.ndarray]], is_toxic: np.ndarray) -
         if evidence[best] < _MIN_CUE_EVIDENCE:
             break
         cues[candidates[best]] = True
-        say[rows[slots == best]] *= 1 - uses[slots == best] / 2
+        say[rows[slots == best]] *= _SAY_AFTER_USE ** uses[slots == best]
     return cues
 
 
