@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,9 +14,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pieces(text: Column) -> Column:
+    """What lies between ASCII white space, empty stretches included. No regex runs for this."""
+    for space in string.whitespace.strip(" "):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
+
+
 def words(text: Column) -> Column:
     """The runs of anything but ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(pieces(text), "")
 
 
 def indexes(count: Column) -> Column:

@@ -10,27 +10,26 @@ show in the words. Everything here is a built-in Spark expression.
 from __future__ import annotations
 
 import json
+import string
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.expressions import words
+from quarterhouse.llm.expressions import pieces, words
 from quarterhouse.llm.frames import ignoring_extras, text, with_steps
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-# Lower-case and uncased letters, white space, upper case, digits and the punctuation of prose.
-# Whatever is left is a sixth class.
-_CHARACTER_CLASSES = (
-    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    r"\s\p{Z}",
-    r"\p{Lu}\p{Lt}",
-    r"\p{N}",
-    r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。""",
-)
+_PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。"""
+# Upper case, digits, the punctuation of prose, and symbols. The rest of a text, which is most of
+# it, makes two more classes: ASCII white space, and all else.
+_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION, r"^\p{L}\p{M}\p{N}\p{Z}" + _PUNCTUATION)
+_CLASSES = len(_MARKED_CLASSES) + 2
+# Spelled out, the unmarked characters of Latin-1 are matched by a table lookup.
+_COMMONPLACE = string.whitespace + "".join(filter(str.islower, map(chr, range(256))))
 
 _PROFILES = (
     "array<struct<lang: string, character_shares: array<double>, "
@@ -81,10 +80,11 @@ def learn_profiles(
     more than `max_languages`, the largest get a profile. Only words of letters can be common.
     """
     corpus = _weighted(docs.select(_language(docs).alias("lang"), text().alias("_text")))
-    classes = range(len(_CHARACTER_CLASSES) + 1)
-    median = "percentile(round(_characters[{}] / _left[0], 3), 0.5, ceil(1000 * weight))"
-    medians = F.array(*(F.expr(median.format(at)) for at in classes))
-    characters = _count_characters(corpus).where("_left[0] > 0")
+    # In a mean, the corpus's own junk would make symbols look usual. Rounding bounds the medians'
+    # state to a thousand values.
+    median = "percentile(round(_characters[{}] / _length, 3), 0.5, ceil(1000 * weight))"
+    medians = F.array(*(F.expr(median.format(at)) for at in range(_CLASSES)))
+    characters = _count_characters(_split(corpus)).where("_length > 0")
     characters = characters.groupBy("lang").agg(medians.alias("characters"))
 
     # The empty word stands for all words of a text, so one aggregation gives the totals too.
@@ -133,8 +133,8 @@ def assess(
     """
     results = {
         "n_words": "bigint(size(_words))",
-        "word_chars": "bigint(length(array_join(_words, '')))",
-        "n_symbols": "bigint(regexp_count(_other_characters, '[#*$%&|<>]'))",
+        "word_chars": "bigint(_length - _spaces)",
+        "n_symbols": "bigint(regexp_count(_marked, '[#*$%&|<>]'))",
         "n_dup_lines": "bigint(size(_lines) - size(array_distinct(_lines)))",
         "n_repeat_words": "_repeated",
         "base_failed": (
@@ -148,12 +148,14 @@ def assess(
     unprofiled = _language(docs).isNotNull() & ~_language(docs).isin(known)
     kept = (
         ~F.col("base_failed")
-        & character_limit.holds(F.col("character_distance"), F.length("_text"))
+        & character_limit.holds(F.col("character_distance"), F.col("_length"))
         & (unprofiled | word_limit.holds(F.col("word_distance"), F.col("n_words")))
     )
+    rows = _count_characters(_split(with_steps(docs, {"_text": text()})))
     lines = r"filter(split(_text, '\n'), line -> line RLIKE r'\S')"
-    rows = with_steps(docs, {"_text": text()}, {"_words": words(F.col("_text")), "_lines": lines})
-    rows = _find_nearest(_count_repeats(_count_characters(rows)), profiles)
+    hashes = "transform(_words, word -> xxhash64(word))"
+    rows = with_steps(rows, {"_lines": lines, "_words": hashes})
+    rows = _find_nearest(_count_repeats(rows), profiles)
     rows = with_steps(rows, results).withColumn("kept", kept)
     return rows.drop(*set(rows.columns) - {*docs.columns, *results, "kept"})
 
@@ -176,26 +178,35 @@ def _weighted(corpus: DataFrame) -> DataFrame:
     return with_steps(corpus, {"weight": f"1 / nvl(map({table})[xxhash64(_text)], 1)"})
 
 
-def _count_characters(rows: DataFrame) -> DataFrame:
-    """Add the histogram `_characters`, and the text's `_other_characters`.
+def _split(rows: DataFrame) -> DataFrame:
+    """Add the `_words` of `_text`, its `_length`, and its number of ASCII `_spaces`."""
+    parts = {"_words": "array_remove(_words, '')", "_spaces": "size(_words) - 1"}
+    return with_steps(rows, {"_words": pieces(F.col("_text")), "_length": "length(_text)"}, parts)
 
-    Classes are struck out one after another, so only the first pass reads the whole text.
-    """
-    steps = [{"_other_characters": "_text", "_left": "array(length(_text))"}]
-    for members in _CHARACTER_CLASSES:
-        struck = F.regexp_replace("_other_characters", f"[{members}]+", "")
-        counted = "array_append(_left, length(_other_characters))"
-        steps += [{"_other_characters": struck}, {"_left": counted}]
-    counts = "transform(_left, (n, i) -> n - nvl(get(_left, i + 1), 0))"
-    return with_steps(rows, *steps, {"_characters": counts})
+
+def _count_characters(rows: DataFrame) -> DataFrame:
+    """Add the histogram `_characters`. Only the few `_marked` ones are tested for their class."""
+    marked = F.regexp_replace("_text", f"[{_COMMONPLACE}]+", "")
+    sizes = [
+        F.length("_marked") - F.length(F.regexp_replace("_marked", f"[{members}]+", ""))
+        for members in _MARKED_CLASSES
+    ]
+    whole = f"_characters || array(_spaces, _length - _spaces - {_sum('_characters', '0')})"
+    steps = {"_marked": marked}, {"_characters": F.array(*sizes)}, {"_characters": whole}
+    return with_steps(rows, *steps)
 
 
 def _count_repeats(rows: DataFrame) -> DataFrame:
-    """Add `_repeated`. Windows are compared by 64-bit hashes, built up by doubling their width."""
-    steps = [{"_windows": "transform(_words, word -> xxhash64(word))"}]
+    """Add `_repeated`, from the hashes of the `_words`.
+
+    A window's hash is the XOR of those of its words, each shifted by its place. It is built up by
+    doubling the width.
+    """
+    steps = [{"_windows": "_words"}]
     for half in (1 << level for level in range(REPEAT_WINDOW.bit_length() - 1)):
         later = f"slice(_windows, {half + 1}, size(_windows))"
-        steps.append({"_windows": f"transform({later}, (tail, i) -> xxhash64(_windows[i], tail))"})
+        joined = f"transform(_later, (tail, i) -> shiftleft(tail, {half}) ^ _windows[i])"
+        steps += [{"_later": later}, {"_windows": joined}]
     ordered = """
         CASE WHEN size(array_distinct(_windows)) < size(_windows)
         THEN sort_array(transform(_windows, (hash, i) -> named_struct('hash', hash, 'start', i)))
@@ -210,21 +221,22 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
 
 def _find_nearest(rows: DataFrame, profiles: list[Profile]) -> DataFrame:
     """Add `_nearest`: a profile's `lang`, and the distances `by_words` and `by_characters`."""
-    common = sorted({word for profile in profiles for word in profile.common_words})
+    common = [F.xxhash64(F.lit(word)) for profile in profiles for word in profile.common_words]
     ordered = F.sort_array(F.filter("_words", lambda word: word.isin(common)))
     ends = "array_compact(transform(_common, (w, i) -> if(w <=> get(_common, i + 1), NULL, i)))"
     tally = """
         map_from_arrays(
             transform(_ends, last -> _common[last]),
             transform(_ends, (last, i) -> last - nvl(get(_ends, i - 1), -1)))"""
-    counts = "transform(_profiles, its -> transform(its.common_words, w -> nvl(_tally[w], 0)))"
+    counts = """
+        transform(_profiles, its -> transform(its.common_words, w -> nvl(_tally[xxhash64(w)], 0)))"""
     histogram = f"array_append(_counts[i], size(_words) - {_sum('_counts[i]', '0')})"
     nearest = f"""
         CASE WHEN size(_words) > 0 THEN array_min(transform(_profiles, (its, i) -> named_struct(
             'by_words', {_jensen_shannon(histogram, "size(_words)", "its.word_shares")},
             'rank', i,
             'lang', its.lang,
-            'by_characters', {_jensen_shannon("_characters", "_left[0]", "its.character_shares")})))
+            'by_characters', {_jensen_shannon("_characters", "_length", "its.character_shares")})))
         END"""
     table = F.from_json(F.lit(json.dumps([asdict(each) for each in profiles])), _PROFILES)
     return with_steps(
