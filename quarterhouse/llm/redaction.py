@@ -9,6 +9,9 @@ from quarterhouse.llm.expressions import let
 
 MASK = "[REDACTED]"
 
+# Spark finds an offset by walking from the start. In pages, many spans still take linear time.
+_PAGE = 256
+
 
 def redact(text: Column, spans: Column, mask: str = MASK) -> Column:
     """`text` with one `mask` for each run of spans that touch or overlap.
@@ -17,16 +20,23 @@ def redact(text: Column, spans: Column, mask: str = MASK) -> Column:
     stays as it is, null included.
     """
 
-    def between(starts: Column, ends: Column) -> Column:
+    def between(pages: Column, starts: Column, ends: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            first, last = ((at / _PAGE).cast("int") for at in (start, end))
+            touched = F.transform(F.sequence(first, last), lambda page: F.get(pages, page))
+            return F.substr(F.array_join(touched, ""), start % _PAGE + 1, end - start)
+
         # With both sorted, a gap is where the next span starts after all earlier ones have ended.
         def gap(end: Column, at: Column) -> Column:
-            size = F.get(starts, at + 1) - end
-            rest = F.when(size.isNull(), F.substr(text, end + 1))
-            return rest.when(size > 0, F.substr(text, end + 1, size))
+            following = F.coalesce(F.get(starts, at + 1), F.size(pages) * _PAGE + 1)
+            return F.when(following > end, stretch(end, following))
 
-        parts = F.concat(F.array(F.left(text, starts[0])), F.transform(ends, gap))
-        return F.array_join(parts, mask)
+        opening = F.array(stretch(F.lit(0), starts[0]))
+        return F.array_join(F.concat(opening, F.transform(ends, gap)), mask)
 
-    starts, ends = (F.sort_array(spans[side]).cast("array<int>") for side in ("start", "end"))
-    masked = let(starts, lambda first: let(ends, lambda last: between(first, last)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0).alias("pages"),
+        *(F.sort_array(spans[side]).cast("array<int>").alias(side) for side in ("start", "end")),
+    )
+    masked = let(parts, lambda its: between(its.pages, its.start, its.end))
     return F.when(F.size(spans) > 0, masked).otherwise(text)

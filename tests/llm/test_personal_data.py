@@ -49,10 +49,12 @@ def test_seeds_teach_patterns_whose_instances_teach_more(corpus):
 def test_copies_and_ambiguous_contexts_earn_no_trust(corpus):
     copies = ["Please call +1 555 010 0100 today."] * 50
     mixed = [f"See 192.0.2.{n} here. See 1999-20{n:02} here." for n in range(20)]
-    assert not discovered(find_personal_data(corpus([*copies, "Or call 555-0199.", *mixed])).collect())
+    found = find_personal_data(corpus([*copies, "Or call 555-0199.", *mixed]))
+    assert not discovered(found.collect())
 
 
 def test_overlapping_spans_are_masked_once(corpus):
-    found = find_personal_data(corpus(["😀 a@192.0.2.1, b@example.org", "clean", None]), iterations=0)
-    masked = found.orderBy("doc_id").select(redact(F.col("text"), F.col("spans"), "#")).collect()
-    assert [text for (text,) in masked] == ["😀 #, #", "clean", None]
+    texts = ["😀 a@192.0.2.1, b@example.org", "clean", None, "😀\n" * 200 + "a@b.c é " * 9_000]
+    found = find_personal_data(corpus(texts), iterations=0).orderBy("doc_id")
+    masked = found.select(redact(F.col("text"), F.col("spans"), "#")).collect()
+    assert [text for (text,) in masked] == ["😀 #, #", "clean", None, texts[3].replace("a@b.c", "#")]
