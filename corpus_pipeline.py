@@ -1,16 +1,23 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
-the last return the columns of `docs`, extra ones included, and an empty table stays empty.
+the last return the columns of `docs`, extra ones included whatever their names. Texts of any length
+are read whole, a null in any other column is passed on, and an empty table stays empty. Repeated
+rows are treated alike, except that the second stage leaves one of them.
+
+Run it as `spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.llm import contamination, credentials, near_duplicates, packing, quality
 from quarterhouse.llm.frames import settle
 from quarterhouse.llm.queries import SEQUENCE_LENGTH, read_table, training_pieces
+from quarterhouse.session import DEFAULT_SETTINGS
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +41,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token `ids`, its sequence and its offset there."""
+    """One row per piece of a document: its token `ids`, its sequence and its offset there.
+
+    A null or empty text is one piece that holds only the end token.
+    """
     return packing.pack(training_pieces(docs), SEQUENCE_LENGTH)
 
 
@@ -53,3 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    options = parser.parse_args()
+    session = SparkSession.builder.config(map=DEFAULT_SETTINGS).getOrCreate()
+    packing.sequences(run(session, options.input_dir)).write.parquet(options.output_dir)

@@ -113,7 +113,8 @@ class ContainmentIndex:
         ]
         keys = np.concatenate([np.zeros(0, np.int64), *keys])
         order = np.argsort(keys)
-        self._keys, self._owners = keys[order], np.resize(indexed, len(keys))[order].astype(np.int32)
+        self._keys = keys[order]
+        self._owners = np.resize(indexed, len(keys))[order].astype(np.int32)
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[keys % len(self._filter)] = True
 
@@ -129,17 +130,19 @@ class ContainmentIndex:
             shares[first:last] = np.add.reduceat(present, bounds_of(sizes)[:-1]) / sizes
         found = shares >= self._threshold
         bounds = np.searchsorted(rows[found], np.arange(len(column) + 1))
-        return (struct_lists(bounds, item_id=self._ids.take(items[found]), containment=shares[found]),)
+        ids = self._ids.take(items[found])
+        return (struct_lists(bounds, item_id=ids, containment=shares[found]),)
 
     def _candidates(self, shingles: Lists) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and an item that shares a minimum with one of its windows."""
+        """The distinct pairs of a text and an item that shares a minimum with a window of it."""
         layouts = {}
         for partition in self._hash_counts:
             counts = -(-shingles.sizes >> partition)
             starts = ranges(shingles.bounds[:-1], counts, 1 << partition)
             rows = np.repeat(np.arange(len(counts)), counts)
             # A window is a stretch and the next one of the same text.
-            layouts[partition] = starts, rows, np.arange(len(rows)) + (np.diff(rows, append=-1) == 0)
+            following = np.arange(len(rows)) + (np.diff(rows, append=-1) == 0)
+            layouts[partition] = starts, rows, following
 
         hits = [np.zeros(0, np.int64)]
         for number, values in self._permutations(shingles):

@@ -87,5 +87,5 @@ def _matches(content: str) -> Iterator[tuple[str, tuple[int, int]]]:
         if kind != "assign":
             yield from ((kind, match.span()) for match in rule.finditer(content))
         elif "=" in content or ":" in content:
-            assigned = rule.finditer(content)
-            yield from ((kind, match.span()) for match in assigned if len(match[1]) >= _MIN_ASSIGNED)
+            assigned = (match for match in rule.finditer(content) if len(match[1]) >= _MIN_ASSIGNED)
+            yield from ((kind, match.span()) for match in assigned)

@@ -30,11 +30,12 @@ _PERCENT = re.compile(
     r"|F[0-4](?:%[89AB][0-9A-F]){3}|[0-9A-F]{2})",
     re.IGNORECASE | re.ASCII,
 )
-_INVISIBLE = "­​‌‍⁠﻿"
+# The soft hyphen, zero-width spaces and joiners, and the byte-order mark.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Backslash escapes, character entities, and characters that are invisible or pose as ASCII.
 _UNICODE = re.compile(
-    rf"[\\&{_INVISIBLE} ！-～\U0001d400-\U0001d7ff]"
-    r"(?:(?<=\\)(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|[\\/\"'nrt])"
+    rf"[\\&{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff]"
+    r"(?:(?<=\\)(?:[\\/\"'nrt]|x[0-9a-fA-F]{2}|(?:u|U000[0-9a-fA-F]|U0010)[0-9a-fA-F]{4})"
     r"|(?<=&)(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,8});|(?<![\\&]))"
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
@@ -86,7 +87,8 @@ def unwrap(source: str, budget: int) -> Iterator[tuple[Layer, bool]]:
             if not inner.text:
                 continue
             inner = inner._replace(parent=outer)
-            identity = inner.in_source(0, len(inner.text)), hashlib.sha256(_bytes(inner.text)).digest()
+            digest = hashlib.sha256(_bytes(inner.text)).digest()
+            identity = inner.in_source(0, len(inner.text)), digest
             if identity in seen:
                 continue
             seen.add(identity)
@@ -159,7 +161,7 @@ def _unescape(escape: str) -> str:
     code = int(escape[2:], 16)
     if escape[1] == "x":
         return _text(bytes([code]))
-    return "�" if 0xD800 <= code < 0xE000 else chr(code)
+    return "\ufffd" if 0xD800 <= code < 0xE000 else chr(code)
 
 
 def _base64(match: re.Match) -> Iterator[Layer]:
@@ -190,14 +192,15 @@ def _inflate(text: str, budget: int) -> Iterator[Layer]:
                     pending = packed[at : at + _FEED_BYTES]
                     while pending and len(content) <= budget:
                         content += stream.decompress(pending, budget + 1 - len(content))
-                        pending, stream = (stream.unused_data, opener()) if stream.eof else (b"", stream)
+                        pending = stream.unused_data
+                        stream = opener() if stream.eof else stream
             whole = (0, len(text))
             decoded = _text(content) if len(content) <= budget else content.decode("latin-1")
             yield Layer(decoded, "compressed", whole, lambda start, end, whole=whole: whole)
 
 
 class _Zstd:
-    """Zstandard with the interface of the others. It is fed so little that its output is bounded."""
+    """Zstandard with the interface of the others. Its output is bounded by feeding it little."""
 
     def __init__(self) -> None:
         self._stream = zstandard.ZstdDecompressor().decompressobj()

@@ -40,7 +40,7 @@ def running_totals(values: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
 
     levels = F.ceil(F.log2(F.size(values))).cast("int")
     return F.aggregate(indexes(levels), values, add_earlier)

@@ -42,8 +42,8 @@ class LanguageModel:
         """Learn from the rows that have a `lang` and a letter.
 
         The sample holds about `sample_bytes` of their texts, in equal shares per language. Raise
-        `hidden` and `steps` for more than a handful of languages. Without examples, the only language
-        is `und`.
+        `hidden` and `steps` for more than a handful of languages. Without examples, the only
+        language is `und`.
         """
         examples = docs.select(F.col("lang").cast("string").alias("label"), text().alias("text"))
         usable = F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")

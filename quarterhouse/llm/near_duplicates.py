@@ -83,7 +83,7 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     others = F.to_json(F.struct("*").dropFields("text"))
     first = F.min_by(F.struct("*"), F.struct(F.isnull("doc_id"), "doc_id", others)).alias("row")
     distinct = docs.where(_has_words()).groupBy(_digest()).agg(first)
-    sizes = map_texts(lambda column: [similarity.sets(column).sizes], "n_shingles long", _node_text())
+    sizes = map_texts(lambda texts: [similarity.sets(texts).sizes], "n_shingles long", _node_text())
     return settle(with_fields(distinct, sizes).withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -94,8 +94,8 @@ def _node_text() -> Column:
 def _with_least_id(nodes: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """Add `least`: the `doc_id` and `digest` of the first document of the node's component."""
     grouped = _label(nodes, _components(nodes, similarity, tile_weight))
-    rank = F.struct(F.isnull("row.doc_id"), F.col("row.doc_id"), "digest")
-    grouped = settle(grouped.select("node", "digest", "n_shingles", "component", rank.alias("rank")))
+    rank = F.struct(F.isnull("row.doc_id"), F.col("row.doc_id"), "digest").alias("rank")
+    grouped = settle(grouped.select("node", "digest", "n_shingles", "component", rank))
     firsts = grouped.groupBy("component").agg(F.min("rank").alias("least"))
     return join_totals(grouped, firsts, ["component"])
 
@@ -146,7 +146,8 @@ def _homes(postings: DataFrame) -> DataFrame:
     """Each node's `home`: the least pivot within two steps, which a group's nodes mostly share."""
     neighbours = settle(postings.select("node", "pivot").distinct())
     nearest = neighbours.groupBy("node").agg(F.min("pivot")).toDF("pivot", "home")
-    return join_totals(neighbours, nearest, ["pivot"]).groupBy("node").agg(F.min("home").alias("home"))
+    reached = join_totals(neighbours, nearest, ["pivot"])
+    return reached.groupBy("node").agg(F.min("home").alias("home"))
 
 
 def _slice(members: DataFrame, key: list[str], tile_weight: int) -> DataFrame:
@@ -170,8 +171,8 @@ def _meetings(postings: DataFrame, labelled: DataFrame, tile_weight: int) -> Dat
     def is_mixed(column: str) -> Column:
         return F.min(column) != F.max(column)
 
-    posted = postings.join(labelled, "node")
-    unsettled = posted.groupBy("bucket").agg((is_mixed("tile") & is_mixed("component")).alias("open"))
+    is_open = (is_mixed("tile") & is_mixed("component")).alias("open")
+    unsettled = postings.join(labelled, "node").groupBy("bucket").agg(is_open)
     unsettled = settle(unsettled.where("open").drop("open"))
     if unsettled.isEmpty():
         return unsettled
@@ -179,14 +180,15 @@ def _meetings(postings: DataFrame, labelled: DataFrame, tile_weight: int) -> Dat
 
     members = _slice(labelled.join(postings, "node", "left_semi"), ["component"], tile_weight)
     is_large = F.col("slices") > 1
-    party = {"large": is_large, "party": F.when(is_large, F.col("component")).otherwise(F.col("home"))}
+    leader = F.when(is_large, F.col("component")).otherwise(F.col("home"))
+    party = {"large": is_large, "party": leader}
     members = _slice(members.withColumns(party).drop("slices"), list(party), tile_weight)
     members = members.select("node", "component", _tile(*party, deal=0).alias("tile"))
     posted = settle(postings.join(members, "node"))
 
     only = F.when(~is_mixed("component"), F.min("component")).alias("only_component")
     present = posted.groupBy("bucket", F.col("tile").alias("other_tile")).agg(only)
-    rivals = posted.join(present, "bucket").where(~F.col("only_component").eqNullSafe(F.col("component")))
+    rivals = posted.join(present, "bucket").where(~F.equal_null("only_component", "component"))
     meeting = F.xxhash64(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
     return settle(rivals.select("node", meeting.alias("meeting")).distinct())
 

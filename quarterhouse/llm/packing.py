@@ -53,9 +53,12 @@ def pack(
         if groups == 1:
             break
         groups = ceil(groups / fan_in)
-        items = levels[-1].where(F.col("underfull") > 0).select(
-            "item", F.col("underfull").alias("size"), F.floor(F.col("group") / fan_in).alias("group")
+        items = levels[-1].select(
+            "item",
+            F.col("underfull").alias("size"),
+            F.floor(F.col("group") / fan_in).alias("group"),
         )
+        items = items.where(F.col("size") > 0)
 
     places = reduce(_place_within, reversed(levels)).select("item", "bin", "offset")
     pieces = pieces.drop("sequence_id", "offset")

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import holds
 from quarterhouse.llm.expressions import let, matches, total
 from quarterhouse.llm.frames import DOCUMENT_KEY, attach, document_key, settle, text, with_fields
 from quarterhouse.operators.joins import join_totals
@@ -29,7 +30,7 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    return F.forall(F.split(value, r"\."), lambda part: holds(part.try_cast("int") < 256))
 
 
 def _is_card(value: Column) -> Column:
@@ -38,7 +39,8 @@ def _is_card(value: Column) -> Column:
         return F.when(term > 9, term - 9).otherwise(term)
 
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0))
-    return F.length(_digits(value)).between(16, 19) & (total(F.transform(digits, luhn_term)) % 10 == 0)
+    passes_luhn = total(F.transform(digits, luhn_term)) % 10 == 0
+    return F.length(_digits(value)).between(16, 19) & passes_luhn
 
 
 # Each kind's pattern, and the test that a match must pass. The lookbehinds and possessive
@@ -106,21 +108,21 @@ def discover(
     `mentions` has an `instance`, its `patterns`, and its `seed` kind or null. An instance takes
     its most confident pattern's kind; a tie goes to the kind that sorts last.
     """
-    edges = settle(mentions.select("instance", "seed", F.explode("patterns").alias("pattern")).distinct())
+    edges = mentions.select("instance", "seed", F.explode("patterns").alias("pattern"))
+    edges = settle(edges.distinct())
     open_edges = edges.where(F.col("seed").isNull())
-    discovered = edges.select("instance", F.col("seed").alias("kind"), F.lit(0.0).alias("confidence"))
-    discovered = discovered.limit(0)
+    kind, confidence = F.coalesce("seed", "kind"), F.coalesce("confidence", F.lit(1.0))
+    supports = {each: F.sum(F.when(kind == each, confidence)).alias("support") for each in KINDS}
+    votes = [F.struct(support, F.lit(each).alias("kind")) for each, support in supports.items()]
+
+    discovered = edges.selectExpr("instance", "seed AS kind", "0D AS confidence").limit(0)
     for _ in range(iterations):
-        kind, confidence = F.coalesce("seed", "kind"), F.coalesce("confidence", F.lit(1.0))
-        votes = (
-            F.struct(F.sum(F.when(kind == each, confidence)).alias("support"), F.lit(each).alias("kind"))
-            for each in KINDS
-        )
         patterns = edges.join(discovered, "instance", "left").groupBy("pattern")
         patterns = patterns.agg(F.greatest(*votes).alias("best"), F.count("*").alias("instances"))
         share = F.round(F.col("best.support") / (F.col("instances") + 1), 6)
         trusted = patterns.where((F.col("best.support") >= min_support) & (share >= min_confidence))
-        trusted = trusted.select("pattern", F.struct(share.alias("confidence"), "best.kind").alias("vote"))
+        vote = F.struct(share.alias("confidence"), "best.kind").alias("vote")
+        trusted = trusted.select("pattern", vote)
         best = join_totals(open_edges, trusted, ["pattern"]).groupBy("instance")
         discovered = settle(best.agg(F.max("vote").alias("vote")).select("instance", "vote.*"))
         if discovered.isEmpty():
@@ -132,7 +134,7 @@ def _rule_spans(content: Column) -> Column:
     def of_kind(kind: str) -> Column:
         pattern, is_valid = _RULES[kind]
         valid = F.filter(matches(content, pattern), lambda match: is_valid(match.value))
-        return F.transform(valid, lambda match: F.struct(F.lit(kind), match.start, match.end, F.lit(1.0)))
+        return F.transform(valid, lambda it: F.struct(F.lit(kind), it.start, it.end, F.lit(1.0)))
 
     return F.concat(*(of_kind(kind).cast(_SPANS) for kind in KINDS))
 

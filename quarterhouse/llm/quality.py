@@ -216,7 +216,8 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
             own.hash = get(_ordered, i - 1).hash OR own.hash = get(_ordered, i + 1).hash).start)"""
     covered = f"transform(_twins, (at, i) -> least(get(_twins, i + 1) - at, {REPEAT_WINDOW}))"
     repeated = f"nvl({_sum(covered, '0L')}, 0)"
-    return with_steps(rows, *steps, {"_ordered": ordered}, {"_twins": twins}, {"_repeated": repeated})
+    steps += [{"_ordered": ordered}, {"_twins": twins}, {"_repeated": repeated}]
+    return with_steps(rows, *steps)
 
 
 def _find_nearest(rows: DataFrame, profiles: list[Profile]) -> DataFrame:
@@ -228,8 +229,8 @@ def _find_nearest(rows: DataFrame, profiles: list[Profile]) -> DataFrame:
         map_from_arrays(
             transform(_ends, last -> _common[last]),
             transform(_ends, (last, i) -> last - nvl(get(_ends, i - 1), -1)))"""
-    counts = """
-        transform(_profiles, its -> transform(its.common_words, w -> nvl(_tally[xxhash64(w)], 0)))"""
+    uses = "transform(its.common_words, word -> nvl(_tally[xxhash64(word)], 0))"
+    counts = f"transform(_profiles, its -> {uses})"
     histogram = f"array_append(_counts[i], size(_words) - {_sum('_counts[i]', '0')})"
     nearest = f"""
         CASE WHEN size(_words) > 0 THEN array_min(transform(_profiles, (its, i) -> named_struct(

@@ -81,7 +81,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of the personal data that rules find, and all `spans`, learned ones too."""
+    """Counts and a digest of the personal data that rules find, and all `spans`, learned or not."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return _span_report(found, personal_data.KINDS, F.col("rule_spans"), F.col("spans"))
 
@@ -124,7 +124,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """`held_out`: the CRC-32 of the id's digits leaves this remainder. A null id is not held out."""
+    """`held_out`: the CRC-32 of the id's digits leaves this remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
 
 

@@ -32,7 +32,7 @@ def sample_by_label(examples: DataFrame, sample_bytes: int) -> pa.Table:
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
     drawn = examples.where((size <= share) & (draw < rates[F.col("label")]))
-    in_order = Window.partitionBy("label").orderBy(draw, "text")
-    counted = drawn.select("label", "text").distinct().withColumn("used", F.sum(size).over(in_order))
+    used = F.sum(size).over(Window.partitionBy("label").orderBy(draw, "text"))
+    counted = drawn.select("label", "text").distinct().withColumn("used", used)
     sample = counted.where(F.col("used") - size < share).toArrow()
     return sample.sort_by([("label", "ascending"), ("used", "ascending")]).drop_columns("used")

@@ -114,7 +114,8 @@ def _is_plain_byte_level(parts: dict) -> bool:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if parts["normalizer"] or "merges" not in model or any(map(model.get, options)):
         return False
-    if split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+    splitter = split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)
+    if splitter != ("ByteLevel", False, True):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return all(earlier < later for earlier, later in pairwise(merged))

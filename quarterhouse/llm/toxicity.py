@@ -60,10 +60,8 @@ class ToxicityModel:
         label = F.max(F.col("toxic").cast("int")).alias("label")
         known = labels.groupBy("doc_id").agg(label).dropna().where(F.col("label").isin(0, 1))
         class_sizes = known.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first()
-        clean, toxic = (
-            known.where(F.col("label") == each).orderBy(F.xxhash64("doc_id")).limit(sample_documents)
-            for each in (0, 1)
-        )
+        classes = (known.where(F.col("label") == each) for each in (0, 1))
+        clean, toxic = (its.sort(F.xxhash64("doc_id")).limit(sample_documents) for its in classes)
         texts = docs.select("doc_id", text().alias("text"))
         examples = settle(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
         sample = sample_by_label(examples, sample_bytes)
@@ -87,12 +85,13 @@ class ToxicityModel:
                 for chains, owners, _ in batches
             ]
         )
-        evidence = [_evidence(Lists(tagger.marginals(chains), bounds)) for chains, _, bounds in batches]
         if not is_toxic.any():
             return cls(tagger, np.array([-10.0, 0.0, 0.0, 0.0]))
+        marginals = (Lists(tagger.marginals(chains), bounds) for chains, _, bounds in batches)
+        evidence = np.vstack([_evidence(each) for each in marginals])
         classes = is_toxic.astype(int)
         stands_for = class_sizes[classes] / np.bincount(classes)[classes]
-        return cls(tagger, _fit_curve(np.vstack(evidence), is_toxic, stands_for / stands_for.mean()))
+        return cls(tagger, _fit_curve(evidence, is_toxic, stands_for / stands_for.mean()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and the offending `spans`.

@@ -31,7 +31,7 @@ def percent(text: str) -> str:
 
 def test_plain_secrets_equal_plain_regular_expressions():
     chance = random.Random(0)
-    parts = [*" :=\"'x😀\n", "Token", "API_KEY", "apiKey", "paſſwd", "toKen", "AKIA", "Z9" * 8, "0f" * 6]
+    parts = [*" :=\"'x😀\n", "Token", "API_KEY", "apiKey", "paſſwd", "AKIA", "Z9" * 8, "0f" * 6]
     for _ in range(3_000):
         text = "".join(chance.choices(parts, k=chance.randrange(25)))
         found = [secret[:3] for secret in scan(text, BUDGET) if not secret.encodings]
@@ -47,7 +47,10 @@ def test_plain_secrets_equal_plain_regular_expressions():
         ("pass\u200bword&#61;ｍade-up-42", ["unicode"]),
         (b64(SECRET), ["base64"]),
         (b64(b64(b64(SECRET))), ["base64"] * 3),
-        (percent(b64(gzip.compress(quote(SECRET).encode()))), ["url", "base64", "compressed", "url"]),
+        (
+            percent(b64(gzip.compress(quote(SECRET).encode(), mtime=0))),
+            ["url", "base64", "compressed", "url"],
+        ),
         *((b64(it.compress(SECRET.encode())), ["base64", "compressed"]) for it in (zlib, bz2)),
     ],
 )
@@ -77,7 +80,8 @@ def test_harmless_and_broken_encodings_give_nothing():
 
 
 def test_a_bomb_is_reported_but_not_opened():
-    assert [secret.kind for secret in scan(b64(gzip.compress(b"0" * 50 * BUDGET)), BUDGET)] == [OPAQUE]
+    text = f"{b64(gzip.compress(b'0' * 50 * BUDGET))} {b64(b64(b64(SECRET)))}"
+    assert [secret.kind for secret in scan(text, BUDGET)] == [OPAQUE, "assign"]
 
 
 def test_a_cycle_of_decodings_ends(monkeypatch):

@@ -35,10 +35,7 @@ ROWS = [
 
 # Each operator, and what it gives a null or an empty text.
 OPERATORS = {
-    "toxicity": (
-        lambda docs: ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id = 4) toxic")).score(docs),
-        {"spans": []},
-    ),
+    "toxicity": (lambda docs: ToxicityModel.fit(docs, labels(docs)).score(docs), {"spans": []}),
     "language": (
         lambda docs: LanguageModel.fit(docs, steps=5).identify(docs),
         {"lang_pred": "und", "score": 0},
@@ -66,6 +63,10 @@ def docs(spark):
     return rows.withColumns(dict.fromkeys(EXTRA, F.when(F.col("doc_id") > 2, "extra")))
 
 
+def labels(docs):
+    return docs.selectExpr("doc_id", "int(doc_id = 4) AS toxic")
+
+
 def values(rows, names) -> Counter:
     return Counter(tuple(repr(row[name]) for name in names) for row in rows)
 

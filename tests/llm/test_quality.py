@@ -52,7 +52,7 @@ def test_distances_are_jensen_shannon_distances_to_the_nearest_profile(corpus, p
 
 def test_profiles_count_the_words_of_all_documents(profiles):
     for profile in profiles:
-        seen = Counter(word for text, name in CLEAN if name == profile.lang for word in text.split())
+        seen = Counter(" ".join(text for text, name in CLEAN if name == profile.lang).split())
         assert set(profile.common_words[:8]) == set(LANGUAGES[profile.lang][0])
         shares = [seen[word] / seen.total() for word in profile.common_words]
         assert profile.word_shares == pytest.approx([*shares, 1 - sum(shares)])

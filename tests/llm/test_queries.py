@@ -117,7 +117,8 @@ def test_language_model_scores(report, texts, column):
     for row, expected in zip(rows, plain.unigram_scores(training, texts.values())):
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected, rel=1e-10)
     assert rows[0].train_tokens == sum(row.n_tokens for row in rows if not row.held_out)
-    assert np.median([row.bits_per_byte for row in rows if row.held_out and labels.get(row.doc_id)]) < 3
+    unseen_prose = [row.bits_per_byte for row in rows if row.held_out and labels.get(row.doc_id)]
+    assert np.median(unseen_prose) < 3
 
 
 def test_each_stage_of_the_pipeline_does_its_job(spark, medium_dir, texts, column):

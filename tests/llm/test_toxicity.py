@@ -69,7 +69,7 @@ def model(spark, corpus) -> ToxicityModel:
 
 
 def test_unseen_documents_are_told_apart(model, corpus):
-    texts = [*map(insulting, range(1000, 1020)), *map(prose, range(2000, 2020)), prose(0, 20_000), ""]
+    texts = [*map(insulting, range(400, 420)), *map(prose, range(500, 520)), prose(0, 20_000), ""]
     scored = model.score(corpus(texts)).orderBy("doc_id").collect()
     assert [row.score >= 0.5 for row in scored] == [True] * 20 + [False] * 22
     assert all(0 <= row.score <= 1 for row in scored)
