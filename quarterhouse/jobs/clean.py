@@ -50,7 +50,7 @@ def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 
 def load_silver_listings(warehouse: Warehouse) -> list[Figure]:
-    """Replace silver listings from stored bronze, and count missing prices and repeats on the way."""
+    """Replace silver listings from stored bronze, and count null prices and repeats on the way."""
     faults = {"null_price_rows": F.isnull("price")}
     rows = silver.tallied_listings(warehouse.read(BRONZE_LISTINGS), faults)
     arranged = warehouse.table(SILVER_LISTINGS).arrange(rows)
@@ -138,5 +138,5 @@ def _store_tallied(
     )
     warehouse.table(spec).replace(spec.conform(as_days(rows, "date")), arranged=True)
     counts = observed.get
-    metrics = [*faults, "rows_removed"]
-    return [Figure(spec.name, None, name, counts[name], counts[silver.DELIVERED]) for name in metrics]
+    total_rows = counts.pop(silver.DELIVERED)
+    return [Figure(spec.name, None, metric, count, total_rows) for metric, count in counts.items()]

@@ -133,9 +133,8 @@ def merge_log(
     entities = history.snapshots(fact.where(merged.rows)).groupBy(F.col(QUARTER).alias("seen_in"))
 
     quarter = F.col(QUARTER)
-    seen, opened, closed = (
-        total_if(F.col(event) == quarter, "count") for event in ("seen_in", "opened_in", "closed_in")
-    )
+    events = ("seen_in", "opened_in", "closed_in")
+    seen, opened, closed = (total_if(F.col(event) == quarter, "count") for event in events)
     return (
         union_drifting([versions.count(), entities.count()])
         .withColumn(QUARTER, F.explode(F.lit(sorted(merged.quarters)).cast("array<string>")))
@@ -154,7 +153,7 @@ def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snap
     """Take the `late` snapshots into a stored history as `fact` now has them, even with no rows.
 
     Every later version of their cities may move, so those cities are rebuilt, and `fact` must hold
-    their other merged snapshots too. Those that are not merged yet are left to `merge_new_quarters`.
+    their other merged snapshots too. Unmerged ones are left to `merge_new_quarters`.
     """
     if not late:
         return
@@ -168,7 +167,7 @@ def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snap
 
 
 def follow_fact(warehouse: Warehouse, changed: Snapshots) -> None:
-    """Bring both histories in line with the stored listing fact, in which these snapshots changed."""
+    """Bring both histories in line with the `changed` snapshots of the stored listing fact."""
     fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
     in_parallel(warehouse.spark, lambda each: backfill(warehouse, each, fact, changed), HISTORIES)
 

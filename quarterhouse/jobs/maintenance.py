@@ -119,7 +119,7 @@ def _placed(spec: TableSpec, rows: DataFrame, *columns: Column | str) -> DataFra
 
 
 def _file_figures(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Per file, its size and range of keys. It `is_sorted` if each key ends before the next starts."""
+    """Per file, its size and range of keys. It `is_sorted` if each key ends before the next."""
     key = F.col(spec.cluster_by).alias("key")
     per_key = (
         _placed(spec, rows, _FILE, "_metadata.row_index", key)

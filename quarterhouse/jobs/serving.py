@@ -125,7 +125,9 @@ def _base_view(spec: TableSpec) -> str:
     return f"vw_{spec.name}"
 
 
-def _define(warehouse: Warehouse, specs: Sequence[TableSpec], business_views: Sequence[str]) -> None:
+def _define(
+    warehouse: Warehouse, specs: Sequence[TableSpec], business_views: Sequence[str]
+) -> None:
     with _defining:
         for spec in specs:
             spec.conform(warehouse.read(spec)).createOrReplaceTempView(_base_view(spec))

@@ -120,7 +120,7 @@ def _follow_calendar(warehouse: Warehouse, touched: Snapshots) -> None:
 
 
 def _calendar_fact(warehouse: Warehouse, snapshots: Column) -> DataFrame:
-    """Silver's files hold separate ranges of listings. Copied one by one, they need no compaction."""
+    """Silver's files hold separate ranges of listings. Copied one by one, they stay clustered."""
     spec = tables.FACT_CALENDAR_AVAILABILITY
     files = Warehouse(task_per_file(warehouse.spark), warehouse.path).read(tables.SILVER_CALENDAR)
     fact = gold.fact_calendar_availability(files.where(snapshots))

@@ -60,8 +60,8 @@ class TaskLog:
     def figures(self) -> DataFrame:
         """Every `Figure` of every run, with its `run`, its `load_id` and a `metric_percent`."""
         entries = self._spark.read.json(self._folder.path, _FIGURES, pathGlobFilter="*.json")
-        figures = entries.select("run", "load_id", F.inline("figures"))
-        return figures.withColumn("metric_percent", ratio(100 * F.col("metric_value"), "total_rows"))
+        percent = ratio(100 * F.col("metric_value"), "total_rows").alias("metric_percent")
+        return entries.select("run", "load_id", F.inline("figures")).select("*", percent)
 
     def finished_tasks(self) -> dict[str, int]:
         """The tasks that the latest load has completed, each with the run in which it did."""

@@ -44,7 +44,8 @@ def layer_row_counts(layers: Layers) -> DataFrame:
         delivered = sizes(silver.lineage(bronze), "bronze")
         if cleaned is None:
             tallied = materialize(tally(bronze, {}))
-            cleaned, delivered = as_days(tallied, "date"), sizes(tallied, "bronze", silver.DELIVERED)
+            delivered = sizes(tallied, "bronze", silver.DELIVERED)
+            cleaned = as_days(tallied, "date")
         fact = to_fact(cleaned) if fact is None else fact
         return [delivered, sizes(cleaned, "silver"), sizes(fact, "gold")]
 

@@ -46,7 +46,7 @@ def start_ingest_quality(
 
 
 def _windows(bronze_calendar: DataFrame) -> DataFrame:
-    """Quarters are compared as numbers, since the least of a text would make Spark sort all rows."""
+    """Quarters are compared as numbers: the least of a text would make Spark sort all rows."""
     utc_day = parse_utc_time(F.col("_ingested_at")).cast("date")
     oldest = F.min(F.replace("quarter_label", F.lit("-Q")).try_cast("int"))
     label = F.overlay(F.lpad(oldest.cast("string"), 5, "0"), F.lit("-Q"), 5, 0)

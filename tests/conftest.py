@@ -97,7 +97,7 @@ def odd(spark, odd_dir) -> Layers:
 
 @pytest.fixture
 def answer(spark, tmp_path):
-    """A report's rows on a few listings and nights, in a city whose lookup has the wards 0 to 11."""
+    """A report's rows on a few listings and nights, in a city with the wards 0 to 11."""
     lookup = [{"neighbourhood": f"Ward {number}", "_source_city": "alba"} for number in range(12)]
 
     def run(report, listings=(), nights=()) -> list[tuple]:

@@ -188,7 +188,7 @@ def test_rare_characters_are_read_alike_at_any_file_size(scan, padding):
     ]
 
 
-def test_a_file_with_most_of_the_rows_can_be_split_once_it_is_in_bronze(folder, delivery, warehouse):
+def test_a_large_file_can_be_split_once_it_is_in_bronze(folder, delivery, warehouse):
     snapshots = land_all(folder, [listing("1")])
     land(folder, CALENDAR, "listing_id\n" + "1\n" * 600_000, *snapshots[0])
     ingest(warehouse, delivery(*snapshots))

@@ -106,7 +106,7 @@ def host_row(id: str, host: str | None, status: str | None, count: str | None, q
 
 
 def test_a_null_beside_a_value_is_no_conflict(answer):
-    torn = [host_row("1", "a", "t", "1"), host_row("2", "a", "f", "9"), host_row("3", "a", None, "9")]
+    torn = [host_row(id, "a", status, count) for id, status, count in ("1t1", "2f9", "3?9")]
     calm = [host_row("4", "b", "t", "1"), host_row("5", "b", None, None)]
     nameless = [host_row("6", None, "t", "1"), host_row("7", None, "f", "2")]
     conflicts = answer(queries.host_snapshot_conflicts, [*torn, *calm, *nameless])
@@ -121,7 +121,8 @@ def test_reconciliation_lists_the_values_that_a_null_hid_from_history(answer):
 
 
 def test_snapshots_come_by_quarter_and_then_largest_first(spark, odd_dir):
-    order = [(row.quarter_label, -row.row_count) for row in snapshots_by_size(spark, odd_dir).collect()]
+    snapshots = snapshots_by_size(spark, odd_dir).collect()
+    order = [(row.quarter_label, -row.row_count) for row in snapshots]
     assert len(order) == 7 and order == sorted(order)
 
 

@@ -63,7 +63,8 @@ def test_room_type_mix_by_neighbourhood(answer):
 def test_top_neighbourhoods_keep_ties_and_leave_gaps(answer):
     sizes = {"unknown": 9, 0: 4, **dict.fromkeys(range(1, 9), 3), 9: 2, 10: 2, 11: 1}
     listings = [offer(f"{ward}-{n}", ward) for ward, size in sizes.items() for n in range(size)]
-    ranks = {row[1]: row[3:] for row in answer(reports.top_neighbourhoods_by_listing_count, listings)}
+    top = answer(reports.top_neighbourhoods_by_listing_count, listings)
+    ranks = {row[1]: row[3:] for row in top}
     seconds = {f"Ward {ward}": (3, 2) for ward in range(1, 9)}
     assert ranks == {"Ward 0": (4, 1), **seconds, "Ward 9": (2, 10), "Ward 10": (2, 10)}
 
@@ -171,8 +172,8 @@ def test_the_change_feed_shows_nulls_that_came_with_a_change(answer):
 
 
 def test_like_for_like_pairs_positive_prices_of_adjacent_snapshots(answer):
-    prices = {"1": "10 20 -", "2": "10 5 -", "3": "8 8 -", "4": "2 3 -", "5": "0 9 -", None: "1 9 -"}
-    prices |= {"skipped a snapshot": "1 - 9", "new": "- 4 1"}
+    prices = {"1": "10 20 -", "2": "10 5 -", "3": "8 8 -", "4": "2 3 -", "5": "0 9 -"}
+    prices |= {None: "1 9 -", "skipped a snapshot": "1 - 9", "new": "- 4 1"}
     listings = [
         listing(id, quarter, price=price)
         for id, course in prices.items()
