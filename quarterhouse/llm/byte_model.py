@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 from math import ceil, log10
 
 import numpy as np
@@ -20,27 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.llm.frames import map_texts, settle, text, with_fields
-from quarterhouse.llm.mixing import HISTORY, ORDERS, PARAMETERS, Mixer, count_bits
+from quarterhouse.llm.mixing import HISTORY, ORDERS, PARAMETERS, Mixer, count_bits, states_of
 from quarterhouse.llm.texts import Lists, Texts, bounds_of, chunks, ranges
 
 # This byte never occurs in UTF-8. It stands before a text as its history, and ends it.
 _BOUNDARY = b"\xff"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 19
+_MEMO_BITS = 21
 _STRIPE = 1 << 16
 
 
 @dataclass(frozen=True)
 class ByteModel:
+    states: np.ndarray
     mixer: Mixer
 
     @classmethod
     def fit(cls, docs: DataFrame, table_bits: int = 20, shard_events: int = 400_000) -> ByteModel:
         """Learn from every byte of every text, with A-Z in lower case.
 
-        The model takes 40 bytes times two to the power of `table_bits`, whatever the corpus.
-        Without documents, it gives every byte eight bits.
+        Whatever the corpus, the model takes 10 bytes times two to the power of `table_bits`, and
+        four times that while it learns. Without documents, it gives every byte eight bits.
         """
-        counted = docs.select(text().alias("text")).mapInArrow(_count_events, "event long, times long")
+        texts = docs.select(text().alias("text"))
+        counted = texts.mapInArrow(_count_events, "event long, times long")
         events = settle(counted.groupBy("event").agg(F.sum("times").alias("times")))
         distinct = events.count()
         shard = F.pmod(F.xxhash64("event"), F.lit(max(ceil(distinct / shard_events), 1)))
@@ -53,11 +56,12 @@ class ByteModel:
         counts = _sum_over_shards(shards, tables, len(ORDERS) * slots * 2).reshape(-1, slots, 2)
 
         def share_of_mean(own: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-            mixer = Mixer.untrained(counts)
-            mixer.learn(own, times)
+            mixer = Mixer.untrained()
+            mixer.learn(counts, own, times)
             return [mixer.parameters.astype(np.float64) * len(own) / distinct]
 
-        return cls(Mixer(counts, _sum_over_shards(shards, share_of_mean, PARAMETERS)))
+        mixer = Mixer(_sum_over_shards(shards, share_of_mean, PARAMETERS))
+        return cls(np.stack([states_of(table) for table in counts]), mixer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the log10 probability of the text and its end, and `bits_per_byte`.
@@ -66,54 +70,69 @@ class ByteModel:
         one by one, with no shuffle.
         """
         fields = "score double, bits_per_byte double"
-        return with_fields(docs, map_texts(partial(_score, self.mixer), fields, text(), _CHUNK_BYTES))
+        return with_fields(docs, map_texts(_Scorer(self), fields, text(), _CHUNK_BYTES))
 
 
-def _events(column: pa.Array) -> tuple[np.ndarray, Lists]:
-    """The distinct events of a chunk, and for each text its bytes and end as indexes into them."""
+class _Memo:
+    """A hash table of values by event. Most events repeat, so few are left to be sorted out."""
+
+    def __init__(self, value_type: type):
+        self.events = np.full(1 << _MEMO_BITS, -1)
+        self.values = np.zeros(1 << _MEMO_BITS, value_type)
+
+    def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The one cell that each event can have, and whether it is there."""
+        cells = events.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _MEMO_BITS)
+        return cells.view(np.int64), self.events.take(cells.view(np.int64)) == events
+
+
+@dataclass
+class _Scorer:
+    model: ByteModel
+
+    @cached_property
+    def _costs(self) -> _Memo:
+        return _Memo(np.float32)
+
+    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        events, memo = _events(column), self._costs
+        cells, is_known = memo.find(events.values)
+        costs = memo.values.take(cells)
+        fresh, uses = np.unique(events.values[~is_known], return_inverse=True)
+        fresh_costs = self.model.mixer.cost(self.model.states, fresh)
+        costs[~is_known] = fresh_costs[uses]
+        cells, _ = memo.find(fresh)
+        memo.events[cells], memo.values[cells] = fresh, fresh_costs
+        bits = Lists(costs.astype(np.float64), events.bounds).reduce(np.add)
+        return -bits * log10(2), bits / events.sizes
+
+
+def _events(column: pa.Array) -> Lists:
+    """The events of each text's bytes and of its end."""
     lowered = pc.ascii_lower(column).cast(pa.binary())
     texts = Texts(pc.binary_join_element_wise(_BOUNDARY * HISTORY, lowered, _BOUNDARY, b""))
     inside = np.ones(len(texts.data), bool)
     inside[ranges(texts.bounds[1:] - HISTORY, np.full(len(texts), HISTORY))] = False
     events = texts.octets[inside].view(np.int64)
     events &= (1 << 8 * (HISTORY + 1)) - 1
-    distinct, indexes = _factorize(events)
-    return distinct, Lists(indexes, bounds_of(texts.sizes - HISTORY))
-
-
-def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`np.unique` with its inverse, unordered and several times faster.
-
-    All values are thrown into a hash table at once, and those that lost their cell go again.
-    """
-    indexes, pending = np.empty(len(values), np.int32), np.arange(len(values), dtype=np.int32)
-    found = [values[:0]]
-    while len(values):
-        bits = max(len(values).bit_length() - 2, 4)
-        cells = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        cells >>= np.uint64(64 - bits)
-        cells, table = cells.view(np.int64), np.full(1 << bits, -1)
-        table[cells] = values
-        taken = table >= 0
-        numbers = np.cumsum(taken, dtype=np.int32) + (sum(map(len, found)) - 1)
-        indexes[pending] = numbers.take(cells)
-        found.append(table[taken])
-        lost = np.flatnonzero(table.take(cells) != values)
-        values, pending = values[lost], pending[lost]
-    return np.concatenate(found), indexes
+    return Lists(events, bounds_of(texts.sizes - HISTORY))
 
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first event in a cell is counted there until the task ends, and the others per chunk."""
+    memo = _Memo(np.int64)
     for batch in batches:
         for rows in chunks(batch["text"], _CHUNK_BYTES):
-            distinct, indexes = _events(batch["text"][rows])
-            yield pa.record_batch({"event": distinct, "times": np.bincount(indexes.values)})
-
-
-def _score(mixer: Mixer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    distinct, indexes = _events(column)
-    bits = Lists(mixer.cost(distinct).take(indexes.values), indexes.bounds).reduce(np.add)
-    return -bits * log10(2), bits / indexes.sizes
+            events = _events(batch["text"][rows]).values
+            cells, is_known = memo.find(events)
+            np.add.at(memo.values, cells[is_known], 1)
+            fresh, times = np.unique(events[~is_known], return_counts=True)
+            yield pa.record_batch({"event": fresh, "times": times})
+            cells, _ = memo.find(fresh)
+            is_free = memo.events[cells] < 0
+            memo.events[cells[is_free]] = fresh[is_free]
+    counted = memo.values > 0
+    yield pa.record_batch({"event": memo.events[counted], "times": memo.values[counted]})
 
 
 def _sum_over_shards(
@@ -125,7 +144,8 @@ def _sum_over_shards(
     """
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("event", "ascending")])
+        shard = pa.Table.from_batches(batches)
+        shard = shard.sort_by([("draw", "ascending"), ("event", "ascending")])
         offset = 0
         for part in compute(shard["event"].to_numpy(), shard["times"].to_numpy()):
             for at in range(0, len(part), _STRIPE):

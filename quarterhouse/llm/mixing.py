@@ -7,6 +7,7 @@ Arrays over events are laid out as (bit, event), after an axis for the context w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,14 +25,26 @@ _KNOTS, _MAX_LOGIT = 25, 12.0
 PARAMETERS = _GATES + 256 * _KNOTS
 
 _PRIOR = np.float32(0.1)
+_STEPS_PER_LOGIT = 128
 _BATCH_EVENTS = 2048
 
 
 def count_bits(events: np.ndarray, times: np.ndarray, order: int, slots: int) -> np.ndarray:
     """How many zeros and ones followed the contexts of one order, by (slot, bit value)."""
-    bits, nodes = _bits(events)
-    cells = 2 * _slots(events, nodes, order, slots) + bits
-    return np.bincount(cells.ravel(), np.tile(times, 8), 2 * slots).reshape(slots, 2)
+    counts = np.zeros(2 * slots)
+    for batch in _batches(events):
+        bits, nodes = _bits(events[batch])
+        cells = 2 * _slots(events[batch], nodes, order, slots) + bits
+        np.add.at(counts, cells.ravel(), np.tile(times[batch].astype(np.float64), 8))
+    return counts.reshape(slots, 2)
+
+
+def states_of(counts: np.ndarray) -> np.ndarray:
+    """Pairs of counts in two bytes: their log-odds, above four bits for how much they have seen."""
+    zeros, ones = counts[..., 0], counts[..., 1]
+    log_odds = np.log((ones + _PRIOR) / (zeros + _PRIOR)).clip(-_MAX_LOGIT, _MAX_LOGIT)
+    confidence = np.frexp(zeros + ones)[1].clip(0, _CONFIDENCES - 1).astype(np.int16)
+    return np.rint(log_odds * _STEPS_PER_LOGIT).astype(np.int16) << 4 | confidence
 
 
 class _Prediction(NamedTuple):
@@ -45,33 +58,35 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixer:
-    """`counts` by (order, slot, bit value), and the `parameters` that combine them.
+    """The `parameters` that combine the states of a bit's contexts into one prediction.
 
     Each context offers the log-odds of its counts. Its weight is gated: picked by how much it and
     the longest context have seen. An adaptive probability map then corrects the weighted sum by a
     piecewise linear curve, one for each state of the byte's earlier bits.
     """
 
-    counts: np.ndarray
     parameters: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray) -> Mixer:
+    def untrained(cls) -> Mixer:
         parameters = np.zeros(PARAMETERS, np.float32)
         parameters[:_GATES] = 1 / len(ORDERS)
-        return cls(counts, parameters)
+        return cls(parameters)
 
-    def learn(self, events: np.ndarray, times: np.ndarray, rate: float = 0.06) -> None:
+    def learn(
+        self, counts: np.ndarray, events: np.ndarray, times: np.ndarray, rate: float = 0.06
+    ) -> None:
         """One online pass by AdaGrad: predict a batch, then correct the parameters in place.
 
-        The events are among those counted, so each is predicted without its own occurrence.
+        `counts` are by (order, slot, bit value). The events are among those counted, so each is
+        predicted without its own occurrence.
         """
-        steps = np.full(PARAMETERS, 10.0)
-        for first in range(0, len(events), _BATCH_EVENTS):
-            batch = slice(first, first + _BATCH_EVENTS)
+        steps, one_of = np.full(PARAMETERS, 10.0), np.eye(2, dtype=np.float32)
+        for batch in _batches(events):
             bits, nodes = _bits(events[batch])
-            made = self._predict(events[batch], nodes, without=bits)
-            mixing, refining = ((_squash(each) - bits) * times[batch] for each in (made.mixed, made.refined))
+            others = _look_up(counts, events[batch], nodes) - one_of.take(bits, axis=0)
+            made = self._predict(states_of(others), nodes)
+            mixing, refining = (_squash(np.stack([made.mixed, made.refined])) - bits) * times[batch]
             slope = sum(
                 np.bincount(cells.ravel(), values.ravel(), PARAMETERS)
                 for cells, values in (
@@ -83,43 +98,39 @@ class Mixer:
             steps += slope**2
             self.parameters[:] -= rate * slope / np.sqrt(steps)
 
-    def cost(self, events: np.ndarray) -> np.ndarray:
-        """The bits that each event's byte takes to code."""
-        costs = np.empty(len(events))
-        for first in range(0, len(events), _BATCH_EVENTS):
-            batch = slice(first, first + _BATCH_EVENTS)
+    def cost(self, states: np.ndarray, events: np.ndarray) -> np.ndarray:
+        """The bits that each event's byte takes to code, given `states` by (order, slot)."""
+        costs = np.empty(len(events), np.float32)
+        for batch in _batches(events):
             bits, nodes = _bits(events[batch])
-            against = self._predict(events[batch], nodes).refined * (1 - 2 * bits).astype(np.float32)
+            refined = self._predict(_look_up(states, events[batch], nodes), nodes).refined
+            against = refined * (1 - 2 * bits).astype(np.float32)
             costs[batch] = np.log2(1 + np.exp(against)).sum(axis=0, dtype=np.float64)
         return costs
 
-    def _predict(
-        self, events: np.ndarray, nodes: np.ndarray, without: np.ndarray | None = None
-    ) -> _Prediction:
-        seen = np.stack(
-            [
-                table.take(_slots(events, nodes, order, len(table)), axis=0)
-                for order, table in zip(ORDERS, self.counts)
-            ]
-        )
-        zeros, ones = seen[..., 0], seen[..., 1]
-        if without is not None:
-            own = without.astype(np.float32)
-            zeros, ones = zeros - (1 - own), ones - own
-        inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
-        # A float's exponent is the bit length of a count.
-        confidence = (((zeros + ones).view(np.int32) >> 23) - 126).clip(0, _CONFIDENCES - 1)
-        orders = np.arange(len(ORDERS), dtype=np.int32)[:, None, None]
+    def _predict(self, states: np.ndarray, nodes: np.ndarray) -> _Prediction:
+        inputs, confidence = (states >> 4) * np.float32(1 / _STEPS_PER_LOGIT), states & 15
+        orders = np.arange(len(ORDERS), dtype=np.int16)[:, None, None]
         gates = (orders * _CONFIDENCES + confidence[-1]) * _CONFIDENCES + confidence
         mixed = (self.parameters.take(gates) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
         place = (mixed + _MAX_LOGIT) * ((_KNOTS - 1.001) / (2 * _MAX_LOGIT))
-        knots, towards_next = _GATES + nodes * _KNOTS + place.astype(np.int32), place - np.floor(place)
+        knots = _GATES + nodes * _KNOTS + place.astype(np.int32)
+        towards_next = place - np.floor(place)
         low, high = self.parameters.take(knots), self.parameters.take(knots + 1)
         refined = mixed + low + towards_next * (high - low)
         return _Prediction(inputs, gates, mixed, knots, towards_next, refined)
 
 
+def _batches(events: np.ndarray) -> Iterator[slice]:
+    return (slice(first, first + _BATCH_EVENTS) for first in range(0, len(events), _BATCH_EVENTS))
+
+
+def _look_up(tables: np.ndarray, events: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    slots = (_slots(events, nodes, order, tables.shape[1]) for order in ORDERS)
+    return np.stack([table.take(own, axis=0) for table, own in zip(tables, slots)])
+
+
 def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's bits from the highest, and for each its node: a one and then the earlier bits."""
     marked = (events >> 8 * HISTORY).astype(np.int32) | 256
