@@ -14,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarterhouse.llm.frames import attach, map_texts, settle, text, with_fields
 from quarterhouse.llm.parity import Similarity
@@ -64,6 +65,22 @@ def drop_similar(
     return kept.unionByName(docs.where(~_has_words()))
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = 1_000_000
+) -> DataFrame:
+    """Why `group_similar` joins texts: pairs of `doc_id` and `other_id` with their `jaccard` index.
+
+    Identical texts are named by their least id. The pairs connect every component, but those that
+    others already imply may be left out, so a group of n texts has about n of them.
+    """
+    nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
+    _, links = _components(nodes, similarity, tile_weight)
+    ids = nodes.select("node", "row.doc_id")
+    for end, name in {"one": "doc_id", "other": "other_id"}.items():
+        links = links.join(ids.toDF(end, name), end)
+    return links.select("doc_id", "other_id", "jaccard")
+
+
 def _similarity(width: int, threshold: float) -> Similarity:
     if not 0.1 <= threshold <= 1 or width < 1:
         raise ValueError("The threshold must be between 0.1 and 1, and the width positive")
@@ -93,14 +110,18 @@ def _node_text() -> Column:
 
 def _with_least_id(nodes: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """Add `least`: the `doc_id` and `digest` of the first document of the node's component."""
-    grouped = _label(nodes, _components(nodes, similarity, tile_weight))
+    components, _ = _components(nodes, similarity, tile_weight)
+    grouped = _label(nodes, components)
     rank = F.struct(F.isnull("row.doc_id"), F.col("row.doc_id"), "digest").alias("rank")
     grouped = settle(grouped.select("node", "digest", "n_shingles", "component", rank))
     firsts = grouped.groupBy("component").agg(F.min("rank").alias("least"))
     return join_totals(grouped, firsts, ["component"])
 
 
-def _components(nodes: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+def _components(
+    nodes: DataFrame, similarity: Similarity, tile_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `component` of each linked `node`, and the verified links behind them."""
     postings = _postings(nodes, similarity)
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
     members = settle(nodes.select("node", weight, _node_text()).join(_homes(postings), "node"))
@@ -115,9 +136,10 @@ def _components(nodes: DataFrame, similarity: Similarity, tile_weight: int) -> D
     labelled = _label(tiled.drop("component", "slices"), components)
     meetings = _meetings(postings, settle(labelled.drop("text")), tile_weight)
     if meetings.isEmpty():
-        return components
+        return components, links
     more_links = settle(_verify(labelled.join(meetings, "node"), similarity))
-    return connected_components(components.unionByName(more_links), "node", "component")
+    merges = components.unionByName(more_links.select("node", "component"))
+    return connected_components(merges, "node", "component"), links.unionByName(more_links)
 
 
 def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,16 +216,25 @@ def _meetings(postings: DataFrame, labelled: DataFrame, tile_weight: int) -> Dat
 
 
 def _verify(attendees: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that merge the components of each `meeting` wherever two of its texts are similar."""
+    """Links between `one` and an `other` similar text, enough to merge a `meeting`'s components.
 
-    def link(meeting: pa.Table) -> pa.Table:
-        before = meeting["component"].to_numpy()
-        after = similarity.merge(similarity.sets(meeting["text"]), before)
-        moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
-        return pa.table({"node": moved[0], "component": moved[1]})
+    Each link also moves the `node` that has named a component so far to its new `component`.
+    """
+    schema = StructType.fromDDL("one long, other long, jaccard double, node long, component long")
+    arrow_schema = to_arrow_schema(schema)
 
-    meetings = attendees.select("meeting", "component", "text").groupBy("meeting")
-    return meetings.applyInArrow(link, "node long, component long")
+    def link(meeting: pa.Table) -> pa.Table:
+        nodes, before = meeting["node"].to_numpy(), meeting["component"].to_numpy()
+        after, links = similarity.merge(similarity.sets(meeting["text"]), before)
+        if not links:
+            return arrow_schema.empty_table()
+        ones, others, indexes, moved = map(list, zip(*links))
+        goal = dict(zip(before, after))
+        columns = [nodes[ones], nodes[others], indexes, moved, [goal[each] for each in moved]]
+        return pa.table(columns, schema=arrow_schema)
+
+    meetings = attendees.select("meeting", "node", "component", "text").groupBy("meeting")
+    return meetings.applyInArrow(link, schema)
 
 
 def _label(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -32,6 +32,15 @@ class Blocks(NamedTuple):
     spare: np.ndarray
 
 
+class Link(NamedTuple):
+    """Two similar sets by their positions, and the `label` that their link has made obsolete."""
+
+    one: int
+    other: int
+    jaccard: float
+    label: int
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets of `width`-word shingles are similar if their Jaccard index reaches `threshold`."""
@@ -71,13 +80,13 @@ class Similarity:
         rows = np.repeat(np.arange(len(sizes)), counts)
         return Blocks(rows, keys.view(np.int64), (counts - differing - 1)[rows])
 
-    def merge(self, sets: Lists, labels: np.ndarray) -> np.ndarray:
-        """Give sets the least label that they reach through similar sets or equal labels.
+    def merge(self, sets: Lists, labels: np.ndarray) -> tuple[np.ndarray, list[Link]]:
+        """The least label that each set reaches by similar sets or equal labels, and the links.
 
         Sets that already have the same label are not compared, so a group of copies costs one
         comparison each. Others are intersected only if their sketches are close enough.
         """
-        labels, sizes = labels.copy(), sets.sizes
+        labels, sizes, links = labels.copy(), sets.sizes, []
         words = _FOLDED_BITS_PER_SHINGLE * len(sets.values) // (64 * len(sizes)) + 1
         word, bit = np.divmod(sets.values % np.uint64(64 * words), np.uint64(64))
         sketches = np.zeros((len(sizes), words), np.uint64)
@@ -88,9 +97,11 @@ class Similarity:
             near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
             for other, limit in zip(others[near], allowed[near]):
                 low, high = sorted((labels[one], labels[other]))
-                if low != high and _difference(sets.of(one), sets.of(other)) <= limit:
+                if low != high and (apart := _difference(sets.of(one), sets.of(other))) <= limit:
                     labels[labels == high] = low
-        return labels
+                    joint = sizes[one] + sizes[other]
+                    links.append(Link(one, other, (joint - apart) / (joint + apart), high))
+        return labels, links
 
     def _max_difference(self, joint_size: np.ndarray) -> np.ndarray:
         """The largest symmetric difference of two similar sets whose sizes add up to this."""

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from quarterhouse.llm.near_duplicates import drop_similar, group_similar
+from quarterhouse.llm.near_duplicates import drop_similar, group_similar, similar_pairs
 from quarterhouse.llm.parity import Similarity
 from quarterhouse.sources.local import local_rows
 from tests.llm import plain
@@ -49,8 +49,8 @@ def test_no_link_is_lost_when_groups_outgrow_their_tiles(corpus):
 def test_a_pair_exactly_at_the_threshold_is_linked(corpus):
     sizes = [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
     texts = [" ".join(f"{name}{number}" for number in range(size)) for name, size in sizes]
-    rows = group_similar(corpus(texts), 1, 0.85).orderBy("doc_id").collect()
-    assert [row.component_id for row in rows] == [0, 0, 2, 3]
+    [pair] = similar_pairs(corpus(texts * 2), 1, 0.85).collect()
+    assert ({pair.doc_id, pair.other_id}, pair.jaccard) == ({0, 1}, 0.85)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
