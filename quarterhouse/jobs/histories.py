@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total_if
@@ -41,6 +42,8 @@ HOSTS = History(tables.DIM_HOST, HOST, host_snapshots)
 LISTINGS = History(tables.DIM_LISTING, LISTING, listing_snapshots)
 HISTORIES = (HOSTS, LISTINGS)
 
+LOGGED = ("new_entities", "changed_entities", "inserted_rows")
+
 
 class QuarterOutOfOrder(ValueError):
     """A quarter cannot be merged because a later one already is; it needs `backfill`."""
@@ -69,17 +72,8 @@ def rebuild(warehouse: Warehouse, history: History, fact: DataFrame) -> DataFram
 def load_histories(warehouse: Warehouse) -> list[Figure]:
     """Rebuild both histories from the stored listing fact, and count what each quarter changed."""
     fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
-
-    def load(history: History) -> list[Figure]:
-        rebuild(warehouse, history, fact)
-        merged = merged_snapshots(warehouse.table(history.spec))
-        return [
-            Figure(row.dimension, row.quarter_label, metric, row[metric], row.snapshot_entities)
-            for row in merge_log(warehouse, history, fact, merged).collect()
-            for metric in ("new_entities", "changed_entities", "inserted_rows")
-        ]
-
-    return list(chain(*in_parallel(warehouse.spark, load, HISTORIES)))
+    figures = in_parallel(warehouse.spark, lambda each: _load(warehouse, each, fact), HISTORIES)
+    return list(chain(*figures))
 
 
 def merge_quarter(warehouse: Warehouse, history: History, fact: DataFrame, quarter: str) -> None:
@@ -178,6 +172,31 @@ def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     return row_diff(before, after).select(*after.columns, change.alias("change_type"))
 
 
+def _load(warehouse: Warehouse, history: History, fact: DataFrame) -> list[Figure]:
+    """A history with a lookup column is built in ranges of it, so it needs no compaction."""
+    spec, table, snapshots = history.spec, warehouse.table(history.spec), history.snapshots(fact)
+    sizes, entities = snapshots.groupBy("city", QUARTER).count().collect(), Counter()
+    for _, quarter, size in sizes:
+        entities[quarter] += size
+    if spec.cluster_by:
+        files = entities.total() // spec.rows_per_file + 1
+        ranges = snapshots.repartitionByRange(files, spec.cluster_by)
+        versions = scd2.build_history(ranges, history.dimension).sortWithinPartitions(*spec.key)
+    else:
+        versions = table.arrange(history.build(fact))
+
+    observed = Observation()
+    edges = [F.struct(*(F.count_if(F.col(at) == each) for at in (START, END))) for each in entities]
+    versions = versions.observe(observed, F.count("*"), F.array(*edges).alias("edges"))
+    merged = Snapshots(frozenset((city, quarter) for city, quarter, _ in sizes))
+    table.replace(versions, progress=_note(merged), arranged=True)
+    return [
+        Figure(spec.name, quarter, metric, count, entities[quarter])
+        for quarter, (opened, closed) in zip(entities, observed.get["edges"])
+        for metric, count in zip(LOGGED, (opened - closed, closed, opened))
+    ]
+
+
 def _merge(
     warehouse: Warehouse, history: History, fact: DataFrame, quarter: str, arrived: Snapshots
 ) -> None:

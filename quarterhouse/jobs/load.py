@@ -25,12 +25,12 @@ from quarterhouse.sources.landing import Delivery
 log = logging.getLogger(__name__)
 
 # Each stage needs all tasks of the stage before it; the tasks of one stage run side by side.
+# The history task writes its tables compact and clustered, which leaves the facts to maintenance.
 STAGES = (
     ("ingest",),
     ("silver_listings", "silver_calendar"),
     ("gold",),
-    ("history",),
-    ("maintenance",),
+    ("history", "maintenance"),
 )
 
 TABLES_BY_TASK = {
@@ -128,5 +128,5 @@ def _tasks(
         "silver_calendar": lambda _: load_silver_calendar(warehouse),
         "gold": lambda _: build_star(warehouse, read(tables.BRONZE_NEIGHBOURHOODS)),
         "history": lambda _: load_histories(warehouse),
-        "maintenance": lambda _: compact_gold(warehouse),
+        "maintenance": lambda _: compact_gold(warehouse, tables.FACTS),
     }

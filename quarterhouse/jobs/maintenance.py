@@ -7,6 +7,7 @@ statistics let a lookup skip all but one of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.measures import total, total_if
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.slices import among
-from quarterhouse.operators.unions import union_drifting, union_strict
+from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel, materialize
@@ -39,8 +40,8 @@ REPORTED = (
 _FILE = "_metadata.file_path"
 
 
-def compact_gold(warehouse: Warehouse) -> None:
-    in_parallel(warehouse.spark, lambda spec: compact(warehouse, spec), CLUSTERED)
+def compact_gold(warehouse: Warehouse, specs: Iterable[TableSpec] = CLUSTERED) -> None:
+    in_parallel(warehouse.spark, lambda spec: compact(warehouse, spec), specs)
 
 
 def compact(

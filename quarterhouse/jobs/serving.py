@@ -13,6 +13,7 @@ from quarterhouse.plans import tables
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports import hosts, market, occupancy
+from quarterhouse.session import in_parallel
 
 SERVED_TABLES = (
     tables.FACT_LISTING_SNAPSHOT,
@@ -42,15 +43,9 @@ QUARTER_COLUMNS = ("quarter_label", "effective_start_quarter", "current_status_a
 _defining = Lock()
 
 
-def register_base_view(warehouse: Warehouse, spec: TableSpec, above: Sequence[str] = ()) -> str:
-    """Show a table in its declared columns and types, or as stored if it declares none.
-
-    After each write to the table in this session, the view and the business views `above` it are
-    defined anew, so they show the new rows.
-    """
-    warehouse.table(spec).watch(_base_view(spec), partial(_define, warehouse, [spec], above))
-    _define(warehouse, [spec], ())
-    return _base_view(spec)
+def register_base_view(warehouse: Warehouse, spec: TableSpec) -> str:
+    """Show a table in its declared columns and types, or as stored if it declares none."""
+    return _register(warehouse, [spec], [])[0]
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
@@ -58,12 +53,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
 
     They follow every write made in that session. To see those of another, register them again.
     """
-    base_views = []
-    for spec in SERVED_TABLES:
-        above = [name for name, (_, sources) in BUSINESS_VIEWS.items() if spec in sources]
-        base_views.append(register_base_view(warehouse, spec, above))
-    _define(warehouse, (), list(BUSINESS_VIEWS))
-    return [*base_views, *BUSINESS_VIEWS]
+    return _register(warehouse, SERVED_TABLES, list(BUSINESS_VIEWS))
 
 
 def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:
@@ -125,13 +115,25 @@ def _base_view(spec: TableSpec) -> str:
     return f"vw_{spec.name}"
 
 
-def _define(
-    warehouse: Warehouse, specs: Sequence[TableSpec], business_views: Sequence[str]
-) -> None:
+def _register(warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str]) -> list[str]:
+    """After each write to a table, its view and those `above` that read it are defined anew."""
+    for spec in specs:
+        readers = [name for name in above if spec in BUSINESS_VIEWS[name][1]]
+        warehouse.table(spec).watch(_base_view(spec), partial(_define, warehouse, [spec], readers))
+    _define(warehouse, specs, above)
+    return [*map(_base_view, specs), *above]
+
+
+def _define(warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str]) -> None:
+    spark = warehouse.spark
+
+    def define_base(spec: TableSpec) -> None:
+        spec.conform(warehouse.read(spec)).createOrReplaceTempView(_base_view(spec))
+
+    def define_above(name: str) -> None:
+        report, sources = BUSINESS_VIEWS[name]
+        report(*(spark.table(_base_view(spec)) for spec in sources)).createOrReplaceTempView(name)
+
     with _defining:
-        for spec in specs:
-            spec.conform(warehouse.read(spec)).createOrReplaceTempView(_base_view(spec))
-        for name in business_views:
-            report, sources = BUSINESS_VIEWS[name]
-            rows = report(*(warehouse.spark.table(_base_view(spec)) for spec in sources))
-            rows.createOrReplaceTempView(name)
+        in_parallel(spark, define_base, specs)
+        in_parallel(spark, define_above, above)

@@ -290,7 +290,8 @@ STAR = (
     DIM_HOST_CURRENT,
 )
 HISTORY = (DIM_HOST, DIM_LISTING)
-CLUSTERED = (FACT_CALENDAR_AVAILABILITY, FACT_LISTING_SNAPSHOT, DIM_LISTING)
+FACTS = (FACT_CALENDAR_AVAILABILITY, FACT_LISTING_SNAPSHOT)
+CLUSTERED = (*FACTS, DIM_LISTING)
 LIVE = (
     LIVE_LISTING_CHANGES,
     LIVE_OCCUPANCY_BY_CITY,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,19 +40,13 @@ def first_lines(
     """The `file_path` and first non-blank `line` of text files, compressed or not.
 
     `places` are files or folders under `root`, in which the glob `file_names` chooses. Every file
-    has a task of its own, which stops after a few batches of lines.
+    has a task of its own, which stops at that line.
     """
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Asking for a second batch ends a short file, and Spark can then reuse the worker.
-        for batch in list(islice(batches, 2))[:1]:
-            yield batch.slice(0, 1)
-
     paths = [escape_glob(f"{root}/{place}") for place in places]
     reader = task_per_file(spark).read.options(recursiveFileLookup=True, pathGlobFilter=file_names)
     lines = reader.text(paths).where("_metadata.file_block_start = 0")
     lines = lines.where(F.col("value").rlike(r"\S")).select("_metadata.file_path", "value")
-    return lines.mapInArrow(first, lines.schema).select(
+    return _first_of_each_task(lines).select(
         relative_path(Folder(spark, root), F.col("file_path")), F.col("value").alias("line")
     )
 
@@ -64,6 +56,14 @@ def relative_path(root: Folder, url: Column) -> Column:
     return _below(root, F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))))
 
 
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """A limit is planned as one per task below one over all tasks. This keeps only the former."""
+    spark = rows.sparkSession
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    per_task = rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def _below(root: Folder, path: Column) -> Column:
     without_empty_host = F.regexp_replace(path, r"^([^/]*:)///", "$1/")
     return F.substr(without_empty_host, F.lit(len(root.uri.rstrip("/")) + 2)).alias("file_path")

@@ -294,7 +294,7 @@ def test_command_line(spark, loaded, delivery, tmp_path, capsys):
     assert "MISSING" in run("check", delivery.landing_dir, manifest)
     partly = run("load", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
     assert "dim_listing" in partly
-    assert "/gold/dim_listing/_writes/write=1-" in run("superseded", tmp_path / "w")
+    assert "/gold/fact_listing_snapshot/_writes/write=1-" in run("superseded", loaded.path)
     assert "null_price_rows" in run("quality", tmp_path / "w")
     assert "record_text" in run("malformed", delivery.landing_dir, manifest, tmp_path / "w")
     again = run("update", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
