@@ -17,10 +17,11 @@ def sample_by_label(examples: DataFrame, sample_bytes: int) -> pa.Table:
 
     The last text of a label may overrun its share, so the sample holds at most twice
     `sample_bytes`. A text longer than a whole share is not drawn. Texts are drawn by their hash,
-    so the sample does not depend on the order or partitioning of the rows.
+    so the sample depends neither on the order or partitioning of the rows nor on their copies.
     """
     size = F.octet_length("text")
-    totals = examples.groupBy("label").agg(F.sum(size)).take(MAX_LABELS + 1)
+    distinct = examples.select("label", F.xxhash64("text"), size.alias("size")).distinct()
+    totals = distinct.groupBy("label").sum("size").take(MAX_LABELS + 1)
     if len(totals) > MAX_LABELS:
         raise ValueError(f"Cannot learn more than {MAX_LABELS} labels")
     if not totals:

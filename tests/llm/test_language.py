@@ -63,10 +63,11 @@ def test_the_whole_text_counts_and_every_position_is_labelled(model, corpus):
     assert labels[len(opening) :].count("north") > 0.95 * len(rest)
 
 
-def test_the_sample_is_bounded_balanced_and_blind_to_partitioning(examples):
+def test_the_sample_is_bounded_balanced_and_blind_to_partitioning_and_copies(examples):
     labelled = examples.where("length(lang) = 5").withColumnRenamed("lang", "label")
     sample = sample_by_label(labelled, 4_000)
     for name in LANGUAGES:
         size = sum(len(row["text"].encode()) for row in sample.to_pylist() if row["label"] == name)
         assert 2_000 <= size < 2_600
-    assert sample == sample_by_label(labelled.repartition(2, "text"), 4_000)
+    flood = labelled.limit(1).selectExpr("explode(array_repeat(text, 5000))", "label")
+    assert sample == sample_by_label(labelled.repartition(2, "text").union(flood), 4_000)
