@@ -208,9 +208,13 @@ def _meetings(postings: DataFrame, labelled: DataFrame, tile_weight: int) -> Dat
     members = members.select("node", "component", _tile(*party, deal=0).alias("tile"))
     posted = settle(postings.join(members, "node"))
 
-    only = F.when(~is_mixed("component"), F.min("component")).alias("only_component")
-    present = posted.groupBy("bucket", F.col("tile").alias("other_tile")).agg(only)
-    rivals = posted.join(present, "bucket").where(~F.equal_null("only_component", "component"))
+    # A node picks its rival components first, and only then their tiles. The members of a huge
+    # component are thus never paired with that component's own tiles.
+    rival = F.when(~is_mixed("component"), F.min("component")).alias("rival")
+    tiles = settle(posted.groupBy("bucket", F.col("tile").alias("other_tile")).agg(rival))
+    rivals = join_totals(posted, tiles.select("bucket", "rival").distinct(), ["bucket"])
+    rivals = rivals.where(~F.equal_null("rival", "component"))
+    rivals = join_totals(rivals, tiles, ["bucket", "rival"])
     meeting = F.xxhash64(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
     return settle(rivals.select("node", meeting.alias("meeting")).distinct())
 
