@@ -70,7 +70,8 @@ class ByteModel:
         one by one, with no shuffle.
         """
         fields = "score double, bits_per_byte double"
-        return with_fields(docs, map_texts(_Scorer(self), fields, text(), _CHUNK_BYTES))
+        scorer = _Scorer(self.states, self.mixer)
+        return with_fields(docs, map_texts(scorer, fields, text(), _CHUNK_BYTES))
 
 
 class _Memo:
@@ -88,7 +89,8 @@ class _Memo:
 
 @dataclass
 class _Scorer:
-    model: ByteModel
+    states: np.ndarray
+    mixer: Mixer
 
     @cached_property
     def _costs(self) -> _Memo:
@@ -99,7 +101,7 @@ class _Scorer:
         cells, is_known = memo.find(events.values)
         costs = memo.values.take(cells)
         fresh, uses = np.unique(events.values[~is_known], return_inverse=True)
-        fresh_costs = self.model.mixer.cost(self.model.states, fresh)
+        fresh_costs = self.mixer.cost(self.states, fresh)
         costs[~is_known] = fresh_costs[uses]
         cells, _ = memo.find(fresh)
         memo.events[cells], memo.values[cells] = fresh, fresh_costs
