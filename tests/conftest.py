@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # No job here runs long enough to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Workers must not find the package in the working folder, since a cluster's would not.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that anything which leans on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
