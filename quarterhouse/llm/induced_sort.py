@@ -13,11 +13,13 @@ disk, and arrays as long as the text are files that the system pages in.
 from __future__ import annotations
 
 import heapq
+import io
 import tempfile
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import count
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -46,12 +48,30 @@ class Workspace:
         """Zeros, on disk if they are more than a few blocks."""
         if self.folder is None or length <= 4 * self.block:
             return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
+        with self._open() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=(length,)))
 
+    def gather(self, parts: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+        """Arrays of unknown length, each from its own member of every part. They are read-only."""
+        with ExitStack() as stack:
+            files = []
+            for part in parts:
+                files = files or [stack.enter_context(self._open()) for _ in part]
+                for file, values in zip(files, part):
+                    file.write(values.tobytes())
+            return [
+                np.asarray(np.memmap(file, values.dtype, "r"))
+                if self.folder
+                else np.frombuffer(file.getvalue(), values.dtype)
+                for file, values in zip(files, part)
+            ]
+
     def blocks(self, length: int, start: int = 0) -> Iterator[slice]:
         return (slice(at, min(at + self.block, length)) for at in range(start, length, self.block))
 
+    def _open(self) -> BinaryIO:
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else io.BytesIO()
+
 
 class _Run(NamedTuple):
     least: int
@@ -259,7 +279,8 @@ def _sort_in_memory(
     """`sort_suffixes` by prefix doubling, where the recursion ends."""
     order, levels = np.argsort(text), [text]
     while (reach := 1 << len(levels) - 1) < depth:
-        keys = levels[-1][order].astype(np.int64) << 32 | levels[-1].take(order + reach, mode="clip")
+        ranks = levels[-1]
+        keys = ranks[order].astype(np.int64) << 32 | ranks.take(order + reach, mode="clip")
         moves = np.argsort(keys, kind="stable")
         order, keys = order[moves], keys[moves]
         levels.append(np.zeros_like(text))

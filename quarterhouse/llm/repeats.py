@@ -19,13 +19,13 @@ Hashes only route; whether two windows are equal is always decided on their byte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +50,12 @@ _ANCHOR_PLACES = (64, 8, 1)
 _FREQUENT_ANCHOR = 64
 _REGION_BYTES = 8192
 
+# Beyond this many, a task sorts several shards in turn.
+_MAX_TASKS = 100_000
+
 _SEPARATOR = 1
 _PLACE = (*DOCUMENT_KEY, "start")
+_INDEX = (*DOCUMENT_KEY, "shift")
 _PASSAGES = "_doc_order long, _text_hash long, start long, home long, alone boolean, bytes binary"
 _SPANS = "_doc_order long, _text_hash long, start long, end long"
 
@@ -71,13 +75,15 @@ def remove_repeats(
     are judged on the input. Null ids come last, and texts that share an id are ordered by their
     hash. Rows with the same id and text are one document, and take nothing from each other.
 
-    A shard's sort holds about `memory_tuples` in memory and the rest in `spill_dir`, a folder that
-    executors can open. By default that lies under `spark.checkpoint.dir`; if that is not a mounted
-    path, shards are sorted in memory, which takes some 50 times `shard_bytes`.
+    A shard may be far larger than memory: about `memory_tuples` of its suffixes are held there, and
+    the others, like its text, in `spill_dir`, a folder that executors can open. By default that
+    lies under `spark.checkpoint.dir`. If that is not a mounted path, shards are sorted in memory,
+    which takes some 50 times `shard_bytes`.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(*document_key(), content.alias("bytes"))
-    first_places, *finer_places = (min(places, 1 << length.bit_length() - 1) for places in _ANCHOR_PLACES)
+    most_places = 1 << (length.bit_length() - 1)
+    first_places, *finer_places = (min(places, most_places) for places in _ANCHOR_PLACES)
     passages = _candidate_passages(texts, length, first_places)
 
     sortable, spans = [], []
@@ -94,8 +100,9 @@ def remove_repeats(
         sortable.append(marked.where(F.col("crowded").isNull()).drop("crowded"))
         passages = _split_homes(marked.where("crowded"), length, places)
 
-    space = Workspace(spill_dir or _mounted(scratch_folder(docs.sparkSession, "spill")), memory_tuples)
-    found = _repeats_by_suffix_array(union_strict(sortable), length, shard_bytes, space)
+    folder = spill_dir or _mounted(scratch_folder(docs.sparkSession, "spill"))
+    space = Workspace(folder, memory_tuples)
+    found = settle(_repeats_by_suffix_array(union_strict(sortable), length, shard_bytes, space))
     covered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_covered")
     covered = settle(union_strict([found, *spans]).groupBy(*DOCUMENT_KEY).agg(covered))
     fields = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -140,9 +147,13 @@ def _candidate_passages(texts: DataFrame, length: int, places: int) -> DataFrame
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_chunks(batches):
             runs, times = _anchor_runs(Texts(batch["bytes"]), length, places)
-            windows = runs.starts << 32 | runs.counts
-            columns = {"owner": batch["owner"].take(runs.rows), "windows": windows}
-            yield pa.record_batch({**columns, "anchor": runs.anchors, "times": np.minimum(times, 2)})
+            columns = {
+                "owner": batch["owner"].take(runs.rows),
+                "windows": runs.starts << 32 | runs.counts,
+                "anchor": runs.anchors,
+                "times": np.minimum(times, 2),
+            }
+            yield pa.record_batch(columns)
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_chunks(batches):
@@ -151,7 +162,8 @@ def _candidate_passages(texts: DataFrame, length: int, places: int) -> DataFrame
             windows, homes, alone = (each.to_numpy(zero_copy_only=False) for each in marks)
             starts, counts = windows >> 32, windows & 0xFFFFFFFF
             firsts = run_starts(rows, homes, starts - bounds_of(counts)[:-1])
-            runs = _Runs(rows[firsts], starts[firsts], np.add.reduceat(counts, firsts), homes[firsts])
+            counts = np.add.reduceat(counts, firsts)
+            runs = _Runs(rows[firsts], starts[firsts], counts, homes[firsts])
             yield _passages(batch, runs, alone[firsts], length)
 
     texts = texts.withColumns({"owner": F.xxhash64(*DOCUMENT_KEY), "start": F.lit(0)})
@@ -159,9 +171,9 @@ def _candidate_passages(texts: DataFrame, length: int, places: int) -> DataFrame
     runs = texts.select("owner", "bytes").mapInArrow(list_runs, schema)
     region = F.hash("owner", F.floor(F.shiftright("windows", 32) / _REGION_BYTES))
     anchors = runs.groupBy("anchor").agg(F.sum("times").alias("n"), F.min(region).alias("region"))
-    alone = F.col("n") > _FREQUENT_ANCHOR
-    home = F.when(alone, F.col("anchor")).otherwise(F.col("region"))
-    homes = settle(anchors.where("n > 1").select("anchor", home.alias("home"), alone.alias("alone")))
+    alone = (F.col("n") > _FREQUENT_ANCHOR).alias("alone")
+    home = F.when(alone, F.col("anchor")).otherwise(F.col("region")).alias("home")
+    homes = settle(anchors.where("n > 1").select("anchor", home, alone))
     marks = F.sort_array(F.collect_set(F.struct("windows", "home", "alone"))).alias("marks")
     marks = settle(runs.join(homes, "anchor").groupBy("owner").agg(marks))
     return texts.join(marks, "owner").mapInArrow(cut_passages, _PASSAGES)
@@ -201,7 +213,8 @@ def _merge_identical(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct passage at its earliest place, and the spans of its other occurrences."""
     passages = settle(passages)
     earliest = F.min(F.struct(*_PLACE)).alias("earliest")
-    distinct = settle(passages.groupBy("home", "alone", "bytes").agg(earliest, F.count("*").alias("n")))
+    copies = F.count("*").alias("n")
+    distinct = settle(passages.groupBy("home", "alone", "bytes").agg(earliest, copies))
     repeated = distinct.where("n > 1").select("home", "bytes", "earliest")
     later = passages.join(repeated, ["home", "bytes"]).where(F.struct(*_PLACE) > F.col("earliest"))
     return (
@@ -213,33 +226,52 @@ def _merge_identical(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _repeats_by_suffix_array(
     passages: DataFrame, length: int, shard_bytes: int, space: Workspace
 ) -> DataFrame:
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, length, space)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            batch[start:end]
+            for batch in _in_chunks(batches, space.block)
+            for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+        )
+        for _, shard in groupby(parts, lambda part: part["shard"][0]):
+            yield from _search_shard(shard, length, space)
 
     size = passages.agg(F.sum(F.length("bytes"))).first()[0] or 1
     shards = ceil(size / shard_bytes)
-    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
-    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(search, _SPANS)
+    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int"))
+    dealt = dealt.repartitionById(min(shards, _MAX_TASKS), "shard")
+    return dealt.sortWithinPartitions("shard", *DOCUMENT_KEY).mapInArrow(search, _SPANS)
 
 
-def _search_shard(shard: pa.Table, length: int, space: Workspace) -> pa.Table:
-    """The spans of the windows that have an equal at an earlier place."""
-    shard = shard.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
-    documents = np.zeros(len(shard), np.int64)
-    documents[run_starts(*(shard[name].to_numpy() for name in DOCUMENT_KEY))] = 1
-    starts = shard["start"].to_numpy()
-    places = np.cumsum(documents) << 32 | starts
-    bounds = bounds_of(pc.binary_length(shard["bytes"]).to_numpy() + 1)
-
-    # `origins` has a window's place in the corpus where one starts, and zero elsewhere.
-    text, origins = space.array(bounds[-1] + 1, np.uint16), space.array(bounds[-1], np.int64)
-    text[:-1] = _SEPARATOR
-    for rows in chunks(shard["bytes"], space.block):
-        part = Texts(shard["bytes"][rows])
-        text[ranges(bounds[rows], part.sizes)] = part.data + np.uint16(_SEPARATOR + 1)
-        counts = part.sizes - length + 1
-        origins[ranges(bounds[rows], counts)] = ranges(places[rows], counts)
+def _lay_out(shard: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: a shard's text, the origin of each window in it, and an index of its passages.
 
+    Passages come in the order of their documents. An origin ranks a window's place in the corpus,
+    and is zero where no window starts.
+    """
+    laid, documents, last_key = 0, 0, None
+    for batch in shard:
+        passages = Texts(batch["bytes"])
+        *keys, starts = (batch[name].to_numpy() for name in _PLACE)
+        opens = np.zeros(len(batch), np.int64)
+        opens[run_starts(*keys)] = 1
+        opens[0] = [key[0] for key in keys] != last_key
+        ranks = documents + np.cumsum(opens)
+
+        bounds, counts = bounds_of(passages.sizes + 1), passages.sizes - length + 1
+        text, origins = np.full(bounds[-1], _SEPARATOR, np.uint16), np.zeros(bounds[-1], np.int64)
+        text[ranges(bounds[:-1], passages.sizes)] = passages.data + np.uint16(_SEPARATOR + 1)
+        origins[ranges(bounds[:-1], counts)] = ranges(ranks << 32 | starts, counts)
+        index = np.rec.fromarrays([*keys, starts - laid - bounds[:-1]], names=_INDEX)
+        yield text, origins, laid + bounds[:-1], index
+        laid, documents, last_key = laid + bounds[-1], ranks[-1], [key[-1] for key in keys]
+    yield np.zeros(1, np.uint16), origins[:0], bounds[:0], index[:0]
+
+
+def _search_shard(
+    shard: Iterator[pa.RecordBatch], length: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
+    """The spans of the windows that have an equal at an earlier place."""
+    text, origins, passage_starts, index = space.gather(_lay_out(shard, length))
     repeats, earliest = space.array(len(origins), bool), np.zeros(1, np.int64)
     for positions, common in sort_suffixes(text, length, space):
         # The earliest window of the last block's last group stands in for that group.
@@ -248,16 +280,12 @@ def _search_shard(shard: pa.Table, length: int, space: Workspace) -> pa.Table:
         repeats[positions[own > np.minimum.reduceat(own, firsts)[np.cumsum(opens) - 1]]] = True
         earliest = positions[firsts[-1] + own[firsts[-1] :].argmin()]
 
-    edges = np.concatenate(
-        [
-            block.start + np.flatnonzero(np.diff(repeats[block], prepend=False, append=False))
-            for block in space.blocks(len(repeats))
-        ]
-    )
-    rows = np.searchsorted(bounds, edges[::2], "right") - 1
-    shift = starts[rows] - bounds[rows]
-    spans = {"start": edges[::2] + shift, "end": edges[1::2] + shift + length - 1}
-    return pa.table({**{name: shard[name].take(rows) for name in DOCUMENT_KEY}, **spans})
+    for block in space.blocks(len(repeats)):
+        edges = block.start + np.flatnonzero(np.diff(repeats[block], prepend=False, append=False))
+        found = index[passage_starts.searchsorted(edges[::2], "right") - 1]
+        spans = {"start": edges[::2], "end": edges[1::2] + length - 1}
+        keys = {name: found[name] for name in DOCUMENT_KEY}
+        yield pa.record_batch(keys | {side: at + found["shift"] for side, at in spans.items()})
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

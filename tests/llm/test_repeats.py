@@ -2,13 +2,15 @@
 
 import os
 import random
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarterhouse.llm.induced_sort import SpillingQueue, Workspace, sort_suffixes
-from quarterhouse.llm.repeats import remove_repeats
+from quarterhouse.llm.repeats import _search_shard, remove_repeats
 from quarterhouse.sources.local import local_rows
 from tests.llm import plain
 from tests.llm.made_up import edited, prose
@@ -26,8 +28,8 @@ SAMPLES = {
 @pytest.mark.parametrize("depth", [7, 1_000])
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, sample, depth, capacity):
-    text = SAMPLES[sample]
-    blocks = sort_suffixes(np.array([*text, 0], np.uint16), depth, Workspace(str(tmp_path), capacity))
+    text, space = SAMPLES[sample], Workspace(str(tmp_path), capacity)
+    blocks = sort_suffixes(np.array([*text, 0], np.uint16), depth, space)
     positions, common = (np.concatenate(parts).tolist() for parts in zip(*blocks))
     prefixes = [text[at : at + depth] for at in positions]
     assert sorted(positions) == list(range(len(text)))
@@ -70,6 +72,24 @@ def test_a_passage_in_every_document_is_split_over_shards_that_spill(corpus):
     assert_as_plain(corpus, texts, 100, shard_bytes=6_000, memory_tuples=2_048)
 
 
+def test_a_shard_that_spills_needs_a_fraction_of_the_memory(tmp_path):
+    def peak_and_spans(space: Workspace) -> tuple[int, tuple]:
+        passages = (
+            {"_doc_order": [id], "_text_hash": [0], "start": [0], "bytes": [prose(id % 39, 500)]}
+            for id in range(40)
+        )
+        tracemalloc.start()
+        found = pa.Table.from_batches(_search_shard(map(pa.record_batch, passages), 100, space))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak, (set(found["_doc_order"].to_pylist()), max(found["end"].to_pylist()))
+
+    in_memory, expected = peak_and_spans(Workspace(None))
+    on_disk, spans = peak_and_spans(Workspace(str(tmp_path), capacity=50_000))
+    assert spans == expected == ({39}, len(prose(0, 500)))
+    assert on_disk < in_memory / 3
+
+
 @pytest.mark.parametrize("length", [1, 11])
 def test_short_repeats_in_random_text(corpus, length):
     chance = random.Random(length)
@@ -77,6 +97,6 @@ def test_short_repeats_in_random_text(corpus, length):
 
 
 def test_the_smallest_id_keeps_the_text_and_equal_rows_take_nothing_from_each_other(spark):
-    docs = local_rows(spark, [(id, prose(1)) for id in (None, 5, -3, -3)], "doc_id long, text string")
-    rows = remove_repeats(docs).collect()
+    copies = [(id, prose(1)) for id in (None, 5, -3, -3)]
+    rows = remove_repeats(local_rows(spark, copies, "doc_id long, text string")).collect()
     assert [row.doc_id for row in rows if row.kept] == [-3, -3]
