@@ -179,21 +179,23 @@ def _sorted_valleys(
 
 def _name_stretches(text: np.ndarray, valleys: np.ndarray, space: Workspace) -> np.ndarray:
     """The text with each stretch from one valley to the next replaced by its rank among them."""
-    lengths, numbers = space.array(len(text), np.uint32), space.array(len(text), np.uint32)
-    for block in space.blocks(len(valleys) - 1):
-        lengths[valleys[block]] = np.diff(valleys[block.start : block.stop + 1]) + 1
-        numbers[valleys[block]] = np.arange(block.start, block.stop)
+    # No two valleys are neighbours, so half its position is enough to look one up.
+    numbers = space.array(len(text) // 2 + 1, np.uint32)
+    for block in space.blocks(len(valleys)):
+        numbers[valleys[block] >> 1] = np.arange(block.start, block.stop)
     seeds = (_pack(valleys[block], 0) for block in space.blocks(len(valleys)))
     ordered = _induce(text, seeds, 0, space)
 
-    names, named, previous = space.array(len(valleys), np.uint32), 0, valleys[-1:]
+    names, named, previous = space.array(len(valleys), np.uint32), 0, [len(valleys) - 1]
     for block in space.blocks(len(ordered)):
         positions, _ = _unpack(ordered[block])
-        chain = np.concatenate([previous, positions[lengths[positions] > 0]])
-        sizes = lengths[chain].astype(np.int64)
+        nearest = numbers[positions >> 1]
+        chain = np.concatenate([previous, nearest[valleys[nearest] == positions]])
+        starts = valleys[chain]
+        sizes = valleys.take(chain + 1, mode="clip") - starts + 1
         compared = np.where(sizes[1:] == sizes[:-1], sizes[1:], 0)
-        differs = _common_prefix(text, chain[1:], chain[:-1], compared) < sizes[1:]
-        names[numbers[chain[1:]]] = named + np.cumsum(differs)
+        differs = _common_prefix(text, starts[1:], starts[:-1], compared) < sizes[1:]
+        names[chain[1:]] = named + np.cumsum(differs)
         named, previous = named + differs.sum(), chain[-1:]
     return names
 
@@ -279,12 +281,8 @@ def _sort_in_memory(
     """`sort_suffixes` by prefix doubling, where the recursion ends."""
     order, levels = np.argsort(text), [text]
     while (reach := 1 << len(levels) - 1) < depth:
-        ranks = levels[-1]
-        keys = ranks[order].astype(np.int64) << 32 | ranks.take(order + reach, mode="clip")
-        moves = np.argsort(keys, kind="stable")
-        order, keys = order[moves], keys[moves]
-        levels.append(np.zeros_like(text))
-        levels[-1][order[1:]] = np.cumsum(keys[1:] != keys[:-1])
+        order, ranks = _double(order, levels[-1], reach)
+        levels.append(ranks)
     for block in space.blocks(len(text), start=1):
         own, before = order[block], order[block.start - 1 : block.stop - 1]
         common = np.zeros(len(own), np.int64)
@@ -293,6 +291,17 @@ def _sort_in_memory(
         yield own, np.minimum(common, depth)
 
 
+def _double(order: np.ndarray, ranks: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """From the order and ranks of suffixes by `reach` symbols, those by twice as many."""
+    keys = ranks[order].astype(np.int64) << 32 | ranks.take(order + reach, mode="clip")
+    moves = np.argsort(keys, kind="stable")
+    keys = keys[moves]
+    order = order[moves]
+    doubled = np.zeros_like(ranks)
+    doubled[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=ranks.dtype)
+    return order, doubled
+
+
 def _common_prefix(
     text: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray | int
 ) -> np.ndarray:

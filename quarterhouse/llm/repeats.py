@@ -55,7 +55,7 @@ _MAX_TASKS = 100_000
 
 _SEPARATOR = 1
 _PLACE = (*DOCUMENT_KEY, "start")
-_INDEX = (*DOCUMENT_KEY, "shift")
+_INDEX = (*DOCUMENT_KEY, "rank", "shift", "end")
 _PASSAGES = "_doc_order long, _text_hash long, start long, home long, alone boolean, bytes binary"
 _SPANS = "_doc_order long, _text_hash long, start long, end long"
 
@@ -242,11 +242,11 @@ def _repeats_by_suffix_array(
     return dealt.sortWithinPartitions("shard", *DOCUMENT_KEY).mapInArrow(search, _SPANS)
 
 
-def _lay_out(shard: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Part by part: a shard's text, the origin of each window in it, and an index of its passages.
+def _lay_out(shard: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: a shard's text, where its passages start in it, and their index.
 
-    Passages come in the order of their documents. An origin ranks a window's place in the corpus,
-    and is zero where no window starts.
+    Passages come in the order of their documents. The index has each one's document and that
+    document's `rank`, the `shift` from a position to its offset there, and where it has its `end`.
     """
     laid, documents, last_key = 0, 0, None
     for batch in shard:
@@ -257,32 +257,44 @@ def _lay_out(shard: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.
         opens[0] = [key[0] for key in keys] != last_key
         ranks = documents + np.cumsum(opens)
 
-        bounds, counts = bounds_of(passages.sizes + 1), passages.sizes - length + 1
-        text, origins = np.full(bounds[-1], _SEPARATOR, np.uint16), np.zeros(bounds[-1], np.int64)
+        bounds = bounds_of(passages.sizes + 1)
+        text, firsts = np.full(bounds[-1], _SEPARATOR, np.uint16), laid + bounds[:-1]
         text[ranges(bounds[:-1], passages.sizes)] = passages.data + np.uint16(_SEPARATOR + 1)
-        origins[ranges(bounds[:-1], counts)] = ranges(ranks << 32 | starts, counts)
-        index = np.rec.fromarrays([*keys, starts - laid - bounds[:-1]], names=_INDEX)
-        yield text, origins, laid + bounds[:-1], index
+        columns = [*keys, ranks, starts - firsts, firsts + passages.sizes]
+        index = np.rec.fromarrays(columns, names=_INDEX)
+        yield text, firsts, index
         laid, documents, last_key = laid + bounds[-1], ranks[-1], [key[-1] for key in keys]
-    yield np.zeros(1, np.uint16), origins[:0], bounds[:0], index[:0]
+    yield np.zeros(1, np.uint16), firsts[:0], index[:0]
 
 
 def _search_shard(
     shard: Iterator[pa.RecordBatch], length: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that have an equal at an earlier place."""
-    text, origins, passage_starts, index = space.gather(_lay_out(shard, length))
-    repeats, earliest = space.array(len(origins), bool), np.zeros(1, np.int64)
+    text, passage_starts, index = space.gather(_lay_out(shard))
+
+    def passages_at(positions: np.ndarray) -> np.ndarray:
+        return index.take(passage_starts.searchsorted(positions, "right") - 1)
+
+    def origins(positions: np.ndarray) -> np.ndarray:
+        """A window's place in the corpus, and zero where none starts."""
+        found = passages_at(positions)
+        places = found["rank"] << 32 | positions + found["shift"]
+        return places * (positions + length <= found["end"])
+
+    repeats, earliest = space.array(len(text), bool), np.zeros(1, np.int64)
     for positions, common in sort_suffixes(text, length, space):
         # The earliest window of the last block's last group stands in for that group.
         positions, opens = np.append(earliest, positions), np.append(True, common < length)
-        own, firsts = origins[positions], np.flatnonzero(opens)
+        own, firsts = np.zeros_like(positions), np.flatnonzero(opens)
+        has_equal = ~(opens & np.roll(opens, -1))
+        own[has_equal] = origins(positions[has_equal])
         repeats[positions[own > np.minimum.reduceat(own, firsts)[np.cumsum(opens) - 1]]] = True
         earliest = positions[firsts[-1] + own[firsts[-1] :].argmin()]
 
     for block in space.blocks(len(repeats)):
         edges = block.start + np.flatnonzero(np.diff(repeats[block], prepend=False, append=False))
-        found = index[passage_starts.searchsorted(edges[::2], "right") - 1]
+        found = passages_at(edges[::2])
         spans = {"start": edges[::2], "end": edges[1::2] + length - 1}
         keys = {name: found[name] for name in DOCUMENT_KEY}
         yield pa.record_batch(keys | {side: at + found["shift"] for side, at in spans.items()})
