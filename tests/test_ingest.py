@@ -225,6 +225,15 @@ def test_malformed_records_are_kept_as_delivered(folder, delivery, warehouse):
     assert all((folder / file).exists() for (file,) in rows_of(stored.select("file_path")))
 
 
+def test_malformed_records_stay_whole_across_the_parsers_buffers(folder, delivery, warehouse):
+    [snapshot] = land_all(folder, [listing("1")])
+    records = [f'{id},"é,\n{"x" * (id * id % 997)}",,' for id in range(6_000)]
+    records.append(f'last,"{"y" * 3_000_000}"')
+    land(folder, LISTINGS, "\n".join(["id,name,price", *records, ""]), *snapshot)
+    stored = store_malformed_records(warehouse, delivery(snapshot))
+    assert {text for (text,) in rows_of(stored.select("record_text"))} ^ set(records) == set()
+
+
 def test_attempts_at_one_load_are_audited_once(folder, delivery, warehouse):
     snapshots = land_all(folder, [listing("1")])
     ingest(warehouse, delivery(*snapshots), load_id="first")

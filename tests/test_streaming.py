@@ -275,6 +275,22 @@ def test_each_expected_file_is_loaded_once(spark, tmp_path, warehouse, stop_writ
     assert rows_of(warehouse.read(tables.BRONZE_CALENDAR).select("listing_id")) == [("2",)]
 
 
+def test_a_file_that_lands_before_its_manifest_row_is_loaded_once(spark, tmp_path, warehouse):
+    folder, snapshots = tmp_path / "landing", [("alba", "2025-Q1"), ("alba", "2025-Q2")]
+    for id, snapshot in enumerate(snapshots):
+        land(folder, LISTINGS, f"id\n{id}\n", *snapshot)
+
+    def run(*listed) -> list:
+        manifest = local_rows(spark, listed, "city string, quarter_label string")
+        start_bronze(str(folder), manifest, warehouse).awaitTermination()
+        return rows_of(warehouse.read(tables.BRONZE_LISTINGS).select("id", "_ingested_at"))
+
+    [first] = run(snapshots[0])
+    both = run(*snapshots)
+    assert both[0] == first and [id for id, _ in both] == ["0", "1"]
+    assert run(*snapshots) == both
+
+
 def test_streams_from_the_command_line(feed, warehouse, tmp_path, capsys):
     feed.deliver(CALENDAR, [night("1", "n/a")])
     main(["stream", "ingest_quality", str(feed.folder), warehouse.path])
