@@ -66,8 +66,10 @@ class ByteModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the log10 probability of the text and its end, and `bits_per_byte`.
 
-        The end counts as a byte, so both are defined for an empty or null text. Rows are scored
-        one by one, with no shuffle.
+        The end counts as a byte, so both are defined for an empty or null text.
+
+        Every row is scored whole and on its own, with no shuffle, so repeated rows score alike and
+        no rows give no rows. Other columns pass through, unless a result takes their name.
         """
         fields = "score double, bits_per_byte double"
         scorer = _Scorer(self.states, self.mixer)

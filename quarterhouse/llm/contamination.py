@@ -60,6 +60,9 @@ def find_items(
     must reach `threshold`. Such a passage is missed with a probability of about `miss_rate`, and a
     whole item less often. Texts and items with fewer than `width` words match nothing, and an item
     that is listed twice counts once. Documents are read once per `block_bytes` of benchmark.
+
+    A null text or item has no words, and a long one is searched whole. Repeated rows agree, no rows
+    give no rows, and no items give empty lists. Other columns pass through, unless named `items`.
     """
     items = benchmark.select("item_id", text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1

@@ -45,7 +45,10 @@ def find_secrets(docs: DataFrame, max_expansion: int = 64, spare: int = 1 << 22)
     Each has a `kind`, a `start` and exclusive `end` in code points of the text, and the
     `encodings` that hid it, outermost first, which are none for a plain one. The layers of a text
     may hold `max_expansion` times its length plus `spare` characters; an encoded stretch beyond
-    that is reported whole, as `opaque`. Rows are scanned one by one, with no shuffle.
+    that is reported whole, as `opaque`.
+
+    Every row is scanned whole and on its own, with no shuffle, so repeated rows agree and no rows
+    give no rows. Other columns pass through, unless they are named `secrets`.
     """
 
     def scan_all(column: pa.Array) -> tuple[list]:

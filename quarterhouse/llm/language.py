@@ -73,7 +73,10 @@ class LanguageModel:
         """Add `lang_pred`, its probability as `score`, and all `probabilities` by language.
 
         A text that is null or has no letter is `und`, with all of these zero. A tie goes to the
-        language that sorts first. Rows are labelled one by one, with no shuffle.
+        language that sorts first.
+
+        Every row is read whole and on its own, with no shuffle, so repeated rows agree and no rows
+        give no rows. Other columns pass through, unless a result takes their name.
         """
         fields = "lang_pred string, score double, probabilities map<string, double>"
         pool = partial(_pool, self.network, self.languages)

@@ -40,6 +40,9 @@ def group_similar(
     is `threshold` or more. A text without words is linked with nothing. A null id links like any
     other but never names a component, and texts that share an id are separate documents.
     Shingles are compared by 64-bit hashes. A task verifies about `tile_weight` shingles at a time.
+
+    A null text has no words, and a long one counts whole. Repeated rows are all returned, and no
+    rows give no rows. Other columns pass through, unless a result takes their name.
     """
     nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
     named = _with_least_id(nodes, similarity, tile_weight)

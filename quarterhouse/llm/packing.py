@@ -32,7 +32,8 @@ def pack(
 
     `pieces` needs a `length` from 1 to `capacity`, as `tokens.cut_documents` gives. Every row is
     placed once, repeats included, and equal lengths go in the order they were read. No task packs
-    much more than `group_size` items, and `fan_in` groups meet at each level of the tree.
+    much more than `group_size` items, and `fan_in` groups meet at each level of the tree. No pieces
+    give no rows. Other columns pass through, unless a result takes their name.
     """
     pieces = settle(pieces.withColumn("_item", F.monotonically_increasing_id()))
     items = pieces.where(F.col("length") != capacity)

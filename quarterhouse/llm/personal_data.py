@@ -77,6 +77,9 @@ def find_personal_data(
     null or empty text. A pattern is trusted if the confidences of its instances of one kind add up
     to `min_support`, and to the share `min_confidence` of all its instances plus one. Instances
     are distinct strings, so copies of a document lend a pattern no weight.
+
+    A text of any length is searched whole. Every row is returned, even with a null or repeated id,
+    and no rows give no rows. Other columns pass through, unless a result takes their name.
     """
     texts = docs.select(*document_key(), text().alias("text")).where(F.col("text").rlike(_TELLTALE))
     content = F.col("text")

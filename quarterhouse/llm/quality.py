@@ -130,6 +130,9 @@ def assess(
       equally near ones, and the distances to it from 0 to 1. Null without words or profiles.
     - `kept`: not `base_failed`, and within both limits. The words of a document are not judged
       if it names a language that has no profile.
+
+    A text of any length is measured whole. Repeated rows get the same verdict, and no rows give no
+    rows. Other columns pass through, unless a result takes their name.
     """
     results = {
         "n_words": "bigint(size(_words))",

@@ -74,6 +74,8 @@ def remove_repeats(
     document with a smaller id, or before it in the same one. Strings never cross documents, and
     are judged on the input. Null ids come last, and texts that share an id are ordered by their
     hash. Rows with the same id and text are one document, and take nothing from each other.
+    A null text has no bytes, a long one counts whole, and no rows give no rows. Other columns pass
+    through, unless a result takes their name.
 
     A shard may be far larger than memory: about `memory_tuples` of its suffixes are held there, and
     the others, like its text, in `spill_dir`, a folder that executors can open. By default that

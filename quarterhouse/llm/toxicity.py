@@ -98,7 +98,10 @@ class ToxicityModel:
 
         A span is a run of words that are more likely toxic than not, with its `start` and
         exclusive `end` in code points and its highest `probability`. A text without words has no
-        span and the score of a text without evidence. Rows are scored one by one, with no shuffle.
+        span and the score of a text without evidence. A null text is such a text.
+
+        Every row is scored whole and on its own, with no shuffle, so repeated rows score alike and
+        no rows give no rows. Other columns pass through, unless a result takes their name.
         """
         return with_fields(docs, map_texts(_Scorer(self.tagger, self.curve), _FIELDS, text()))
 
