@@ -24,11 +24,10 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
     """
     listings = warehouse.read(tables.SILVER_LISTINGS)
     calendar = warehouse.read(tables.SILVER_CALENDAR)
+    neighbourhoods = gold.dim_neighbourhood(neighbourhood_lookup)
 
     def store_listing_fact() -> None:
-        dimension = gold.dim_neighbourhood(neighbourhood_lookup)
-        stored = warehouse.store(tables.DIM_NEIGHBOURHOOD, dimension)
-        fact = gold.fact_listing_snapshot(listings, stored)
+        fact = gold.fact_listing_snapshot(listings, neighbourhoods)
         warehouse.store(tables.FACT_LISTING_SNAPSHOT, fact, arranged=True)
 
     def store_calendar_fact() -> None:
@@ -39,6 +38,7 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
         warehouse.spark,
         store_calendar_fact,
         store_listing_fact,
+        lambda: warehouse.store(tables.DIM_NEIGHBOURHOOD, neighbourhoods),
         lambda: warehouse.store(tables.DIM_DATE, gold.dim_date(calendar)),
         lambda: warehouse.store(tables.DIM_LISTING_CURRENT, gold.dim_listing_current(listings)),
         lambda: warehouse.store(tables.DIM_HOST_CURRENT, gold.dim_host_current(listings)),
