@@ -1,14 +1,14 @@
 """Language-model scores of texts, from context mixing over their bytes.
 
-Fitting reads the corpus once. Spark counts its distinct events, and deals them into shards of a
-fixed size. The shards' bit counts add up to the model's tables. Each shard then trains the mixer
-online, and the mixers are averaged. The fitted model does not change while it scores, so a score
-depends on its own text alone, and not on how rows are ordered or partitioned.
+Fitting reads the corpus once. Spark counts its distinct events, and from them what follows every
+context. The events are dealt into shards of a fixed size, each shard trains the mixer online, and
+the mixers are averaged. The fitted model does not change while it scores, so a score depends on its
+own text alone, and not on how rows are ordered or partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil, log10
@@ -19,61 +19,90 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.frames import map_texts, settle, text, with_fields
-from quarterhouse.llm.mixing import HISTORY, ORDERS, PARAMETERS, Mixer, count_bits, states_of
+from quarterhouse.llm.contexts import ContextCounts, unpack
+from quarterhouse.llm.frames import DOCUMENT_KEY, attach, document_key, map_texts, settle, text
+from quarterhouse.llm.mixing import HISTORY, ORDERS, PARAMETERS, Mixer
 from quarterhouse.llm.texts import Lists, Texts, bounds_of, chunks, ranges
+from quarterhouse.operators.joins import join_totals
 
 # This byte never occurs in UTF-8. It stands before a text as its history, and ends it.
 _BOUNDARY = b"\xff"
 _CHUNK_BYTES = 1 << 19
 _MEMO_BITS = 21
-_STRIPE = 1 << 16
+_BYTES_PER_COST = 12
+# Costs are multiples of this, so their sum is the same in any order.
+_COST_STEP = np.float32(2**-24)
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    states: np.ndarray
+    """The `counts` of all contexts, the events `seen` in training as looked up there, the mixer."""
+
+    counts: ContextCounts
+    seen: DataFrame
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 20, shard_events: int = 400_000) -> ByteModel:
+    def fit(cls, docs: DataFrame, shard_events: int = 400_000) -> ByteModel:
         """Learn from every byte of every text, with A-Z in lower case.
 
-        Whatever the corpus, the model takes 10 bytes times two to the power of `table_bits`, and
-        four times that while it learns. Without documents, it gives every byte eight bits.
+        Every context keeps its own counts, which stay on the cluster. A task holds about
+        `shard_events` distinct events. Without documents, the model gives every byte eight bits.
         """
         texts = docs.select(text().alias("text"))
         counted = texts.mapInArrow(_count_events, "event long, times long")
         events = settle(counted.groupBy("event").agg(F.sum("times").alias("times")))
-        distinct = events.count()
-        shard = F.pmod(F.xxhash64("event"), F.lit(max(ceil(distinct / shard_events), 1)))
-        shards = events.withColumns({"shard": shard, "draw": F.hash("event")})
-        slots = 1 << table_bits
-
-        def tables(own: np.ndarray, times: np.ndarray) -> Iterator[np.ndarray]:
-            return (count_bits(own, times, order, slots).ravel() for order in ORDERS)
-
-        counts = _sum_over_shards(shards, tables, len(ORDERS) * slots * 2).reshape(-1, slots, 2)
-
-        def share_of_mean(own: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-            mixer = Mixer.untrained()
-            mixer.learn(counts, own, times)
-            return [mixer.parameters.astype(np.float64) * len(own) / distinct]
-
-        mixer = Mixer(_sum_over_shards(shards, share_of_mean, PARAMETERS))
-        return cls(np.stack([states_of(table) for table in counts]), mixer)
+        counts = ContextCounts.of(events, shard_events)
+        seen = settle(counts.look_up(events))
+        return cls(counts, seen, _mean_mixer(seen, shard_events))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_bytes: int = 24 << 20) -> DataFrame:
         """Add `score`, the log10 probability of the text and its end, and `bits_per_byte`.
 
-        The end counts as a byte, so both are defined for an empty or null text.
+        The end counts as a byte, so both are defined for an empty or null text. The costs of as
+        many of the commonest events as fit in `broadcast_bytes` are added up where a text is read.
+        All other events are joined to their contexts' counts, which gives the same costs.
 
-        Every row is scored whole and on its own, with no shuffle, so repeated rows score alike and
-        no rows give no rows. Other columns pass through, unless a result takes their name.
+        Every row is scored whole and on its own, so repeated rows score alike and no rows give no
+        rows. Other columns pass through, unless a result takes their name.
         """
-        fields = "score double, bits_per_byte double"
-        scorer = _Scorer(self.states, self.mixer)
-        return with_fields(docs, map_texts(scorer, fields, text(), _CHUNK_BYTES))
+        frequent = self._costs(self._frequent(broadcast_bytes)).toArrow().sort_by("event")
+        scorer = _Scorer(frequent["event"].to_numpy(), frequent["bits"].to_numpy())
+        read = map_texts(scorer, "bits double, size long, rare array<long>", text(), _CHUNK_BYTES)
+        partly = settle(docs.select(*document_key(), F.inline(F.array(read))))
+
+        rare = partly.select(*DOCUMENT_KEY, F.explode("rare").alias("event"))
+        distinct = settle(rare.groupBy("event").agg(F.count("*").alias("times")))
+        rest = join_totals(rare, settle(self._costs(self.counts.look_up(distinct))), ["event"])
+        parts = partly.drop("rare").unionByName(rest.drop("event"), allowMissingColumns=True)
+        # Each of a document's repeated rows has brought one size.
+        bits = F.sum("bits") / F.count("size")
+        scores = parts.groupBy(*DOCUMENT_KEY).agg(
+            (-bits * log10(2)).alias("score"), (bits / F.max("size")).alias("bits_per_byte")
+        )
+        return attach(docs, settle(scores))
+
+    def _frequent(self, room: int) -> DataFrame:
+        """The commonest of the events seen, as far as their costs fit in `room` bytes."""
+        levels = self.seen.groupBy(F.length(F.bin("times")) - 1).count().collect()
+        least = 2**63 - 1
+        for level, events in sorted(levels, reverse=True):
+            room -= events * _BYTES_PER_COST
+            if room >= 0:
+                least = 1 << level
+        return self.seen.where(F.col("times") >= least)
+
+    def _costs(self, looked_up: DataFrame) -> DataFrame:
+        """The `bits` that each `event` takes to code."""
+        mixer = self.mixer
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bits = mixer.cost(unpack(batch["states"]), batch["event"].to_numpy())
+                bits = np.rint(bits / _COST_STEP) * _COST_STEP
+                yield pa.record_batch({"event": batch["event"], "bits": bits})
+
+        return looked_up.select("event", "states").mapInArrow(code, "event long, bits float")
 
 
 class _Memo:
@@ -91,24 +120,36 @@ class _Memo:
 
 @dataclass
 class _Scorer:
-    states: np.ndarray
-    mixer: Mixer
+    """Per text: the bits of its `frequent` events, the number of all, and a list of the others."""
+
+    frequent: np.ndarray
+    bits: np.ndarray
 
     @cached_property
     def _costs(self) -> _Memo:
         return _Memo(np.float32)
 
-    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         events, memo = _events(column), self._costs
         cells, is_known = memo.find(events.values)
         costs = memo.values.take(cells)
         fresh, uses = np.unique(events.values[~is_known], return_inverse=True)
-        fresh_costs = self.mixer.cost(self.states, fresh)
+        fresh_costs = self._find(fresh)
         costs[~is_known] = fresh_costs[uses]
         cells, _ = memo.find(fresh)
         memo.events[cells], memo.values[cells] = fresh, fresh_costs
+        rare = np.flatnonzero(np.isnan(costs))
+        costs[rare] = 0
         bits = Lists(costs.astype(np.float64), events.bounds).reduce(np.add)
-        return -bits * log10(2), bits / events.sizes
+        bounds = rare.searchsorted(events.bounds).astype(np.int32)
+        return bits, events.sizes, pa.ListArray.from_arrays(bounds, events.values[rare])
+
+    def _find(self, events: np.ndarray) -> np.ndarray:
+        """Each event's bits, or NaN if it is not frequent."""
+        if not len(self.frequent):
+            return np.full(len(events), np.nan)
+        at = self.frequent.searchsorted(events).clip(max=len(self.frequent) - 1)
+        return np.where(self.frequent[at] == events, self.bits[at], np.nan)
 
 
 def _events(column: pa.Array) -> Lists:
@@ -139,34 +180,28 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"event": memo.events[counted], "times": memo.values[counted]})
 
 
-def _sum_over_shards(
-    shards: DataFrame, compute: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]], size: int
-) -> np.ndarray:
-    """Add up the vector that `compute` makes, part by part, of each shard's shuffled events.
-
-    Vectors are summed in stripes on the cluster, so only their total comes back.
-    """
+def _mean_mixer(seen: DataFrame, shard_events: int) -> Mixer:
+    """Train a mixer on each shard's shuffled events. Only the mean comes back from the cluster."""
+    distinct = seen.count()
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def share_of_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(batches)
-        shard = shard.sort_by([("draw", "ascending"), ("event", "ascending")])
-        offset = 0
-        for part in compute(shard["event"].to_numpy(), shard["times"].to_numpy()):
-            for at in range(0, len(part), _STRIPE):
-                values = part[at : at + _STRIPE].tobytes()
-                yield pa.record_batch({"offset": [offset + at], "values": [values]})
-            offset += len(part)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = 0.0
-        for batch in batches:
-            summed += sum(np.frombuffer(each.as_py()) for each in batch["values"])
-        values = summed.astype(np.float32).tobytes()
-        yield pa.record_batch({"offset": batch["offset"][:1], "values": [values]})
-
-    schema = "offset long, values binary"
-    parts = shards.groupBy("shard").applyInArrow(stripes, schema)
-    result = np.zeros(size, np.float32)
-    for offset, values in parts.groupBy("offset").applyInArrow(add, schema).collect():
-        result[offset : offset + len(values) // 4] = np.frombuffer(values, np.float32)
-    return result
+        events, times, draws = (shard[name].to_numpy() for name in ("event", "times", "draw"))
+        order = np.lexsort((events, draws))
+        # States are most of a shard, so they move to their places without a copy of all between.
+        others = np.empty((len(ORDERS), 8, len(events)), np.int16)
+        places, parts = np.argsort(order), shard["others"].chunks
+        for part, first in zip(parts, bounds_of(list(map(len, parts)))):
+            others[..., places[first : first + len(part)]] = unpack(part)
+        mixer = Mixer.untrained()
+        mixer.learn(others, events[order], times[order])
+        shares = mixer.parameters.astype(np.float64) * len(events) / distinct
+        yield pa.record_batch({"parameter": np.arange(PARAMETERS), "share": shares})
+
+    shard = F.pmod(F.xxhash64("event"), F.lit(max(ceil(distinct / shard_events), 1)))
+    shards = seen.drop("states").withColumns({"shard": shard, "draw": F.hash("event")})
+    shares = shards.groupBy("shard").applyInArrow(share_of_mean, "parameter long, share double")
+    parameters = np.zeros(PARAMETERS, np.float32)
+    for parameter, mean in shares.groupBy("parameter").sum("share").collect():
+        parameters[parameter] = mean
+    return Mixer(parameters)

@@ -1,4 +1,4 @@
-"""Predicting a byte bit by bit, by logistic mixing of hashed contexts.
+"""Predicting a byte bit by bit, by logistic mixing of its contexts.
 
 After Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). An event
 is a byte together with the bytes before it, packed in one integer with the byte itself highest.
@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from quarterhouse.llm.texts import scramble
-
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
 
@@ -29,16 +27,6 @@ _STEPS_PER_LOGIT = 128
 _BATCH_EVENTS = 2048
 
 
-def count_bits(events: np.ndarray, times: np.ndarray, order: int, slots: int) -> np.ndarray:
-    """How many zeros and ones followed the contexts of one order, by (slot, bit value)."""
-    counts = np.zeros(2 * slots)
-    for batch in _batches(events):
-        bits, nodes = _bits(events[batch])
-        cells = 2 * _slots(events[batch], nodes, order, slots) + bits
-        np.add.at(counts, cells.ravel(), np.tile(times[batch].astype(np.float64), 8))
-    return counts.reshape(slots, 2)
-
-
 def states_of(counts: np.ndarray) -> np.ndarray:
     """Pairs of counts in two bytes: their log-odds, above four bits for how much they have seen."""
     zeros, ones = counts[..., 0], counts[..., 1]
@@ -74,18 +62,17 @@ class Mixer:
         return cls(parameters)
 
     def learn(
-        self, counts: np.ndarray, events: np.ndarray, times: np.ndarray, rate: float = 0.06
+        self, others: np.ndarray, events: np.ndarray, times: np.ndarray, rate: float = 0.06
     ) -> None:
         """One online pass by AdaGrad: predict a batch, then correct the parameters in place.
 
-        `counts` are by (order, slot, bit value). The events are among those counted, so each is
-        predicted without its own occurrence.
+        The events are among those counted, so each is predicted from `others`: the states without
+        its own occurrence, by (order, bit, event).
         """
-        steps, one_of = np.full(PARAMETERS, 10.0), np.eye(2, dtype=np.float32)
+        steps = np.full(PARAMETERS, 10.0)
         for batch in _batches(events):
             bits, nodes = _bits(events[batch])
-            others = _look_up(counts, events[batch], nodes) - one_of.take(bits, axis=0)
-            made = self._predict(states_of(others), nodes)
+            made = self._predict(others[..., batch].copy(), nodes)
             mixing, refining = (_squash(np.stack([made.mixed, made.refined])) - bits) * times[batch]
             slope = sum(
                 np.bincount(cells.ravel(), values.ravel(), PARAMETERS)
@@ -99,11 +86,11 @@ class Mixer:
             self.parameters[:] -= rate * slope / np.sqrt(steps)
 
     def cost(self, states: np.ndarray, events: np.ndarray) -> np.ndarray:
-        """The bits that each event's byte takes to code, given `states` by (order, slot)."""
+        """The bits that each event's byte takes to code, given `states` by (order, bit, event)."""
         costs = np.empty(len(events), np.float32)
         for batch in _batches(events):
             bits, nodes = _bits(events[batch])
-            refined = self._predict(_look_up(states, events[batch], nodes), nodes).refined
+            refined = self._predict(states[..., batch].copy(), nodes).refined
             against = refined * (1 - 2 * bits).astype(np.float32)
             costs[batch] = np.log2(1 + np.exp(against)).sum(axis=0, dtype=np.float64)
         return costs
@@ -126,22 +113,11 @@ def _batches(events: np.ndarray) -> Iterator[slice]:
     return (slice(first, first + _BATCH_EVENTS) for first in range(0, len(events), _BATCH_EVENTS))
 
 
-def _look_up(tables: np.ndarray, events: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    slots = (_slots(events, nodes, order, tables.shape[1]) for order in ORDERS)
-    return np.stack([table.take(own, axis=0) for table, own in zip(tables, slots)])
-
-
 def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's bits from the highest, and for each its node: a one and then the earlier bits."""
     marked = (events >> 8 * HISTORY).astype(np.int32) | 256
     return (marked >> (7 - _BITS)) & 1, marked >> (8 - _BITS)
 
 
-def _slots(events: np.ndarray, nodes: np.ndarray, order: int, slots: int) -> np.ndarray:
-    """The nodes of one context lie side by side, so a byte's first bits share a cache line."""
-    context = (events >> 8 * (HISTORY - order)) & ((1 << 8 * order) - 1)
-    return (scramble(context).view(np.int64) + nodes) & (slots - 1)
-
-
 def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))

@@ -47,7 +47,7 @@ OPERATORS = {
     "repeats": (remove_repeats, {"n_bytes": 0, "removed": [], "kept": b""}),
     "personal data": (personal_data.find_personal_data, {"rule_spans": [], "spans": []}),
     "near duplicates": (group_similar, {"n_shingles": 0}),
-    "byte model": (lambda docs: ByteModel.fit(docs, table_bits=12).score(docs), {}),
+    "byte model": (lambda docs: ByteModel.fit(docs).score(docs), {}),
     "unigrams": (lambda docs: UnigramModel.fit(docs).score(docs), {"n_tokens": 1, "n_known": 1}),
     "secrets": (credentials.find_secrets, {"secrets": []}),
     "contamination": (

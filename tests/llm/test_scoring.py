@@ -2,13 +2,17 @@
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from quarterhouse.llm.byte_model import ByteModel
-from quarterhouse.llm.mixing import HISTORY, ORDERS, Mixer, count_bits, states_of
+from quarterhouse.llm.contexts import unpack
+from quarterhouse.llm.mixing import HISTORY, ORDERS, Mixer, states_of
 from quarterhouse.llm.unigram import UnigramModel
+from quarterhouse.sources.local import local_rows
 from tests.llm import plain
 from tests.llm.made_up import prose
 
@@ -17,7 +21,7 @@ TRAINING = [prose(seed, 300) for seed in range(60)]
 
 @pytest.fixture(scope="module")
 def model(corpus) -> ByteModel:
-    return ByteModel.fit(corpus(TRAINING), table_bits=18, shard_events=4_000)
+    return ByteModel.fit(corpus(TRAINING), shard_events=4_000)
 
 
 def bits_per_byte(model: ByteModel, docs) -> list[float]:
@@ -29,18 +33,57 @@ def events_of(text: str | None) -> np.ndarray:
     return np.array([int.from_bytes(it, "little") for it in plain.windows(content, HISTORY + 1)])
 
 
+def states_in(model: ByteModel, events: np.ndarray) -> np.ndarray:
+    distinct, uses = np.unique(events, return_inverse=True)
+    rows = [(event, 1) for event in distinct.tolist()]
+    asked = local_rows(model.seen.sparkSession, rows, "event long, times long")
+    return unpack(model.counts.look_up(asked).toArrow().sort_by("event")["states"])[..., uses]
+
+
 def test_every_bit_of_the_corpus_is_counted_in_every_context(model):
-    events = np.concatenate([events_of(text) for text in TRAINING])
-    for order, states in zip(ORDERS, model.states, strict=True):
-        counts = count_bits(events, np.ones(len(events)), order, len(states))
-        assert counts.sum() == 8 * len(events)
-        assert (states == states_of(counts.astype(np.float32))).all()
+    def steps(event: int, order: int) -> list[tuple]:
+        *history, byte = event.to_bytes(HISTORY + 1, "little")
+        digits = f"{byte:08b}"
+        return [((bytes(history[-order:]), digits[:at]), digits[at]) for at in range(8)]
+
+    events = np.concatenate([events_of(text) for text in TRAINING]).tolist()
+    seen = model.seen.toArrow()
+    assert dict(zip(seen["event"].to_pylist(), seen["times"].to_pylist())) == Counter(events)
+    stored = unpack(seen["states"]), unpack(seen["others"])
+    for order, states, others in zip(ORDERS, *stored, strict=True):
+        counted = Counter(step for event in events for step in steps(event, order))
+        assert counted.total() == 8 * len(events)
+        asked = [step for event in seen["event"].to_pylist() for step in steps(event, order)]
+        counts = np.float32([[counted[context, bit] for bit in "01"] for context, _ in asked])
+        own = np.float32([[digit == bit for bit in "01"] for _, digit in asked])
+        assert (states.T.ravel() == states_of(counts)).all()
+        assert (others.T.ravel() == states_of(counts - own)).all()
+
+
+def test_unseen_contexts_look_unseen_however_many_others_were_counted(corpus):
+    # Random letters, made up for the test: they have over a million contexts of the longest order.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    model = ByteModel.fit(corpus([noise]))
+    # No context with a digit was seen, so the order of the digits after the first cannot matter.
+    texts = ["0" + "".join(random.Random(seed).sample("123456789", 9)) for seed in range(5)]
+    assert len(set(bits_per_byte(model, corpus(texts)))) == 1
+
+
+def test_scores_do_not_depend_on_which_events_are_broadcast(model, corpus):
+    docs = corpus([*TRAINING[:3], prose("new", 300), prose(1, 30, "south"), "", None])
+    none, some, every = (
+        model.score(docs.union(docs), room).orderBy("doc_id").collect()
+        for room in (0, 20_000, 1 << 20)
+    )
+    assert none == some == every
+    assert [row.bits_per_byte for row in every[::2]] == bits_per_byte(model, docs)
 
 
 @pytest.mark.parametrize("history", [b" the ", b"\xff" * 5, b"q#7zz"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, history):
     events = int.from_bytes(history, "little") | np.arange(256) << 8 * HISTORY
-    assert np.exp2(-model.mixer.cost(model.states, events)).sum() == pytest.approx(1, abs=1e-4)
+    bits = model.mixer.cost(states_in(model, events), events)
+    assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_familiar_prose_costs_least_and_learning_to_mix_pays(model, corpus):
@@ -49,19 +92,20 @@ def test_familiar_prose_costs_least_and_learning_to_mix_pays(model, corpus):
     docs = corpus([unseen, unseen.upper(), shuffled, prose("new", 300, "south")])
     familiar, shouted, *strange = bits_per_byte(model, docs)
     assert familiar == shouted < 2 and min(strange) > 5
-    assert familiar < bits_per_byte(ByteModel(model.states, Mixer.untrained()), docs)[0]
+    assert familiar < bits_per_byte(replace(model, mixer=Mixer.untrained()), docs)[0]
 
 
 def test_a_score_covers_the_whole_text_and_nothing_else(model, corpus):
     texts = [None, "é", prose(1, 50), prose(2, 90_000), prose(3, 2_000), prose(4, 500, "south")]
     for row in model.score(corpus(texts).coalesce(1)).collect():
-        bits = model.mixer.cost(model.states, events_of(row.text)).astype(float)
+        events = events_of(row.text)
+        bits = model.mixer.cost(states_in(model, events), events).astype(float)
         assert row.score == pytest.approx(-bits.sum() * math.log10(2))
         assert row.bits_per_byte == pytest.approx(bits.mean())
 
 
 def test_a_model_without_documents_gives_every_byte_eight_bits(corpus):
-    model = ByteModel.fit(corpus([]), table_bits=10)
+    model = ByteModel.fit(corpus([]))
     assert bits_per_byte(model, corpus(["text", None])) == pytest.approx([8, 8])
 
 
