@@ -13,11 +13,13 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import zstandard
@@ -40,18 +42,24 @@ _UNICODE = re.compile(
 )
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
 _LINE_BREAK = re.compile(r"\r?\n")
+# A control character, or a byte that is not UTF-8 unless it may be from a last character cut short.
+_BINARY = re.compile(r"[\x00-\x08\x0e-\x1f]|[\udc80-\udcff].{3}", re.DOTALL)
 _URL_SAFE = str.maketrans("-_", "+/", "=")
 _FEED_BYTES = 256
 
 
 class Layer(NamedTuple):
-    """What `encoding` made of a `region` of the `parent`; `locate` maps a span into that region."""
+    """What `encoding` made of a `region` of the `parent`; `locate` maps a span into that region.
+
+    A layer `is_cut` if decoding it was given up for lack of budget.
+    """
 
     text: str
     encoding: str = ""
     region: Span = (0, 0)
     locate: Callable[[int, int], Span] | None = None
     parent: Layer | None = None
+    is_cut: bool = False
 
     def in_source(self, start: int, end: int) -> Span:
         """The span of the original text that a span of this layer was decoded from."""
@@ -92,7 +100,7 @@ def unwrap(source: str, budget: int) -> Iterator[tuple[Layer, bool]]:
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(inner.text) <= budget:
+            if len(inner.text) <= budget and not inner.is_cut:
                 budget -= len(inner.text)
                 worklist.append(inner)
             else:
@@ -182,21 +190,50 @@ def _base64_span(decoded: str, size: int, start: int, end: int) -> Span:
 
 
 def _inflate(text: str, budget: int) -> Iterator[Layer]:
-    """Decompress what begins with a known signature, as far as it is intact and within budget."""
-    head = _bytes(text[:8])
-    for signatures, opener in _compressions():
-        if head.startswith(signatures):
-            packed, stream, content = _bytes(text), opener(), bytearray()
-            with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-                for at in range(0, len(packed), _FEED_BYTES):
-                    pending = packed[at : at + _FEED_BYTES]
-                    while pending and len(content) <= budget:
-                        content += stream.decompress(pending, budget + 1 - len(content))
-                        pending = stream.unused_data
-                        stream = opener() if stream.eof else stream
-            whole = (0, len(text))
-            decoded = _text(content) if len(content) <= budget else content.decode("latin-1")
-            yield Layer(decoded, "compressed", whole, lambda start, end, whole=whole: whole)
+    """Decompress from every known signature, as far as its stream is intact and within budget.
+
+    A broken stream may hide the start of another, so its bytes are searched too. They count against
+    the budget, and once that is spent on them, the rest of the text is given up as one cut layer.
+    """
+    packed, bounds, at = _bytes(text), None, 0
+    while hit := _SIGNATURE.search(packed, at):
+        start = hit.start()
+        content, read, is_whole = _decompress(packed, start, budget)
+        end, at = (read, read) if is_whole else (len(packed), start + 1)
+        is_bomb = len(content) > budget
+        wasted = 0 if is_whole else read - start
+        budget = budget // 2 if is_bomb else budget - max(len(content), wasted)
+        if is_spent := budget < 0:
+            content, at = packed[start:], len(packed)
+        is_cut = is_bomb or is_spent
+        # Some signatures also occur in prose, as in "x^2", and what follows may inflate to noise.
+        if not content or not (is_whole or is_cut or _BINARY.search(_text(packed[start:read]))):
+            continue
+        bounds = bounds or array("q", accumulate(map(len, map(_bytes, text)), initial=0))
+        region = bisect_left(bounds, start), bisect_left(bounds, end)
+        locate = partial(_whole_span, region[1] - region[0])
+        decoded = content.decode("latin-1") if is_cut else _text(content)
+        yield Layer(decoded, "compressed", region, locate, is_cut=is_cut)
+
+
+def _decompress(packed: bytes, at: int, budget: int) -> tuple[bytearray, int, bool]:
+    """The content of the adjacent streams from `at`, how far they were read, and if they ended."""
+    content = bytearray()
+    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+        while signature := _SIGNATURE.match(packed, at):
+            stream = _OPENERS[signature[0]]()
+            while not stream.eof:
+                if at == len(packed) or len(content) > budget:
+                    return content, at, False
+                fed = packed[at : at + _FEED_BYTES]
+                content += stream.decompress(fed, budget + 1 - len(content))
+                at += len(fed) - len(stream.unused_data)
+        return content, at, True
+    return content, at, False
+
+
+def _whole_span(size: int, _start: int, _end: int) -> Span:
+    return 0, size
 
 
 class _Zstd:
@@ -212,17 +249,17 @@ class _Zstd:
         return content
 
 
-def _compressions() -> tuple[tuple[tuple[bytes, ...], Callable], ...]:
-    """The signatures of gzip and zlib, bzip2, xz and Zstandard, each with its decompressor."""
-    return (
-        (
-            (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
-            partial(zlib.decompressobj, zlib.MAX_WBITS | 32),
-        ),
-        ((b"BZh",), bz2.BZ2Decompressor),
-        ((b"\xfd7zXZ",), partial(lzma.LZMADecompressor, memlimit=1 << 27)),
-        ((b"\x28\xb5\x2f\xfd",), _Zstd),
-    )
+# The signatures of gzip and zlib, bzip2, xz and Zstandard, each with its decompressor.
+_OPENERS = {
+    **dict.fromkeys(
+        (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
+        partial(zlib.decompressobj, zlib.MAX_WBITS | 32),
+    ),
+    b"BZh": bz2.BZ2Decompressor,
+    b"\xfd7zXZ": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+    b"\x28\xb5\x2f\xfd": _Zstd,
+}
+_SIGNATURE = re.compile(b"|".join(map(re.escape, _OPENERS)))
 
 
 def _text(content: bytes | bytearray) -> str:

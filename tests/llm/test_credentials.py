@@ -68,6 +68,32 @@ def test_a_secret_is_found_in_a_folded_archive(codec):
     assert secret.encodings == ["folded", "base64", "compressed"]
 
 
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard])
+@pytest.mark.parametrize("before", ["https://example.com/d/", "backup_", "w6nDqcOp-", "old-copy"])
+def test_an_archive_is_found_in_a_path_or_after_a_name(codec, before):
+    hidden = b64(codec.compress(f"{'password ' * 20}{SECRET}{' y' * 50}".encode()))
+    text = f"é {before}{hidden} after"
+    [secret] = [each for each in scan(text, BUDGET) if "compressed" in each.encodings]
+    assert (secret.kind, text[secret.start : secret.end]) == ("assign", hidden)
+
+
+def test_every_archive_of_a_layer_is_opened():
+    split = gzip.compress(SECRET[:6].encode()) + gzip.compress(SECRET[6:].encode())
+    parts = ["é".encode() * 9, b"\x1f\x8b", split, b"between", zlib.compress(SECRET.encode())]
+    escaped = ["".join(f"\\x{byte:02x}" for byte in part) for part in parts]
+    text = "".join(escaped)
+    assert [text[each.start : each.end] for each in scan(text, BUDGET)] == escaped[2::2]
+
+
+def test_signatures_in_prose_are_not_archives():
+    formulas = (f"x^{word} + BZh" for word in prose(1, 2_000).split())
+    assert all(len(list(decoding.unwrap(text, BUDGET))) == 1 for text in formulas)
+
+
+def test_a_flood_of_endless_archives_is_reported_but_not_opened():
+    assert OPAQUE in {each.kind for each in scan(b64(b"\x1f\x8b\x08\x08" * 20_000), BUDGET)}
+
+
 def test_only_the_encoded_stretch_with_the_secret_is_reported():
     text = b64(f"{'x ' * 150}{SECRET}{' y' * 150}")
     [secret] = scan(text, BUDGET)
