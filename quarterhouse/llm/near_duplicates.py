@@ -7,6 +7,8 @@
    returns only enough links to connect its groups.
 4. A bucket that still spans several tiles and several groups is finished by letting its tiles meet
    in pairs. So no link is lost, and no step lists the pairs of a group or holds one in a task.
+5. To count or list all links, each group is cut into tiles anew, and those that share a bucket meet
+   in pairs. Two nodes are compared in one meeting only.
 """
 
 from __future__ import annotations
@@ -14,14 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from quarterhouse.llm.frames import attach, map_texts, settle, text, with_fields
-from quarterhouse.llm.parity import Similarity
+from quarterhouse.llm.parity import Links, Similarity
 from quarterhouse.llm.texts import chunks
 from quarterhouse.operators.components import connected_components
 from quarterhouse.operators.joins import join_totals
@@ -33,22 +34,29 @@ _NODE_WEIGHT = 200
 def group_similar(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = 1_000_000
 ) -> DataFrame:
-    """Add `n_shingles` and `component_id`, the least `doc_id` that links lead to.
+    """Add `n_shingles`, `n_links` and `component_id`, the least `doc_id` that links lead to.
 
     A text's set holds its distinct runs of `width` words, with A-Z in lower case; a shorter text
     has all its words as one shingle. Two documents are linked if the Jaccard index of their sets
     is `threshold` or more. A text without words is linked with nothing. A null id links like any
     other but never names a component, and texts that share an id are separate documents.
+    `n_links` is the number of other rows that a row is linked with, identical ones included.
     Shingles are compared by 64-bit hashes. A task verifies about `tile_weight` shingles at a time.
 
     A null text has no words, and a long one counts whole. Repeated rows are all returned, and no
     rows give no rows. Other columns pass through, unless a result takes their name.
     """
     nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
-    named = _with_least_id(nodes, similarity, tile_weight)
-    named = named.select("digest", "n_shingles", F.col("least.doc_id").alias("component_id"))
+    postings = _postings(nodes, similarity)
+    components = _components(nodes, postings, similarity, tile_weight)
+    counts = settle(_count_links(_pairings(nodes, postings, components, tile_weight), similarity))
+    named = _with_least_id(nodes, components).join(counts, "node", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+    least_id = F.col("least.doc_id").alias("component_id")
+    named = named.select("digest", "n_shingles", least_id, n_links)
     alone = {
         "n_shingles": F.coalesce("n_shingles", F.lit(0)),
+        "n_links": F.coalesce("n_links", F.lit(0)),
         "component_id": F.coalesce("component_id", "doc_id"),
     }
     return attach(docs, named, [_digest()]).withColumns(alone)
@@ -62,7 +70,8 @@ def drop_similar(
     Null ids rank last, and of repeated rows one stays. Rows without words all stay.
     """
     nodes = _nodes(docs, similarity := _similarity(width, threshold))
-    named = _with_least_id(nodes, similarity, tile_weight)
+    components = _components(nodes, _postings(nodes, similarity), similarity, tile_weight)
+    named = _with_least_id(nodes, components)
     losers = settle(named.where(F.col("digest") != F.col("least.digest")).select("node"))
     kept = nodes.join(losers, "node", "left_anti").select("row.*")
     return kept.unionByName(docs.where(~_has_words()))
@@ -73,11 +82,13 @@ def similar_pairs(
 ) -> DataFrame:
     """Why `group_similar` joins texts: pairs of `doc_id` and `other_id` with their `jaccard` index.
 
-    Identical texts are named by their least id. The pairs connect every component, but those that
-    others already imply may be left out, so a group of n texts has about n of them.
+    Identical texts are named by their least id. Every pair of different, similar texts is listed
+    once, so a group of n texts can have n(n - 1)/2 of them.
     """
     nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
-    _, links = _components(nodes, similarity, tile_weight)
+    postings = _postings(nodes, similarity)
+    components = _components(nodes, postings, similarity, tile_weight)
+    links = _list_links(_pairings(nodes, postings, components, tile_weight), similarity)
     ids = nodes.select("node", "row.doc_id")
     for end, name in {"one": "doc_id", "other": "other_id"}.items():
         links = links.join(ids.toDF(end, name), end)
@@ -99,10 +110,10 @@ def _digest() -> Column:
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text with words: its `digest`, its first `row`, `n_shingles` and a number."""
+    """Each distinct text with words: `digest`, first `row`, `copies`, `n_shingles` and a number."""
     others = F.to_json(F.struct("*").dropFields("text"))
     first = F.min_by(F.struct("*"), F.struct(F.isnull("doc_id"), "doc_id", others)).alias("row")
-    distinct = docs.where(_has_words()).groupBy(_digest()).agg(first)
+    distinct = docs.where(_has_words()).groupBy(_digest()).agg(first, F.count("*").alias("copies"))
     sizes = map_texts(lambda texts: [similarity.sets(texts).sizes], "n_shingles long", _node_text())
     return settle(with_fields(distinct, sizes).withColumn("node", F.monotonically_increasing_id()))
 
@@ -111,23 +122,24 @@ def _node_text() -> Column:
     return F.make_valid_utf8(F.col("row.text").cast("string")).alias("text")
 
 
-def _with_least_id(nodes: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+def _with_least_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add `least`: the `doc_id` and `digest` of the first document of the node's component."""
-    components, _ = _components(nodes, similarity, tile_weight)
     grouped = _label(nodes, components)
     rank = F.struct(F.isnull("row.doc_id"), F.col("row.doc_id"), "digest").alias("rank")
-    grouped = settle(grouped.select("node", "digest", "n_shingles", "component", rank))
+    grouped = settle(grouped.select("node", "digest", "n_shingles", "copies", "component", rank))
     firsts = grouped.groupBy("component").agg(F.min("rank").alias("least"))
     return join_totals(grouped, firsts, ["component"])
 
 
+def _weight() -> Column:
+    return (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
+
+
 def _components(
-    nodes: DataFrame, similarity: Similarity, tile_weight: int
-) -> tuple[DataFrame, DataFrame]:
-    """The `component` of each linked `node`, and the verified links behind them."""
-    postings = _postings(nodes, similarity)
-    weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
-    members = settle(nodes.select("node", weight, _node_text()).join(_homes(postings), "node"))
+    nodes: DataFrame, postings: DataFrame, similarity: Similarity, tile_weight: int
+) -> DataFrame:
+    """The `component` of each linked `node`."""
+    members = settle(nodes.select("node", _weight(), _node_text()).join(_homes(postings), "node"))
 
     # A home that needs several tiles is dealt twice, which joins up what each tile finds.
     tiled = _slice(members, ["home"], tile_weight)
@@ -139,10 +151,9 @@ def _components(
     labelled = _label(tiled.drop("component", "slices"), components)
     meetings = _meetings(postings, settle(labelled.drop("text")), tile_weight)
     if meetings.isEmpty():
-        return components, links
+        return components
     more_links = settle(_verify(labelled.join(meetings, "node"), similarity))
-    merges = components.unionByName(more_links.select("node", "component"))
-    return connected_components(merges, "node", "component"), links.unionByName(more_links)
+    return connected_components(components.unionByName(more_links), "node", "component")
 
 
 def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,25 +234,74 @@ def _meetings(postings: DataFrame, labelled: DataFrame, tile_weight: int) -> Dat
 
 
 def _verify(attendees: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between `one` and an `other` similar text, enough to merge a `meeting`'s components.
-
-    Each link also moves the `node` that has named a component so far to its new `component`.
-    """
-    schema = StructType.fromDDL("one long, other long, jaccard double, node long, component long")
-    arrow_schema = to_arrow_schema(schema)
+    """Merge a `meeting`'s components: each `node` that has named one, and its new `component`."""
 
     def link(meeting: pa.Table) -> pa.Table:
-        nodes, before = meeting["node"].to_numpy(), meeting["component"].to_numpy()
-        after, links = similarity.merge(similarity.sets(meeting["text"]), before)
-        if not links:
-            return arrow_schema.empty_table()
-        ones, others, indexes, moved = map(list, zip(*links))
-        goal = dict(zip(before, after))
-        columns = [nodes[ones], nodes[others], indexes, moved, [goal[each] for each in moved]]
-        return pa.table(columns, schema=arrow_schema)
-
-    meetings = attendees.select("meeting", "node", "component", "text").groupBy("meeting")
-    return meetings.applyInArrow(link, schema)
+        before = meeting["component"].to_numpy()
+        after = similarity.merge(similarity.sets(meeting["text"]), before)
+        _, firsts = np.unique(before, return_index=True)
+        moved = firsts[before[firsts] != after[firsts]]
+        return pa.table({"node": before[moved], "component": after[moved]})
+
+    meetings = attendees.select("meeting", "component", "text").groupBy("meeting")
+    return meetings.applyInArrow(link, "node long, component long")
+
+
+def _pairings(
+    nodes: DataFrame, postings: DataFrame, components: DataFrame, tile_weight: int
+) -> GroupedData:
+    """Linked nodes by pairs of a `low` and a `high` tile of their component; a tile meets itself.
+
+    A node meets another tile only if they share a bucket, so a long chain costs few comparisons.
+    """
+    named = components.select(F.col("component").alias("node"), "component")
+    linked = nodes.join(components.unionByName(named).distinct(), "node")
+    members = settle(linked.select("node", "component", "copies", _weight(), _node_text()))
+    tiled = _slice(members.select("node", "component", "weight"), ["component"], tile_weight)
+    tiled = settle(tiled.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("slices"))))
+
+    visits = tiled.select("node", "tile", F.col("tile").alias("other_tile"))
+    if not (cut := tiled.where(F.col("slices") > 1)).isEmpty():
+        posted = settle(postings.join(cut, "node").select("node", "bucket", "component", "tile"))
+        tiles = posted.groupBy("bucket", "component").agg(F.collect_set("tile").alias("tiles"))
+        met = join_totals(posted, tiles, ["bucket", "component"])
+        met = met.select("node", "tile", F.sort_array("tiles").alias("tiles")).distinct()
+        visits = visits.union(met.select("node", "tile", F.explode("tiles"))).distinct()
+    ends = {"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")}
+    return members.join(visits, "node").withColumns(ends).groupBy("component", *ends)
+
+
+def _links_in(pairing: pa.Table, similarity: Similarity) -> Iterator[Links]:
+    low, high = (pairing[end][0].as_py() for end in ("low", "high"))
+    sides = None if low == high else pairing["tile"].to_numpy() == low
+    return similarity.links(similarity.sets(pairing["text"]), sides)
+
+
+def _count_links(pairings: GroupedData, similarity: Similarity) -> DataFrame:
+    """How many rows with another text each `node` is `linked` with. No pair leaves its task."""
+
+    def count(pairing: pa.Table) -> pa.Table:
+        copies, linked = pairing["copies"].to_numpy(), np.zeros(len(pairing), np.int64)
+        for one, others, _ in _links_in(pairing, similarity):
+            linked[one] += copies[others].sum()
+            linked[others] += copies[one]
+        return pa.table({"node": pairing["node"], "linked": linked})
+
+    counts = pairings.applyInArrow(count, "node long, linked long")
+    return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
+def _list_links(pairings: GroupedData, similarity: Similarity) -> DataFrame:
+    """Each link between `one` node and an `other`, with its `jaccard` index."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairing = pa.Table.from_batches(batches)
+        nodes = pairing["node"].to_numpy()
+        for one, others, jaccard in _links_in(pairing, similarity):
+            ones = np.full(len(others), nodes[one])
+            yield pa.record_batch({"one": ones, "other": nodes[others], "jaccard": jaccard})
+
+    return pairings.applyInArrow(pairs, "one long, other long, jaccard double")
 
 
 def _label(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ that set its bits. For comparing two documents, the same sketch is folded to a f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -32,13 +33,12 @@ class Blocks(NamedTuple):
     spare: np.ndarray
 
 
-class Link(NamedTuple):
-    """Two similar sets by their positions, and the `label` that their link has made obsolete."""
+class Links(NamedTuple):
+    """`one` set and `others` that are similar to it, by their positions."""
 
     one: int
-    other: int
-    jaccard: float
-    label: int
+    others: np.ndarray
+    jaccard: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,13 @@ class Similarity:
         rows = np.repeat(np.arange(len(sizes)), counts)
         return Blocks(rows, keys.view(np.int64), (counts - differing - 1)[rows])
 
-    def merge(self, sets: Lists, labels: np.ndarray) -> tuple[np.ndarray, list[Link]]:
-        """The least label that each set reaches by similar sets or equal labels, and the links.
+    def merge(self, sets: Lists, labels: np.ndarray) -> np.ndarray:
+        """The least label that each set reaches by similar sets or equal labels.
 
         Sets that already have the same label are not compared, so a group of copies costs one
         comparison each. Others are intersected only if their sketches are close enough.
         """
-        labels, sizes, links = labels.copy(), sets.sizes, []
+        labels, sizes = labels.copy(), sets.sizes
         words = _FOLDED_BITS_PER_SHINGLE * len(sets.values) // (64 * len(sizes)) + 1
         word, bit = np.divmod(sets.values % np.uint64(64 * words), np.uint64(64))
         sketches = np.zeros((len(sizes), words), np.uint64)
@@ -97,11 +97,32 @@ class Similarity:
             near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
             for other, limit in zip(others[near], allowed[near]):
                 low, high = sorted((labels[one], labels[other]))
-                if low != high and (apart := _difference(sets.of(one), sets.of(other))) <= limit:
+                if low != high and _difference(sets.of(one), sets.of(other)) <= limit:
                     labels[labels == high] = low
-                    joint = sizes[one] + sizes[other]
-                    links.append(Link(one, other, (joint - apart) / (joint + apart), high))
-        return labels, links
+        return labels
+
+    def links(self, sets: Lists, sides: np.ndarray | None = None) -> Iterator[Links]:
+        """Every pair of similar sets once; with `sides`, those of a true and a false one.
+
+        Each set is reduced to where it departs from the majority. That keeps every difference
+        between two sets, and leaves little of near copies to intersect.
+        """
+        sizes, everyone = sets.sizes, np.arange(len(sets.sizes))
+        _, shingles, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+        majority = everyone[:, None] << 32 | np.flatnonzero(2 * counts > len(sizes))
+        cells = np.setxor1d(sets.rows << 32 | shingles, majority.ravel(), assume_unique=True)
+        rows, shingles = np.divmod(cells, 1 << 32)
+        lengths, counts = np.bincount(rows, minlength=len(sizes)), np.bincount(shingles)
+        departures = Lists(shingles, bounds_of(lengths))
+        holders = Lists(rows[np.argsort(shingles)], bounds_of(counts))
+        for one in everyone[:-1] if sides is None else everyone[sides]:
+            own = departures.of(one)
+            met = holders.values[ranges(holders.bounds[own], counts[own])]
+            apart = lengths[one] + lengths - 2 * np.bincount(met, minlength=len(sizes))
+            joint, is_partner = sizes[one] + sizes, everyone > one if sides is None else ~sides
+            others = np.flatnonzero(is_partner & (apart <= self._max_difference(joint)))
+            joint, apart = joint[others], apart[others]
+            yield Links(one, others, (joint - apart) / (joint + apart))
 
     def _max_difference(self, joint_size: np.ndarray) -> np.ndarray:
         """The largest symmetric difference of two similar sets whose sizes add up to this."""

@@ -87,9 +87,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component under a Jaccard index of 0.85 on four-word shingles."""
+    """Each document's component and links under a Jaccard index of 0.85 on four-word shingles."""
     grouped = group_similar(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return grouped.select("doc_id", "n_shingles", "component_id")
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

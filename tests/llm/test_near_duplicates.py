@@ -32,6 +32,11 @@ def assert_as_plain(corpus, texts, width, threshold, **options) -> int:
     expected = plain.components(dict(enumerate(texts)), width, threshold)
     assert {row.doc_id: row.component_id for row in rows} == expected
     assert all(row.n_shingles == len(plain.shingle_set(row.text, width)) for row in rows)
+    sets, share = [plain.shingle_set(text, width) for text in texts], Fraction(str(threshold))
+    for row in rows:
+        own = sets[row.doc_id]
+        similar = sum(len(own & other) >= share * len(own | other) for other in sets)
+        assert row.n_links == (similar - 1 if own else 0)
     return len(set(expected.values()))
 
 
@@ -53,6 +58,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked(corpus):
     assert ({pair.doc_id, pair.other_id}, pair.jaccard) == ({0, 1}, 0.85)
 
 
+def test_links_that_others_imply_are_listed_too(corpus):
+    texts = [f"{prose(1, 200)} {ending}" for ending in ("one", "two", "three")]
+    pairs = similar_pairs(corpus(texts)).collect()
+    assert sorted(sorted(pair[:2]) for pair in pairs) == [[0, 1], [0, 2], [1, 2]]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_similar_sets_share_more_blocks_than_either_may_leave_out(percent):
     similarity = Similarity(1, Fraction(percent, 100))
