@@ -5,6 +5,7 @@ no Jaccard similarity, so MinHash alone would miss them. Items are therefore par
 and each partition sees documents as overlapping windows twice that size. Containment in such a
 window implies a known least similarity, which gives the number of hashes that the partition needs.
 An item that shares a minimum with any window is then checked exactly against the whole document.
+Items too short for a shingle have a partition of their own, where they are matched whole.
 
 The benchmark is indexed in blocks of bounded size, and each block travels to the documents.
 """
@@ -42,6 +43,12 @@ from quarterhouse.llm.texts import (
 from quarterhouse.operators.unions import union_strict
 
 _FILTER_BITS = 22
+_BASE = 0x9E3779B97F4A7C15
+# A character of a script that is written without spaces, or else full-width punctuation.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+    r"|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
 
 
 @ignoring_extras
@@ -58,8 +65,10 @@ def find_items(
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, and
     containment is the share of an item's distinct `width`-word shingles that the document has. It
     must reach `threshold`. Such a passage is missed with a probability of about `miss_rate`, and a
-    whole item less often. Texts and items with fewer than `width` words match nothing, and an item
-    that is listed twice counts once. Documents are read once per `block_bytes` of benchmark.
+    whole item less often. An item of fewer than `width` words is found, with a containment of one,
+    wherever all its words stand in a row; in a script without spaces, also inside a longer run. An
+    item without words matches nothing, and one that is listed twice counts once. Documents are read
+    once per `block_bytes` of benchmark.
 
     A null text or item has no words, and a long one is searched whole. Repeated rows agree, no rows
     give no rows, and no items give empty lists. Other columns pass through, unless named `items`.
@@ -100,6 +109,8 @@ class ContainmentIndex:
         shingles = self._shingles(items["text"])
         self._sets = shingles.as_sets()
         indexed = np.flatnonzero(shingles.sizes)
+        self._short = np.flatnonzero(shingles.sizes == 0)
+        self._phrases = _PhraseIndex(items["text"].take(self._short))
         # Partition p holds the items of up to 2**p shingles.
         partitions = np.ceil(np.log2(shingles.sizes[indexed])).astype(np.int64)
         sizes = self._sets.sizes[indexed]
@@ -131,7 +142,11 @@ class ContainmentIndex:
             wanted = self._sets.values[ranges(self._sets.bounds[items[first:last]], sizes)]
             present = own.take(own.searchsorted(wanted), mode="clip") == wanted
             shares[first:last] = np.add.reduceat(present, bounds_of(sizes)[:-1]) / sizes
-        found = shares >= self._threshold
+        holders, phrases = self._phrases.search(column)
+        rows, items = np.append(rows, holders), np.append(items, self._short[phrases])
+        shares = np.append(shares, np.ones(len(holders)))
+        found = np.flatnonzero(shares >= self._threshold)
+        found = found[np.argsort(rows[found], kind="stable")]
         bounds = np.searchsorted(rows[found], np.arange(len(column) + 1))
         ids = self._ids.take(items[found])
         return (struct_lists(bounds, item_id=ids, containment=shares[found]),)
@@ -173,5 +188,54 @@ class ContainmentIndex:
         return ((number, low * (factor | 1) + high) for number, factor in enumerate(factors))
 
 
+class _PhraseIndex:
+    """Items by a hash of their whole sequence of words."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        runs = _Runs(column)
+        owners = np.flatnonzero(runs.words.sizes)
+        starts, sizes = runs.words.bounds[owners], runs.words.sizes[owners]
+        self._widths = np.unique(sizes)
+        keys = runs.hashes(starts, starts + sizes)
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], owners[order]
+        self._openings = pa.array(np.unique(runs.words.values[starts]))
+
+    def search(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and an item that stands in it."""
+        pairs = [np.zeros(0, np.int64)]
+        if len(self._keys):
+            runs = _Runs(column)
+            starts = np.flatnonzero(pc.is_in(runs.words.values, self._openings))
+            rows = runs.words.rows[starts]
+            room = runs.words.bounds[rows + 1] - starts
+            for width in self._widths:
+                fits = room >= width
+                keys = runs.hashes(starts[fits], starts[fits] + width)
+                at = self._keys.searchsorted(keys)
+                equal = self._keys.take(at, mode="clip") == keys
+                holders, at = np.divmod(np.unique(rows[fits][equal] << 32 | at[equal]), 1 << 32)
+                counts = self._keys.searchsorted(self._keys[at], "right") - at
+                pairs.append(np.repeat(holders, counts) << 32 | self._owners[ranges(at, counts)])
+        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+
+
+class _Runs:
+    """Hashes of any run of `words`. In a script without spaces, each character is one of them."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray):
+        texts = Texts(pc.replace_substring_regex(pc.utf8_lower(column), _UNSPACED, r" \1 "))
+        starts, lengths, bounds = texts.bare_words()
+        self.words = Lists(texts.hashes(starts, lengths), bounds)
+        powers, self._inverses = (
+            np.cumprod(np.full(len(starts), base, np.uint64))
+            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        )
+        self._sums = np.pad(np.cumsum(self.words.values * powers), (1, 0))
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+
+
 def _key(partition: np.ndarray | int, number: int, least: np.ndarray) -> np.ndarray:
     return partition << 48 | number << 32 | least.astype(np.int64)

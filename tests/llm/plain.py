@@ -116,8 +116,10 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
 
 
 def containments(text: str | None, items: dict[int, str | None], width: int) -> dict[int, float]:
-    def shingles(content: str | None) -> set[tuple]:
-        return set(windows(re.findall(r"[^\W_]+", (content or "").lower()), width))
+    def bare(content: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (content or "").lower())
 
-    own, sets = shingles(text), {item_id: shingles(item) for item_id, item in items.items()}
-    return {item_id: len(its & own) / len(its) for item_id, its in sets.items() if its}
+    widths = {item_id: min(width, len(bare(item))) for item_id, item in items.items()}
+    own = {size: set(windows(bare(text), size)) for size in set(widths.values())}
+    sets = {key: set(windows(bare(items[key]), size)) for key, size in widths.items() if size}
+    return {item_id: len(its & own[widths[item_id]]) / len(its) for item_id, its in sets.items()}

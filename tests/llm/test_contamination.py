@@ -35,5 +35,21 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_long_text(corpus
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def test_short_items_are_found_whole(corpus, benchmark):
+    items = ["Quokka?", "name the blue moon", "blue moon", "BLUE, moon", "?!", ITEMS[3]]
+    texts = [*items, "name the blue", "moon blue", "quokkas", None, f"{ITEMS[3]} {items[1] * 2}"]
+    rows = find_items(corpus(texts).coalesce(1), benchmark(items)).orderBy("doc_id").collect()
+    expected = [[0], [1, 2, 3], [2, 3], [2, 3], [], [5], [], [], [], [], [2, 3, 5]]
+    assert [row["items"] for row in rows] == [[(item, 1) for item in own] for own in expected]
+
+
+def test_an_item_without_spaces_is_found_inside_a_longer_clause(corpus, benchmark):
+    # A benchmark question made up for the test.
+    item = "小明有三个苹果，吃了一个还剩几个？"
+    texts = [item, "请问小明有三个苹果,吃了一个还剩几个呢", "小明有三个苹果，吃了两个还剩几个？"]
+    kept = drop_contaminated(corpus(texts), benchmark([item]))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_an_empty_benchmark_contaminates_nothing(corpus, benchmark):
     assert drop_contaminated(corpus(ITEMS), benchmark([])).count() == len(ITEMS)
