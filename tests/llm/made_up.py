@@ -10,6 +10,20 @@ LANGUAGES = {
     "south": ("de la que el en los por su".split(), "ra ñó co ción lla mi go ué ja bo".split()),
 }
 
+# Texts that strain tokenizers: no text, only white space, special tokens, rare and long characters.
+AWKWARD_TEXTS = [
+    *(None, "", " ", "  ", "\n", "a ", " a", "a  b   c\n\n d\t \te \u00a0 f\u3000 g \u2028"),
+    *("<|endoftext|> <s> </s><unk> <0x41>", "it's they'll 'S don''t"),
+    *("😀👩‍👩‍👧 𠜎𠜱 ꙮ", "日本語の文章、そして한국어", "Привет, мир!  Ёж", "a \u2581 b", "\ufffd \ufffd"),
+    *("x" * 20_000, " " * 5_000 + "x", "1234567890" * 300, "\x00\x1c \x85 \ufeff\uffff"),
+]
+
+
+def jumble(seed: object, count: int = 60) -> str:
+    """Fragments of many scripts and all kinds of white space, in no order."""
+    fragments = [*"   \n\t\r\u00a0\u2003'.,!-09aAéñсあ語😀𠜎\u0301", "the", "'s", "ing", " de", "  "]
+    return "".join(random.Random(str(seed)).choices(fragments, k=count))
+
 
 def words(seed: object, count: int, language: str = "north") -> list[str]:
     chance, (common, syllables) = random.Random(str(seed)), LANGUAGES[language]
