@@ -6,7 +6,11 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from functools import cache
+from itertools import accumulate, combinations, pairwise
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 _ASCII_LOWER = {code: code + 32 for code in range(65, 91)}
 
@@ -123,3 +127,64 @@ def containments(text: str | None, items: dict[int, str | None], width: int) ->
     own = {size: set(windows(bare(text), size)) for size in set(widths.values())}
     sets = {key: set(windows(bare(items[key]), size)) for key, size in widths.items() if size}
     return {item_id: len(its & own[widths[item_id]]) / len(its) for item_id, its in sets.items()}
+
+
+@cache
+def _tokenizers(byte_level: str, piece_model: str) -> tuple[Tokenizer, SentencePieceProcessor]:
+    first = Tokenizer.from_file(byte_level)
+    first.encode_special_tokens = True
+    return first, SentencePieceProcessor(model_file=piece_model)
+
+
+def token_spans(text: str | None, byte_level: str, piece_model: str) -> list[list[tuple]]:
+    """For both tokenizers, each token's id, first byte and end, by adding up their lengths."""
+    first, second = _tokenizers(byte_level, piece_model)
+    hidden = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
+
+    def entry_bytes(id: int) -> bytes:
+        return bytes(c if c < 256 else hidden[c - 256] for c in map(ord, first.id_to_token(id)))
+
+    def piece_bytes(id: int) -> bytes:
+        if byte := re.fullmatch("<0x(..)>", second.id_to_piece(id)):
+            return bytes.fromhex(byte[1])
+        return second.id_to_piece(id).replace("\u2581", " ").encode()
+
+    spaced, sides = f" {text or ''}", []
+    ids = first.encode(spaced, add_special_tokens=False).ids, second.encode(text or "")
+    for own, spell in zip(ids, (entry_bytes, piece_bytes)):
+        spelled = list(map(spell, own))
+        if not text or b"".join(spelled) != spaced.encode():
+            return [[], []]
+        cuts = pairwise(accumulate(map(len, spelled), initial=0))
+        sides.append([(id, *span) for id, span in zip(own, cuts)])
+    return sides
+
+
+def token_groups(first: list[tuple], second: list[tuple]) -> list[str]:
+    shared = {end for _, _, end in first} & {end for _, _, end in second}
+    halves = [
+        "".join(f"{id}{';' if end in shared else ','}" for id, _, end in side).split(";")[:-1]
+        for side in (first, second)
+    ]
+    return list(map("|".join, zip(*halves, strict=True)))
+
+
+def token_links(first: list[tuple], second: list[tuple]) -> Counter:
+    """How often each pair of ids has a byte in common."""
+    owners = [[token for token in side for _ in range(*token[1:])] for side in (first, second)]
+    return Counter((one[0], other[0]) for one, other in set(zip(*owners)))
+
+
+def link_weights(links: list[Counter]) -> list[tuple[int, int, int]]:
+    """For each text: its links, those with their first id's highest count, and their counts."""
+    counts, highest = Counter(pair for own in links for pair in own), Counter()
+    for (id, _), count in counts.items():
+        highest[id] = max(highest[id], count)
+    return [
+        (
+            own.total(),
+            sum(counts[pair] == highest[pair[0]] for pair in own.elements()),
+            sum(counts[pair] for pair in own.elements()),
+        )
+        for own in links
+    ]
