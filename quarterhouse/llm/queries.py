@@ -1,8 +1,8 @@
 """The operators with production settings, as reports on a folder of Parquet tables.
 
-`data_dir` holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic) and `benchmark`
-(item_id, text). Texts and spans are returned as counts and digests. Models never learn from the
-documents marked `held_out`, so their quality can be read off the result.
+`data_dir` holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic) and
+`benchmark` (item_id, text). Texts and spans are returned as counts and digests. Models never learn
+from the documents marked `held_out`, so their quality can be read off the result.
 """
 
 from __future__ import annotations
@@ -13,16 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.llm import contamination, credentials, packing, personal_data, quality
+from quarterhouse.llm.alignment import WEIGHTS, align, weigh_links
 from quarterhouse.llm.byte_model import ByteModel
+from quarterhouse.llm.byte_pairs import BytePairCodec
 from quarterhouse.llm.expressions import total
+from quarterhouse.llm.filter_audit import audit_filters, standard_failures
 from quarterhouse.llm.language import LanguageModel
 from quarterhouse.llm.near_duplicates import group_similar
 from quarterhouse.llm.repeats import remove_repeats
+from quarterhouse.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from quarterhouse.llm.tokens import cut_documents, tokenizer_file
 from quarterhouse.llm.toxicity import ToxicityModel
 from quarterhouse.llm.unigram import UnigramModel
 
 VOCABULARY = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
@@ -123,6 +129,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text they decode to."""
+    codec = BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANKS))
+    encoded = codec.encode(read_table(spark, data_dir, "documents"))
+    return codec.decode(encoded).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, good and toxic texts apart."""
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    failures = standard_failures(read_table(spark, data_dir, "documents"))
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(failures.join(labels, "doc_id", "left"), losses=losses)
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    first = ByteLevelTokenizer(tokenizer_file(VOCABULARY))
+    second = PieceTokenizer(tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align(read_table(spark, data_dir, "documents"), first, second).select(
+        *("doc_id", "n_groups", "links"),
+        *(F.size(f"ids_{side}").cast("long").alias(f"n_{side}") for side in "ab"),
+        digest.alias("groups_sha256"),
+    )
+    weighed = weigh_links(aligned)
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", *WEIGHTS, "groups_sha256")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """`held_out`: the CRC-32 of the id's digits leaves this remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

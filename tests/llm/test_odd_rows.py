@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarterhouse.llm import contamination, credentials, personal_data, quality
+from quarterhouse.llm import contamination, credentials, personal_data, quality, queries
+from quarterhouse.llm.alignment import align, weigh_links
 from quarterhouse.llm.byte_model import ByteModel
+from quarterhouse.llm.byte_pairs import BytePairCodec
 from quarterhouse.llm.language import LanguageModel
 from quarterhouse.llm.near_duplicates import group_similar
 from quarterhouse.llm.repeats import remove_repeats
+from quarterhouse.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
+from quarterhouse.llm.tokens import tokenizer_file
 from quarterhouse.llm.toxicity import ToxicityModel
 from quarterhouse.llm.unigram import UnigramModel
 from quarterhouse.sources.local import local_rows
@@ -18,6 +22,7 @@ from tests.llm.made_up import prose
 
 # Names that operators use for their results or for steps in between.
 CLASHING = "Score spans kept items secrets n_words component_id row node key count start length"
+CLASHING += " IDs groups n_best rare documents column_0"
 EXTRA = [*CLASHING.split(), "_key", "_text", "_words", "_covered", "_items", "a.b c"]
 
 ROWS = [
@@ -54,6 +59,11 @@ OPERATORS = {
         lambda docs: contamination.find_items(docs, docs.selectExpr("doc_id item_id", "text")),
         {"items": []},
     ),
+    "byte pairs": (lambda docs: round_trip(docs), {"n_tokens": 0, "ids": b"", "decoded": ""}),
+    "alignment": (
+        lambda docs: weigh_links(align(docs, *two_tokenizers())),
+        {"ids_a": [], "ends_b": [], "groups": "", "n_groups": 0, "n_links": 0, "count_sum": 0},
+    ),
 }
 
 
@@ -67,6 +77,16 @@ def labels(docs):
     return docs.selectExpr("doc_id", "int(doc_id = 4) AS toxic")
 
 
+def round_trip(docs):
+    codec = BytePairCodec.from_file(tokenizer_file(queries.MULTILINGUAL_RANKS))
+    return codec.decode(codec.encode(docs))
+
+
+def two_tokenizers():
+    first, second = map(tokenizer_file, (queries.VOCABULARY, queries.PIECE_MODEL))
+    return ByteLevelTokenizer(first), PieceTokenizer(second)
+
+
 def values(rows, names) -> Counter:
     return Counter(tuple(repr(row[name]) for name in names) for row in rows)
 

@@ -1,5 +1,6 @@
 """The production reports and the pipeline on sample data, against plain versions and labels."""
 
+import base64
 import hashlib
 import math
 import zlib
@@ -7,12 +8,15 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarterhouse.llm import queries
+from quarterhouse.llm.byte_pairs import WORDS
 from quarterhouse.llm.frames import settle
 from quarterhouse.llm.tokens import tokenizer_file
+from tests.compare import assert_same, defined
 from tests.llm import plain
 
 
@@ -121,6 +125,31 @@ def test_language_model_scores(report, texts, column):
     assert np.median(unseen_prose) < 3
 
 
+def test_token_round_trips(report, texts):
+    lines = map(bytes.split, tokenizer_file(queries.MULTILINGUAL_RANKS).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding("test", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    for row, text in zip(report(queries.token_round_trips), texts.values()):
+        ids = np.array(library.encode_ordinary(text), "<u4")
+        digests = (hashlib.sha256(content).hexdigest() for content in (ids, text.encode()))
+        assert row[1:] == (len(ids), *digests)
+
+
+def test_filter_interactions(spark, medium_dir):
+    expected = defined(medium_dir, "filter_interactions")
+    assert_same(queries.filter_interactions(spark, medium_dir), expected)
+
+
+def test_tokenizer_alignments(report, texts):
+    files = [str(tokenizer_file(name)) for name in (queries.VOCABULARY, queries.PIECE_MODEL)]
+    spans = [plain.token_spans(text, *files) for text in texts.values()]
+    weights = plain.link_weights([plain.token_links(*sides) for sides in spans])
+    for row, sides, own in zip(report(queries.tokenizer_alignments), spans, weights):
+        groups = plain.token_groups(*sides)
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+        assert row[1:] == (*map(len, sides), len(groups), *own, digest)
+
+
 def test_each_stage_of_the_pipeline_does_its_job(spark, medium_dir, texts, column):
     docs, left = queries.read_table(spark, medium_dir, "documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
