@@ -8,52 +8,49 @@ however long its words are. Ids are stored as little-endian unsigned 32-bit inte
 from __future__ import annotations
 
 import base64
-import sys
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import cache, cached_property
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
-import tiktoken
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarterhouse.llm.frames import map_texts, text, with_fields
-from quarterhouse.llm.transducers import END, Merger, Speller
+from quarterhouse.llm.splitting import UsualSplit
+from quarterhouse.llm.texts import Texts, binary_column, bounds_of, joined
+from quarterhouse.llm.transducers import END, Merger, Utf8Machine
 
-# The words that merges stay within: English endings, letters, digits, symbols and white space.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-_NEVER_ASSIGNED = "\uffff"
-_NO_ID = 1 << 32
+# No UTF-8 has this byte, and four of them make an id that no vocabulary has.
+_INVALID = b"\xff"
 
 
 @dataclass(frozen=True)
 class BytePairCodec:
     """A vocabulary in which a token's id is also its rank among the merges.
 
-    A task remembers at most `max_edges` edges of a transducer, at about half a kilobyte each.
-    Results do not depend on it.
+    `split` finds the words that merges stay within (see `splitting`). A task remembers at most
+    `max_edges` edges of a transducer, at under a kilobyte each. Results do not depend on that.
     """
 
     ranks: Mapping[bytes, int]
-    pattern: str = WORDS
-    max_edges: int = 1 << 18
+    split: Callable[[Texts], np.ndarray] = field(default_factory=UsualSplit)
+    max_edges: int = 400_000
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
     @classmethod
-    def from_file(cls, path: Path | str, pattern: str = WORDS) -> BytePairCodec:
+    def from_file(cls, path: Path | str, **options: object) -> BytePairCodec:
         """Read a `.tiktoken` file: on each line a token in base64 and its rank."""
         entries = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, _, rank in entries}, **options)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens` and `ids`: those that `tiktoken` gives, without special tokens.
@@ -62,8 +59,7 @@ class BytePairCodec:
         leftmost goes first. Repeated rows agree, no rows give no rows, and other columns pass
         through unless they have a result's name.
         """
-        encoder = _Encoder(self, _newer_characters())
-        return with_fields(docs, map_texts(encoder, "n_tokens long, ids binary", text()))
+        return with_fields(docs, map_texts(_Encoder(self), "n_tokens long, ids binary", text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add `decoded`, the text of each row's `ids`. This undoes `encode`.
@@ -100,20 +96,13 @@ class BytePairCodec:
 @dataclass
 class _Encoder:
     codec: BytePairCodec
-    newer_characters: frozenset[str]
-
-    def __call__(self, column: pa.Array) -> tuple[list[int], list[bytes]]:
-        merge = cache(lambda word: self._merger.run(word.encode()))
-        ids = [b"".join(map(merge, self._split(each))) for each in column.to_pylist()]
-        return [len(own) // 4 for own in ids], ids
 
-    def _split(self, content: str) -> list[str]:
-        pattern = regex.compile(self.codec.pattern)
-        newer = () if content.isascii() else self.newer_characters.intersection(content)
-        if not newer and not pattern.groups:
-            return pattern.findall(content)
-        masked = content.translate(dict.fromkeys(map(ord, newer), _NEVER_ASSIGNED))
-        return [content[match.start() : match.end()] for match in pattern.finditer(masked)]
+    def __call__(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
+        texts = Texts(column)
+        cuts = np.append(self.codec.split(texts), len(texts.data))
+        by_word = self._merger.run(binary_column(texts.data, cuts))
+        ids = joined(by_word, cuts.searchsorted(texts.bounds), b"")
+        return pc.divide(pc.binary_length(ids), 4), ids
 
     @cached_property
     def _merger(self) -> Merger:
@@ -124,14 +113,20 @@ class _Encoder:
 class _Decoder:
     codec: BytePairCodec
 
-    def __call__(self, column: pa.Array) -> tuple[list[bytes]]:
-        return ([self._speller.run(_numbers(ids)) for ids in column.to_pylist()],)
+    def __call__(self, column: pa.Array) -> tuple[pa.Array]:
+        """A token that begins a character resets the machine, so texts can be cut before those."""
+        tokens, firsts = self._spelled(column)
+        is_cut = np.append((tokens.data[tokens.bounds[:-1]] & 0xC0) != 0x80, True)
+        is_cut[firsts] = True
+        cuts = tokens.bounds[is_cut]
+        stretches = self._machine.run(binary_column(tokens.data, cuts))
+        return (joined(stretches, cuts.searchsorted(tokens.bounds[firsts]), b""),)
 
     def resume(
         self, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         """Go on with one document. The end is kept as a piece after the last, with null ids."""
-        turn, held, *early = state.get if state.exists else (0, Speller.START, [], [])
+        turn, held, *early = state.get if state.exists else (0, Utf8Machine.START, [], [])
         waiting, held, decoded = dict(zip(*early)), bytes(held), []
         for batch in batches:
             for _, piece, ids, is_last in batch[batch["piece"] >= turn].itertuples(index=False):
@@ -140,7 +135,8 @@ class _Decoder:
                     waiting[piece + 1] = None
         while waiting.get(turn) is not None:
             ending = [END] if waiting.get(turn + 1, b"") is None else []
-            held, content = self._speller.feed(held, _numbers(waiting.pop(turn)) + ending)
+            tokens, _ = self._spelled(pa.array([waiting.pop(turn)], pa.binary()))
+            held, content = self._machine.feed(held, tokens.data.tolist() + ending)
             decoded.append((*key, turn, content.decode()))
             turn += 1
         if turn in waiting:
@@ -149,21 +145,19 @@ class _Decoder:
             state.update((turn, held, list(waiting), list(waiting.values())))
         yield pd.DataFrame(decoded, columns=["doc_id", "piece", "decoded"])
 
-    @cached_property
-    def _speller(self) -> Speller:
-        return Speller(self.codec.ranks, self.codec.max_edges)
-
-
-def _numbers(ids: bytes | None) -> list[int]:
-    whole, rest = divmod(len(ids or b""), 4)
-    return np.frombuffer(ids or b"", "<u4", whole).tolist() + [_NO_ID] * bool(rest)
+    def _spelled(self, column: pa.Array) -> tuple[Texts, np.ndarray]:
+        """The bytes of all rows' tokens, and the number of each row's first."""
+        rows = Texts(column)
+        lacking = -rows.sizes % 4
+        ids = np.insert(rows.data, rows.bounds[1:].repeat(lacking), _INVALID[0]).view("<u4")
+        tokens = self._vocabulary.take(np.minimum(ids, len(self._vocabulary) - 1))
+        return Texts(tokens), bounds_of(rows.sizes + lacking) // 4
 
+    @cached_property
+    def _vocabulary(self) -> pa.Array:
+        tokens = {rank: token for token, rank in self.codec.ranks.items() if token}
+        return pa.array([tokens.get(rank, _INVALID) for rank in range(max(tokens) + 2)])
 
-def _newer_characters() -> frozenset[str]:
-    """Those that `regex` has in its Unicode tables, but that are no letter to `tiktoken` yet."""
-    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode))))
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding(
-        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
-    )
-    return frozenset(sieve.decode(sieve.encode_ordinary(assigned)))
+    @cached_property
+    def _machine(self) -> Utf8Machine:
+        return Utf8Machine(self.codec.max_edges)

@@ -183,3 +183,14 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Arra
     """An Arrow column with a list of structs per text."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), structs)
+
+
+def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of the stretches of `data` between two `bounds`, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined(parts: pa.Array, bounds: np.ndarray, separator: str | bytes) -> pa.Array:
+    """One string for each stretch of `parts` between two `bounds`."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), separator)

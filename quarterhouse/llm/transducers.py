@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Hashable, Iterable, Mapping
-from itertools import pairwise
-from os.path import commonprefix
+from functools import lru_cache, reduce
+from math import inf
+from mmap import ACCESS_COPY, mmap
+from operator import and_
+
+import numpy as np
+import pyarrow as pa
+
+from quarterhouse.llm.texts import Texts, bounds_of, joined
 
 # The symbol that ends an input. It makes a transducer give up whatever it still holds.
-END = -1
+END = 256
 
 REPLACEMENT = "\ufffd".encode()
 
@@ -30,24 +37,9 @@ _SECOND_BYTES = {
     b"\xf4": range(0x80, 0x90),
 }
 
-# One way to cut the undecided bytes: whole tokens, and last the beginning of one more.
-Guess = tuple[bytes, ...]
-
-
-class State(dict):
-    """The edges found so far out of one state: from a symbol to the next state and the output."""
-
-    __slots__ = ("label", "_owner")
-
-    def __init__(self, owner: LazyTransducer, label: Hashable):
-        self.label, self._owner = label, owner
-
-    def __missing__(self, symbol: int) -> tuple[State, bytes]:
-        return self._owner.add_edge(self, symbol)
-
 
 class LazyTransducer:
-    """A deterministic transducer that works out each edge, by `step`, when it is first taken.
+    """A deterministic transducer of bytes that works out each edge, by `step`, when first taken.
 
     At `max_edges` it forgets them all and goes on, so its memory is bounded whatever the input.
     """
@@ -55,112 +47,153 @@ class LazyTransducer:
     START: Hashable
 
     def __init__(self, max_edges: int):
-        self._states: dict[Hashable, State] = {}
-        self._room = self._max_edges = max_edges
+        self._max_edges = max_edges
+        self._forget()
 
     def step(self, label: Hashable, symbol: int) -> tuple[Hashable, bytes]:
         """The label of the state that `symbol` leads to, and the output on the way."""
         raise NotImplementedError
 
     def feed(self, label: Hashable, symbols: Iterable[int]) -> tuple[Hashable, bytes]:
-        """Like `step` for many symbols, at one lookup for each known edge."""
-        state, output = self._state(label), bytearray()
+        """Like `step`, for some symbols of one input that goes on later."""
+        output = bytearray()
         for symbol in symbols:
-            state, emitted = state[symbol]
+            label, emitted = self.step(label, symbol)
             output += emitted
-        return state.label, bytes(output)
-
-    def run(self, symbols: Iterable[int]) -> bytes:
-        """The output for one whole input."""
-        return self.feed(self.START, [*symbols, END])[1]
-
-    def add_edge(self, state: State, symbol: int) -> tuple[State, bytes]:
-        if not self._room:
-            while self._states:
-                self._states.popitem()[1].clear()
-            self._room = self._max_edges
-        self._room -= 1
-        label, emitted = self.step(state.label, symbol)
-        state[symbol] = edge = self._state(label), emitted
-        return edge
-
-    def _state(self, label: Hashable) -> State:
-        if (state := self._states.get(label)) is None:
-            state = self._states[label] = State(self, label)
+        return label, bytes(output)
+
+    def run(self, inputs: pa.Array) -> pa.Array:
+        """The output for each whole binary input. Equal ones are run once."""
+        encoded, most = inputs.dictionary_encode(), -(-self._max_edges // 8)
+        blocks = range(0, len(encoded.dictionary) + 1, most)
+        outputs = [self._run_abreast(Texts(encoded.dictionary[at : at + most])) for at in blocks]
+        return pa.concat_arrays(outputs).take(encoded.indices)
+
+    def _run_abreast(self, inputs: Texts) -> pa.Array:
+        """All inputs take their first step together, then their second, until the longest ends."""
+        symbols = np.insert(inputs.data.astype(np.int16), inputs.bounds[1:], END)
+        bounds, longest_first = bounds_of(inputs.sizes + 1), np.argsort(-inputs.sizes)
+        starts, emitted = bounds[longest_first], np.empty(len(symbols), object)
+        states = np.full(len(inputs), self._state(self.START))
+        for taken, running in enumerate(np.bincount(inputs.sizes)[::-1].cumsum()[::-1]):
+            at = starts[:running] + taken
+            edges = self._edges(states[:running], symbols[at])
+            states, emitted[at] = self._targets[edges], self._outputs[edges]
+        return joined(pa.array(emitted, pa.binary()), bounds, b"")
+
+    def _edges(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Their numbers, which start at one. Those that are not in the table yet are added."""
+        if (edges := self._table[symbols, states]).all():
+            return edges
+        if self._size + len(states) > self._max_edges:
+            labels = [self._labels[state] for state in states.tolist()]
+            self._forget()
+            states, edges[:] = np.array(list(map(self._state, labels))), 0
+        cells = np.unique(np.ravel_multi_index((symbols, states), self._table.shape)[edges == 0])
+        self._table.flat[cells] = self._size + 1 + np.arange(len(cells))
+        for cell in cells.tolist():
+            symbol, state = divmod(cell, self._table.shape[1])
+            target, emitted = self.step(self._labels[state], symbol)
+            self._size += 1
+            self._targets[self._size], self._outputs[self._size] = self._state(target), emitted
+        return self._table[symbols, states]
+
+    def _state(self, label: Hashable) -> int:
+        state = self._states.setdefault(label, len(self._labels))
+        if state == len(self._labels):
+            self._labels.append(label)
         return state
 
+    def _forget(self) -> None:
+        self._size, self._labels, self._states = 0, [], {}
+        self._targets = np.zeros(self._max_edges + 1, np.int32)
+        self._outputs = np.empty(self._max_edges + 1, object)
+        # Mapped memory takes up room only where it is written, so unused symbols cost nothing.
+        cells = mmap(-1, (END + 1) * (2 * self._max_edges + 1) * 4, access=ACCESS_COPY)
+        self._table = np.frombuffer(cells, np.int32).reshape(END + 1, -1)
+
 
 class Merger(LazyTransducer):
     """From the bytes of one word to its ids, as little-endian unsigned 32-bit integers.
 
-    A state is the guesses that are still open, and whether they begin where the word does. A token
-    is emitted once all guesses agree on it, so only a few tokens of lookahead are ever held.
+    A state is whether nothing of the word has been emitted, the undecided bytes, and the guesses at
+    cutting them. A guess has a bit for each byte at which a token starts; its last token may still
+    grow. What lies before a cut that all guesses share is emitted, so only a few tokens of
+    lookahead are ever held.
     """
 
-    START = (True, ())
+    START = (True, b"")
 
     def __init__(self, ranks: Mapping[bytes, int], max_edges: int):
         super().__init__(max_edges)
         self._ranks = ranks
+        self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self._beginnings = {token[: last + 1] for token in ranks for last in range(len(token))}
+        self._survives = lru_cache(max_edges // 3)(self._merges_into)
 
-    def step(self, label: tuple[bool, tuple[Guess, ...]], symbol: int) -> tuple[Hashable, bytes]:
-        is_whole_word, guesses = label
-        if symbol == END:
+    def step(self, label: tuple, symbol: int) -> tuple[tuple, bytes]:
+        is_whole_word, held, *guesses = label
+        if symbol == END and is_whole_word and held in self._ids:
             # A word of the vocabulary is one token, even if no merges lead to it.
-            word = b"".join(guesses[0]) if is_whole_word and guesses else None
-            return self.START, self._ids([word] if word in self._ranks else self._ending(guesses))
-        byte = bytes([symbol])
-        longer = ((*guess[:-1], guess[-1] + byte) for guess in guesses)
-        following = [guess for guess in longer if guess[-1] in self._beginnings]
-        following.append((*self._ending(guesses), byte))
-        certain = commonprefix([guess[:-1] for guess in following])
-        undecided = tuple(guess[len(certain) :] for guess in following)
-        return (is_whole_word and not certain, undecided), self._ids(certain)
-
-    def _ending(self, guesses: tuple[Guess, ...]) -> Guess:
-        """The one guess that is right if a token ends here."""
-        *others, last = [guess for guess in guesses if guess[-1] in self._ranks] or [()]
-        return next((guess for guess in others if self._survives(guess[-2:])), last)
-
-    def _survives(self, tokens: Guess) -> bool:
-        """Whether merging their bytes by rank, leftmost first, gives these tokens back."""
-        parts = [bytes([byte]) for token in tokens for byte in token]
-        while merges := [
-            (self._ranks[left + right], at)
-            for at, (left, right) in enumerate(pairwise(parts))
-            if left + right in self._ranks
-        ]:
-            _, at = min(merges)
-            parts[at] += parts.pop(at + 1)
-        return tuple(parts) == tokens
-
-    def _ids(self, tokens: Iterable[bytes]) -> bytes:
-        return b"".join([self._ranks[token].to_bytes(4, "little") for token in tokens])
-
-
-class Speller(LazyTransducer):
-    """From ids to well-formed UTF-8. A state is the first bytes of an unfinished character.
-
-    An unknown id, a stray byte and a character that breaks off each become one U+FFFD.
+            return self.START, self._ids[held]
+        ending = self._ending(held, guesses) | 1 << len(held)
+        if symbol == END:
+            return self.START, self._emit(held, ending)
+
+        held += bytes([symbol])
+        guesses = [cuts for cuts in guesses if held[cuts.bit_length() - 1 :] in self._beginnings]
+        shared = reduce(and_, guesses, ending)
+        done = shared.bit_length() - 1
+        undecided = [cuts >> done for cuts in (*guesses, ending)]
+        return (is_whole_word and not done, held[done:], *undecided), self._emit(held, shared)
+
+    def _ending(self, held: bytes, guesses: list[int]) -> int:
+        """The one guess that is right if a token ends after `held`."""
+        whole = [cuts for cuts in guesses if held[cuts.bit_length() - 1 :] in self._ids]
+        for cuts in whole[:-1]:
+            start = cuts.bit_length() - 1
+            before = max((cuts ^ 1 << start).bit_length() - 1, 0)
+            if self._survives(held[before:], start - before):
+                return cuts
+        return whole[-1] if whole else 0
+
+    def _merges_into(self, content: bytes, cut: int) -> bool:
+        """Whether merging by rank, leftmost first, leaves just this `cut`, or none for zero."""
+        rank, cuts = self._ranks.get, list(range(len(content) + 1))
+        ranks = [inf, *(rank(content[at - 1 : at + 1], inf) for at in cuts[1:-1]), inf]
+        while (least := min(ranks)) < inf:
+            at = ranks.index(least)
+            if cuts[at] == cut:
+                return False
+            del cuts[at], ranks[at]
+            for beside in range(max(at - 1, 1), min(at + 1, len(cuts) - 1)):
+                ranks[beside] = rank(content[cuts[beside - 1] : cuts[beside + 1]], inf)
+        return len(cuts) == (3 if cut else 2)
+
+    def _emit(self, held: bytes, cuts: int) -> bytes:
+        ids, end = b"", cuts.bit_length() - 1
+        while end:
+            cuts ^= 1 << end
+            start = cuts.bit_length() - 1
+            ids, end = self._ids[held[start:end]] + ids, start
+        return ids
+
+
+class Utf8Machine(LazyTransducer):
+    """From any bytes to well-formed UTF-8. A state is the first bytes of an unfinished character.
+
+    A stray byte and a character that breaks off each become one U+FFFD.
     """
 
     START = b""
 
-    def __init__(self, ranks: Mapping[bytes, int], max_edges: int):
-        super().__init__(max_edges)
-        self._tokens = {rank: token for token, rank in ranks.items()}
-
     def step(self, label: bytes, symbol: int) -> tuple[bytes, bytes]:
-        held, output = label, b""
+        if label and symbol not in _SECOND_BYTES.get(label, _TRAILING):
+            label, emitted = self.step(self.START, symbol)
+            return label, REPLACEMENT + emitted
         if symbol == END:
-            return self.START, REPLACEMENT if held else b""
-        for byte in self._tokens.get(symbol, b"\xff"):
-            if held and byte not in _SECOND_BYTES.get(held, _TRAILING):
-                held, output = b"", output + REPLACEMENT
-            held += bytes([byte])
-            if 0x80 <= held[0] < _FIRST_BYTES[0] or held[0] > _LAST_FIRST_BYTE:
-                held, output = b"", output + REPLACEMENT
-            elif len(held) > bisect(_FIRST_BYTES, held[0]):
-                held, output = b"", output + held
-        return held, output
+            return self.START, b""
+        held = label + bytes([symbol])
+        if 0x80 <= held[0] < _FIRST_BYTES[0] or held[0] > _LAST_FIRST_BYTE:
+            return self.START, REPLACEMENT
+        return (self.START, held) if len(held) > bisect(_FIRST_BYTES, held[0]) else (held, b"")

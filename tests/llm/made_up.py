@@ -21,7 +21,8 @@ AWKWARD_TEXTS = [
 
 def jumble(seed: object, count: int = 60) -> str:
     """Fragments of many scripts and all kinds of white space, in no order."""
-    fragments = [*"   \n\t\r\u00a0\u2003'.,!-09aAéñсあ語😀𠜎\u0301", "the", "'s", "ing", " de", "  "]
+    fragments = [*"   \n\t\r\u00a0\u2003'.,!-09aAéñсあ語😀𠜎\u0301", "the", "ing", " de", "  "]
+    fragments += ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'l", "'r", "e", "l"]
     return "".join(random.Random(str(seed)).choices(fragments, k=count))
 
 

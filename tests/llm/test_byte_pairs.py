@@ -6,13 +6,15 @@ import sys
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from quarterhouse.llm.byte_pairs import BytePairCodec
 from quarterhouse.llm.queries import MULTILINGUAL_RANKS
+from quarterhouse.llm.splitting import USUAL_PATTERN, PatternSplit
 from quarterhouse.llm.tokens import tokenizer_file
-from quarterhouse.llm.transducers import Merger, Speller
+from quarterhouse.llm.transducers import Merger, Utf8Machine
 from quarterhouse.sources.local import local_rows
 from tests.llm.made_up import AWKWARD_TEXTS, jumble, prose
 
@@ -34,10 +36,10 @@ def packed(ids) -> bytes:
 
 @pytest.mark.parametrize("max_edges", [50, 1 << 18])
 def test_ids_equal_tiktokens_and_decode_to_the_text(codec, corpus, max_edges):
-    texts = [*AWKWARD_TEXTS, prose(1, 2_000, "south"), *(jumble(seed) for seed in range(200))]
+    texts = [*AWKWARD_TEXTS, prose(1, 2_000, "south"), *(jumble(seed) for seed in range(900))]
     small = replace(codec, max_edges=max_edges)
     rows = small.decode(small.encode(corpus(texts))).collect()
-    encode = library(codec.ranks, codec.pattern).encode_ordinary
+    encode = library(codec.ranks, USUAL_PATTERN).encode_ordinary
     assert len(rows) == len(texts)
     for row in rows:
         ids = encode(row.text or "")
@@ -45,16 +47,17 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(codec, corpus, max_edges):
 
 
 def test_every_kind_of_character_is_split_as_by_tiktoken(codec, corpus):
-    codes = (code for code in range(0, sys.maxunicode // 5, 7) if not 0xD800 <= code < 0xE000)
+    codes = (code for code in range(sys.maxunicode // 5) if not 0xD800 <= code < 0xE000)
     text = "".join(f"{chr(code)}'s 1{chr(code)}." for code in codes)
-    expected = library(codec.ranks, codec.pattern).encode_ordinary(text)
+    expected = library(codec.ranks, USUAL_PATTERN).encode_ordinary(text)
     assert codec.encode(corpus([text])).first().ids == packed(expected)
 
 
-def test_a_pattern_with_groups_splits_by_whole_matches(codec, corpus):
-    pattern, text = r"(\p{L})+|(\P{L})", "it's 42 naïve"
-    expected = library(codec.ranks, pattern).encode_ordinary(text)
-    assert replace(codec, pattern=pattern).encode(corpus([text])).first().ids == packed(expected)
+def test_any_other_pattern_can_split(codec, corpus):
+    pattern, texts = r"(\p{L})+|(\P{L})", ["it's 42 naïve", "", "é😀x"]
+    rows = replace(codec, split=PatternSplit(pattern)).encode(corpus(texts).coalesce(1)).collect()
+    encode = library(codec.ranks, pattern).encode_ordinary
+    assert [row.ids for row in rows] == [packed(encode(text)) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -65,8 +68,8 @@ def test_any_ranking_merges_as_by_tiktoken(seed):
     tokens = chance.sample(words[:60], chance.randint(3, 40))
     ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
     merger, encode = Merger(ranks, max_edges=500), library(ranks, ".+").encode_ordinary
-    for word in [*words, bytes(chance.choices(b"ab", k=3_000))]:
-        assert merger.run(word) == packed(encode(word.decode()))
+    words += [b"", bytes(chance.choices(b"ab", k=3_000))]
+    assert merger.run(pa.array(words)).to_pylist() == [packed(encode(w.decode())) for w in words]
 
 
 @pytest.mark.parametrize("unit", ["x", " ", "ab", "the", "é", "0123456789"])
@@ -74,15 +77,15 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(codec, unit):
     merger, label = Merger(codec.ranks, codec.max_edges), Merger.START
     for _ in range(2_000):
         label, _ = merger.feed(label, unit.encode())
-        _, guesses = label
-        assert len(b"".join(guesses[0])) <= 100
+        _, held, *_ = label
+        assert len(held) <= 100
 
 
 def test_malformed_bytes_are_replaced_as_python_does():
-    speller, edges = Speller(BYTES, max_edges=300), b"a\x7f\x80\x8f\x90\x9f\xa0\xbf"
-    edges += b"\xc0\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
-    for content in itertools.product(edges, repeat=4):
-        assert speller.run(content).decode() == bytes(content).decode(errors="replace")
+    edges = b"a\x7f\x80\x8f\x90\x9f\xa0\xbf\xc0\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
+    contents = list(map(bytes, itertools.product(edges, repeat=4)))
+    repaired = Utf8Machine(max_edges=50_000).run(pa.array(contents)).cast(pa.string())
+    assert repaired.to_pylist() == [content.decode(errors="replace") for content in contents]
 
 
 def test_null_unknown_and_broken_ids(spark):

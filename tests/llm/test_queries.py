@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarterhouse.llm import queries
-from quarterhouse.llm.byte_pairs import WORDS
 from quarterhouse.llm.frames import settle
+from quarterhouse.llm.splitting import USUAL_PATTERN
 from quarterhouse.llm.tokens import tokenizer_file
 from tests.compare import assert_same, defined
 from tests.llm import plain
@@ -128,7 +128,7 @@ def test_language_model_scores(report, texts, column):
 def test_token_round_trips(report, texts):
     lines = map(bytes.split, tokenizer_file(queries.MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("test", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=USUAL_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row, text in zip(report(queries.token_round_trips), texts.values()):
         ids = np.array(library.encode_ordinary(text), "<u4")
         digests = (hashlib.sha256(content).hexdigest() for content in (ids, text.encode()))
