@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -19,8 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.llm.frames import map_texts, settle, text, with_fields
-from quarterhouse.llm.texts import Lists, Texts, bounds_of, chunks, ranges, run_starts, struct_lists
-from quarterhouse.llm.token_spans import SpanTokenizer
+from quarterhouse.llm.texts import (
+    Lists,
+    Texts,
+    binary_column,
+    bounds_of,
+    chunks,
+    joined,
+    run_starts,
+    struct_lists,
+)
+from quarterhouse.llm.token_spans import SpanTokenizer, Tokens
+from quarterhouse.llm.word_memo import WordMemo, word_starts, wording
 
 # A record of `links`: the first side's id times 2**32 plus the second's, and how often they link.
 LINK = np.dtype([("pair", "<i8"), ("times", "<i4")])
@@ -32,13 +43,9 @@ _ALIGNED = (
     "ids_a array<int>, ends_a array<int>, ids_b array<int>, ends_b array<int>, "
     "n_groups long, groups string, links binary"
 )
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _LINK_CHUNK_BYTES = 16 << 20
-_PASSAGE_BYTES = 1024
-
-# First bytes that no white space has, and the last bytes of a space and of U+2581.
-_BEGINS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
-_MAY_END_SPACE = np.isin(np.arange(256), [0x20, 0x81])
+_PASSAGE_BYTES = 256
 
 
 def align(docs: DataFrame, first: SpanTokenizer, second: SpanTokenizer) -> DataFrame:
@@ -47,7 +54,7 @@ def align(docs: DataFrame, first: SpanTokenizer, second: SpanTokenizer) -> DataF
     - `ids_a`, `ends_a`, `ids_b`, `ends_b`: each side's ids and their exclusive ends, in bytes of
       the space and the text.
     - `n_groups` and `groups`: the ids by group, written as `a1,a2|b1;a3|b2,b3`.
-    - `links`: one `LINK` record for each pair of ids that is linked in the text, in order.
+    - `links`: one `LINK` record for each pair of ids that is linked in the text.
 
     A text that is null or empty, or that one side does not spell byte for byte, has no tokens. A
     long one is aligned whole. Repeated rows agree, no rows give no rows, and other columns pass
@@ -117,74 +124,77 @@ class _Aligner:
 
     def __call__(self, column: pa.Array) -> list:
         texts = Texts(pc.binary_replace_slice(column, 0, 0, " "))
-        starts = np.zeros(len(texts.data) + 1, bool)
-        starts[texts.bounds] = starts[self._word_starts(texts.data)] = True
-        starts = np.flatnonzero(starts)
-        encoded = _binary(texts.data, starts).dictionary_encode()
-        words = Lists(encoded.indices.to_numpy(), starts.searchsorted(texts.bounds))
-        bounds, is_faithful, (ids_a, ends_a), (ids_b, ends_b) = self._tokenize(encoded.dictionary)
+        distinct, words, starts = wording(texts, self._splits)
+        known, bounds = self._memo(distinct), Texts(distinct).bounds
+        is_faithful = known["faithful"].to_numpy(zero_copy_only=False)
+        (ids_a, ends_a), (ids_b, ends_b) = (_laid_out(known[side], bounds) for side in "ab")
 
         has_tokens = Lists(is_faithful[words.values], words.bounds).reduce(np.logical_and)
         has_tokens &= texts.sizes > 1
         kept = np.repeat(has_tokens, words.sizes)
-        shifts = (starts[:-1] - texts.bounds[words.rows] - bounds[words.values])[kept]
+        shifts = (starts - texts.bounds[words.rows] - bounds[words.values])[kept].astype(np.int32)
         words = Lists(words.values[kept], bounds_of(words.sizes * has_tokens))
 
-        def by_text(ends: np.ndarray) -> tuple[Lists, np.ndarray]:
-            """Which of the things that end at these bytes each text has, and how many each word."""
-            firsts = ends.searchsorted(bounds, "right")
-            sizes = np.diff(firsts)[words.values]
-            return Lists(ranges(firsts[words.values], sizes), bounds_of(sizes)[words.bounds]), sizes
+        def by_text(values: np.ndarray, ends: np.ndarray) -> Lists:
+            """32-bit values that belong to the words' bytes at these `ends`, for each text."""
+            by_word = binary_column(values.view(np.uint8), 4 * ends.searchsorted(bounds, "right"))
+            own = Texts(joined(by_word.take(words.values), words.bounds, b""))
+            return Lists(own.data.view(np.int32), own.bounds // 4)
 
         spans = []
-        for ids, ends in ((ids_a, ends_a), (ids_b, ends_b)):
-            tokens, sizes = by_text(ends)
-            in_text = ends[tokens.values] + np.repeat(shifts, sizes)
-            for values in (ids[tokens.values], in_text.astype(np.int32)):
-                spans.append(pa.ListArray.from_arrays(tokens.bounds, values))
+        for side, ids, ends in (("a", ids_a, ends_a), ("b", ids_b, ends_b)):
+            own_ids, own_ends = by_text(ids, ends), by_text(ends.astype(np.int32), ends)
+            own_ends.values[:] += shifts.repeat(known[side].value_lengths().take(words.values))
+            spans += [pa.ListArray.from_arrays(cuts, own) for own, cuts in (own_ids, own_ends)]
 
         # Each stretch between two ends, of either side, is where exactly one pair overlaps.
         sides = np.bincount(np.concatenate([ends_a, ends_b]))
         link_ends, group_ends = np.flatnonzero(sides), np.flatnonzero(sides == 2)
         pairs = ids_a[ends_a.searchsorted(link_ends)].astype(np.int64) << 32
-        pairs |= ids_b[ends_b.searchsorted(link_ends)]
+        pairs = pa.array(pairs | ids_b[ends_b.searchsorted(link_ends)]).dictionary_encode()
 
         group_bounds = np.append(0, group_ends)
         halves = [
-            _joined(pc.cast(ids, pa.string()), ends.searchsorted(group_bounds, "right"), ",")
+            joined(pc.cast(ids, pa.string()), ends.searchsorted(group_bounds, "right"), ",")
             for ids, ends in ((ids_a, ends_a), (ids_b, ends_b))
         ]
         first_groups = group_ends.searchsorted(bounds, "right")
-        by_word = _joined(pc.binary_join_element_wise(*halves, "|"), first_groups, ";")
+        by_word = joined(pc.binary_join_element_wise(*halves, "|"), first_groups, ";")
         return [
             *spans,
             Lists(np.diff(first_groups)[words.values], words.bounds).reduce(np.add),
-            _joined(by_word.take(words.values), words.bounds, ";"),
-            _tallied(pairs, by_text(link_ends)[0]),
+            joined(by_word.take(words.values), words.bounds, ";"),
+            _tallied(pairs.dictionary.to_numpy(), by_text(pairs.indices.to_numpy(), link_ends)),
         ]
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The spaces before which both sides start afresh; none if one of them might not."""
-        if not (self.first.keeps_words_apart and self.second.keeps_words_apart):
-            return np.zeros(0, np.int64)
-        spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-        return spaces[_BEGINS_WORD[data[spaces + 1]] & ~_MAY_END_SPACE[data[spaces - 1]]]
-
-    def _tokenize(self, column: pa.Array) -> tuple:
-        """The words' bounds, which of them both sides spell, and each side's ids and ends of those.
+    def _tokenize(self, column: pa.Array) -> pa.RecordBatch:
+        """Whether both sides spell each word, and if so each side's ids and ends within it.
 
         One call to a tokenizer takes many words, as far as they cannot affect each other.
         """
         words = Texts(column)
         starts = words.bounds[:-1]
-        opens = np.isin(starts, self._word_starts(words.data), invert=True)
+        opens = np.isin(starts, word_starts(words.data) if self._splits else [], invert=True)
         opens[run_starts(starts // _PASSAGE_BYTES)] = True
-        sides = [each.tokenize(column, starts[opens]) for each in (self.first, self.second)]
-        is_faithful = sides[0].is_faithful & sides[1].is_faithful
-        is_spelled = np.repeat(is_faithful, words.sizes)
-        kept = [is_spelled[side.ends - 1] for side in sides]
-        tokens = [(side.ids[own], side.ends[own]) for side, own in zip(sides, kept)]
-        return words.bounds, is_faithful, *tokens
+        first, second = (side.tokenize(column, starts[opens]) for side in (self.first, self.second))
+        is_faithful = first.is_faithful & second.is_faithful
+
+        def by_word(tokens: Tokens) -> pa.Array:
+            owners = words.bounds.searchsorted(tokens.ends) - 1
+            kept = is_faithful[owners]
+            ends = (tokens.ends - starts[owners]).astype(np.int32)
+            bounds = tokens.ends[kept].searchsorted(words.bounds, "right")
+            return struct_lists(bounds, id=tokens.ids[kept], end=ends[kept])
+
+        return pa.record_batch({"faithful": is_faithful, "a": by_word(first), "b": by_word(second)})
+
+    @cached_property
+    def _splits(self) -> bool:
+        return self.first.keeps_words_apart and self.second.keeps_words_apart
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._tokenize)
 
 
 @dataclass
@@ -225,12 +235,11 @@ def _least_common_count(counts: DataFrame, most_pairs: int) -> int:
 
 def _tallied(pairs: np.ndarray, held: Lists) -> pa.Array:
     """`LINK` records for each text, from the positions in `pairs` that it holds."""
-    distinct, codes = np.unique(pairs, return_inverse=True)
-    keys, times = np.unique(held.rows << 32 | codes[held.values], return_counts=True)
+    keys, times = np.unique(held.rows << 32 | held.values, return_counts=True)
     records = np.empty(len(keys), LINK)
-    records["pair"], records["times"] = distinct[keys & 0xFFFFFFFF], times
+    records["pair"], records["times"] = pairs[keys & 0xFFFFFFFF], times
     bounds = keys.searchsorted(np.arange(len(held.bounds)) << 32)
-    return _binary(records.view(np.uint8), bounds * LINK.itemsize)
+    return binary_column(records.view(np.uint8), bounds * LINK.itemsize)
 
 
 def _records(column: pa.Array) -> Lists:
@@ -242,10 +251,7 @@ def _ids_of(pairs: np.ndarray) -> dict[str, np.ndarray]:
     return {"id_a": (pairs >> 32).astype(np.int32), "id_b": pairs.astype(np.int32)}
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _joined(strings: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, strings), separator)
+def _laid_out(by_word: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words' tokens, and their ends once the words lie between these `bounds`."""
+    ids, ends = (field.to_numpy() for field in by_word.flatten().flatten())
+    return ids, ends + bounds[by_word.value_parent_indices().to_numpy()]

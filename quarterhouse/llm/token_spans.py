@@ -155,4 +155,4 @@ def _flat(lists: Iterable[list[int]]) -> np.ndarray:
 
 
 def _shifted(lists: list[list[int]], offsets: np.ndarray) -> np.ndarray:
-    return _flat(lists) + np.repeat(offsets, list(map(len, lists)))
+    return _flat(lists) + np.repeat(offsets, np.fromiter(map(len, lists), np.int64))

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from quarterhouse.llm import queries
@@ -10,6 +12,7 @@ from quarterhouse.llm.alignment import LINK, WEIGHTS, align, count_links, weigh_
 from quarterhouse.llm.frames import settle
 from quarterhouse.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from quarterhouse.llm.tokens import tokenizer_file
+from quarterhouse.llm.word_memo import WordMemo
 from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.made_up import AWKWARD_TEXTS, jumble, prose
@@ -82,3 +85,17 @@ def test_weights_are_the_same_whether_counts_are_shipped_or_joined(aligned, span
     assert weighed.columns == ["doc_id", *WEIGHTS]
     expected = plain.link_weights([plain.token_links(*sides) for sides in spans])
     assert [row[1:] for row in rows_of(weighed)] == expected
+
+
+@pytest.mark.parametrize(("max_bytes", "computed"), [(1 << 20, 3), (0, 5)])
+def test_a_word_is_tokenized_once_while_the_memo_has_room(max_bytes, computed):
+    asked = []
+
+    def lengths(words: pa.Array) -> pa.RecordBatch:
+        asked.extend(words)
+        return pa.record_batch({"length": pc.binary_length(words)})
+
+    memo = WordMemo(lengths, max_bytes)
+    for words in ([b"a", b"bb"], [b"ccc", b"a"], [b"bb"]):
+        assert memo(pa.array(words))["length"].to_pylist() == list(map(len, words))
+    assert len(asked) == computed
