@@ -29,8 +29,8 @@ STANDARD_FILTERS = ("A", "B", "C", "D", "E")
 MOST_FILTERS = 7
 MOST_MASK_BITS = 9
 
-# How many groups share the copies of one text.
-_SALT_BUCKETS = 4096
+# How many groups share the copies of one text. Spark splits a group that is still too large.
+_SALT_BUCKETS = 256
 _FIELD = np.dtype("<i8")
 
 
