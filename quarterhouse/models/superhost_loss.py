@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.flags import present
@@ -71,5 +71,16 @@ def score_newest_losses(listings: DataFrame) -> DataFrame:
 
     regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4)
     model = regression.fit(training.withColumn("label", F.col("lost_status").cast("double")))
-    scored = model.transform(examples.where(F.col("next_quarter") == newest))
-    return scored.select(*reported, vector_to_array("probability")[1].alias("loss_probability"))
+    scored = examples.where(F.col("next_quarter") == newest)
+    return scored.select(*reported, _probability(model).alias("loss_probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression. A fit on one class has an infinite intercept, giving 0 or 1.
+
+    `transform` would send the model to the tasks with its training summary. That holds the session,
+    which cannot be serialized once any job has observed metrics in it.
+    """
+    features, weights = vector_to_array("features"), model.coefficients.toArray().tolist()
+    terms = (features[position] * weight for position, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

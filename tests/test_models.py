@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterhouse.jobs.queries import serving_views
 from quarterhouse.models import queries
 from quarterhouse.models.occupancy_forecast import forecast_newest_occupancy
 from quarterhouse.models.price_imputation import impute_newest_prices
@@ -143,3 +144,10 @@ def test_fewer_listings_than_segments(spark, tmp_path, empty_dir):
     segments = queries.listing_segments(spark, lone_listing(tmp_path, ("alba", "2025-Q1")))
     assert rows_of(segments) == [("1", "alba", "2025-Q1", 0)]
     assert queries.listing_segments(spark, empty_dir).isEmpty()
+
+
+def test_every_model_runs_in_the_session_that_loaded_its_tables(spark, odd_dir, warehouse):
+    serving_views(spark, odd_dir, warehouse.path)
+    for model in (*PREDICTORS, queries.listing_segments):
+        predictions = [row[-1] for row in model(spark, warehouse.path).collect()]
+        assert predictions and None not in predictions
