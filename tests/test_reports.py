@@ -239,3 +239,31 @@ def test_handover_networks_follow_chains_across_cities(answer):
         ("d", "d", 1, 1),
         ("z", "z", 1, 0),
     ]
+
+
+def test_lost_and_gained_status_pair_every_earlier_version_with_the_current_one(answer):
+    courses = {"lost": "t?f", "back": "tft", "twice": "ftft", "never": "ff", "unknown": "?t"}
+    listings = [
+        listing(host, f"2025-Q{number}", host_id=host, host_is_superhost=status)
+        for host, course in {**courses, None: "tf"}.items()
+        for number, status in enumerate(course, 1)
+    ]
+    assert answer(reports.lost_superhost, listings) == [("lost", "alba", "2025-Q1", "2025-Q3")]
+    assert answer(reports.gained_superhost, listings) == [
+        ("back", "alba", "2025-Q3"),
+        ("twice", "alba", "2025-Q4"),
+        ("twice", "alba", "2025-Q4"),
+    ]
+
+
+def test_each_superhost_version_of_a_host_who_lost_the_status_has_a_row(answer):
+    course = [("t", "1"), ("t", "2"), ("f", "2"), ("f", "3")]
+    listings = [
+        listing("1", f"2025-Q{number}", host_is_superhost=status, host_listings_count=count)
+        for number, (status, count) in enumerate(course, 1)
+    ]
+    assert answer(reports.lost_superhost, listings) == [
+        ("h", "alba", "2025-Q1", "2025-Q4"),
+        ("h", "alba", "2025-Q2", "2025-Q4"),
+    ]
+    assert answer(reports.gained_superhost, listings) == []
