@@ -1,20 +1,32 @@
-"""Landed CSV files into bronze: every record as delivered, with lineage and an audit trail."""
+"""Landed CSV files into bronze: every record as delivered, with lineage and an audit trail.
+
+Files are loaded in waves, and each wave's outcome is logged before the next begins. Whatever stops
+a run, the next one parses only the files that bronze does not hold yet. A damaged file holds up no
+other: the run finishes all sound files and then fails, naming every damaged one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Set
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.slices import among
+from quarterhouse.jobs.file_log import SUCCESS, WITHDRAWN, FileLog
+from quarterhouse.operators.slices import among, partitions_of
 from quarterhouse.operators.survivors import upsert
-from quarterhouse.plans import tables
-from quarterhouse.plans.tables import BRONZE_AUDIT, LOADED_FILES
+from quarterhouse.plans.tables import BRONZE_AUDIT, BRONZE_TABLES, LOADED_FILES, MALFORMED_RECORDS
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel, run_together
-from quarterhouse.sources.landing import DATASETS, Dataset, Delivery
-from quarterhouse.sources.local import local_rows
+from quarterhouse.session import in_parallel
+from quarterhouse.sources.files import is_read_failure
+from quarterhouse.sources.landing import DATASETS, DamagedFiles, Dataset, Delivery, Wave
+from quarterhouse.sources.table import Table
+
+# A way to put a wave's files of one dataset into its bronze table.
+Store = Callable[[Table, Wave, Dataset], None]
 
 
 def utc_now() -> str:
@@ -25,56 +37,40 @@ def utc_now() -> str:
 def ingest(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> None:
     """Replace the three bronze tables with the delivery's files, and audit each file.
 
-    Nothing is written unless every file has landed. Attempts that share a `load_id` are audited
-    once between them.
+    Nothing is written unless every file has landed. An ingest that has not finished is resumed,
+    even with another manifest, and is audited when it finishes. Ingests that share a `load_id` are
+    audited once between them.
     """
     delivery.check()
-    spark, started_at = warehouse.spark, utc_now()
-    in_parallel(spark, lambda each: load_dataset(warehouse, delivery, each, started_at), DATASETS)
-    run_together(
-        spark,
-        lambda: audit_files(warehouse, delivery, started_at, load_id or started_at),
-        lambda: warehouse.table(LOADED_FILES).replace(_file_rows(warehouse, delivery)),
-    )
-
-
-def load_dataset(
-    warehouse: Warehouse, delivery: Delivery, dataset: Dataset, ingested_at: str
-) -> None:
-    """Replace one bronze table with its share of the delivery.
-
-    Each file fills one partition, so the records need no shuffle on their way to Parquet. A gzip
-    file is read by one task, but its row groups give every later step as many tasks as it needs.
-    """
-    records = _stamped(delivery.scan(dataset), dataset, ingested_at)
-    warehouse.table(tables.BRONZE_TABLES[dataset]).replace(records, arranged=True)
+    log = FileLog(warehouse)
+    note = {"first_run": log.first_run if log.can_resume else log.run}
+    if log.can_resume:
+        _withdraw_others(warehouse, log, delivery)
+        _load(warehouse, log, delivery.without(log.in_bronze()), repeat(_exchange))
+    else:
+        _load(warehouse, log, delivery, chain([partial(_start_afresh, note)], repeat(_append)))
+    audit_files(warehouse, delivery, utc_now(), load_id or f"ingest-{note['first_run']}")
+    warehouse.table(LOADED_FILES).replace(delivery.files.coalesce(1), progress=note)
 
 
 def add_files(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Check the delivery's files and add them to bronze, leaving other files' rows alone.
+    """Check the delivery's files and add to bronze those that it does not hold as they are now.
 
-    A file takes the place of its own snapshot's or city's rows, so adding it again doubles nothing.
+    A file takes the place of its own snapshot's or city's rows, and leaves all others alone. If it
+    is damaged, the rows of its earlier issue stay.
     """
-
-    def add(dataset: Dataset) -> None:
-        table, places = warehouse.table(tables.BRONZE_TABLES[dataset]), delivery.places(dataset)
-        records = delivery.scan(dataset, table.read().columns if table.exists() else ())
-        if dataset.quarterly:
-            table.replace_partitions(_stamped(records, dataset, utc_now()), places, arranged=True)
-        else:
-            table.replace_where(among(dataset.lineage_columns, places), records)
-
     delivery.check()
-    in_parallel(warehouse.spark, add, filter(delivery.paths, DATASETS))
+    log = FileLog(warehouse)
+    _load(warehouse, log, delivery.without(log.in_bronze()), repeat(_exchange))
 
 
 def audit_files(warehouse: Warehouse, delivery: Delivery, validated_at: str, load_id: str) -> None:
     """Append one audit row per loaded file, unless this load has done so already."""
     audit = warehouse.table(BRONZE_AUDIT)
     if audit.progress().get("load_id") != load_id:
-        outcome = {"validated_at": F.lit(validated_at), "status": F.lit("SUCCESS")}
-        entries = BRONZE_AUDIT.conform(_file_rows(warehouse, delivery).withColumns(outcome))
-        audit.append(entries, progress={"load_id": load_id})
+        outcome = {"validated_at": F.lit(validated_at), "status": F.lit(SUCCESS)}
+        entries = BRONZE_AUDIT.conform(delivery.files.withColumns(outcome))
+        audit.append(entries.coalesce(1), progress={"load_id": load_id})
 
 
 def not_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -90,19 +86,88 @@ def not_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def mark_loaded(warehouse: Warehouse, delivery: Delivery) -> None:
-    stored, arrived = warehouse.read_or_empty(LOADED_FILES), _file_rows(warehouse, delivery)
-    merged = upsert(stored, arrived, LOADED_FILES.key)
+    merged = upsert(warehouse.read_or_empty(LOADED_FILES), delivery.files, LOADED_FILES.key)
     warehouse.table(LOADED_FILES).replace(merged.hint("rebalance"))
 
 
 def store_malformed_records(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Keep a copy of every record that bronze pads or cuts, and return the table as read back."""
-    return warehouse.store(tables.MALFORMED_RECORDS, delivery.malformed_records().hint("rebalance"))
+    return warehouse.store(MALFORMED_RECORDS, delivery.malformed_records().hint("rebalance"))
+
+
+def _load(warehouse: Warehouse, log: FileLog, delivery: Delivery, stores: Iterable[Store]) -> None:
+    """Put each wave into bronze by the next of `stores`, its three datasets side by side."""
+    damaged: dict[str, str] = {}
+    for wave, store in zip(delivery.waves(), stores):
+        load = partial(_store_sound_files, warehouse, store, wave.opened())
+        for found in in_parallel(warehouse.spark, load, DATASETS):
+            damaged |= found
+        log.record(wave, SUCCESS, utc_now(), damaged)
+    if damaged:
+        raise DamagedFiles(damaged)
+
+
+def _store_sound_files(
+    warehouse: Warehouse, store: Store, wave: Wave, dataset: Dataset
+) -> dict[str, str]:
+    """Return the files that were left out as damaged.
+
+    Sound files are read only once, since damage is sought only after a write has failed. Such a
+    write shows none of its rows. A file without a header is in no scan, so it is tested at once.
+    """
+    table = warehouse.table(BRONZE_TABLES[dataset])
+    damaged = wave.without(wave.headers).damage(dataset)
+    try:
+        store(table, wave.without(damaged), dataset)
+    except Exception as error:
+        if not is_read_failure(error):
+            raise
+        damaged |= wave.without(damaged).damage(dataset)
+        store(table, wave.without(damaged), dataset)
+    return damaged
+
+
+def _start_afresh(note: dict, table: Table, wave: Wave, dataset: Dataset) -> None:
+    """Each file fills one partition, so the records need no shuffle on their way to Parquet.
+
+    A gzip file is read by one task, but its row groups give every later step as many as it needs.
+    """
+    table.replace(_stamped(wave.scan(dataset), dataset), progress=note, arranged=True)
+
+
+def _append(table: Table, wave: Wave, dataset: Dataset) -> None:
+    if wave.paths(dataset):
+        table.append(_joining(table, wave, dataset), arranged=True)
+
+
+def _exchange(table: Table, wave: Wave, dataset: Dataset) -> None:
+    if wave.paths(dataset):
+        _replace_places(table, dataset, wave.places(dataset), _joining(table, wave, dataset))
+
+
+def _withdraw_others(warehouse: Warehouse, log: FileLog, delivery: Delivery) -> None:
+    """Take out what earlier runs have loaded, logged or not, and the delivery no longer has."""
+    unwanted = log.in_bronze().join(delivery.files, "file_path", "anti")
+    for wave in delivery.with_files(unwanted).waves():
+        log.record(wave, WITHDRAWN, utc_now(), {})
+    for dataset, spec in BRONZE_TABLES.items():
+        table = warehouse.table(spec)
+        lineage = list(dataset.path_columns.values())
+        stored = table.partitions() if dataset.quarterly else partitions_of(table.read(), lineage)
+        if places := stored - delivery.places(dataset):
+            _replace_places(table, dataset, places, table.read().limit(0))
+
+
+def _replace_places(table: Table, dataset: Dataset, places: Set[tuple], records: DataFrame) -> None:
+    if dataset.quarterly:
+        table.replace_partitions(records, places, arranged=True)
+    else:
+        table.replace_where(among(dataset.lineage_columns, places), records)
 
 
-def _file_rows(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    return local_rows(warehouse.spark, delivery.files, LOADED_FILES.schema).coalesce(1)
+def _joining(table: Table, wave: Wave, dataset: Dataset) -> DataFrame:
+    return _stamped(wave.scan(dataset, table.read().columns if table.exists() else ()), dataset)
 
 
-def _stamped(records: DataFrame, dataset: Dataset, ingested_at: str) -> DataFrame:
-    return records.withColumn("_ingested_at", F.lit(ingested_at)) if dataset.quarterly else records
+def _stamped(records: DataFrame, dataset: Dataset) -> DataFrame:
+    return records.withColumn("_ingested_at", F.lit(utc_now())) if dataset.quarterly else records

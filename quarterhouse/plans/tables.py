@@ -18,7 +18,8 @@ SOURCE_SNAPSHOT = ("_source_city", "_source_quarter")
 class TableSpec:
     """A table without declared `columns` takes those of the rows written to it.
 
-    Compaction sorts it on `cluster_by`, into files of about `rows_per_file` rows at most.
+    Compaction sorts it on `cluster_by`, into files of about `rows_per_file` rows at most. One that
+    `keeps_closed_apart` is stored as a `HistoryTable`.
     """
 
     layer: str
@@ -27,6 +28,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: str | None = None
     rows_per_file: int = 4_000_000
+    keeps_closed_apart: bool = False
     columns: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -100,6 +102,18 @@ LOADED_FILES = TableSpec(
     key=("file_path",),
     columns={"file_path": "string", "size_bytes": "bigint", "modified_at": "bigint"},
 )
+FILE_OUTCOMES = TableSpec(
+    "bronze",
+    "file_outcomes",
+    key=("file_path", "run"),
+    columns={
+        **LOADED_FILES.columns,
+        "run": "int",
+        "outcome": "string",
+        "error": "string",
+        "recorded_at": "string",
+    },
+)
 MALFORMED_RECORDS = TableSpec(
     "bronze",
     "malformed_records",
@@ -218,6 +232,7 @@ DIM_LISTING = TableSpec(
     "dim_listing",
     key=("listing_id", "city", "effective_start_quarter"),
     cluster_by="listing_id",
+    keeps_closed_apart=True,
     columns={
         "listing_id": "string",
         "city": "string",
@@ -298,5 +313,5 @@ LIVE = (
     LIVE_OCCUPANCY_BY_NEIGHBOURHOOD,
     LIVE_INGEST_QUALITY,
 )
-OTHERS = (LOADED_FILES, MALFORMED_RECORDS, CALENDAR_LATEST_STATE, SUPPLY_SKETCHES)
+OTHERS = (LOADED_FILES, FILE_OUTCOMES, MALFORMED_RECORDS, CALENDAR_LATEST_STATE, SUPPLY_SKETCHES)
 ALL = (*BRONZE, *SILVER, *STAR, *HISTORY, *LIVE, *OTHERS)

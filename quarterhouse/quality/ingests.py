@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.jobs.file_log import SUCCESS
 from quarterhouse.operators.unions import union_strict
-from quarterhouse.plans.tables import BRONZE_AUDIT, BRONZE_TABLES
+from quarterhouse.plans.tables import BRONZE_AUDIT, BRONZE_TABLES, FILE_OUTCOMES
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality.profiling import row_counts
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, Dataset
@@ -16,19 +17,29 @@ LISTING_ID_COLUMNS = {LISTINGS: "id", CALENDAR: "listing_id"}
 
 def audited_files(warehouse: Warehouse) -> DataFrame:
     """Each audited file with its latest status, its number of audits and its rows now in bronze."""
-
-    def rows_per_file(dataset: Dataset) -> DataFrame:
-        lineage = list(dataset.path_columns.values())
-        counts = row_counts(warehouse.read(BRONZE_TABLES[dataset]), lineage, "bronze_rows")
-        return counts.select(dataset.file_path(*lineage), "bronze_rows")
-
-    return (
+    audits = (
         warehouse.read(BRONZE_AUDIT)
-        .groupBy("file_path", F.substring_index("file_path", "/", 1).alias("dataset"))
+        .groupBy("file_path", _dataset())
         .agg(F.max_by("status", "validated_at").alias("status"), F.count("*").alias("audit_rows"))
-        .join(union_strict(map(rows_per_file, BRONZE_TABLES)), "file_path", "left")
-        .fillna({"bronze_rows": 0})
     )
+    return _with_bronze_rows(warehouse, audits)
+
+
+def file_histories(warehouse: Warehouse) -> DataFrame:
+    """Each file that the ingest has tried: how that first went, and what has come of it since.
+
+    `finished_in_run` is the latest run that loaded it, and null while it has never been sound.
+    """
+    finished = F.max(F.when(F.col("outcome") == SUCCESS, F.col("run")))
+    tried = (
+        warehouse.read_or_empty(FILE_OUTCOMES)
+        .groupBy("file_path", _dataset())
+        .agg(F.min_by("outcome", "run").alias("first_outcome"), finished.alias("finished_in_run"))
+    )
+    audits = warehouse.read_or_empty(BRONZE_AUDIT).where(F.col("status") == SUCCESS)
+    audited = row_counts(audits, ["file_path"], "audit_rows")
+    counted = _with_bronze_rows(warehouse, tried).join(audited, "file_path", "left")
+    return counted.fillna({"audit_rows": 0})
 
 
 def bronze_snapshots(warehouse: Warehouse) -> DataFrame:
@@ -48,3 +59,17 @@ def bronze_snapshots(warehouse: Warehouse) -> DataFrame:
         F.count_distinct("listing_id").alias("distinct_listings"),
         F.count("price").alias("priced_rows"),
     )
+
+
+def _dataset() -> Column:
+    return F.substring_index("file_path", "/", 1).alias("dataset")
+
+
+def _with_bronze_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    def rows_per_file(dataset: Dataset) -> DataFrame:
+        lineage = list(dataset.path_columns.values())
+        counts = row_counts(warehouse.read_or_empty(BRONZE_TABLES[dataset]), lineage, "bronze_rows")
+        return counts.select(dataset.file_path(*lineage), "bronze_rows")
+
+    stored = union_strict(map(rows_per_file, BRONZE_TABLES))
+    return files.join(stored, "file_path", "left").fillna({"bronze_rows": 0})

@@ -64,8 +64,11 @@ def build_session(
 
 def task_per_file(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans never pack two files, or parts of one, into one task."""
-    settings = {"spark.sql.files.openCostInBytes": "64g"}
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", "64g")
+    return session
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

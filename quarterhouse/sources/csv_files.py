@@ -17,16 +17,15 @@ from quarterhouse.sources.local import local_rows
 
 Header = tuple[str, ...]
 
-# Quotes are doubled and not escaped. Short records are padded and long ones cut.
-DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+# Quotes are doubled and not escaped. Short records are padded and long ones cut. A file that breaks
+# off fails the scan whatever the session says, or its readable start would pass for the whole.
+DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "ignoreCorruptFiles": False}
 
 # A field and the comma after it.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def read_headers(
-    spark: SparkSession, root: str, places: Sequence[str], file_names: str = "*"
-) -> DataFrame:
+def read_headers(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """The `file_path` and the names in the `header` of each file that `first_lines` finds."""
 
     def unquoted(field: Column) -> Column:
@@ -34,7 +33,7 @@ def read_headers(
         return F.when(field.like('"%"'), inside).otherwise(field)
 
     header = F.transform(_fields(F.col("line")), unquoted).alias("header")
-    return first_lines(spark, root, places, file_names).select("file_path", header)
+    return first_lines(spark, root, paths).select("file_path", header)
 
 
 def scan_csv(

@@ -1,67 +1,174 @@
-"""Names, sizes and first lines of files, gathered by Spark tasks."""
+"""Sizes, first lines and soundness of named files, found out a bounded wave at a time.
+
+Spark plans a scan from a list of paths. So a table of file names is walked in waves, and only the
+named files are touched, never the folders around them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+import re
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quarterhouse.session import task_per_file
-from quarterhouse.sources.folder import Folder, escape_glob
+from quarterhouse.operators.unions import union_strict
+from quarterhouse.session import MAX_THREADS, in_parallel, scratch_folder
+from quarterhouse.sources.folder import Folder, any_of, escape_glob
 from quarterhouse.sources.local import local_rows
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Unless told otherwise, a wave has this many files, or a few for each core of a larger cluster.
+WAVE_FILES = 1000
+FILES_PER_CORE = 4
 
-def list_files(spark: SparkSession, root: str, subfolders: Iterable[str]) -> DataFrame:
-    """Each file in `subfolders`: its `file_path` under `root`, `size_bytes` and `modified_at`.
+_SIZES_PER_JOB = 250
+_FIRST_LINES_PER_JOB = 32
 
-    Spark lists the folders, on the executors once there are many, and opens no file. The time is
-    in milliseconds since 1970, and zero for an empty file.
-    """
-    folder = Folder(spark, root)
-    present = [escape_glob(f"{root}/{name}") for name in subfolders if folder.exists(name)]
-    scan = spark.read.load(present, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    filled = scan.select(
-        _below(folder, F.col("path")),
-        F.col("length").alias("size_bytes"),
-        F.unix_millis("modificationTime").alias("modified_at"),
-    )
-    # The scan has no row for a file of zero bytes, but counts it among its inputs.
-    inputs = local_rows(spark, zip(scan.inputFiles()), "url string")
-    names = inputs.select(relative_path(folder, F.col("url")))
-    return names.join(filled, "file_path", "left").fillna(0)
+
+def waves(files: DataFrame, size: int | None = None) -> Iterator[list[Row]]:
+    """The rows in lists of at most `size`. The first is empty if there is no row."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    rows, size = files.toLocalIterator(), size or max(WAVE_FILES, FILES_PER_CORE * cores)
+    yield list(islice(rows, size))
+    while wave := list(islice(rows, size)):
+        yield wave
 
 
-def first_lines(
-    spark: SparkSession, root: str, places: Sequence[str], file_names: str = "*"
+def map_waves(
+    files: DataFrame, action: Callable[[list[Row]], DataFrame], size: int | None = None
 ) -> DataFrame:
-    """The `file_path` and first non-blank `line` of text files, compressed or not.
+    """The results of `action` on all `waves`. Each but the last goes to shared scratch space."""
+    spark, remaining, earlier = files.sparkSession, waves(files, size), None
+    latest = action(next(remaining))
+    for wave in remaining:
+        earlier = earlier or scratch_folder(spark, "waves")
+        latest.write.parquet(earlier, mode="append")
+        latest = action(wave)
+    return spark.read.schema(latest.schema).parquet(earlier).union(latest) if earlier else latest
 
-    `places` are files or folders under `root`, in which the glob `file_names` chooses. Every file
-    has a task of its own, which stops at that line.
+
+def list_files(files: DataFrame, root: str, wave_files: int | None = None) -> DataFrame:
+    """Add the `size_bytes` and `modified_at` of each row's `file_path` under `root`.
+
+    The time is in milliseconds since 1970, and both are null where there is no such file. No file
+    is opened. The answer is settled by this call, so it stays the same while files come and go.
     """
-    paths = [escape_glob(f"{root}/{place}") for place in places]
-    reader = task_per_file(spark).read.options(recursiveFileLookup=True, pathGlobFilter=file_names)
-    lines = reader.text(paths).where("_metadata.file_block_start = 0")
-    lines = lines.where(F.col("value").rlike(r"\S")).select("_metadata.file_path", "value")
-    return _first_of_each_task(lines).select(
-        relative_path(Folder(spark, root), F.col("file_path")), F.col("value").alias("line")
-    )
+    spark = files.sparkSession
+    folder, unknown = Folder(spark, root), F.lit(None).cast("bigint")
+    schema = files.withColumns({"size_bytes": unknown, "modified_at": unknown}).schema
+
+    def look_up(rows: Sequence[Row]) -> list[tuple]:
+        # A scan tells nothing of a file without bytes, so what it leaves out is asked for singly.
+        scan = _scan_sizes(spark, folder, any_of(row.file_path for row in rows))
+        filled = {path: status for path, *status in scan.collect()}
+        statuses = (filled.get(row.file_path) or folder.status(row.file_path) for row in rows)
+        return [(*row, *(status or (None, None))) for row, status in zip(rows, statuses)]
+
+    def with_statuses(wave: list[Row]) -> DataFrame:
+        shares = _dealt(wave, math.ceil(len(wave) / _SIZES_PER_JOB))
+        return local_rows(spark, chain(*in_parallel(spark, look_up, shares)), schema).coalesce(1)
+
+    return map_waves(files, with_statuses, wave_files)
+
+
+def discover_files(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
+    """What `list_files` tells of every file under `subfolder` that has any bytes."""
+    return _scan_sizes(spark, Folder(spark, root), escape_glob(subfolder))
+
+
+def first_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The `file_path` and first non-blank `line` of text files under `root`, compressed or not.
+
+    A file has no row if it is blank or cannot be read that far; damage further on does not matter.
+    Each file has a limit of its own, since nothing else stops a scan early: Spark feeds a Python
+    function its whole partition even after it has returned.
+    """
+    is_filled = F.col("value").rlike(r"\S")
+
+    def first_line(path: str) -> DataFrame:
+        lines = _lines(spark, root, [path], skip_damage=True).where(is_filled)
+        return lines.select(F.lit(path).alias("file_path"), "value").coalesce(1).limit(1)
+
+    def read(group: Sequence[str]) -> list[Row]:
+        return union_strict(map(first_line, group)).collect()
+
+    jobs = max(math.ceil(len(paths) / _FIRST_LINES_PER_JOB), MAX_THREADS // 2)
+    found = in_parallel(spark, read, _dealt(paths, jobs))
+    return local_rows(spark, chain(*found), "file_path string, line string")
+
+
+def damaged_files(spark: SparkSession, root: str, paths: Sequence[str]) -> dict[str, str]:
+    """The text files among `paths` that cannot be read to their end, each with the reason.
+
+    One bad file fails a whole job. So the files are read in groups, side by side, and only a group
+    that fails is split and read again.
+    """
+
+    def among(group: Sequence[str]) -> dict[str, str]:
+        try:
+            _lines(spark, root, group, skip_damage=False).count()
+        except (PySparkException, Py4JJavaError) as error:
+            if not is_read_failure(error):
+                raise
+            return damaged_files(spark, root, group) if group[1:] else {group[0]: _reason(error)}
+        return {}
+
+    return dict(ChainMap(*in_parallel(spark, among, _dealt(paths, MAX_THREADS))))
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed over an input file, and not for a fault of the cluster or the output."""
+    return "FAILED_READ_FILE" in str(error)
 
 
 def relative_path(root: Folder, url: Column) -> Column:
     """`file_path`: a file's path under `root`, from the encoded form in which scans give it."""
-    return _below(root, F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))))
+    return _below(root, _unquoted(url))
+
+
+def partition_value(name: str) -> Column:
+    """The value of the innermost `name=value` folder in a file's `path`."""
+    value = _unquoted(F.regexp_extract("path", f"(?s).*/{name}=([^/]*)/", 1))
+    return F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias(name)
+
+
+def _unquoted(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _dealt(items: Sequence, hands: int) -> list[Sequence]:
+    return [items[first::hands] for first in range(min(hands, len(items)))]
+
+
+def _scan_sizes(spark: SparkSession, root: Folder, pattern: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    try:
+        scan = reader.load(f"{escape_glob(root.path)}/{pattern}", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        scan = local_rows(spark, [], BINARY_FILE_SCHEMA)
+    return scan.select(
+        _below(root, F.col("path")),
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("modified_at"),
+    )
+
+
+def _lines(spark: SparkSession, root: str, paths: Sequence[str], skip_damage: bool) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damage)
+    return reader.text([escape_glob(f"{root}/{path}") for path in paths])
 
 
-def _first_of_each_task(rows: DataFrame) -> DataFrame:
-    """A limit is planned as one per task below one over all tasks. This keeps only the former."""
-    spark = rows.sparkSession
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    per_task = rows.limit(1)._jdf.logicalPlan().child()
-    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+def _reason(error: Exception) -> str:
+    return [str(error).partition("\n")[0], *re.findall("Caused by: (.*)", str(error))][-1]
 
 
 def _below(root: Folder, path: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
 from urllib.parse import unquote
@@ -16,6 +17,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def any_of(paths: Iterable[str]) -> str:
+    """A pattern for these paths, each with a folder in it, that Hadoop resolves without listing.
+
+    Hadoop takes off one level of escapes as it expands the braces. It cannot match a colon, so
+    paths that have one are left out.
+    """
+    escaped = (escape_glob(escape_glob(path)) for path in paths if ":" not in path)
+    return "{" + (",".join(path.replace(",", r"\,") for path in escaped) or "no/file") + "}"
+
+
 def partition_values(path: str) -> tuple[str, ...]:
     """The values that Spark reads from the `name=value` folders of a path."""
     return tuple(unquote(step.partition("=")[2]) for step in path.split("/") if "=" in step)
@@ -34,6 +45,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def status(self, name: str) -> tuple[int, int] | None:
+        """A file's size and modification time, or None if there is no such file."""
+        found = self._fs.getFileStatus(self._resolve(name)) if self.exists(name) else None
+        return (found.getLen(), found.getModificationTime()) if found and found.isFile() else None
+
     @cached_property
     def uri(self) -> str:
         """The one spelling of this folder's path, with its scheme."""

@@ -1,27 +1,28 @@
 """The landing folder: which files should be there, which are, and what they hold.
 
 A manifest is a DataFrame of the snapshots to load, with the columns `city` and `quarter_label`.
-The checks are Spark queries. A load collects the names and headers of the files that it is about
-to read, at most three for each manifest row, since a scan is planned from those.
+Only the files that it calls for are looked up or opened, so whatever else has landed, sound or not,
+costs nothing and changes nothing. However long the manifest, they are handled a wave at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.slices import distinct_values
-from quarterhouse.operators.unions import union_strict
+from quarterhouse.operators.slices import distinct_values, partitions_of
+from quarterhouse.operators.unions import union_drifting, union_strict
 from quarterhouse.sources.csv_files import Header, ragged_records, read_headers, scan_csv
-from quarterhouse.sources.files import list_files
-from quarterhouse.sources.folder import Folder, partition_values
+from quarterhouse.sources.files import damaged_files, discover_files, list_files, map_waves, waves
+from quarterhouse.sources.folder import partition_values
+from quarterhouse.sources.local import local_rows
 
 log = logging.getLogger(__name__)
 
@@ -108,13 +109,23 @@ DATASETS = (LISTINGS, CALENDAR, NEIGHBOURHOODS)
 FILE_COLUMNS = ("file_path", "dataset", "city", "quarter_label")
 
 
-class IncompleteLanding(FileNotFoundError):
-    """Expected files are missing or empty; `problems` gives the status of each."""
+class BadFiles(OSError):
+    """Some expected files cannot be loaded; `problems` says what is wrong with each."""
+
+    summary: str
 
     def __init__(self, problems: Mapping[str, str]):
         self.problems = dict(sorted(problems.items()))
-        listed = "".join(f"\n  {status}: {file}" for file, status in self.problems.items())
-        super().__init__(f"The landing folder is incomplete:{listed}")
+        listed = "".join(f"\n  {problem}: {file}" for file, problem in self.problems.items())
+        super().__init__(f"{self.summary}:{listed}")
+
+
+class IncompleteLanding(BadFiles, FileNotFoundError):
+    summary = "The landing folder is incomplete"
+
+
+class DamagedFiles(BadFiles):
+    summary = "All sound files are loaded, but these must be fetched again"
 
 
 def expected_files(manifest: DataFrame) -> DataFrame:
@@ -134,8 +145,7 @@ def expected_files(manifest: DataFrame) -> DataFrame:
 
 def find_expected(manifest: DataFrame, landing_dir: str) -> DataFrame:
     """`expected_files` with their `size_bytes` and `modified_at`, both null for a missing file."""
-    landed = list_files(manifest.sparkSession, landing_dir, [each.name for each in DATASETS])
-    return expected_files(manifest).join(landed, "file_path", "left")
+    return list_files(expected_files(manifest), landing_dir)
 
 
 def check_manifest(manifest: DataFrame, landing_dir: str) -> DataFrame:
@@ -166,30 +176,56 @@ def complete_cities(manifest: DataFrame, landing_dir: str) -> DataFrame:
     return manifest.where(~F.col("city").isin(distinct_values(waiting, "city")))
 
 
+def check_contents(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """Read each found file to its end, and mark it SOUND or, with the `error`, DAMAGED."""
+    files = _examine_found(manifest, landing_dir, damaged_files, "error string")
+    status = F.when(F.isnull("error"), "SOUND").otherwise("DAMAGED")
+    return files.select(*FILE_COLUMNS, status.alias("status"), "error")
+
+
+def found_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """Each found file with the names in its `header`, which is null if it has no readable one."""
+    return _examine_found(manifest, landing_dir, _headers_of, "header array<string>")
+
+
 def header_drift(manifest: DataFrame, landing_dir: str) -> DataFrame:
-    """Per found file, each expected column that is MISSING from its header, and each EXTRA one."""
-    spark = manifest.sparkSession
-    checked = [each for each in DATASETS if each.expected_columns]
-    folder = Folder(spark, landing_dir)
-    subfolders = [each.name for each in checked if folder.exists(each.name)]
-    file_names = "{" + ",".join(each.file_name for each in checked) + "}"
-    headers = read_headers(spark, landing_dir, subfolders, file_names)
+    """How each found file's header departs from the columns that are expected of it.
 
+    A `column_name` is MISSING, EXTRA or REPEATED. A file that is blank, or damaged before the end
+    of its header, misses all columns and is also marked UNREADABLE. No file makes the check fail.
+    """
+    checked = [each for each in DATASETS if each.expected_columns]
     header = F.coalesce("header", F.array())
     expected = F.coalesce(
         *(F.when(F.col("dataset") == it.name, F.lit([*it.expected_columns])) for it in checked)
     )
-    drifts = F.create_map(
-        *(F.lit("MISSING"), F.array_except(expected, header)),
-        *(F.lit("EXTRA"), F.array_except(header, expected)),
-    )
-    return (
-        find_expected(manifest, landing_dir)
-        .where(F.col("size_bytes") > 0)
-        .join(headers, "file_path", "left")
-        .select(*FILE_COLUMNS, F.explode(drifts).alias("drift", "names"))
-        .select(*FILE_COLUMNS, F.explode("names").alias("column_name"), "drift")
-    )
+    repeats = F.filter(header, lambda name, position: F.array_position(header, name) <= position)
+    drifts = {
+        "MISSING": F.array_except(expected, header),
+        "EXTRA": F.array_except(header, expected),
+        "REPEATED": F.array_distinct(repeats),
+        "UNREADABLE": F.when(F.isnull("header"), F.array(F.lit(None).cast("string"))),
+    }
+    return _by_column(found_headers(manifest, landing_dir), FILE_COLUMNS, "drift", drifts)
+
+
+def header_changes(manifest: DataFrame, landing_dir: str) -> DataFrame:
+    """The columns ADDED, DROPPED or MOVED since the city's last readable file of the same dataset.
+
+    This tells when a publisher changed its format, in columns that nobody expects too. A column has
+    moved if its rank among those that both files have is another.
+    """
+    in_order = Window.partitionBy("dataset", "city").orderBy("quarter_label")
+    readable = found_headers(manifest, landing_dir).where(F.isnotnull("header"))
+    lagged = {"previous_quarter": "quarter_label", "before": "header"}
+    pairs = readable.withColumns({name: F.lag(of).over(in_order) for name, of in lagged.items()})
+    old_order, order = F.array_intersect("before", "header"), F.array_intersect("header", "before")
+    changes = {
+        "ADDED": F.array_except("header", "before"),
+        "DROPPED": F.array_except("before", "header"),
+        "MOVED": F.filter(order, lambda name, rank: name != F.get(old_order, rank)),
+    }
+    return _by_column(pairs, [*FILE_COLUMNS, "previous_quarter"], "change", changes)
 
 
 def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
@@ -200,12 +236,13 @@ def check_headers(manifest: DataFrame, landing_dir: str) -> DataFrame:
 
 def scan_dataset(spark: SparkSession, landing_dir: str, dataset: Dataset) -> DataFrame:
     """Every record of all the dataset's landed files, in a manifest or not."""
-    files = list_files(spark, landing_dir, [dataset.name])
+    files = discover_files(spark, landing_dir, dataset.name)
     levels = (F.regexp_extract("file_path", f"/{name}=([^/]*)", 1) for name in dataset.path_columns)
     is_own = F.col("file_path") == dataset.file_path(*levels)
-    delivery = Delivery(files.where(is_own & (F.col("size_bytes") > 0)), landing_dir)
-    delivery.check()
-    return delivery.scan(dataset)
+    scans = []
+    for wave in Delivery(files.where(is_own), landing_dir).waves():
+        scans.append(wave.opened().scan(dataset, scans[-1].columns if scans else ()))
+    return union_drifting(scans)
 
 
 class LandedFile(NamedTuple):
@@ -217,78 +254,158 @@ class LandedFile(NamedTuple):
 
 
 class Delivery:
-    """The files that one run is to load, from rows with the columns of `LandedFile`."""
+    """The `files` that one run is to load, as rows with the columns of `LandedFile`.
+
+    They stay a DataFrame, and come out of it in waves of at most `wave_files`.
+    """
 
-    def __init__(self, files: DataFrame, landing_dir: str):
-        self._spark, self._landing_dir = files.sparkSession, str(landing_dir)
-        self.files = sorted(map(LandedFile._make, files.select(*LandedFile._fields).collect()))
+    def __init__(self, files: DataFrame, landing_dir: str, wave_files: int | None = None):
+        self.files = files.select(*LandedFile._fields)
+        self._landing_dir, self._wave_files = str(landing_dir), wave_files
 
     @classmethod
-    def expected(cls, manifest: DataFrame, landing_dir: str) -> Delivery:
-        return cls(find_expected(manifest, landing_dir), landing_dir)
+    def expected(
+        cls, manifest: DataFrame, landing_dir: str, wave_files: int | None = None
+    ) -> Delivery:
+        return cls(find_expected(manifest, landing_dir), landing_dir, wave_files)
 
-    @property
+    @cached_property
     def fingerprint(self) -> str:
         """The same for two deliveries only if no file was added, removed or issued again."""
-        return hashlib.sha256(repr((self._landing_dir, self.files)).encode()).hexdigest()[:16]
+        content = self.files.agg(F.bit_xor(F.xxhash64(*LandedFile._fields))).first()[0]
+        return hashlib.sha256(repr((self._landing_dir, content)).encode()).hexdigest()[:16]
 
     def check(self) -> None:
-        """Raise `IncompleteLanding` if files are missing or empty, and warn of missing columns."""
-        problems = {
-            file.file_path: "MISSING" if file.size_bytes is None else "EMPTY"
-            for file in self.files
-            if not file.size_bytes
-        }
-        if problems:
-            raise IncompleteLanding(problems)
+        """Raise `IncompleteLanding` if files are missing or empty."""
+        lacking = self.files.where(F.coalesce("size_bytes", F.lit(0)) == 0).collect()
+        if lacking:
+            statuses = {path: "MISSING" if size is None else "EMPTY" for path, size, _ in lacking}
+            raise IncompleteLanding(statuses)
+
+    def with_files(self, files: DataFrame) -> Delivery:
+        return Delivery(files, self._landing_dir, self._wave_files)
+
+    def of(self, dataset: Dataset) -> Delivery:
+        return self.with_files(self.files.where(F.col("file_path").startswith(f"{dataset.name}/")))
+
+    def without(self, files: DataFrame) -> Delivery:
+        """What is left without those of `files` that have not changed since."""
+        return self.with_files(self.files.join(files, list(LandedFile._fields), "anti"))
+
+    def places(self, dataset: Dataset) -> frozenset[tuple[str, ...]]:
+        """The partitions that a dataset's files fill: a city and, if they have one, a quarter."""
+        paths = partitions_of(self.of(dataset).files, ["file_path"])
+        return frozenset(partition_values(path) for (path,) in paths)
+
+    def waves(self) -> Iterator[Wave]:
+        """Largest files first: a wave lasts as long as its largest, so they should be alike."""
+        in_order = self.files.orderBy(F.desc("size_bytes"), "file_path")
+        return map(self._wave, waves(in_order, self._wave_files))
+
+    def malformed_records(self) -> DataFrame:
+        """Each record with more or fewer fields than its file's header, and that `problem`."""
+        found = self.files.where(F.col("size_bytes") > 0)
+        ragged = map_waves(found, lambda rows: self._wave(rows).opened().ragged(), self._wave_files)
+        is_short = F.col("record_fields") < F.col("header_fields")
+        return ragged.withColumns(
+            {
+                "dataset": F.substring_index("file_path", "/", 1),
+                "problem": F.when(is_short, "TOO_FEW_FIELDS").otherwise("TOO_MANY_FIELDS"),
+            }
+        )
+
+    def _wave(self, rows: list[Row]) -> Wave:
+        return Wave(self.files.sparkSession, self._landing_dir, list(map(LandedFile._make, rows)))
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Landed files that are few enough to plan scans from, and once `opened`, their headers."""
+
+    spark: SparkSession
+    landing_dir: str
+    files: Sequence[LandedFile]
+    headers: Mapping[str, Header] = field(default_factory=dict)
+
+    def opened(self) -> Wave:
+        """Read the headers, and warn of each that lacks an expected column."""
+        paths = [file.file_path for file in self.files]
+        wave = replace(self, headers=_headers_of(self.spark, self.landing_dir, paths))
         for dataset in DATASETS:
-            for file, header in self._headers_of(dataset).items():
+            for file, header in sorted(wave._headers(dataset).items()):
                 if missing := [name for name in dataset.expected_columns if name not in header]:
                     log.warning("%s lacks the expected columns %s", file, ", ".join(missing))
+        return wave
+
+    def without(self, paths: Container[str]) -> Wave:
+        return replace(self, files=[file for file in self.files if file.file_path not in paths])
 
     def paths(self, dataset: Dataset) -> list[str]:
         return [path for path, _, _ in self.files if path.startswith(f"{dataset.name}/")]
 
     def places(self, dataset: Dataset) -> frozenset[tuple[str, ...]]:
-        """The city, and the quarter if it has one, of each of a dataset's files."""
+        """As `Delivery.places`."""
         return frozenset(map(partition_values, self.paths(dataset)))
 
+    def damage(self, dataset: Dataset) -> dict[str, str]:
+        """Those of a dataset's files that cannot be read to their end, each with the reason."""
+        return damaged_files(self.spark, self.landing_dir, self.paths(dataset))
+
     def scan(self, dataset: Dataset, stored_columns: Sequence[str] = ()) -> DataFrame:
-        """Every record of a dataset's files, with its city and quarter.
+        """Every record of a dataset's files that have a header, with its city and quarter.
 
         Missing columns are left null. `stored_columns` are those of a table that the rows will
         join, so that they keep their names.
         """
         known = dict.fromkeys([*dataset.columns, *stored_columns])
         return scan_csv(
-            self._spark,
-            self._landing_dir,
-            self._headers_of(dataset),
+            self.spark,
+            self.landing_dir,
+            self._headers(dataset),
             path_columns=dataset.path_columns,
             known_columns=[name for name in known if name not in dataset.lineage_columns],
             reserved_columns=dataset.lineage_columns,
             multiline=dataset.multiline,
         )
 
-    def malformed_records(self) -> DataFrame:
-        """Each record with more or fewer fields than its file's header, and that `problem`."""
-        ragged = union_strict(
-            ragged_records(self._spark, self._landing_dir, self._headers_of(each), each.multiline)
+    def ragged(self) -> DataFrame:
+        """The records that `scan` pads or cuts."""
+        return union_strict(
+            ragged_records(self.spark, self.landing_dir, self._headers(each), each.multiline)
             for each in DATASETS
         )
-        is_short = F.col("record_fields") < F.col("header_fields")
-        return ragged.withColumns(
-            {
-                "dataset": F.substring_index("file_path", "/", 1),
-                "problem": F.when(is_short, "TOO_FEW_FIELDS").otherwise("TOO_MANY_FIELDS"),
-            }
-        )
 
-    @cached_property
-    def _headers(self) -> dict[str, Header]:
-        paths = [file.file_path for file in self.files if file.size_bytes]
-        found = read_headers(self._spark, self._landing_dir, paths).collect()
-        return {file: tuple(header) for file, header in found}
+    def _headers(self, dataset: Dataset) -> dict[str, Header]:
+        return {path: self.headers[path] for path in self.paths(dataset) if path in self.headers}
+
+
+def _headers_of(spark: SparkSession, landing_dir: str, paths: Sequence[str]) -> dict[str, Header]:
+    found = read_headers(spark, landing_dir, paths).collect() if paths else []
+    return {path: tuple(header) for path, header in found}
+
+
+def _examine_found(
+    manifest: DataFrame,
+    landing_dir: str,
+    examine: Callable[[SparkSession, str, list[str]], Mapping[str, object]],
+    finding: str,
+) -> DataFrame:
+    """The found files, with a column `finding` for what `examine` tells of each wave's paths."""
+    spark = manifest.sparkSession
+    schema = ", ".join([*(f"{name} string" for name in FILE_COLUMNS), finding])
+
+    def with_findings(wave: list[Row]) -> DataFrame:
+        findings = examine(spark, landing_dir, [file.file_path for file in wave])
+        return local_rows(spark, [(*file, findings.get(file.file_path)) for file in wave], schema)
+
+    found = find_expected(manifest, landing_dir).where(F.col("size_bytes") > 0)
+    return map_waves(found.select(*FILE_COLUMNS), with_findings)
+
 
-    def _headers_of(self, dataset: Dataset) -> dict[str, Header]:
-        return {path: self._headers[path] for path in self.paths(dataset) if path in self._headers}
+def _by_column(
+    files: DataFrame, shown: Sequence[str], label: str, names: Mapping[str, Column]
+) -> DataFrame:
+    """One row per `column_name` in each list of `names`, with the list's key as its `label`."""
+    lists = F.map_from_arrays(F.lit(list(names)), F.array(*names.values()))
+    labelled = files.select(*shown, F.explode(lists).alias(label, "names"))
+    return labelled.select(*shown, F.explode("names").alias("column_name"), label)

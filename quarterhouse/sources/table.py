@@ -11,17 +11,19 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import count
+from itertools import chain, count
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quarterhouse.functions.flags import holds
 from quarterhouse.operators.unions import union_drifting
 from quarterhouse.session import PARQUET_OPTIONS
+from quarterhouse.sources.files import BINARY_FILE_SCHEMA, partition_value
 from quarterhouse.sources.folder import Folder, escape_glob, partition_values
 from quarterhouse.sources.local import local_rows
 
@@ -29,7 +31,7 @@ from quarterhouse.sources.local import local_rows
 # the table's path thus fails, where it would otherwise mix current and superseded rows.
 WRITES, MARKERS, NOTICE = "_writes", "_markers", "read-this-table-through-quarterhouse.txt"
 
-_watchers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
+_watchers: WeakKeyDictionary[SparkContext, dict[Hashable, tuple]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,18 @@ class Table:
     def exists(self) -> bool:
         return self._folder.exists(_marker_name(1))
 
-    def watch(self, name: str, action: Callable[[], object]) -> None:
-        """Call `action` after each write to this table in this session, until `name` is reused."""
-        _watchers.setdefault(self.spark, {})[name] = self._folder.uri, action
+    def watch(self, name: Hashable, action: Callable[[], object]) -> None:
+        """Call `action` after each of this application's writes here, until `name` is reused."""
+        _watchers.setdefault(self.spark.sparkContext, {})[name] = self._folder.uri, action
+
+    def version(self) -> int:
+        """The number of finished writes. Markers have no gaps, so a few probes find the newest."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.exists(_marker_name(number))
+
+        beyond = next(1 << power for power in count() if is_unused(1 << power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def progress(self) -> dict:
         """The notes of all finished writes, later ones taking precedence."""
@@ -67,16 +78,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds."""
-        marker = self._marker()
-        if marker is None:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        schema = StructType.fromJson(marker.schema)
-        if not marker.folders:
-            return local_rows(self.spark, [], schema)
-        base = f"{self.path}/{WRITES}"
-        folders = [escape_glob(f"{base}/{folder}") for folder in marker.folders]
-        stored = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
-        return stored.to(schema.toNullable())
+        return self._scan(self._marker())
+
+    def files(self) -> DataFrame:
+        """The partition, as text, and the `path` of each data file."""
+        listing = self._scan(self._marker(), "binaryFile", StructType.fromDDL(BINARY_FILE_SCHEMA))
+        return listing.select(*map(partition_value, self.partition_by), "path")
+
+    def partitions(self) -> set[tuple[str, ...]]:
+        folders = self._marker().folders if self.exists() else ()
+        return set(map(_partition_of, chain(*map(self._partition_folders, folders))))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions in one task each and let Spark split the large ones."""
@@ -141,23 +152,26 @@ class Table:
             return []
         live = {each for folder in marker.folders for each in self._partition_folders(folder)}
         in_use = {folder.partition("/")[0] for folder in live}
-        newest, folders = self._newest(), []
+        newest, folders = self.version(), []
         for version in self._glob("write=*"):
             if _write_number(version) <= newest:
                 folders += self._partition_folders(version) if version in in_use else [version]
         return sorted(f"{self.path}/{WRITES}/{folder}" for folder in folders if folder not in live)
 
-    def _newest(self) -> int:
-        """The newest marker's number, or 0. Numbers have no gaps, so a few probes find it."""
-
-        def is_unused(number: int) -> bool:
-            return not self._folder.exists(_marker_name(number))
-
-        beyond = next(1 << power for power in count() if is_unused(1 << power))
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+    def _scan(
+        self, marker: _Marker | None, source: str = "parquet", schema: StructType | None = None
+    ) -> DataFrame:
+        if marker is None:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        schema = schema or StructType.fromJson(marker.schema)
+        if not marker.folders:
+            return local_rows(self.spark, [], schema)
+        base = f"{self.path}/{WRITES}"
+        folders = [escape_glob(f"{base}/{folder}") for folder in marker.folders]
+        return self.spark.read.load(folders, source, schema, basePath=base).to(schema.toNullable())
 
     def _marker(self, number: int | None = None) -> _Marker | None:
-        number = self._newest() if number is None else number
+        number = self.version() if number is None else number
         if not number:
             return None
         return _Marker(**json.loads(self._folder.read_line(_marker_name(number))))
@@ -171,7 +185,7 @@ class Table:
         return self._glob("/".join([folder, *levels])) if levels else [folder]
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
-        version = f"write={self._newest() + 1}-{uuid.uuid4().hex[:12]}"
+        version = f"write={self.version() + 1}-{uuid.uuid4().hex[:12]}"
         writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
         path = f"{self.path}/{WRITES}/{version}"
         writer.parquet(path, partitionBy=list(self.partition_by) or None)
@@ -186,9 +200,11 @@ class Table:
         if not before and not self._folder.exists(NOTICE):
             self._folder.write_line(NOTICE, f"The last of {MARKERS} names the current {WRITES}.")
         notes = {**(before.progress if before else {}), **(progress or {})}
-        marker = _Marker(folders, schema.jsonValue(), notes)
+        # Notes on columns describe the files of one write, and must not travel on with their rows.
+        plain = StructType([StructField(each.name, each.dataType) for each in schema])
+        marker = _Marker(folders, plain.jsonValue(), notes)
         self._folder.write_line(_marker_name(number), json.dumps(asdict(marker)))
-        for uri, action in list(_watchers.get(self.spark, {}).values()):
+        for uri, action in list(_watchers.get(self.spark.sparkContext, {}).values()):
             if uri == self._folder.uri:
                 action()
 

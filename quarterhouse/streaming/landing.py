@@ -36,7 +36,7 @@ def start_bronze(
         expected = find_expected(manifest() if callable(manifest) else manifest, landing_dir)
         outstanding = not_loaded(state, not_loaded(warehouse, expected.where(is_ready)))
         delivery = Delivery(outstanding, landing_dir)
-        if delivery.files:
+        if not outstanding.isEmpty():
             add_files(warehouse, delivery)
             mark_loaded(state, delivery)
 

@@ -51,6 +51,13 @@ def land(folder: Path, dataset: Dataset, text: str, *place: str) -> str:
     return name
 
 
+def cut_short(file: Path) -> bytes:
+    """Leave half of a file, as a download that broke off does, and return all that it held."""
+    whole = file.read_bytes()
+    file.write_bytes(whole[: len(whole) // 2])
+    return whole
+
+
 def land_all(folder: Path, listings=(), calendar=(), neighbourhoods=()) -> list[tuple[str, str]]:
     """Land the rows as a complete set of files, and return the manifest's rows."""
     snapshots = sorted({(row["_source_city"], row["_source_quarter"]) for row in listings})
