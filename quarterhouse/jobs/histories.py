@@ -23,6 +23,7 @@ from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
+from quarterhouse.sources.history_table import HistoryTable
 from quarterhouse.sources.table import Table
 
 
@@ -85,7 +86,7 @@ def merge_quarter(warehouse: Warehouse, history: History, fact: DataFrame, quart
     newest = max(merged_snapshots(warehouse.table(history.spec)).quarters, default=quarter)
     if quarter < newest:
         raise QuarterOutOfOrder(f"{history.spec.name} holds {newest}, so {quarter} is too old")
-    _merge(warehouse, history, fact, quarter, Snapshots.of(fact.where(F.col(QUARTER) == quarter)))
+    _merge(warehouse, history, fact, Snapshots.of(fact.where(F.col(QUARTER) == quarter)))
 
 
 def merge_new_quarters(
@@ -105,7 +106,7 @@ def merge_new_quarters(
         backfill(warehouse, history, fact, late)
         for label in sorted((pending - late).quarters):
             arrived = (pending - late).where(lambda _, quarter, label=label: quarter == label)
-            _merge(warehouse, history, fact, label, arrived)
+            _merge(warehouse, history, fact, arrived)
         return merge_log(warehouse, history, fact, pending)
 
     return union_strict(in_parallel(warehouse.spark, catch_up, histories))
@@ -146,18 +147,21 @@ def merge_log(
 def backfill(warehouse: Warehouse, history: History, fact: DataFrame, late: Snapshots) -> None:
     """Take the `late` snapshots into a stored history as `fact` now has them, even with no rows.
 
-    Every later version of their cities may move, so those cities are rebuilt, and `fact` must hold
-    their other merged snapshots too. Unmerged ones are left to `merge_new_quarters`.
+    Every later version of their cities may move, so those cities are replayed from the earliest of
+    them on. `fact` must hold all their merged snapshots that are not retired; a retired one cannot
+    be late. Unmerged snapshots are left to `merge_new_quarters`.
     """
+    oldest = warehouse.oldest_quarter()
+    late = late.where(lambda _, quarter: quarter >= oldest)
     if not late:
         return
-    table = warehouse.table(history.spec)
-    wanted = merged_snapshots(table) | late
-    rebuilt = wanted.where(lambda city, _: (city,) in late.cities)
-    absent = rebuilt - Snapshots.of(fact.where(late.city_rows))
+    wanted, since = merged_snapshots(warehouse.table(history.spec)) | late, min(late.quarters)
+    needed = wanted.where(lambda city, quarter: (city,) in late.cities and quarter >= oldest)
+    absent = needed - Snapshots.of(fact.where(late.city_rows))
     if lost := absent - late:
         raise IncompleteFact(f"{history.spec.name} would lose the snapshots {sorted(lost.pairs)}")
-    _replace_cities(table, late, history.build(fact.where(rebuilt.rows)), wanted - absent)
+    snapshots = history.snapshots(fact.where(needed.rows & (F.col(QUARTER) >= since)))
+    _revise(warehouse, history, scd2.replay, snapshots, late, wanted - absent)
 
 
 def follow_fact(warehouse: Warehouse, changed: Snapshots) -> None:
@@ -166,6 +170,17 @@ def follow_fact(warehouse: Warehouse, changed: Snapshots) -> None:
     in_parallel(warehouse.spark, lambda each: backfill(warehouse, each, fact, changed), HISTORIES)
 
 
+def merge_figures(warehouse: Warehouse, merged: Snapshots) -> list[Figure]:
+    """The `merge_log` of both histories for these snapshots of the stored listing fact."""
+    fact = warehouse.read(tables.FACT_LISTING_SNAPSHOT)
+    logs = union_strict(merge_log(warehouse, history, fact, merged) for history in HISTORIES)
+    return [
+        Figure(entry.dimension, entry[QUARTER], metric, entry[metric], entry.snapshot_entities)
+        for entry in logs.collect()
+        for metric in LOGGED
+    ]
+
+
 def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The versions that only one state of a history has, as REMOVED or ADDED."""
     change = F.when(F.col("copies_gained") > 0, "ADDED").otherwise("REMOVED")
@@ -181,7 +196,7 @@ def _load(warehouse: Warehouse, history: History, fact: DataFrame) -> list[Figur
     if spec.cluster_by:
         files = entities.total() // spec.rows_per_file + 1
         ranges = snapshots.repartitionByRange(files, spec.cluster_by)
-        versions = scd2.build_history(ranges, history.dimension).sortWithinPartitions(*spec.key)
+        versions = scd2.build_history(ranges, history.dimension)
     else:
         versions = table.arrange(history.build(fact))
 
@@ -197,24 +212,35 @@ def _load(warehouse: Warehouse, history: History, fact: DataFrame) -> list[Figur
     ]
 
 
-def _merge(
-    warehouse: Warehouse, history: History, fact: DataFrame, quarter: str, arrived: Snapshots
+def _merge(warehouse: Warehouse, history: History, fact: DataFrame, arrived: Snapshots) -> None:
+    """Merge snapshots that are all of one quarter."""
+    if arrived:
+        merged = merged_snapshots(warehouse.table(history.spec)) | arrived
+        snapshot = history.snapshots(fact.where(arrived.rows))
+        _revise(warehouse, history, scd2.apply_snapshot, snapshot, arrived, merged)
+
+
+def _revise(
+    warehouse: Warehouse,
+    history: History,
+    apply: Callable[[DataFrame, DataFrame, Dimension, str], DataFrame],
+    snapshots: DataFrame,
+    changed: Snapshots,
+    merged: Snapshots,
 ) -> None:
-    table = warehouse.table(history.spec)
-    snapshot = history.snapshots(fact.where(arrived.rows))
-    if table.exists():
-        stored = table.read().where(arrived.city_rows)
-        versions = scd2.apply_snapshot(stored, snapshot, history.dimension, quarter)
-    else:
-        versions = scd2.open_versions(snapshot, history.dimension, quarter)
-    _replace_cities(table, arrived, versions, merged_snapshots(table) | arrived)
+    """`apply` the snapshots to the cities that have `changed`, from the earliest quarter on."""
+    table, since = warehouse.table(history.spec), min(changed.quarters)
 
+    def revised(stored: DataFrame) -> DataFrame:
+        return apply(stored.where(changed.city_rows), snapshots, history.dimension, since)
 
-def _replace_cities(table: Table, of: Snapshots, versions: DataFrame, merged: Snapshots) -> None:
-    if table.partition_by == ("city",):
-        table.replace_partitions(versions, of.cities, progress=_note(merged))
+    if isinstance(table, HistoryTable):
+        unsettled = table.read(since) if table.exists() else warehouse.read_or_empty(history.spec)
+        versions = revised(unsettled).unionByName(unsettled.where(~changed.city_rows))
+        table.replace_since(since, versions, progress=_note(merged))
     else:
-        table.replace_where(of.city_rows, versions, progress=_note(merged))
+        versions = revised(warehouse.read_or_empty(history.spec))
+        table.replace_partitions(versions, changed.cities, progress=_note(merged))
 
 
 def _note(merged: Snapshots) -> dict:

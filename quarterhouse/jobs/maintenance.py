@@ -1,24 +1,29 @@
 """Compaction and clustering of the large gold tables.
 
 After a rewrite, the files of a partition cover disjoint ranges of the lookup column, so Parquet's
-statistics let a lookup skip all but one of them.
+statistics let a lookup skip all but one of them. The same statistics later show that the partition
+needs no other rewrite, so checking a tidy table costs one small read per file.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total, total_if
 from quarterhouse.operators.diff import row_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.operators.unions import union_drifting
+from quarterhouse.plans.buckets import outdated_copies
 from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel, materialize
+from quarterhouse.sources.footers import read_footers, sorted_files
+from quarterhouse.sources.history_table import MIXED, PART
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
@@ -37,7 +42,7 @@ REPORTED = (
     "files_after",
 )
 
-_FILE = "_metadata.file_path"
+_FILE, _ROW = "_metadata.file_path", "_metadata.row_index"
 
 
 def compact_gold(warehouse: Warehouse, specs: Iterable[TableSpec] = CLUSTERED) -> None:
@@ -58,42 +63,70 @@ def compact(
     a refresh, a condition on the partition columns confines the search to those `partitions`.
     """
     table, rows_per_file = warehouse.table(spec), rows_per_file or spec.rows_per_file
-    rows = table.read()
-    if rows.isLocal():  # The table has no files.
+    if (rows := table.read()).isLocal():  # The table has no files.
         return
-    if partitions is not None:
-        rows.groupBy(*spec.partition_by).count().where(partitions)  # Raises on any other column.
-        rows = rows.where(partitions)
-    sizes = _untidy_partitions(spec, rows, rows_per_file)
-    if not sizes:
+    sizes = _untidy_partitions(spec, table, partitions, rows_per_file)
+    if not any(sizes.values()):
         return
 
-    order = list(dict.fromkeys([*spec.partition_by, spec.cluster_by, *spec.key]))
     store = table.replace_partitions if spec.partition_by else table.replace
-    if spec.partition_by:
-        rows = rows.where(among(spec.partition_by, sizes))
-    spread = rows.repartitionByRange(math.ceil(sum(sizes.values()) / rows_per_file), *order)
-    store(spread.sortWithinPartitions(*order), arranged=True)
+    files = math.ceil(sum(sizes.values()) / rows_per_file)
+    store(clustered(spec, _within(spec, rows, sizes), files), arranged=True)
+
+
+def clustered(spec: TableSpec, rows: DataFrame, ranges: int) -> DataFrame:
+    """The rows of a table in so many sorted ranges of equal size, ready to be written."""
+    order = dict.fromkeys([*spec.partition_by, spec.cluster_by, *spec.key])
+    spread = rows.repartitionByRange(ranges, *order)
+    return sorted_files(spread, spec.partition_by, spec.cluster_by, *spec.key)
+
+
+def replace_clustered(table: Table, rows: DataFrame) -> None:
+    """Replace a table with rows that are in sorted ranges already, and note that they are."""
+    table.replace(rows, progress={"clustered_version": table.version() + 1}, arranged=True)
+
+
+def was_written_clustered(table: Table) -> bool:
+    """Whether the table's latest write was by `replace_clustered`."""
+    return table.progress().get("clustered_version") == table.version()
+
+
+def compact_merged_versions(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Cluster each part that merges have written to a `HistoryTable`, and no other."""
+    parts = replace(spec, partition_by=(PART,), keeps_closed_apart=False)
+    compact(warehouse, parts, partitions=F.col(PART) != MIXED)
+
+
+def file_layout(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Per partition, from footers alone: its rows, files and range of keys, and if it `is_tidy`.
+
+    That is null where only the rows can tell, since their writer did not say that it sorted them.
+    """
+    footers = _footers(spec, warehouse.table(spec))
+    verdicts = _verdicts(footers, spec.partition_by, spec.rows_per_file)
+    ends = [F.col(end).cast("string").alias(f"{end}_key") for end in ("least", "greatest")]
+    return _placed(spec, verdicts, "row_count", *ends, "overlapping_files", "is_tidy", "files")
 
 
 def superseded_folders(warehouse: Warehouse) -> DataFrame:
     """Every folder that a table of the warehouse has left behind, for a retention policy."""
     found = in_parallel(warehouse.spark, Table.superseded_folders, warehouse.tables())
-    folders = [(folder,) for of_table in found for folder in of_table]
+    folders = [(folder,) for own in (*found, outdated_copies(warehouse)) for folder in own]
     return local_rows(warehouse.spark, folders, "folder string")
 
 
 def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
     """Per partition, the `REPORTED` figures of a table as read before and after `compact`."""
     old_files = _placed(spec, before, _FILE).distinct()
-    new_files = materialize(_file_figures(spec, after))
+    located = _placed(spec, after, _FILE, _ROW, spec.cluster_by)
+    new_files = materialize(_file_figures(located, PLACE, spec.cluster_by))
     whole_row = F.struct(*after.columns).alias("row")
     changed = row_diff(*(_placed(spec, rows, whole_row) for rows in (before, after)))
     keys = _placed(spec, after, F.col(spec.cluster_by).alias("key"))
     figures = union_drifting(
         [
             old_files.select(*PLACE, F.lit(1).alias("files_before")),
-            _with_overlaps(new_files).withColumn("files_after", F.lit(1)),
+            _with_overlaps(new_files, PLACE).withColumn("files_after", F.lit(1)),
             keys.groupBy(*PLACE).agg(F.count_distinct("key").alias("distinct_keys")),
             changed.select(*PLACE, F.abs("copies_gained").alias("changed_rows")),
         ]
@@ -101,15 +134,51 @@ def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> D
     return figures.groupBy(*PLACE).agg(*(total(name).alias(name) for name in REPORTED))
 
 
-def _untidy_partitions(spec: TableSpec, rows: DataFrame, rows_per_file: int) -> dict[tuple, int]:
-    """The row count of each partition that needs a rewrite. Only the lookup column is read."""
+def _untidy_partitions(
+    spec: TableSpec, table: Table, partitions: Column | None, rows_per_file: int
+) -> dict[tuple, int]:
+    """The row count of each partition that needs a rewrite.
+
+    The lookup column is read only in those partitions whose footers leave the answer open.
+    """
+
+    def judged(files: DataFrame) -> dict[tuple, Row]:
+        verdicts = _verdicts(files, spec.partition_by, rows_per_file).collect()
+        return {verdict[: len(spec.partition_by)]: verdict for verdict in verdicts}
+
+    verdicts = judged(_footers(spec, table, partitions))
+    if unsure := [partition for partition, its in verdicts.items() if its.is_tidy is None]:
+        rows = _within(spec, table.read(), unsure).select("*", _FILE, _ROW)
+        verdicts |= judged(_file_figures(rows, spec.partition_by, spec.cluster_by))
+    return {partition: its.row_count for partition, its in verdicts.items() if its.is_tidy is False}
+
+
+def _footers(spec: TableSpec, table: Table, partitions: Column | None = None) -> DataFrame:
+    files = table.files() if partitions is None else table.files().where(partitions)
+    described = read_footers(files, table.read().schema[spec.cluster_by])
+    return described.where(~F.col("row_count").eqNullSafe(0))
+
+
+def _verdicts(files: DataFrame, by: Sequence[str], rows_per_file: int) -> DataFrame:
+    """The totals of each partition's files, and whether it `is_tidy`, or null if unknown."""
+    count, overlaps = F.count("*"), total("overlapping_files")
     small_files = F.count_if(F.col("row_count") < SMALL_SHARE * rows_per_file)
-    is_tidy = F.bool_and("is_sorted") & (total("overlapping_files") == 0)
-    is_tidy &= small_files <= MOST_SMALL_FILES
-    files = _with_overlaps(_file_figures(spec, rows))
-    verdicts = files.groupBy(*PLACE).agg(is_tidy.alias("is_tidy"), F.sum("row_count").alias("size"))
-    untidy = verdicts.where(~F.col("is_tidy")).select("size", *spec.partition_by).collect()
-    return {tuple(partition): size for size, *partition in untidy}
+    is_sorted = F.when(F.count("is_sorted") == count, F.bool_and("is_sorted"))
+    is_tidy = is_sorted & (overlaps == 0) & (small_files <= MOST_SMALL_FILES)
+    totals = {
+        "row_count": F.sum("row_count"),
+        "least": F.min("least"),
+        "greatest": F.max("greatest"),
+        "overlapping_files": overlaps,
+        "is_tidy": F.when(F.count("row_count") == count, is_tidy),
+        "files": count,
+    }
+    named = (figure.alias(name) for name, figure in totals.items())
+    return _with_overlaps(files, by).groupBy(*by).agg(*named).where(F.col("files") > 0)
+
+
+def _within(spec: TableSpec, rows: DataFrame, partitions: Iterable[tuple]) -> DataFrame:
+    return rows.where(among(spec.partition_by, partitions)) if spec.partition_by else rows
 
 
 def _placed(spec: TableSpec, rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -119,23 +188,18 @@ def _placed(spec: TableSpec, rows: DataFrame, *columns: Column | str) -> DataFra
     return rows.select(F.lit(spec.name).alias("table_name"), *partition, *columns)
 
 
-def _file_figures(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _file_figures(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Per file, its size and range of keys. It `is_sorted` if each key ends before the next."""
-    key = F.col(spec.cluster_by).alias("key")
-    per_key = (
-        _placed(spec, rows, _FILE, "_metadata.row_index", key)
-        .groupBy(*PLACE, "file_path", "key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("row_index").alias("first_row"),
-            F.max("row_index").alias("last_row"),
-        )
+    per_key = rows.groupBy(*by, "file_path", F.col(key).alias("key")).agg(
+        F.count("*").alias("row_count"),
+        F.min("row_index").alias("first_row"),
+        F.max("row_index").alias("last_row"),
     )
-    by_key = Window.partitionBy(*PLACE, "file_path").orderBy("key")
+    by_key = Window.partitionBy(*by, "file_path").orderBy("key")
     in_order = F.lag("last_row", default=-1).over(by_key) < F.col("first_row")
     return (
         per_key.withColumn("in_order", in_order)
-        .groupBy(*PLACE, "file_path")
+        .groupBy(*by, "file_path")
         .agg(
             F.sum("row_count").alias("row_count"),
             total_if(F.isnull("key"), "row_count").alias("null_key_rows"),
@@ -146,7 +210,7 @@ def _file_figures(spec: TableSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_overlaps(files: DataFrame) -> DataFrame:
+def _with_overlaps(files: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add `overlapping_files`: how many earlier files' ranges of keys a file reaches into.
 
     In one sweep over the keys, a range that opens overlaps all that are open. At equal keys closing
@@ -158,7 +222,7 @@ def _with_overlaps(files: DataFrame) -> DataFrame:
         F.struct(least.alias("at"), width.alias("step")),
         F.when(least < greatest, F.struct(greatest.alias("at"), F.lit(-1).alias("step"))),
     )
-    sweep = Window.partitionBy(*PLACE).orderBy("at", "step")
+    sweep = Window.partitionBy(*by).orderBy("at", "step")
     open_ranges = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     swept = files.select("*", F.inline(edges)).withColumn("overlapping_files", open_ranges)
     return swept.where(F.col("step") >= 0).drop("at", "step")

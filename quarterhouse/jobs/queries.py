@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.jobs import clean, histories, latest_state, maintenance, serving, star
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, silver, tables
+from quarterhouse.plans.buckets import bucket_facts
 from quarterhouse.plans.history import HOST, LISTING
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.reports.queries import occupancy_rate_by_neighbourhood
 from quarterhouse.session import in_parallel, materialize, run_together
 
 
@@ -154,6 +156,28 @@ def serving_views(
     return serving.describe_views(spark, serving.register_views(warehouse))
 
 
+def gold_file_layout(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and compact the three large gold tables, and describe each partition by its footers."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    _store_star(warehouse, Layers(spark, data_dir))
+    histories.load_histories(warehouse)
+    maintenance.compact_gold(warehouse)
+    layouts = union_strict(maintenance.file_layout(warehouse, spec) for spec in tables.CLUSTERED)
+    return layouts.drop("files")
+
+
+def bucketed_neighbourhood_occupancy(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the star, bucket both facts, and join them unshuffled into neighbourhood occupancy."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    _store_star(warehouse, Layers(spark, data_dir))
+    bucket_facts(warehouse)
+    return occupancy_rate_by_neighbourhood(spark, warehouse.path)
+
+
 def _store_star(warehouse: Warehouse, layers: Layers) -> None:
     clean.build_silver(warehouse, layers.bronze_listings, layers.bronze_calendar)
     star.build_star(warehouse, layers.bronze_neighbourhoods)

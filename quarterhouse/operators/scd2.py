@@ -94,6 +94,25 @@ def compare(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> Da
     return current.join(incoming, list(dimension.key), "full").withColumn("outcome", outcome)
 
 
+def open_at(quarter: str) -> Column:
+    """True for the versions that `quarter` or a later one may change: all not closed before it."""
+    return F.isnull(END) | (F.col(END) >= quarter)
+
+
+def replay(
+    history: DataFrame, snapshots: DataFrame, dimension: Dimension, quarter: str
+) -> DataFrame:
+    """The history with `snapshots`, all from `quarter` on, in place of what it had of that time.
+
+    Each version that was current before stands in for all its entity's earlier snapshots, so those
+    are not needed, and any number of quarters takes one shuffle.
+    """
+    earlier = rewind(history, quarter)
+    carried = earlier.where(CURRENT).withColumnRenamed(START, QUARTER).select(*snapshots.columns)
+    replayed = build_history(snapshots.unionByName(carried), dimension)
+    return replayed.unionByName(earlier.where(~F.col(CURRENT)))
+
+
 def rewind(history: DataFrame, quarter: str) -> DataFrame:
     """The history as it stood before `quarter` and all later ones were applied."""
     end = F.when(F.col(END) < quarter, F.col(END))

@@ -8,6 +8,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.plans import gold, history, silver, tables
+from quarterhouse.plans.buckets import bucketed_facts
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 
@@ -62,6 +63,16 @@ class Layers:
             return silver.calendar_keys(self.bronze_calendar)
         return silver.calendar_blocks(self.bronze_calendar, columns)
 
+    def days_and_listings(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The `calendar` of availability and the `listings` with `columns`, to join by listing.
+
+        They come from the bucketed facts while those are current, and then join without a shuffle.
+        """
+        if bucketed := bucketed_facts(self.warehouse):
+            days, listings = bucketed
+            return days, listings.select(*tables.LISTING_SNAPSHOT, *columns)
+        return self.calendar("available"), self.listings(*columns)
+
     @_unless_stored(tables.BRONZE_LISTINGS)
     def bronze_listings(self) -> DataFrame:
         return self._extract("raw_listings")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.plans.snapshots import Snapshots
-from quarterhouse.plans.tables import ALL, TableSpec
+from quarterhouse.plans.tables import ALL, SILVER_LISTINGS, TableSpec
 from quarterhouse.session import scratch_folder
 from quarterhouse.sources.folder import Folder
+from quarterhouse.sources.history_table import HistoryTable
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
+# The note on silver listings that says from which quarter on snapshots are kept.
+OLDEST_QUARTER = "oldest_quarter"
+
 
 class Warehouse:
     """The tables under `path`, or under a new scratch folder if no path is given."""
@@ -20,7 +24,14 @@ class Warehouse:
         self.path = str(path) if path else scratch_folder(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.layer}/{spec.name}", spec.partition_by)
+        path = f"{self.path}/{spec.layer}/{spec.name}"
+        if spec.keeps_closed_apart:
+            return HistoryTable(self.spark, path, spec.key)
+        return Table(self.spark, path, spec.partition_by)
+
+    def oldest_quarter(self) -> str:
+        """The quarter before which snapshots are retired, or an empty string if none are."""
+        return self.table(SILVER_LISTINGS).progress().get(OLDEST_QUARTER, "")
 
     def tables(self) -> list[Table]:
         """Every table that is stored here, the streams' working tables included."""
@@ -46,17 +57,19 @@ class Warehouse:
         table.replace(spec.conform(rows), arranged=arranged)
         return table.read()
 
-    def store_snapshots(self, spec: TableSpec, snapshots: Snapshots, rows: DataFrame) -> None:
+    def store_snapshots(
+        self, spec: TableSpec, snapshots: Snapshots, rows: DataFrame, *, arranged: bool = False
+    ) -> None:
         """Put `rows` in the place of their `snapshots`, in a table that is partitioned by city.
 
         If all are new they are appended. Otherwise their cities have to be rewritten.
         """
         table, stored = self.table(spec), self.read_if_stored(spec)
         if stored is None or not Snapshots.of(stored.where(snapshots.rows)).pairs:
-            table.append(rows)
+            table.append(rows, arranged=arranged)
         else:
-            other_quarters = stored.where(snapshots.city_rows & ~snapshots.rows)
-            table.replace_partitions(rows.unionByName(other_quarters), snapshots.cities)
+            whole_cities = rows.unionByName(stored.where(snapshots.city_rows & ~snapshots.rows))
+            table.replace_partitions(whole_cities, snapshots.cities, arranged=arranged)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that this progress describes."""

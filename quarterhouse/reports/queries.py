@@ -61,8 +61,8 @@ def city_comparison_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market dashboard's figures per quarter, by neighbourhood, by city and overall."""
     layers = Layers(spark, data_dir)
-    fact = layers.listings("host_id", "neighbourhood_key", "room_type", "price")
-    return market.market_overview(fact, layers.calendar("available"), layers.dim_neighbourhood)
+    days, fact = layers.days_and_listings("host_id", "neighbourhood_key", "room_type", "price")
+    return market.market_overview(fact, days, layers.dim_neighbourhood)
 
 
 def occupancy_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,8 @@ def city_occupancy_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_rate_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of booked listing-days per neighbourhood and snapshot."""
     layers = Layers(spark, data_dir)
-    return occupancy.by_neighbourhood(
-        layers.calendar("available"), layers.listings("neighbourhood_key"), layers.dim_neighbourhood
-    )
+    days, fact = layers.days_and_listings("neighbourhood_key")
+    return occupancy.by_neighbourhood(days, fact, layers.dim_neighbourhood)
 
 
 def occupancy_by_room_type_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +191,8 @@ def superhost_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def superhost_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, rating and occupancy of superhosts' listings beside those of other hosts."""
     layers = Layers(spark, data_dir)
-    offers = layers.listings("host_id", "price", "review_scores_rating")
-    return hosts.superhost_premium(offers, layers.calendar("available"), layers.dim_host)
+    days, offers = layers.days_and_listings("host_id", "price", "review_scores_rating")
+    return hosts.superhost_premium(offers, days, layers.dim_host)
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +203,8 @@ def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts_by_booked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hosts with most booked nights in each snapshot, ties included."""
     layers = Layers(spark, data_dir)
-    priced = layers.listings("host_id", "price")
-    return hosts.top_hosts_by_booked_nights(priced, layers.calendar("available"))
+    days, priced = layers.days_and_listings("host_id", "price")
+    return hosts.top_hosts_by_booked_nights(priced, days)
 
 
 def host_handover_networks(spark: SparkSession, data_dir: str) -> DataFrame:

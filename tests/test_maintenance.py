@@ -2,6 +2,8 @@
 
 import itertools
 import random
+from dataclasses import replace
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -9,9 +11,17 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from quarterhouse.jobs.maintenance import compact, compaction_report
+from quarterhouse.jobs.maintenance import (
+    clustered,
+    compact,
+    compaction_report,
+    file_layout,
+    replace_clustered,
+    was_written_clustered,
+)
 from quarterhouse.jobs.queries import gold_compact_and_cluster
 from quarterhouse.plans.tables import TableSpec
+from quarterhouse.sources.footers import read_footers
 from quarterhouse.sources.local import local_rows
 from tests.compare import assert_same, defined, rows_of
 
@@ -126,3 +136,61 @@ def test_the_report_notices_lost_and_altered_rows(warehouse):
     after = warehouse.store(SPEC, local_rows(warehouse.spark, rows, before.schema))
     changes = compaction_report(SPEC, before, after).select("city", "changed_rows")
     assert rows_of(changes) == [("lost", 1), ("moved", 2), ("same", 0)]
+
+
+def test_tidy_partitions_are_recognised_without_reading_a_row(warehouse, scattered):
+    compact(warehouse, SPEC, rows_per_file=100)
+    table = warehouse.table(SPEC)
+    version = table.version()
+    # Everything before the footers is wiped on purpose, so a scan would fail.
+    for file in Path(table.path).rglob("*.parquet"):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+
+    compact(warehouse, SPEC, rows_per_file=100)
+
+    assert table.version() == version
+    layout = file_layout(warehouse, replace(SPEC, rows_per_file=100))
+    assert rows_of(layout.select("city", "row_count", "is_tidy")) == [
+        ("large", 1_160, True),
+        ("small", 40, True),
+    ]
+
+
+def test_footers_tell_what_they_can_and_leave_the_rest_open(warehouse):
+    lookups = {"a/b 50%": [[None, 3, 1]], "nulls": [[None]], "overlapping": [[1, 3], [2, 4]]}
+    files = [[(0, key, city) for key in file] for city, its in lookups.items() for file in its]
+    store_files(warehouse, *files)
+    assert rows_of(file_layout(warehouse, SPEC).drop("table_name", "quarter_label")) == [
+        ("a/b 50%", 3, "1", "3", 0, None, 1),
+        ("nulls", 1, None, None, 0, None, 1),
+        ("overlapping", 4, "1", "4", 1, False, 2),
+    ]
+
+
+def test_rows_that_are_stored_again_do_not_pass_for_sorted(warehouse, scattered):
+    compact(warehouse, SPEC)
+    warehouse.store(SPEC, warehouse.read(SPEC).coalesce(1).sortWithinPartitions("city", "id"))
+    assert rows_of(file_layout(warehouse, SPEC).select("is_tidy")) == [(None,), (None,)]
+
+
+def test_rows_are_read_where_arrow_cannot_reach_the_files(warehouse, scattered, monkeypatch):
+    def out_of_reach(files, key):
+        return read_footers(files.withColumn("path", F.concat(F.lit("other-"), "path")), key)
+
+    monkeypatch.setattr("quarterhouse.jobs.maintenance.read_footers", out_of_reach)
+    assert rows_of(file_layout(warehouse, SPEC).select("row_count", "files")) == [(None, 4)] * 2
+    compact(warehouse, SPEC)
+    version = warehouse.table(SPEC).version()
+    compact(warehouse, SPEC)
+    assert (len(warehouse.read(SPEC).inputFiles()), warehouse.table(SPEC).version()) == (2, version)
+
+
+def test_a_clustered_write_vouches_for_the_table_only_until_the_next(warehouse, scattered):
+    table = warehouse.table(SPEC)
+    replace_clustered(table, clustered(SPEC, scattered, ranges=2))
+    assert was_written_clustered(table)
+    assert rows_of(file_layout(warehouse, SPEC).select("is_tidy")) == [(True,), (True,)]
+    store_files(warehouse, [(0, 5, "large")])
+    assert not was_written_clustered(table)
