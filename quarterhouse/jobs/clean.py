@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total
+from quarterhouse.jobs.maintenance import replace_clustered
 from quarterhouse.jobs.task_log import Figure
 from quarterhouse.operators.day_blocks import BLOCK, as_days, days_per_row, pack
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.slices import among
+from quarterhouse.operators.survivors import with_keys_of, without_keys_of
 from quarterhouse.plans import silver
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import (
     BRONZE_CALENDAR,
     BRONZE_LISTINGS,
+    LISTING_SNAPSHOT,
     SILVER_CALENDAR,
     SILVER_LISTINGS,
+    SNAPSHOT,
     SOURCE_SNAPSHOT,
     TableSpec,
 )
-from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.plans.warehouse import OLDEST_QUARTER, Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
-from quarterhouse.session import run_together
+from quarterhouse.session import cached, run_together
+
+# The keys of corrected listings are sent to every task only while they take at most this much.
+CORRECTED_KEY_BYTES = 16 << 20
+_KEY_OVERHEAD_BYTES = 64
+
+# Stores rows that are already spread over tasks as they should be over files.
+Store = Callable[[DataFrame], None]
 
 
 def build_silver(
@@ -40,7 +53,9 @@ def build_silver(
 
 def build_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace silver listings and return the table as read back."""
-    return warehouse.store(SILVER_LISTINGS, silver.clean_listings(bronze))
+    table, rows = warehouse.table(SILVER_LISTINGS), silver.clean_listings(bronze)
+    _replace_listings(warehouse, table.arrange(SILVER_LISTINGS.conform(rows)))
+    return table.read()
 
 
 def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -51,17 +66,14 @@ def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 def load_silver_listings(warehouse: Warehouse) -> list[Figure]:
     """Replace silver listings from stored bronze, and count null prices and repeats on the way."""
-    faults = {"null_price_rows": F.isnull("price")}
-    rows = silver.tallied_listings(warehouse.read(BRONZE_LISTINGS), faults)
-    arranged = warehouse.table(SILVER_LISTINGS).arrange(rows)
-    return _store_tallied(warehouse, SILVER_LISTINGS, arranged, faults)
+    store = partial(_replace_listings, warehouse)
+    return _clean_listings(warehouse, warehouse.read(BRONZE_LISTINGS), store)
 
 
 def load_silver_calendar(warehouse: Warehouse) -> list[Figure]:
     """Replace the silver calendar from stored bronze, and count faults and repeats on the way."""
-    faults = calendar_checks(day=BLOCK)
-    blocks = silver.tallied_calendar(warehouse.read(BRONZE_CALENDAR), faults)
-    return _store_tallied(warehouse, SILVER_CALENDAR, blocks, faults)
+    store = partial(replace_clustered, warehouse.table(SILVER_CALENDAR))
+    return _clean_calendar(warehouse.read(BRONZE_CALENDAR), store)
 
 
 def merge_silver(
@@ -81,8 +93,10 @@ def merge_silver_listings(
     """Merge more delivered rows into silver listings, and return the snapshots they belong to.
 
     Stored and new rows compete by the rule that deduplicates a full build. The table therefore
-    ends up the same however the rows are split, ordered or repeated.
+    ends up the same however the rows are split, ordered or repeated. Rows of retired quarters are
+    ignored.
     """
+    bronze = _unretired(warehouse, bronze)
     touched = Snapshots.of(silver.lineage(bronze))
     stored = warehouse.read_or_empty(spec).where(touched.rows)
     arrived = spec.conform(silver.parse_listings(bronze))
@@ -90,32 +104,50 @@ def merge_silver_listings(
     return touched
 
 
-def merge_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> Snapshots:
-    """Like `merge_silver_listings`, rewriting only the snapshots that the rows belong to."""
-    table = warehouse.table(SILVER_CALENDAR)
-    touched = Snapshots.of(silver.lineage(bronze))
-    stored = pack(table.read().where(touched.rows), "date") if table.exists() else None
-    merged = silver.calendar_blocks(bronze, settled=stored, clustered=True)
-    table.replace_partitions(silver.calendar_days(merged), arranged=True)
+def merge_silver_calendar(
+    warehouse: Warehouse, bronze: DataFrame, key_bytes: int = CORRECTED_KEY_BYTES
+) -> Snapshots:
+    """Like `merge_silver_listings`, rewriting only the snapshots that the rows belong to.
+
+    Only the listings that have new rows are shuffled and settled again. All other days of their
+    snapshots go straight from the old files to the new, since every task is told those listings.
+    Snapshots for which that would take more than `key_bytes` in all are settled whole.
+    """
+    table, bronze = warehouse.table(SILVER_CALENDAR), _unretired(warehouse, bronze)
+    stored = warehouse.read_or_empty(SILVER_CALENDAR)
+    with cached(silver.calendar_listings(bronze)) as listings:
+        touched, corrected = _corrected_snapshots(listings, key_bytes)
+        arrived = F.broadcast(listings.where(corrected.rows))
+        days, whole = stored.where(corrected.rows), stored.where((touched - corrected).rows)
+        rivals = with_keys_of(days, arrived, LISTING_SNAPSHOT).unionByName(whole)
+        merged = silver.calendar_blocks(bronze, settled=pack(rivals, "date"), clustered=True)
+        others = without_keys_of(days, arrived, LISTING_SNAPSHOT)
+        table.replace_partitions(silver.calendar_days(merged).unionByName(others), arranged=True)
     return touched
 
 
 def rebuild_silver_snapshots(
     warehouse: Warehouse, listings: Snapshots, calendars: Snapshots
-) -> None:
-    """Derive these snapshots of each table afresh from stored bronze; rows it lacks now go."""
+) -> list[Figure]:
+    """Derive these snapshots of each table afresh from stored bronze, counting as a load does.
+
+    Rows that bronze no longer has go.
+    """
 
     def bronze(spec: TableSpec, snapshots: Snapshots) -> DataFrame:
         return warehouse.read(spec).where(among(SOURCE_SNAPSHOT, snapshots.pairs))
 
-    cleaned = silver.clean_listings(bronze(BRONZE_LISTINGS, listings))
-    blocks = silver.calendar_blocks(bronze(BRONZE_CALENDAR, calendars), clustered=True)
-    days, calendar = silver.calendar_days(blocks), warehouse.table(SILVER_CALENDAR)
-    run_together(
-        warehouse.spark,
-        lambda: calendar.replace_partitions(days, calendars.pairs, arranged=True),
-        lambda: warehouse.store_snapshots(SILVER_LISTINGS, listings, cleaned),
-    )
+    def rebuild_listings() -> list[Figure]:
+        store = partial(warehouse.store_snapshots, SILVER_LISTINGS, listings, arranged=True)
+        return _clean_listings(warehouse, bronze(BRONZE_LISTINGS, listings), store)
+
+    def rebuild_calendars() -> list[Figure]:
+        table = warehouse.table(SILVER_CALENDAR)
+        store = partial(table.replace_partitions, partitions=calendars.pairs, arranged=True)
+        return _clean_calendar(bronze(BRONZE_CALENDAR, calendars), store)
+
+    steps = [rebuild_listings] * bool(listings) + [rebuild_calendars] * bool(calendars)
+    return list(chain(*run_together(warehouse.spark, *steps)))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -125,8 +157,38 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.select(*after.columns, "merge_action")
 
 
+def _unretired(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    oldest = warehouse.oldest_quarter()
+    return bronze.where(F.col("_source_quarter") >= oldest) if oldest else bronze
+
+
+def _corrected_snapshots(listings: DataFrame, key_bytes: int) -> tuple[Snapshots, Snapshots]:
+    """All snapshots of `listings`, and the smallest ones, whose keys fit `key_bytes` in all."""
+    size = F.octet_length(F.concat_ws("", *LISTING_SNAPSHOT)) + _KEY_OVERHEAD_BYTES
+    sizes = {row[:-1]: row[-1] for row in listings.groupBy(*SNAPSHOT).agg(F.sum(size)).collect()}
+    in_order = sorted(sizes, key=sizes.get)
+    fitting = sum(so_far <= key_bytes for so_far in accumulate(map(sizes.get, in_order)))
+    return Snapshots(frozenset(sizes)), Snapshots(frozenset(in_order[:fitting]))
+
+
+def _replace_listings(warehouse: Warehouse, rows: DataFrame) -> None:
+    """A full build brings retired quarters back."""
+    warehouse.table(SILVER_LISTINGS).replace(rows, progress={OLDEST_QUARTER: ""}, arranged=True)
+
+
+def _clean_listings(warehouse: Warehouse, bronze: DataFrame, store: Store) -> list[Figure]:
+    faults = {"null_price_rows": F.isnull("price")}
+    arranged = warehouse.table(SILVER_LISTINGS).arrange(silver.tallied_listings(bronze, faults))
+    return _store_tallied(SILVER_LISTINGS, arranged, faults, store)
+
+
+def _clean_calendar(bronze: DataFrame, store: Store) -> list[Figure]:
+    faults = calendar_checks(day=BLOCK)
+    return _store_tallied(SILVER_CALENDAR, silver.tallied_calendar(bronze, faults), faults, store)
+
+
 def _store_tallied(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, faults: Collection[str]
+    spec: TableSpec, rows: DataFrame, faults: Collection[str], store: Store
 ) -> list[Figure]:
     """Tallies are added up by the writing tasks, the only ones that Spark never counts twice."""
     observed, delivered = Observation(), total(silver.DELIVERED)
@@ -136,7 +198,7 @@ def _store_tallied(
         (delivered - total(days_per_row(rows))).alias("rows_removed"),
         *(total(name).alias(name) for name in faults),
     )
-    warehouse.table(spec).replace(spec.conform(as_days(rows, "date")), arranged=True)
+    store(spec.conform(as_days(rows, "date")))
     counts = observed.get
     total_rows = counts.pop(silver.DELIVERED)
     return [Figure(spec.name, None, metric, count, total_rows) for metric, count in counts.items()]

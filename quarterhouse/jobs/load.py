@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.jobs.clean import load_silver_calendar, load_silver_listings
+from quarterhouse.jobs.file_log import FileLog
 from quarterhouse.jobs.histories import load_histories
 from quarterhouse.jobs.ingest import ingest, utc_now
-from quarterhouse.jobs.maintenance import compact_gold
+from quarterhouse.jobs.maintenance import compact_gold, was_written_clustered
 from quarterhouse.jobs.serving import register_views
 from quarterhouse.jobs.star import build_star
 from quarterhouse.jobs.task_log import Figure, Outcome, TaskLog
@@ -50,26 +51,30 @@ class TaskFailed(RuntimeError):
         super().__init__(f"Task {outcome.task} failed in run {outcome.run}: {outcome.error}")
 
 
-def load_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) -> Warehouse:
-    """Load the manifest's files into the warehouse and register its views."""
+def load_warehouse(
+    landing_dir: str, manifest: DataFrame, warehouse_dir: str, wave_files: int | None = None
+) -> Warehouse:
+    """Load the manifest's files, at most `wave_files` at a time, and register the views."""
     warehouse = Warehouse(manifest.sparkSession, warehouse_dir)
-    run_tasks(warehouse, landing_dir, manifest)
+    run_tasks(warehouse, landing_dir, manifest, wave_files)
     register_views(warehouse)
     return warehouse
 
 
-def run_tasks(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> None:
+def run_tasks(
+    warehouse: Warehouse, landing_dir: str, manifest: DataFrame, wave_files: int | None = None
+) -> None:
     """Run the `STAGES` in order, recording how each task ends and the quality that it found.
 
     If the last load did not finish and none of the landed files has changed since, its completed
-    tasks are skipped. In every other case all tasks run.
+    tasks are skipped. In every other case all tasks run, though an unfinished ingest keeps the
+    files that it has loaded.
     """
-    delivery = Delivery.expected(manifest, landing_dir)
+    delivery = Delivery.expected(manifest, landing_dir, wave_files)
     tasks, inputs = _tasks(warehouse, delivery), delivery.fingerprint
     task_log = TaskLog(warehouse)
 
-    last = max(task_log.outcomes(), default=None)
-    run = last.run + 1 if last else 1
+    last, run = max(task_log.outcomes(), default=None), task_log.next_run()
     finished = task_log.finished_tasks()
     if last and last.load_id.endswith(inputs) and finished.keys() != tasks.keys():
         load_id = last.load_id
@@ -91,8 +96,9 @@ def run_tasks(warehouse: Warehouse, landing_dir: str, manifest: DataFrame) -> No
 
 
 def is_loaded(warehouse: Warehouse) -> bool:
-    """Whether the latest load has completed all its tasks."""
-    return TaskLog(warehouse).finished_tasks().keys() == set(chain(*STAGES))
+    """Whether the latest load has completed all its tasks, and no ingest is half done."""
+    has_all_tasks = TaskLog(warehouse).finished_tasks().keys() == set(chain(*STAGES))
+    return has_all_tasks and not FileLog(warehouse).is_unfinished
 
 
 def table_status(warehouse: Warehouse) -> DataFrame:
@@ -128,5 +134,11 @@ def _tasks(
         "silver_calendar": lambda _: load_silver_calendar(warehouse),
         "gold": lambda _: build_star(warehouse, read(tables.BRONZE_NEIGHBOURHOODS)),
         "history": lambda _: load_histories(warehouse),
-        "maintenance": lambda _: compact_gold(warehouse, tables.FACTS),
+        "maintenance": lambda _: _compact_facts(warehouse),
     }
+
+
+def _compact_facts(warehouse: Warehouse) -> None:
+    """What the gold task has written clustered, and nothing has changed since, needs no check."""
+    unsure = [spec for spec in tables.FACTS if not was_written_clustered(warehouse.table(spec))]
+    compact_gold(warehouse, unsure)

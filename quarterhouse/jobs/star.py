@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.jobs.clean import merge_silver
+from quarterhouse.jobs.histories import follow_fact
+from quarterhouse.jobs.maintenance import clustered, replace_clustered, was_written_clustered
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, tables
@@ -15,24 +17,31 @@ from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import run_together, task_per_file
+from quarterhouse.sources.footers import sorted_files
 
 
 def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
     """Replace all six gold tables from the warehouse's silver tables.
 
-    Each fact is partitioned like its silver table, so it is written straight from the scan.
+    From freshly loaded silver both facts come out clustered, and need no second write.
     """
     listings = warehouse.read(tables.SILVER_LISTINGS)
     calendar = warehouse.read(tables.SILVER_CALENDAR)
     neighbourhoods = gold.dim_neighbourhood(neighbourhood_lookup)
 
     def store_listing_fact() -> None:
+        spec = tables.FACT_LISTING_SNAPSHOT
         fact = gold.fact_listing_snapshot(listings, neighbourhoods)
-        warehouse.store(tables.FACT_LISTING_SNAPSHOT, fact, arranged=True)
+        files = listings.count() // spec.rows_per_file + 1
+        replace_clustered(warehouse.table(spec), clustered(spec, fact, files))
 
     def store_calendar_fact() -> None:
+        table = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
         fact = _calendar_fact(warehouse, F.lit(True))
-        warehouse.table(tables.FACT_CALENDAR_AVAILABILITY).replace(fact, arranged=True)
+        if was_written_clustered(warehouse.table(tables.SILVER_CALENDAR)):
+            replace_clustered(table, fact)
+        else:
+            table.replace(fact, arranged=True)
 
     run_together(
         warehouse.spark,
@@ -83,6 +92,13 @@ def refresh_star(
     )
 
 
+def take_in(warehouse: Warehouse, bronze_listings: DataFrame, bronze_calendar: DataFrame) -> None:
+    """Like `refresh_star`, but on into both histories and without a report."""
+    listings, calendars = merge_silver(warehouse, bronze_listings, bronze_calendar)
+    follow_silver(warehouse, listings, calendars)
+    follow_fact(warehouse, listings)
+
+
 def follow_silver(warehouse: Warehouse, listings: Snapshots, calendars: Snapshots) -> None:
     """Bring the star in line with silver, which has changed in these snapshots of each table."""
     run_together(
@@ -120,11 +136,14 @@ def _follow_calendar(warehouse: Warehouse, touched: Snapshots) -> None:
 
 
 def _calendar_fact(warehouse: Warehouse, snapshots: Column) -> DataFrame:
-    """Silver's files hold separate ranges of listings. Copied one by one, they stay clustered."""
+    """A snapshot's files hold separate ranges of listings. Copied one by one, they stay clustered.
+
+    Listings that were corrected later have a file of their own, which is left to compaction.
+    """
     spec = tables.FACT_CALENDAR_AVAILABILITY
     files = Warehouse(task_per_file(warehouse.spark), warehouse.path).read(tables.SILVER_CALENDAR)
     fact = gold.fact_calendar_availability(files.where(snapshots))
-    return fact.sortWithinPartitions(*spec.partition_by, spec.cluster_by)
+    return sorted_files(fact, spec.partition_by, spec.cluster_by)
 
 
 def _changes(spec: TableSpec, before: DataFrame, after: DataFrame, rewritten: Column) -> DataFrame:

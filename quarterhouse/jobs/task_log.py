@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -42,19 +42,26 @@ class Figure:
 
 
 class TaskLog:
-    """One JSON line per outcome under the warehouse's `task_log` folder."""
+    """One JSON line per outcome or update under the warehouse's `task_log` folder."""
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._folder = Folder(warehouse.spark, f"{warehouse.path}/task_log")
 
     def record(self, outcome: Outcome, figures: Sequence[Figure] = ()) -> None:
-        entry = {**asdict(outcome), "figures": [asdict(figure) for figure in figures]}
-        self._folder.write_line(f"run-{outcome.run}-{outcome.task}.json", json.dumps(entry))
+        self._write(f"run-{outcome.run}-{outcome.task}.json", asdict(outcome), figures)
+
+    def record_update(self, update_id: str, figures: Sequence[Figure]) -> None:
+        """Keep an update's figures as a run of their own, unless an earlier attempt at it has."""
+        if not self._folder.exists(name := f"{update_id}.json"):
+            self._write(name, {"run": self.next_run(), "load_id": update_id}, figures)
+
+    def next_run(self) -> int:
+        return max((entry["run"] for entry in self._entries("*.json")), default=0) + 1
 
     def outcomes(self) -> list[Outcome]:
-        """All outcomes, oldest first."""
-        entries = (json.loads(self._folder.read_line(name)) for name in self._folder.glob("*.json"))
+        """The outcomes of all loads' tasks, oldest first."""
+        entries = self._entries("run-*.json")
         return sorted(Outcome(*(entry[each.name] for each in fields(Outcome))) for entry in entries)
 
     def figures(self) -> DataFrame:
@@ -68,3 +75,9 @@ class TaskLog:
         outcomes = self.outcomes()
         latest = [each for each in outcomes if each.load_id == outcomes[-1].load_id]
         return {each.task: each.run for each in latest if each.error is None}
+
+    def _write(self, name: str, entry: dict, figures: Sequence[Figure]) -> None:
+        self._folder.write_line(name, json.dumps({**entry, "figures": [*map(asdict, figures)]}))
+
+    def _entries(self, pattern: str) -> Iterator[dict]:
+        return (json.loads(self._folder.read_line(name)) for name in self._folder.glob(pattern))

@@ -7,16 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import holds
 from quarterhouse.jobs import histories, ingest, load
 from quarterhouse.jobs.clean import rebuild_silver_snapshots
-from quarterhouse.jobs.maintenance import compact
+from quarterhouse.jobs.maintenance import compact, compact_merged_versions
 from quarterhouse.jobs.serving import register_views
 from quarterhouse.jobs.star import follow_silver
+from quarterhouse.jobs.task_log import Figure, TaskLog
 from quarterhouse.operators.slices import among
 from quarterhouse.plans import gold, tables
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import run_together
+from quarterhouse.session import cached, run_together
 from quarterhouse.sources.landing import CALENDAR, LISTINGS, NEIGHBOURHOODS, Delivery, find_expected
 
 log = logging.getLogger(__name__)
@@ -26,36 +28,47 @@ class NotLoaded(RuntimeError):
     """The warehouse's last full load has not finished, so there is nothing sound to add to."""
 
 
-def update_warehouse(landing_dir: str, manifest: DataFrame, warehouse_dir: str) -> Warehouse:
+def update_warehouse(
+    landing_dir: str, manifest: DataFrame, warehouse_dir: str, wave_files: int | None = None
+) -> Warehouse:
     """Load the manifest's files that are new or were issued again, and register the views.
 
     A file counts as issued again if its size or its modification time has changed. The tables end
     up as after a full load, but no other snapshot's calendar is rewritten, and files that are
-    loaded already need not be in the landing folder any more. Files are marked as loaded last, and
-    every step before that can be repeated, so running a stopped update again completes it.
+    loaded already need not be in the landing folder any more. Retired quarters are ignored. Files
+    are marked as loaded last, and every step before that can be repeated, so running a stopped
+    update again completes it. The quality of the new files is recorded as in a load.
     """
     warehouse = Warehouse(manifest.sparkSession, warehouse_dir)
     if not load.is_loaded(warehouse):
         raise NotLoaded(f"Run or finish the full load of {warehouse.path} first")
 
-    outstanding = ingest.not_loaded(warehouse, find_expected(manifest, landing_dir))
-    delivery, started_at = Delivery(outstanding, landing_dir), ingest.utc_now()
-    if delivery.files:
-        log.info("Loading %d files", len(delivery.files))
-        _take_in(warehouse, delivery)
-        is_calendar = F.col("file_path").isin(delivery.paths(CALENDAR))
-        if not warehouse.read(tables.LOADED_FILES).where(is_calendar).isEmpty():
-            _trim_dates(warehouse)
-        ingest.audit_files(warehouse, delivery, started_at, load_id=delivery.fingerprint)
-        ingest.mark_loaded(warehouse, delivery)
+    unretired = manifest.where(~holds(F.col("quarter_label") < warehouse.oldest_quarter()))
+    with cached(ingest.not_loaded(warehouse, find_expected(unretired, landing_dir))) as outstanding:
+        delivery, started_at = Delivery(outstanding, landing_dir, wave_files), ingest.utc_now()
+        if count := outstanding.count():
+            log.info("Loading %d files", count)
+            loaded = warehouse.table(tables.LOADED_FILES)
+            update_id = f"update-{loaded.version()}-{delivery.fingerprint}"
+            TaskLog(warehouse).record_update(update_id, _take_in(warehouse, delivery))
+            if not delivery.of(CALENDAR).files.join(loaded.read(), "file_path", "semi").isEmpty():
+                _trim_dates(warehouse)
+            ingest.audit_files(warehouse, delivery, started_at, update_id)
+            ingest.mark_loaded(warehouse, delivery)
     register_views(warehouse)
     return warehouse
 
 
-def _take_in(warehouse: Warehouse, delivery: Delivery) -> None:
+def update_quality(warehouse: Warehouse) -> DataFrame:
+    """The figures that updates have recorded, each with the `run` that did."""
+    figures = TaskLog(warehouse).figures()
+    return figures.where(F.col("load_id").startswith("update-")).drop("load_id")
+
+
+def _take_in(warehouse: Warehouse, delivery: Delivery) -> list[Figure]:
     ingest.add_files(warehouse, delivery)
     listings, calendars = Snapshots(delivery.places(LISTINGS)), Snapshots(delivery.places(CALENDAR))
-    rebuild_silver_snapshots(warehouse, listings, calendars)
+    figures = rebuild_silver_snapshots(warehouse, listings, calendars)
 
     # A city's lookup decides the neighbourhood keys of all its snapshots, old ones included.
     if cities := delivery.places(NEIGHBOURHOODS):
@@ -65,12 +78,14 @@ def _take_in(warehouse: Warehouse, delivery: Delivery) -> None:
         listings |= Snapshots.of(warehouse.read(tables.SILVER_LISTINGS).where(rekeyed))
     follow_silver(warehouse, listings, calendars)
     histories.follow_fact(warehouse, listings)
-    run_together(
+    history_figures, *_ = run_together(
         warehouse.spark,
+        lambda: histories.merge_figures(warehouse, listings),
         lambda: compact(warehouse, tables.FACT_CALENDAR_AVAILABILITY, partitions=calendars.rows),
         lambda: compact(warehouse, tables.FACT_LISTING_SNAPSHOT, partitions=listings.city_rows),
-        lambda: compact(warehouse, tables.DIM_LISTING),
+        lambda: compact_merged_versions(warehouse, tables.DIM_LISTING),
     )
+    return figures + history_figures
 
 
 def _trim_dates(warehouse: Warehouse) -> None:

@@ -44,7 +44,12 @@ def deciding(order: Sequence[str], needed: Collection[str]) -> list[str]:
 
 def upsert(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """`arrived`, plus the `stored` rows whose key it lacks. Nulls in the key count as equal."""
-    return _match(stored, arrived, key, "left_anti").unionByName(arrived)
+    return without_keys_of(stored, arrived, key).unionByName(arrived)
+
+
+def without_keys_of(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `stored` rows that an `upsert` of `arrived` would keep."""
+    return _match(stored, arrived, key, "left_anti")
 
 
 def with_keys_of(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -145,6 +145,11 @@ def calendar_texts(bronze: DataFrame, needed: Collection[str] = CALENDAR_PRECEDE
     return bronze.select("listing_id", "date", *SOURCE_SNAPSHOT, *_precedence(needed))
 
 
+def calendar_listings(bronze: DataFrame) -> DataFrame:
+    """Each listing and snapshot that has a delivered day."""
+    return bronze.select("listing_id", *_snapshot_columns()).distinct()
+
+
 def calendar_keys(bronze: DataFrame) -> DataFrame:
     """The keys of the silver calendar, packed. Which row survives does not matter for those."""
     return pack(_dated_calendar(bronze, []), "date")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.jobs.clean import merge_silver
-from quarterhouse.jobs.histories import follow_fact
-from quarterhouse.jobs.star import follow_silver
+from quarterhouse.jobs.star import take_in
 from quarterhouse.plans import silver
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.streaming.batches import start_paired_batches
@@ -24,11 +24,6 @@ def start_warehouse(
     The stored tables are the only state. After each batch they are what a full build would make of
     the loaded and the streamed rows together.
     """
-
-    def take_in(listings: DataFrame, calendar: DataFrame) -> None:
-        with_listings, with_days = merge_silver(warehouse, listings, calendar)
-        follow_silver(warehouse, with_listings, with_days)
-        follow_fact(warehouse, with_listings)
-
     texts = silver.listing_texts(bronze_listings), silver.calendar_texts(bronze_calendar)
-    return start_paired_batches(*texts, warehouse, "warehouse", take_in, interval)
+    apply = partial(take_in, warehouse)
+    return start_paired_batches(*texts, warehouse, "warehouse", apply, interval)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from quarterhouse.jobs import clean, histories, star
 from quarterhouse.jobs.histories import HISTORIES, HOSTS, LISTINGS
 from quarterhouse.jobs.latest_state import merge_latest_state, read_latest_state
-from quarterhouse.plans import tables
+from quarterhouse.plans import silver, tables
 from quarterhouse.plans.history import late_snapshots
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.session import materialize
+from quarterhouse.sources.table import Table
 from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
 from tests.made_up import LATE_DELIVERY, listing, night, write_extracts
 
@@ -41,6 +42,40 @@ def test_merged_silver_equals_built_silver(odd, odd_dir, warehouse):
     assert_stored_as_defined(warehouse, odd_dir, tables.SILVER_LISTINGS, tables.SILVER_CALENDAR)
 
 
+@pytest.mark.parametrize("key_bytes", [0, 7_000], ids=["no snapshot", "some snapshots"])
+def test_the_merged_calendar_is_the_same_whichever_keys_fit(odd, odd_dir, warehouse, key_bytes):
+    is_late = (F.col("_ingested_at") == LATE_DELIVERY) & ~F.col("listing_id").eqNullSafe("1")
+    clean.build_silver_calendar(warehouse, odd.bronze_calendar.where(~is_late))
+    clean.merge_silver_calendar(warehouse, odd.bronze_calendar.where(is_late), key_bytes)
+    assert_stored_as_defined(warehouse, odd_dir, tables.SILVER_CALENDAR)
+
+
+def test_a_late_row_shuffles_only_its_listing(extracts, warehouse, monkeypatch, setting, capsys):
+    nights = [night(id, f"2025-03-0{day}") for id in (None, *"12345") for day in range(1, 10)]
+    clean.build_silver_calendar(warehouse, extracts([], nights).bronze_calendar)
+    settle, store, competing = silver.calendar_blocks, Table.replace_partitions, []
+
+    def note_rivals(bronze, *, settled, **options):
+        competing.extend(rows_of(settled.select("listing_id").distinct()))
+        return settle(bronze, settled=settled, **options)
+
+    def show_plan(table, rows, **options):
+        rows.explain()
+        store(table, rows, **options)
+
+    monkeypatch.setattr(silver, "calendar_blocks", note_rivals)
+    monkeypatch.setattr(Table, "replace_partitions", show_plan)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    late = [night(None, "2025-03-02", available="f", _ingested_at=LATE_DELIVERY)]
+    clean.merge_silver_calendar(warehouse, extracts([], late).bronze_calendar)
+
+    assert competing == [(None,)]
+    others = capsys.readouterr().out.rpartition("BroadcastHashJoin")[2].partition("FileScan")[0]
+    assert "LeftAnti" in others and "Exchange" not in others
+    days = warehouse.read(tables.SILVER_CALENDAR).groupBy("available").count()
+    assert rows_of(days) == [(False, 1), (True, 53)]
+
+
 def test_a_correction_replaces_its_row_whole(extracts, warehouse):
     first = [listing(id, price="$5") for id in ("kept", "blanked", "repeated", None)]
     late = [listing(id, _ingested_at=LATE_DELIVERY) for id in ("blanked", "added", None)]

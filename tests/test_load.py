@@ -243,8 +243,8 @@ def test_an_empty_load_keeps_the_figures_of_earlier_runs(tmp_path, warehouse):
     assert rows_of(TaskLog(warehouse).figures().groupBy("run").count()) == [(1, 6), (2, 6)]
 
 
-def test_the_calendar_fact_is_written_once_and_a_compact_warehouse_is_left_alone(loaded):
-    assert loaded.table(tables.FACT_CALENDAR_AVAILABILITY).superseded_folders() == []
+def test_the_facts_are_written_once_and_a_compact_warehouse_is_left_alone(loaded):
+    assert [loaded.table(spec).superseded_folders() for spec in tables.FACTS] == [[], []]
     stored = sorted(Path(loaded.path).rglob("*"))
     maintenance.compact_gold(loaded)
     assert sorted(Path(loaded.path).rglob("*")) == stored
@@ -294,7 +294,11 @@ def test_command_line(spark, loaded, delivery, tmp_path, capsys):
     assert "MISSING" in run("check", delivery.landing_dir, manifest)
     partly = run("load", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
     assert "dim_listing" in partly
-    assert "/gold/fact_listing_snapshot/_writes/write=1-" in run("superseded", loaded.path)
+    small = Warehouse(spark, tmp_path / "w")
+    small.store(tables.FACT_LISTING_SNAPSHOT, small.read(tables.FACT_LISTING_SNAPSHOT))
+    assert "/gold/fact_listing_snapshot/_writes/write=1-" in run("superseded", small.path)
+    assert "|true " in run("layout", loaded.path)
+    assert "SOUND" in run("check", delivery.landing_dir, manifest, "--contents")
     assert "null_price_rows" in run("quality", tmp_path / "w")
     assert "record_text" in run("malformed", delivery.landing_dir, manifest, tmp_path / "w")
     again = run("update", delivery.landing_dir, manifest, tmp_path / "w", "--complete-cities-only")
