@@ -45,15 +45,27 @@ _defining = Lock()
 
 def register_base_view(warehouse: Warehouse, spec: TableSpec) -> str:
     """Show a table in its declared columns and types, or as stored if it declares none."""
-    return _register(warehouse, [spec], [])[0]
+    return _register(warehouse, [spec], [], "")[0]
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Create or replace the twelve views in the warehouse's session, and return their names.
 
-    They follow every write made in that session. To see those of another, register them again.
+    They follow every write that the application makes. To see those of another application,
+    register them again.
     """
-    return _register(warehouse, SERVED_TABLES, list(BUSINESS_VIEWS))
+    return _register(warehouse, SERVED_TABLES, list(BUSINESS_VIEWS), "")
+
+
+def publish_views(warehouse: Warehouse) -> list[str]:
+    """Like `register_views`, for all sessions of the application, present and future.
+
+    The names are in Spark's database of global views, as in `global_temp.vw_dim_host`. A reader
+    needs only those, and never has to register or refresh anything. Each query sees every table
+    either before or after a write. One warehouse is published at a time.
+    """
+    database = warehouse.spark.conf.get("spark.sql.globalTempDatabase")
+    return _register(warehouse, SERVED_TABLES, list(BUSINESS_VIEWS), f"{database}.")
 
 
 def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:
@@ -68,16 +80,22 @@ def describe_views(spark: SparkSession, views: Sequence[str]) -> DataFrame:
     )
 
 
-def view_freshness(spark: SparkSession, views: Sequence[str]) -> DataFrame:
-    """Each view's row count and latest quarter, if it has one, as a SQL user finds them now."""
+def view_freshness(spark: SparkSession, views: Sequence[str], by_city: bool = False) -> DataFrame:
+    """Each view's row count and latest quarter, if it has one, as a SQL user finds them now.
+
+    `by_city` gives a row for each city that a view has, or one with a null city if it has none.
+    """
 
     def freshness(view: str) -> DataFrame:
+        def first_of(*names: str) -> str:
+            return next((name for name in names if name in columns), "string(NULL)")
+
         columns = spark.table(view).columns
-        quarter = next((name for name in QUARTER_COLUMNS if name in columns), "string(NULL)")
+        city, groups = (f"{first_of('city')} AS city,", "GROUP BY 2") if by_city else ("", "")
         return spark.sql(
-            f"SELECT :view AS view_name, count(*) AS row_count, max({quarter}) AS latest_quarter "
-            "FROM IDENTIFIER(:view)",
-            {"view": view},
+            f"SELECT :name AS view_name, {city} count(*) AS row_count, "
+            f"max({first_of(*QUARTER_COLUMNS)}) AS latest_quarter FROM IDENTIFIER(:view) {groups}",
+            {"view": view, "name": view.rpartition(".")[2]},
         )
 
     return union_strict(map(freshness, views))
@@ -115,24 +133,35 @@ def _base_view(spec: TableSpec) -> str:
     return f"vw_{spec.name}"
 
 
-def _register(warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str]) -> list[str]:
-    """After each write to a table, its view and those `above` that read it are defined anew."""
+def _register(
+    warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str], namespace: str
+) -> list[str]:
+    """After each write to a table, its view and those `above` that read it are defined anew.
+
+    An empty `namespace` stands for the warehouse's own session.
+    """
     for spec in specs:
         readers = [name for name in above if spec in BUSINESS_VIEWS[name][1]]
-        warehouse.table(spec).watch(_base_view(spec), partial(_define, warehouse, [spec], readers))
-    _define(warehouse, specs, above)
-    return [*map(_base_view, specs), *above]
+        follow = partial(_define, warehouse, [spec], readers, namespace)
+        warehouse.table(spec).watch((namespace or warehouse.spark, _base_view(spec)), follow)
+    _define(warehouse, specs, above, namespace)
+    return [namespace + name for name in (*map(_base_view, specs), *above)]
 
 
-def _define(warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str]) -> None:
+def _define(
+    warehouse: Warehouse, specs: Sequence[TableSpec], above: Sequence[str], namespace: str
+) -> None:
     spark = warehouse.spark
 
+    def show(rows: DataFrame, name: str) -> None:
+        (rows.createOrReplaceGlobalTempView if namespace else rows.createOrReplaceTempView)(name)
+
     def define_base(spec: TableSpec) -> None:
-        spec.conform(warehouse.read(spec)).createOrReplaceTempView(_base_view(spec))
+        show(spec.conform(warehouse.read(spec)), _base_view(spec))
 
     def define_above(name: str) -> None:
         report, sources = BUSINESS_VIEWS[name]
-        report(*(spark.table(_base_view(spec)) for spec in sources)).createOrReplaceTempView(name)
+        show(report(*(spark.table(namespace + _base_view(spec)) for spec in sources)), name)
 
     with _defining:
         in_parallel(spark, define_base, specs)
