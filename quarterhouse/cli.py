@@ -11,14 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.diagnostics import coverage, merges, values
-from quarterhouse.jobs import ingest, load, maintenance, serving, update
+from quarterhouse.jobs import ingest, load, maintenance, retention, serving, update
 from quarterhouse.jobs import queries as jobs
 from quarterhouse.jobs.task_log import TaskLog
 from quarterhouse.models import queries as models
+from quarterhouse.operators.unions import union_strict
+from quarterhouse.plans import tables
+from quarterhouse.plans.buckets import bucket_facts
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.quality import queries as quality
 from quarterhouse.quality.audits import snapshot_totals
-from quarterhouse.quality.ingests import bronze_snapshots
+from quarterhouse.quality.ingests import bronze_snapshots, file_histories
 from quarterhouse.reports import queries as reports
 from quarterhouse.session import build_session
 from quarterhouse.sources import landing
@@ -58,8 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    check = landing.header_drift if options.headers else landing.check_manifest
-    return check(_read_manifest(spark, options.manifest), options.landing_dir)
+    return options.check(_read_manifest(spark, options.manifest), options.landing_dir)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -67,7 +69,29 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.complete_cities_only:
         manifest = landing.complete_cities(manifest, options.landing_dir)
     job = update.update_warehouse if options.command == "update" else load.load_warehouse
-    return load.table_status(job(options.landing_dir, manifest, options.warehouse_dir))
+    warehouse = job(options.landing_dir, manifest, options.warehouse_dir, options.wave_files)
+    return load.table_status(warehouse)
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return file_histories(Warehouse(spark, options.warehouse_dir))
+
+
+def _retire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    retention.retire_snapshots(warehouse, options.oldest_kept_quarter)
+    return retention.stored_rows(warehouse)
+
+
+def _layout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    return union_strict(maintenance.file_layout(warehouse, spec) for spec in tables.CLUSTERED)
+
+
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    bucket_facts(warehouse, options.buckets)
+    return maintenance.superseded_folders(warehouse)
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -142,13 +166,26 @@ def _parser() -> argparse.ArgumentParser:
 
     landed = ("landing_dir", "manifest")
     check = add("check", _check, "hold a landing folder against a manifest", *landed)
-    check.add_argument("--headers", action="store_true", help="check columns instead of presence")
+    for flag, function, summary in (
+        ("--headers", landing.header_drift, "check columns instead of presence"),
+        ("--changes", landing.header_changes, "compare each header with its city's previous one"),
+        ("--contents", landing.check_contents, "read every file to its end to find damage"),
+    ):
+        check.add_argument(flag, dest="check", action="store_const", const=function, help=summary)
+    check.set_defaults(check=landing.check_manifest)
     loads = {"load": "run or resume the whole load", "update": "load new and republished files"}
     for name, summary in loads.items():
-        add(name, _load, summary, *landed, "warehouse_dir").add_argument(
+        command = add(name, _load, summary, *landed, "warehouse_dir")
+        command.add_argument(
             "--complete-cities-only", action="store_true", help="leave out cities that lack a file"
         )
-    add("quality", _quality, "show the quality figures that the loads recorded", "warehouse_dir")
+        command.add_argument("--wave-files", type=int, help="files to parse between save points")
+    add("files", _files, "show how the ingest of each file has gone", "warehouse_dir")
+    add("quality", _quality, "show the quality figures of loads and updates", "warehouse_dir")
+    add("retire", _retire, "drop older snapshots", "warehouse_dir", "oldest_kept_quarter")
+    add("layout", _layout, "show which partitions need compaction", "warehouse_dir")
+    bucket = add("bucket", _bucket, "copy both facts for joins without a shuffle", "warehouse_dir")
+    bucket.add_argument("--buckets", type=int, help="files for each fact")
     add("malformed", _malformed, "keep records that misfit their header", *landed, "warehouse_dir")
     add("superseded", _superseded, "list the folders that no table uses any more", "warehouse_dir")
     add("build", _build, "run one job on bronze data", "data_dir", "warehouse_dir", names=[*JOBS])
