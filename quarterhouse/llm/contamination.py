@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
 After Zhu et al., "LSH Ensemble" (2016). A short item and a long document that holds it have almost
-no Jaccard similarity, so MinHash alone would miss them. Items are therefore partitioned by size,
-and each partition sees documents as overlapping windows twice that size. Containment in such a
-window implies a known least similarity, which gives the number of hashes that the partition needs.
-An item that shares a minimum with any window is then checked exactly against the whole document.
-Items too short for a shingle have a partition of their own, where they are matched whole.
+no Jaccard similarity, so MinHash alone would miss them. Items are therefore partitioned by their
+number of distinct shingles, and each partition sees documents as overlapping windows twice that
+size. If a document has an item's least shingle, the chance that it is also the least of its window
+follows from those two sizes, and gives the number of hashes that the partition needs. An item that
+shares a minimum with any window is then checked exactly against the whole document. Items too short
+for a shingle have a partition of their own, where they are matched whole.
 
 The benchmark is indexed in blocks of bounded size, and each block travels to the documents.
 """
@@ -59,16 +60,17 @@ def find_items(
     threshold: float = 0.8,
     miss_rate: float = 1e-4,
     block_bytes: int = 16 << 20,
+    short_item_cover: float = 0.0,
 ) -> DataFrame:
     """Add `items`: the `item_id` and `containment` of each benchmark item in the text, by id.
 
-    `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, and
-    containment is the share of an item's distinct `width`-word shingles that the document has. It
-    must reach `threshold`. Such a passage is missed with a probability of about `miss_rate`, and a
-    whole item less often. An item of fewer than `width` words is found, with a containment of one,
-    wherever all its words stand in a row; in a script without spaces, also inside a longer run. An
-    item without words matches nothing, and one that is listed twice counts once. Documents are read
-    once per `block_bytes` of benchmark.
+    `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, or
+    single characters in a script without spaces. Containment is the share of an item's distinct
+    `width`-word shingles that the document has, and must reach `threshold`. Such an item is missed
+    with a probability of at most `miss_rate`, wherever those shingles stand. An item of fewer than
+    `width` words is found, with a containment of one, where all its words stand in a row and are at
+    least `short_item_cover` of the text's words. An item without words matches nothing, and one
+    that is listed twice counts once. Documents are read once per `block_bytes` of benchmark.
 
     A null text or item has no words, and a long one is searched whole. Repeated rows agree, no rows
     give no rows, and no items give empty lists. Other columns pass through, unless named `items`.
@@ -81,7 +83,7 @@ def find_items(
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = ContainmentIndex(own.toArrow(), width, threshold, miss_rate)
+        index = ContainmentIndex(own.toArrow(), width, threshold, miss_rate, short_item_cover)
         return with_fields(docs, map_texts(index.search, fields, text()))
 
     def hits(block: int) -> DataFrame:
@@ -95,7 +97,12 @@ def find_items(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows, unchanged, in which `find_items` finds nothing."""
+    """The rows, unchanged, in which `find_items` finds nothing.
+
+    A few words in a row turn up in any text by chance. So by default an item too short for a
+    shingle counts only against a text that is at least half made of it.
+    """
+    options = {"short_item_cover": 0.5, **options}
     found = find_items(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
     return found.where(F.size("items") == 0).select("row.*")
 
@@ -103,22 +110,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 class ContainmentIndex:
     """The MinHash values of a block of items, keyed by partition and hash function."""
 
-    def __init__(self, items: pa.Table, width: int, threshold: float, miss_rate: float):
+    def __init__(
+        self, items: pa.Table, width: int, threshold: float, miss_rate: float, short_cover: float
+    ):
         self._width, self._threshold = width, threshold
         self._ids = items["item_id"].combine_chunks()
         shingles = self._shingles(items["text"])
         self._sets = shingles.as_sets()
         indexed = np.flatnonzero(shingles.sizes)
         self._short = np.flatnonzero(shingles.sizes == 0)
-        self._phrases = _PhraseIndex(items["text"].take(self._short))
-        # Partition p holds the items of up to 2**p shingles.
-        partitions = np.ceil(np.log2(shingles.sizes[indexed])).astype(np.int64)
+        self._phrases = _PhraseIndex(items["text"].take(self._short), short_cover)
+        # Partition p holds the items of up to 2**p distinct shingles.
         sizes = self._sets.sizes[indexed]
-        least_jaccard = threshold * sizes / ((2 << partitions) + (1 - threshold) * sizes)
-        # An item that repeats itself fills its windows with those repeats.
-        least_jaccard = np.maximum(least_jaccard, threshold / 16)
+        partitions = np.ceil(np.log2(sizes)).astype(np.int64)
+        least_chance = threshold * sizes / (sizes + (2 << partitions))
         self._hash_counts = {
-            int(each): ceil(log(miss_rate) / log(1 - least_jaccard[partitions == each].min()))
+            int(each): ceil(log(miss_rate) / log(1 - least_chance[partitions == each].min()))
             for each in np.unique(partitions)
         }
         keys = [
@@ -179,7 +186,7 @@ class ContainmentIndex:
         return np.divmod(np.unique(pairs), 1 << 32)
 
     def _shingles(self, column: pa.Array) -> Lists:
-        texts = Texts(pc.utf8_lower(column))
+        texts = _spaced(column)
         return texts.shingles(texts.bare_words(), self._width)
 
     def _permutations(self, shingles: Lists) -> Iterator[tuple[int, np.ndarray]]:
@@ -191,8 +198,8 @@ class ContainmentIndex:
 class _PhraseIndex:
     """Items by a hash of their whole sequence of words."""
 
-    def __init__(self, column: pa.ChunkedArray):
-        runs = _Runs(column)
+    def __init__(self, column: pa.ChunkedArray, least_cover: float):
+        runs, self._least_cover = _Runs(column), least_cover
         owners = np.flatnonzero(runs.words.sizes)
         starts, sizes = runs.words.bounds[owners], runs.words.sizes[owners]
         self._widths = np.unique(sizes)
@@ -210,7 +217,7 @@ class _PhraseIndex:
             rows = runs.words.rows[starts]
             room = runs.words.bounds[rows + 1] - starts
             for width in self._widths:
-                fits = room >= width
+                fits = (room >= width) & (width >= self._least_cover * runs.words.sizes[rows])
                 keys = runs.hashes(starts[fits], starts[fits] + width)
                 at = self._keys.searchsorted(keys)
                 equal = self._keys.take(at, mode="clip") == keys
@@ -221,10 +228,10 @@ class _PhraseIndex:
 
 
 class _Runs:
-    """Hashes of any run of `words`. In a script without spaces, each character is one of them."""
+    """Hashes of any run of `words`."""
 
     def __init__(self, column: pa.Array | pa.ChunkedArray):
-        texts = Texts(pc.replace_substring_regex(pc.utf8_lower(column), _UNSPACED, r" \1 "))
+        texts = _spaced(column)
         starts, lengths, bounds = texts.bare_words()
         self.words = Lists(texts.hashes(starts, lengths), bounds)
         powers, self._inverses = (
@@ -237,5 +244,10 @@ class _Runs:
         return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
 
 
+def _spaced(column: pa.Array | pa.ChunkedArray) -> Texts:
+    """In lower case, and with each character of a script without spaces set apart as a word."""
+    return Texts(pc.replace_substring_regex(pc.utf8_lower(column), _UNSPACED, r" \1 "))
+
+
 def _key(partition: np.ndarray | int, number: int, least: np.ndarray) -> np.ndarray:
     return partition << 48 | number << 32 | least.astype(np.int64)

@@ -119,13 +119,18 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     ]
 
 
-def containments(text: str | None, items: dict[int, str | None], width: int) -> dict[int, float]:
-    def bare(content: str | None) -> list[str]:
-        return re.findall(r"[^\W_]+", (content or "").lower())
+def bare(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def bare_shingles(text: str | None, width: int) -> set[tuple]:
+    return set(windows(bare(text), width))
 
+
+def containments(text: str | None, items: dict[int, str | None], width: int) -> dict[int, float]:
     widths = {item_id: min(width, len(bare(item))) for item_id, item in items.items()}
-    own = {size: set(windows(bare(text), size)) for size in set(widths.values())}
-    sets = {key: set(windows(bare(items[key]), size)) for key, size in widths.items() if size}
+    own = {size: bare_shingles(text, size) for size in set(widths.values())}
+    sets = {key: bare_shingles(items[key], size) for key, size in widths.items() if size}
     return {item_id: len(its & own[widths[item_id]]) / len(its) for item_id, its in sets.items()}
 
 

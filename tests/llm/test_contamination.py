@@ -51,5 +51,28 @@ def test_an_item_without_spaces_is_found_inside_a_longer_clause(corpus, benchmar
     assert [row.doc_id for row in kept.collect()] == [2]
 
 
+def test_an_item_of_many_clauses_without_spaces_is_found_too(corpus, benchmark):
+    # A benchmark question made up for the test.
+    item = "小明有三个苹果，吃了一个，又买了五个，送给朋友两个，还剩几个"
+    [row] = find_items(corpus([f"请问{item}呢"]), benchmark([item])).collect()
+    assert row["items"] == [(0, 1)]
+
+
+def test_repetitive_and_scattered_items_are_not_missed(corpus, benchmark):
+    own = ITEMS[3].split()
+    shingles = [" ".join(own[at : at + 5]) for at in range(len(own) - 4)]
+    texts = [f"{prose(seed, 300)} yes no yes no yes no {prose(-seed, 300)}" for seed in range(100)]
+    texts += [f" {prose(seed, 100)} ".join(shingles) for seed in range(100)]
+    found = find_items(corpus(texts), benchmark(["yes no " * 500, ITEMS[3]])).orderBy("doc_id")
+    assert [row["items"] for row in found.collect()] == [[(0, 1)]] * 100 + [[(1, 1)]] * 100
+
+
+def test_a_stop_word_item_drops_no_prose(corpus, benchmark):
+    docs, items = corpus([prose(1), prose(2), "Blue moon!", "the blue moon"]), ["The", "blue moon"]
+    assert all(row["items"] for row in find_items(docs, benchmark(items)).collect())
+    kept = drop_contaminated(docs, benchmark(items))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_benchmark_contaminates_nothing(corpus, benchmark):
     assert drop_contaminated(corpus(ITEMS), benchmark([])).count() == len(ITEMS)

@@ -125,6 +125,17 @@ def test_language_model_scores(report, texts, column):
     assert np.median(unseen_prose) < 3
 
 
+def test_benchmark_contamination(report, texts, column):
+    items = {id: plain.bare_shingles(item, 5) for id, item in column("benchmark", "text").items()}
+    rows = report(queries.benchmark_contamination)
+    for row in rows:
+        own = plain.bare_shingles(texts[row.doc_id], 5)
+        shares = {id: len(its & own) / len(its) for id, its in items.items()}
+        held = {str(id): share for id, share in shares.items() if share >= 0.8}
+        assert row[1:] == (bool(held), len(held), max(held.values(), default=0), ",".join(held))
+    assert any(row.contaminated for row in rows)
+
+
 def test_token_round_trips(report, texts):
     lines = map(bytes.split, tokenizer_file(queries.MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
