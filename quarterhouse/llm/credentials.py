@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,8 +45,9 @@ def find_secrets(docs: DataFrame, max_expansion: int = 64, spare: int = 1 << 22)
 
     Each has a `kind`, a `start` and exclusive `end` in code points of the text, and the
     `encodings` that hid it, outermost first, which are none for a plain one. The layers of a text
-    may hold `max_expansion` times its length plus `spare` characters; an encoded stretch beyond
-    that is reported whole, as `opaque`.
+    may hold `max_expansion` times its length plus `spare` characters. An encoded stretch beyond
+    that is searched as far as it was decoded, and also reported whole, as `opaque`. A run in only
+    one letter case is taken for a word or a name, and not decoded as base64.
 
     Every row is scanned whole and on its own, with no shuffle, so repeated rows agree and no rows
     give no rows. Other columns pass through, unless they are named `secrets`.
@@ -78,7 +80,8 @@ def scan(source: str, budget: int) -> list[Secret]:
     """The secrets of one text. One that shows in several layers is credited to the outermost."""
     found: dict[tuple[int, int, int], Secret] = {}
     for layer, opened in unwrap(source, budget):
-        for kind, span in _matches(layer.text) if opened else [(OPAQUE, (0, len(layer.text)))]:
+        rest = [] if opened else [(OPAQUE, (0, len(layer.text)))]
+        for kind, span in chain(_matches(layer.text), rest):
             start, end = layer.in_source(*span)
             secret = Secret(kind, start, end, layer.encodings)
             found.setdefault((start, KINDS.index(kind), end), secret)

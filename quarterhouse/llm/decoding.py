@@ -16,9 +16,9 @@ import zlib
 from array import array
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -178,15 +178,21 @@ def _base64(match: re.Match) -> Iterator[Layer]:
     for skipped in range(4):
         usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         decoded = _text(binascii.a2b_base64(usable + "=="))
-        locate = partial(_base64_span, decoded, len(match[0]) - skipped)
+        bounds = cache(partial(_byte_bounds, decoded))
+        locate = partial(_base64_span, bounds, len(match[0]) - skipped)
         yield Layer(decoded, "base64", (match.start() + skipped, match.end()), locate)
 
 
-def _base64_span(decoded: str, size: int, start: int, end: int) -> Span:
+def _base64_span(bounds: Callable[[], Sequence[int]], size: int, start: int, end: int) -> Span:
     """The whole groups of four characters that hold a span's bytes."""
-    if not decoded.isascii():
-        start, end = (len(_bytes(decoded[:at])) for at in (start, end))
-    return start // 3 * 4, min(-(-end // 3) * 4, size)
+    return bounds()[start] // 3 * 4, min(-(-bounds()[end] // 3) * 4, size)
+
+
+def _byte_bounds(text: str) -> Sequence[int]:
+    """How many bytes stand before each character, and last how many there are."""
+    if text.isascii():
+        return range(len(text) + 1)
+    return array("q", accumulate(map(len, map(_bytes, text)), initial=0))
 
 
 def _inflate(text: str, budget: int) -> Iterator[Layer]:
@@ -209,7 +215,7 @@ def _inflate(text: str, budget: int) -> Iterator[Layer]:
         # Some signatures also occur in prose, as in "x^2", and what follows may inflate to noise.
         if not content or not (is_whole or is_cut or _BINARY.search(_text(packed[start:read]))):
             continue
-        bounds = bounds or array("q", accumulate(map(len, map(_bytes, text)), initial=0))
+        bounds = bounds or _byte_bounds(text)
         region = bisect_left(bounds, start), bisect_left(bounds, end)
         locate = partial(_whole_span, region[1] - region[0])
         decoded = content.decode("latin-1") if is_cut else _text(content)

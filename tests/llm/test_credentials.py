@@ -106,10 +106,23 @@ def test_harmless_and_broken_encodings_give_nothing():
 
 
 def test_a_bomb_is_reported_but_not_opened():
-    text = f"{b64(gzip.compress(b'0' * 50 * BUDGET))} {b64(b64(b64(SECRET)))}"
+    text = f"{b64(gzip.compress(b'-' * 50 * BUDGET))} {b64(b64(b64(SECRET)))}"
     assert [secret.kind for secret in scan(text, BUDGET)] == [OPAQUE, "assign"]
 
 
+def test_what_was_inflated_of_a_bomb_is_searched():
+    text = b64(gzip.compress(f"{SECRET}{' log' * BUDGET}".encode()))
+    assert [secret.kind for secret in scan(text, BUDGET)] == ["assign", OPAQUE]
+
+
+def test_offsets_are_worked_out_once_for_all_secrets_of_a_layer(monkeypatch):
+    encoded, encode = [], decoding._bytes
+    monkeypatch.setattr(decoding, "_bytes", lambda text: encoded.append(len(text)) or encode(text))
+    text = b64(f"é {SECRET} " * 1_000)
+    assert len(scan(text, BUDGET)) == 1_000
+    assert sum(encoded) < 20 * len(text)
+
+
 def test_a_cycle_of_decodings_ends(monkeypatch):
     def reverse(text: str, _budget: int) -> list[decoding.Layer]:
         return [decoding.Layer(text[::-1], "mirror", (0, len(text)), lambda *_: (0, len(text)))]
