@@ -47,7 +47,7 @@ class LanguageModel:
         """
         examples = docs.select(F.col("lang").cast("string").alias("label"), text().alias("text"))
         usable = F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")
-        sample = sample_by_label(examples.where(usable), sample_bytes)
+        sample = sample_by_label(examples.where(usable), sample_bytes, divisible=True)
         generator = np.random.default_rng(0)
         if not len(sample):
             return cls((UNDETERMINED,), Gru.random(hidden, 1, generator))

@@ -10,14 +10,18 @@ MAX_LABELS = 1000
 
 _DRAWS = 1 << 40
 _OVERSAMPLING = 4
+# A long text is cut so that a share takes up to this many stretches.
+_STRETCHES = 16
 
 
-def sample_by_label(examples: DataFrame, sample_bytes: int) -> pa.Table:
+def sample_by_label(examples: DataFrame, sample_bytes: int, divisible: bool = False) -> pa.Table:
     """Distinct rows of `label` and `text`, with an equal share of `sample_bytes` for each label.
 
     The last text of a label may overrun its share, so the sample holds at most twice
-    `sample_bytes`. A text longer than a whole share is not drawn. Texts are drawn by their hash,
-    so the sample depends neither on the order or partitioning of the rows nor on their copies.
+    `sample_bytes`. A text longer than a whole share is drawn from in stretches if it is
+    `divisible`, so that its label holds for any part of it, and otherwise not at all. Texts are
+    drawn by their hash, so the sample depends neither on the order or partitioning of the rows nor
+    on their copies.
     """
     size = F.octet_length("text")
     distinct = examples.select("label", F.xxhash64("text"), size.alias("size")).distinct()
@@ -31,6 +35,10 @@ def sample_by_label(examples: DataFrame, sample_bytes: int) -> pa.Table:
         F.lit([label for label, _ in totals]),
         F.lit([_OVERSAMPLING * share / max(held, 1) for _, held in totals]),
     )
+    if divisible:
+        stretches = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{share // _STRETCHES + 1}}}"), 0)
+        parts = F.when(size > share, stretches).otherwise(F.array("text"))
+        examples = examples.select("label", F.explode(parts).alias("text"))
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
     drawn = examples.where((size <= share) & (draw < rates[F.col("label")]))
     used = F.sum(size).over(Window.partitionBy("label").orderBy(draw, "text"))

@@ -71,3 +71,9 @@ def test_the_sample_is_bounded_balanced_and_blind_to_partitioning_and_copies(exa
         assert 2_000 <= size < 2_600
     flood = labelled.limit(1).selectExpr("explode(array_repeat(text, 5000))", "label")
     assert sample == sample_by_label(labelled.repartition(2, "text").union(flood), 4_000)
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    rows = [(prose(1), "north"), (prose(2, 20_000, "south"), "south")]
+    docs = local_rows(spark, rows, "text string, lang string")
+    assert LanguageModel.fit(docs, steps=1, sample_bytes=8_000).languages == ("north", "south")
