@@ -1,10 +1,10 @@
 """Quality rules: length and repetition, then divergence from the profile of a language.
 
 A profile is two histograms taken over a language's whole corpus: the classes of characters in its
-median document, and its commonest words against all others. A document is held against the nearest
-profile by the Jensen-Shannon distance, so a missing or wrong language label does not count against
-it. Shouting, menus and runs of symbols show in the characters, and lists without function words
-show in the words. Everything here is a built-in Spark expression.
+median document, and its commonest words against all others in the mean one. A document is held
+against the nearest profile by the Jensen-Shannon distance, so a missing or wrong language label
+does not count against it. Shouting, menus and runs of symbols show in the characters, and lists
+without function words show in the words. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.llm.expressions import pieces, words
-from quarterhouse.llm.frames import ignoring_extras, text, with_steps
+from quarterhouse.llm.frames import ignoring_extras, settle, text, with_steps
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -36,7 +36,7 @@ _PROFILES = (
     "common_words: array<string>, word_shares: array<double>>>"
 )
 
-# A text that makes up more than one in so many rows counts once, or it would bend a profile.
+# A text that makes up more than one in so many counts once, or it would bend a profile.
 _FLOOD_SHARE = 1000
 
 
@@ -77,35 +77,35 @@ def learn_profiles(
     """A profile, over all its documents, for each `lang` that has `min_words` words or more.
 
     Rows without a language, or a table without the column, make up one more language. If there are
-    more than `max_languages`, the largest get a profile. Only words of letters can be common.
+    more than `max_languages`, the largest get a profile. Only words of letters can be common. Every
+    text with words has the same say, however long it is, and rows without any have none.
     """
-    corpus = _weighted(docs.select(_language(docs).alias("lang"), text().alias("_text")))
+    worded = docs.where(F.col("text").rlike(r"\S"))
+    corpus = _weighted(worded.select(_language(docs).alias("lang"), text().alias("_text")))
     # In a mean, the corpus's own junk would make symbols look usual. Rounding bounds the medians'
     # state to a thousand values.
     median = "percentile(round(_characters[{}] / _length, 3), 0.5, ceil(1000 * weight))"
     medians = F.array(*(F.expr(median.format(at)) for at in range(_CLASSES)))
-    characters = _count_characters(_split(corpus)).where("_length > 0")
-    characters = characters.groupBy("lang").agg(medians.alias("characters"))
-
-    # The empty word stands for all words of a text, so one aggregation gives the totals too.
-    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"n_words": "size(words)"})
-    uses = split.withColumn("word", F.explode(F.array_append("words", "")))
-    times = F.expr("round(sum(weight * if(word = '', n_words, 1)), 3)")
-    counts = uses.groupBy("lang", "word").agg(times.alias("count"))
+    sizes = map(F.expr, ["sum(weight) AS n_texts", "round(sum(weight * size(_words))) AS n_words"])
+    characters = _count_characters(_split(corpus)).groupBy("lang").agg(medians, *sizes)
+
+    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"say": "weight / size(words)"})
+    uses = split.withColumn("word", F.explode("words"))
+    counts = uses.groupBy("lang", "word").agg(F.round(F.sum("say"), 9).alias("count"))
     # As a filter, the test for letters would be pushed down and run on every use of a word.
-    merit = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"), F.col("count"))
+    merit = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(merit.desc(), "word"))
     commonest = counts.select("lang", rank.alias("rank"), "word", merit.alias("count"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("ranked")
-    vocabulary = commonest.where(F.col("rank") <= common_words + 1)
+    vocabulary = commonest.where(F.col("rank") <= common_words)
     vocabulary = vocabulary.groupBy(F.col("lang").alias("its_lang")).agg(ranked)
 
-    size = F.col("ranked")[0]["count"]
+    size = F.col("n_words")
     both = characters.join(vocabulary, F.col("lang").eqNullSafe(F.col("its_lang")))
     largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages)
     profiles = []
-    for lang, typical, _, ((_, _, n_words), *common) in largest:
-        shares = {word: count / n_words for _, word, count in common if count}
+    for lang, typical, n_texts, _, _, common in largest:
+        shares = {word: count / n_texts for _, word, count in common if count}
         class_shares = [share / (sum(typical) or 1) for share in typical]
         other_words = max(1.0 - sum(shares.values()), 0.0)
         profiles.append(Profile(lang, class_shares, list(shares), [*shares.values(), other_words]))
@@ -175,8 +175,9 @@ def _language(docs: DataFrame) -> Column:
 
 def _weighted(corpus: DataFrame) -> DataFrame:
     """Add a `weight`: one, but the copies of a text that floods the corpus share one."""
-    copies = corpus.groupBy(F.xxhash64("_text")).count()
-    floods = copies.where(F.col("count") > max(corpus.count() / _FLOOD_SHARE, 1)).collect()
+    copies = settle(corpus.groupBy(F.xxhash64("_text").alias("text_hash")).count())
+    texts = copies.agg(F.sum("count")).first()[0] or 0
+    floods = copies.where(F.col("count") > max(texts / _FLOOD_SHARE, 1)).collect()
     table = ", ".join(f"{text_hash}L, {count}L" for text_hash, count in floods) or "0L, 1L"
     return with_steps(corpus, {"weight": f"1 / nvl(map({table})[xxhash64(_text)], 1)"})
 

@@ -80,6 +80,13 @@ def test_neither_junk_nor_a_flood_of_copies_bends_the_profile(spark):
     assert sorted(map(tuple, kept.collect())) == sorted(CLEAN)
 
 
+@pytest.mark.parametrize("nulls", [0, 50_000])
+def test_long_spam_has_no_more_say_than_a_text_and_null_rows_have_none(spark, nulls):
+    rows = CLEAN + [("buy cheap pills now " * 20_000, "north")] * 20 + [(None, "north")] * nulls
+    kept = quality.drop_rejected(local_rows(spark, rows, "text string, lang string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(CLEAN)
+
+
 def test_judging_needs_neither_python_nor_a_shuffle(corpus, profiles, capsys):
     quality.assess(corpus(["text"]), profiles).explain()
     plan = capsys.readouterr().out
