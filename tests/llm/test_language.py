@@ -29,6 +29,43 @@ def test_a_label_depends_on_the_bytes_on_both_sides():
     assert len(set(network.probabilities(windows)[0, 0])) == 3
 
 
+def pooled_byte_by_byte(network: Gru, text: str) -> np.ndarray:
+    """The mean probabilities of the letters of a lower-case ASCII text, in windows of 128 bytes."""
+
+    def softsign(values: np.ndarray) -> np.ndarray:
+        return values / (1 + abs(values))
+
+    def states(window: bytes, way: int) -> list[np.ndarray]:
+        passed = [np.zeros(network.inputs.shape[-1])]
+        for byte in window:
+            given = network.inputs[:, 256 * way + byte]
+            recalled = passed[-1] @ network.recurrent[:, way]
+            reset, update = (1 + softsign(given[:2] + recalled[:2])) / 2
+            proposal = softsign(given[2] + reset * recalled[2])
+            passed.append(update * passed[-1] + (1 - update) * proposal)
+        return passed[1:]
+
+    padded, labels = f"{' ' * MARGIN}{text}{' ' * (128 + MARGIN)}".encode(), []
+    for start in range(0, len(text), 128):
+        window = padded[start : start + 128 + 2 * MARGIN]
+        onward, back = states(window, 0), states(window[::-1], 1)[::-1]
+        for at in range(MARGIN, MARGIN + 128):
+            scores = network.outputs[0] @ onward[at] + network.outputs[1] @ back[at]
+            odds = np.exp(scores + network.bias[:, 0])
+            labels += [odds / odds.sum()] * chr(window[at]).isalpha()
+    return np.mean(labels, axis=0)
+
+
+def test_probabilities_equal_a_plain_forward_pass_and_ties_go_to_the_first(corpus):
+    network, texts = Gru.random(5, 3, np.random.default_rng(1)), ["a", prose(1, 70).lower()]
+    for row in LanguageModel(tuple("abc"), network).identify(corpus(texts)).collect():
+        expected = dict(zip("abc", pooled_byte_by_byte(network, row.text)))
+        assert row.probabilities == pytest.approx(expected, abs=1e-5)
+
+    undecided = LanguageModel(tuple("abc"), network._replace(outputs=0 * network.outputs))
+    assert undecided.identify(corpus(texts)).first().lang_pred == "a"
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(prose(seed, 60, "north"), "north") for seed in range(90)]

@@ -39,6 +39,24 @@ def test_a_tree_of_groups_packs_almost_as_tightly_as_possible(spark):
     assert len(fills(packed, 100)) <= 1.005 * sum(lengths) / 100 + 1
 
 
+def test_one_group_is_packed_as_by_trying_every_bin(spark):
+    lengths, bins = random.Random(2).choices(range(1, 100), k=600), []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in bins if fill + length <= 100), default=0)
+        bins = [*bins, fullest + length]
+        if fullest:
+            bins.remove(fullest)
+    packed = packing.pack(local_rows(spark, zip(lengths), "length long"), 100)
+    assert sorted(fills(packed.collect(), 100)) == sorted(bins)
+
+
+def test_no_two_sequences_could_be_one_although_the_fuller_bins_stay_behind(spark):
+    lengths = random.Random(3).choices(range(20, 70), k=1_200)
+    packed = packing.pack(local_rows(spark, zip(lengths), "length long"), 100, group_size=150)
+    shortest, next_shortest, *_ = sorted(fills(packed.collect(), 100))
+    assert shortest + next_shortest > 100
+
+
 def test_underfull_bins_of_different_groups_are_merged(spark):
     pieces = local_rows(spark, [(1,)] * 90, "length long")
     assert fills(packing.pack(pieces, 100, group_size=10, fan_in=3).collect(), 100) == [90]

@@ -46,6 +46,12 @@ def test_seeds_teach_patterns_whose_instances_teach_more(corpus):
     assert everything == {*first_hand, ("phone", "020 7946 0999")}
 
 
+def test_of_equally_trusted_kinds_the_one_that_sorts_last_wins(corpus):
+    seeds = [f"call +1 555 010 01{n:02}, host 192.0.2.{n}" for n in range(10)]
+    found = find_personal_data(corpus([*seeds, "call 555-0199, host 555-0199"]), iterations=1)
+    assert discovered(found.collect()) == {("phone", "555-0199")}
+
+
 def test_copies_and_ambiguous_contexts_earn_no_trust(corpus):
     copies = ["Please call +1 555 010 0100 today."] * 50
     mixed = [f"See 192.0.2.{n} here. See 1999-20{n:02} here." for n in range(20)]

@@ -104,6 +104,27 @@ def test_a_score_covers_the_whole_text_and_nothing_else(model, corpus):
         assert row.bits_per_byte == pytest.approx(bits.mean())
 
 
+def test_a_score_equals_a_plain_mix_of_counted_bits(model, corpus):
+    def steps(text: str):
+        content = b"\xff" * 5 + text.encode().lower() + b"\xff"
+        for at in range(5, len(content)):
+            for done, bit in enumerate(digits := f"{content[at]:08b}"):
+                yield [(content[at - order : at], digits[:done]) for order in range(1, 6)], bit
+
+    counts = Counter((one, bit) for text in TRAINING for own, bit in steps(text) for one in own)
+    gates, curves = np.split(model.mixer.parameters, [5 * 12 * 12])
+    gates, curves = gates.reshape(5, 12, 12), curves.reshape(256, 25)
+    text, expected = f"{prose('new', 20)} é42", 0
+    for contexts, bit in steps(text):
+        seen = [(counts[context, "0"], counts[context, "1"]) for context in contexts]
+        odds = [math.log((ones + 0.1) / (zeros + 0.1)) for zeros, ones in seen]
+        levels = [min(sum(pair).bit_length(), 11) for pair in seen]
+        mixed = np.clip(gates[range(5), levels[-1], levels] @ np.clip(odds, -12, 12), -12, 12)
+        refined = mixed + np.interp(mixed, range(-12, 13), curves[int(f"1{contexts[0][1]}", 2)])
+        expected -= math.log10(1 + math.exp(-refined if bit == "1" else refined))
+    assert model.score(corpus([text])).first().score == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_model_without_documents_gives_every_byte_eight_bits(corpus):
     model = ByteModel.fit(corpus([]))
     assert bits_per_byte(model, corpus(["text", None])) == pytest.approx([8, 8])

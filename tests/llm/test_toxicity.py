@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from quarterhouse.llm.crf import Chains, Crf
+from quarterhouse.llm.crf import FEATURE_BITS, Chains, Crf
 from quarterhouse.llm.toxicity import ToxicityModel
 from quarterhouse.sources.local import local_rows
 from tests.llm.made_up import prose, words
@@ -52,6 +52,19 @@ def test_the_gradient_is_that_of_the_likelihood(field):
             assert rise / 1e-6 == pytest.approx(slope[at], abs=1e-4)
 
 
+def test_a_score_sums_up_the_marginals_over_all_taggings(corpus, field):
+    """With equal weights, each word scores the same through its nine features."""
+    curve = np.array([-2.0, 0.7, 0.4, 1.5])
+    model = ToxicityModel(Crf(np.full(1 << FEATURE_BITS, 0.1), field.transitions), curve)
+    for row in model.score(corpus(["one", "Two, or three?", "a b c d e f g"])).collect():
+        size = len(row.text.split())
+        taggings = enumerated(Crf(np.array([0.9]), field.transitions), [0] * size)
+        marginals = sum(probability * np.array(tags) for tags, probability in taggings.items())
+        expected, likeliest = marginals.sum(), marginals.max()
+        evidence = [1, np.log1p(expected), np.log1p(200 * expected / (size + 50)), likeliest]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-curve @ evidence)))
+
+
 def insulting(seed: int) -> str:
     chance, own = random.Random(seed), words(seed, 100)
     for insult in chance.choices(INSULTS, k=3):
