@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarterhouse.operators.unions import union_drifting, union_strict
-from quarterhouse.sources.files import first_lines, relative_path
+from quarterhouse.sources.files import STRICT, first_lines, relative_path
 from quarterhouse.sources.folder import Folder, escape_glob
 from quarterhouse.sources.local import local_rows
 
 Header = tuple[str, ...]
 
-# Quotes are doubled and not escaped. Short records are padded and long ones cut. A file that breaks
-# off fails the scan whatever the session says, or its readable start would pass for the whole.
-DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "ignoreCorruptFiles": False}
+# Quotes are doubled and not escaped. Short records are padded and long ones cut.
+DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", **STRICT}
 
 # A field and the comma after it.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'

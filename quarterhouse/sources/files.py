@@ -28,6 +28,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 WAVE_FILES = 1000
 FILES_PER_CORE = 4
 
+# Whatever the session says, a strict scan fails on a file that breaks off or has gone.
+STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_TOLERANT = dict.fromkeys([*STRICT, "recursiveFileLookup"], True)
+
 _SIZES_PER_JOB = 250
 _FIRST_LINES_PER_JOB = 32
 
@@ -93,15 +97,15 @@ def first_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFra
     is_filled = F.col("value").rlike(r"\S")
 
     def first_line(path: str) -> DataFrame:
-        lines = _lines(spark, root, [path], skip_damage=True).where(is_filled)
-        return lines.select(F.lit(path).alias("file_path"), "value").coalesce(1).limit(1)
+        lines = _scan_if_there(spark, root, escape_glob(path), "text", "value string")
+        return lines.where(is_filled).coalesce(1).limit(1).withColumn("file_path", F.lit(path))
 
     def read(group: Sequence[str]) -> list[Row]:
         return union_strict(map(first_line, group)).collect()
 
     jobs = max(math.ceil(len(paths) / _FIRST_LINES_PER_JOB), MAX_THREADS // 2)
     found = in_parallel(spark, read, _dealt(paths, jobs))
-    return local_rows(spark, chain(*found), "file_path string, line string")
+    return local_rows(spark, chain(*found), "line string, file_path string")
 
 
 def damaged_files(spark: SparkSession, root: str, paths: Sequence[str]) -> dict[str, str]:
@@ -113,7 +117,8 @@ def damaged_files(spark: SparkSession, root: str, paths: Sequence[str]) -> dict[
 
     def among(group: Sequence[str]) -> dict[str, str]:
         try:
-            _lines(spark, root, group, skip_damage=False).count()
+            reader = spark.read.options(**STRICT, recursiveFileLookup=True)
+            reader.text([escape_glob(f"{root}/{path}") for path in group]).count()
         except (PySparkException, Py4JJavaError) as error:
             if not is_read_failure(error):
                 raise
@@ -148,23 +153,23 @@ def _dealt(items: Sequence, hands: int) -> list[Sequence]:
 
 
 def _scan_sizes(spark: SparkSession, root: Folder, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    try:
-        scan = reader.load(f"{escape_glob(root.path)}/{pattern}", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        scan = local_rows(spark, [], BINARY_FILE_SCHEMA)
-    return scan.select(
+    return _scan_if_there(spark, root.path, pattern, "binaryFile", BINARY_FILE_SCHEMA).select(
         _below(root, F.col("path")),
         F.col("length").alias("size_bytes"),
         F.unix_millis("modificationTime").alias("modified_at"),
     )
 
 
-def _lines(spark: SparkSession, root: str, paths: Sequence[str], skip_damage: bool) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damage)
-    return reader.text([escape_glob(f"{root}/{path}") for path in paths])
+def _scan_if_there(
+    spark: SparkSession, root: str, pattern: str, source: str, schema: str
+) -> DataFrame:
+    """A scan that passes over files which are damaged or gone."""
+    try:
+        return spark.read.load(f"{escape_glob(root)}/{pattern}", source, schema, **_TOLERANT)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return local_rows(spark, [], schema)
 
 
 def _reason(error: Exception) -> str:

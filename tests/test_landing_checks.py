@@ -83,8 +83,7 @@ def test_a_long_manifest_gives_the_same_in_waves(folder, manifest, monkeypatch,
     assert_same(check(expected, str(folder)), at_once)
 
 
-def test_no_expected_file_can_fail_the_header_check(folder, manifest, setting):
-    setting("spark.sql.files.maxPartitionNum", 1)
+def test_no_expected_file_can_fail_the_header_check(folder, manifest):
     header, chance = ",".join(CALENDAR.expected_columns), random.Random(0)
     records = "".join(f"{chance.random()}\n" for _ in range(200_000))
     texts = {
@@ -118,7 +117,8 @@ def test_a_header_task_does_not_read_on(spark, tmp_path):
     """Nearly all of the file is a hole, which would be one line too long for any reader."""
     (tmp_path / "huge.csv").write_text("id\n" + f"{'1' * 100}\n" * 300_000)
     os.truncate(tmp_path / "huge.csv", 1 << 32)
-    assert rows_of(files.first_lines(spark, str(tmp_path), ["huge.csv"])) == [("huge.csv", "id")]
+    lines = files.first_lines(spark, str(tmp_path), ["huge.csv", "gone since.csv"])
+    assert rows_of(lines) == [("id", "huge.csv")]
 
 
 def test_the_content_check_tells_every_kind_of_damage(folder, manifest):
