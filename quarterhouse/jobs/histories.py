@@ -1,4 +1,8 @@
-"""The stored host and listing histories: rebuilt at once, merged by quarter, or backfilled."""
+"""The stored host and listing histories: rebuilt at once, merged by quarter, or backfilled.
+
+A merge or backfill reads and writes only its own cities, and of those no version that was closed
+before its earliest quarter (see `HistoryTable`).
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,6 @@ from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel
-from quarterhouse.sources.history_table import HistoryTable
 from quarterhouse.sources.table import Table
 
 
@@ -198,7 +201,7 @@ def _load(warehouse: Warehouse, history: History, fact: DataFrame) -> list[Figur
         ranges = snapshots.repartitionByRange(files, spec.cluster_by)
         versions = scd2.build_history(ranges, history.dimension)
     else:
-        versions = table.arrange(history.build(fact))
+        versions = history.build(fact)
 
     observed = Observation()
     edges = [F.struct(*(F.count_if(F.col(at) == each) for at in (START, END))) for each in entities]
@@ -230,17 +233,12 @@ def _revise(
 ) -> None:
     """`apply` the snapshots to the cities that have `changed`, from the earliest quarter on."""
     table, since = warehouse.table(history.spec), min(changed.quarters)
-
-    def revised(stored: DataFrame) -> DataFrame:
-        return apply(stored.where(changed.city_rows), snapshots, history.dimension, since)
-
-    if isinstance(table, HistoryTable):
-        unsettled = table.read(since) if table.exists() else warehouse.read_or_empty(history.spec)
-        versions = revised(unsettled).unionByName(unsettled.where(~changed.city_rows))
-        table.replace_since(since, versions, progress=_note(merged))
+    cities = {city for city, _ in changed.pairs}
+    if table.exists():
+        stored = table.unsettled(cities, since)
     else:
-        versions = revised(warehouse.read_or_empty(history.spec))
-        table.replace_partitions(versions, changed.cities, progress=_note(merged))
+        stored = warehouse.read_or_empty(history.spec)
+    table.revise(cities, since, apply(stored, snapshots, history.dimension, since), _note(merged))
 
 
 def _note(merged: Snapshots) -> dict:

@@ -23,7 +23,7 @@ from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import in_parallel, materialize
 from quarterhouse.sources.footers import read_footers, sorted_files
-from quarterhouse.sources.history_table import MIXED, PART
+from quarterhouse.sources.history_table import CITY, MIXED, PART
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 
@@ -93,7 +93,7 @@ def was_written_clustered(table: Table) -> bool:
 
 def compact_merged_versions(warehouse: Warehouse, spec: TableSpec) -> None:
     """Cluster each part that merges have written to a `HistoryTable`, and no other."""
-    parts = replace(spec, partition_by=(PART,), keeps_closed_apart=False)
+    parts = replace(spec, partition_by=(PART, CITY), keeps_closed_apart=False)
     compact(warehouse, parts, partitions=F.col(PART) != MIXED)
 
 

@@ -1,75 +1,90 @@
 """A stored type-2 history in which closed versions are not written again.
 
-A history grows without end, but a quarter can only change the versions that were open when it
-began. So a merge stores the open versions in one `PART`, and the others in a part for the quarter
-that closed them. A full rewrite, such as compaction, puts all versions into one mixed part, where
-they can be clustered as a whole. Later merges keep that part too, and readers take from it only
-what was closed before those merges. To readers the table has no partitions.
+A history grows without end, but a snapshot can only change the versions of its own city that were
+open when its quarter began. So a merge stores versions by city and by `PART`: one for those that
+are open, and one for each quarter that closed any. A full rewrite, such as compaction, puts all
+versions into one mixed part, where they can be clustered as a whole. Later merges keep that part
+too, and readers skip what they have replaced of it. To readers the table has no partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterhouse.functions.flags import holds
 from quarterhouse.operators.scd2 import END, open_at
 from quarterhouse.sources.footers import sorted_files
 from quarterhouse.sources.table import Table
 
-PART, OPEN, MIXED = "closed_in", "none", "any"
+PART, CITY = "closed_in", "of_city"
+OPEN, MIXED = "none", "any"
 
-_MIXED_BEFORE = "mixed_part_closed_before"
+# The note that gives, for each city, the quarter from which on merges have replaced the mixed part.
+_REVISED = "revised_since"
 
 
 class HistoryTable(Table):
     """Every file is sorted by `key`."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path, [PART])
+        super().__init__(spark, path, [PART, CITY])
         self._key = key
 
-    def read(self, since: str | None = None) -> DataFrame:
-        """All versions, or those that were open when the quarter `since` began or came later.
+    def read(self) -> DataFrame:
+        return self._with_parts().drop(PART, CITY)
 
-        The latter opens no file that holds only older ones.
+    def unsettled(self, cities: Set[str], quarter: str) -> DataFrame:
+        """The versions of these cities that were not closed before `quarter`.
+
+        No file is opened that holds only others.
         """
-        marker = self._marker()
-        rows, before, part = self._scan(marker), marker.progress.get(_MIXED_BEFORE), F.col(PART)
-        if before:
-            rows = rows.where((part != MIXED) | (F.col(END) < before))
-        if since:
-            unclosed = [OPEN] if before and before <= since else [OPEN, MIXED]
-            is_recent = part.isin(unclosed) | ~part.isin(OPEN, MIXED) & (part >= since)
-            rows = rows.where(is_recent).where(open_at(since))
-        return rows.drop(PART)
-
-    def replace_since(
-        self, quarter: str, versions: DataFrame, *, progress: Mapping | None = None
+        part, revised = F.col(PART), self.progress().get(_REVISED, {})
+        is_needed = F.col(CITY).isin(cities) & ((part == OPEN) | (part >= quarter))
+        if not all(city in revised and revised[city] <= quarter for city in cities):
+            is_needed |= part == MIXED
+        versions = self._with_parts().where(is_needed).drop(PART, CITY)
+        return versions.where(F.col("city").isin(cities) & open_at(quarter))
+
+    def revise(
+        self, cities: Set[str], quarter: str, versions: DataFrame, progress: Mapping
     ) -> None:
-        """Put `versions` in the place of `read(since=quarter)`, in one step."""
-        before = min(self.progress().get(_MIXED_BEFORE) or quarter, quarter)
-        closings = {part for (part,) in self.partitions()} - {OPEN, MIXED}
-        outdated = [(OPEN,), *((closing,) for closing in closings if closing >= quarter)]
-        notes = {**(progress or {}), _MIXED_BEFORE: before}
-        self.replace_partitions(self._in_parts(versions), outdated, progress=notes)
+        """Put `versions` in the place of the `unsettled` ones, in one step."""
+        outdated = [
+            (part, city)
+            for part, city in self.partitions()
+            if city in cities and part != MIXED and (part == OPEN or part >= quarter)
+        ]
+        revised = self.progress().get(_REVISED, {})
+        revised |= {city: min(revised.get(city, quarter), quarter) for city in cities}
+        notes = {**progress, _REVISED: revised}
+        self.replace_partitions(self._in_parts(versions), outdated, progress=notes, arranged=True)
 
     def replace(
         self, rows: DataFrame, *, progress: Mapping | None = None, arranged: bool = False
     ) -> None:
-        notes = {**(progress or {}), _MIXED_BEFORE: None}
-        super().replace(self._in_parts(rows, F.lit(MIXED)), progress=notes)
+        mixed = self._sorted(rows.withColumns(dict.fromkeys(self.partition_by, F.lit(MIXED))))
+        super().replace(mixed, progress={**(progress or {}), _REVISED: {}}, arranged=True)
 
     def append(
         self, rows: DataFrame, *, progress: Mapping | None = None, arranged: bool = False
     ) -> None:
-        super().append(self._in_parts(rows), progress=progress)
+        super().append(self._in_parts(rows), progress=progress, arranged=True)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """A write has few parts, so the rows can stay in the tasks that made them."""
+    def _with_parts(self) -> DataFrame:
+        marker = self._marker()
+        rows, revised = self._scan(marker), marker.progress.get(_REVISED, {})
+        for quarter in sorted(set(revised.values())):
+            cities = [city for city, since in revised.items() if since == quarter]
+            is_replaced = (F.col(PART) == MIXED) & F.col("city").isin(cities) & open_at(quarter)
+            rows = rows.where(~holds(is_replaced))
         return rows
 
-    def _in_parts(self, versions: DataFrame, part: Column | None = None) -> DataFrame:
-        part = F.coalesce(END, F.lit(OPEN)) if part is None else part
-        return sorted_files(versions.withColumn(PART, part), [PART], *self._key)
+    def _in_parts(self, versions: DataFrame) -> DataFrame:
+        placed = versions.withColumns({PART: F.coalesce(END, F.lit(OPEN)), CITY: F.col("city")})
+        return self._sorted(self.arrange(placed))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return sorted_files(rows, self.partition_by, *self._key)

@@ -118,11 +118,10 @@ class Table:
         version = self._write(rows, arranged)
         written = self._partition_folders(version)
         replaced = {*partitions, *map(_partition_of, written)}
+        touched = {each[:depth] for each in replaced for depth in range(len(each) + 1)}
         folders = [version] if written else []
         for folder in before.folders if before else ():
-            held = self._partition_folders(folder)
-            kept = [each for each in held if _partition_of(each) not in replaced]
-            folders += [folder] if held and kept == held else kept
+            folders += self._untouched(folder, touched)
         self._publish(version, folders, _widen(before, rows.schema), progress)
 
     def replace_where(
@@ -182,7 +181,18 @@ class Table:
     def _partition_folders(self, folder: str) -> list[str]:
         """The innermost folders under a version's folder, or a partition's folder itself."""
         levels = [f"{column}=*" for column in self.partition_by[folder.count("/") :]]
-        return self._glob("/".join([folder, *levels])) if levels else [folder]
+        return self._glob("/".join([escape_glob(folder), *levels])) if levels else [folder]
+
+    def _untouched(self, folder: str, touched: set[tuple[str, ...]]) -> list[str]:
+        """The largest folders at or under `folder` that hold none of the `touched` partitions."""
+        depth = folder.count("/")
+        if _partition_of(folder) not in touched:
+            return [folder]
+        if depth == len(self.partition_by):
+            return []
+        inner = self._glob(f"{escape_glob(folder)}/{self.partition_by[depth]}=*")
+        kept = [each for subfolder in inner for each in self._untouched(subfolder, touched)]
+        return [folder] if inner and kept == inner else kept
 
     def _write(self, rows: DataFrame, arranged: bool) -> str:
         version = f"write={self.version() + 1}-{uuid.uuid4().hex[:12]}"

@@ -1,13 +1,14 @@
-"""Merges into the stored listing history leave the files of closed versions alone."""
+"""Merges into the stored histories leave the files of closed versions alone."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarterhouse.jobs import histories, maintenance
-from quarterhouse.jobs.histories import LISTINGS
+from quarterhouse.jobs.histories import HISTORIES, LISTINGS
 from quarterhouse.operators.scd2 import END, open_at
 from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import DIM_LISTING
@@ -46,8 +47,19 @@ def test_a_merge_writes_only_what_is_open_or_closes_now(fact, odd_dir, warehouse
     assert_stored_as_defined(warehouse, odd_dir, DIM_LISTING)
 
     left_behind = warehouse.table(DIM_LISTING).superseded_folders()
-    parts = {file.parent for folder in left_behind for file in Path(folder).rglob("*.parquet")}
-    assert sorted(part.name.partition("=")[2] for part in parts) == ["2026-Q1", *["none"] * 4]
+    dead = (file for folder in left_behind for file in Path(folder).rglob("*.parquet"))
+    assert {file.parents[1].name for file in dead} == {"closed_in=2026-Q1", "closed_in=none"}
+
+
+@pytest.mark.parametrize("history", HISTORIES, ids=lambda history: history.spec.name)
+def test_a_merge_writes_nothing_of_other_cities(fact, odd_dir, warehouse, history):
+    is_new = (F.col("city") == "são brás") & (F.col("quarter_label") == "2025-Q3")
+    before = set(histories.rebuild(warehouse, history, fact.where(~is_new)).inputFiles())
+    histories.merge_new_quarters(warehouse, fact, [history])
+
+    after = set(warehouse.read(history.spec).inputFiles())
+    assert before < after and all("são brás" in unquote(file) for file in after - before)
+    assert_stored_as_defined(warehouse, odd_dir, history.spec)
 
 
 def test_closed_versions_stay_where_a_compaction_has_mixed_them(fact, odd_dir, warehouse, written):
@@ -85,25 +97,30 @@ def test_a_correction_reopens_what_its_quarter_had_closed(fact, odd_dir, warehou
 
 
 def test_a_merge_does_not_even_open_older_files(fact, warehouse):
-    table = warehouse.table(DIM_LISTING)
+    table, cities = warehouse.table(DIM_LISTING), {"alba", "são brás"}
+
+    def unsettled(versions, quarter: str):
+        return versions.where(F.col("city").isin(cities) & open_at(quarter))
+
     histories.rebuild(warehouse, LISTINGS, fact.where("quarter_label < '2025-Q3'"))
     histories.merge_quarter(warehouse, LISTINGS, fact, "2025-Q3")
     for since in ("2025-Q1", "2025-Q3", "2026-Q1"):
-        assert_same(table.read(since), table.read().where(open_at(since)))
+        assert_same(table.unsettled(cities, since), unsettled(table.read(), since))
 
     for file in Path(table.path).rglob("*.parquet"):
-        if not file.parent.name.endswith("=none"):
+        if file.parents[1].name != "closed_in=none":
             file.write_bytes(b"corrupted on purpose")
     histories.merge_quarter(warehouse, LISTINGS, fact, "2026-Q1")
-    assert_same(table.read("2026-Q1"), LISTINGS.build(fact).where(open_at("2026-Q1")))
+    assert_same(table.unsettled(cities, "2026-Q1"), unsettled(LISTINGS.build(fact), "2026-Q1"))
 
 
 def test_routine_compaction_keeps_the_parts_apart(fact, odd_dir, warehouse, written, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     histories.rebuild(warehouse, LISTINGS, fact.where("quarter_label < '2025-Q3'"))
     for quarter in ("2025-Q3", "2026-Q1"):
+        setting("spark.sql.files.maxRecordsPerFile", 2)
         histories.merge_quarter(warehouse, LISTINGS, fact, quarter)
         written()
+        setting("spark.sql.files.maxRecordsPerFile", 0)
         maintenance.compact_merged_versions(warehouse, DIM_LISTING)
         assert written() == apart(None, quarter)
     assert_stored_as_defined(warehouse, odd_dir, DIM_LISTING)

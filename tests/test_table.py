@@ -135,3 +135,18 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")
+
+
+def test_untouched_folders_stay_whole_at_any_depth(spark, tmp_path):
+    def days(*rows):
+        return local_rows(spark, rows, "city string, quarter string, value int")
+
+    table = Table(spark, str(tmp_path / "nested"), ["city", "quarter"])
+    table.replace(days(*((city, quarter, 0) for city in ("a}", "b", "c") for quarter in "12")))
+    table.replace_partitions(days(("b", "1", 1)))
+    table.replace_partitions(days(("a}", "3", 2)), [("a}", "2"), ("b", "2")])
+    expected = [("a}", "1", 0), ("a}", "3", 2), ("b", "1", 1), ("c", "1", 0), ("c", "2", 0)]
+    assert rows_of(table.read()) == expected
+    assert table.partitions() == {row[:2] for row in expected}
+    assert table.partitions() == set(rows_of(table.files().drop("path")))
+    assert len(table.superseded_folders()) == 3
