@@ -10,7 +10,6 @@ without function words show in the words. Everything here is a built-in Spark ex
 from __future__ import annotations
 
 import json
-import string
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +25,14 @@ MAX_REPEAT_PERCENT = 30
 _PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。"""
 # Upper case, digits, the punctuation of prose, and symbols. The rest of a text, which is most of
 # it, makes two more classes: ASCII white space, and all else.
-_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION, r"^\p{L}\p{M}\p{N}\p{Z}" + _PUNCTUATION)
+_SYMBOLS = r"^\s\p{L}\p{M}\p{N}\p{Z}" + _PUNCTUATION
+_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION, _SYMBOLS)
 _CLASSES = len(_MARKED_CLASSES) + 2
-# Spelled out, the unmarked characters of Latin-1 are matched by a table lookup.
-_COMMONPLACE = string.whitespace + "".join(filter(str.islower, map(chr, range(256))))
+# Spelled out, the commonest characters of Latin-1 are matched by a table lookup.
+_COMMONPLACE = " " + "".join(filter(str.islower, map(chr, range(256))))
+# A text's ASCII white space, counted without the cost of splitting it.
+_SPACES_UNSPLIT = r"""
+    octet_length(_text) - octet_length(replace(_text, ' ', '')) + regexp_count(_marked, r'\s')"""
 
 _PROFILES = (
     "array<struct<lang: string, character_shares: array<double>, "
@@ -78,33 +81,35 @@ def learn_profiles(
 
     Rows without a language, or a table without the column, make up one more language. If there are
     more than `max_languages`, the largest get a profile. Only words of letters can be common. Every
-    text with words has the same say, however long it is, and rows without any have none.
+    text has the same say in them, however long it is; one too short to be kept has none.
     """
-    worded = docs.where(F.col("text").rlike(r"\S"))
-    corpus = _weighted(worded.select(_language(docs).alias("lang"), text().alias("_text")))
+    filled = docs.where("text != ''")
+    corpus = _weighted(filled.select(_language(docs).alias("lang"), text().alias("_text")))
     # In a mean, the corpus's own junk would make symbols look usual. Rounding bounds the medians'
     # state to a thousand values.
     median = "percentile(round(_characters[{}] / _length, 3), 0.5, ceil(1000 * weight))"
     medians = F.array(*(F.expr(median.format(at)) for at in range(_CLASSES)))
-    sizes = map(F.expr, ["sum(weight) AS n_texts", "round(sum(weight * size(_words))) AS n_words"])
-    characters = _count_characters(_split(corpus)).groupBy("lang").agg(medians, *sizes)
-
-    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"say": "weight / size(words)"})
-    uses = split.withColumn("word", F.explode("words"))
-    counts = uses.groupBy("lang", "word").agg(F.round(F.sum("say"), 9).alias("count"))
+    characters = _count_characters(corpus, _SPACES_UNSPLIT).groupBy("lang").agg(medians)
+
+    # Two marks that are no words add up the words and the texts, in the same aggregation.
+    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"size": "size(words)"})
+    listed = F.posexplode(F.concat(F.lit(["", " "]), "words")).alias("at", "word")
+    uses = split.where(F.col("size") >= MIN_WORDS).select("*", listed)
+    say = F.expr("weight * CASE WHEN at > 1 THEN 1 / size WHEN at = 0 THEN size ELSE 1 END")
+    counts = uses.groupBy("lang", "word").agg((F.rint(F.sum(say) * 1e6) / 1e6).alias("count"))
     # As a filter, the test for letters would be pushed down and run on every use of a word.
-    merit = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count"))
+    merit = F.when(F.col("word").rlike(r"^[\p{L}\p{M} ]*\z"), F.col("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(merit.desc(), "word"))
     commonest = counts.select("lang", rank.alias("rank"), "word", merit.alias("count"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("ranked")
-    vocabulary = commonest.where(F.col("rank") <= common_words)
+    vocabulary = commonest.where(F.col("rank") <= common_words + 2)
     vocabulary = vocabulary.groupBy(F.col("lang").alias("its_lang")).agg(ranked)
 
-    size = F.col("n_words")
+    size = F.col("ranked")[0]["count"]
     both = characters.join(vocabulary, F.col("lang").eqNullSafe(F.col("its_lang")))
     largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages)
     profiles = []
-    for lang, typical, n_texts, _, _, common in largest:
+    for lang, typical, _, (_, (_, _, n_texts), *common) in largest:
         shares = {word: count / n_texts for _, word, count in common if count}
         class_shares = [share / (sum(typical) or 1) for share in typical]
         other_words = max(1.0 - sum(shares.values()), 0.0)
@@ -154,7 +159,7 @@ def assess(
         & character_limit.holds(F.col("character_distance"), F.col("_length"))
         & (unprofiled | word_limit.holds(F.col("word_distance"), F.col("n_words")))
     )
-    rows = _count_characters(_split(with_steps(docs, {"_text": text()})))
+    rows = _count_characters(_split(with_steps(docs, {"_text": text()})), "_spaces")
     lines = r"filter(split(_text, '\n'), line -> line RLIKE r'\S')"
     hashes = "transform(_words, word -> xxhash64(word))"
     rows = with_steps(rows, {"_lines": lines, "_words": hashes})
@@ -183,21 +188,28 @@ def _weighted(corpus: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame) -> DataFrame:
-    """Add the `_words` of `_text`, its `_length`, and its number of ASCII `_spaces`."""
+    """Add the `_words` of `_text`, and its number of ASCII `_spaces`."""
     parts = {"_words": "array_remove(_words, '')", "_spaces": "size(_words) - 1"}
-    return with_steps(rows, {"_words": pieces(F.col("_text")), "_length": "length(_text)"}, parts)
+    return with_steps(rows, {"_words": pieces(F.col("_text"))}, parts)
+
 
+def _count_characters(rows: DataFrame, spaces: str) -> DataFrame:
+    """Add `_length` and the histogram `_characters`, given SQL for the number of `spaces`.
 
-def _count_characters(rows: DataFrame) -> DataFrame:
-    """Add the histogram `_characters`. Only the few `_marked` ones are tested for their class."""
+    Only the few `_marked` characters are tested for their class.
+    """
     marked = F.regexp_replace("_text", f"[{_COMMONPLACE}]+", "")
     sizes = [
         F.length("_marked") - F.length(F.regexp_replace("_marked", f"[{members}]+", ""))
         for members in _MARKED_CLASSES
     ]
     whole = f"_characters || array(_spaces, _length - _spaces - {_sum('_characters', '0')})"
-    steps = {"_marked": marked}, {"_characters": F.array(*sizes)}, {"_characters": whole}
-    return with_steps(rows, *steps)
+    return with_steps(
+        rows,
+        {"_marked": marked, "_length": "length(_text)"},
+        {"_characters": F.array(*sizes), "_spaces": spaces},
+        {"_characters": whole},
+    )
 
 
 def _count_repeats(rows: DataFrame) -> DataFrame:
