@@ -1,6 +1,7 @@
 """Reports give the same on stored tables, day by day, as on extracts, where days are packed."""
 
-import inspect
+import re
+from inspect import getsource
 
 import pytest
 
@@ -16,7 +17,7 @@ from tests.compare import assert_same, defined
 CALENDAR_REPORTS = [
     name
     for name, report in REPORTS.items()
-    if name in sql_files() and ".calendar(" in inspect.getsource(report)
+    if name in sql_files() and re.search(r"\.(calendar|days_and_listings)\(", getsource(report))
 ]
 
 
