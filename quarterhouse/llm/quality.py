@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.expressions import pieces, words
+from quarterhouse.llm.expressions import let, pieces, words
 from quarterhouse.llm.frames import ignoring_extras, settle, text, with_steps
 
 MIN_WORDS = 20
@@ -143,7 +144,7 @@ def assess(
         "n_words": "bigint(size(_words))",
         "word_chars": "bigint(_length - _spaces)",
         "n_symbols": "bigint(regexp_count(_marked, '[#*$%&|<>]'))",
-        "n_dup_lines": "bigint(size(_lines) - size(array_distinct(_lines)))",
+        "n_dup_lines": "bigint(_lines)",
         "n_repeat_words": "_repeated",
         "base_failed": (
             f"size(_words) < {MIN_WORDS} OR 100 * _repeated > {MAX_REPEAT_PERCENT}L * size(_words)"
@@ -160,9 +161,11 @@ def assess(
         & (unprofiled | word_limit.holds(F.col("word_distance"), F.col("n_words")))
     )
     rows = _count_characters(_split(with_steps(docs, {"_text": text()})), "_spaces")
-    lines = r"filter(split(_text, '\n'), line -> line RLIKE r'\S')"
+    # Every step copies its row, so the lines are counted at once and not carried along.
+    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"\S"))
+    repeats = let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
     hashes = "transform(_words, word -> xxhash64(word))"
-    rows = with_steps(rows, {"_lines": lines, "_words": hashes})
+    rows = with_steps(rows, {"_lines": repeats, "_words": hashes})
     rows = _find_nearest(_count_repeats(rows), profiles)
     rows = with_steps(rows, results).withColumn("kept", kept)
     return rows.drop(*set(rows.columns) - {*docs.columns, *results, "kept"})
@@ -196,20 +199,17 @@ def _split(rows: DataFrame) -> DataFrame:
 def _count_characters(rows: DataFrame, spaces: str) -> DataFrame:
     """Add `_length` and the histogram `_characters`, given SQL for the number of `spaces`.
 
-    Only the few `_marked` characters are tested for their class.
+    Only the few `_marked` characters are tested for their class, and each class takes its own out
+    of them. The symbols, which come last, stay.
     """
-    marked = F.regexp_replace("_text", f"[{_COMMONPLACE}]+", "")
-    sizes = [
-        F.length("_marked") - F.length(F.regexp_replace("_marked", f"[{members}]+", ""))
-        for members in _MARKED_CLASSES
-    ]
+    names = [f"_left{position}" for position in range(len(_MARKED_CLASSES) + 1)]
+    left = "_text"
+    for name, members in zip(names, (_COMMONPLACE, *_MARKED_CLASSES)):
+        rows, left = rows.withColumn(name, F.regexp_replace(left, f"[{members}]+", "")), name
+    sizes = F.array(*(F.length(before) - F.length(after) for before, after in pairwise(names)))
     whole = f"_characters || array(_spaces, _length - _spaces - {_sum('_characters', '0')})"
-    return with_steps(
-        rows,
-        {"_marked": marked, "_length": "length(_text)"},
-        {"_characters": F.array(*sizes), "_spaces": spaces},
-        {"_characters": whole},
-    )
+    counts = {"_characters": sizes, "_spaces": spaces, "_length": "length(_text)"}
+    return with_steps(rows.withColumn("_marked", F.col(names[-2])), counts, {"_characters": whole})
 
 
 def _count_repeats(rows: DataFrame) -> DataFrame:
@@ -218,11 +218,12 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
     A window's hash is the XOR of those of its words, each shifted by its place. It is built up by
     doubling the width.
     """
-    steps = [{"_windows": "_words"}]
+    steps, narrower = [], "_words"
     for half in (1 << level for level in range(REPEAT_WINDOW.bit_length() - 1)):
-        later = f"slice(_windows, {half + 1}, size(_windows))"
-        joined = f"transform(_later, (tail, i) -> shiftleft(tail, {half}) ^ _windows[i])"
-        steps += [{"_later": later}, {"_windows": joined}]
+        count = f"greatest(size({narrower}) - {half}, 0)"
+        heads, tails = (f"slice({narrower}, {start}, {count})" for start in (1, half + 1))
+        joined = f"zip_with({heads}, {tails}, (head, tail) -> shiftleft(tail, {half}) ^ head)"
+        steps, narrower = [*steps, {"_windows": joined}], "_windows"
     ordered = """
         CASE WHEN size(array_distinct(_windows)) < size(_windows)
         THEN sort_array(transform(_windows, (hash, i) -> named_struct('hash', hash, 'start', i)))
