@@ -4,7 +4,11 @@ After Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 valley is a position where the text has fallen and will next rise. Once the valleys' suffixes are in
 order, two sweeps of a priority queue induce the order of all others, and the prefix each shares
 with its neighbour. The valleys are ordered by naming the stretches between them and sorting that
-text, at most half as long, in the same way until it fits in memory.
+text, at most half as long, in the same way until no valley is left.
+
+A text of names has nearly as many symbols as positions, so a sweep cannot take them one by one. The
+alphabet is cut into bands: a frequent symbol, whose suffixes stream through the queue, or many rare
+ones with about a block of suffixes between them, which are induced in one step.
 
 Memory holds only the newest part of a queue and one block of work. Older parts are sorted runs on
 disk, and arrays as long as the text are files that the system pages in.
@@ -18,7 +22,7 @@ import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -93,6 +97,10 @@ class SpillingQueue:
     def __bool__(self) -> bool:
         return bool(self._runs)
 
+    @property
+    def least(self) -> int:
+        return self._runs[0].least
+
     def push(self, keys: np.ndarray, tuples: np.ndarray) -> None:
         """Add tuples that are in the order of their keys."""
         self._add(next(self._ages), False, keys, tuples)
@@ -102,8 +110,8 @@ class SpillingQueue:
 
     def pop(self) -> tuple[int, np.ndarray]:
         """The least key, and up to a block of its oldest tuples."""
-        key, room, parts = self._runs[0].least, self._space.block, []
-        while room and self._runs and self._runs[0].least == key:
+        key, room, parts = self.least, self._space.block, []
+        while room and self and self.least == key:
             _, age, spilled, keys, tuples = heapq.heappop(self._runs)
             taken = keys[:room].searchsorted(keys[0], "right")
             parts.append(tuples[:taken])
@@ -139,8 +147,10 @@ def sort_suffixes(
     if not 0 < depth < _UNKNOWN:
         raise ValueError(f"The depth must be between 1 and {_UNKNOWN - 1}")
     if len(text) > 1:
-        valleys = _valleys(text, space)
-        ordered = _induce(text, _sorted_valleys(text, valleys, depth, space), depth, space)
+        valleys, bands = _valleys(text, space), _Bands(text, space)
+        names = _name_stretches(text, valleys, bands, space)
+        seeds = _sorted_valleys(text, valleys, names, depth, space)
+        ordered = _induce(text, bands, seeds, depth, space)
         yield from (_unpack(ordered[block]) for block in space.blocks(len(ordered)))
 
 
@@ -160,15 +170,13 @@ def _valleys(text: np.ndarray, space: Workspace) -> np.ndarray:
 
 
 def _sorted_valleys(
-    text: np.ndarray, valleys: np.ndarray, depth: int, space: Workspace
+    text: np.ndarray, valleys: np.ndarray, names: np.ndarray, depth: int, space: Workspace
 ) -> Iterator[np.ndarray]:
     """The valleys' tuples in order. Prefixes shared in names come back as prefixes in symbols."""
-    names = _name_stretches(text, valleys, space)
-    sort = _sort_in_memory if len(names) <= space.capacity else sort_suffixes
     previous = valleys[-1:]
     yield _pack(previous, 0)
     # A stretch advances by two symbols or more, so half as many names reach the depth.
-    for stretches, shared_names in sort(names, (depth + 1) // 2, space):
+    for stretches, shared_names in sort_suffixes(names, (depth + 1) // 2, space):
         positions = valleys[stretches]
         known = np.minimum(valleys[stretches + shared_names] - positions, depth)
         before = np.concatenate([previous, positions[:-1]])
@@ -177,14 +185,16 @@ def _sorted_valleys(
         previous = positions[-1:]
 
 
-def _name_stretches(text: np.ndarray, valleys: np.ndarray, space: Workspace) -> np.ndarray:
+def _name_stretches(
+    text: np.ndarray, valleys: np.ndarray, bands: _Bands, space: Workspace
+) -> np.ndarray:
     """The text with each stretch from one valley to the next replaced by its rank among them."""
     # No two valleys are neighbours, so half its position is enough to look one up.
     numbers = space.array(len(text) // 2 + 1, np.uint32)
     for block in space.blocks(len(valleys)):
         numbers[valleys[block] >> 1] = np.arange(block.start, block.stop)
     seeds = (_pack(valleys[block], 0) for block in space.blocks(len(valleys)))
-    ordered = _induce(text, seeds, 0, space)
+    ordered = _induce(text, bands, seeds, 0, space)
 
     names, named, previous = space.array(len(valleys), np.uint32), 0, [len(valleys) - 1]
     for block in space.blocks(len(ordered)):
@@ -201,19 +211,18 @@ def _name_stretches(text: np.ndarray, valleys: np.ndarray, space: Workspace) ->
 
 
 def _induce(
-    text: np.ndarray, seeds: Iterable[np.ndarray], depth: int, space: Workspace
+    text: np.ndarray, bands: _Bands, seeds: Iterable[np.ndarray], depth: int, space: Workspace
 ) -> np.ndarray:
     """All tuples in ascending order, from those of the valleys; without prefixes at depth zero."""
     falling, found = space.array(len(text), np.int64), 0
-    for tuples, is_seed in _sweep(text, seeds, depth, space, upwards=True):
-        if not is_seed:
-            falling[found : found + len(tuples)] = tuples
-            found += len(tuples)
+    for tuples, keys in _Sweep(text, bands, depth, space, upwards=True).run(seeds):
+        induced = tuples[keys & 1 == 0]
+        falling[found : found + len(induced)] = induced
+        found += len(induced)
     seeds = _turned(falling[:found][::-1][block] for block in space.blocks(found))
-    descending = (tuples for tuples, _ in _sweep(text, seeds, depth, space, upwards=False))
 
     ordered, free = space.array(len(text), np.int64), len(text) - 1
-    for tuples in descending:
+    for tuples, _ in _Sweep(text, bands, depth, space, upwards=False).run(seeds):
         positions, common = _unpack(tuples[::-1])
         ordered[free - len(tuples) : free] = _pack(positions, 0)
         ordered[free - len(tuples) + 1 : free + 1] |= common
@@ -230,76 +239,158 @@ def _turned(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         carried = common[-1:]
 
 
-def _sweep(
-    text: np.ndarray, seeds: Iterable[np.ndarray], depth: int, space: Workspace, upwards: bool
-) -> Iterator[tuple[np.ndarray, bool]]:
-    """Drain the queue. Each suffix that leaves puts in the one before it, if that is still to come.
-
-    The key is twice the first symbol's place in the sweep, plus one for a seed.
+class _Bands:
+    """An alphabet cut into bands. Each is one symbol, or has less than a block of positions."""
+
+    def __init__(self, text: np.ndarray, space: Workspace):
+        self.top = int(text.max())
+        counts = space.array(self.top + 1, np.int64)
+        for block in space.blocks(len(text)):
+            np.add.at(counts, text[block], 1)
+        cuts, seen = [[0, self.top + 1]], 0
+        for block in space.blocks(len(counts)):
+            ends = seen + np.cumsum(counts[block])
+            fills_block = ends // space.block > (ends - counts[block]) // space.block
+            symbols = block.start + np.flatnonzero(fills_block)
+            cuts, seen = [*cuts, symbols, symbols + 1], ends[-1]
+        cuts = np.unique(np.concatenate(cuts))
+        self.is_single = np.diff(cuts) == 1
+        self.of_symbol = space.array(len(counts), np.min_scalar_type(2 * len(cuts)))
+        for band, (start, end) in enumerate(pairwise(cuts)):
+            self.of_symbol[start:end] = band
+
+
+class _Sweep:
+    """One pass over a queue. Each suffix that leaves puts in the one before it, if still to come.
+
+    A suffix's key is twice its first symbol's place in the sweep, plus one for a seed. The queue
+    is keyed likewise by bands.
     """
-    top = int(text.max())
-    key_type = np.min_scalar_type(2 * top + 1)
-
-    def keys_at(positions: np.ndarray) -> np.ndarray:
-        symbols = text[positions].astype(key_type)
-        return 2 * (symbols if upwards else top - symbols)
 
-    queue = SpillingQueue(space)
-    for tuples in seeds:
-        keys = keys_at(tuples >> _COMMON_BITS) + 1
-        order = np.argsort(keys, kind="stable")
-        queue.push(keys[order], tuples[order])
-
-    previous = len(text) - 1
-    while queue:
-        key, tuples = queue.pop()
-        positions, common = _unpack(tuples)
-        if depth:
-            common[0] = _UNKNOWN
-            seams = np.flatnonzero(common == _UNKNOWN)
-            before = np.concatenate([[previous], positions[seams[1:] - 1]])
-            common[seams] = _common_prefix(text, positions[seams], before, depth)
-            tuples, previous = _pack(positions, common), positions[-1]
-        yield tuples, bool(key & 1)
-
-        keys = keys_at(positions - 1)
-        parents = np.flatnonzero((keys >= key) & (positions > 0))
-        if len(parents):
-            parents = parents[np.argsort(keys[parents], kind="stable")]
-            keys, induced = keys[parents], np.zeros(len(parents), np.int64)
-            if depth:
-                # Neighbours share their first symbol and all that their parents share.
-                between = np.minimum.reduceat(np.append(common, 0).astype(np.uint16), parents + 1)
-                induced[1:] = np.minimum(between[:-1] + 1, depth)
-                induced[run_starts(keys)] = _UNKNOWN
-            queue.push(keys, _pack(positions[parents] - 1, induced))
-
-
-def _sort_in_memory(
-    text: np.ndarray, depth: int, space: Workspace
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`sort_suffixes` by prefix doubling, where the recursion ends."""
-    order, levels = np.argsort(text), [text]
-    while (reach := 1 << len(levels) - 1) < depth:
-        order, ranks = _double(order, levels[-1], reach)
-        levels.append(ranks)
-    for block in space.blocks(len(text), start=1):
-        own, before = order[block], order[block.start - 1 : block.stop - 1]
-        common = np.zeros(len(own), np.int64)
-        for level, ranks in reversed(list(enumerate(levels))):
-            common += (ranks[own + common] == ranks[before + common]) * (1 << level)
-        yield own, np.minimum(common, depth)
-
-
-def _double(order: np.ndarray, ranks: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the order and ranks of suffixes by `reach` symbols, those by twice as many."""
-    keys = ranks[order].astype(np.int64) << 32 | ranks.take(order + reach, mode="clip")
-    moves = np.argsort(keys, kind="stable")
-    keys = keys[moves]
-    order = order[moves]
-    doubled = np.zeros_like(ranks)
-    doubled[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=ranks.dtype)
-    return order, doubled
+    def __init__(
+        self, text: np.ndarray, bands: _Bands, depth: int, space: Workspace, upwards: bool
+    ):
+        self._text, self._bands, self._depth, self._upwards = text, bands, depth, upwards
+        self._is_single = bands.is_single if upwards else bands.is_single[::-1]
+        self._queue = SpillingQueue(space)
+
+    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Step by step, the tuples in the order of the sweep, and their keys."""
+        for tuples in seeds:
+            slots = self._slots_at(tuples >> _COMMON_BITS) + 1
+            order = np.argsort(slots, kind="stable")
+            self._queue.push(slots[order], tuples[order])
+
+        previous = len(self._text) - 1
+        while self._queue:
+            tuples, keys = self._take()
+            positions, common = _unpack(tuples)
+            if self._depth:
+                common[run_starts(keys)] = _UNKNOWN
+                seams = np.flatnonzero(common == _UNKNOWN)
+                before = np.concatenate([[previous], positions[seams[1:] - 1]])
+                common[seams] = _common_prefix(self._text, positions[seams], before, self._depth)
+                tuples, previous = _pack(positions, common), positions[-1]
+            yield tuples, keys
+            self._push_children(positions, common, keys)
+
+    def _take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The next tuples in order, and their keys: a block of one symbol, or a whole band."""
+        band, parts = self._queue.least >> 1, []
+        if self._is_single[band]:
+            slot, tuples = self._queue.pop()
+            key = self._keys_at(tuples[:1] >> _COMMON_BITS) + (slot & 1)
+            return tuples, key.repeat(len(tuples))
+        while self._queue and self._queue.least >> 1 == band:
+            slot, tuples = self._queue.pop()
+            parts.append((tuples, self._keys_at(tuples >> _COMMON_BITS) + (slot & 1)))
+        return self._complete(band, *map(np.concatenate, zip(*parts)))
+
+    def _complete(
+        self, band: int, tuples: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add the suffixes that a band's queued tuples induce within it, and put all in order."""
+        generations, first = [(tuples, keys, np.arange(len(keys)))], 0
+        positions = tuples >> _COMMON_BITS
+        while len(positions):
+            inside = np.flatnonzero((self._slots_at(positions - 1) == 2 * band) & (positions > 0))
+            earlier = self._keys_at(positions[inside] - 1)
+            follows = earlier >= keys[inside]
+            parents, first = first + inside[follows], first + len(positions)
+            positions, keys = positions[inside[follows]] - 1, earlier[follows]
+            generations.append((_pack(positions, _UNKNOWN), keys, parents))
+        everyone, keys, parents = map(np.concatenate, zip(*generations))
+        order = _queue_order(keys, parents, queued=len(tuples))
+        return everyone[order], keys[order]
+
+    def _push_children(self, positions: np.ndarray, common: np.ndarray, keys: np.ndarray) -> None:
+        own = int(self._slots_at(positions[:1])[0])
+        # A band that was taken whole has had its own children already.
+        least = own + int(keys[0] & 1) if self._is_single[own >> 1] else own + 1
+        slots = self._slots_at(positions - 1)
+        parents = np.flatnonzero((slots >= least) & (positions > 0))
+        if not self._depth:
+            parents, shared = parents[np.argsort(slots[parents], kind="stable")], 0
+        else:
+            keys = self._keys_at(positions[parents] - 1)
+            order = _stable_order(keys)
+            parents, keys, shared = parents[order], keys[order], np.full(len(order), _UNKNOWN)
+            # Neighbours share their first symbol and all that their parents share.
+            twins = np.flatnonzero(keys[1:] == keys[:-1])
+            between = _range_minima(common, parents[twins] + 1, parents[twins + 1] + 1)
+            shared[twins + 1] = np.minimum(between + 1, self._depth)
+        self._queue.push(slots[parents], _pack(positions[parents] - 1, shared))
+
+    def _keys_at(self, positions: np.ndarray) -> np.ndarray:
+        top = self._bands.top
+        symbols = self._text.take(positions).astype(np.min_scalar_type(2 * top + 1), copy=False)
+        return 2 * (symbols if self._upwards else top - symbols)
+
+    def _slots_at(self, positions: np.ndarray) -> np.ndarray:
+        """The queue's keys for suffixes that are no seeds."""
+        bands = self._bands.of_symbol.take(self._text.take(positions))
+        return 2 * (bands if self._upwards else len(self._is_single) - 1 - bands)
+
+
+def _queue_order(keys: np.ndarray, parents: np.ndarray, queued: int) -> np.ndarray:
+    """The order in which suffixes would leave a queue that held the first `queued` of them.
+
+    The others arrive when their `parents` leave. Ties between them are broken by ever earlier
+    ancestors, twice as many with each pass. A queued suffix is its own parent.
+    """
+    order = _stable_order(keys)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    places = np.flatnonzero(order >= queued)
+    late = order[places]
+    firsts = run_starts(keys[late])
+    while len(firsts) < len(late):
+        ranks[late] = np.repeat(places[firsts], np.diff(firsts, append=len(late)))
+        pairs = ranks[late] << 32 | ranks[parents[late]]
+        parents[late] = parents[parents[late]]
+        moves = np.argsort(pairs)
+        late, firsts = late[moves], run_starts(pairs[moves])
+    order[places] = late
+    return order
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort`. numpy's own is quick only for keys of up to two bytes."""
+    if keys.itemsize != 4:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    return np.sort(packed).view(np.int64) & 0xFFFFFFFF
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of each non-empty range, from a table of the minima of 1, 2, 4, ... values."""
+    levels = np.frexp((ends - starts).astype(np.float64))[1] - 1
+    table = np.empty((levels.max(initial=0) + 1, len(values)), np.uint16)
+    table[0] = values
+    for level, (narrow, wide) in enumerate(pairwise(table)):
+        np.minimum(narrow[: -(1 << level)], narrow[1 << level :], out=wide[: -(1 << level)])
+    rows = levels * np.int64(len(values))
+    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
 
 
 def _common_prefix(

@@ -26,7 +26,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.llm.frames import (
@@ -43,6 +43,8 @@ from quarterhouse.operators.joins import join_totals
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.session import scratch_folder
 
+SPILL_SETTING = "spark.quarterhouse.spillDir"
+
 # How many places an anchor can have in its window: at first, and each time a home is split.
 _ANCHOR_PLACES = (64, 8, 1)
 # With more occurrences, an anchor is a home of its own. A shared home is a region of one document
@@ -78,10 +80,11 @@ def remove_repeats(
     through, unless a result takes their name.
 
     A shard may be far larger than memory: about `memory_tuples` of its suffixes are held there, and
-    the others, like its text, in `spill_dir`, a folder that executors can open. By default that
-    lies under `spark.checkpoint.dir`. If that is not a mounted path, shards are sorted in memory,
-    which takes some 50 times `shard_bytes`.
+    the others, like its text, in `spill_dir`, a folder that is mounted on every executor. By default
+    that is the setting `spark.quarterhouse.spillDir`, or else lies under `spark.checkpoint.dir`.
+    If that folder is on HDFS or an object store, a `ValueError` is raised before any work is done.
     """
+    space = Workspace(_spill_folder(docs.sparkSession, spill_dir), memory_tuples)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(*document_key(), content.alias("bytes"))
     most_places = 1 << (length.bit_length() - 1)
@@ -102,8 +105,6 @@ def remove_repeats(
         sortable.append(marked.where(F.col("crowded").isNull()).drop("crowded"))
         passages = _split_homes(marked.where("crowded"), length, places)
 
-    folder = spill_dir or _mounted(scratch_folder(docs.sparkSession, "spill"))
-    space = Workspace(folder, memory_tuples)
     found = settle(_repeats_by_suffix_array(union_strict(sortable), length, shard_bytes, space))
     covered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_covered")
     covered = settle(union_strict([found, *spans]).groupBy(*DOCUMENT_KEY).agg(covered))
@@ -335,6 +336,12 @@ def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _mounted(folder: str) -> str | None:
+def _spill_folder(spark: SparkSession, spill_dir: str | None) -> str:
+    folder = spill_dir or spark.conf.get(SPILL_SETTING, None) or scratch_folder(spark, "spill")
     location = urlparse(folder)
-    return location.path if location.scheme in ("", "file") else None
+    if location.scheme not in ("", "file"):
+        raise ValueError(
+            f"Queues cannot spill to {folder}. Pass spill_dir or set {SPILL_SETTING} to a folder "
+            "that is mounted on every executor"
+        )
+    return location.path

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quarterhouse.llm import induced_sort, repeats
 from quarterhouse.llm.induced_sort import SpillingQueue, Workspace, sort_suffixes
 from quarterhouse.llm.repeats import _search_shard, remove_repeats
 from quarterhouse.sources.local import local_rows
@@ -38,6 +39,38 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, sample, depth
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("capacity", [64, 1_024, 1 << 16])
+def test_bands_of_rare_symbols_sort_like_single_ones(tmp_path, capacity):
+    chance = random.Random(capacity)
+    for symbols in (2, 5, 40, 70_000) * 5:
+        phrases = [chance.choices(range(1, symbols + 1), k=chance.randint(1, 9)) for _ in range(30)]
+        phrases += [sorted(phrases[0] * 4), sorted(phrases[1] * 4, reverse=True), phrases[2] * 9]
+        text, depth = sum(chance.choices(phrases, k=80), []), chance.choice([1, 4, 25, 2_000])
+        space = Workspace(str(tmp_path), capacity if symbols < 100 else 16 * capacity)
+        blocks = sort_suffixes(np.array([*text, 0], np.uint32), depth, space)
+        positions, common = (np.concatenate(parts).tolist() for parts in zip(*blocks))
+        prefixes = [text[at : at + depth] for at in positions]
+        assert prefixes == sorted(text[at : at + depth] for at in range(len(text)))
+        assert common[1:] == [len(os.path.commonprefix(pair)) for pair in pairwise(prefixes)]
+
+
+@pytest.mark.parametrize("capacity", [20_000, 1 << 21], ids=["a tenth of the text", "default"])
+def test_induction_recurses_at_any_size_and_takes_many_keys_a_step(tmp_path, monkeypatch, capacity):
+    lengths, pops, pop = [], [], SpillingQueue.pop
+
+    def recorded(text, *options):
+        lengths.append(len(text))
+        return sort_suffixes(text, *options)
+
+    monkeypatch.setattr(induced_sort, "sort_suffixes", recorded)
+    monkeypatch.setattr(SpillingQueue, "pop", lambda queue: pops.append(1) or pop(queue))
+    text = np.array([*prose(0, 50_000).encode()[:200_000], 0], np.uint16)
+    blocks = recorded(text, 100, Workspace(str(tmp_path), capacity))
+    assert sum(len(positions) for positions, _ in blocks) == 200_000
+    assert len(lengths) > 5 and lengths[-1] == 1
+    assert len(pops) < len(text) / 20
+
+
 def test_a_queue_far_larger_than_its_memory_keeps_order_and_arrival(tmp_path, monkeypatch):
     on_disk, memmap = [], np.memmap
     monkeypatch.setattr(np, "memmap", lambda *a, **k: on_disk.append(k["shape"]) or memmap(*a, **k))
@@ -100,3 +133,11 @@ def test_the_smallest_id_keeps_the_text_and_equal_rows_take_nothing_from_each_ot
     copies = [(id, prose(1)) for id in (None, 5, -3, -3)]
     rows = remove_repeats(local_rows(spark, copies, "doc_id long, text string")).collect()
     assert [row.doc_id for row in rows if row.kept] == [-3, -3]
+
+
+def test_a_remote_checkpoint_folder_needs_a_spill_folder(corpus, setting, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "scratch_folder", lambda spark, purpose: "hdfs://host/scratch")
+    with pytest.raises(ValueError, match="spill_dir"):
+        remove_repeats(corpus([prose(1)]))
+    setting(repeats.SPILL_SETTING, tmp_path)
+    assert_as_plain(corpus, [prose(1), f"{prose(2)} {prose(1)}"], 100, memory_tuples=256)
