@@ -7,8 +7,8 @@
    returns only enough links to connect its groups.
 4. A bucket that still spans several tiles and several groups is finished by letting its tiles meet
    in pairs. So no link is lost, and no step lists the pairs of a group or holds one in a task.
-5. To count or list all links, each group is cut into tiles anew, and those that share a bucket meet
-   in pairs. Two nodes are compared in one meeting only.
+5. Only to count or list all links, each group is cut into tiles anew, and those that share a bucket
+   meet in pairs. Two nodes are compared in one meeting only.
 """
 
 from __future__ import annotations
@@ -34,32 +34,38 @@ _NODE_WEIGHT = 200
 def group_similar(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = 1_000_000
 ) -> DataFrame:
-    """Add `n_shingles`, `n_links` and `component_id`, the least `doc_id` that links lead to.
+    """Add `n_shingles`, and `component_id`: the least `doc_id` that links lead to.
 
     A text's set holds its distinct runs of `width` words, with A-Z in lower case; a shorter text
     has all its words as one shingle. Two documents are linked if the Jaccard index of their sets
     is `threshold` or more. A text without words is linked with nothing. A null id links like any
     other but never names a component, and texts that share an id are separate documents.
-    `n_links` is the number of other rows that a row is linked with, identical ones included.
     Shingles are compared by 64-bit hashes. A task verifies about `tile_weight` shingles at a time.
+    Links that others imply are never verified, so a group of near copies costs linear work.
 
     A null text has no words, and a long one counts whole. Repeated rows are all returned, and no
     rows give no rows. Other columns pass through, unless a result takes their name.
     """
     nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
+    components = _components(nodes, _postings(nodes, similarity), similarity, tile_weight)
+    return _with_membership(docs, _with_least_id(nodes, components))
+
+
+def count_similar(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = 1_000_000
+) -> DataFrame:
+    """`group_similar` with `n_links`: the other rows that a row is linked with, copies included.
+
+    Every link between different texts is verified, so the time grows with the square of the
+    largest group of near copies, although each task stays bounded. Identical texts cost nothing.
+    """
+    nodes = _nodes(docs.select("doc_id", "text"), similarity := _similarity(width, threshold))
     postings = _postings(nodes, similarity)
     components = _components(nodes, postings, similarity, tile_weight)
     counts = settle(_count_links(_pairings(nodes, postings, components, tile_weight), similarity))
     named = _with_least_id(nodes, components).join(counts, "node", "left")
-    n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
-    least_id = F.col("least.doc_id").alias("component_id")
-    named = named.select("digest", "n_shingles", least_id, n_links)
-    alone = {
-        "n_shingles": F.coalesce("n_shingles", F.lit(0)),
-        "n_links": F.coalesce("n_links", F.lit(0)),
-        "component_id": F.coalesce("component_id", "doc_id"),
-    }
-    return attach(docs, named, [_digest()]).withColumns(alone)
+    n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+    return _with_membership(docs, named.withColumn("n_links", n_links), "n_links")
 
 
 def drop_similar(
@@ -131,6 +137,14 @@ def _with_least_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return join_totals(grouped, firsts, ["component"])
 
 
+def _with_membership(docs: DataFrame, named: DataFrame, *counts: str) -> DataFrame:
+    """Give each row its node's `component_id` and counts. A row without a node stands alone."""
+    least_id = F.col("least.doc_id").alias("component_id")
+    rows = attach(docs, named.select("digest", "n_shingles", least_id, *counts), [_digest()])
+    zeros = {name: F.coalesce(name, F.lit(0)) for name in ("n_shingles", *counts)}
+    return rows.withColumns({**zeros, "component_id": F.coalesce("component_id", "doc_id")})
+
+
 def _weight() -> Column:
     return (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
 

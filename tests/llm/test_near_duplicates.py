@@ -6,7 +6,13 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from quarterhouse.llm.near_duplicates import drop_similar, group_similar, similar_pairs
+from quarterhouse.llm import near_duplicates
+from quarterhouse.llm.near_duplicates import (
+    count_similar,
+    drop_similar,
+    group_similar,
+    similar_pairs,
+)
 from quarterhouse.llm.parity import Similarity
 from quarterhouse.sources.local import local_rows
 from tests.llm import plain
@@ -28,7 +34,7 @@ def families(seed: int) -> list[str | None]:
 
 
 def assert_as_plain(corpus, texts, width, threshold, **options) -> int:
-    rows = group_similar(corpus(texts), width, threshold, **options).collect()
+    rows = count_similar(corpus(texts), width, threshold, **options).collect()
     expected = plain.components(dict(enumerate(texts)), width, threshold)
     assert {row.doc_id: row.component_id for row in rows} == expected
     assert all(row.n_shingles == len(plain.shingle_set(row.text, width)) for row in rows)
@@ -51,6 +57,29 @@ def test_no_link_is_lost_when_groups_outgrow_their_tiles(corpus):
     assert_as_plain(corpus, crowd + families(0), 4, 0.85, tile_weight=3_000)
 
 
+def test_groups_are_the_same_without_counting_links(corpus):
+    texts = families(2)
+    found = group_similar(corpus(texts), tile_weight=3_000).select("doc_id", "component_id")
+    assert dict(found.collect()) == plain.components(dict(enumerate(texts)), 5, 0.8)
+
+
+@pytest.mark.parametrize("size", [1_000, 4_000])
+def test_a_crowd_of_near_copies_sends_each_text_to_two_tiles_at_most(corpus, monkeypatch, size):
+    sent, verify = [], near_duplicates._verify
+
+    def counted(attendees, similarity):
+        sent.append(attendees.count())
+        return verify(attendees, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    monkeypatch.delattr(near_duplicates, "_pairings")
+    template = prose("template", 200)
+    crowd = corpus([edited(template, seed, 1) for seed in range(size)])
+    grouped = group_similar(crowd, 4, 0.85, tile_weight=50_000)
+    assert grouped.groupBy("component_id").count().collect() == [(0, size)]
+    assert sum(sent) <= 2 * size
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(corpus):
     sizes = [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
     texts = [" ".join(f"{name}{number}" for number in range(size)) for name, size in sizes]
