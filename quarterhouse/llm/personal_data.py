@@ -63,12 +63,15 @@ _CANDIDATE = (
     r"(?<![\w.%+@-])(?:[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\w@])"
     r"|(?=[A-Za-z_.%+-]*+[0-9@])\+?\w[\w.%+@-]*\w)"
 )
-_CANDIDATE_LENGTHS = (7, 254)
-_CONTEXT_CHARACTERS = 48
+_TWO_WORDS = r"\p{L}++(?:\P{L}++\p{L}++)?"
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.6, min_support: float = 3.0
+    docs: DataFrame,
+    iterations: int = 3,
+    min_confidence: float = 0.6,
+    min_support: float = 3.0,
+    min_length: int = 7,
 ) -> DataFrame:
     """Add `rule_spans`, and `spans`, which holds those and the discovered ones.
 
@@ -78,12 +81,18 @@ def find_personal_data(
     to `min_support`, and to the share `min_confidence` of all its instances plus one. Instances
     are distinct strings, so copies of a document lend a pattern no weight.
 
+    An instance has `min_length` characters or more: by default those of a local phone number, which
+    keeps years and prices out. There is no upper limit. Its patterns are made of the nearest whole
+    words between it and the neighbouring numbers or identifiers, however long or far they are.
+
     A text of any length is searched whole. Every row is returned, even with a null or repeated id,
     and no rows give no rows. Other columns pass through, unless a result takes their name.
     """
     texts = docs.select(*document_key(), text().alias("text")).where(F.col("text").rlike(_TELLTALE))
-    content = F.col("text")
-    found = F.struct(_rule_spans(content).alias("rule_spans"), _mentions(content).alias("mentions"))
+    found = F.struct(
+        _rule_spans(F.col("text")).alias("rule_spans"),
+        _mentions(F.col("text"), min_length).alias("mentions"),
+    )
     scanned = settle(with_fields(texts, found).drop("text").dropDuplicates(list(DOCUMENT_KEY)))
 
     mentions = scanned.select(*DOCUMENT_KEY, F.inline("mentions"))
@@ -142,7 +151,7 @@ def _rule_spans(content: Column) -> Column:
     return F.concat(*(of_kind(kind).cast(_SPANS) for kind in KINDS))
 
 
-def _mentions(content: Column) -> Column:
+def _mentions(content: Column, min_length: int) -> Column:
     """Each candidate: its place, the kind that a rule gives it as a `seed`, and its patterns."""
 
     def describe(match: Column) -> Column:
@@ -155,7 +164,7 @@ def _mentions(content: Column) -> Column:
         )
 
     def is_plausible(match: Column) -> Column:
-        return F.length(match.value).between(*_CANDIDATE_LENGTHS)
+        return F.length(match.value) >= min_length
 
     return F.transform(F.filter(matches(content, _CANDIDATE), is_plausible), describe)
 
@@ -163,11 +172,8 @@ def _mentions(content: Column) -> Column:
 def _patterns(match: Column) -> Column:
     """Neighbouring words around a slot, which is open ("_") or has a shape such as "<9-9>"."""
 
-    def context(part: Column) -> Column:
-        return F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
-
-    def around(before: Column, after: Column) -> Column:
-        second, first, following = F.get(before, 1), F.get(before, 0), F.get(after, 0)
+    def around(before: Column, following: Column) -> Column:
+        second, first = (F.try_element_at(before, F.lit(place)) for place in (-2, -1))
         shape = F.regexp_replace(F.regexp_replace(match.value, "[A-Za-z]+", "a"), "[0-9]+", "9")
         slot, shaped, space = F.lit(" _ "), F.format_string(" <%s> ", shape), F.lit(" ")
         forms = [
@@ -179,9 +185,11 @@ def _patterns(match: Column) -> Column:
         ]
         return F.array_compact(F.array(*(F.concat(*form) for form in forms)))
 
-    reach = F.lit(_CONTEXT_CHARACTERS)
-    before, after = context(F.right(match.before, reach)), context(F.left(match.after, reach))
-    return let(F.reverse(before), lambda left: let(after, lambda right: around(left, right)))
+    # Read backwards, the last two words come first, and the search ends there.
+    last_two = F.reverse(F.regexp_substr(F.reverse(match.before), F.lit(_TWO_WORDS)))
+    before = F.split(F.lower(last_two), r"\P{L}+")
+    after = F.lower(F.regexp_substr(match.after, F.lit(r"\p{L}+")))
+    return let(before, lambda left: let(after, lambda right: around(left, right)))
 
 
 def _in_order(spans: Column) -> Column:

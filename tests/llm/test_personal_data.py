@@ -46,6 +46,23 @@ def test_seeds_teach_patterns_whose_instances_teach_more(corpus):
     assert everything == {*first_hand, ("phone", "020 7946 0999")}
 
 
+def test_identifiers_of_any_length_from_the_least_one_are_discovered(corpus):
+    short, long = "55-01", "555" + "-0199" * 80
+    seeds = [f"Please call +1 555 010 01{n:02} today." for n in range(30)]
+    docs = corpus([*seeds, f"Or call {short}.", f"Or call {long}."])
+    assert discovered(find_personal_data(docs, iterations=1).collect()) == {("phone", long)}
+    found = find_personal_data(docs, iterations=1, min_length=5)
+    assert discovered(found.collect()) == {("phone", short), ("phone", long)}
+
+
+def test_contexts_are_whole_words_however_long_or_far(corpus):
+    ending = "nummer" * 10
+    seeds = [f"Ruf{ending}: +1 555 010 01{n:02}" for n in range(30)]
+    texts = [*seeds, f"😀 Ruf{ending} {'. ' * 60} 555-0199", f"Bestell{ending}: 2025-0001"]
+    found = find_personal_data(corpus(texts), iterations=1)
+    assert discovered(found.collect()) == {("phone", "555-0199")}
+
+
 def test_of_equally_trusted_kinds_the_one_that_sorts_last_wins(corpus):
     seeds = [f"call +1 555 010 01{n:02}, host 192.0.2.{n}" for n in range(10)]
     found = find_personal_data(corpus([*seeds, "call 555-0199, host 555-0199"]), iterations=1)
