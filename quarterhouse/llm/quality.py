@@ -10,6 +10,7 @@ without function words show in the words. Everything here is a built-in Spark ex
 from __future__ import annotations
 
 import json
+import warnings
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -40,9 +41,6 @@ _PROFILES = (
     "common_words: array<string>, word_shares: array<double>>>"
 )
 
-# A text that makes up more than one in so many counts once, or it would bend a profile.
-_FLOOD_SHARE = 1000
-
 
 @dataclass(frozen=True)
 class Profile:
@@ -81,16 +79,21 @@ def learn_profiles(
     """A profile, over all its documents, for each `lang` that has `min_words` words or more.
 
     Rows without a language, or a table without the column, make up one more language. If there are
-    more than `max_languages`, the largest get a profile. Only words of letters can be common. Every
-    text has the same say in them, however long it is; one too short to be kept has none.
+    more than `max_languages`, the largest get a profile, with a warning. Only words of letters can
+    be common. Every distinct text has the same say, however long it is and however often it occurs;
+    one too short to be kept has none in the words.
     """
-    filled = docs.where("text != ''")
-    corpus = _weighted(filled.select(_language(docs).alias("lang"), text().alias("_text")))
-    # In a mean, the corpus's own junk would make symbols look usual. Rounding bounds the medians'
-    # state to a thousand values.
-    median = "percentile(round(_characters[{}] / _length, 3), 0.5, ceil(1000 * weight))"
-    medians = F.array(*(F.expr(median.format(at)) for at in range(_CLASSES)))
-    characters = _count_characters(corpus, _SPACES_UNSPLIT).groupBy("lang").agg(medians)
+    corpus = docs.where("text != ''").select(_language(docs).alias("lang"), text().alias("_text"))
+    corpus = corpus.withColumn("text_hash", F.xxhash64("lang", "_text"))
+    distinct = _distinct_texts(corpus)
+    # In a mean, the corpus's own junk would make symbols look usual.
+    medians = F.array(*(F.median(f"per_mille_{at}") for at in range(_CLASSES)))
+    characters = distinct.groupBy("lang").agg(medians)
+
+    # Only texts that occur twice are joined, and they are stored so that Spark knows their size.
+    repeated = settle(distinct.where("copies > 1").select("text_hash", "copies"))
+    corpus = corpus.join(repeated, "text_hash", "left")
+    corpus = corpus.select("lang", "_text", F.expr("1 / nvl(copies, 1)").alias("weight"))
 
     # Two marks that are no words add up the words and the texts, in the same aggregation.
     split = with_steps(corpus, {"words": words(F.col("_text"))}, {"size": "size(words)"})
@@ -108,9 +111,12 @@ def learn_profiles(
 
     size = F.col("ranked")[0]["count"]
     both = characters.join(vocabulary, F.col("lang").eqNullSafe(F.col("its_lang")))
-    largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages)
+    largest = both.where(size >= min_words).orderBy(size.desc(), "lang").take(max_languages + 1)
+    if len(largest) > max_languages:
+        unjudged = f"The words of all but the {max_languages} largest languages will not be judged"
+        warnings.warn(unjudged, stacklevel=2)
     profiles = []
-    for lang, typical, _, (_, (_, _, n_texts), *common) in largest:
+    for lang, typical, _, (_, (_, _, n_texts), *common) in largest[:max_languages]:
         shares = {word: count / n_texts for _, word, count in common if count}
         class_shares = [share / (sum(typical) or 1) for share in typical]
         other_words = max(1.0 - sum(shares.values()), 0.0)
@@ -181,13 +187,17 @@ def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
-def _weighted(corpus: DataFrame) -> DataFrame:
-    """Add a `weight`: one, but the copies of a text that floods the corpus share one."""
-    copies = settle(corpus.groupBy(F.xxhash64("_text").alias("text_hash")).count())
-    texts = copies.agg(F.sum("count")).first()[0] or 0
-    floods = copies.where(F.col("count") > max(texts / _FLOOD_SHARE, 1)).collect()
-    table = ", ".join(f"{text_hash}L, {count}L" for text_hash, count in floods) or "0L, 1L"
-    return with_steps(corpus, {"weight": f"1 / nvl(map({table})[xxhash64(_text)], 1)"})
+def _distinct_texts(corpus: DataFrame) -> DataFrame:
+    """A row per `text_hash`: its `lang`, its `copies`, and each character class's share of it.
+
+    Shares are whole thousandths, which bounds the state of their medians.
+    """
+    shares = [
+        F.expr(f"min(int(rint(1000D * _characters[{at}] / _length))) AS per_mille_{at}")
+        for at in range(_CLASSES)
+    ]
+    counted = _count_characters(corpus, _SPACES_UNSPLIT).groupBy("text_hash", "lang")
+    return settle(counted.agg(F.count("*").alias("copies"), *shares))
 
 
 def _split(rows: DataFrame) -> DataFrame:

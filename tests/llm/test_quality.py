@@ -87,6 +87,23 @@ def test_long_spam_has_no_more_say_than_a_text_and_null_rows_have_none(spark, nu
     assert sorted(map(tuple, kept.collect())) == sorted(CLEAN)
 
 
+def test_copies_leave_a_profile_as_it_is_however_small_their_share(spark):
+    texts = [(prose(seed, 25), "north") for seed in range(6_000)] + [("buy it now " * 9, "north")]
+    [once], [copied] = (
+        quality.learn_profiles(local_rows(spark, rows, "text string, lang string"))
+        for rows in (texts, texts + texts[-200:] * 4)
+    )
+    assert copied.common_words == once.common_words
+    assert copied.character_shares == once.character_shares
+    assert copied.word_shares == pytest.approx(once.word_shares)
+
+
+def test_languages_left_without_a_profile_are_warned_of(spark):
+    docs = local_rows(spark, CLEAN, "text string, lang string")
+    with pytest.warns(UserWarning, match="1 largest"):
+        assert len(quality.learn_profiles(docs, max_languages=1)) == 1
+
+
 def test_judging_needs_neither_python_nor_a_shuffle(corpus, profiles, capsys):
     quality.assess(corpus(["text"]), profiles).explain()
     plan = capsys.readouterr().out
