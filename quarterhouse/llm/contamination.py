@@ -1,27 +1,18 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-After Zhu et al., "LSH Ensemble" (2016). A short item and a long document that holds it have almost
-no Jaccard similarity, so MinHash alone would miss them. Items are therefore partitioned by their
-number of distinct shingles, and each partition sees documents as overlapping windows twice that
-size. If a document has an item's least shingle, the chance that it is also the least of its window
-follows from those two sizes, and gives the number of hashes that the partition needs. An item that
-shares a minimum with any window is then checked exactly against the whole document. Items too short
-for a shingle have a partition of their own, where they are matched whole.
-
-The benchmark is indexed in blocks of bounded size, and each block travels to the documents.
+An item that shares a key with a window of a document (see `containment`) is checked exactly against
+the whole document. A small benchmark's index travels to the documents, and nothing is shuffled. A
+large one's is a table, which the keys of the documents are joined to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil, log
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.llm.containment import ContainmentIndex, KeyFilter, Rule, Sketcher
 from quarterhouse.llm.frames import (
     DOCUMENT_KEY,
     attach,
@@ -32,24 +23,9 @@ from quarterhouse.llm.frames import (
     text,
     with_fields,
 )
-from quarterhouse.llm.texts import (
-    Lists,
-    Texts,
-    bounds_of,
-    ranges,
-    run_starts,
-    scramble,
-    struct_lists,
-)
-from quarterhouse.operators.unions import union_strict
-
-_FILTER_BITS = 22
-_BASE = 0x9E3779B97F4A7C15
-# A character of a script that is written without spaces, or else full-width punctuation.
-_UNSPACED = (
-    r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
-    r"|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
-)
+from quarterhouse.llm.texts import Lists, bounds_of
+
+_SKETCH = "keys array<long>, shingles array<long>"
 
 
 @ignoring_extras
@@ -59,7 +35,7 @@ def find_items(
     width: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-4,
-    block_bytes: int = 16 << 20,
+    index_bytes: int = 16 << 20,
     short_item_cover: float = 0.0,
 ) -> DataFrame:
     """Add `items`: the `item_id` and `containment` of each benchmark item in the text, by id.
@@ -70,30 +46,24 @@ def find_items(
     with a probability of at most `miss_rate`, wherever those shingles stand. An item of fewer than
     `width` words is found, with a containment of one, where all its words stand in a row and are at
     least `short_item_cover` of the text's words. An item without words matches nothing, and one
-    that is listed twice counts once. Documents are read once per `block_bytes` of benchmark.
+    that is listed twice counts once.
+
+    A benchmark of up to `index_bytes` is sent to the tasks. A larger one is joined, with the same
+    result, and only a filter of that many bytes is sent. Either way each text is searched once.
 
     A null text or item has no words, and a long one is searched whole. Repeated rows agree, no rows
     give no rows, and no items give empty lists. Other columns pass through, unless named `items`.
     """
+    rule = Rule(width, threshold, miss_rate, short_item_cover)
     items = benchmark.select("item_id", text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    blocks = ceil(size / block_bytes)
+    if (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) > index_bytes:
+        found = _join_items(docs, settle(items), rule, index_bytes)
+        return attach(docs, found).withColumn("items", F.coalesce("items", F.array()))
+
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"items array<struct<item_id: {id_type}, containment: double>>"
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = ContainmentIndex(own.toArrow(), width, threshold, miss_rate, short_item_cover)
-        return with_fields(docs, map_texts(index.search, fields, text()))
-
-    def hits(block: int) -> DataFrame:
-        return settle(search(block).select(*document_key(), F.explode("items").alias("item")))
-
-    if blocks == 1:
-        return search(0).withColumn("items", F.sort_array("items"))
-    found = union_strict(map(hits, range(blocks))).groupBy(*DOCUMENT_KEY)
-    found = found.agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return attach(docs, found).withColumn("items", F.coalesce("items", F.array()))
+    search = map_texts(ContainmentIndex(items.toArrow(), rule).search, fields, text())
+    return with_fields(docs, search).withColumn("items", F.sort_array("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -107,147 +77,67 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return found.where(F.size("items") == 0).select("row.*")
 
 
-class ContainmentIndex:
-    """The MinHash values of a block of items, keyed by partition and hash function."""
-
-    def __init__(
-        self, items: pa.Table, width: int, threshold: float, miss_rate: float, short_cover: float
-    ):
-        self._width, self._threshold = width, threshold
-        self._ids = items["item_id"].combine_chunks()
-        shingles = self._shingles(items["text"])
-        self._sets = shingles.as_sets()
-        indexed = np.flatnonzero(shingles.sizes)
-        self._short = np.flatnonzero(shingles.sizes == 0)
-        self._phrases = _PhraseIndex(items["text"].take(self._short), short_cover)
-        # Partition p holds the items of up to 2**p distinct shingles.
-        sizes = self._sets.sizes[indexed]
-        partitions = np.ceil(np.log2(sizes)).astype(np.int64)
-        least_chance = threshold * sizes / (sizes + (2 << partitions))
-        self._hash_counts = {
-            int(each): ceil(log(miss_rate) / log(1 - least_chance[partitions == each].min()))
-            for each in np.unique(partitions)
-        }
-        keys = [
-            _key(partitions, number, np.minimum.reduceat(values, shingles.bounds[indexed]))
-            for number, values in self._permutations(shingles)
-        ]
-        keys = np.concatenate([np.zeros(0, np.int64), *keys])
-        order = np.argsort(keys)
-        self._keys = keys[order]
-        self._owners = np.resize(indexed, len(keys))[order].astype(np.int32)
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[keys % len(self._filter)] = True
-
-    def search(self, column: pa.Array) -> tuple[pa.Array]:
-        shingles = self._shingles(column)
-        rows, items = self._candidates(shingles)
-        shares = np.zeros(len(rows))
-        firsts = run_starts(rows)
-        for first, last in zip(firsts, [*firsts[1:], len(rows)]):
-            own, sizes = np.sort(shingles.of(rows[first])), self._sets.sizes[items[first:last]]
-            wanted = self._sets.values[ranges(self._sets.bounds[items[first:last]], sizes)]
-            present = own.take(own.searchsorted(wanted), mode="clip") == wanted
-            shares[first:last] = np.add.reduceat(present, bounds_of(sizes)[:-1]) / sizes
-        holders, phrases = self._phrases.search(column)
-        rows, items = np.append(rows, holders), np.append(items, self._short[phrases])
-        shares = np.append(shares, np.ones(len(holders)))
-        found = np.flatnonzero(shares >= self._threshold)
-        found = found[np.argsort(rows[found], kind="stable")]
-        bounds = np.searchsorted(rows[found], np.arange(len(column) + 1))
-        ids = self._ids.take(items[found])
-        return (struct_lists(bounds, item_id=ids, containment=shares[found]),)
-
-    def _candidates(self, shingles: Lists) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and an item that shares a minimum with a window of it."""
-        layouts = {}
-        for partition in self._hash_counts:
-            counts = -(-shingles.sizes >> partition)
-            starts = ranges(shingles.bounds[:-1], counts, 1 << partition)
-            rows = np.repeat(np.arange(len(counts)), counts)
-            # A window is a stretch and the next one of the same text.
-            following = np.arange(len(rows)) + (np.diff(rows, append=-1) == 0)
-            layouts[partition] = starts, rows, following
-
-        hits = [np.zeros(0, np.int64)]
-        for number, values in self._permutations(shingles):
-            for partition, (starts, rows, following) in layouts.items():
-                if number < self._hash_counts[partition]:
-                    least = np.minimum.reduceat(values, starts)
-                    least = np.minimum(least, least.take(following))
-                    passed = np.flatnonzero(self._filter.take(least & (len(self._filter) - 1)))
-                    keys = _key(partition, number, least[passed])
-                    at = self._keys.searchsorted(keys)
-                    equal = self._keys.take(at, mode="clip") == keys
-                    hits.append(rows[passed[equal]] << 32 | at[equal])
-        rows, at = np.divmod(np.unique(np.concatenate(hits)), 1 << 32)
-        counts = self._keys.searchsorted(self._keys[at], "right") - at
-        pairs = np.repeat(rows, counts) << 32 | self._owners[ranges(at, counts)]
-        return np.divmod(np.unique(pairs), 1 << 32)
-
-    def _shingles(self, column: pa.Array) -> Lists:
-        texts = _spaced(column)
-        return texts.shingles(texts.bare_words(), self._width)
-
-    def _permutations(self, shingles: Lists) -> Iterator[tuple[int, np.ndarray]]:
-        low, high = shingles.values.astype(np.uint32), (shingles.values >> 32).astype(np.uint32)
-        factors = scramble(np.arange(max(self._hash_counts.values(), default=0))).astype(np.uint32)
-        return ((number, low * (factor | 1) + high) for number, factor in enumerate(factors))
-
-
-class _PhraseIndex:
-    """Items by a hash of their whole sequence of words."""
-
-    def __init__(self, column: pa.ChunkedArray, least_cover: float):
-        runs, self._least_cover = _Runs(column), least_cover
-        owners = np.flatnonzero(runs.words.sizes)
-        starts, sizes = runs.words.bounds[owners], runs.words.sizes[owners]
-        self._widths = np.unique(sizes)
-        keys = runs.hashes(starts, starts + sizes)
-        order = np.argsort(keys)
-        self._keys, self._owners = keys[order], owners[order]
-        self._openings = pa.array(np.unique(runs.words.values[starts]))
-
-    def search(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and an item that stands in it."""
-        pairs = [np.zeros(0, np.int64)]
-        if len(self._keys):
-            runs = _Runs(column)
-            starts = np.flatnonzero(pc.is_in(runs.words.values, self._openings))
-            rows = runs.words.rows[starts]
-            room = runs.words.bounds[rows + 1] - starts
-            for width in self._widths:
-                fits = (room >= width) & (width >= self._least_cover * runs.words.sizes[rows])
-                keys = runs.hashes(starts[fits], starts[fits] + width)
-                at = self._keys.searchsorted(keys)
-                equal = self._keys.take(at, mode="clip") == keys
-                holders, at = np.divmod(np.unique(rows[fits][equal] << 32 | at[equal]), 1 << 32)
-                counts = self._keys.searchsorted(self._keys[at], "right") - at
-                pairs.append(np.repeat(holders, counts) << 32 | self._owners[ranges(at, counts)])
-        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
-
-
-class _Runs:
-    """Hashes of any run of `words`."""
-
-    def __init__(self, column: pa.Array | pa.ChunkedArray):
-        texts = _spaced(column)
-        starts, lengths, bounds = texts.bare_words()
-        self.words = Lists(texts.hashes(starts, lengths), bounds)
-        powers, self._inverses = (
-            np.cumprod(np.full(len(starts), base, np.uint64))
-            for base in (_BASE, pow(_BASE, -1, 1 << 64))
-        )
-        self._sums = np.pad(np.cumsum(self.words.values * powers), (1, 0))
-
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
-
-
-def _spaced(column: pa.Array | pa.ChunkedArray) -> Texts:
-    """In lower case, and with each character of a script without spaces set apart as a word."""
-    return Texts(pc.replace_substring_regex(pc.utf8_lower(column), _UNSPACED, r" \1 "))
-
-
-def _key(partition: np.ndarray | int, number: int, least: np.ndarray) -> np.ndarray:
-    return partition << 48 | number << 32 | least.astype(np.int64)
+def _join_items(docs: DataFrame, items: DataFrame, rule: Rule, filter_bytes: int) -> DataFrame:
+    """The `items` of each document that has any, by its key."""
+    sketcher = _fit_sketcher(items, rule)
+
+    def sketch_items(column: pa.Array) -> list[pa.Array]:
+        sets = rule.shingles(column).as_sets()
+        return [_as_column(sketcher.item_keys(column, sets)), _as_column(sets)]
+
+    items = with_fields(items, map_texts(sketch_items, _SKETCH, text())).drop("text")
+    items = settle(items.withColumn("item", F.monotonically_increasing_id()))
+    index = items.select("item", F.explode("keys").alias("key"))
+    known = _filter_of(index, filter_bytes)
+
+    def sketch_texts(column: pa.Array) -> list[pa.Array]:
+        shingles = rule.shingles(column)
+        keys = sketcher.text_keys(column, shingles, known)
+        suspect = keys.sizes > 0
+        needed = Lists(shingles.values[suspect[shingles.rows]], bounds_of(shingles.sizes * suspect))
+        return [_as_column(keys), _as_column(needed.as_sets())]
+
+    texts = docs.select(*document_key(), "text")
+    suspects = with_fields(texts, map_texts(sketch_texts, _SKETCH, text())).drop("text")
+    suspects = settle(suspects.where(F.size("keys") > 0))
+    candidates = suspects.select(*DOCUMENT_KEY, F.explode("keys").alias("key")).join(index, "key")
+    candidates = settle(candidates.drop("key").distinct())
+    hits = _containments(candidates, suspects, items).where(F.col("containment") >= rule.threshold)
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "containment"))).alias("items")
+    return settle(hits.groupBy(*DOCUMENT_KEY).agg(listed))
+
+
+def _fit_sketcher(items: DataFrame, rule: Rule) -> Sketcher:
+    """From one row per partition, and one per width of the short items."""
+    fields = "partition long, size long, words long"
+    shapes = with_fields(items, map_texts(rule.shapes, fields, text())).where("size + words > 0")
+    least = shapes.groupBy("partition", "words").agg(F.min("size").alias("size")).toArrow()
+    return Sketcher(rule, *(least[name].to_numpy() for name in ("partition", "size", "words")))
+
+
+def _filter_of(index: DataFrame, size_bytes: int) -> KeyFilter:
+    """The filter of every `key`. Spark sets its bits, and at most a row per 64 of them is read."""
+    known = KeyFilter(max(size_bytes, 8))
+    words = known.cells.view("<i8")
+    place = F.shiftright("key", 6).bitwiseAND(len(words) - 1).alias("place")
+    filled = index.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits"))
+    places, bits = filled.toArrow().columns
+    words[places.to_numpy()] = bits.to_numpy()
+    return known
+
+
+def _containments(candidates: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Each candidate's `item_id` and `containment`. An item without shingles has matched whole."""
+    key = list(DOCUMENT_KEY)
+    wanted = candidates.join(items, "item").select(
+        *key, "item", "item_id", F.explode_outer("shingles").alias("shingle")
+    )
+    held = suspects.join(candidates.select(*key).distinct(), key, "left_semi").dropDuplicates(key)
+    held = held.select(*key, F.explode("shingles").alias("shingle"), F.lit(True).alias("held"))
+    is_present = F.col("held").isNotNull() | F.col("shingle").isNull()
+    compared = wanted.join(held, [*key, "shingle"], "left").groupBy(*key, "item", "item_id")
+    return compared.agg((F.count_if(is_present) / F.count("*")).alias("containment"))
+
+
+def _as_column(lists: Lists) -> pa.Array:
+    return pa.ListArray.from_arrays(lists.bounds.astype(np.int32), lists.values.view(np.int64))

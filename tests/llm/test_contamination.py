@@ -4,15 +4,17 @@ import random
 
 import pytest
 
+from quarterhouse.llm import contamination
 from quarterhouse.llm.contamination import drop_contaminated, find_items
+from quarterhouse.sources.local import local_rows
 from tests.llm import plain
 from tests.llm.made_up import edited, prose
 
 ITEMS = [prose(("item", size), size) for size in (5, 6, 9, 14, 20, 21, 36, 37, 60, 130, 700)]
 
 
-@pytest.mark.parametrize("block_bytes", [2_500, 1 << 20], ids=["in blocks", "at once"])
-def test_every_contained_item_is_found_with_its_exact_share(corpus, benchmark, block_bytes):
+@pytest.mark.parametrize("index_bytes", [2_500, 1 << 20], ids=["joined", "sent"])
+def test_every_contained_item_is_found_with_its_exact_share(corpus, benchmark, index_bytes):
     chance, texts = random.Random(0), [None, *ITEMS, " ".join(ITEMS)]
     for seed in range(200):
         item = chance.choice(ITEMS)
@@ -20,7 +22,7 @@ def test_every_contained_item_is_found_with_its_exact_share(corpus, benchmark, b
         texts.append(f"{prose(seed, chance.randrange(600))} {passage} {prose(-seed, seed)}")
     items = [*ITEMS, None, "too short", ITEMS[3]]
 
-    rows = find_items(corpus(texts), benchmark(items), block_bytes=block_bytes).collect()
+    rows = find_items(corpus(texts), benchmark(items), index_bytes=index_bytes).collect()
 
     for row in rows:
         shares = plain.containments(row.text, dict(enumerate(items)), 5)
@@ -76,3 +78,35 @@ def test_a_stop_word_item_drops_no_prose(corpus, benchmark):
 
 def test_an_empty_benchmark_contaminates_nothing(corpus, benchmark):
     assert drop_contaminated(corpus(ITEMS), benchmark([])).count() == len(ITEMS)
+
+
+@pytest.mark.parametrize("cover", [0.0, 0.5])
+def test_a_joined_benchmark_gives_what_a_sent_one_does_on_odd_rows(spark, cover):
+    items = [*enumerate([*ITEMS, None, "", "?!", "blue moon", "The", "yes no " * 500])]
+    items += [(None, ITEMS[2]), (3, ITEMS[3]), (3, ITEMS[3].upper())]
+    items = local_rows(spark, items, "item_id long, text string")
+    texts = [None, "", "Blue moon!", "the blue moon", "yes no " * 4, " ".join(ITEMS), prose(1)]
+    rows = [(id, text, "extra") for text in texts for id in (1, 1, None)]
+    docs = local_rows(spark, rows, "doc_id long, text string, keys string")
+    sent, joined = (
+        sorted(find_items(docs, items, index_bytes=size, short_item_cover=cover).collect(), key=str)
+        for size in (1 << 20, 4_096)
+    )
+    assert joined == sent
+    assert len(sent) == len(rows) and max(len(row["items"]) for row in sent) > len(ITEMS)
+
+
+def test_texts_are_searched_once_however_large_the_benchmark(corpus, benchmark, spark, monkeypatch):
+    searched, fit = spark.sparkContext.accumulator(0), contamination._fit_sketcher
+
+    def counting_sketcher(*arguments):
+        counting, plain_keys = fit(*arguments), fit(*arguments).text_keys
+        counting.text_keys = lambda own, *rest: searched.add(len(own)) or plain_keys(own, *rest)
+        return counting
+
+    monkeypatch.setattr(contamination, "_fit_sketcher", counting_sketcher)
+    items = [prose(("many", seed), 30) for seed in range(3_000)]
+    texts = [f"{prose(seed)} {items[30 * seed]}" for seed in range(100)]
+    found = find_items(corpus(texts), benchmark(items), index_bytes=1 << 14).orderBy("doc_id")
+    assert [row["items"] for row in found.collect()] == [[(30 * seed, 1)] for seed in range(100)]
+    assert searched.value == len(texts)
