@@ -193,15 +193,14 @@ def _name_stretches(
     numbers = space.array(len(text) // 2 + 1, np.uint32)
     for block in space.blocks(len(valleys)):
         numbers[valleys[block] >> 1] = np.arange(block.start, block.stop)
-    seeds = (_pack(valleys[block], 0) for block in space.blocks(len(valleys)))
-    ordered = _induce(text, bands, seeds, 0, space)
+    # Valleys induce the peaks before them, and those the valleys. What lies between is not kept.
+    peaks = _turning_points(text, bands, valleys, space, upwards=True)
+    ordered = _turning_points(text, bands, peaks[::-1], space, upwards=False)[::-1]
 
     names, named, previous = space.array(len(valleys), np.uint32), 0, [len(valleys) - 1]
     for block in space.blocks(len(ordered)):
-        positions, _ = _unpack(ordered[block])
-        nearest = numbers[positions >> 1]
-        chain = np.concatenate([previous, nearest[valleys[nearest] == positions]])
-        starts = valleys[chain]
+        chain = np.concatenate([previous, numbers.take(ordered[block] >> 1)])
+        starts = valleys.take(chain)
         sizes = valleys.take(chain + 1, mode="clip") - starts + 1
         compared = np.where(sizes[1:] == sizes[:-1], sizes[1:], 0)
         differs = _common_prefix(text, starts[1:], starts[:-1], compared) < sizes[1:]
@@ -210,19 +209,32 @@ def _name_stretches(
     return names
 
 
+def _turning_points(
+    text: np.ndarray, bands: _Bands, starts: np.ndarray, space: Workspace, upwards: bool
+) -> np.ndarray:
+    """Where the chains that a sweep induces from `starts` come to an end, in the sweep's order."""
+    ends, found = space.array(len(starts), np.int64), 0
+    seeds = (_pack(starts[block], 0) for block in space.blocks(len(starts)))
+    for step in _Sweep(text, bands, 0, space, upwards).run(seeds):
+        last = step.tuples.compress((step.keys & 1 == 0) & (step.keys_before < step.keys))
+        ends[found : found + len(last)] = last >> _COMMON_BITS
+        found += len(last)
+    return ends[:found]
+
+
 def _induce(
     text: np.ndarray, bands: _Bands, seeds: Iterable[np.ndarray], depth: int, space: Workspace
 ) -> np.ndarray:
-    """All tuples in ascending order, from those of the valleys; without prefixes at depth zero."""
+    """All tuples in ascending order, from those of the valleys."""
     falling, found = space.array(len(text), np.int64), 0
-    for tuples, keys in _Sweep(text, bands, depth, space, upwards=True).run(seeds):
-        induced = tuples[keys & 1 == 0]
+    for tuples, keys, _ in _Sweep(text, bands, depth, space, upwards=True).run(seeds):
+        induced = tuples.compress(keys & 1 == 0)
         falling[found : found + len(induced)] = induced
         found += len(induced)
     seeds = _turned(falling[:found][::-1][block] for block in space.blocks(found))
 
     ordered, free = space.array(len(text), np.int64), len(text) - 1
-    for tuples, _ in _Sweep(text, bands, depth, space, upwards=False).run(seeds):
+    for tuples, _, _ in _Sweep(text, bands, depth, space, upwards=False).run(seeds):
         positions, common = _unpack(tuples[::-1])
         ordered[free - len(tuples) : free] = _pack(positions, 0)
         ordered[free - len(tuples) + 1 : free + 1] |= common
@@ -260,11 +272,19 @@ class _Bands:
             self.of_symbol[start:end] = band
 
 
+class _Step(NamedTuple):
+    """Tuples in the order of a sweep, with their keys and those of the suffixes one longer."""
+
+    tuples: np.ndarray
+    keys: np.ndarray
+    keys_before: np.ndarray
+
+
 class _Sweep:
     """One pass over a queue. Each suffix that leaves puts in the one before it, if still to come.
 
     A suffix's key is twice its first symbol's place in the sweep, plus one for a seed. The queue
-    is keyed likewise by bands.
+    is keyed likewise by bands. At depth zero, no prefixes are counted.
     """
 
     def __init__(
@@ -274,36 +294,37 @@ class _Sweep:
         self._is_single = bands.is_single if upwards else bands.is_single[::-1]
         self._queue = SpillingQueue(space)
 
-    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Step by step, the tuples in the order of the sweep, and their keys."""
+    def run(self, seeds: Iterable[np.ndarray]) -> Iterator[_Step]:
         for tuples in seeds:
-            slots = self._slots_at(tuples >> _COMMON_BITS) + 1
+            slots = self._slots(self._text.take(tuples >> _COMMON_BITS)) + 1
             order = np.argsort(slots, kind="stable")
-            self._queue.push(slots[order], tuples[order])
+            self._queue.push(slots.take(order), tuples.take(order))
 
         previous = len(self._text) - 1
         while self._queue:
             tuples, keys = self._take()
-            positions, common = _unpack(tuples)
+            positions = tuples >> _COMMON_BITS
             if self._depth:
-                common[run_starts(keys)] = _UNKNOWN
-                seams = np.flatnonzero(common == _UNKNOWN)
-                before = np.concatenate([[previous], positions[seams[1:] - 1]])
-                common[seams] = _common_prefix(self._text, positions[seams], before, self._depth)
-                tuples, previous = _pack(positions, common), positions[-1]
-            yield tuples, keys
-            self._push_children(positions, common, keys)
+                is_seam = tuples.astype(np.uint16) == _UNKNOWN
+                is_seam[run_starts(keys)] = True
+                seams = np.flatnonzero(is_seam)
+                own, before = positions.take(seams), positions.take(seams - 1)
+                before[0], previous = previous, positions[-1]
+                tuples[seams] = _pack(own, _common_prefix(self._text, own, before, self._depth))
+            symbols_before = self._text.take(positions - 1)
+            yield (step := _Step(tuples, keys, self._keys(symbols_before)))
+            self._push_children(step, self._slots(symbols_before))
 
     def _take(self) -> tuple[np.ndarray, np.ndarray]:
         """The next tuples in order, and their keys: a block of one symbol, or a whole band."""
         band, parts = self._queue.least >> 1, []
         if self._is_single[band]:
             slot, tuples = self._queue.pop()
-            key = self._keys_at(tuples[:1] >> _COMMON_BITS) + (slot & 1)
-            return tuples, key.repeat(len(tuples))
+            key = self._keys(self._text.take(tuples[:1] >> _COMMON_BITS)) + (slot & 1)
+            return tuples, np.full(len(tuples), key[0])
         while self._queue and self._queue.least >> 1 == band:
             slot, tuples = self._queue.pop()
-            parts.append((tuples, self._keys_at(tuples >> _COMMON_BITS) + (slot & 1)))
+            parts.append((tuples, self._keys(self._text.take(tuples >> _COMMON_BITS)) + (slot & 1)))
         return self._complete(band, *map(np.concatenate, zip(*parts)))
 
     def _complete(
@@ -313,42 +334,41 @@ class _Sweep:
         generations, first = [(tuples, keys, np.arange(len(keys)))], 0
         positions = tuples >> _COMMON_BITS
         while len(positions):
-            inside = np.flatnonzero((self._slots_at(positions - 1) == 2 * band) & (positions > 0))
-            earlier = self._keys_at(positions[inside] - 1)
-            follows = earlier >= keys[inside]
-            parents, first = first + inside[follows], first + len(positions)
-            positions, keys = positions[inside[follows]] - 1, earlier[follows]
-            generations.append((_pack(positions, _UNKNOWN), keys, parents))
+            symbols = self._text.take(positions - 1)
+            earlier, is_inside = self._keys(symbols), self._slots(symbols) == 2 * band
+            parents = np.flatnonzero(is_inside & (earlier >= keys) & (positions > 0))
+            children, keys = positions.take(parents) - 1, earlier.take(parents)
+            generations.append((_pack(children, _UNKNOWN), keys, first + parents))
+            positions, first = children, first + len(positions)
         everyone, keys, parents = map(np.concatenate, zip(*generations))
         order = _queue_order(keys, parents, queued=len(tuples))
-        return everyone[order], keys[order]
+        return everyone.take(order), keys.take(order)
 
-    def _push_children(self, positions: np.ndarray, common: np.ndarray, keys: np.ndarray) -> None:
-        own = int(self._slots_at(positions[:1])[0])
+    def _push_children(self, step: _Step, slots: np.ndarray) -> None:
+        own = int(self._slots(self._text.take(step.tuples[:1] >> _COMMON_BITS))[0])
         # A band that was taken whole has had its own children already.
-        least = own + int(keys[0] & 1) if self._is_single[own >> 1] else own + 1
-        slots = self._slots_at(positions - 1)
-        parents = np.flatnonzero((slots >= least) & (positions > 0))
-        if not self._depth:
-            parents, shared = parents[np.argsort(slots[parents], kind="stable")], 0
-        else:
-            keys = self._keys_at(positions[parents] - 1)
-            order = _stable_order(keys)
-            parents, keys, shared = parents[order], keys[order], np.full(len(order), _UNKNOWN)
+        least = own + int(step.keys[0] & 1) if self._is_single[own >> 1] else own + 1
+        parents = np.flatnonzero((slots >= least) & (step.tuples > _UNKNOWN))
+        keys = (step.keys_before if self._depth else slots).take(parents)
+        order = _stable_order(keys)
+        parents, shared = parents.take(order), np.full(len(order), _UNKNOWN, np.uint16)
+        if self._depth:
             # Neighbours share their first symbol and all that their parents share.
-            twins = np.flatnonzero(keys[1:] == keys[:-1])
-            between = _range_minima(common, parents[twins] + 1, parents[twins + 1] + 1)
-            shared[twins + 1] = np.minimum(between + 1, self._depth)
-        self._queue.push(slots[parents], _pack(positions[parents] - 1, shared))
-
-    def _keys_at(self, positions: np.ndarray) -> np.ndarray:
+            twins = np.flatnonzero(np.diff(keys.take(order)) == 0)
+            starts, ends = parents.take(twins) + 1, parents[1:].take(twins) + 1
+            between = _range_minima(step.tuples.astype(np.uint16), starts, ends)
+            shared[1:][twins] = np.minimum(between + 1, self._depth)
+        children = (step.tuples.take(parents) >> _COMMON_BITS) - 1
+        self._queue.push(slots.take(parents), _pack(children, shared))
+
+    def _keys(self, symbols: np.ndarray) -> np.ndarray:
         top = self._bands.top
-        symbols = self._text.take(positions).astype(np.min_scalar_type(2 * top + 1), copy=False)
+        symbols = symbols.astype(np.min_scalar_type(2 * top + 1), copy=False)
         return 2 * (symbols if self._upwards else top - symbols)
 
-    def _slots_at(self, positions: np.ndarray) -> np.ndarray:
+    def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """The queue's keys for suffixes that are no seeds."""
-        bands = self._bands.of_symbol.take(self._text.take(positions))
+        bands = self._bands.of_symbol.take(symbols)
         return 2 * (bands if self._upwards else len(self._is_single) - 1 - bands)
 
 
@@ -362,15 +382,19 @@ def _queue_order(keys: np.ndarray, parents: np.ndarray, queued: int) -> np.ndarr
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(order))
     places = np.flatnonzero(order >= queued)
-    late = order[places]
-    firsts = run_starts(keys[late])
+    late = order.take(places)
+    firsts = run_starts(keys.take(late))
     while len(firsts) < len(late):
-        ranks[late] = np.repeat(places[firsts], np.diff(firsts, append=len(late)))
-        pairs = ranks[late] << 32 | ranks[parents[late]]
-        parents[late] = parents[parents[late]]
+        sizes = np.diff(firsts, append=len(late))
+        ranks[late] = places.take(firsts).repeat(sizes)
+        tied = np.flatnonzero((sizes > 1).repeat(sizes))
+        late, places = late.take(tied), places.take(tied)
+        elders = parents.take(late)
+        pairs = ranks.take(late) << 32 | ranks.take(elders)
+        parents[late] = parents.take(elders)
         moves = np.argsort(pairs)
-        late, firsts = late[moves], run_starts(pairs[moves])
-    order[places] = late
+        late, firsts = late.take(moves), run_starts(pairs.take(moves))
+        order[places] = late
     return order
 
 
@@ -399,14 +423,19 @@ def _common_prefix(
     """How many symbols pairs of suffixes share, up to `limits`, by comparing them."""
     limits = np.broadcast_to(limits, len(ones))
     shared, pending = np.zeros(len(ones), np.int64), np.flatnonzero(limits)
+    ones, others, left = (column.take(pending) for column in (ones, others, limits))
+    compared = 0
     while len(pending):
         width = min(max(4096 // len(pending), 1), 64)
-        ahead = shared[pending] + np.arange(width)[:, None]
-        one, other = (text.take(side[pending] + ahead, mode="clip") for side in (ones, others))
-        equal = one == other
+        ahead = compared + np.arange(width)[:, None]
+        equal = text.take(ones + ahead, mode="clip") == text.take(others + ahead, mode="clip")
         matched = equal[0] if width == 1 else np.logical_and.accumulate(equal).sum(axis=0)
-        shared[pending] += matched
-        pending = pending[(matched == width) & (shared[pending] < limits[pending])]
+        goes_on = (matched == width) & (compared + width < left)
+        if len(done := np.flatnonzero(~goes_on)):
+            shared[pending.take(done)] = compared + matched.take(done)
+            kept = np.flatnonzero(goes_on)
+            pending, ones, others, left = (own.take(kept) for own in (pending, ones, others, left))
+        compared += width
     return np.minimum(shared, limits)
 
 
