@@ -80,9 +80,10 @@ def remove_repeats(
     through, unless a result takes their name.
 
     A shard may be far larger than memory: about `memory_tuples` of its suffixes are held there, and
-    the others, like its text, in `spill_dir`, a folder that is mounted on every executor. By default
-    that is the setting `spark.quarterhouse.spillDir`, or else lies under `spark.checkpoint.dir`.
-    If that folder is on HDFS or an object store, a `ValueError` is raised before any work is done.
+    the others, like its text, in `spill_dir`, a folder that is mounted on every executor. By
+    default that is the setting `spark.quarterhouse.spillDir`, or else lies under
+    `spark.checkpoint.dir`. If that folder is on HDFS or an object store, a `ValueError` is raised
+    before any work is done.
     """
     space = Workspace(_spill_folder(docs.sparkSession, spill_dir), memory_tuples)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
