@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.llm.expressions import let, pieces, words
 from quarterhouse.llm.frames import ignoring_extras, settle, text, with_steps
+from quarterhouse.operators.joins import join_totals
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -36,6 +37,12 @@ _COMMONPLACE = " " + "".join(filter(str.islower, map(chr, range(256))))
 _SPACES_UNSPLIT = r"""
     octet_length(_text) - octet_length(replace(_text, ' ', '')) + regexp_count(_marked, r'\s')"""
 
+# Texts are relatives if they have the same passage at any of these shares of their length. The ends
+# are left out, since unrelated texts share headers and footers.
+_PASSAGE_PLACES = (0.2, 0.4, 0.6, 0.8)
+_PASSAGE_CHARS = 48
+_LONGEST_WORD = 24
+
 _PROFILES = (
     "array<struct<lang: string, character_shares: array<double>, "
     "common_words: array<string>, word_shares: array<double>>>"
@@ -80,20 +87,21 @@ def learn_profiles(
 
     Rows without a language, or a table without the column, make up one more language. If there are
     more than `max_languages`, the largest get a profile, with a warning. Only words of letters can
-    be common. Every distinct text has the same say, however long it is and however often it occurs;
-    one too short to be kept has none in the words.
+    be common. Every text has the same say however long it is, and shares it with its copies and
+    near copies, so that no flood of them sets the norm. A text too short to be kept has none.
     """
     corpus = docs.where("text != ''").select(_language(docs).alias("lang"), text().alias("_text"))
     corpus = corpus.withColumn("text_hash", F.xxhash64("lang", "_text"))
-    distinct = _distinct_texts(corpus)
+    distinct = _count_relatives(_distinct_texts(corpus))
     # In a mean, the corpus's own junk would make symbols look usual.
-    medians = F.array(*(F.median(f"per_mille_{at}") for at in range(_CLASSES)))
+    votes = F.ceil(1e6 / F.col("relatives"))
+    medians = F.array(*(F.percentile(f"per_mille_{at}", 0.5, votes) for at in range(_CLASSES)))
     characters = distinct.groupBy("lang").agg(medians)
 
-    # Only texts that occur twice are joined, and they are stored so that Spark knows their size.
-    repeated = settle(distinct.where("copies > 1").select("text_hash", "copies"))
-    corpus = corpus.join(repeated, "text_hash", "left")
-    corpus = corpus.select("lang", "_text", F.expr("1 / nvl(copies, 1)").alias("weight"))
+    # Only texts that share a say are joined, and they are stored so that Spark knows their size.
+    families = distinct.selectExpr("text_hash", "double(copies) * relatives AS family")
+    corpus = corpus.join(settle(families.where("family > 1")), "text_hash", "left")
+    corpus = corpus.select("lang", "_text", F.expr("1 / nvl(family, 1)").alias("weight"))
 
     # Two marks that are no words add up the words and the texts, in the same aggregation.
     split = with_steps(corpus, {"words": words(F.col("_text"))}, {"size": "size(words)"})
@@ -188,16 +196,40 @@ def _language(docs: DataFrame) -> Column:
 
 
 def _distinct_texts(corpus: DataFrame) -> DataFrame:
-    """A row per `text_hash`: its `lang`, its `copies`, and each character class's share of it.
+    """A row per `text_hash`: its `lang`, `copies` and `passages`, and each character class's share.
 
-    Shares are whole thousandths, which bounds the state of their medians.
+    Shares are whole thousandths, which bounds the state of their medians. Texts with too few spaces
+    for `MIN_WORDS` words are left out.
     """
     shares = [
         F.expr(f"min(int(rint(1000D * _characters[{at}] / _length))) AS per_mille_{at}")
         for at in range(_CLASSES)
     ]
-    counted = _count_characters(corpus, _SPACES_UNSPLIT).groupBy("text_hash", "lang")
-    return settle(counted.agg(F.count("*").alias("copies"), *shares))
+    passages = F.array(*(F.min(_passage_hash(place)) for place in _PASSAGE_PLACES))
+    counted = _count_characters(corpus, _SPACES_UNSPLIT).where(F.col("_spaces") >= MIN_WORDS - 1)
+    totals = [F.count("*").alias("copies"), passages.alias("passages"), *shares]
+    return settle(counted.groupBy("text_hash", "lang").agg(*totals))
+
+
+def _passage_hash(place: float) -> Column:
+    """A passage starts with a word, so that edits before it move it in few and whole steps."""
+    start = (F.greatest(F.col("_length") - _PASSAGE_CHARS, F.lit(0)) * place).cast("int") + 1
+    nearby = F.substr("_text", start, F.lit(_LONGEST_WORD + 1 + _PASSAGE_CHARS))
+    from_next_word = rf"(?s)^(?:\S{{0,{_LONGEST_WORD}}}\s)?(.{{0,{_PASSAGE_CHARS}}})"
+    return F.xxhash64("lang", F.lit(place), F.regexp_extract(nearby, from_next_word, 1))
+
+
+def _count_relatives(distinct: DataFrame) -> DataFrame:
+    """Add `relatives`: how many distinct texts, itself included, hold a text's commonest passage.
+
+    This estimates the size of a group of near copies without comparing any two of them.
+    """
+    held = distinct.select("text_hash", F.explode("passages").alias("passage"))
+    shared = held.groupBy("passage").count().where("count > 1")
+    related = join_totals(held, shared, ["passage"]).groupBy("text_hash")
+    related = related.agg(F.max("count").alias("relatives"))
+    counted = distinct.drop("passages").join(related, "text_hash", "left")
+    return settle(counted.fillna({"relatives": 1}))
 
 
 def _split(rows: DataFrame) -> DataFrame:

@@ -87,6 +87,45 @@ def test_long_spam_has_no_more_say_than_a_text_and_null_rows_have_none(spark, nu
     assert sorted(map(tuple, kept.collect())) == sorted(CLEAN)
 
 
+def near_copies(text: str, count: int) -> list[str]:
+    """Each has a serial number put in, another in the place of a word, and one word less."""
+    chance, copies = random.Random(0), []
+    for serial in range(count):
+        edited = text.split()
+        edited.insert(chance.randrange(len(edited) + 1), f"offer{serial}")
+        edited[chance.randrange(len(edited))] = str(serial)
+        del edited[chance.randrange(len(edited))]
+        copies.append(" ".join(edited))
+    return copies
+
+
+# Spam made up for the test.
+SPAM = {
+    "slogan": "buy cheap pills now " * 75,
+    "keywords": " ".join(word for word in words(1, 500) if word not in LANGUAGES["north"][0]),
+    "shouting": " ### ".join(words(2, 150)).upper(),
+    "short": "WIN $$$ NOW !!! CALL 555",
+}
+
+
+@pytest.mark.parametrize("kind", SPAM)
+def test_a_flood_of_near_copies_does_not_set_the_norm(spark, kind):
+    clean = [(prose(seed, 200), "north") for seed in range(100)]
+    flood = [(text, "north") for text in near_copies(SPAM[kind], 2_000)]
+    kept = quality.drop_rejected(local_rows(spark, clean + flood, "text string, lang string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(clean)
+
+
+def test_texts_that_share_only_a_header_and_a_footer_keep_their_own_say(spark):
+    frame = prose("frame", 15)
+    texts = [f"{frame} {prose(seed, 170)} {frame}" for seed in range(30)]
+    texts += [prose(seed, 200) for seed in range(30, 60)]
+    [profile] = quality.learn_profiles(local_rows(spark, zip(texts), "text string"))
+    seen = Counter(" ".join(texts).split())
+    shares = [seen[word] / seen.total() for word in profile.common_words]
+    assert profile.word_shares[:-1] == pytest.approx(shares)
+
+
 def test_copies_leave_a_profile_as_it_is_however_small_their_share(spark):
     texts = [(prose(seed, 25), "north") for seed in range(6_000)] + [("buy it now " * 9, "north")]
     [once], [copied] = (
