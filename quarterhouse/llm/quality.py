@@ -43,6 +43,9 @@ _PASSAGE_PLACES = (0.2, 0.4, 0.6, 0.8)
 _PASSAGE_CHARS = 48
 _LONGEST_WORD = 24
 
+# The bitmap that tasks get of the texts with copies or relatives has at most so many 64-bit cells.
+BITMAP_CELLS = 1 << 19
+
 _PROFILES = (
     "array<struct<lang: string, character_shares: array<double>, "
     "common_words: array<string>, word_shares: array<double>>>"
@@ -98,13 +101,9 @@ def learn_profiles(
     medians = F.array(*(F.percentile(f"per_mille_{at}", 0.5, votes) for at in range(_CLASSES)))
     characters = distinct.groupBy("lang").agg(medians)
 
-    # Only texts that share a say are joined, and they are stored so that Spark knows their size.
-    families = distinct.selectExpr("text_hash", "double(copies) * relatives AS family")
-    corpus = corpus.join(settle(families.where("family > 1")), "text_hash", "left")
-    corpus = corpus.select("lang", "_text", F.expr("1 / nvl(family, 1)").alias("weight"))
-
     # Two marks that are no words add up the words and the texts, in the same aggregation.
-    split = with_steps(corpus, {"words": words(F.col("_text"))}, {"size": "size(words)"})
+    weighted = _with_weights(corpus, distinct)
+    split = with_steps(weighted, {"words": words(F.col("_text"))}, {"size": "size(words)"})
     listed = F.posexplode(F.concat(F.lit(["", " "]), "words")).alias("at", "word")
     uses = split.where(F.col("size") >= MIN_WORDS).select("*", listed)
     say = F.expr("weight * CASE WHEN at > 1 THEN 1 / size WHEN at = 0 THEN size ELSE 1 END")
@@ -232,6 +231,24 @@ def _count_relatives(distinct: DataFrame) -> DataFrame:
     return settle(counted.fillna({"relatives": 1}))
 
 
+def _with_weights(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each row's `lang`, `_text` and `weight`: one over the number of its copies and relatives.
+
+    Most texts have neither, and a bitmap of bounded size lets them pass without a shuffle. The
+    others are joined, so a crowded bitmap costs time and changes no weight.
+    """
+    families = distinct.selectExpr("text_hash", "double(copies) * relatives AS family")
+    families = families.where("family > 1")
+    cell = F.pmod(F.shiftright("text_hash", 6), F.lit(BITMAP_CELLS)).alias("cell")
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    bitmap = settle(families.groupBy(cell).agg(F.bit_or(bit).alias("bits")))
+    probed = corpus.select("*", cell).join(F.broadcast(bitmap), "cell", "left")
+    is_alone = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    alone = probed.where(is_alone).selectExpr("lang", "_text", "1D AS weight")
+    others = probed.where(~is_alone).join(families.hint("merge"), "text_hash", "left")
+    return alone.unionByName(others.selectExpr("lang", "_text", "1 / nvl(family, 1) AS weight"))
+
+
 def _split(rows: DataFrame) -> DataFrame:
     """Add the `_words` of `_text`, and its number of ASCII `_spaces`."""
     parts = {"_words": "array_remove(_words, '')", "_spaces": "size(_words) - 1"}

@@ -137,6 +137,16 @@ def test_copies_leave_a_profile_as_it_is_however_small_their_share(spark):
     assert copied.word_shares == pytest.approx(once.word_shares)
 
 
+def test_a_full_bitmap_changes_no_profile(spark, profiles, monkeypatch):
+    monkeypatch.setattr(quality, "BITMAP_CELLS", 1)
+    pairs = [(prose(seed, 25), "east") for seed in range(500)] * 2
+    docs = local_rows(spark, CLEAN + CLEAN[:5] + pairs, "text string, lang string")
+    crowded = {profile.lang: profile for profile in quality.learn_profiles(docs)}
+    for profile in profiles:
+        assert crowded[profile.lang].common_words == profile.common_words
+        assert crowded[profile.lang].word_shares == pytest.approx(profile.word_shares)
+
+
 def test_languages_left_without_a_profile_are_warned_of(spark):
     docs = local_rows(spark, CLEAN, "text string, lang string")
     with pytest.warns(UserWarning, match="1 largest"):
