@@ -5,10 +5,11 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.sources.folder import Folder
@@ -62,15 +63,23 @@ def build_session(
     return spark
 
 
-def task_per_file(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose scans never pack two files, or parts of one, into one task."""
+def copy_of(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark`, but with `settings`."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave settings of the application on a session, where none may be set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
-    session.conf.set("spark.sql.files.openCostInBytes", "64g")
     return session
 
 
+def task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack two files, or parts of one, into one task."""
+    return copy_of(spark, {"spark.sql.files.openCostInBytes": "64g"})
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that every executor can reach and that goes when the application ends.
 
