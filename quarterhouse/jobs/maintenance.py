@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total, total_if
-from quarterhouse.operators.diff import row_diff
+from quarterhouse.operators.day_blocks import BLOCK, days_per_row, pack, unpack_in_order
+from quarterhouse.operators.diff import daily_diff, row_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.operators.unions import union_drifting
 from quarterhouse.plans.buckets import outdated_copies
 from quarterhouse.plans.tables import CLUSTERED, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import in_parallel, materialize
+from quarterhouse.session import SORTED_WRITE, in_parallel, materialize, with_settings
 from quarterhouse.sources.footers import read_footers, sorted_files
 from quarterhouse.sources.history_table import CITY, MIXED, PART
 from quarterhouse.sources.local import local_rows
@@ -71,7 +72,8 @@ def compact(
 
     store = table.replace_partitions if spec.partition_by else table.replace
     files = math.ceil(sum(sizes.values()) / rows_per_file)
-    store(clustered(spec, _within(spec, rows, sizes), files), arranged=True)
+    cluster = _clustered_days if spec.packed_on else clustered
+    store(cluster(spec, _within(spec, rows, sizes), files), arranged=True)
 
 
 def clustered(spec: TableSpec, rows: DataFrame, ranges: int) -> DataFrame:
@@ -120,20 +122,31 @@ def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> D
     old_files = _placed(spec, before, _FILE).distinct()
     located = _placed(spec, after, _FILE, _ROW, spec.cluster_by)
     new_files = materialize(_file_figures(located, PLACE, spec.cluster_by))
-    whole_row = F.struct(*after.columns).alias("row")
-    changed = row_diff(*(_placed(spec, rows, whole_row) for rows in (before, after)))
+    day = spec.packed_on
+    changed = daily_diff(before, after, day) if day else row_diff(before, after)
     keys = _placed(spec, after, F.col(spec.cluster_by).alias("key"))
     figures = union_drifting(
         [
             old_files.select(*PLACE, F.lit(1).alias("files_before")),
             _with_overlaps(new_files, PLACE).withColumn("files_after", F.lit(1)),
             keys.groupBy(*PLACE).agg(F.count_distinct("key").alias("distinct_keys")),
-            changed.select(*PLACE, F.abs("copies_gained").alias("changed_rows")),
+            _placed(spec, changed, F.abs("copies_gained").alias("changed_rows")),
         ]
     )
     return figures.groupBy(*PLACE).agg(*(total(name).alias(name) for name in REPORTED))
 
 
+def _clustered_days(spec: TableSpec, rows: DataFrame, ranges: int) -> DataFrame:
+    """Like `clustered`, but shuffled and sorted in blocks, unless those would lose a row's copy."""
+    blocks = materialize(pack(rows, spec.packed_on, count_as="row_count"))
+    if not blocks.where(F.col("row_count") > days_per_row(blocks)).isEmpty():
+        return clustered(spec, rows, ranges)
+    key = tuple(BLOCK if name == spec.packed_on else name for name in spec.key)
+    in_order = clustered(replace(spec, key=key), with_settings(blocks, SORTED_WRITE), ranges)
+    days = unpack_in_order(in_order, spec.packed_on, numbered=True)
+    return sorted_files(days.select(*rows.columns), spec.partition_by, spec.cluster_by)
+
+
 def _untidy_partitions(
     spec: TableSpec, table: Table, partitions: Column | None, rows_per_file: int
 ) -> dict[tuple, int]:

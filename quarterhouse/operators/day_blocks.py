@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 BLOCK = "day_block"
 DAYS = "day_bits"
@@ -23,7 +24,8 @@ SALT_BUCKETS = 256
 def pack(rows: DataFrame, day: str, count_as: str | None = None) -> DataFrame:
     """Fold rows that differ only in `day` into one row per block. Null dates share a null block.
 
-    The column `count_as` gets the number of rows behind each block, copies included.
+    A day is a date or any 32-bit number. The column `count_as` gets the number of rows behind each
+    block, copies included.
     """
     others = [name for name in rows.columns if name != day]
     counted = [F.count("*").alias(count_as)] if count_as else []
@@ -43,7 +45,7 @@ def as_blocks(rows: DataFrame, day: str) -> DataFrame:
     """Packed rows as they are, and per-day rows as blocks of one day each, without a shuffle."""
     if is_packed(rows):
         return rows
-    number = F.unix_date(day)
+    number = F.unix_date(day) if isinstance(rows.schema[day].dataType, DateType) else F.col(day)
     position = F.coalesce(F.pmod(number, F.lit(DAYS_PER_BLOCK)), F.lit(0))
     block = F.floor(number / DAYS_PER_BLOCK).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
@@ -60,6 +62,23 @@ def unpack(blocks: DataFrame, day: str) -> DataFrame:
     return _at_bits(blocks, F.col(DAYS), day).drop(BLOCK, DAYS, "position")
 
 
+def unpack_in_order(blocks: DataFrame, day: str, *, numbered: bool = False) -> DataFrame:
+    """Like `unpack`, but sorted blocks give days that no task has to hold and sort again.
+
+    Spark forgets the order of rows that it explodes, but not of those that it joins to a broadcast
+    table: here the 64 positions in a block. `numbered` days were packed as numbers, not as dates.
+    """
+    position = F.col("position")
+    numbers = blocks.sparkSession.range(0, DAYS_PER_BLOCK, numPartitions=1)
+    positions = F.broadcast(numbers.select(F.col("id").cast("int").alias("position")))
+    number = F.col(BLOCK) * DAYS_PER_BLOCK + position
+    return (
+        blocks.join(positions, F.bit_get(DAYS, position) == 1)
+        .withColumn(day, number if numbered else F.date_from_unix_date(number))
+        .drop(BLOCK, DAYS, "position")
+    )
+
+
 def unpack_spans(blocks: DataFrame, first_day: str, length: str) -> DataFrame:
     """One row per run of consecutive days in each block. A run never crosses into another block."""
     starts = F.col(DAYS).bitwiseAND(F.bitwise_not(F.shiftleft(DAYS, 1)))

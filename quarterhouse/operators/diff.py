@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.operators.day_blocks import DAYS, as_blocks
+from quarterhouse.operators.survivors import with_keys_of
+from quarterhouse.session import materialize
+
 
 def row_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies changed, with the change as `copies_gained`."""
@@ -17,6 +21,25 @@ def row_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return net.where(F.col("copies_gained") != 0)
 
 
+def daily_diff(before: DataFrame, after: DataFrame, day: str) -> DataFrame:
+    """The `row_diff` of per-day rows, as blocks of one day each (see `day_blocks`).
+
+    A block is unchanged if both states have the same days in it, and none twice. Only the days of
+    the other blocks are shuffled one by one.
+    """
+    states = [as_blocks(rows, day) for rows in (before, after)]
+    block = [name for name in states[0].columns if name != DAYS]
+    days, none = F.col(DAYS), F.lit(0)
+    both = states[0].withColumns({"old_days": days, "new_days": none})
+    both = both.unionByName(states[1].withColumns({"old_days": none, "new_days": days}))
+    old, new = F.bit_or("old_days"), F.bit_or("new_days")
+    is_same = (old == new) & (F.count("*") == 2 * F.bit_count(new))
+    unsure = materialize(both.groupBy(*block).agg(is_same.alias("is_same")).where("NOT is_same"))
+    if unsure.isEmpty():
+        states = [rows.limit(0) for rows in states]
+    return row_diff(*(with_keys_of(rows, unsure, block) for rows in states))
+
+
 def keyed_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key of either state, its other columns as the structs `old` and `new`, and `change`.
 

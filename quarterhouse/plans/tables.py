@@ -19,7 +19,8 @@ class TableSpec:
     """A table without declared `columns` takes those of the rows written to it.
 
     Compaction sorts it on `cluster_by`, into files of about `rows_per_file` rows at most. One that
-    `keeps_closed_apart` is stored as a `HistoryTable`.
+    `keeps_closed_apart` is stored as a `HistoryTable`. One with a row per day names the integer
+    column that tells its days apart as `packed_on`, and is then shuffled in blocks of days.
     """
 
     layer: str
@@ -30,6 +31,7 @@ class TableSpec:
     rows_per_file: int = 4_000_000
     keeps_closed_apart: bool = False
     columns: dict[str, str] = field(default_factory=dict)
+    packed_on: str | None = None
 
     @property
     def schema(self) -> str:
@@ -191,6 +193,7 @@ FACT_CALENDAR_AVAILABILITY = TableSpec(
     partition_by=SNAPSHOT,
     cluster_by="listing_id",
     rows_per_file=32_000_000,
+    packed_on="date_key",
     columns={"listing_id": "string", "date_key": "int", **_NIGHT_COLUMNS, **_SNAPSHOT_COLUMNS},
 )
 DIM_LISTING_CURRENT = TableSpec(

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.sources.folder import Folder
+from quarterhouse.sources.local import local_rows
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -40,6 +41,15 @@ WORKLOAD_SETTINGS = {
     ),
 }
 
+# For days that are packed, sorted in blocks, and unpacked on their way to the writer.
+SORTED_WRITE = {
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Spark would drop a sort of the blocks before the join that unpacks them, and sort the days.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.EliminateSorts",
+    # A task that runs out of open files would sort its remaining rows again, by partition only.
+    "spark.sql.maxConcurrentOutputFileWriters": "0",
+}
+
 # A row group is the least that a task can read or skip. Cut by bytes, it would be a whole file.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
@@ -75,6 +85,11 @@ def copy_of(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     return session
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session, so that `settings` hold for them and for no other job."""
+    return local_rows(copy_of(rows.sparkSession, settings), [], rows.schema).union(rows)
+
+
 def task_per_file(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans never pack two files, or parts of one, into one task."""
     return copy_of(spark, {"spark.sql.files.openCostInBytes": "64g"})
