@@ -99,6 +99,7 @@ def greatest_per_day(
     settled: DataFrame | None = None,
     clustered: bool = False,
     tallies: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Leave each entity's day only in the greatest block by `order`, like `greatest_per_key`.
 
@@ -109,6 +110,7 @@ def greatest_per_day(
     The result is partitioned by `entity`, so windows and aggregates per entity need no further
     shuffle. If `clustered`, the partitions are sorted ranges of equal size, which suits a write.
     The `tallies` of competing blocks all go to the greatest, so their totals are kept.
+    There are `tasks` partitions, or as many as Spark chooses by their compressed size.
     """
     greatest_first = [F.desc_nulls_last(name) for name in order]
 
@@ -125,7 +127,7 @@ def greatest_per_day(
     if settled is not None:
         finalists = finalists.unionByName(settled.select(*finalists.columns))
     gather = finalists.repartitionByRange if clustered else finalists.repartition
-    return compete(gather(*entity), *entity, BLOCK)
+    return compete(gather(tasks, *entity) if tasks else gather(*entity), *entity, BLOCK)
 
 
 def first_days(group: Sequence[Column | str], order: Sequence[Column | str]) -> Column:

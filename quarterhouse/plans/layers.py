@@ -11,6 +11,7 @@ from quarterhouse.plans import gold, history, silver, tables
 from quarterhouse.plans.buckets import bucketed_facts
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.session import tasks_for
 
 
 def _unless_stored(spec: TableSpec) -> Callable[[Callable], cached_property]:
@@ -54,14 +55,16 @@ class Layers:
     def calendar(self, *columns: str) -> DataFrame:
         """Each listing-day of each snapshot once, with at least `columns` of silver.
 
-        Stored tables come day by day. Extracts come packed (see `day_blocks`).
+        Stored tables come day by day. Extracts come packed (see `day_blocks`), in partitions whose
+        days fit into a task's memory even when they are unpacked.
         """
         rows = self._stored_with(columns, tables.FACT_CALENDAR_AVAILABILITY, tables.SILVER_CALENDAR)
         if rows is not None:
             return rows
         if set(columns) <= set(tables.SILVER_CALENDAR.key):
             return silver.calendar_keys(self.bronze_calendar)
-        return silver.calendar_blocks(self.bronze_calendar, columns)
+        bronze = self.bronze_calendar
+        return silver.calendar_blocks(bronze, columns, tasks=tasks_for(bronze))
 
     def days_and_listings(self, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The `calendar` of availability and the `listings` with `columns`, to join by listing.

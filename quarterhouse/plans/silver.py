@@ -111,6 +111,7 @@ def calendar_blocks(
     *,
     settled: DataFrame | None = None,
     clustered: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The silver calendar, still packed (see `day_blocks`), with at least the `needed` values.
 
@@ -120,7 +121,9 @@ def calendar_blocks(
     order = _precedence(needed)
     delivered = _typed(pack(_dated_calendar(bronze, order), "date"))
     listing = (*SNAPSHOT, "listing_id") if clustered else LISTING_SNAPSHOT
-    survivors = greatest_per_day(delivered, listing, order, settled=settled, clustered=clustered)
+    survivors = greatest_per_day(
+        delivered, listing, order, settled=settled, clustered=clustered, tasks=tasks
+    )
     return _flagged(survivors)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -53,6 +54,9 @@ SORTED_WRITE = {
 # A row group is the least that a task can read or skip. Cut by bytes, it would be a whole file.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
+# Calendar rows compress so well that a task of the usual size in bytes cannot hold its share.
+ROWS_PER_TASK = 2_000_000
+
 MAX_THREADS = 16
 
 
@@ -95,6 +99,12 @@ def task_per_file(spark: SparkSession) -> SparkSession:
     return copy_of(spark, {"spark.sql.files.openCostInBytes": "64g"})
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share `rows` to sort or group them: one per core, or more to fit."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that every executor can reach and that goes when the application ends.
 

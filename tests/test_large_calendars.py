@@ -1,5 +1,6 @@
 """What keeps a task's memory, and the shuffles, small while the calendar grows."""
 
+import math
 import re
 from urllib.parse import urlparse
 
@@ -9,9 +10,10 @@ import pytest
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
 from quarterhouse.plans.warehouse import Warehouse
+from quarterhouse.reports.queries import availability_stretches
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
-from tests.compare import assert_same
+from tests.compare import assert_same, defined
 
 FACT = tables.FACT_CALENDAR_AVAILABILITY
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -83,3 +85,11 @@ def test_the_report_compares_single_days_only_where_blocks_leave_doubt(untuned):
     before = store_days(untuned, [first, first, second, undated, (None, 1, None), ("2", 1, True)])
     after = store_days(untuned, [first, second, second, (None, 1, False), ("2", 1, True)])
     assert compaction_report(FACT, before, after).first().changed_rows == 5
+
+
+def test_more_days_are_collapsed_by_more_tasks(spark, odd, odd_dir, monkeypatch):
+    share = math.ceil(odd.bronze_calendar.count() / (3 * spark.sparkContext.defaultParallelism))
+    monkeypatch.setattr("quarterhouse.session.ROWS_PER_TASK", share)
+    stretches = availability_stretches(spark, odd_dir)
+    assert stretches.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert_same(stretches, defined(odd_dir, "availability_stretches"))
