@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
 from functools import partial
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total
 from quarterhouse.jobs.maintenance import replace_clustered
 from quarterhouse.jobs.task_log import Figure
-from quarterhouse.operators.day_blocks import BLOCK, as_days, days_per_row, pack
+from quarterhouse.operators.day_blocks import BLOCK, days_per_row, is_packed, pack
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.operators.survivors import with_keys_of, without_keys_of
@@ -30,12 +31,15 @@ from quarterhouse.plans.tables import (
 )
 from quarterhouse.plans.warehouse import OLDEST_QUARTER, Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
-from quarterhouse.session import cached, run_together
+from quarterhouse.session import SORTED_WRITE, cached, run_together, with_settings
 
 # The keys of corrected listings are sent to every task only while they take at most this much.
 CORRECTED_KEY_BYTES = 16 << 20
 _KEY_OVERHEAD_BYTES = 64
 
+# A range of listings is one task's work, and one file of each snapshot that it reaches into.
+LEAST_RANGE_DAYS, MOST_RANGE_DAYS = 150_000, 20_000_000
+
 # Stores rows that are already spread over tasks as they should be over files.
 Store = Callable[[DataFrame], None]
 
@@ -60,8 +64,16 @@ def build_silver_listings(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace the silver calendar and return the table as read back."""
-    rows = silver.calendar_days(silver.calendar_blocks(bronze, clustered=True))
-    return warehouse.store(SILVER_CALENDAR, rows, arranged=True)
+    table = warehouse.table(SILVER_CALENDAR)
+    replace_clustered(table, clustered_calendar(bronze))
+    return table.read()
+
+
+def clustered_calendar(bronze: DataFrame) -> DataFrame:
+    """The silver calendar in sorted ranges of listings, ready to be written by snapshot."""
+    bronze = with_settings(bronze, SORTED_WRITE)
+    ranges = _ranges(bronze.sparkSession, bronze.count())
+    return silver.sorted_days(silver.calendar_blocks(bronze, clustered=True, tasks=ranges))
 
 
 def load_silver_listings(warehouse: Warehouse) -> list[Figure]:
@@ -157,6 +169,13 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.select(*after.columns, "merge_action")
 
 
+def _ranges(spark: SparkSession, days: int) -> int:
+    """Into how many ranges to cut so many days. If there are enough, each core gets as many."""
+    cores = spark.sparkContext.defaultParallelism
+    per_core = math.ceil(days / (cores * MOST_RANGE_DAYS))
+    return max(1, min(cores * per_core, days // LEAST_RANGE_DAYS))
+
+
 def _unretired(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     oldest = warehouse.oldest_quarter()
     return bronze.where(F.col("_source_quarter") >= oldest) if oldest else bronze
@@ -183,8 +202,9 @@ def _clean_listings(warehouse: Warehouse, bronze: DataFrame, store: Store) -> li
 
 
 def _clean_calendar(bronze: DataFrame, store: Store) -> list[Figure]:
-    faults = calendar_checks(day=BLOCK)
-    return _store_tallied(SILVER_CALENDAR, silver.tallied_calendar(bronze, faults), faults, store)
+    bronze, faults = with_settings(bronze, SORTED_WRITE), calendar_checks(day=BLOCK)
+    blocks = silver.tallied_calendar(bronze, faults, _ranges(bronze.sparkSession, bronze.count()))
+    return _store_tallied(SILVER_CALENDAR, blocks, faults, store)
 
 
 def _store_tallied(
@@ -198,7 +218,7 @@ def _store_tallied(
         (delivered - total(days_per_row(rows))).alias("rows_removed"),
         *(total(name).alias(name) for name in faults),
     )
-    store(spec.conform(as_days(rows, "date")))
+    store(silver.sorted_days(rows) if is_packed(rows) else spec.conform(rows))
     counts = observed.get
     total_rows = counts.pop(silver.DELIVERED)
     return [Figure(spec.name, None, metric, count, total_rows) for metric, count in counts.items()]

@@ -20,7 +20,7 @@ from quarterhouse.functions.parsing import (
     parse_int,
     parse_money,
 )
-from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack
+from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack, unpack_in_order
 from quarterhouse.operators.survivors import deciding, greatest_per_key
 from quarterhouse.plans.tables import (
     LISTING_SNAPSHOT,
@@ -134,13 +134,17 @@ def overlay(days: DataFrame, blocks: DataFrame, needed: Collection[str]) -> Data
     return greatest_per_day(stored, LISTING_SNAPSHOT, order, settled=blocks)
 
 
-def tallied_calendar(bronze: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+def tallied_calendar(
+    bronze: DataFrame, faults: Mapping[str, Column], tasks: int | None = None
+) -> DataFrame:
     """Clustered `calendar_blocks`, tallied like `tallied_listings`. `faults` apply to blocks."""
     packed = pack(_dated_calendar(bronze, CALENDAR_PRECEDENCE), "date", count_as=DELIVERED)
     faulty = {name: F.when(fault, F.col(DELIVERED)) for name, fault in faults.items()}
     blocks, listing = _flagged(_typed(packed)).withColumns(faulty), (*SNAPSHOT, "listing_id")
     tallies = [DELIVERED, *faults]
-    return greatest_per_day(blocks, listing, CALENDAR_PRECEDENCE, clustered=True, tallies=tallies)
+    return greatest_per_day(
+        blocks, listing, CALENDAR_PRECEDENCE, clustered=True, tallies=tallies, tasks=tasks
+    )
 
 
 def calendar_texts(bronze: DataFrame, needed: Collection[str] = CALENDAR_PRECEDENCE) -> DataFrame:
@@ -163,6 +167,15 @@ def calendar_days(blocks: DataFrame) -> DataFrame:
     return SILVER_CALENDAR.conform(unpack(blocks, "date"))
 
 
+def sorted_days(blocks: DataFrame) -> DataFrame:
+    """The `calendar_days` of clustered blocks, by snapshot and listing, to be written as they come.
+
+    The blocks are in that order already, so Spark sorts no day.
+    """
+    days = SILVER_CALENDAR.conform(unpack_in_order(blocks, "date"))
+    return days.sortWithinPartitions(*SNAPSHOT, "listing_id")
+
+
 def _snapshot_columns() -> list[Column]:
     return [F.col(source).alias(name) for source, name in zip(SOURCE_SNAPSHOT, SNAPSHOT)]
 

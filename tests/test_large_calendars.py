@@ -7,13 +7,16 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from quarterhouse.jobs import clean
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
+from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports.queries import availability_stretches
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
 from tests.compare import assert_same, defined
+from tests.made_up import listing, night, write_extracts
 
 FACT = tables.FACT_CALENDAR_AVAILABILITY
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -93,3 +96,23 @@ def test_more_days_are_collapsed_by_more_tasks(spark, odd, odd_dir, monkeypatch)
     stretches = availability_stretches(spark, odd_dir)
     assert stretches.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
     assert_same(stretches, defined(odd_dir, "availability_stretches"))
+
+
+@pytest.fixture
+def delivered(untuned, tmp_path_factory):
+    """Extracts with nine nights of each of some listings."""
+
+    def extracts(*ids, quarter="2025-Q1", **values) -> Layers:
+        nights = [night(id, f"2025-03-0{n}", quarter, **values) for n in range(1, 10) for id in ids]
+        listings = [listing(id, quarter) for id in ids]
+        folder = write_extracts(tmp_path_factory.mktemp("extracts"), listings, nights)
+        return Layers(untuned.spark, folder)
+
+    return extracts
+
+
+def test_silver_is_written_without_sorting_its_days(untuned, delivered, written):
+    stored = clean.build_silver_calendar(untuned, delivered("2", None, "1").bronze_calendar)
+    [rows] = written(tables.SILVER_CALENDAR)
+    assert not sorts_days(rows) and stored.count() == 27
+    assert_files_are_sorted(stored)
