@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.measures import total
 from quarterhouse.jobs.maintenance import replace_clustered
 from quarterhouse.jobs.task_log import Figure
-from quarterhouse.operators.day_blocks import BLOCK, days_per_row, is_packed, pack
+from quarterhouse.operators.day_blocks import BLOCK, DAYS_PER_BLOCK, days_per_row, is_packed, pack
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.operators.survivors import with_keys_of, without_keys_of
@@ -31,7 +31,7 @@ from quarterhouse.plans.tables import (
 )
 from quarterhouse.plans.warehouse import OLDEST_QUARTER, Warehouse
 from quarterhouse.quality.deliveries import calendar_checks
-from quarterhouse.session import SORTED_WRITE, cached, run_together, with_settings
+from quarterhouse.session import COPYING_WRITE, SORTED_WRITE, cached, run_together, with_settings
 
 # The keys of corrected listings are sent to every task only while they take at most this much.
 CORRECTED_KEY_BYTES = 16 << 20
@@ -126,15 +126,19 @@ def merge_silver_calendar(
     Snapshots for which that would take more than `key_bytes` in all are settled whole.
     """
     table, bronze = warehouse.table(SILVER_CALENDAR), _unretired(warehouse, bronze)
-    stored = warehouse.read_or_empty(SILVER_CALENDAR)
+    stored, bronze = warehouse.read_or_empty(SILVER_CALENDAR), with_settings(bronze, SORTED_WRITE)
     with cached(silver.calendar_listings(bronze)) as listings:
         touched, corrected = _corrected_snapshots(listings, key_bytes)
         arrived = F.broadcast(listings.where(corrected.rows))
         days, whole = stored.where(corrected.rows), stored.where((touched - corrected).rows)
-        rivals = with_keys_of(days, arrived, LISTING_SNAPSHOT).unionByName(whole)
-        merged = silver.calendar_blocks(bronze, settled=pack(rivals, "date"), clustered=True)
-        others = without_keys_of(days, arrived, LISTING_SNAPSHOT)
-        table.replace_partitions(silver.calendar_days(merged).unionByName(others), arranged=True)
+        rivals = pack(with_keys_of(days, arrived, LISTING_SNAPSHOT).unionByName(whole), "date")
+
+        # For sizing the ranges, a corrected listing is taken to bring one block of stored days.
+        to_settle = total(silver.DELIVERED) + F.count_if(corrected.rows) * DAYS_PER_BLOCK
+        ranges = _ranges(warehouse.spark, listings.agg(to_settle).first()[0] + whole.count())
+        merged = silver.calendar_blocks(bronze, settled=rivals, clustered=True, tasks=ranges)
+        others = with_settings(without_keys_of(days, arrived, LISTING_SNAPSHOT), COPYING_WRITE)
+        table.replace_partitions(others, arranged=True, beside=[silver.sorted_days(merged)])
     return touched
 
 

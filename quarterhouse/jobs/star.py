@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.jobs.clean import merge_silver
+from quarterhouse.jobs.clean import merge_silver, merge_silver_calendar, merge_silver_listings
 from quarterhouse.jobs.histories import follow_fact
 from quarterhouse.jobs.maintenance import clustered, replace_clustered, was_written_clustered
 from quarterhouse.operators.diff import keyed_diff
@@ -93,10 +93,20 @@ def refresh_star(
 
 
 def take_in(warehouse: Warehouse, bronze_listings: DataFrame, bronze_calendar: DataFrame) -> None:
-    """Like `refresh_star`, but on into both histories and without a report."""
-    listings, calendars = merge_silver(warehouse, bronze_listings, bronze_calendar)
-    follow_silver(warehouse, listings, calendars)
-    follow_fact(warehouse, listings)
+    """Like `refresh_star`, but on into both histories and without a report.
+
+    Listings and calendars share no table, so neither waits for the other between layers.
+    """
+
+    def take_in_listings() -> None:
+        touched = merge_silver_listings(warehouse, bronze_listings)
+        _follow_listings(warehouse, touched)
+        follow_fact(warehouse, touched)
+
+    def take_in_calendar() -> None:
+        _follow_calendar(warehouse, merge_silver_calendar(warehouse, bronze_calendar))
+
+    run_together(warehouse.spark, take_in_listings, take_in_calendar)
 
 
 def follow_silver(warehouse: Warehouse, listings: Snapshots, calendars: Snapshots) -> None:

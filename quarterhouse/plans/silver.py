@@ -153,8 +153,8 @@ def calendar_texts(bronze: DataFrame, needed: Collection[str] = CALENDAR_PRECEDE
 
 
 def calendar_listings(bronze: DataFrame) -> DataFrame:
-    """Each listing and snapshot that has a delivered day."""
-    return bronze.select("listing_id", *_snapshot_columns()).distinct()
+    """Each listing and snapshot that has a delivered day, with its number of `DELIVERED` rows."""
+    return bronze.groupBy("listing_id", *_snapshot_columns()).agg(F.count("*").alias(DELIVERED))
 
 
 def calendar_keys(bronze: DataFrame) -> DataFrame:

@@ -51,6 +51,9 @@ SORTED_WRITE = {
     "spark.sql.maxConcurrentOutputFileWriters": "0",
 }
 
+# For rows that go straight from some files to others, which Spark would first sort by partition.
+COPYING_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 # A row group is the least that a task can read or skip. Cut by bytes, it would be a whole file.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 

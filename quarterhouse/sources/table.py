@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain, count
 from weakref import WeakKeyDictionary
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quarterhouse.functions.flags import holds
 from quarterhouse.operators.unions import union_drifting
-from quarterhouse.session import PARQUET_OPTIONS
+from quarterhouse.session import PARQUET_OPTIONS, in_parallel
 from quarterhouse.sources.files import BINARY_FILE_SCHEMA, partition_value
 from quarterhouse.sources.folder import Folder, escape_glob, partition_values
 from quarterhouse.sources.local import local_rows
@@ -107,22 +108,26 @@ class Table:
         *,
         progress: Mapping | None = None,
         arranged: bool = False,
+        beside: Sequence[DataFrame] = (),
     ) -> None:
         """Replace the partitions that occur in `rows`; the files of all others stay in use.
 
         The named `partitions` are replaced too, with nothing if `rows` has none of theirs.
+        Frames `beside` count as part of `rows`, but each is written by a job of its own, since a
+        union would hide their order from Spark.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
         before = self._marker()
-        version = self._write(rows, arranged)
-        written = self._partition_folders(version)
-        replaced = {*partitions, *map(_partition_of, written)}
+        versions = in_parallel(self.spark, partial(self._write, arranged=arranged), [rows, *beside])
+        written = {version: self._partition_folders(version) for version in versions}
+        replaced = {*partitions, *map(_partition_of, chain(*written.values()))}
         touched = {each[:depth] for each in replaced for depth in range(len(each) + 1)}
-        folders = [version] if written else []
+        folders = [version for version in versions if written[version]]
         for folder in before.folders if before else ():
             folders += self._untouched(folder, touched)
-        self._publish(version, folders, _widen(before, rows.schema), progress)
+        earliest = min(versions, key=_write_number)
+        self._publish(earliest, folders, _widen(before, rows.schema), progress)
 
     def replace_where(
         self, condition: Column, rows: DataFrame, *, progress: Mapping | None = None

@@ -15,8 +15,8 @@ from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports.queries import availability_stretches
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
-from tests.compare import assert_same, defined
-from tests.made_up import listing, night, write_extracts
+from tests.compare import assert_same, defined, rows_of
+from tests.made_up import LATE_DELIVERY, listing, night, write_extracts
 
 FACT = tables.FACT_CALENDAR_AVAILABILITY
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -116,3 +116,13 @@ def test_silver_is_written_without_sorting_its_days(untuned, delivered, written)
     [rows] = written(tables.SILVER_CALENDAR)
     assert not sorts_days(rows) and stored.count() == 27
     assert_files_are_sorted(stored)
+
+
+def test_a_merge_sorts_neither_the_settled_nor_the_copied_days(untuned, delivered, written):
+    clean.build_silver_calendar(untuned, delivered(*"123").bronze_calendar)
+    late = delivered("2", available="f", _ingested_at=LATE_DELIVERY)
+    clean.merge_silver_calendar(untuned, late.bronze_calendar)
+    assert not any(map(sorts_days, written(tables.SILVER_CALENDAR)))
+    table = untuned.table(tables.SILVER_CALENDAR)
+    assert table.version() == 2
+    assert rows_of(table.read().groupBy("available").count()) == [(False, 9), (True, 18)]
