@@ -9,7 +9,6 @@ either is written again.
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.plans.tables import FACT_CALENDAR_AVAILABILITY, FACTS, SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
-from quarterhouse.session import PARQUET_OPTIONS, in_parallel
+from quarterhouse.session import PARQUET_OPTIONS, in_parallel, tasks_for
 from quarterhouse.sources.folder import Folder
 
 # A listing has one row per day of a snapshot at most, so no bucket can be hot.
@@ -28,16 +27,15 @@ BUCKET_KEY = (*SNAPSHOT, "listing_id")
 def bucket_facts(warehouse: Warehouse, buckets: int | None = None) -> None:
     """Copy both facts into `buckets` files each, unless there is a current copy already.
 
-    By default there is a bucket for each core, or more to keep calendar files at their usual size.
+    By default there is a bucket for each core, or more so that a task can sort one in memory.
     Readers get neither copy before both are whole.
     """
     spark, folder, note = warehouse.spark, _folder(warehouse), _note_name(warehouse)
     if folder.exists(note):
         return
     if buckets is None:
-        calendar = FACT_CALENDAR_AVAILABILITY
-        full_files = math.ceil(warehouse.read(calendar).count() / calendar.rows_per_file)
-        buckets = max(full_files, spark.sparkContext.defaultParallelism)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(tasks_for(warehouse.read(FACT_CALENDAR_AVAILABILITY)), most)
     copy = f"copy-{uuid.uuid4().hex}"
 
     def store(spec: TableSpec) -> None:

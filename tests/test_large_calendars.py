@@ -10,6 +10,7 @@ import pytest
 from quarterhouse.jobs import clean
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
+from quarterhouse.plans.buckets import bucket_facts, bucketed_facts
 from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports.queries import availability_stretches
@@ -126,3 +127,14 @@ def test_a_merge_sorts_neither_the_settled_nor_the_copied_days(untuned, delivere
     table = untuned.table(tables.SILVER_CALENDAR)
     assert table.version() == 2
     assert rows_of(table.read().groupBy("available").count()) == [(False, 9), (True, 18)]
+
+
+def test_more_days_go_into_more_buckets(spark, untuned, monkeypatch):
+    cores, listings = spark.sparkContext.defaultParallelism, tables.FACT_LISTING_SNAPSHOT
+    days = store_days(untuned, [(str(id), 20250301, True) for id in range(100 * cores)])
+    untuned.store(listings, untuned.read_or_empty(listings))
+    monkeypatch.setattr("quarterhouse.session.ROWS_PER_TASK", 50)
+    bucket_facts(untuned)
+    copy, _ = bucketed_facts(untuned)
+    assert len(copy.inputFiles()) == 2 * cores
+    assert_same(copy, days)
