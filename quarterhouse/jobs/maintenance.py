@@ -8,7 +8,7 @@ needs no other rewrite, so checking a tidy table costs one small read per file.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -71,9 +71,22 @@ def compact(
         return
 
     store = table.replace_partitions if spec.partition_by else table.replace
-    files = math.ceil(sum(sizes.values()) / rows_per_file)
-    cluster = _clustered_days if spec.packed_on else clustered
-    store(cluster(spec, _within(spec, rows, sizes), files), arranged=True)
+    cluster = _clustered_days if spec.packed_on else in_files
+    sized = replace(spec, rows_per_file=rows_per_file)
+    store(cluster(sized, _within(spec, rows, sizes), sizes.values()), arranged=True)
+
+
+def in_files(spec: TableSpec, rows: DataFrame, sizes: Collection[int]) -> DataFrame:
+    """Rows of partitions with these `sizes`, `clustered` into files of the table's usual size.
+
+    If no partition has to be cut, more tasks make no more files, so all cores share the work.
+    """
+    ranges = max(1, math.ceil(sum(sizes) / spec.rows_per_file))
+    if len(sizes) < 2 or max(sizes) > spec.rows_per_file:
+        return clustered(spec, rows, ranges)
+    tasks = max(ranges, rows.sparkSession.sparkContext.defaultParallelism)
+    spread = rows.repartitionByRange(tasks, *spec.partition_by)
+    return sorted_files(spread, spec.partition_by, spec.cluster_by, *spec.key)
 
 
 def clustered(spec: TableSpec, rows: DataFrame, ranges: int) -> DataFrame:
@@ -136,13 +149,13 @@ def compaction_report(spec: TableSpec, before: DataFrame, after: DataFrame) -> D
     return figures.groupBy(*PLACE).agg(*(total(name).alias(name) for name in REPORTED))
 
 
-def _clustered_days(spec: TableSpec, rows: DataFrame, ranges: int) -> DataFrame:
-    """Like `clustered`, but shuffled and sorted in blocks, unless those would lose a row's copy."""
+def _clustered_days(spec: TableSpec, rows: DataFrame, sizes: Collection[int]) -> DataFrame:
+    """Like `in_files`, but shuffled and sorted in blocks, unless those would lose a row's copy."""
     blocks = materialize(pack(rows, spec.packed_on, count_as="row_count"))
     if not blocks.where(F.col("row_count") > days_per_row(blocks)).isEmpty():
-        return clustered(spec, rows, ranges)
+        return in_files(spec, rows, sizes)
     key = tuple(BLOCK if name == spec.packed_on else name for name in spec.key)
-    in_order = clustered(replace(spec, key=key), with_settings(blocks, SORTED_WRITE), ranges)
+    in_order = in_files(replace(spec, key=key), with_settings(blocks, SORTED_WRITE), sizes)
     days = unpack_in_order(in_order, spec.packed_on, numbered=True)
     return sorted_files(days.select(*rows.columns), spec.partition_by, spec.cluster_by)
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+from dataclasses import replace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -138,3 +139,13 @@ def test_more_days_go_into_more_buckets(spark, untuned, monkeypatch):
     copy, _ = bucketed_facts(untuned)
     assert len(copy.inputFiles()) == 2 * cores
     assert_same(copy, days)
+
+
+def test_small_partitions_are_compacted_side_by_side_into_one_file_each(untuned, written):
+    spec = replace(tables.FACT_LISTING_SNAPSHOT, key=("id",), cluster_by="lookup", columns={})
+    rows = untuned.spark.range(400).selectExpr("id", "hash(id) AS lookup", "string(id % 4) AS city")
+    before = untuned.store(spec, rows)
+    compact(untuned, spec)
+    assert written(spec)[-1].rdd.getNumPartitions() > 1
+    assert len(untuned.read(spec).inputFiles()) == 4
+    assert_same(untuned.read(spec), before)
