@@ -191,17 +191,15 @@ def rewritten_versions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, history: History, fact: DataFrame) -> list[Figure]:
-    """A history with a lookup column is built in ranges of it, so it needs no compaction."""
+    """A history with a lookup column is written in ranges of it, so it needs no compaction."""
     spec, table, snapshots = history.spec, warehouse.table(history.spec), history.snapshots(fact)
     sizes, entities = snapshots.groupBy("city", QUARTER).count().collect(), Counter()
     for _, quarter, size in sizes:
         entities[quarter] += size
+    versions = history.build(fact)
     if spec.cluster_by:
         files = entities.total() // spec.rows_per_file + 1
-        ranges = snapshots.repartitionByRange(files, spec.cluster_by)
-        versions = scd2.build_history(ranges, history.dimension)
-    else:
-        versions = history.build(fact)
+        versions = versions.repartitionByRange(files, spec.cluster_by)
 
     observed = Observation()
     edges = [F.struct(*(F.count_if(F.col(at) == each) for at in (START, END))) for each in entities]

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from quarterhouse.jobs import clean
+from quarterhouse.jobs import clean, histories
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
 from quarterhouse.plans.buckets import bucket_facts, bucketed_facts
@@ -17,7 +17,7 @@ from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports.queries import availability_stretches
 from quarterhouse.sources.local import local_rows
 from quarterhouse.sources.table import Table
-from tests.compare import assert_same, defined, rows_of
+from tests.compare import assert_same, assert_stored_as_defined, defined, rows_of
 from tests.made_up import LATE_DELIVERY, listing, night, write_extracts
 
 FACT = tables.FACT_CALENDAR_AVAILABILITY
@@ -149,3 +149,11 @@ def test_small_partitions_are_compacted_side_by_side_into_one_file_each(untuned,
     assert written(spec)[-1].rdd.getNumPartitions() > 1
     assert len(untuned.read(spec).inputFiles()) == 4
     assert_same(untuned.read(spec), before)
+
+
+def test_versions_are_found_before_they_are_gathered_into_files(odd, odd_dir, warehouse, written):
+    warehouse.store(tables.FACT_LISTING_SNAPSHOT, odd.fact_listing_snapshot)
+    histories.load_histories(warehouse)
+    [versions] = written(tables.DIM_LISTING)
+    assert "Aggregate" not in plan_of(versions).partition("Exchange")[0]
+    assert_stored_as_defined(warehouse, odd_dir, tables.DIM_LISTING)
