@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from quarterhouse.functions.measures import total
 from quarterhouse.jobs.maintenance import replace_clustered
 from quarterhouse.jobs.task_log import Figure
-from quarterhouse.operators.day_blocks import BLOCK, DAYS_PER_BLOCK, days_per_row, is_packed, pack
+from quarterhouse.operators.day_blocks import (
+    BLOCK,
+    CROWD_ROWS,
+    DAYS_PER_BLOCK,
+    days_per_row,
+    is_packed,
+    pack,
+)
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.slices import among
 from quarterhouse.operators.survivors import with_keys_of, without_keys_of
@@ -72,8 +79,7 @@ def build_silver_calendar(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 def clustered_calendar(bronze: DataFrame) -> DataFrame:
     """The silver calendar in sorted ranges of listings, ready to be written by snapshot."""
     bronze = with_settings(bronze, SORTED_WRITE)
-    ranges = _ranges(bronze.sparkSession, bronze.count())
-    return silver.sorted_days(silver.calendar_blocks(bronze, clustered=True, tasks=ranges))
+    return _settle(bronze, *silver.calendar_census(bronze))
 
 
 def load_silver_listings(warehouse: Warehouse) -> list[Figure]:
@@ -135,10 +141,10 @@ def merge_silver_calendar(
 
         # For sizing the ranges, a corrected listing is taken to bring one block of stored days.
         to_settle = total(silver.DELIVERED) + F.count_if(corrected.rows) * DAYS_PER_BLOCK
-        ranges = _ranges(warehouse.spark, listings.agg(to_settle).first()[0] + whole.count())
-        merged = silver.calendar_blocks(bronze, settled=rivals, clustered=True, tasks=ranges)
+        size, most = listings.agg(to_settle, F.max(silver.DELIVERED)).first()
+        merged = _settle(bronze, size + whole.count(), (most or 0) > CROWD_ROWS, rivals)
         others = with_settings(without_keys_of(days, arrived, LISTING_SNAPSHOT), COPYING_WRITE)
-        table.replace_partitions(others, arranged=True, beside=[silver.sorted_days(merged)])
+        table.replace_partitions(others, arranged=True, beside=[merged])
     return touched
 
 
@@ -173,6 +179,14 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.select(*after.columns, "merge_action")
 
 
+def _settle(
+    bronze: DataFrame, days: int, crowded: bool, settled: DataFrame | None = None
+) -> DataFrame:
+    """The `sorted_days` that survive of about so many delivered and `settled` ones."""
+    layout = {"clustered": True, "tasks": _ranges(bronze.sparkSession, days), "crowded": crowded}
+    return silver.sorted_days(silver.calendar_blocks(bronze, settled=settled, **layout))
+
+
 def _ranges(spark: SparkSession, days: int) -> int:
     """Into how many ranges to cut so many days. If there are enough, each core gets as many."""
     cores = spark.sparkContext.defaultParallelism

@@ -20,6 +20,10 @@ DAYS_PER_BLOCK = 64
 # How many tasks share the competing rows of one entity and block.
 SALT_BUCKETS = 256
 
+# An entity with more rows than this is crowded: too much to add to one task's share.
+CROWD_ROWS = 500_000
+_COUNTERS = 1 << 16
+
 
 def pack(rows: DataFrame, day: str, count_as: str | None = None) -> DataFrame:
     """Fold rows that differ only in `day` into one row per block. Null dates share a null block.
@@ -100,12 +104,14 @@ def greatest_per_day(
     clustered: bool = False,
     tallies: Sequence[str] = (),
     tasks: int | None = None,
+    crowded: bool = True,
 ) -> DataFrame:
     """Leave each entity's day only in the greatest block by `order`, like `greatest_per_key`.
 
     Blocks compete within salted groups first, each of which leaves at most one per day. An entity
     with a huge number of differing rows is thus cut down by many tasks before one sees it.
-    `settled` blocks, an earlier result of this function, skip that step.
+    `settled` blocks, an earlier result of this function, skip that step. So do all blocks if no
+    entity is `crowded`, which saves a shuffle and leaves the result as it is.
 
     The result is partitioned by `entity`, so windows and aggregates per entity need no further
     shuffle. If `clustered`, the partitions are sorted ranges of equal size, which suits a write.
@@ -123,13 +129,23 @@ def greatest_per_day(
         return left.where(F.col(DAYS) != 0)
 
     salted = blocks.withColumn("salt", F.pmod(F.hash(*order), F.lit(SALT_BUCKETS)))
-    finalists = compete(salted, *entity, BLOCK, "salt").drop("salt")
+    finalists = compete(salted, *entity, BLOCK, "salt").drop("salt") if crowded else blocks
     if settled is not None:
         finalists = finalists.unionByName(settled.select(*finalists.columns))
     gather = finalists.repartitionByRange if clustered else finalists.repartition
     return compete(gather(tasks, *entity) if tasks else gather(*entity), *entity, BLOCK)
 
 
+def census(rows: DataFrame, entity: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows, and whether an entity may have more than `CROWD_ROWS`. False is certain.
+
+    Entities share a fixed number of counters, so this reads their columns and shuffles little.
+    """
+    counts = rows.groupBy(F.pmod(F.hash(*entity), F.lit(_COUNTERS))).count()
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, (most or 0) > CROWD_ROWS
+
+
 def first_days(group: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
     """The bitmap of those days of a block that no block before it in its group holds."""
     before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,13 @@ from quarterhouse.functions.parsing import (
     parse_int,
     parse_money,
 )
-from quarterhouse.operators.day_blocks import greatest_per_day, pack, unpack, unpack_in_order
+from quarterhouse.operators.day_blocks import (
+    census,
+    greatest_per_day,
+    pack,
+    unpack,
+    unpack_in_order,
+)
 from quarterhouse.operators.survivors import deciding, greatest_per_key
 from quarterhouse.plans.tables import (
     LISTING_SNAPSHOT,
@@ -112,6 +118,7 @@ def calendar_blocks(
     settled: DataFrame | None = None,
     clustered: bool = False,
     tasks: int | None = None,
+    crowded: bool = True,
 ) -> DataFrame:
     """The silver calendar, still packed (see `day_blocks`), with at least the `needed` values.
 
@@ -121,10 +128,8 @@ def calendar_blocks(
     order = _precedence(needed)
     delivered = _typed(pack(_dated_calendar(bronze, order), "date"))
     listing = (*SNAPSHOT, "listing_id") if clustered else LISTING_SNAPSHOT
-    survivors = greatest_per_day(
-        delivered, listing, order, settled=settled, clustered=clustered, tasks=tasks
-    )
-    return _flagged(survivors)
+    layout = {"clustered": clustered, "tasks": tasks, "crowded": crowded}
+    return _flagged(greatest_per_day(delivered, listing, order, settled=settled, **layout))
 
 
 def overlay(days: DataFrame, blocks: DataFrame, needed: Collection[str]) -> DataFrame:
@@ -157,6 +162,11 @@ def calendar_listings(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("listing_id", *_snapshot_columns()).agg(F.count("*").alias(DELIVERED))
 
 
+def calendar_census(bronze: DataFrame) -> tuple[int, bool]:
+    """The number of delivered rows, and whether a listing is `crowded` in any snapshot."""
+    return census(bronze, ["listing_id", *SOURCE_SNAPSHOT])
+
+
 def calendar_keys(bronze: DataFrame) -> DataFrame:
     """The keys of the silver calendar, packed. Which row survives does not matter for those."""
     return pack(_dated_calendar(bronze, []), "date")

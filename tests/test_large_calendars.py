@@ -157,3 +157,18 @@ def test_versions_are_found_before_they_are_gathered_into_files(odd, odd_dir, wa
     [versions] = written(tables.DIM_LISTING)
     assert "Aggregate" not in plan_of(versions).partition("Exchange")[0]
     assert_stored_as_defined(warehouse, odd_dir, tables.DIM_LISTING)
+
+
+@pytest.mark.parametrize("crowd_rows", [17, 18])
+@pytest.mark.parametrize("store", [clean.build_silver_calendar, clean.merge_silver_calendar])
+def test_rivals_are_salted_only_if_a_listing_is_crowded(
+    untuned, delivered, written, monkeypatch, store, crowd_rows
+):
+    for module in ("operators.day_blocks", "jobs.clean"):
+        monkeypatch.setattr(f"quarterhouse.{module}.CROWD_ROWS", crowd_rows)
+    late = delivered(None, available="f", _ingested_at=LATE_DELIVERY).bronze_calendar
+    store(untuned, delivered(None, "1").bronze_calendar.union(late))
+    is_salted = any("salt#" in plan_of(rows) for rows in written(tables.SILVER_CALENDAR))
+    assert is_salted == (crowd_rows < 18)
+    days = untuned.read(tables.SILVER_CALENDAR).groupBy("listing_id", "available").count()
+    assert rows_of(days) == [("1", True, 9), (None, False, 9)]
