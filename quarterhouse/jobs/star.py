@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.jobs.clean import merge_silver, merge_silver_calendar, merge_silver_listings
 from quarterhouse.jobs.histories import follow_fact
-from quarterhouse.jobs.maintenance import clustered, replace_clustered, was_written_clustered
+from quarterhouse.jobs.maintenance import in_files, replace_clustered, was_written_clustered
 from quarterhouse.operators.diff import keyed_diff
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, tables
@@ -32,8 +32,8 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
     def store_listing_fact() -> None:
         spec = tables.FACT_LISTING_SNAPSHOT
         fact = gold.fact_listing_snapshot(listings, neighbourhoods)
-        files = listings.count() // spec.rows_per_file + 1
-        replace_clustered(warehouse.table(spec), clustered(spec, fact, files))
+        sizes = [row["count"] for row in listings.groupBy(*spec.partition_by).count().collect()]
+        replace_clustered(warehouse.table(spec), in_files(spec, fact, sizes))
 
     def store_calendar_fact() -> None:
         table = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from quarterhouse.jobs import clean, histories
+from quarterhouse.jobs import clean, histories, queries
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
 from quarterhouse.plans.buckets import bucket_facts, bucketed_facts
@@ -172,3 +172,11 @@ def test_rivals_are_salted_only_if_a_listing_is_crowded(
     assert is_salted == (crowd_rows < 18)
     days = untuned.read(tables.SILVER_CALENDAR).groupBy("listing_id", "available").count()
     assert rows_of(days) == [("1", True, 9), (None, False, 9)]
+
+
+def test_the_cities_of_the_listing_fact_are_written_side_by_side(odd_dir, warehouse, written):
+    queries.gold_star_schema(warehouse.spark, odd_dir, warehouse.path)
+    [fact] = written(tables.FACT_LISTING_SNAPSHOT)
+    assert fact.rdd.getNumPartitions() > 1
+    table = warehouse.table(tables.FACT_LISTING_SNAPSHOT)
+    assert len(table.read().inputFiles()) == len(table.partitions())
