@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Set
 from functools import partial
 from itertools import accumulate, chain
 
@@ -134,7 +134,7 @@ def merge_silver_calendar(
     table, bronze = warehouse.table(SILVER_CALENDAR), _unretired(warehouse, bronze)
     stored, bronze = warehouse.read_or_empty(SILVER_CALENDAR), with_settings(bronze, SORTED_WRITE)
     with cached(silver.calendar_listings(bronze)) as listings:
-        touched, corrected = _corrected_snapshots(listings, key_bytes)
+        touched, corrected = _corrected_snapshots(listings, table.partitions(), key_bytes)
         arrived = F.broadcast(listings.where(corrected.rows))
         days, whole = stored.where(corrected.rows), stored.where((touched - corrected).rows)
         rivals = pack(with_keys_of(days, arrived, LISTING_SNAPSHOT).unionByName(whole), "date")
@@ -199,11 +199,16 @@ def _unretired(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("_source_quarter") >= oldest) if oldest else bronze
 
 
-def _corrected_snapshots(listings: DataFrame, key_bytes: int) -> tuple[Snapshots, Snapshots]:
-    """All snapshots of `listings`, and the smallest ones, whose keys fit `key_bytes` in all."""
+def _corrected_snapshots(
+    listings: DataFrame, stored: Set[tuple], key_bytes: int
+) -> tuple[Snapshots, Snapshots]:
+    """All snapshots of `listings`, and the smallest `stored` ones, whose keys fit `key_bytes`.
+
+    A new snapshot has no days to spare from the shuffle, so its keys would only take up room.
+    """
     size = F.octet_length(F.concat_ws("", *LISTING_SNAPSHOT)) + _KEY_OVERHEAD_BYTES
     sizes = {row[:-1]: row[-1] for row in listings.groupBy(*SNAPSHOT).agg(F.sum(size)).collect()}
-    in_order = sorted(sizes, key=sizes.get)
+    in_order = sorted(sizes.keys() & stored, key=sizes.get)
     fitting = sum(so_far <= key_bytes for so_far in accumulate(map(sizes.get, in_order)))
     return Snapshots(frozenset(sizes)), Snapshots(frozenset(in_order[:fitting]))
 

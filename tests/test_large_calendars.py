@@ -180,3 +180,13 @@ def test_the_cities_of_the_listing_fact_are_written_side_by_side(odd_dir, wareho
     assert fact.rdd.getNumPartitions() > 1
     table = warehouse.table(tables.FACT_LISTING_SNAPSHOT)
     assert len(table.read().inputFiles()) == len(table.partitions())
+
+
+def test_a_new_snapshot_leaves_the_room_for_keys_to_corrections(untuned, delivered, written):
+    clean.build_silver_calendar(untuned, delivered(*"123456").bronze_calendar)
+    late = delivered(*"12", _ingested_at=LATE_DELIVERY).bronze_calendar
+    new = delivered("1", quarter="2025-Q2").bronze_calendar
+    clean.merge_silver_calendar(untuned, late.union(new), key_bytes=200)
+    _, *merged = written(tables.SILVER_CALENDAR)
+    assert [rows.count() for rows in merged if "Window" in plan_of(rows)] == [27]
+    assert untuned.read(tables.SILVER_CALENDAR).count() == 63
