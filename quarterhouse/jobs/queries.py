@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.jobs import clean, histories, latest_state, maintenance, serving, star
+from quarterhouse.operators.day_blocks import unpack_in_order
 from quarterhouse.operators.unions import union_strict
 from quarterhouse.plans import gold, silver, tables
 from quarterhouse.plans.buckets import bucket_facts
@@ -17,7 +18,7 @@ from quarterhouse.plans.layers import Layers
 from quarterhouse.plans.tables import TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.reports.queries import occupancy_rate_by_neighbourhood
-from quarterhouse.session import in_parallel, materialize, run_together
+from quarterhouse.session import SORTED_WRITE, in_parallel, materialize, run_together, with_settings
 
 
 def silver_listings(
@@ -62,8 +63,8 @@ def fact_calendar_availability(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The calendar fact: availability and stay limits per listing, day and snapshot."""
-    blocks = silver.calendar_blocks(Layers(spark, data_dir).bronze_calendar, clustered=True)
-    return _store_calendar_fact(Warehouse(spark, warehouse_dir), blocks)
+    days = clean.clustered_calendar(Layers(spark, data_dir).bronze_calendar)
+    return _store_calendar_fact(Warehouse(spark, warehouse_dir), days)
 
 
 def dim_listing_current(
@@ -133,9 +134,12 @@ def gold_compact_and_cluster(
         histories.rebuild(warehouse, histories.LISTINGS, _store_listing_fact(warehouse, layers))
 
     def store_calendar_fact() -> None:
-        blocks = silver.calendar_blocks(layers.bronze_calendar)
+        bronze = with_settings(layers.bronze_calendar, SORTED_WRITE)
+        _, crowded = silver.calendar_census(bronze)
+        blocks = silver.calendar_blocks(bronze, crowded=crowded)
         unsorted = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY).arrange(blocks)
-        _store_calendar_fact(warehouse, unsorted)
+        by_snapshot = unsorted.sortWithinPartitions(*tables.SNAPSHOT)
+        _store_calendar_fact(warehouse, unpack_in_order(by_snapshot, "date"))
 
     def compact_and_check(spec: TableSpec) -> DataFrame:
         before = warehouse.read(spec)
@@ -187,6 +191,6 @@ def _store_listing_fact(warehouse: Warehouse, layers: Layers) -> DataFrame:
     return warehouse.store(tables.FACT_LISTING_SNAPSHOT, layers.fact_listing_snapshot)
 
 
-def _store_calendar_fact(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
-    fact = gold.fact_calendar_availability(silver.calendar_days(blocks))
+def _store_calendar_fact(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    fact = gold.fact_calendar_availability(days)
     return warehouse.store(tables.FACT_CALENDAR_AVAILABILITY, fact, arranged=True)

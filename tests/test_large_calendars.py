@@ -190,3 +190,10 @@ def test_a_new_snapshot_leaves_the_room_for_keys_to_corrections(untuned, deliver
     _, *merged = written(tables.SILVER_CALENDAR)
     assert [rows.count() for rows in merged if "Window" in plan_of(rows)] == [27]
     assert untuned.read(tables.SILVER_CALENDAR).count() == 63
+
+
+def test_the_fact_is_written_from_bronze_without_sorting_its_days(untuned, odd_dir, written):
+    queries.fact_calendar_availability(untuned.spark, odd_dir, untuned.path)
+    [rows] = written(FACT)
+    assert not sorts_days(rows)
+    assert_stored_as_defined(untuned, odd_dir, FACT)
