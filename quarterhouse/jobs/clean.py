@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse.functions.measures import total
-from quarterhouse.jobs.maintenance import replace_clustered
+from quarterhouse.jobs.maintenance import replace_clustered, was_written_clustered
 from quarterhouse.jobs.task_log import Figure
 from quarterhouse.operators.day_blocks import (
     BLOCK,
@@ -47,6 +47,9 @@ _KEY_OVERHEAD_BYTES = 64
 # A range of listings is one task's work, and one file of each snapshot that it reaches into.
 LEAST_RANGE_DAYS, MOST_RANGE_DAYS = 150_000, 20_000_000
 
+# The note that gives a merge's version of the calendar, and the snapshots that it settled whole.
+_SETTLED = "settled_whole"
+
 # Stores rows that are already spread over tasks as they should be over files.
 Store = Callable[[DataFrame], None]
 
@@ -144,10 +147,22 @@ def merge_silver_calendar(
         size, most = listings.agg(to_settle, F.max(silver.DELIVERED)).first()
         merged = _settle(bronze, size + whole.count(), (most or 0) > CROWD_ROWS, rivals)
         others = with_settings(without_keys_of(days, arrived, LISTING_SNAPSHOT), COPYING_WRITE)
-        table.replace_partitions(others, arranged=True, beside=[merged])
+        note = {_SETTLED: [table.version() + 1, list((touched - corrected).pairs)]}
+        table.replace_partitions(others, progress=note, arranged=True, beside=[merged])
     return touched
 
 
+def unsorted_calendars(warehouse: Warehouse, snapshots: Snapshots) -> Snapshots:
+    """The `snapshots`, less those whose files silver's latest write has sorted by listing."""
+    table = warehouse.table(SILVER_CALENDAR)
+    if was_written_clustered(table):
+        return Snapshots()
+    version, pairs = table.progress().get(_SETTLED, (None, ()))
+    if version != table.version():
+        return snapshots
+    return snapshots - Snapshots(frozenset(map(tuple, pairs)))
+
+
 def rebuild_silver_snapshots(
     warehouse: Warehouse, listings: Snapshots, calendars: Snapshots
 ) -> list[Figure]:

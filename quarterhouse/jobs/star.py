@@ -7,7 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.jobs.clean import merge_silver, merge_silver_calendar, merge_silver_listings
+from quarterhouse.jobs.clean import (
+    merge_silver,
+    merge_silver_calendar,
+    merge_silver_listings,
+    unsorted_calendars,
+)
 from quarterhouse.jobs.histories import follow_fact
 from quarterhouse.jobs.maintenance import in_files, replace_clustered, was_written_clustered
 from quarterhouse.operators.diff import keyed_diff
@@ -17,7 +22,7 @@ from quarterhouse.plans.snapshots import Snapshots
 from quarterhouse.plans.tables import SNAPSHOT, TableSpec
 from quarterhouse.plans.warehouse import Warehouse
 from quarterhouse.session import run_together, task_per_file
-from quarterhouse.sources.footers import sorted_files
+from quarterhouse.sources.footers import noted_as_sorted, sorted_files
 
 
 def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
@@ -37,8 +42,9 @@ def build_star(warehouse: Warehouse, neighbourhood_lookup: DataFrame) -> None:
 
     def store_calendar_fact() -> None:
         table = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
-        fact = _calendar_fact(warehouse, F.lit(True))
-        if was_written_clustered(warehouse.table(tables.SILVER_CALENDAR)):
+        is_clustered = was_written_clustered(warehouse.table(tables.SILVER_CALENDAR))
+        fact = _calendar_fact(warehouse, F.lit(True), unsorted=F.lit(not is_clustered))
+        if is_clustered:
             replace_clustered(table, fact)
         else:
             table.replace(fact, arranged=True)
@@ -142,18 +148,21 @@ def _follow_calendar(warehouse: Warehouse, touched: Snapshots) -> None:
     # The dimension goes first, so that no reader meets a date key without its day.
     warehouse.store(tables.DIM_DATE, gold.dim_date(days))
     fact = warehouse.table(tables.FACT_CALENDAR_AVAILABILITY)
-    fact.replace_partitions(_calendar_fact(warehouse, touched.rows), touched.pairs, arranged=True)
+    rows = _calendar_fact(warehouse, touched.rows, unsorted_calendars(warehouse, touched).rows)
+    fact.replace_partitions(rows, touched.pairs, arranged=True)
 
 
-def _calendar_fact(warehouse: Warehouse, snapshots: Column) -> DataFrame:
+def _calendar_fact(warehouse: Warehouse, snapshots: Column, unsorted: Column) -> DataFrame:
     """A snapshot's files hold separate ranges of listings. Copied one by one, they stay clustered.
 
     Listings that were corrected later have a file of their own, which is left to compaction.
+    Only files of `unsorted` snapshots are held and sorted; the others stream through their tasks.
     """
     spec = tables.FACT_CALENDAR_AVAILABILITY
     files = Warehouse(task_per_file(warehouse.spark), warehouse.path).read(tables.SILVER_CALENDAR)
     fact = gold.fact_calendar_availability(files.where(snapshots))
-    return sorted_files(fact, spec.partition_by, spec.cluster_by)
+    others = sorted_files(fact.where(unsorted), spec.partition_by, spec.cluster_by)
+    return noted_as_sorted(fact.where(~unsorted), spec.cluster_by).unionByName(others)
 
 
 def _changes(spec: TableSpec, before: DataFrame, after: DataFrame, rewritten: Column) -> DataFrame:

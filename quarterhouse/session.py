@@ -99,7 +99,7 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
 
 def task_per_file(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans never pack two files, or parts of one, into one task."""
-    return copy_of(spark, {"spark.sql.files.openCostInBytes": "64g"})
+    return copy_of(spark, {**COPYING_WRITE, "spark.sql.files.openCostInBytes": "64g"})
 
 
 def tasks_for(rows: DataFrame) -> int:

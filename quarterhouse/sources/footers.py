@@ -29,7 +29,12 @@ def sorted_files(rows: DataFrame, partition_by: Sequence[str], key: str, *then:
     Parquet's own statistics give a file's range of keys, but not their order.
     """
     order = dict.fromkeys([*partition_by, key, *then])
-    return rows.withMetadata(key, {_SORTED: True}).sortWithinPartitions(*order)
+    return noted_as_sorted(rows, key).sortWithinPartitions(*order)
+
+
+def noted_as_sorted(rows: DataFrame, key: str) -> DataFrame:
+    """Like `sorted_files`, for rows that each task has in the order of `key` already."""
+    return rows.withMetadata(key, {_SORTED: True})
 
 
 def read_footers(files: DataFrame, key: StructField) -> DataFrame:

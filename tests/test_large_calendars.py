@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from quarterhouse.jobs import clean, histories, queries
+from quarterhouse.jobs import clean, histories, queries, star
 from quarterhouse.jobs.maintenance import compact, compaction_report
 from quarterhouse.plans import tables
 from quarterhouse.plans.buckets import bucket_facts, bucketed_facts
@@ -197,3 +197,19 @@ def test_the_fact_is_written_from_bronze_without_sorting_its_days(untuned, odd_d
     [rows] = written(FACT)
     assert not sorts_days(rows)
     assert_stored_as_defined(untuned, odd_dir, FACT)
+
+
+def test_the_fact_sorts_only_silver_files_of_unknown_order(untuned, delivered, written):
+    old, new = delivered(*"312"), delivered(*"21", quarter="2025-Q2")
+    clean.build_silver(untuned, old.bronze_listings, old.bronze_calendar)
+    star.build_star(untuned, old.bronze_neighbourhoods)
+    touched = clean.merge_silver(untuned, new.bronze_listings, new.bronze_calendar)
+    star.follow_silver(untuned, *touched)
+    assert list(map(sorts_days, written(FACT))) == [False, False]
+    assert_files_are_sorted(untuned.read(FACT))
+
+    by_date = untuned.read(tables.SILVER_CALENDAR).sortWithinPartitions(*tables.SNAPSHOT, "date")
+    untuned.store(tables.SILVER_CALENDAR, by_date, arranged=True)
+    star.follow_silver(untuned, *touched)
+    assert list(map(sorts_days, written(FACT))) == [True]
+    assert_files_are_sorted(untuned.read(FACT))
